@@ -18,7 +18,7 @@ _ODD_SPACE = r"\t-\r\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
 # A lone blank needs no replacing, and leaving it alone spares one match per word.
 _SPACE_TO_COLLAPSE = f"[ {_ODD_SPACE}]{{2,}}|[{_ODD_SPACE}]"
 
-_ESCAPE_CLASS_OR_GROUP = re.compile(r"\\.|\[(?:\\.|[^\]\\])*\]|(?P<group>\((?!\?))")
+_ESCAPE_CLASS_OR_GROUP = re.compile(r"\\.|\[(?:\\.|[^\]\\])*\]|(?P<group>\((?!\?)(?:\\.|[^()\\]|\(\?[^()]*\))*\))")
 _BACKREFERENCE = re.compile(r"\\[1-9k]")
 
 
@@ -59,11 +59,11 @@ def matched_number(text: str, pattern: str) -> str:
 def number_is_cut(text: str, pattern: str) -> str:
     """Whether the leftmost match took only the tail of a number, like the 5 of '12.5%'.
 
-    An optional look-behind is put before the pattern's group. It consumes nothing and cannot
-    fail, so the match stays the same and only reports what stood in front of it.
+    The pattern's group is offered twice, first only behind a digit. That leaves the match as it is,
+    and the first copy captures something exactly if the number was cut.
     """
-    start = next(found.start() for found in _ESCAPE_CLASS_OR_GROUP.finditer(pattern) if found["group"])
-    probing = pattern[:start] + r"(?:(?<=([0-9])\.?)|)" + pattern[start:]
+    group = next(found for found in _ESCAPE_CLASS_OR_GROUP.finditer(pattern) if found["group"])
+    probing = rf"{pattern[: group.start()]}(?:(?<=[0-9]\.?){group[0]}|{group[0]}){pattern[group.end() :]}"
     return f"(regexp_extract({text}, {_regex(probing)}, 1) != '')"
 
 

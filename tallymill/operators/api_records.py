@@ -37,19 +37,17 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
 
 
 def envelopes(responses: DataFrame, item_type: str) -> DataFrame:
-    """Add `is_json`, the integer `total`, and `items`, which is null unless the response is usable.
+    """Add `is_json`, and `items` and the integer `total`, which are null unless the response is usable.
 
     Elements that do not fit the DDL `item_type` become null.
     """
     parsed = responses.select("*", *named(parsed=f"if({ANSWERED}, {json_values.parse_whole('body')}, NULL)"))
-    return parsed.select(
-        "*",
-        *named(
-            is_json=json_values.is_whole("parsed"),
-            total=json_values.integer(json_values.at_path("parsed", ".total", "variant")),
-            items=json_values.at_path("parsed", ".items", f"array<{item_type}>"),
-        ),
-    ).drop("parsed")
+    total = json_values.integer(json_values.at_path("parsed", ".total", "variant"))
+    return (
+        parsed.select("*", *named(items=json_values.at_path("parsed", ".items", f"array<{item_type}>")))
+        .select("*", *named(is_json=json_values.is_whole("parsed"), total=f"if(items IS NULL, NULL, {total})"))
+        .drop("parsed")
+    )
 
 
 def elements(responses: DataFrame, item_type: str) -> DataFrame:

@@ -11,4 +11,4 @@ PIVOT (
         'talent_own_business', 'employer_rehire_leavers')
     GROUP BY source_id, country_code
 )
-WHERE coalesce(*COLUMNS(* EXCLUDE (source_id, country_code))) IS NOT NULL
+WHERE concat(*COLUMNS(* EXCLUDE (source_id, country_code))) != ''
