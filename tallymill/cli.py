@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from tallymill.plans.analysis import jobs as analysis
 from tallymill.plans.api import jobs as api
 from tallymill.plans.audits import jobs as audits
+from tallymill.plans.exchange import jobs as exchange
 from tallymill.plans.extraction import jobs as extraction
 from tallymill.plans.loading import jobs as loading
 from tallymill.plans.validation import jobs as validation
@@ -22,7 +23,7 @@ from tallymill.streaming.runner import Pace
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: getattr(module, name)
-    for module in (extraction, validation, loading, audits, analysis, api, indicator_streams, api_streams)
+    for module in (extraction, validation, loading, audits, analysis, api, indicator_streams, api_streams, exchange)
     for name in module.__all__
 }
 

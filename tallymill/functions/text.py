@@ -1,9 +1,4 @@
-"""Normalising decoded report text and searching it with the catalogue's patterns."""
-
-from __future__ import annotations
-
-import re
-from collections.abc import Iterable
+"""Normalising decoded report text."""
 
 from tallymill.functions.expressions import quoted
 
@@ -13,60 +8,19 @@ TYPOGRAPHY = {"\u2018": "'", "\u2019": "'", "\u2013": "-", "\u2014": "-"}
 # The compound that the reports' typesetting breaks after its slash.
 SPLIT_COMPOUND = "pay/benefits"
 
-# Unicode white space other than the plain blank.
-_ODD_SPACE = r"\t-\r\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
-# A lone blank needs no replacing, and leaving it alone spares one match per word.
-_SPACE_TO_COLLAPSE = f"[ {_ODD_SPACE}]{{2,}}|[{_ODD_SPACE}]"
-
-_ESCAPE_CLASS_OR_GROUP = re.compile(r"\\.|\[(?:\\.|[^\]\\])*\]|(?P<group>\((?!\?)(?:\\.|[^()\\]|\(\?[^()]*\))*\))")
-_BACKREFERENCE = re.compile(r"\\[1-9k]")
+_WHITE_SPACE = r"(?U)\s+"
 
 
 def normalized(text: str) -> str:
     """`text` with ASCII quotes and dashes, single blanks and trimmed ends; '' for null."""
-    result = f"coalesce({text}, '')"
-    for typographic, plain in TYPOGRAPHY.items():
-        result = f"replace({result}, {quoted(typographic)}, {quoted(plain)})"
-    result = f"regexp_replace({result}, {quoted(_SPACE_TO_COLLAPSE)}, ' ')"
-    split_form = _regex(SPLIT_COMPOUND.replace("/", "/ "))
-    return f"trim(regexp_replace({result}, {split_form}, {quoted(SPLIT_COMPOUND)}))"
-
-
-def matches(text: str, pattern: str) -> str:
-    """Whether `pattern` occurs anywhere in `text`."""
-    return f"({text} RLIKE {_regex(pattern)})"
-
-
-def matches_any(text: str, patterns: Iterable[str]) -> str:
-    """Whether any of `patterns` occurs in `text`, in one scan where they can be combined."""
-    combined, separate = [], []
-    for pattern in patterns:
-        (separate if _BACKREFERENCE.search(pattern) else combined).append(f"(?:{pattern})")
-    searches = ["|".join(combined), *separate] if combined else separate
-    return f"({' OR '.join(matches(text, search) for search in searches) or 'false'})"
-
-
-def matched_text(text: str, pattern: str) -> str:
-    """The whole leftmost match of `pattern`; '' without one."""
-    return f"regexp_extract({text}, {_regex(pattern)}, 0)"
-
-
-def matched_number(text: str, pattern: str) -> str:
-    """The number in the group of the leftmost match of `pattern`; null without a match."""
-    return f"try_cast(get(regexp_extract_all({text}, {_regex(pattern)}, 1), 0) AS double)"
-
-
-def number_is_cut(text: str, pattern: str) -> str:
-    """Whether the leftmost match took only the tail of a number, like the 5 of '12.5%'.
-
-    The pattern's group is offered twice, first only behind a digit. That leaves the match as it is,
-    and the first copy captures something exactly if the number was cut.
-    """
-    group = next(found for found in _ESCAPE_CLASS_OR_GROUP.finditer(pattern) if found["group"])
-    probing = rf"{pattern[: group.start()]}(?:(?<=[0-9]\.?){group[0]}|{group[0]}){pattern[group.end() :]}"
-    return f"(regexp_extract({text}, {_regex(probing)}, 1) != '')"
+    plain = replaced(f"coalesce({text}, '')", TYPOGRAPHY)
+    spaced = f"regexp_replace({plain}, {quoted(_WHITE_SPACE)}, ' ')"
+    split_form = "(?iu)" + SPLIT_COMPOUND.replace("/", "/ ")
+    return f"trim(regexp_replace({spaced}, {quoted(split_form)}, {quoted(SPLIT_COMPOUND)}))"
 
 
-def _regex(pattern: str) -> str:
-    """A literal, so compiled once per task, that ignores case by Unicode rules."""
-    return quoted(f"(?iU){pattern}")
+def replaced(text: str, replacements: dict[str, str]) -> str:
+    """`text` with a few characters replaced; for so few, this is much faster than `translate`."""
+    for old, new in replacements.items():
+        text = f"replace({text}, {quoted(old)}, {quoted(new)})"
+    return text

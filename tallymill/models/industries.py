@@ -31,17 +31,19 @@ def predict_industries(responses: DataFrame) -> DataFrame:
     )
     is_example = f"industry IS NOT NULL AND id % {HOLD_OUT_EVERY} != 0"
     model = NaiveBayes.fit(candidates.where(is_example).selectExpr("industry AS label", "tokens"))
-    subjects = candidates.where(f"NOT ({is_example})").select("account_id", "id", "industry", "tokens")
+    subjects = candidates.where(f"NOT ({is_example})").select(
+        "account_id", "id", "industry", "tokens", *named(has_skills="size(tokens) > 0")
+    )
     return model.predict(subjects).select(
         "account_id",
         *named(candidate_id="id", row_role="if(industry IS NULL, 'fill', 'test')"),
         "industry",
         F.coalesce("label", F.lit(model.commonest_label)).alias("predicted_industry"),
+        "has_skills",
     )
 
 
 def accuracy(predictions: DataFrame) -> DataFrame:
-    """One row: the share of held-out candidates whose industry was predicted right."""
-    return predictions.where("row_role = 'test'").agg(
-        *named(n_tested="count(*)", accuracy="avg(int(predicted_industry <=> industry))")
-    )
+    """The share of held-out candidates predicted right, for those with skills and those without."""
+    tested = predictions.where("row_role = 'test'").groupBy("has_skills")
+    return tested.agg(*named(n_tested="count(*)", accuracy="avg(int(predicted_industry <=> industry))"))

@@ -11,10 +11,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tallymill.functions import text
 from tallymill.functions.expressions import named, quoted
+from tallymill.functions.patterns import searchable
 from tallymill.operators.extraction import Attempt, first_findings
-from tallymill.operators.pattern_audit import is_claimed, wording
+from tallymill.operators.pattern_audit import with_claims, wording
 from tallymill.workspace import materialize
 
 # A pair of words tells its indicator if it was seen this often, and nearly always with that one.
@@ -36,9 +36,7 @@ def propose_patterns(sentences: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
     `confidence` is the lowest share, over its wordings, of telling pairs that spoke for the indicator.
     """
-    counted = materialize(
-        sentences.groupBy("sentence").count().select("*", *named(is_claimed=is_claimed(rules))), "sentences"
-    )
+    counted = materialize(with_claims(sentences, rules).groupBy("sentence", "is_claimed").count(), "sentences")
     unclaimed = (
         counted.where("NOT is_claimed")
         .groupBy(*named(wording=wording("sentence")))
@@ -76,9 +74,10 @@ def _telling_pairs(claimed: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """`pair` and `indicator_code`, learned from the matched text only: the rest may be page furniture."""
 
     def matched_text(attempt: Attempt) -> str | None:
-        return f"nullif({text.matched_text('sentence', attempt.pattern)}, '')" if attempt.found_in == "page" else None
+        return attempt.search.whole_match if attempt.found_in == "page" else None
 
-    matches = first_findings(claimed, rules, matched_text, "string", keep=["count"]).where("found IS NOT NULL")
+    as_pages = claimed.withColumnRenamed("sentence", "whole_page").select("*", *named(**searchable("whole_page")))
+    matches = first_findings(as_pages, rules, matched_text, "string", keep=["count"]).where("found IS NOT NULL")
     phrasings = matches.groupBy("indicator_code", *named(wording=wording("found"))).agg(*named(count="sum(count)"))
     return (
         _word_pairs(phrasings)

@@ -11,10 +11,11 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tallymill.functions import text
 from tallymill.functions.expressions import constant_rows, is_in, named, quoted, share_pct, text_array
+from tallymill.functions.patterns import Search, searchable
 from tallymill.functions.percentages import MARKED, NOT_REPORTED, REAL_NULL
-from tallymill.operators.layout import COLUMN_NUMBERS, page_columns
+from tallymill.functions.text import normalized
+from tallymill.operators.layout import COLUMN_NUMBERS, COLUMN_TEXTS, page_columns
 from tallymill.sources.catalogue import Market, Rule, as_constant
 from tallymill.sources.schemas import MARKET_COLUMNS
 
@@ -26,9 +27,8 @@ class Attempt(NamedTuple):
     """One pattern of a rule tried on one text of the page."""
 
     found_in: str
-    text_column: str
     pattern_no: int
-    pattern: str
+    search: Search
 
 
 def attempts(rule: Rule) -> Iterator[Attempt]:
@@ -38,7 +38,7 @@ def attempts(rule: Rule) -> Iterator[Attempt]:
         texts.insert(0, ("column", f"column_{rule.page_column}"))
     for found_in, text_column in texts:
         for pattern_no, pattern in enumerate(rule.patterns, 1):
-            yield Attempt(found_in, text_column, pattern_no, pattern)
+            yield Attempt(found_in, pattern_no, Search(text_column, pattern))
 
 
 def first_findings(
@@ -88,7 +88,7 @@ def extract_indicators(
     found = first_findings(
         _with_texts(market_pages(pages, markets), words),
         rules,
-        lambda attempt: text.matched_number(attempt.text_column, attempt.pattern),
+        lambda attempt: attempt.search.number,
         "double",
         keep=[*keep, "country_name", "country_code", "page_number"],
         rule_fields="""indicator_code string, indicator_label string, respondent_type string,
@@ -103,10 +103,9 @@ def provenance(pages: DataFrame, words: DataFrame, markets: Sequence[Market], ru
     """Per market page and rule with a match: where, by which pattern and from which words."""
 
     def describe(attempt: Attempt) -> str:
-        search = attempt.text_column, attempt.pattern
-        return f"""if({text.matches(*search)}, named_struct(
+        return f"""if({attempt.search.succeeds}, named_struct(
             'found_in', {quoted(attempt.found_in)}, 'pattern_no', {attempt.pattern_no},
-            'matched_text', {text.matched_text(*search)}, 'value_pct', {text.matched_number(*search)}), NULL)"""
+            'matched_text', {attempt.search.whole_match}, 'value_pct', {attempt.search.number}), NULL)"""
 
     found = first_findings(
         _with_texts(market_pages(pages, markets), words),
@@ -178,8 +177,11 @@ def extract_header() -> str:
 def _with_texts(pages: DataFrame, words: DataFrame) -> DataFrame:
     """Pages with every text that an attempt may name. A page without words has null columns."""
     # Both sides hold whole texts, and merging them keeps the searches spread like the words.
-    texts = pages.select("*", *named(whole_page=text.normalized("page_text")))
-    return texts.join(page_columns(words).hint("merge"), "page_id", "left")
+    return (
+        pages.join(page_columns(words).hint("merge"), "page_id", "left")
+        .select("*", *named(whole_page=normalized("page_text")))
+        .select("*", *named(**searchable("whole_page", *COLUMN_TEXTS)))
+    )
 
 
 def _codes_by_name(markets: Sequence[Market]) -> dict[str, str]:

@@ -16,6 +16,7 @@ from tallymill.workspace import materialize
 # In points from the left edge. A word exactly on a border belongs to the column on its right.
 BORDERS = (480, 960)
 COLUMN_NUMBERS = (1, 2, 3)
+COLUMN_TEXTS = tuple(f"column_{k}" for k in COLUMN_NUMBERS)
 COLUMN_NO = f"CASE WHEN x0 < {BORDERS[0]} THEN 1 WHEN x0 < {BORDERS[1]} THEN 2 ELSE 3 END"
 
 # Tops are rounded to this many points, so that uneven baselines still form one line.

@@ -41,61 +41,112 @@ LAST_RUN = "last_run"
 _TARGET = "CASE kind {} END".format(" ".join(f"WHEN '{kind}' THEN '{table.name}'" for kind, table in TARGETS.items()))
 
 
-def seed(store: Store, sources: DataFrame, indicators: DataFrame | None = None) -> None:
-    """Start the store from an export. Tables that it already has are left alone."""
-    exports = {SOURCES: sources}
-    if indicators is not None:
-        exports[INDICATORS] = _with_deviation(indicators)
-    if missing := [table for table in exports if not store.has(table)]:
-        with store.transaction() as transaction:
-            side_by_side(store.spark, *(partial(transaction.append, table, exports[table]) for table in missing))
-
-
-def pending(store: Store, files: DataFrame) -> DataFrame:
-    """The `files` that the ledger does not know yet, and the held ones whose source now exists."""
-    if not store.has(LEDGER):
-        return files
-    ledger = join_summary(store.read(LEDGER), source_ids(store.read(SOURCES)), ["source_code"])
-    return files.join(ledger.where("outcome != 'held' OR source_id IS NULL"), "delivery_id", "left_anti")
+class Loader:
+    """Loads files into `store`, which starts from the exported `sources` and, if given, `indicators`."""
+
+    def __init__(self, store: Store, sources: DataFrame, indicators: DataFrame | None = None) -> None:
+        self.store = store
+        self._exports = {SOURCES: sources}
+        if indicators is not None:
+            self._exports[INDICATORS] = _with_deviation(indicators)
+
+    def seed(self) -> None:
+        """Copy the exports that the store does not have yet. The first load does this by itself."""
+        missing = {table: rows for table, rows in self._exports.items() if not self.store.has(table)}
+        if missing:
+            with self.store.transaction() as transaction:
+                side_by_side(self.store.spark, *(partial(transaction.append, *export) for export in missing.items()))
+
+    def pending(self, files: DataFrame) -> DataFrame:
+        """The `files` that the ledger does not know yet, and the held ones whose source now exists."""
+        if not self.store.has(LEDGER):
+            return files
+        ledger = self.store.read(LEDGER).join(self._sources().select("source_code", "id"), "source_code", "left")
+        return materialize(files.join(ledger.where("outcome != 'held' OR id IS NULL"), "delivery_id", "left_anti"), "pending")
+
+    def load_market_files(
+        self, files: DataFrame, rows: DataFrame, create_sources: bool = True, run_no: int | None = None
+    ) -> None:
+        """Gate and load market files. Their sources are upserted, unless `create_sources` is off."""
+        files = self.pending(files)
+        rows = narrowed_to(rows, files, "delivery_id")
+        self._load(gates.market_gate(files, rows), {INDICATORS: _as_indicators(rows)}, create_sources, run_no)
+
+    def load_reports(self, reports: DataFrame, extracted: DataFrame) -> None:
+        """Gate and load what was extracted from reports, keeping the gate's counts in the store."""
+        gated = gates.report_gate(self.pending(reports), extracted)
+        self._load(gated, {INDICATORS: _as_indicators(extracted)}, create_sources=True, keep_counts_in=REPORT_COUNTS)
+
+    def load_global_files(self, files: DataFrame, rows: DataFrame) -> None:
+        """Gate and load global files. The store computes the change itself, from the stored values."""
+        files = self.pending(files)
+        rows = narrowed_to(rows, files, "delivery_id")
+        stored = _stored_percentages(rows, "value_pct", "year_prev_pct")
+        with_change = stored.select("*", *named(change_pp=as_stored("value_pct - year_prev_pct")))
+        self._load(gates.global_gate(files, rows), {GLOBALS: with_change}, create_sources=False)
+
+    def load_breakdown_files(self, files: DataFrame, accepted: DataFrame) -> None:
+        """Load the accepted lines of generation and sector files; bad lines do not block their file."""
+        gated = (
+            self.pending(files)
+            .join(accepted.groupBy("delivery_id").count(), "delivery_id", "left")
+            .select("*", *named(n_rows="coalesce(count, 0)", reason="CAST(NULL AS string)"))
+        )
+        rows = {
+            GENERATIONS: accepted.withColumnRenamed("segment", "generation"),
+            SECTORS: accepted.withColumnRenamed("segment", "sector"),
+        }
+        self._load(gated, rows, create_sources=False)
+
+    def _load(
+        self,
+        gated: DataFrame,
+        rows: Mapping[StoreTable, DataFrame],
+        create_sources: bool,
+        run_no: int | None = None,
+        keep_counts_in: StoreTable | None = None,
+    ) -> None:
+        """Apply `gated` files as if one by one in order, but write only each source's last one."""
+        store, spark = self.store, self.store.spark
+        judge = partial(materialize, self._with_outcome(gated, create_sources), "judged-files")
+        judged, _ = side_by_side(spark, judge, self.seed)
+        if judged.isEmpty():
+            return
+        run_no = run_no or store.counter(LAST_RUN) + 1
+        loaded = judged.where("outcome = 'loaded'")
 
+        with store.transaction() as transaction:
 
-def load_market_files(
-    store: Store, files: DataFrame, rows: DataFrame, create_sources: bool = True, run_no: int | None = None
-) -> None:
-    """Gate and load market files. Their sources are upserted, unless `create_sources` is off."""
-    files = pending(store, files)
-    rows = narrowed_to(rows, files, "delivery_id")
-    _load(store, gates.market_gate(files, rows), {INDICATORS: _as_indicators(rows)}, create_sources, run_no)
-
-
-def load_reports(store: Store, reports: DataFrame, extracted: DataFrame) -> None:
-    """Gate and load what was extracted from reports, keeping the gate's counts in the store."""
-    gated = gates.report_gate(pending(store, reports), extracted)
-    _load(store, gated, {INDICATORS: _as_indicators(extracted)}, create_sources=True, keep_counts_in=REPORT_COUNTS)
-
-
-def load_global_files(store: Store, files: DataFrame, rows: DataFrame) -> None:
-    """Gate and load global files. The store computes the change itself, from the stored values."""
-    files = pending(store, files)
-    rows = narrowed_to(rows, files, "delivery_id")
-    stored = _stored_percentages(rows, "value_pct", "year_prev_pct")
-    with_change = stored.select("*", *named(change_pp=as_stored("value_pct - year_prev_pct")))
-    _load(store, gates.global_gate(files, rows), {GLOBALS: with_change}, create_sources=False)
-
-
-def load_breakdown_files(store: Store, files: DataFrame, accepted: DataFrame) -> None:
-    """Load the accepted lines of generation and sector files; bad lines do not block their file."""
-    counts = accepted.groupBy("delivery_id").count()
-    gated = (
-        pending(store, files)
-        .join(counts, "delivery_id", "left")
-        .select("*", *named(n_rows="coalesce(count, 0)", reason="CAST(NULL AS string)"))
-    )
-    rows = {
-        GENERATIONS: accepted.withColumnRenamed("segment", "generation"),
-        SECTORS: accepted.withColumnRenamed("segment", "sector"),
-    }
-    _load(store, gated, rows, create_sources=False)
+            def write_tables() -> None:
+                sources = self._sources()
+                if create_sources:
+                    sources = transaction.upsert(SOURCES, changed_sources(sources, loaded))
+                replace = partial(_replace_sources, transaction, loaded, sources)
+                side_by_side(spark, *(partial(replace, *target) for target in rows.items()))
+
+            def write_records() -> None:
+                indicators = store.read(INDICATORS) if INDICATORS in rows else None
+                transaction.upsert(LEDGER, _ledger_entries(judged, indicators, run_no))
+                if keep_counts_in:
+                    transaction.append(keep_counts_in, judged)
+
+            side_by_side(spark, write_tables, write_records)
+            transaction.record(LAST_RUN, max(run_no, store.counter(LAST_RUN)))
+
+    def _with_outcome(self, gated: DataFrame, create_sources: bool) -> DataFrame:
+        files = gated.drop("file_columns").select("*", *named(target=_TARGET))
+        files = join_summary(files, files_in_force(self.store.read(LEDGER)), ["target", "source_code"])
+        is_held = "false"
+        if not create_sources:
+            files = join_summary(files, source_ids(self._sources()), ["source_code"])
+            is_held = "source_id IS NULL"
+        outcome = f"""CASE WHEN reason IS NOT NULL THEN 'refused' WHEN {is_held} THEN 'held'
+            WHEN {DELIVERY_ORDER} < in_force THEN 'outdated' ELSE 'loaded' END"""
+        reason = f"coalesce(reason, if({is_held}, 'unknown source', NULL))"
+        return files.withColumns({"outcome": F.expr(outcome), "reason": F.expr(reason)})
+
+    def _sources(self) -> DataFrame:
+        return self.store.read(SOURCES) if self.store.has(SOURCES) else self._exports[SOURCES]
 
 
 def files_in_force(ledger: DataFrame) -> DataFrame:
@@ -113,54 +164,6 @@ def files_in_force(ledger: DataFrame) -> DataFrame:
     )
 
 
-def _load(
-    store: Store,
-    gated: DataFrame,
-    rows: Mapping[StoreTable, DataFrame],
-    create_sources: bool,
-    run_no: int | None = None,
-    keep_counts_in: StoreTable | None = None,
-) -> None:
-    """Apply `gated` files as if one by one in order, but write only each source's last one."""
-    judged = materialize(_with_outcome(store, gated, create_sources), "judged-files")
-    if judged.isEmpty():
-        return
-    run_no = run_no or store.counter(LAST_RUN) + 1
-    loaded = judged.where("outcome = 'loaded'")
-    exported = store.read(INDICATORS) if INDICATORS in rows else None
-
-    with store.transaction() as transaction:
-
-        def write_tables() -> None:
-            if create_sources:
-                sources = transaction.upsert(SOURCES, changed_sources(store.read(SOURCES), loaded))
-            else:
-                sources = store.read(SOURCES)
-            replace = partial(_replace_sources, transaction, loaded, sources)
-            side_by_side(store.spark, *(partial(replace, table, new_rows) for table, new_rows in rows.items()))
-
-        def write_records() -> None:
-            transaction.upsert(LEDGER, _ledger_entries(judged, exported, run_no))
-            if keep_counts_in:
-                transaction.append(keep_counts_in, judged)
-
-        side_by_side(store.spark, write_tables, write_records)
-        transaction.record(LAST_RUN, run_no)
-
-
-def _with_outcome(store: Store, gated: DataFrame, create_sources: bool) -> DataFrame:
-    files = gated.drop("file_columns").select("*", *named(target=_TARGET))
-    files = join_summary(files, files_in_force(store.read(LEDGER)), ["target", "source_code"])
-    is_held = "false"
-    if not create_sources:
-        files = join_summary(files, source_ids(store.read(SOURCES)), ["source_code"])
-        is_held = "source_id IS NULL"
-    outcome = f"""CASE WHEN reason IS NOT NULL THEN 'refused' WHEN {is_held} THEN 'held'
-        WHEN {DELIVERY_ORDER} < in_force THEN 'outdated' ELSE 'loaded' END"""
-    reason = f"coalesce(reason, if({is_held}, 'unknown source', NULL))"
-    return files.withColumns({"outcome": F.expr(outcome), "reason": F.expr(reason)})
-
-
 def _replace_sources(
     transaction: Transaction, loaded: DataFrame, sources: DataFrame, table: StoreTable, rows: DataFrame
 ) -> None:
@@ -169,16 +172,16 @@ def _replace_sources(
     transaction.append(table, rows.join(replaced, "delivery_id"))
 
 
-def _ledger_entries(judged: DataFrame, exported: DataFrame | None, run_no: int) -> DataFrame:
-    """A loaded file deletes what the one before it inserted; a source's first one, the exported rows."""
+def _ledger_entries(judged: DataFrame, stored: DataFrame | None, run_no: int) -> DataFrame:
+    """A loaded file deletes what the one before it inserted; a source's first one, its `stored` rows."""
     in_sending_order = OrderedGroups(("target", "source_code", "outcome"), DELIVERY_ORDER_COLUMNS)
     files = in_sending_order.sliced(judged, when=has_hot_group(judged, "source_code"))
     files = in_sending_order.annotate(files, previous={"n_previous_file": "n_rows"})
     held_before = ["n_previous_file", "n_in_force"]
-    if exported is not None:
-        sizes = exported.groupBy("source_code").agg(*named(n_exported="count(*)"))
+    if stored is not None:
+        sizes = stored.groupBy("source_code").agg(*named(n_stored="count(*)"))
         files = join_summary(files, sizes, ["source_code"])
-        held_before.append("n_exported")
+        held_before.append("n_stored")
     return files.select(
         "*",
         *named(

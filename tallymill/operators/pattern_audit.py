@@ -6,10 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tallymill.functions import text
 from tallymill.functions.expressions import constant_table, named, quoted, text_array
+from tallymill.functions.patterns import Search, searchable
+from tallymill.functions.text import normalized
 from tallymill.operators.extraction import Attempt, first_findings
-from tallymill.operators.layout import COLUMN_NUMBERS, page_columns
+from tallymill.operators.layout import COLUMN_TEXTS, page_columns
 from tallymill.sources.catalogue import Rule
 
 _SENTENCE_BREAK = r"(?<=\.) "
@@ -20,15 +21,19 @@ def wording(sentence: str) -> str:
     return f"regexp_replace(lower({sentence}), '[0-9]+', '#')"
 
 
-def is_claimed(rules: Sequence[Rule]) -> str:
-    """Whether any pattern of any rule matches within the column `sentence`."""
-    return text.matches_any("sentence", (pattern for rule in rules for pattern in rule.patterns))
+def with_claims(sentences: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Add `is_claimed`: whether any pattern of any rule matches within the `sentence`."""
+    searches = (Search("sentence", pattern) for rule in rules for pattern in rule.patterns)
+    first_match = f"coalesce({', '.join([*(search.whole_match for search in searches), 'NULL'])})"
+    # Filters stop at a generator; pushed below it, one would lower the case anew for each pattern.
+    claimed = f"explode(transform(array({first_match}), found -> found IS NOT NULL))"
+    return sentences.select("*", *named(**searchable("sentence"))).select(*sentences.columns, *named(is_claimed=claimed))
 
 
 def pattern_usage(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Per pattern: on how many pages it matches, wins, and reads another number than the winner."""
     readings = (
-        f"CAST(array({', '.join(text.matched_number('clean_text', p) for p in rule.patterns)}) AS array<double>)"
+        f"CAST(array({', '.join(Search('text', p).number for p in rule.patterns)}) AS array<double>)"
         for rule in rules
     )
     per_rule = f"""zip_with(
@@ -38,7 +43,8 @@ def pattern_usage(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
             'indicator_code', code, 'numbers', numbers,
             'winner', array_position(transform(numbers, n -> n IS NOT NULL), true) - 1))"""
     counts = (
-        pages.select(*named(clean_text=text.normalized("page_text")))
+        pages.select(*named(text=normalized("page_text")))
+        .select("*", *named(**searchable("text")))
         .selectExpr(f"inline({per_rule})")
         .selectExpr(
             "indicator_code",
@@ -73,14 +79,14 @@ def ambiguous_matches(pages: DataFrame, words: DataFrame, rules: Sequence[Rule])
     def examine(attempt: Attempt) -> str | None:
         if attempt.found_in != "column":
             return None
-        search = attempt.text_column, attempt.pattern
-        return f"""if({text.matches(*search)}, named_struct(
-            'value_pct', {text.matched_number(*search)},
-            'n_percent_signs', regexp_count({text.matched_text(*search)}, '%'),
-            'cut_number', {text.number_is_cut(*search)}), NULL)"""
+        return f"""if({attempt.search.succeeds}, named_struct(
+            'value_pct', {attempt.search.number},
+            'n_percent_signs', regexp_count({attempt.search.whole_match}, '%'),
+            'cut_number', {attempt.search.number_is_cut}), NULL)"""
 
+    columns = page_columns(words).join(pages.select("page_id"), "page_id")
     found = first_findings(
-        page_columns(words).join(pages.select("page_id"), "page_id"),
+        columns.select("*", *named(**searchable(*COLUMN_TEXTS))),
         rules,
         examine,
         "struct<value_pct double, n_percent_signs int, cut_number boolean>",
@@ -91,10 +97,9 @@ def ambiguous_matches(pages: DataFrame, words: DataFrame, rules: Sequence[Rule])
 
 def percentage_sentences(words: DataFrame) -> DataFrame:
     """`page_id` and `sentence` for every sentence of the print columns that states a percentage."""
-    columns = ", ".join(f"column_{k}" for k in COLUMN_NUMBERS)
     return (
         page_columns(words)
-        .select("page_id", *named(column_text=f"explode(array({columns}))"))
+        .select("page_id", *named(column_text=f"explode(array({', '.join(COLUMN_TEXTS)}))"))
         .select("page_id", *named(sentence=f"explode(split(column_text, {quoted(_SENTENCE_BREAK)}))"))
         .where("sentence RLIKE '[0-9]%'")
     )
@@ -103,8 +108,8 @@ def percentage_sentences(words: DataFrame) -> DataFrame:
 def unclaimed_wordings(words: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The wordings of percentage sentences that no pattern matches, with how often they occur."""
     return (
-        percentage_sentences(words)
-        .where(f"NOT {is_claimed(rules)}")
+        with_claims(percentage_sentences(words), rules)
+        .where("NOT is_claimed")
         .groupBy(*named(wording=wording("sentence")))
         .agg(*named(n_sentences="count(*)", n_pages="count(DISTINCT page_id)", example_page_id="min(page_id)"))
     )

@@ -145,7 +145,7 @@ def candidate_industry_fill(spark: SparkSession, data_dir: str, output_dir: str
     predicted = industries.predict_industries(Tables(spark, data_dir).responses())
     predictions = outputs.write_table("predicted_industries", predicted)
     outputs.write_csv("industry_accuracy", industries.accuracy(predictions))
-    return predictions
+    return predictions.drop("has_skills")
 
 
 def application_hire_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

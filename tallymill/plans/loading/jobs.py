@@ -14,17 +14,16 @@ from tallymill.operators import (
     breakdowns,
     extraction,
     gates,
-    loading,
     reconciliation,
     source_table,
     validation,
     verification,
 )
+from tallymill.operators.loading import LAST_RUN, Loader
 from tallymill.operators.skew import narrowed_to
 from tallymill.plans.validation.jobs import write_validation
 from tallymill.sources.outputs import Outputs
 from tallymill.sources.schemas import MARKET_COLUMNS, MARKET_FIELDS, SCHEMAS, ddl
-from tallymill.sources.store import Store
 from tallymill.sources.store_tables import INDICATORS, LEDGER, SOURCES
 from tallymill.sources.tables import Tables
 from tallymill.workspace import materialize, side_by_side
@@ -50,9 +49,9 @@ FIRST_RUN_UNTIL = datetime(2026, 4, 1, tzinfo=UTC)
 def market_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Gate market files, upsert their sources, replace each source's rows, and count what is stored."""
     tables = Tables(spark, data_dir)
-    store = _market_store(tables, Outputs(spark, output_dir))
-    loading.load_market_files(store, tables.deliveries("market"), tables.read("market_rows"))
-    return verification.market_counts(store)
+    loader = market_loader(tables, Outputs(spark, output_dir))
+    loader.load_market_files(tables.deliveries("market"), tables.market_cells())
+    return verification.market_counts(loader.store)
 
 
 def market_load_resume(
@@ -66,18 +65,18 @@ def market_load_resume(
     tables, outputs = Tables(spark, data_dir), Outputs(spark, output_dir)
     backlog = tables.deliveries("market")
     for run_no, files in enumerate([backlog.where(F.col("delivered_at") < stop_at), backlog], 1):
-        store = _market_store(tables, outputs)
-        loading.load_market_files(store, files, tables.read("market_rows"), run_no=run_no)
-    ledger = store.read(LEDGER).where("kind = 'market'")
+        loader = market_loader(tables, outputs)
+        loader.load_market_files(files, tables.market_cells(), run_no=run_no)
+    ledger = loader.store.read(LEDGER).where("kind = 'market'")
     return ledger.select("delivery_id", "source_code", "run_no", "outcome", "n_deleted", "n_inserted")
 
 
 def replace_by_source(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Reload the sources that the store knows, hold back the others, and return all stored market rows."""
     tables = Tables(spark, data_dir)
-    store = _market_store(tables, Outputs(spark, output_dir))
-    loading.load_market_files(store, tables.deliveries("market"), tables.read("market_rows"), create_sources=False)
-    return store.read(INDICATORS).select("source_id", "source_code", *MARKET_COLUMNS, "deviation_pp")
+    loader = market_loader(tables, Outputs(spark, output_dir))
+    loader.load_market_files(tables.deliveries("market"), tables.market_cells(), create_sources=False)
+    return loader.store.read(INDICATORS).select("source_id", "source_code", *MARKET_COLUMNS, "deviation_pp")
 
 
 def report_to_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -88,36 +87,36 @@ def report_to_store(spark: SparkSession, data_dir: str, output_dir: str | None =
     turns to the reports that have arrived since.
     """
     tables, outputs = Tables(spark, data_dir), Outputs(spark, output_dir)
-    store = _market_store(tables, outputs)
+    loader = market_loader(tables, outputs)
     while True:
-        run = Outputs(spark, outputs.path(f"report_runs/{store.counter(loading.LAST_RUN) + 1}"))
+        run = Outputs(spark, outputs.path(f"report_runs/{loader.store.counter(LAST_RUN) + 1}"))
         is_restart = run.is_complete("reports")
         if not is_restart:
-            waiting = loading.pending(store, tables.deliveries("report"))
+            waiting = loader.pending(tables.deliveries("report"))
             if waiting.isEmpty():
                 break
             run.write_table("reports", waiting)
-        _finish_report_run(tables, run, store)
+        _finish_report_run(tables, run, loader)
         if not is_restart:
             break
-    return verification.report_outcomes(store)
+    return verification.report_outcomes(loader.store)
 
 
 def global_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Gate global files, replace the global rows of their known sources, and count them per theme."""
     tables = Tables(spark, data_dir)
-    store = _source_store(tables, Outputs(spark, output_dir))
-    loading.load_global_files(store, tables.deliveries("global"), tables.read("global_rows"))
-    return verification.global_counts(store)
+    loader = _source_loader(tables, Outputs(spark, output_dir))
+    loader.load_global_files(tables.deliveries("global"), tables.read("global_rows"))
+    return verification.global_counts(loader.store)
 
 
 def store_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load market files and then global files, so that these find the sources which those create."""
     tables = Tables(spark, data_dir)
-    store = _market_store(tables, Outputs(spark, output_dir))
-    loading.load_market_files(store, tables.deliveries("market"), tables.read("market_rows"))
-    loading.load_global_files(store, tables.deliveries("global"), tables.read("global_rows"))
-    return verification.refresh_counts(store, tables.read("stored_sources"))
+    loader = market_loader(tables, Outputs(spark, output_dir))
+    loader.load_market_files(tables.deliveries("market"), tables.market_cells())
+    loader.load_global_files(tables.deliveries("global"), tables.read("global_rows"))
+    return verification.refresh_counts(loader.store, tables.read("stored_sources"))
 
 
 def breakdown_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -128,12 +127,11 @@ def breakdown_load(spark: SparkSession, data_dir: str, output_dir: str | None =
     tables, outputs = Tables(spark, data_dir), Outputs(spark, output_dir)
     files = tables.deliveries(*breakdowns.LAYOUTS)
     judged = breakdowns.judge_lines(files, tables.spread("breakdown_lines", "delivery_id", "line_no"))
-    store, lines = side_by_side(
-        spark, lambda: _source_store(tables, outputs), lambda: materialize(judged, "breakdown-lines")
-    )
+    lines = materialize(judged, "breakdown-lines")
+    loader = _source_loader(tables, outputs)
     side_by_side(
         spark,
-        lambda: loading.load_breakdown_files(store, files, lines.where("outcome = 'accepted'")),
+        lambda: loader.load_breakdown_files(files, lines.where("outcome = 'accepted'")),
         lambda: outputs.write_table("breakdown_quarantine", lines.where("outcome != 'accepted'")),
     )
     return lines.drop("line_text")
@@ -147,11 +145,10 @@ def source_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = N
     tables, outputs = Tables(spark, data_dir), Outputs(spark, output_dir)
     files = tables.deliveries("market")
     offers = files.where(source_table.IS_DESCRIBED)
-    store, _ = side_by_side(
-        spark,
-        lambda: _source_store(tables, outputs),
-        lambda: outputs.write_table("undescribed_deliveries", files.where(f"NOT ({source_table.IS_DESCRIBED})")),
-    )
+    undescribed = files.where(f"NOT ({source_table.IS_DESCRIBED})")
+    loader = _source_loader(tables, outputs)
+    side_by_side(spark, loader.seed, lambda: outputs.write_table("undescribed_deliveries", undescribed))
+    store = loader.store
     with store.transaction() as transaction:
         transaction.upsert(SOURCES, source_table.changed_sources(store.read(SOURCES), offers))
     return source_table.merge_actions(store.read(SOURCES), tables.read("stored_sources"), offers)
@@ -161,7 +158,7 @@ def load_gates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the loader would accept each market and global file, with the count of each fault."""
     tables = Tables(spark, data_dir)
     return gates.gate_overview(
-        gates.market_gate(tables.deliveries("market"), tables.read("market_rows")),
+        gates.market_gate(tables.deliveries("market"), tables.market_cells()),
         gates.global_gate(tables.deliveries("global"), tables.read("global_rows")),
         tables.read("stored_sources"),
     )
@@ -177,7 +174,7 @@ def reload_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def value_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the `value_history` that replacing rows loses: every version of each value, and when it held."""
     tables = Tables(spark, data_dir)
-    versions = reconciliation.value_versions(tables.deliveries("market"), tables.read("market_rows"))
+    versions = reconciliation.value_versions(tables.deliveries("market"), tables.market_cells())
     return Outputs(spark, output_dir).write_table("value_history", versions)
 
 
@@ -188,19 +185,16 @@ def market_csv_roundtrip(spark: SparkSession, data_dir: str, output_dir: str | N
     return outputs.read_csv("market_rows_csv", SCHEMAS["market_rows"])
 
 
-def _source_store(tables: Tables, outputs: Outputs) -> Store:
-    store = outputs.store()
-    loading.seed(store, tables.read("stored_sources"))
-    return store
+def market_loader(tables: Tables, outputs: Outputs) -> Loader:
+    """A loader for the job's store, which starts from both exported tables."""
+    return Loader(outputs.store(), tables.read("stored_sources"), tables.spread("stored_indicators", "id"))
 
 
-def _market_store(tables: Tables, outputs: Outputs) -> Store:
-    store = outputs.store()
-    loading.seed(store, tables.read("stored_sources"), tables.read("stored_indicators"))
-    return store
+def _source_loader(tables: Tables, outputs: Outputs) -> Loader:
+    return Loader(outputs.store(), tables.read("stored_sources"))
 
 
-def _finish_report_run(tables: Tables, run: Outputs, store: Store) -> None:
+def _finish_report_run(tables: Tables, run: Outputs, loader: Loader) -> None:
     reports = run.read_table("reports", SCHEMAS["deliveries"])
     if not run.is_complete("extract"):
         pages = tables.read("report_pages").join(reports, "delivery_id", "left_semi")
@@ -213,4 +207,4 @@ def _finish_report_run(tables: Tables, run: Outputs, store: Store) -> None:
         as_files = reports.withColumn("file_columns", F.expr(extraction.extract_header()))
         report = validation.report(as_files, extracted, tables.markets, tables.rules)
         write_validation(run, materialize(report, "validation-report"))
-    loading.load_reports(store, reports, extracted)
+    loader.load_reports(reports, extracted)

@@ -96,7 +96,7 @@ def row_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     One pass writes both, as `checked_rows/verdict=clean` and `checked_rows/verdict=quarantine`.
     """
-    flagged = plausibility.flag_rows(Tables(spark, data_dir).read("market_rows"))
+    flagged = plausibility.flag_rows(Tables(spark, data_dir).market_cells())
     written = Outputs(spark, output_dir).write_table("checked_rows", flagged, split_by=["verdict"])
     return written.where("verdict = 'quarantine'").select(
         "delivery_id", "line_no", "country_code", "indicator_code", "value_pct", *plausibility.ROW_FLAGS
@@ -105,7 +105,7 @@ def row_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells that a market file gives more than once, and whether their values conflict."""
-    return plausibility.duplicate_keys(Tables(spark, data_dir).read("market_rows"))
+    return plausibility.duplicate_keys(Tables(spark, data_dir).market_cells())
 
 
 def consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:

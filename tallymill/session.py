@@ -16,6 +16,8 @@ _EVERYWHERE = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even where that costs the next aggregate a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One load or stream batch generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column costs a dozen JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -33,6 +35,10 @@ def _single_machine(cores: int) -> dict[str, str]:
     return {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:-DontCompileHugeMethods",
         "spark.sql.shuffle.partitions": str(cores),
+        # With little data, keep all cores busy and spare each aggregate a 64 MB page.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+        "spark.buffer.pageSize": "2m",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -1,0 +1,79 @@
+"""Reading delivered CSV files, whose columns may be missing, renamed, added or in any order."""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallymill.functions.expressions import named, quoted
+from tallymill.sources.outputs import CSV_QUOTING
+from tallymill.workspace import materialize
+
+# Far more than a file should have. One that has more is an error, not cut short.
+MAX_COLUMNS = 64
+
+
+class DeliveredFiles(NamedTuple):
+    """`rows` by `delivery_id` and `line_no`, and per delivery the `file_columns` in `headers`."""
+
+    rows: DataFrame
+    headers: DataFrame
+
+
+def read_delivered_csv(spark: SparkSession, folder: str, fields: dict[str, str]) -> DeliveredFiles:
+    """Read `<folder>/delivery_id=<n>/*.csv` into the declared `fields`, matching them by header name.
+
+    A field that a file lacks, or a cell that does not fit its type, becomes null; the header shows
+    what the file really held, so that validation can object. A delivery may come in several files,
+    which count in order of their names.
+    """
+    records = materialize(_records(spark, folder), "csv-records")
+    lines_before = "sum(n_lines) OVER (PARTITION BY delivery_id ORDER BY file) - n_lines"
+    files = materialize(
+        records.groupBy("delivery_id", "file")
+        .agg(*named(header_id="min(record_id)", names="min_by(cells, record_id)", n_lines="count(*) - 1"))
+        .select("*", *named(lines_before=lines_before)),
+        "csv-files",
+    )
+    records = records.join(files, ["delivery_id", "file"])
+    values = {
+        name: f"try_cast(get(cells, int(array_position(names, {quoted(name)})) - 1) AS {data_type})"
+        for name, data_type in fields.items()
+    }
+    rows = records.where("record_id > header_id").select(
+        "delivery_id", *named(line_no="int(lines_before + record_id - header_id)", **values)
+    )
+    return DeliveredFiles(rows, _headers(records))
+
+
+def _records(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record, headers included, as text `cells`. One task reads a file, so its ids are consecutive."""
+    *cells, overflow = (f"cell_{position}" for position in range(MAX_COLUMNS + 1))
+    schema = ", ".join(f"{cell} string" for cell in (*cells, overflow)) + ", delivery_id bigint"
+    too_wide = f"raise_error(_metadata.file_path || ' has more than {MAX_COLUMNS} columns')"
+    return spark.read.csv(folder, schema, multiLine=True, pathGlobFilter="*.csv", **CSV_QUOTING).select(
+        "delivery_id",
+        *named(
+            file="_metadata.file_name",
+            record_id="monotonically_increasing_id()",
+            cells=f"if({overflow} IS NULL, array({', '.join(cells)}), {too_wide})",
+        ),
+    )
+
+
+def _headers(records: DataFrame) -> DataFrame:
+    """A column is 'integer' if every cell is one, 'float' if every cell is a number or empty, else 'text'."""
+    in_data = "FILTER (WHERE record_id > header_id)"
+    dtype = f"""CASE WHEN every(try_cast(cell AS bigint) IS NOT NULL) {in_data} THEN 'integer'
+        WHEN every(cell IS NULL OR try_cast(cell AS double) IS NOT NULL) {in_data} THEN 'float' ELSE 'text' END"""
+    in_file_order = "sort_array(collect_list(struct(position, struct(name, dtype) AS column))).column"
+    return (
+        records.selectExpr("*", "posexplode(names) AS (position, name)")
+        .where("name IS NOT NULL")
+        .select("*", *named(cell="cells[position]"))
+        .groupBy("delivery_id", "name")
+        .agg(*named(position="min(position)", dtype=dtype))
+        .groupBy("delivery_id")
+        .agg(*named(file_columns=in_file_order))
+    )

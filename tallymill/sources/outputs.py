@@ -11,11 +11,13 @@ from tallymill.sources import filesystem
 from tallymill.sources.store import Store
 from tallymill.workspace import new_folder
 
-# RFC 4180 quoting. With a fixed line end, carriage returns inside values are left as they are.
-CSV_FORMAT = {
+# RFC 4180: a quote is escaped by doubling it, and no other character is special.
+CSV_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
+# With a fixed line end, carriage returns inside values are left as they are.
+CSV_FORMAT = CSV_QUOTING | {
     "header": "true",
     "encoding": "UTF-8",
-    "escape": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

@@ -58,6 +58,10 @@ class Tables:
         """The positioned words, ready to be worked on page by page."""
         return self.spread("page_words", "page_id")
 
+    def market_cells(self) -> DataFrame:
+        """The market rows, ready to be worked on cell by cell."""
+        return self.spread("market_rows", "delivery_id", "country_code", "indicator_code")
+
     def responses(self) -> DataFrame:
         """The landed API responses, ready to be parsed."""
         return self.spread("api_responses", "response_id")

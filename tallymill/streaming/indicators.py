@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.expressions import named, share_pct
 from tallymill.functions.percentages import OUTLIER, REAL_NULL, out_of_range
-from tallymill.operators import extraction, loading, verification
+from tallymill.operators import extraction, verification
 from tallymill.operators.plausibility import CELL
 from tallymill.operators.skew import narrowed_to
+from tallymill.plans.loading.jobs import market_loader
 from tallymill.sources.outputs import Outputs
 from tallymill.sources.schemas import MARKET_FIELDS, ddl
 from tallymill.sources.store import StoreTable, Transaction
@@ -104,14 +105,13 @@ def stream_market_load(
     Each batch is an ordinary load, whose ledger records the refused files and makes a replay idle.
     """
     tables = Tables(spark, data_dir)
-    store = Outputs(spark, output_dir).store()
-    loading.seed(store, tables.read("stored_sources"), tables.read("stored_indicators"))
+    loader = market_loader(tables, Outputs(spark, output_dir))
 
     def load(batch: DataFrame, _batch_no: int) -> None:
-        loading.load_market_files(store, materialize(batch, "deliveries"), tables.read("market_rows"))
+        loader.load_market_files(materialize(batch, "deliveries"), tables.market_cells())
 
-    run_batches(tables.stream("deliveries", pace.source_options).where("kind = 'market'"), store, load, pace)
-    return verification.market_standing(store)
+    run_batches(tables.stream("deliveries", pace.source_options).where("kind = 'market'"), loader.store, load, pace)
+    return verification.market_standing(loader.store)
 
 
 def stream_outlier_windows(
