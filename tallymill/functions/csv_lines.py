@@ -5,21 +5,13 @@
 
 from tallymill.functions.expressions import quoted
 
+# A field is either wholly enclosed in quotes, with inner ones doubled, or free of them.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
+_WHOLE_LINE = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 
 
-def is_well_quoted(line: str) -> str:
-    """Whether every field of `line` is either free of quotes or wholly enclosed in them."""
-    whole_line = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
-    return f"({line} RLIKE {quoted(whole_line)})"
-
-
-def raw_fields(line: str) -> str:
-    """The fields of a well-quoted line, still with their quotes."""
-    return f"regexp_extract_all(concat({line}, ','), {quoted(f'({_FIELD}),')}, 1)"
-
-
-def field_text(raw_field: str) -> str:
-    """The content of a raw field: unquoted, otherwise untouched, null if empty."""
-    unquoted = f"""replace(substr({raw_field}, 2, length({raw_field}) - 2), '""', '"')"""
-    return f"""nullif(if(startswith({raw_field}, '"'), {unquoted}, {raw_field}), '')"""
+def fields(line: str) -> str:
+    """The fields of `line`, unquoted and otherwise untouched, empty ones null; null if it is badly quoted."""
+    raw_fields = f"regexp_extract_all({line} || ',', {quoted(f'({_FIELD}),')}, 1)"
+    text = """if(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
+    return f"if({line} RLIKE {quoted(_WHOLE_LINE)}, transform({raw_fields}, field -> nullif({text}, '')), NULL)"

@@ -13,6 +13,9 @@ from dataclasses import dataclass
 from tallymill.functions.expressions import quoted
 from tallymill.functions.text import replaced
 
+# Unicode rules for case, and for classes such as \w and \s.
+IGNORE_CASE = "(?iU)"
+
 # The letters that match an ASCII letter when case is ignored, but do not become it in lower case.
 _ASCII_LOOKALIKES = {"\u0130": "i", "\u0131": "i", "\u017f": "s"}
 
@@ -46,7 +49,7 @@ def landmark(pattern: str) -> str:
 
 @dataclass(frozen=True)
 class Search:
-    """The leftmost match of `pattern` in a `searchable` column. Its properties are SQL expressions.
+    """The leftmost match of `pattern` in a `searchable` column. Its members give SQL expressions.
 
     The pattern becomes a literal, so each task compiles it once.
     """
@@ -54,10 +57,9 @@ class Search:
     text_column: str
     pattern: str
 
-    @property
-    def succeeds(self) -> str:
-        """Whether there is a match."""
-        return f"({self._may_succeed} AND {self.text_column} RLIKE {_regex(self.pattern)})"
+    def if_found(self, result: str) -> str:
+        """`result`, which may use the matched text as `matched`; null without a match."""
+        return f"get(transform(array_compact(array({self.whole_match})), matched -> {result}), 0)"
 
     @property
     def whole_match(self) -> str:
@@ -81,15 +83,8 @@ class Search:
         probing = rf"{before}(?:(?<=[0-9]\.?){group[0]}|{group[0]}){after}"
         return f"({self._group(probing, 1)} IS NOT NULL)"
 
-    @property
-    def _may_succeed(self) -> str:
-        return f"contains({self.text_column}_folded, {quoted(landmark(self.pattern))})"
-
     def _group(self, pattern: str, number: int) -> str:
-        found = f"regexp_extract({self.text_column}, {_regex(pattern)}, {number})"
+        may_match = f"contains({self.text_column}_folded, {quoted(landmark(self.pattern))})"
+        found = f"regexp_extract({self.text_column}, {quoted(IGNORE_CASE + pattern)}, {number})"
         # `nullif(found, '')` would search twice.
-        return f"if({self._may_succeed}, get(array_remove(array({found}), ''), 0), NULL)"
-
-
-def _regex(pattern: str) -> str:
-    return quoted(f"(?iU){pattern}")
+        return f"if({may_match}, get(array_remove(array({found}), ''), 0), NULL)"

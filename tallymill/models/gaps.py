@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tallymill.functions.expressions import named
-from tallymill.functions.percentages import OUTLIER_POINTS
-from tallymill.operators.skew import join_summary
+from tallymill.functions.percentages import OUTLIER_POINTS, as_stored, exact_mean
+from tallymill.workspace import materialize
 
 # Filled rows whose id is a multiple of this are kept back to test the model.
 HOLD_OUT_EVERY = 7
@@ -25,21 +25,24 @@ def estimate_gaps(stored: DataFrame) -> DataFrame:
     the row's benchmark plus that offset. Outliers count only up to the outlier threshold. Without
     a usable benchmark, the market's usual answer stands in, or else everyone's.
     """
-    examples = stored.where(f"{_IS_EXAMPLE} AND value_pct BETWEEN 0 AND 100")
-    deviation = f"value_pct - {_BENCHMARK}"
-    clipped = f"CASE WHEN {deviation} > {OUTLIER_POINTS} THEN {OUTLIER_POINTS} " + (
-        f"WHEN {deviation} < -{OUTLIER_POINTS} THEN -{OUTLIER_POINTS} ELSE {deviation} END"
-    )
     market = ["country_code", "indicator_code"]
-    by_market = examples.groupBy(*market).agg(
-        *named(
-            offset=f"double(sum({clipped})) / (count({deviation}) + {_PRIOR_OBSERVATIONS}D)",
-            market_usual="double(avg(value_pct))",
-        )
+    clipped = f"if(deviation IS NULL, NULL, greatest(least(deviation, {OUTLIER_POINTS}), -{OUTLIER_POINTS}))"
+    by_market = materialize(
+        stored.where(f"{_IS_EXAMPLE} AND value_pct BETWEEN 0 AND 100")
+        .select(*market, "value_pct", *named(deviation=f"value_pct - {_BENCHMARK}"))
+        .groupBy(*market)
+        .agg(
+            *named(
+                offset=f"sum({clipped}) / (count(deviation) + {_PRIOR_OBSERVATIONS}D)",
+                market_usual=exact_mean("value_pct"),
+            )
+        ),
+        "market-offsets",
     )
-    by_indicator = examples.groupBy("indicator_code").agg(*named(overall_usual="double(avg(value_pct))"))
+    by_indicator = by_market.groupBy("indicator_code").agg(*named(overall_usual=exact_mean(as_stored("market_usual"))))
 
-    subjects = join_summary(join_summary(stored.where(f"NOT ({_IS_EXAMPLE})"), by_market, market), by_indicator, ["indicator_code"])
+    subjects = stored.where(f"NOT ({_IS_EXAMPLE})")
+    subjects = subjects.join(by_market, market, "left").join(by_indicator, "indicator_code", "left")
     estimate = f"coalesce({_BENCHMARK} + offset, market_usual, {_BENCHMARK}, overall_usual, 50D)"
     return subjects.select(
         "id",

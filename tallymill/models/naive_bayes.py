@@ -47,7 +47,7 @@ class NaiveBayes:
                 prior="CAST(ln(n_label) AS decimal(8,6))",
             ),
         )
-        return cls(evidence, commonest)
+        return cls(materialize(evidence, "evidence"), commonest)
 
     def predict(self, subjects: DataFrame) -> DataFrame:
         """Replace the `tokens` of distinct `subjects` by the likeliest `label`; null if all are unknown."""

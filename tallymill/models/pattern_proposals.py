@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tallymill.functions.expressions import named, quoted
-from tallymill.functions.patterns import searchable
+from tallymill.functions.patterns import IGNORE_CASE, searchable
 from tallymill.operators.extraction import Attempt, first_findings
 from tallymill.operators.pattern_audit import with_claims, wording
 from tallymill.workspace import materialize
@@ -53,7 +53,7 @@ def propose_patterns(sentences: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         .where("confidence > 0.5")
         .select(*subject, "confidence", "best.*")
     )
-    example_value = "try_cast(regexp_extract(example_sentence, '(?iU)' || pattern, 1) AS double)"
+    example_value = f"try_cast(regexp_extract(example_sentence, '{IGNORE_CASE}' || pattern, 1) AS double)"
     return (
         _with_pattern(assigned)
         .groupBy("indicator_code", "pattern")

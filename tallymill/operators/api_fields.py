@@ -39,7 +39,8 @@ def field_values(responses: DataFrame) -> DataFrame:
 
 def field_profile(responses: DataFrame) -> DataFrame:
     """Per endpoint, field and JSON type: how often it occurs, and one of its values."""
-    shown = "if(json_type = 'string', CAST(example AS string), to_json(example))"
+    shown = """CASE json_type WHEN 'string' THEN CAST(example AS string)
+        WHEN 'float' THEN string(try_cast(example AS double)) ELSE to_json(example) END"""
     return (
         field_values(responses)
         .groupBy(*_FIELD, *named(json_type=json_values.type_name("value")))

@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallymill.functions import json_values
 from tallymill.functions.expressions import is_in, named
@@ -52,13 +53,7 @@ def envelopes(responses: DataFrame, item_type: str) -> DataFrame:
 
 def elements(responses: DataFrame, item_type: str) -> DataFrame:
     """One row per `item` with its `item_no` from 1; a response without any keeps one row of nulls."""
-    # An outer explode also keeps Spark from adding a size filter that would parse each body again.
-    return (
-        envelopes(responses, item_type)
-        .selectExpr("*", "items IS NOT NULL AS is_usable")
-        .selectExpr("*", "posexplode_outer(items) AS (position, item)")
-        .selectExpr("* EXCEPT (items, position)", "position + 1 AS item_no")
-    )
+    return _unfold(envelopes(responses, item_type))
 
 
 def record_versions(responses: DataFrame, *endpoints: str, **columns: str) -> DataFrame:
@@ -94,11 +89,14 @@ def unpack(responses: DataFrame) -> DataFrame:
     """Every sighting as JSON text, plus a row with a `reason` for whatever could not be read."""
     reason = f"""CASE WHEN status_code IS NULL THEN 'no answer' WHEN NOT {ANSWERED} THEN 'status ' || status_code
         WHEN NOT is_json THEN 'invalid JSON' WHEN NOT is_usable THEN 'no items array'
-        WHEN n_fields IS NULL THEN 'item is not an object' END"""
+        WHEN item.members IS NULL THEN 'item is not an object' END"""
+    # The text comes from the body, because a variant would write the float 1.0 as the integer 1.
+    texts = "from_json(body, 'items array<string>').items"
+    with_texts = f"zip_with(items, {texts}, (members, text) -> named_struct('members', members, 'text', text))"
+    pages = envelopes(distinct_responses(responses), "map<string, variant>").withColumn("items", F.expr(with_texts))
     return (
-        elements(distinct_responses(responses), "variant")
+        _unfold(pages)
         .where("item_no IS NOT NULL OR NOT is_usable")
-        .select("*", *named(n_fields="array_size(map_keys(try_cast(item AS map<string, variant>)))"))
         .select(
             "response_id",
             "item_no",
@@ -106,8 +104,20 @@ def unpack(responses: DataFrame) -> DataFrame:
             "endpoint",
             "requested_at",
             "total",
-            *named(record_id=json_values.integer("try_variant_get(item, '$.id', 'variant')")),
-            "n_fields",
-            *named(record_json="to_json(item)", reason=reason),
+            *named(
+                record_id=json_values.integer("item.members['id']"),
+                n_fields="size(item.members)",
+                record_json="item.text",
+                reason=reason,
+            ),
         )
     )
+
+
+def _unfold(pages: DataFrame) -> DataFrame:
+    # An outer explode also keeps Spark from adding a size filter that would parse each body again.
+    return (
+        pages.selectExpr("*", "items IS NOT NULL AS is_usable")
+        .selectExpr("*", "posexplode_outer(items) AS (position, item)")
+        .selectExpr("* EXCEPT (items, position)", "position + 1 AS item_no")
+    )

@@ -8,7 +8,7 @@ from tallymill.functions import json_values
 from tallymill.functions.expressions import named
 from tallymill.functions.times import MICROS_PER_SECOND, micros_between, period_no
 from tallymill.operators.api_records import APPLICATIONS, SIGHTING_ORDER_COLUMNS, distinct_responses, record_versions
-from tallymill.operators.skew import OrderedGroups, has_hot_group
+from tallymill.operators.ordered_groups import ROW_NUMBER, OrderedGroups, has_hot_group, previous
 
 FAILED = "status_code IS NULL OR status_code = 429 OR status_code >= 500"
 
@@ -64,8 +64,8 @@ def stage_changes(sightings: DataFrame) -> DataFrame:
     """Each move of an application to another stage, with how long it had been in the old one."""
     over_time = OrderedGroups(APPLICATION, SIGHTING_ORDER_COLUMNS)
     seen = over_time.sliced(sightings.distinct(), when=has_hot_group(sightings, *APPLICATION))
-    entered = over_time.annotate(seen, previous={"from_stage": "stage"}).where("NOT stage <=> from_stage")
-    numbered = over_time.annotate(entered, running={"stage_no": "1"}, previous={"since": "requested_at"})
+    entered = over_time.annotate(seen, from_stage=previous("stage")).where("NOT stage <=> from_stage")
+    numbered = over_time.annotate(entered, stage_no=ROW_NUMBER, since=previous("requested_at"))
     return numbered.where("from_stage IS NOT NULL").select(
         *APPLICATION,
         *named(change_no="CAST(stage_no - 1 AS int)"),

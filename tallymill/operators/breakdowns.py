@@ -1,4 +1,8 @@
-"""Hand-typed CSV lines that break indicators down by generation or by sector."""
+"""Hand-typed CSV lines that break indicators down by generation or by sector.
+
+A line reads `segment,age_range,indicator_code,indicator_label,value_pct`, where the segment is the
+generation or the sector; sector lines have no age range.
+"""
 
 from __future__ import annotations
 
@@ -10,33 +14,42 @@ from tallymill.functions.percentages import as_stored
 from tallymill.operators.deliveries import last_deliveries
 from tallymill.operators.skew import with_first_line
 
+KINDS = ("generation", "sector")
 GENERATION_NAMES = ("Gen Z", "Millennials", "Gen X", "Baby Boomers")
 
-# The fields of each kind of file, in order; `segment` is the generation or the sector.
-LAYOUTS = {
-    "generation": ("segment", "age_range", "indicator_code", "indicator_label", "value_text"),
-    "sector": ("segment", "indicator_code", "indicator_label", "value_text"),
+_IS_DATA_LINE = "line_no > 1 AND line_text != ''"
+
+_TEXT_FIELDS = {
+    "segment": "get(cells, 0)",
+    "age_range": "if(layout = 'generation', cells[1], NULL)",
+    "indicator_code": "try_element_at(cells, -3)",
+    "indicator_label": "try_element_at(cells, -2)",
 }
 
 # A plain decimal number of at most 100, judged on its digits so that no rounding lets one through.
 _PERCENTAGE = r"\A0*(?:100(?:\.0+)?|[0-9]{1,2}(?:\.[0-9]+)?)\z"
 
-_LINE_KEY = ("delivery_id", "segment", "indicator_code")
-
 
 def judge_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Every data line with its fields, `line_text`, and `outcome`: 'accepted' or its first fault."""
-    outcome = "coalesce(fault, if(line_no > first_line, 'repeated', 'accepted'))"
-    return with_first_line(_parse(files, lines), _LINE_KEY, among="fault IS NULL").select(
-        "delivery_id",
-        "line_no",
-        "kind",
-        "segment",
-        "age_range",
-        "indicator_code",
-        "indicator_label",
-        *named(value_pct=f"if({outcome} = 'accepted', value_pct, NULL)", outcome=outcome),
-        "line_text",
+    """Every data line with its fields, `line_text`, and `outcome`: 'accepted' or its first fault.
+
+    Lines are judged by the layout that they have, and only then held against their file's kind, so
+    a huge file stays spread over all tasks while its repeats are sought.
+    """
+    key = ("delivery_id", "layout", "segment", "indicator_code")
+    outcome = """CASE WHEN NOT layout <=> kind THEN 'malformed' WHEN fault IS NOT NULL THEN fault
+        WHEN line_no > first_line THEN 'repeated' ELSE 'accepted' END"""
+    return (
+        with_first_line(_parse(lines), key, among="fault IS NULL")
+        .join(files.select("delivery_id", "kind"), "delivery_id")
+        .select(
+            "delivery_id",
+            "line_no",
+            "kind",
+            *named(**{name: f"if(layout = kind, {name}, NULL)" for name in _TEXT_FIELDS}),
+            *named(value_pct=f"if({outcome} = 'accepted', value_pct, NULL)", outcome=outcome),
+            "line_text",
+        )
     )
 
 
@@ -44,8 +57,8 @@ def spread(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Per source, kind and indicator of the newest files: the highest and the lowest segment."""
     indicator = ["source_code", "kind", "indicator_code"]
     return (
-        _parse(last_deliveries(files, "source_code", "kind"), lines)
-        .where("fault IS NULL")
+        _parse(lines.join(last_deliveries(files, "source_code", "kind"), "delivery_id"))
+        .where("layout = kind AND fault IS NULL")
         .groupBy(*indicator, "segment")
         .agg(*named(value="min_by(value_pct, line_no)"))
         .where("value IS NOT NULL")
@@ -63,31 +76,20 @@ def spread(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def _parse(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """The data lines of `files` with their fields, and the first `fault` that a line has by itself."""
-    n_fields = _by_kind({kind: len(layout) for kind, layout in LAYOUTS.items()})
-    well_formed = f"{csv_lines.is_well_quoted('line_text')} AND size(raw) = {n_fields}"
-    fields = {}
-    for name in LAYOUTS["generation"]:
-        position = _by_kind({kind: layout.index(name) for kind, layout in LAYOUTS.items() if name in layout})
-        fields[name] = f"get(cells, {position})"
-    fault = f"""CASE WHEN cells IS NULL THEN 'malformed'
-        WHEN segment IS NULL OR indicator_code IS NULL THEN 'missing_key'
-        WHEN kind = 'generation' AND NOT {is_in("segment", GENERATION_NAMES)} THEN 'unknown_generation'
-        WHEN trim(value_text) NOT RLIKE {quoted(_PERCENTAGE)} THEN 'bad_value' END"""
-    cells = f"if({well_formed}, transform(raw, field -> {csv_lines.field_text('field')}), NULL)"
+def _parse(lines: DataFrame) -> DataFrame:
+    """Data lines with their fields, the kind whose `layout` they have, and the first `fault` of those fields."""
+    # Filters stop at a generator, so the line is split once and not again inside each of them.
+    cells = f"explode(array({csv_lines.fields('line_text')}))"
+    value_text = "trim(try_element_at(cells, -1))"
+    fault = f"""CASE WHEN segment IS NULL OR indicator_code IS NULL THEN 'missing_key'
+        WHEN layout = 'generation' AND NOT {is_in("segment", GENERATION_NAMES)} THEN 'unknown_generation'
+        WHEN {value_text} NOT RLIKE {quoted(_PERCENTAGE)} THEN 'bad_value' END"""
     return (
-        lines.where("line_no > 1 AND line_text != ''")
-        .join(files.select("delivery_id", "source_code", "kind"), "delivery_id")
-        .select("*", *named(raw=csv_lines.raw_fields("line_text")))
-        # Filters stop at a generator, so the line is split once and not again inside each of them.
-        .select("*", *named(cells=f"explode(array({cells}))"))
-        .select("*", *named(**fields))
+        lines.where(_IS_DATA_LINE)
+        .select("*", *named(cells=cells))
+        .select("*", *named(layout="CASE array_size(cells) WHEN 5 THEN 'generation' WHEN 4 THEN 'sector' END"))
+        .select("*", *named(**_TEXT_FIELDS))
         .select("*", *named(fault=fault))
-        .select("*", *named(value_pct=f"if(fault IS NULL, {as_stored('value_text')}, NULL)"))
-        .drop("raw", "cells", "value_text")
+        .select("*", *named(value_pct=f"if(fault IS NULL, {as_stored(value_text)}, NULL)"))
+        .drop("cells")
     )
-
-
-def _by_kind(numbers: dict[str, int]) -> str:
-    return "CASE kind {} END".format(" ".join(f"WHEN '{kind}' THEN {number}" for kind, number in numbers.items()))

@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tallymill.functions.expressions import constant_rows, is_in, named, quoted, share_pct, text_array
+from tallymill.functions.expressions import constant_rows, is_in, named, share_pct, text_array
 from tallymill.functions.patterns import Search, searchable
 from tallymill.functions.percentages import MARKED, NOT_REPORTED, REAL_NULL
 from tallymill.functions.text import normalized
@@ -103,9 +103,10 @@ def provenance(pages: DataFrame, words: DataFrame, markets: Sequence[Market], ru
     """Per market page and rule with a match: where, by which pattern and from which words."""
 
     def describe(attempt: Attempt) -> str:
-        return f"""if({attempt.search.succeeds}, named_struct(
-            'found_in', {quoted(attempt.found_in)}, 'pattern_no', {attempt.pattern_no},
-            'matched_text', {attempt.search.whole_match}, 'value_pct', {attempt.search.number}), NULL)"""
+        return attempt.search.if_found(
+            f"""named_struct('found_in', '{attempt.found_in}', 'pattern_no', {attempt.pattern_no},
+                'matched_text', matched, 'value_pct', {attempt.search.number})"""
+        )
 
     found = first_findings(
         _with_texts(market_pages(pages, markets), words),

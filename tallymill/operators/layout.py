@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from tallymill.functions.expressions import named
 from tallymill.functions.text import normalized
-from tallymill.operators.skew import OrderedGroups, has_hot_group, join_summary
+from tallymill.operators.ordered_groups import OrderedGroups, group_sum, has_hot_group, running_sum
 from tallymill.workspace import materialize
 
 # In points from the left edge. A word exactly on a border belongs to the column on its right.
@@ -77,25 +77,23 @@ def layout_profile(words: DataFrame) -> DataFrame:
         _distinct_words(words).groupBy("source_code", *named(column_no=COLUMN_NO), "x0").count(), "positions"
     )
     near_border = " OR ".join(f"(x0 >= {border - GUTTER_WIDTH} AND x0 < {border})" for border in BORDERS)
-    totals = positions.groupBy(*column).agg(
-        *named(
-            n_words="sum(count)",
-            left_margin="min_by(x0, struct(-count, x0))",
-            n_near_border=f"sum(if({near_border}, count, 0))",
-        )
-    )
     left_to_right = OrderedGroups(column, ("x0",))
-    counted = left_to_right.annotate(
-        left_to_right.sliced(positions, when=has_hot_group(positions, *column)), running={"up_to": "count"}
-    )
-    lower, upper = (f"min(x0) FILTER (WHERE 2 * up_to {op} n_words)" for op in (">=", ">"))
-    medians = (
-        join_summary(counted, totals, column, "inner")
-        .groupBy(*totals.columns)
-        .agg(*named(median_x0=f"({lower} + {upper}) / 2"))
+    positions = left_to_right.sliced(positions, when=has_hot_group(positions, *column))
+    lower, upper = (f"min(x0) FILTER (WHERE 2 * n_so_far {op} n_all)" for op in (">=", ">"))
+    figures = (
+        left_to_right.annotate(positions, n_so_far=running_sum("count"), n_all=group_sum("count"))
+        .groupBy(*column)
+        .agg(
+            *named(
+                n_words="sum(count)",
+                median_x0=f"({lower} + {upper}) / 2",
+                left_margin="min_by(x0, struct(-count, x0))",
+                n_near_border=f"sum(if({near_border}, count, 0))",
+            )
+        )
     )
     pages = words.groupBy("source_code", *named(column_no=COLUMN_NO)).agg(*named(n_pages="count(DISTINCT page_id)"))
-    return medians.join(pages, list(column)).select(
+    return figures.join(pages, list(column)).select(
         *column, "n_words", "n_pages", "median_x0", "left_margin", "n_near_border"
     )
 

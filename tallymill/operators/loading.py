@@ -21,7 +21,8 @@ from tallymill.functions.expressions import named
 from tallymill.functions.percentages import as_stored
 from tallymill.operators import gates
 from tallymill.operators.deliveries import DELIVERY_ORDER, DELIVERY_ORDER_COLUMNS, last_deliveries
-from tallymill.operators.skew import OrderedGroups, has_hot_group, join_summary, narrowed_to
+from tallymill.operators.ordered_groups import OrderedGroups, has_hot_group, previous
+from tallymill.operators.skew import join_summary, narrowed_to
 from tallymill.operators.source_table import changed_sources, source_ids
 from tallymill.sources.store import Store, StoreTable, Transaction
 from tallymill.sources.store_tables import (
@@ -176,7 +177,7 @@ def _ledger_entries(judged: DataFrame, stored: DataFrame | None, run_no: int) ->
     """A loaded file deletes what the one before it inserted; a source's first one, its `stored` rows."""
     in_sending_order = OrderedGroups(("target", "source_code", "outcome"), DELIVERY_ORDER_COLUMNS)
     files = in_sending_order.sliced(judged, when=has_hot_group(judged, "source_code"))
-    files = in_sending_order.annotate(files, previous={"n_previous_file": "n_rows"})
+    files = in_sending_order.annotate(files, n_previous_file=previous("n_rows"))
     held_before = ["n_previous_file", "n_in_force"]
     if stored is not None:
         sizes = stored.groupBy("source_code").agg(*named(n_stored="count(*)"))

@@ -79,20 +79,19 @@ def ambiguous_matches(pages: DataFrame, words: DataFrame, rules: Sequence[Rule])
     def examine(attempt: Attempt) -> str | None:
         if attempt.found_in != "column":
             return None
-        return f"""if({attempt.search.succeeds}, named_struct(
-            'value_pct', {attempt.search.number},
-            'n_percent_signs', regexp_count({attempt.search.whole_match}, '%'),
-            'cut_number', {attempt.search.number_is_cut}), NULL)"""
+        search, n_signs = attempt.search, "regexp_count(matched, '%')"
+        details = f"named_struct('value_pct', {search.number}, 'n_percent_signs', {n_signs}, 'cut_number', {search.number_is_cut})"
+        return search.if_found(f"named_struct('doubt', if({n_signs} > 1 OR {search.number_is_cut}, {details}, NULL))")
 
     columns = page_columns(words).join(pages.select("page_id"), "page_id")
     found = first_findings(
         columns.select("*", *named(**searchable(*COLUMN_TEXTS))),
         rules,
         examine,
-        "struct<value_pct double, n_percent_signs int, cut_number boolean>",
+        "struct<doubt struct<value_pct double, n_percent_signs int, cut_number boolean>>",
         keep=["page_id"],
     )
-    return found.select("page_id", "indicator_code", "found.*").where("cut_number OR n_percent_signs > 1")
+    return found.where("found.doubt IS NOT NULL").select("page_id", "indicator_code", "found.doubt.*")
 
 
 def percentage_sentences(words: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 
 from tallymill.functions.expressions import constant_rows, is_in, named
 from tallymill.functions.percentages import DIRECTION, OUTLIER, REAL_NULL, out_of_range
-from tallymill.operators.skew import OrderedGroups, has_hot_group, with_first_line
+from tallymill.operators.ordered_groups import ROW_NUMBER, OrderedGroups, has_hot_group
+from tallymill.operators.skew import with_first_line
 from tallymill.sources.catalogue import Rule
 
 CELL = ("delivery_id", "country_code", "indicator_code")
@@ -67,7 +68,7 @@ def benchmark_outliers(rows: DataFrame) -> DataFrame:
     ordered = furthest_first.sliced(
         outliers.select("*", *named(nearness="-difference_pp")), when=has_hot_group(outliers, "delivery_id")
     )
-    numbered = furthest_first.annotate(ordered, running={"number": "1"})
+    numbered = furthest_first.annotate(ordered, number=ROW_NUMBER)
     return numbered.select(*outliers.columns, *named(outlier_no="CAST(number AS int)"))
 
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 
 from tallymill.functions.expressions import named
 from tallymill.operators.deliveries import DELIVERY_ORDER, DELIVERY_ORDER_COLUMNS, last_deliveries
+from tallymill.operators.ordered_groups import ROW_NUMBER, OrderedGroups, following, has_hot_group, previous
 from tallymill.operators.plausibility import CELL, HAS_CODES
-from tallymill.operators.skew import OrderedGroups, has_hot_group, join_summary
+from tallymill.operators.skew import join_summary
 
 GLOBAL_PREFIX = "global_"
 
@@ -107,10 +108,10 @@ def value_versions(market_files: DataFrame, rows: DataFrame) -> DataFrame:
     )
     over_time = OrderedGroups(_SOURCE_CELL, DELIVERY_ORDER_COLUMNS)
     sent = over_time.sliced(sent, when=has_hot_group(market_files, "source_code"))
-    changes = over_time.annotate(sent, previous={"before": "struct(value_pct)"}).where(
+    changes = over_time.annotate(sent, before=previous("struct(value_pct)")).where(
         "before IS NULL OR NOT before.value_pct <=> value_pct"
     )
-    versions = over_time.annotate(changes, running={"number": "1"}, following={"valid_to": "delivered_at"})
+    versions = over_time.annotate(changes, number=ROW_NUMBER, valid_to=following("delivered_at"))
     return versions.select(
         *_SOURCE_CELL,
         *named(version_no="CAST(number AS int)"),

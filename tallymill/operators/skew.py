@@ -1,117 +1,21 @@
-"""Windows and joins that hold up when one key owns a large share of all rows."""
+"""Joins that hold up when one key owns a large share of all rows."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.expressions import named
-from tallymill.workspace import materialize
-
-HOT_GROUP_SETTING = "spark.tallymill.hotGroupRows"
-DEFAULT_HOT_GROUP_ROWS = 100_000
 
 # About 16 MB as a hash table of longs.
 MAX_BROADCAST_KEYS = 1_000_000
 
-_SLICE = "slice_no"
+# As many as a long has bits.
 _SALTS = 64
 
 
-def has_hot_group(rows: DataFrame, *keys: str) -> bool:
-    """Whether some group has more rows than one window partition should. Counts map-side first."""
-    limit = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
-    return not rows.groupBy(*keys).count().where(f"count > {limit}").isEmpty()
-
-
-@dataclass(frozen=True)
-class OrderedGroups:
-    """Running totals and neighbours within groups of any size.
-
-    A plain window sorts each group in one task. After `sliced`, a large group is spread over
-    consecutive ranges of its order instead; each range is windowed alone and then continued from
-    a one-row summary of the ranges around it. `keys` must not be null, and `order`, ascending,
-    must be unique within a group.
-    """
-
-    keys: tuple[str, ...]
-    order: tuple[str, ...]
-
-    def sliced(self, rows: DataFrame, when: bool = True) -> DataFrame:
-        """`rows` cut into ranges of about equal size. Filtering them afterwards keeps them valid."""
-        if not when:
-            return rows
-        ranges = rows.repartitionByRange(*self.keys, *self.order)
-        return materialize(ranges.withColumn(_SLICE, F.spark_partition_id()), "slices")
-
-    def annotate(
-        self,
-        rows: DataFrame,
-        running: Mapping[str, str] | None = None,
-        previous: Mapping[str, str] | None = None,
-        following: Mapping[str, str] | None = None,
-    ) -> DataFrame:
-        """Add columns, each given as name and SQL expression.
-
-        `running` sums its expression up to and including the row; `previous` and `following` take
-        theirs from the adjacent row, and are null at the ends of a group.
-        """
-        running, previous, following = running or {}, previous or {}, following or {}
-        scope = list(self.keys)
-        outside = dict.fromkeys([*running, *previous, *following], "NULL")
-        if _SLICE in rows.columns:
-            scope.append(_SLICE)
-            outside = {name: f"around.{name}" for name in outside}
-            # Only one group can straddle each border between ranges: two rows per range at most.
-            rows = rows.join(F.broadcast(self._around_slices(rows, running, previous, following)), scope, "left")
-
-        window = f"PARTITION BY {', '.join(scope)} ORDER BY {', '.join(self.order)}"
-        so_far = f"{window} ROWS UNBOUNDED PRECEDING"
-        return rows.select(
-            "*",
-            *named(
-                **{n: f"coalesce({outside[n]}, 0) + sum({sql}) OVER ({so_far})" for n, sql in running.items()},
-                **{n: f"lag({sql}, 1, {outside[n]}) OVER ({window})" for n, sql in previous.items()},
-                **{n: f"lead({sql}, 1, {outside[n]}) OVER ({window})" for n, sql in following.items()},
-            ),
-        ).drop("around")
-
-    def _around_slices(
-        self,
-        rows: DataFrame,
-        running: Mapping[str, str],
-        previous: Mapping[str, str],
-        following: Mapping[str, str],
-    ) -> DataFrame:
-        """For each slice of a group that has several, what the other slices contribute."""
-        position = f"struct({', '.join(self.order)})"
-        summaries = rows.groupBy(*self.keys, _SLICE).agg(
-            *named(
-                **{name: f"sum({sql})" for name, sql in running.items()},
-                **{name: f"max_by({sql}, {position})" for name, sql in previous.items()},
-                **{name: f"min_by({sql}, {position})" for name, sql in following.items()},
-            )
-        )
-        group = f"PARTITION BY {', '.join(self.keys)}"
-        window = f"{group} ORDER BY {_SLICE}"
-        before = f"{window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        around = named(
-            **{name: f"sum({name}) OVER ({before})" for name in running},
-            **{name: f"lag({name}) OVER ({window})" for name in previous},
-            **{name: f"lead({name}) OVER ({window})" for name in following},
-        )
-        return (
-            summaries.select(
-                *self.keys, _SLICE, F.struct(*around).alias("around"), *named(n=f"count(*) OVER ({group})")
-            )
-            .where("n > 1")
-            .drop("n")
-        )
-
-
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows` to an aggregate over the same `keys`, in a form whose hot keys Spark can split.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -15,6 +15,12 @@ QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 _QUANTILE_ACCURACY = 2000
 
 
+def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The number of rows of each table. Parquet answers this without reading any column."""
+    counts = (rows.agg(*named(table_name=quoted(name), n_rows="count(*)")) for name, rows in tables.items())
+    return reduce(DataFrame.union, counts)
+
+
 def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per text, int or double column: fill rate, exact distinct count and the top value's count.
 

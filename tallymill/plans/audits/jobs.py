@@ -5,11 +5,8 @@ from __future__ import annotations
 import logging
 from functools import partial
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.functions.expressions import constant_table
 from tallymill.operators import constraints, global_figures, reconciliation, table_profile
 from tallymill.sources.outputs import Outputs
 from tallymill.sources.schemas import MARKET_COLUMNS, SCHEMAS
@@ -44,20 +41,10 @@ class UnreadableTablesError(RuntimeError):
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows of every input table, or fail naming all those that cannot be read."""
     tables = Tables(spark, data_dir)
-    problems = {}
-
-    def count(name: str) -> int | None:
-        try:
-            return tables.read(name).count()
-        except (PySparkException, Py4JJavaError) as error:
-            problems[name] = str(getattr(error, "java_exception", error)).strip().splitlines()[0]
-            return None
-
-    counts = side_by_side(spark, *(partial(count, name) for name in SCHEMAS))
-    if problems:
-        raise UnreadableTablesError(dict(sorted(problems.items())))
-    rows = ({"table_name": name, "n_rows": n_rows} for name, n_rows in zip(SCHEMAS, counts, strict=True))
-    return constant_table(spark, rows, "table_name string, n_rows bigint")
+    found = side_by_side(spark, *(partial(tables.problem_with, name) for name in SCHEMAS))
+    if problems := {name: problem for name, problem in zip(SCHEMAS, found, strict=True) if problem}:
+        raise UnreadableTablesError(problems)
+    return table_profile.row_counts({name: tables.read(name) for name in SCHEMAS})
 
 
 def dictionary_column_check(spark: SparkSession, data_dir: str) -> DataFrame:

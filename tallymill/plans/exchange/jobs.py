@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.functions.expressions import named, quoted
-from tallymill.operators import decoded_reports
+from tallymill.operators import decoded_reports, table_profile
 from tallymill.sources.delivered_csv import read_delivered_csv
 from tallymill.sources.outputs import Outputs
 from tallymill.sources.pdf import PageDecoder, decode_reports, pdfplumber_pages
@@ -68,8 +67,5 @@ def _take_in(tables: Tables, outputs: Outputs, kind: str, fields: dict[str, str]
 
 
 def _write_tables(outputs: Outputs, **tables: DataFrame) -> DataFrame:
-    def write(name: str) -> DataFrame:
-        written = outputs.write_table(f"tables/{name}.parquet", tables[name])
-        return written.agg(*named(table_name=quoted(name), n_rows="count(*)"))
-
-    return reduce(DataFrame.union, side_by_side(outputs.spark, *(partial(write, name) for name in tables)))
+    writes = (partial(outputs.write_table, f"tables/{name}.parquet", rows) for name, rows in tables.items())
+    return table_profile.row_counts(dict(zip(tables, side_by_side(outputs.spark, *writes), strict=True)))

@@ -125,7 +125,7 @@ def breakdown_load(spark: SparkSession, data_dir: str, output_dir: str | None =
     The other lines go to `breakdown_quarantine` with their raw text.
     """
     tables, outputs = Tables(spark, data_dir), Outputs(spark, output_dir)
-    files = tables.deliveries(*breakdowns.LAYOUTS)
+    files = tables.deliveries(*breakdowns.KINDS)
     judged = breakdowns.judge_lines(files, tables.spread("breakdown_lines", "delivery_id", "line_no"))
     lines = materialize(judged, "breakdown-lines")
     loader = _source_loader(tables, outputs)

@@ -22,12 +22,18 @@ _EVERYWHERE = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_ON_A_CLUSTER = {
+    # Streams never forget an id, so their state belongs on disk and not on the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session: on `cores` local threads, or else wherever spark-submit points it."""
-    config = dict(_EVERYWHERE)
-    if cores is not None:
-        config |= _single_machine(cores)
+    config = _EVERYWHERE | (_ON_A_CLUSTER if cores is None else _single_machine(cores))
     return SparkSession.builder.appName("tallymill").config(map=config | dict(settings or {})).getOrCreate()
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
@@ -92,20 +92,19 @@ class Store:
         if not parts:
             return constant_table(self.spark, [], table.schema).limit(0)
 
-        def numbered_scans(role: str) -> list[DataFrame]:
-            return [
-                self._scan(part[role], table.schema).withColumn("part_no", F.lit(part_no))
-                for part_no, part in enumerate(parts)
-                if part[role]
-            ]
-
-        rows = reduce(DataFrame.union, numbered_scans("rows"))
-        if replacements := numbered_scans("replaces"):
-            replaced = reduce(DataFrame.union, replacements).alias("later")
-            same_key = " AND ".join(f"held.{column} = later.{column}" for column in table.key)
-            outdated = F.expr(f"{same_key} AND held.part_no < later.part_no")
-            rows = rows.alias("held").join(replaced, outdated, "left_anti")
-        return rows.drop("part_no")
+        def scan(role: str, part_numbers: Iterable[int]) -> list[DataFrame]:
+            folders = {number: parts[number][role] for number in part_numbers if parts[number][role]}
+            return [self._scan(folder, table.schema).selectExpr("*", f"{n} AS part_no") for n, folder in folders.items()]
+
+        # Rows written since the last replacement need no join.
+        settled_from = max((number for number, part in enumerate(parts) if part["replaces"]), default=0)
+        live = scan("rows", range(settled_from, len(parts)))
+        if settled_from:
+            older = reduce(DataFrame.union, scan("rows", range(settled_from))).alias("older")
+            replaced = reduce(DataFrame.union, scan("replaces", range(len(parts)))).alias("later")
+            same_key = " AND ".join(f"older.{column} = later.{column}" for column in table.key)
+            live.append(older.join(replaced, F.expr(f"{same_key} AND older.part_no < later.part_no"), "left_anti"))
+        return reduce(DataFrame.union, live).drop("part_no")
 
 
 class Transaction:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import cached_property
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.functions.expressions import is_in
@@ -30,6 +32,15 @@ class Tables:
         """The table called `name`."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
+    def problem_with(self, name: str) -> str | None:
+        """Why the table cannot be used, if so. A declared column that it lacks would read as all null."""
+        try:
+            present = self.spark.read.option("mergeSchema", "true").parquet(self.path(name)).columns
+        except (PySparkException, Py4JJavaError) as error:
+            return str(getattr(error, "java_exception", error)).strip().splitlines()[0]
+        missing = [column for column in self.read(name).columns if column not in present]
+        return f"lacks the columns {', '.join(missing)}" if missing else None
+
     def spread(self, name: str, *keys: str) -> DataFrame:
         """The table, dealt out by `keys` if its files are too small to keep half the cores busy.
 

@@ -15,6 +15,7 @@ from tallymill.sources.outputs import Outputs
 from tallymill.sources.store import StoreTable, Transaction
 from tallymill.sources.tables import Tables
 from tallymill.streaming.runner import UNTIL_DONE, Pace, once_per_batch, run_batches, upserting
+from tallymill.workspace import materialize
 
 __all__ = ["stream_api_status_windows", "stream_api_outages", "stream_candidate_merge", "stream_stage_changes"]
 
@@ -143,7 +144,7 @@ def stream_stage_changes(
         added = transaction.append(STAGE_SIGHTINGS, batch.distinct())
         history = transaction.read(STAGE_SIGHTINGS).join(added, list(APPLICATION), "left_semi")
         # More sightings never leave an application with no change, so an upsert revises them all.
-        transaction.upsert(STAGE_CHANGES, api_timelines.stage_changes(history))
+        transaction.upsert(STAGE_CHANGES, api_timelines.stage_changes(materialize(history, "sightings")))
 
     responses = Tables(spark, data_dir).stream("api_responses", pace.source_options)
     run_batches(api_timelines.stage_sightings(responses), store, once_per_batch(store, revise), pace)

@@ -15,13 +15,17 @@ from tallymill.sources.outputs import Outputs
 from tallymill.sources.schemas import MARKET_FIELDS, ddl
 from tallymill.sources.store import StoreTable, Transaction
 from tallymill.sources.tables import Tables
-from tallymill.streaming.runner import UNTIL_DONE, Pace, once_per_batch, run_batches, upserting
+from tallymill.streaming.runner import UNTIL_DONE, Pace, once_per_batch, run_batches
 from tallymill.workspace import materialize
 
 __all__ = ["stream_market_extract", "stream_delivery_checks", "stream_market_load", "stream_outlier_windows"]
 
 OUTLIER_WINDOW = "7 days"
 
+_ROW_TESTS = {"n_rows": "true", "n_real_nulls": REAL_NULL, "n_out_of_range": out_of_range(), "n_outliers": OUTLIER}
+_COUNTERS = (*_ROW_TESTS, "n_repeats")
+_COUNTER_FIELDS = ddl(dict.fromkeys(_COUNTERS, "bigint"))
+
 EXTRACTED = StoreTable(
     "extracted_rows", f"page_id bigint, delivery_id bigint, landed_at timestamp, {ddl(MARKET_FIELDS)}", key=("page_id",)
 )
@@ -31,12 +35,10 @@ LATEST_FIGURES = StoreTable(
     latest struct<landed_at timestamp, page_id bigint, value_pct double>""",
     key=("country_code", "indicator_code"),
 )
-DELIVERY_COUNTERS = StoreTable(
-    "delivery_counters",
-    """delivery_id bigint, n_rows bigint, n_real_nulls bigint, n_out_of_range bigint, n_outliers bigint,
-    n_repeats bigint, blocked boolean""",
-    key=("delivery_id",),
+CELL_ARRIVALS = StoreTable(
+    "cell_arrivals", f"delivery_id bigint, country_code string, indicator_code string, {_COUNTER_FIELDS}", key=CELL
 )
+DELIVERY_COUNTERS = StoreTable("delivery_counters", f"delivery_id bigint, {_COUNTER_FIELDS}", key=("delivery_id",))
 OUTLIER_WINDOWS = StoreTable(
     "outlier_windows",
     "window_start timestamp, indicator_code string, n_compared bigint, n_outliers bigint",
@@ -80,21 +82,26 @@ def stream_delivery_checks(
 ) -> DataFrame:
     """Keep running quality counters for market files whose rows are still arriving.
 
-    Every row adds one to its file's repeats, and the first sight of each cell takes that one back.
+    Counting repeats means remembering every cell, which is nearly every row. They are kept in a
+    table instead of the executors' state, and each batch is counted per cell before it meets them.
     """
     store = Outputs(spark, output_dir).store("delivery_checks_stream")
+
+    def count(transaction: Transaction, batch: DataFrame) -> None:
+        arrived = batch.groupBy(*CELL).agg(*named(**{name: f"count_if({name})" for name in _ROW_TESTS}))
+        seen = transaction.read(CELL_ARRIVALS).where("n_repeats < n_rows").select(*CELL)
+        if store.has(CELL_ARRIVALS):
+            seen = narrowed_to(seen, batch.select("delivery_id").distinct(), "delivery_id")
+        same_cell = F.expr(" AND ".join(f"arrived.{column} <=> seen.{column}" for column in CELL))
+        cells = arrived.alias("arrived").join(seen.alias("seen"), same_cell, "left")
+        added = transaction.append(
+            CELL_ARRIVALS, cells.select("arrived.*", *named(n_repeats="n_rows - int(seen.delivery_id IS NULL)"))
+        )
+        _accumulate(transaction, DELIVERY_COUNTERS, added, **dict.fromkeys(_COUNTERS, "sum"))
+
     rows = Tables(spark, data_dir).stream("market_rows", pace.source_options)
-    faults = {"n_real_nulls": REAL_NULL, "n_out_of_range": out_of_range(), "n_outliers": OUTLIER}
-    new_cells = rows.select(*CELL).dropDuplicates().select("delivery_id", *named(repeats="-1"))
-    counters = (
-        rows.select("delivery_id", *named(repeats="1", **faults))
-        .unionByName(new_cells, allowMissingColumns=True)
-        .groupBy("delivery_id")
-        .agg(*named(n_rows="count_if(repeats = 1)", n_repeats="sum(repeats)", **{n: f"count_if({n})" for n in faults}))
-        .select("*", *named(blocked="n_real_nulls + n_out_of_range + n_repeats > 0"))
-    )
-    run_batches(counters, store, upserting(store, DELIVERY_COUNTERS), pace)
-    return store.read(DELIVERY_COUNTERS)
+    run_batches(rows.select(*CELL, *named(**_ROW_TESTS)), store, once_per_batch(store, count), pace)
+    return store.read(DELIVERY_COUNTERS).select("*", *named(blocked="n_real_nulls + n_out_of_range + n_repeats > 0"))
 
 
 def stream_market_load(

@@ -4,7 +4,16 @@ import pytest
 
 from tallymill.cli import JOBS
 from tallymill.operators import skew
-from tallymill.operators.skew import HOT_GROUP_SETTING, OrderedGroups, has_hot_group, narrowed_to, with_first_line
+from tallymill.operators.ordered_groups import (
+    HOT_GROUP_SETTING,
+    OrderedGroups,
+    following,
+    group_sum,
+    has_hot_group,
+    previous,
+    running_sum,
+)
+from tallymill.operators.skew import join_summary, narrowed_to, with_first_line
 from tests.support import assert_same, rows, run_sql, settings
 
 # Every group counts as hot, small ranges are not merged again, and no join is broadcast.
@@ -30,13 +39,15 @@ def test_sliced_windows_equal_a_walk_through_each_group(spark, lopsided):
     for key in {row[0] for row in everything}:
         group = [row for row in everything if row[0] == key]
         values = [None, *(row[2] for row in group), None]
-        expected += [(key, row[1], 2 * place + 2, values[place], values[place + 2]) for place, row in enumerate(group)]
+        for place, (_, line_no, _) in enumerate(group):
+            expected.append((key, line_no, 2 * place + 2, len(group), values[place], values[place + 2]))
 
     groups = OrderedGroups(("key",), ("line_no",))
+    measures = {"sum": running_sum("2"), "n": group_sum("1"), "before": previous("value"), "after": following("value")}
     with settings(spark, AS_AT_SCALE):
         sliced = groups.sliced(lopsided)
-        result = groups.annotate(sliced, running={"total": "2"}, previous={"before": "value"}, following={"after": "value"})
-        assert rows(result, "key", "line_no", "total", "before", "after") == sorted(expected)
+        for table in (lopsided, sliced):
+            assert rows(groups.annotate(table, **measures), "key", "line_no", *measures) == sorted(expected)
         assert max(rows(sliced.groupBy("slice_no").count(), "count")) < (200,)
 
 
@@ -46,6 +57,20 @@ def test_a_group_is_hot_above_the_configured_size(spark, lopsided):
         assert has_hot_group(lopsided, "key")
 
 
+def test_spark_splits_the_hot_key_of_a_summary_join(spark, capsys):
+    any_size_counts = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1000",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    }
+    with settings(spark, AS_AT_SCALE | any_size_counts):
+        table = spark.range(20_000).selectExpr("id", "if(id % 10 = 0, id, 1) AS key")
+        joined = join_summary(table, table.groupBy("key").count(), ["key"])
+        assert len(joined.collect()) == 20_000
+        joined.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_every_copy_of_a_flooded_key_learns_its_first_line(lopsided):
     first_lines = with_first_line(lopsided, ["key", "value"]).where("key = 0 AND value IS NULL")
     assert rows(first_lines.groupBy("first_line").count()) == [(0, 158)]
