@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+import tallymill
 from tallymill.plans.analysis import jobs as analysis
 from tallymill.plans.api import jobs as api
 from tallymill.plans.audits import jobs as audits
@@ -46,13 +47,13 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tallymill", description="Extract, validate, load and profile indicator data.")
+    parser = argparse.ArgumentParser(prog="tallymill", description=tallymill.__doc__)
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("--input", required=True, help="folder that holds the tables as <name>.parquet")
-        command.add_argument("--output", required=_takes(job, "output_dir"), help="folder for everything the job writes")
+        command.add_argument("--output", required=_takes(job, "output_dir"), help="folder for all that the job writes")
         command.add_argument("--cores", type=int, help="run on this many local threads instead of a cluster")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print (default: 20)")
         if _takes(job, "pace"):

@@ -39,7 +39,10 @@ def constant_rows(records: Iterable[Mapping[str, Any]], fields: str) -> str:
 
 def constant_table(spark: SparkSession, records: Iterable[Mapping[str, Any]], fields: str) -> DataFrame:
     """A few records as a DataFrame. Unlike `createDataFrame`, this starts no Python workers."""
-    return spark.range(0, 1, 1, 1).selectExpr(f"inline({constant_rows(records, fields)})")
+    records = list(records)
+    table = spark.range(0, 1, 1, 1).selectExpr(f"inline({constant_rows(records, fields)})")
+    # The limit tells the optimizer that joins and unions with an empty table can be dropped.
+    return table if records else table.limit(0)
 
 
 def share_pct(part: str, whole: str) -> str:

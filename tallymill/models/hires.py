@@ -45,8 +45,10 @@ def application_features(responses: DataFrame) -> DataFrame:
         is_open=json_values.is_true("item.openToWork"),
         source=json_values.string("item.source"),
     )
-    for key, linked in (("candidate_id", candidates), ("vacancy_id", current_records(responses, VACANCIES, wanted=skills))):
-        applications = join_summary(applications, linked.drop("endpoint").withColumnRenamed("id", key), ["account_id", key])
+    vacancies = current_records(responses, VACANCIES, wanted=skills)
+    for link, targets in {"candidate_id": candidates, "vacancy_id": vacancies}.items():
+        by_link = targets.drop("endpoint").withColumnRenamed("id", link)
+        applications = join_summary(applications, by_link, ["account_id", link])
     return applications.select("account_id", "id", "hired", *named(**_FEATURES))
 
 
@@ -102,5 +104,5 @@ def _learn_log_odds(examples: DataFrame) -> str:
     features = array_to_vector(F.expr(f"CAST(array({', '.join(terms)}) AS array<double>)"))
     learner = LogisticRegression(weightCol="count", regParam=0.01, tol=1e-4)
     model = learner.fit(examples.select("count", *named(label="double(hired)"), features.alias("features")))
-    weighted = (f"{float(weight)!r}D * {term}" for weight, term in zip(model.coefficients.toArray(), terms, strict=True))
-    return " + ".join([f"{model.intercept!r}D", *weighted])
+    weights = [model.intercept, *model.coefficients.toArray().tolist()]
+    return " + ".join(f"{weight!r}D * {term}" for weight, term in zip(weights, ["1", *terms], strict=True))

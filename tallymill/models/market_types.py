@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -11,11 +12,16 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.expressions import named, text_array
 from tallymill.sources.catalogue import Rule
-from tallymill.workspace import materialize
+from tallymill.workspace import materialize, side_by_side
 
 N_TYPES = 4
 MIN_OBSERVED = 15
 
+# A single start often ends with two types merged and a third one split.
+_N_STARTS = 4
+# A run has settled when no centre moves further than this, in percentage points.
+_SETTLED_PP = 0.01
+
 
 def market_profiles(stored: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Per source and country with enough answers, the `profile`: its mean deviation on each rule, or 0."""
@@ -35,14 +41,16 @@ def market_profiles(stored: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     )
 
 
-def assign_types(profiles: DataFrame, seed: int = 0) -> DataFrame:
-    """Add `cluster_no`, from 1, by k-means on the unscaled profiles."""
+def assign_types(profiles: DataFrame) -> DataFrame:
+    """Add `cluster_no`, from 1, by the best of several k-means runs on the unscaled profiles."""
     profiles = materialize(profiles, "market-profiles")
     if profiles.isEmpty():
         return profiles.select("*", *named(cluster_no="1"))
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    model = KMeans(k=N_TYPES, seed=seed, maxIter=100).fit(points)
-    return model.transform(points).select(*profiles.columns, *named(cluster_no="prediction + 1"))
+    learners = (KMeans(k=N_TYPES, seed=seed, maxIter=100, tol=_SETTLED_PP) for seed in range(_N_STARTS))
+    models = side_by_side(profiles.sparkSession, *(partial(learner.fit, points) for learner in learners))
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return best.transform(points).select(*profiles.columns, *named(cluster_no="prediction + 1"))
 
 
 def type_means(typed: DataFrame, rules: Sequence[Rule]) -> DataFrame:

@@ -15,6 +15,7 @@ from tallymill.functions.expressions import named, quoted
 from tallymill.functions.patterns import IGNORE_CASE, searchable
 from tallymill.operators.extraction import Attempt, first_findings
 from tallymill.operators.pattern_audit import with_claims, wording
+from tallymill.sources.catalogue import Rule
 from tallymill.workspace import materialize
 
 # A pair of words tells its indicator if it was seen this often, and nearly always with that one.
@@ -49,7 +50,12 @@ def propose_patterns(sentences: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         .groupBy(*subject, "indicator_code")
         .agg(*named(votes="count(*)", first_word="min(position)", last_word="max(position) + 1"))
         .groupBy(*subject)
-        .agg(*named(best="max(struct(votes, indicator_code, first_word, last_word))", confidence="max(votes) / sum(votes)"))
+        .agg(
+            *named(
+                best="max(struct(votes, indicator_code, first_word, last_word))",
+                confidence="max(votes) / sum(votes)",
+            )
+        )
         .where("confidence > 0.5")
         .select(*subject, "confidence", "best.*")
     )
@@ -92,10 +98,11 @@ def _telling_pairs(claimed: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 def _word_pairs(wordings: DataFrame) -> DataFrame:
     """One row per `pair` of adjacent words of each `wording`, with the `position` of the first."""
-    words = f"transform(split(wording, ' '), token -> nullif(regexp_replace(token, {quoted(_OUTER_PUNCTUATION)}, ''), ''))"
+    word = f"nullif(regexp_replace(token, {quoted(_OUTER_PUNCTUATION)}, ''), '')"
+    pairs = "transform(words, (word, i) -> word || ' ' || get(words, i + 1))"
     return (
-        wordings.select("*", *named(words=words))
-        .selectExpr(*wordings.columns, "posexplode(transform(words, (word, i) -> word || ' ' || get(words, i + 1))) AS (position, pair)")
+        wordings.select("*", *named(words=f"transform(split(wording, ' '), token -> {word})"))
+        .selectExpr(*wordings.columns, f"posexplode({pairs}) AS (position, pair)")
         .where("pair IS NOT NULL")
     )
 
@@ -104,7 +111,8 @@ def _with_pattern(assigned: DataFrame) -> DataFrame:
     """Add the `pattern` that runs from the words `first_word`..`last_word` to the nearest percentage."""
     nearest = """array_min(transform(tokens, (token, i) -> if(contains(token, '#%'),
         struct(greatest(first_word - i, i - last_word) AS distance, i AS position), NULL))).position"""
-    marked = f"transform(tokens, (token, i) -> if(i = number, regexp_replace(token, '#%.*', {quoted(_PLACEHOLDER)}), token))"
+    up_to_number = f"regexp_replace(token, '#%.*', {quoted(_PLACEHOLDER)})"
+    marked = f"transform(tokens, (token, i) -> if(i = number, {up_to_number}, token))"
     start, end = "least(first_word, number)", "greatest(last_word, number)"
     stretch = f"array_join(slice({marked}, {start} + 1, {end} - {start} + 1), ' ')"
     trimmed = f"regexp_replace({stretch}, {quoted(_LOOSE_ENDS)}, '')"

@@ -67,7 +67,8 @@ def sample_bias(responses: DataFrame) -> DataFrame:
         current_records(responses, CANDIDATES, **{field: json_values.string(f"item.{field}") for field in fields}),
         "candidates",
     )
-    labels = f"stack({len(fields)}, {', '.join(f'{quoted(field)}, {field}' for field in fields)}) AS (field_name, label)"
+    pairs = ", ".join(f"{quoted(field)}, {field}" for field in fields)
+    labels = f"stack({len(fields)}, {pairs}) AS (field_name, label)"
     per_field = "OVER (PARTITION BY account_id, field_name)"
     return (
         _first_per_account(candidates, "id")

@@ -68,6 +68,7 @@ def schema_drift(responses: DataFrame) -> DataFrame:
     )
     months = counts.groupBy("endpoint", "month_start").agg(*named(n_records="sum(n_sightings)"))
     fields = counts.where("field_name IS NOT NULL").select(*_FIELD).distinct()
+    month_before = "lag(filled_pct) OVER (PARTITION BY endpoint, field_name ORDER BY month_start)"
     drift = """CASE WHEN previous_pct = 0 AND filled_pct > 0 THEN 'appeared'
         WHEN previous_pct > 0 AND filled_pct = 0 THEN 'vanished' END"""
     return (
@@ -75,7 +76,7 @@ def schema_drift(responses: DataFrame) -> DataFrame:
         .join(counts, [*_FIELD, "month_start"], "left")
         .select(*_FIELD, "month_start", "n_records", *named(n_filled="coalesce(n_filled, 0)"))
         .select("*", *named(filled_pct=share_pct("n_filled", "n_records")))
-        .select("*", *named(previous_pct="lag(filled_pct) OVER (PARTITION BY endpoint, field_name ORDER BY month_start)"))
+        .select("*", *named(previous_pct=month_before))
         .select("*", *named(drift=drift))
     )
 

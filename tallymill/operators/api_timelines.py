@@ -24,9 +24,11 @@ def failure_slots(responses: DataFrame) -> DataFrame:
     A slot is as long as the outage gap, so its failures all belong to one outage and nothing is
     lost by merging them. However often an account fails, its slots are bounded by the calendar.
     """
-    failures = distinct_responses(responses.where(FAILED).select("response_id", "account_id", "endpoint", "requested_at"))
-    return failures.groupBy("account_id", *named(slot_no=period_no("requested_at", OUTAGE_GAP_SECONDS)), "endpoint").agg(
-        *named(first_at="min(requested_at)", last_at="max(requested_at)", n_failures="count(*)")
+    failures = responses.where(FAILED).select("response_id", "account_id", "endpoint", "requested_at")
+    return (
+        distinct_responses(failures)
+        .groupBy("account_id", *named(slot_no=period_no("requested_at", OUTAGE_GAP_SECONDS)), "endpoint")
+        .agg(*named(first_at="min(requested_at)", last_at="max(requested_at)", n_failures="count(*)"))
     )
 
 

@@ -9,7 +9,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from tallymill.functions.expressions import is_in, named, quoted
+from tallymill.functions.expressions import constant_table, is_in, named, quoted
 from tallymill.operators.reconciliation import GLOBAL_PREFIX
 from tallymill.sources.catalogue import ColumnRule
 
@@ -18,6 +18,7 @@ _DECIMAL_TYPE = re.compile(r"DECIMAL\((\d+), ?(\d+)\)")
 
 _COLUMN_FAULT_FIELDS = """table_name string, column_name string, input_table string, n_rows bigint,
     n_null bigint, n_not_allowed bigint, n_too_wide bigint, n_deliveries bigint"""
+_KEY_FAULT_FIELDS = "table_name string, column_name string, fault string, key_value string, n_rows bigint"
 
 
 def column_faults(inputs: Mapping[str, DataFrame], dictionary: Sequence[ColumnRule]) -> DataFrame:
@@ -48,7 +49,8 @@ def orphaned_values(table_name: str, rows: DataFrame, column: str, parent_keys:
 
 def key_faults(tables: Mapping[str, DataFrame], dictionary: Sequence[ColumnRule]) -> DataFrame:
     """Every value of `tables` that breaks a unique or foreign key which the dictionary declares."""
-    found = []
+    spark = next(iter(tables.values())).sparkSession
+    found = [constant_table(spark, [], _KEY_FAULT_FIELDS)]
     for rule in dictionary:
         if rule.table_name not in tables:
             continue
@@ -59,8 +61,6 @@ def key_faults(tables: Mapping[str, DataFrame], dictionary: Sequence[ColumnRule]
         if parent in tables:
             parent_keys = tables[parent].select(parent_column)
             found.append(orphaned_values(rule.table_name, rows, rule.column_name, parent_keys))
-    if not found:
-        raise ValueError(f"The data dictionary declares no keys for {', '.join(tables)}.")
     return reduce(DataFrame.union, found)
 
 

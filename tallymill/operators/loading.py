@@ -37,7 +37,7 @@ from tallymill.sources.store_tables import (
 )
 from tallymill.workspace import materialize, side_by_side
 
-LAST_RUN = "last_run"
+_LAST_RUN = "last_run"
 
 _TARGET = "CASE kind {} END".format(" ".join(f"WHEN '{kind}' THEN '{table.name}'" for kind, table in TARGETS.items()))
 
@@ -51,6 +51,11 @@ class Loader:
         if indicators is not None:
             self._exports[INDICATORS] = _with_deviation(indicators)
 
+    @property
+    def next_run_no(self) -> int:
+        """The number that the ledger will give the next load that finds something to do."""
+        return self.store.counter(_LAST_RUN) + 1
+
     def seed(self) -> None:
         """Copy the exports that the store does not have yet. The first load does this by itself."""
         missing = {table: rows for table, rows in self._exports.items() if not self.store.has(table)}
@@ -63,7 +68,8 @@ class Loader:
         if not self.store.has(LEDGER):
             return files
         ledger = self.store.read(LEDGER).join(self._sources().select("source_code", "id"), "source_code", "left")
-        return materialize(files.join(ledger.where("outcome != 'held' OR id IS NULL"), "delivery_id", "left_anti"), "pending")
+        done = ledger.where("outcome != 'held' OR id IS NULL")
+        return materialize(files.join(done, "delivery_id", "left_anti"), "pending-files")
 
     def load_market_files(
         self, files: DataFrame, rows: DataFrame, create_sources: bool = True, run_no: int | None = None
@@ -113,7 +119,7 @@ class Loader:
         judged, _ = side_by_side(spark, judge, self.seed)
         if judged.isEmpty():
             return
-        run_no = run_no or store.counter(LAST_RUN) + 1
+        run_no = run_no or self.next_run_no
         loaded = judged.where("outcome = 'loaded'")
 
         with store.transaction() as transaction:
@@ -132,7 +138,7 @@ class Loader:
                     transaction.append(keep_counts_in, judged)
 
             side_by_side(spark, write_tables, write_records)
-            transaction.record(LAST_RUN, max(run_no, store.counter(LAST_RUN)))
+            transaction.record(_LAST_RUN, max(run_no, store.counter(_LAST_RUN)))
 
     def _with_outcome(self, gated: DataFrame, create_sources: bool) -> DataFrame:
         files = gated.drop("file_columns").select("*", *named(target=_TARGET))

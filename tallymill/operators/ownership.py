@@ -52,7 +52,11 @@ def _follow_chains(clients: DataFrame) -> DataFrame:
     start = clients.select(
         "account_id",
         *named(
-            client_id="id", reached_id="id", steps="0L", next_id="parent_id", outcome="if(parent_id IS NULL, 'rooted', NULL)"
+            client_id="id",
+            reached_id="id",
+            steps="0L",
+            next_id="parent_id",
+            outcome="if(parent_id IS NULL, 'rooted', NULL)",
         ),
     )
     latest = materialize(start, "ownership")

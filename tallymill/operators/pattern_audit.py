@@ -27,7 +27,8 @@ def with_claims(sentences: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     first_match = f"coalesce({', '.join([*(search.whole_match for search in searches), 'NULL'])})"
     # Filters stop at a generator; pushed below it, one would lower the case anew for each pattern.
     claimed = f"explode(transform(array({first_match}), found -> found IS NOT NULL))"
-    return sentences.select("*", *named(**searchable("sentence"))).select(*sentences.columns, *named(is_claimed=claimed))
+    prepared = sentences.select("*", *named(**searchable("sentence")))
+    return prepared.select(*sentences.columns, *named(is_claimed=claimed))
 
 
 def pattern_usage(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -80,7 +81,9 @@ def ambiguous_matches(pages: DataFrame, words: DataFrame, rules: Sequence[Rule])
         if attempt.found_in != "column":
             return None
         search, n_signs = attempt.search, "regexp_count(matched, '%')"
-        details = f"named_struct('value_pct', {search.number}, 'n_percent_signs', {n_signs}, 'cut_number', {search.number_is_cut})"
+        details = f"""named_struct(
+            'value_pct', {search.number}, 'n_percent_signs', {n_signs}, 'cut_number', {search.number_is_cut})"""
+        # The outer struct ends the cascade at the first match, doubtful or not.
         return search.if_found(f"named_struct('doubt', if({n_signs} > 1 OR {search.number_is_cut}, {details}, NULL))")
 
     columns = page_columns(words).join(pages.select("page_id"), "page_id")

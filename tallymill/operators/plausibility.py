@@ -25,6 +25,7 @@ ROW_FLAGS = {
 }
 
 _OPERATORS = (">", "<")
+_COMPARISON_FIELDS = "comparison_no int, indicator_code string, other_code string, op string, description string"
 
 
 def flag_rows(rows: DataFrame) -> DataFrame:
@@ -79,20 +80,21 @@ def compared_cells(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     which pairs the sides in one aggregate instead of a self-join.
     """
     comparisons = _comparisons(rules)
-    codes = {comparison[side] for comparison in comparisons for side in ("indicator_code", "other_code")}
+    codes = sorted({comparison[side] for comparison in comparisons for side in ("indicator_code", "other_code")})
+    violated = "if(must_exceed, left_value <= right_value, left_value >= right_value)"
     return (
-        rows.where(f"country_code IS NOT NULL AND value_pct IS NOT NULL AND {is_in('indicator_code', sorted(codes))}")
+        rows.where(f"country_code IS NOT NULL AND value_pct IS NOT NULL AND {is_in('indicator_code', codes)}")
         .selectExpr("delivery_id", "country_code", "value_pct", "indicator_code AS code")
-        .selectExpr("*", f"inline({constant_rows(comparisons, 'indicator_code string, other_code string, op string')})")
-        .where("code IN (indicator_code, other_code)")
-        .groupBy("delivery_id", "indicator_code", "other_code", "op", "country_code")
+        .selectExpr("*", f"inline({constant_rows(comparisons, _COMPARISON_FIELDS)})")
+        .where("code = indicator_code OR code = other_code")
+        .groupBy("delivery_id", "comparison_no", "country_code", *named(must_exceed="op = '>'"))
         .agg(
             *named(
                 left_value="avg(value_pct) FILTER (WHERE code = indicator_code)",
                 right_value="avg(value_pct) FILTER (WHERE code = other_code)",
             )
         )
-        .select("*", *named(violated="if(op = '>', left_value <= right_value, left_value >= right_value)"))
+        .select("*", *named(violated=violated))
     )
 
 
@@ -101,7 +103,7 @@ def consistency(files: DataFrame, rows: DataFrame, rules: Sequence[Rule]) -> Dat
 
     The verdict is 'cannot_check' if the file has no value at all for one of the sides, else 'ok'.
     """
-    comparison = ["delivery_id", "indicator_code", "other_code"]
+    comparison = ["delivery_id", "comparison_no"]
     offence = "if(violated, struct(country_code, left_value, right_value), NULL)"
     # The countries that comply shrink to one row here, which stands only if it is alone.
     findings = (
@@ -111,13 +113,14 @@ def consistency(files: DataFrame, rows: DataFrame, rules: Sequence[Rule]) -> Dat
         .select("*", *named(n_findings=f"count(*) OVER (PARTITION BY {', '.join(comparison)})"))
         .where("offence IS NOT NULL OR n_findings = 1")
     )
-    fields = "indicator_code string, other_code string, op string, description string"
     outcome = "CASE WHEN offence IS NOT NULL THEN 'violated' WHEN has_both_sides THEN 'ok' ELSE 'cannot_check' END"
     return (
-        files.selectExpr("delivery_id", f"inline({constant_rows(_comparisons(rules), fields)})")
+        files.selectExpr("delivery_id", f"inline({constant_rows(_comparisons(rules), _COMPARISON_FIELDS)})")
         .join(findings, comparison, "left")
         .select(
-            *comparison,
+            "delivery_id",
+            "indicator_code",
+            "other_code",
             "offence.country_code",
             "op",
             *named(outcome=outcome),
@@ -129,15 +132,14 @@ def consistency(files: DataFrame, rows: DataFrame, rules: Sequence[Rule]) -> Dat
 
 
 def _comparisons(rules: Sequence[Rule]) -> list[dict]:
-    comparisons = [
-        {"indicator_code": rule.indicator_code, **asdict(comparison)}
-        for rule in rules
-        for comparison in rule.comparisons
-    ]
-    for comparison in comparisons:
-        if comparison["op"] not in _OPERATORS:
-            raise ValueError(
-                "The comparison of {indicator_code} with {other_code} has the operator {op!r}; "
-                "only > and < are allowed.".format(**comparison)
-            )
+    comparisons = []
+    for rule in rules:
+        for comparison in rule.comparisons:
+            if comparison.op not in _OPERATORS:
+                raise ValueError(
+                    f"The comparison of {rule.indicator_code} with {comparison.other_code} has the operator "
+                    f"{comparison.op!r}; only > and < are allowed."
+                )
+            own_side = {"comparison_no": len(comparisons), "indicator_code": rule.indicator_code}
+            comparisons.append(own_side | asdict(comparison))
     return comparisons

@@ -38,7 +38,10 @@ def benchmark_findings(files: DataFrame, market_rows: DataFrame, global_rows: Da
             "indicator_code",
             "market_pct",
             "global_pct",
-            *named(difference_pp="market_pct - global_pct", finding=_finding("market_pct", "global_pct", "incomparable")),
+            *named(
+                difference_pp="market_pct - global_pct",
+                finding=_finding("market_pct", "global_pct", "incomparable"),
+            ),
         )
     )
 
@@ -49,10 +52,8 @@ def previous_year_findings(global_files: DataFrame, rows: DataFrame) -> DataFram
         global_files.where("source_name IS NOT NULL AND survey_year IS NOT NULL"), "source_name", "survey_year"
     )
     by_year = "OVER (PARTITION BY source_name ORDER BY survey_year)"
-    chained = editions.select(
-        "delivery_id",
-        *named(previous_delivery_id=f"if(lag(survey_year) {by_year} = survey_year - 1L, lag(delivery_id) {by_year}, NULL)"),
-    )
+    year_before = f"if(lag(survey_year) {by_year} = survey_year - 1L, lag(delivery_id) {by_year}, NULL)"
+    chained = editions.select("delivery_id", *named(previous_delivery_id=year_before))
     quoting = rows.where("indicator_code IS NOT NULL AND year_prev_pct IS NOT NULL").join(chained, "delivery_id")
     published = _first_values(rows, "value_pct").toDF("previous_delivery_id", "indicator_code", "published_pct")
     return join_summary(quoting, published, ["previous_delivery_id", "indicator_code"]).select(

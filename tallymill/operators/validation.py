@@ -12,60 +12,38 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from tallymill.functions.expressions import is_in, named, share_pct, text_array
-from tallymill.functions.percentages import MARKED, NOT_REPORTED, OUTLIER, OUTLIER_POINTS, REAL_NULL, out_of_range
-from tallymill.functions.statuses import ERROR, OK, WARNING, graded
-from tallymill.operators import completeness, plausibility
+from tallymill.functions.percentages import MARKED, OUTLIER, REAL_NULL, out_of_range
+from tallymill.functions.statuses import ERROR, WARNING
+from tallymill.operators import completeness, plausibility, report_lines
 from tallymill.operators.plausibility import CELL, HAS_CODES
+from tallymill.operators.report_lines import HAS_ALL_COLUMNS, as_lines
 from tallymill.sources.catalogue import Market, Rule
-from tallymill.sources.schemas import MARKET_COLUMNS
-
-REPORT_FIELDS = {
-    "check_nr": "int",
-    "check_name": "string",
-    "status": "string",
-    "result": "string",
-    "explanation": "string",
-    "country": "string",
-    "indicator": "string",
-    "value_pct": "double",
-    "global_avg_pct": "double",
-    "difference_pp": "double",
-}
-
-_HAS_ALL_COLUMNS = "size(missing_columns) = 0"
 
 
 def report(files: DataFrame, rows: DataFrame, markets: Sequence[Market], rules: Sequence[Rule]) -> DataFrame:
-    """Every outcome of every check: `delivery_id`, the `REPORT_FIELDS` and `is_issue`.
-
-    Errors and warnings are issues, except the warning that a comparison cannot be checked, whose
-    cause level 2 reports already.
-    """
-    repeats = _repeated_cells(rows.where(HAS_CODES))
-    facts = _file_facts(files, rows, repeats, markets, rules)
-    details = reduce(
-        DataFrame.union,
-        [
-            _lines(completeness.indicator_coverage(files, rows, rules), _coverage_line(len(markets))),
-            _lines(rows.where(f"{out_of_range()} OR {OUTLIER}"), *_row_lines()),
-            _lines(repeats, _duplicate_line()),
-            _lines(plausibility.consistency(files, rows, rules), _consistency_line()),
-        ],
-    )
-    judged_further = completeness.header_facts(files).where(_HAS_ALL_COLUMNS).select("delivery_id")
-    return _lines(facts, *_file_lines(len(markets), len(rules))).union(details.join(judged_further, "delivery_id"))
+    """Every outcome of every check, passed or not: `delivery_id`, the ten report fields and `is_issue`."""
+    repeats = files.select("delivery_id").join(_repeated_cells(rows.where(HAS_CODES)), "delivery_id", "left")
+    details = [
+        as_lines(completeness.indicator_coverage(files, rows, rules), report_lines.coverage_line(len(markets))),
+        as_lines(rows.where(f"{out_of_range()} OR {OUTLIER}"), *report_lines.row_lines()),
+        as_lines(repeats, report_lines.duplicate_line()),
+        as_lines(plausibility.consistency(files, rows, rules), report_lines.consistency_line()),
+    ]
+    judged_further = completeness.header_facts(files).where(HAS_ALL_COLUMNS).select("delivery_id")
+    about_files = as_lines(_file_facts(files, rows, markets, rules), *report_lines.file_lines(len(markets), len(rules)))
+    return about_files.union(reduce(DataFrame.union, details).join(judged_further, "delivery_id"))
 
 
-def issues(report_lines: DataFrame) -> DataFrame:
+def issues(lines: DataFrame) -> DataFrame:
     """The lines of a `report` that someone has to look into."""
-    return report_lines.where("is_issue").selectExpr(
+    return lines.where("is_issue").selectExpr(
         "delivery_id", "check_nr", "status", "country", "indicator", "result AS message"
     )
 
 
-def verdicts(report_lines: DataFrame) -> DataFrame:
+def verdicts(lines: DataFrame) -> DataFrame:
     """Per file of a `report`: its issues by severity, and whether it is `ready` to be loaded."""
-    return report_lines.groupBy("delivery_id").agg(
+    return lines.groupBy("delivery_id").agg(
         *named(
             n_errors=f"count_if(status = '{ERROR}')",
             n_warnings=f"count_if(status = '{WARNING}' AND is_issue)",
@@ -74,10 +52,10 @@ def verdicts(report_lines: DataFrame) -> DataFrame:
     )
 
 
-def issue_rollup(report_lines: DataFrame) -> DataFrame:
+def issue_rollup(lines: DataFrame) -> DataFrame:
     """Per check and severity of a `report`: how many issues it raised, and in how many files."""
     return (
-        report_lines.where("is_issue")
+        lines.where("is_issue")
         .groupBy("check_nr", "check_name", "status")
         .agg(*named(n_issues="count(*)", n_deliveries="count(DISTINCT delivery_id)"))
     )
@@ -85,16 +63,18 @@ def issue_rollup(report_lines: DataFrame) -> DataFrame:
 
 def scorecard(files: DataFrame, rows: DataFrame, markets: Sequence[Market], rules: Sequence[Rule]) -> DataFrame:
     """Per file: key figures and the same verdict as `verdicts`, counted without wording any line."""
-    violations = (
-        plausibility.compared_cells(rows, rules).groupBy("delivery_id").agg(*named(n_violations="count_if(violated)"))
-    )
+    compared = plausibility.compared_cells(rows, rules)
+    violations = compared.groupBy("delivery_id").agg(*named(n_violations="count_if(violated)"))
+    repeats = _repeated_cells(rows).groupBy("delivery_id")
+    repeats = repeats.agg(*named(n_duplicate_rows="sum(n_copies)", n_repeated_cells=f"count_if({HAS_CODES})"))
     errors = """int(size(missing_countries) > 0) + int(size(missing_indicators) > 0) + n_rules_with_nulls
         + n_out_of_range + int(n_bad_benchmarks > 0) + n_repeated_cells"""
-    warnings = """int(NOT types_ok) + int(n_unknown_countries > 0) + n_rules_over_gaps
-        + coalesce(n_violations, 0) + n_outliers"""
+    warnings = "int(NOT types_ok) + int(n_unknown_countries > 0) + n_rules_over_gaps + n_violations + n_outliers"
     return (
-        _file_facts(files, rows, _repeated_cells(rows), markets, rules)
+        _file_facts(files, rows, markets, rules)
+        .join(repeats, "delivery_id", "left")
         .join(violations, "delivery_id", "left")
+        .fillna(0)
         .select(
             "delivery_id",
             "n_filled",
@@ -103,7 +83,7 @@ def scorecard(files: DataFrame, rows: DataFrame, markets: Sequence[Market], rule
             *named(coverage_pct=share_pct("n_filled", str(len(markets) * len(rules)))),
             "n_duplicate_rows",
             "n_outliers",
-            *named(n_errors=f"if({_HAS_ALL_COLUMNS}, {errors}, 1)", n_warnings=f"if({_HAS_ALL_COLUMNS}, {warnings}, 0)"),
+            *named(n_errors=f"if({HAS_ALL_COLUMNS}, {errors}, 1)", n_warnings=f"if({HAS_ALL_COLUMNS}, {warnings}, 0)"),
         )
         .select("*", *named(ready="n_errors = 0"))
     )
@@ -113,9 +93,7 @@ def _repeated_cells(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*CELL).agg(*named(n_copies="count(*)")).where("n_copies > 1")
 
 
-def _file_facts(
-    files: DataFrame, rows: DataFrame, repeats: DataFrame, markets: Sequence[Market], rules: Sequence[Rule]
-) -> DataFrame:
+def _file_facts(files: DataFrame, rows: DataFrame, markets: Sequence[Market], rules: Sequence[Rule]) -> DataFrame:
     """One row per file with every figure that is reported about the file as a whole."""
     countries = [market.country_code for market in markets]
     indicators = [rule.indicator_code for rule in rules]
@@ -132,18 +110,16 @@ def _file_facts(
             )
         )
     )
-    by_cell = repeats.groupBy("delivery_id").agg(
-        *named(n_duplicate_rows="sum(n_copies)", n_repeated_cells=f"count_if({HAS_CODES})")
+    missing = named(
+        missing_countries=f"array_except({text_array(countries)}, coalesce(found_countries, array()))",
+        missing_indicators=f"array_except({text_array(indicators)}, coalesce(found_indicators, array()))",
     )
-    facts = completeness.header_facts(files)
-    for figures in (_indicator_facts(rows, rules), by_country, by_cell):
-        facts = facts.join(figures, "delivery_id", "left")
-    return facts.fillna(0).select(
-        "*",
-        *named(
-            missing_countries=f"array_except({text_array(countries)}, coalesce(found_countries, array()))",
-            missing_indicators=f"array_except({text_array(indicators)}, coalesce(found_indicators, array()))",
-        ),
+    return (
+        completeness.header_facts(files)
+        .join(_indicator_facts(rows, rules), "delivery_id", "left")
+        .join(by_country, "delivery_id", "left")
+        .fillna(0)
+        .select("*", *missing)
     )
 
 
@@ -176,164 +152,3 @@ def _indicator_facts(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
             )
         )
     )
-
-
-def _line(when: str = "true", is_issue: str | None = None, **fields: str) -> str:
-    """A report line from SQL for some of the `REPORT_FIELDS`; null unless `when` holds."""
-    values = [f"'{name}', CAST({fields.get(name, 'NULL')} AS {kind})" for name, kind in REPORT_FIELDS.items()]
-    is_issue = is_issue or f"{fields['status']} != '{OK}'"
-    return f"if({when}, named_struct({', '.join(values)}, 'is_issue', {is_issue}), NULL)"
-
-
-def _lines(findings: DataFrame, *lines: str) -> DataFrame:
-    return findings.selectExpr("delivery_id", f"inline(array_compact(array({', '.join(lines)})))")
-
-
-def _file_lines(n_markets: int, n_rules: int) -> list[str]:
-    """The checks that give one line per file. Levels with a line per fault only confirm here."""
-
-    def judged(check_nr: int, name: str, passed: str, failed: str, **fault: str) -> str:
-        (condition,) = fault.values()
-        result = f"if({condition}, {failed}, {passed})"
-        return _line(
-            _HAS_ALL_COLUMNS, check_nr=str(check_nr), check_name=f"'{name}'", status=graded(**fault), result=result
-        )
-
-    def confirmed(check_nr: int, name: str, result: str, when: str = "true", explanation: str = "NULL") -> str:
-        return _line(
-            f"{_HAS_ALL_COLUMNS} AND {when}",
-            check_nr=str(check_nr),
-            check_name=f"'{name}'",
-            status=f"'{OK}'",
-            result=result,
-            explanation=explanation,
-        )
-
-    n_cells = n_markets * n_rules
-    return [
-        _line(
-            check_nr="1",
-            check_name="'Structure: columns'",
-            status=graded(error=f"NOT {_HAS_ALL_COLUMNS}"),
-            result=f"""if({_HAS_ALL_COLUMNS}, 'All {len(MARKET_COLUMNS)} required columns are present',
-                'Missing columns: ' || array_join(missing_columns, ', '))""",
-        ),
-        confirmed(1, "Structure: row count", "n_rows || ' rows'", explanation=f"'Expected: {n_cells}'"),
-        judged(
-            1,
-            "Structure: types",
-            warning="NOT types_ok",
-            passed="'Both percentages are floating-point'",
-            failed="'value_pct or global_avg_pct is not floating-point'",
-        ),
-        judged(
-            2,
-            "Completeness: countries",
-            error="size(missing_countries) > 0",
-            passed=f"'All {n_markets} countries are present'",
-            failed="'Missing countries: ' || array_join(missing_countries, ', ')",
-        ),
-        judged(
-            2,
-            "Completeness: unknown countries",
-            warning="n_unknown_countries > 0",
-            passed="'No unknown country codes'",
-            failed="""format_string('Unknown country codes: %d, such as "%s"', n_unknown_countries, an_unknown_country)""",
-        ),
-        judged(
-            2,
-            "Completeness: indicators",
-            error="size(missing_indicators) > 0",
-            passed=f"'All {n_rules} indicators are present'",
-            failed="'Missing indicators: ' || array_join(missing_indicators, ', ')",
-        ),
-        confirmed(
-            2,
-            "Completeness: summary",
-            f"format_string('Coverage: %s%% (%d/{n_cells})', bround({share_pct('n_filled', str(n_cells))}, 1), n_filled)",
-            explanation=f"n_marked || ' {NOT_REPORTED}, ' || n_real_nulls || ' real nulls'",
-        ),
-        confirmed(3, "Range: value_pct", "'All ' || n_values || ' values lie within 0..100'", "n_out_of_range = 0"),
-        judged(
-            3,
-            "Range: global_avg_pct",
-            error="n_bad_benchmarks > 0",
-            passed="'All benchmarks lie within 0..100'",
-            failed="'Benchmarks outside 0..100: ' || n_bad_benchmarks",
-        ),
-        confirmed(4, "Duplicates", "'No country has an indicator twice'", "n_repeated_cells = 0"),
-        confirmed(6, "Outliers", f"'No value is over {OUTLIER_POINTS} points from its benchmark'", "n_outliers = 0"),
-    ]
-
-
-def _coverage_line(n_markets: int) -> str:
-    return _line(
-        check_nr="2",
-        check_name="'Completeness: indicator'",
-        status="status",
-        result=f"""concat_ws(', ', n_filled || '/{n_markets} filled',
-            if(n_marked > 0, n_marked || ' {NOT_REPORTED}', NULL),
-            if(n_real_nulls > 0, n_real_nulls || ' real nulls', NULL))""",
-        explanation="""CASE WHEN n_real_nulls > 0 THEN 'Unexplained in: ' || array_join(null_countries, ', ')
-            WHEN n_marked > 0 THEN 'Known gaps: ' || known_gaps END""",
-        indicator="indicator_code",
-    )
-
-
-def _row_lines() -> list[str]:
-    row = {
-        "explanation": "concat_ws(', ', 'Line ' || line_no, 'report page ' || page_number)",
-        "country": "country_code",
-        "indicator": "indicator_code",
-        "value_pct": "value_pct",
-        "global_avg_pct": "global_avg_pct",
-    }
-    return [
-        _line(
-            out_of_range(),
-            check_nr="3",
-            check_name="'Range: value_pct'",
-            status=f"'{ERROR}'",
-            result="value_pct || ' lies outside 0..100'",
-            **row,
-        ),
-        _line(
-            OUTLIER,
-            check_nr="6",
-            check_name="'Outliers'",
-            status=f"'{WARNING}'",
-            result="""bround(abs(value_pct - global_avg_pct), 1) || ' points '
-                || if(value_pct > global_avg_pct, 'above', 'below') || ' the benchmark'""",
-            difference_pp="value_pct - global_avg_pct",
-            **row,
-        ),
-    ]
-
-
-def _duplicate_line() -> str:
-    return _line(
-        check_nr="4",
-        check_name="'Duplicates'",
-        status=f"'{ERROR}'",
-        result="'Given ' || n_copies || ' times'",
-        country="country_code",
-        indicator="indicator_code",
-    )
-
-
-def _consistency_line() -> str:
-    """The two number columns of the report show the comparison's left and right side."""
-    return _line(
-        is_issue="outcome = 'violated'",
-        check_nr="5",
-        check_name="'Consistency'",
-        status=graded(warning="outcome != 'ok'"),
-        result="""CASE outcome WHEN 'ok' THEN 'No violations'
-            WHEN 'cannot_check' THEN 'Cannot be checked: an indicator has no values'
-            ELSE format_string('%s%% is not %s %s%%', bround(left_value, 2), op, bround(right_value, 2)) END""",
-        explanation="description",
-        country="country_code",
-        indicator="indicator_code || ' vs ' || other_code",
-        value_pct="left_value",
-        global_avg_pct="right_value",
-    )

@@ -1,9 +1,11 @@
 -- uses: current_records
 -- Walks down from the roots; a client that is never reached hangs on a cycle.
 WITH RECURSIVE clients AS (
-    SELECT account_id, id AS client_id, integers['parentId'] AS parent_id FROM current_records WHERE endpoint = '/clients'
+    SELECT account_id, id AS client_id, integers['parentId'] AS parent_id
+    FROM current_records WHERE endpoint = '/clients'
 ), reached AS (
-    SELECT account_id, client_id, client_id AS root_id, 0 AS depth, if(parent_id IS NULL, 'rooted', 'dangling') AS outcome
+    SELECT account_id, client_id, client_id AS root_id, 0 AS depth,
+           if(parent_id IS NULL, 'rooted', 'dangling') AS outcome
     FROM clients c
     WHERE NOT EXISTS (FROM clients p WHERE p.account_id = c.account_id AND p.client_id = c.parent_id)
     UNION ALL

@@ -4,7 +4,8 @@ WITH linked AS (
            integers['candidateId'] AS candidate_id, if(applied, strings['stage'], NULL) AS stage, has_reason
     FROM current_records WHERE endpoint IN ('/pipeline', '/placements')
 ), vacancies AS (
-    SELECT account_id, id AS vacancy_id, integers['clientId'] AS client_id FROM current_records WHERE endpoint = '/vacancies'
+    SELECT account_id, id AS vacancy_id, integers['clientId'] AS client_id
+    FROM current_records WHERE endpoint = '/vacancies'
 )
 SELECT account_id, vacancy_id, client_id, count(*) FILTER (applied) AS n_applications,
        count(DISTINCT candidate_id) FILTER (applied) AS n_candidates, count(*) FILTER (stage = 'hired') AS n_hired,

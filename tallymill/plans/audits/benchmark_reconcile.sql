@@ -13,5 +13,6 @@ WITH newest AS (
     GROUP BY ALL
 )
 SELECT *, market_pct - global_pct AS difference_pp,
-       CASE WHEN difference_pp IS NULL THEN 'incomparable' WHEN difference_pp = 0 THEN 'agrees' ELSE 'differs' END AS finding
+       CASE WHEN difference_pp IS NULL THEN 'incomparable' WHEN difference_pp = 0 THEN 'agrees'
+            ELSE 'differs' END AS finding
 FROM figures

@@ -10,20 +10,11 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.operators import (
-    breakdowns,
-    extraction,
-    gates,
-    reconciliation,
-    source_table,
-    validation,
-    verification,
-)
-from tallymill.operators.loading import LAST_RUN, Loader
-from tallymill.operators.skew import narrowed_to
-from tallymill.plans.validation.jobs import write_validation
+from tallymill.operators import breakdowns, gates, reconciliation, source_table, verification
+from tallymill.operators.loading import Loader
+from tallymill.plans.loading.report_run import ReportRun
 from tallymill.sources.outputs import Outputs
-from tallymill.sources.schemas import MARKET_COLUMNS, MARKET_FIELDS, SCHEMAS, ddl
+from tallymill.sources.schemas import MARKET_COLUMNS, SCHEMAS
 from tallymill.sources.store_tables import INDICATORS, LEDGER, SOURCES
 from tallymill.sources.tables import Tables
 from tallymill.workspace import materialize, side_by_side
@@ -88,17 +79,10 @@ def report_to_store(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     tables, outputs = Tables(spark, data_dir), Outputs(spark, output_dir)
     loader = market_loader(tables, outputs)
-    while True:
-        run = Outputs(spark, outputs.path(f"report_runs/{loader.store.counter(LAST_RUN) + 1}"))
-        is_restart = run.is_complete("reports")
-        if not is_restart:
-            waiting = loader.pending(tables.deliveries("report"))
-            if waiting.isEmpty():
-                break
-            run.write_table("reports", waiting)
-        _finish_report_run(tables, run, loader)
-        if not is_restart:
-            break
+    if (interrupted := ReportRun(tables, outputs, loader)).has_begun():
+        interrupted.finish()
+    if (fresh := ReportRun(tables, outputs, loader)).begin():
+        fresh.finish()
     return verification.report_outcomes(loader.store)
 
 
@@ -192,19 +176,3 @@ def market_loader(tables: Tables, outputs: Outputs) -> Loader:
 
 def _source_loader(tables: Tables, outputs: Outputs) -> Loader:
     return Loader(outputs.store(), tables.read("stored_sources"))
-
-
-def _finish_report_run(tables: Tables, run: Outputs, loader: Loader) -> None:
-    reports = run.read_table("reports", SCHEMAS["deliveries"])
-    if not run.is_complete("extract"):
-        pages = tables.read("report_pages").join(reports, "delivery_id", "left_semi")
-        words = narrowed_to(tables.page_words(), pages, "page_id")
-        run.write_csv("extract", extraction.extract_indicators(pages, words, tables.markets, tables.rules, ["delivery_id"]))
-    extracted = run.read_csv("extract", f"delivery_id bigint, {ddl(MARKET_FIELDS)}")
-    extracted = materialize(extracted.selectExpr("*", "CAST(NULL AS int) AS line_no"), "extract")
-
-    if not (run.is_complete("validation") and run.is_complete("verdicts")):
-        as_files = reports.withColumn("file_columns", F.expr(extraction.extract_header()))
-        report = validation.report(as_files, extracted, tables.markets, tables.rules)
-        write_validation(run, materialize(report, "validation-report"))
-    loader.load_reports(reports, extracted)

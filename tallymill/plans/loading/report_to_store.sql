@@ -12,7 +12,8 @@ WITH counts AS (
 ), outcomes AS (
     SELECT *, n_rows > 0 AND n_out_of_range + n_repeated = 0 AS passed,
            CASE WHEN NOT passed THEN 'refused'
-                WHEN row_number() OVER (PARTITION BY source_code, passed ORDER BY delivered_at DESC, delivery_id DESC) = 1
+                WHEN row_number() OVER (
+                    PARTITION BY source_code, passed ORDER BY delivered_at DESC, delivery_id DESC) = 1
                 THEN 'loaded' ELSE 'superseded' END AS outcome
     FROM counts
 )

@@ -1,6 +1,7 @@
 -- uses: judged_rows, validation_issues
 WITH figures AS (
-    SELECT delivery_id, count(value_pct) FILTER (expected) AS n_filled, count(*) FILTER (expected AND marked) AS n_marked,
+    SELECT delivery_id, count(value_pct) FILTER (expected) AS n_filled,
+           count(*) FILTER (expected AND marked) AS n_marked,
            count(*) FILTER (expected AND real_null) AS n_real_nulls,
            100 * n_filled / (SELECT count(*) FROM markets, indicator_rules) AS coverage_pct,
            count(*) FILTER (repeated_key) AS n_duplicate_rows, count(*) FILTER (outlier) AS n_outliers

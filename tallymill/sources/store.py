@@ -90,11 +90,14 @@ class Store:
     def _live_rows(self, table: StoreTable, parts: list[dict]) -> DataFrame:
         """The rows of `parts` whose key no later part replaces."""
         if not parts:
-            return constant_table(self.spark, [], table.schema).limit(0)
+            return constant_table(self.spark, [], table.schema)
 
         def scan(role: str, part_numbers: Iterable[int]) -> list[DataFrame]:
-            folders = {number: parts[number][role] for number in part_numbers if parts[number][role]}
-            return [self._scan(folder, table.schema).selectExpr("*", f"{n} AS part_no") for n, folder in folders.items()]
+            return [
+                self._scan(parts[number][role], table.schema).selectExpr("*", f"{number} AS part_no")
+                for number in part_numbers
+                if parts[number][role]
+            ]
 
         # Rows written since the last replacement need no join.
         settled_from = max((number for number, part in enumerate(parts) if part["replaces"]), default=0)

@@ -60,8 +60,8 @@ def stream_market_extract(
         pages = materialize(batch, "pages")
         words = narrowed_to(tables.page_words(), pages, "page_id")
         kept = ("page_id", "delivery_id", "landed_at")
-        rows = transaction.append(EXTRACTED, extraction.extract_indicators(pages, words, tables.markets, tables.rules, kept))
-        figures = rows.select(
+        rows = extraction.extract_indicators(pages, words, tables.markets, tables.rules, kept)
+        figures = transaction.append(EXTRACTED, rows).select(
             *LATEST_FIGURES.key,
             *named(
                 n_pages="1",
@@ -72,9 +72,8 @@ def stream_market_extract(
         _accumulate(transaction, LATEST_FIGURES, figures, n_pages="sum", n_filled="sum", latest="max")
 
     run_batches(tables.stream("report_pages", pace.source_options), store, once_per_batch(store, extract), pace)
-    return store.read(LATEST_FIGURES).select(
-        *LATEST_FIGURES.key, "n_pages", "n_filled", *named(latest_page_id="latest.page_id", latest_pct="latest.value_pct")
-    )
+    latest = named(latest_page_id="latest.page_id", latest_pct="latest.value_pct")
+    return store.read(LATEST_FIGURES).select(*LATEST_FIGURES.key, "n_pages", "n_filled", *latest)
 
 
 def stream_delivery_checks(
@@ -152,11 +151,12 @@ def stream_outlier_windows(
 
 def _accumulate(transaction: Transaction, table: StoreTable, rows: DataFrame, **functions: str) -> None:
     """Fold `rows` into a summary table by an aggregate function per column, writing only the keys they touch."""
+    aggregates = {column: f"{function}({column})" for column, function in functions.items()}
     stored = transaction.read(table).select("*", *named(is_new="false"))
     merged = (
         rows.select(*table.key, *functions, *named(is_new="true"))
         .unionByName(stored)
         .groupBy(*table.key)
-        .agg(*named(is_new="any(is_new)", **{column: f"{function}({column})" for column, function in functions.items()}))
+        .agg(*named(is_new="any(is_new)", **aggregates))
     )
     transaction.upsert(table, merged.where("is_new"))

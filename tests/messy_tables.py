@@ -32,7 +32,7 @@ RULES = [
         override_note='not in RM — "not asked"',
         comparisons=[{"op": ">", "other_code": "talent_fair_rota", "description": "Cafés are popular"}],
     ),
-    rule("talent_package_keeps", f"{NUMBER} stay for pay/benefits", only_in=["NA", "SO"], override_note="not in RM here"),
+    rule("talent_package_keeps", f"{NUMBER} stay for pay/benefits", only_in=["NA", "SO"], override_note="not in RM!"),
     rule("talent_speak_up", page_column=7),
 ]
 
@@ -41,7 +41,7 @@ SENTENCES = [
     "{} DON'T MIND THE ROTA",
     "With 12% online, {} said they mind the rota.",
     "Watch rota ({}, base 3%).",
-    "{} post a four–day rota.",
+    "{}\u00a0post a four–day\u2009rota.",
     "{} WORK IN A CAFÉ.",
     "The café score is {}.",
     "{} stay for Pay/ Benefits.",
@@ -105,7 +105,7 @@ def generate(seed):
             line for file in ids_of("generation", "sector") for line in _breakdown_file(random_, file, kinds.get(file))
         ],
         "stored_sources": [
-            source(source_id, code, **_description(random_) | {"source_name": name, "edition": "1", "survey_year": year})
+            _description(random_) | source(source_id, code, source_name=name, survey_year=year)
             for source_id, code, name, year in [
                 (1, "A", "One", 2021),
                 (2, "B", "One", 2024),
@@ -195,7 +195,8 @@ def _global_file(random_, delivery_id):
 
 
 def _breakdown_file(random_, delivery_id, kind):
-    values = ["61", " 61.005 ", "007.5", "100.00", "100.001", '"12"', "", '""', " ", "61%", "NA", "-1", "1.", '"6,5"', "٣"]
+    values = ["61", " 61.005 ", "007.5", "100.00", "100.001", '"12"', "", '""']
+    values += [" ", "61%", "NA", "-1", "1.", '"6,5"', "٣"]
     for line_no in range(1, 25):
         fields = [
             _mostly(random_, ["Gen Z", "Gen X", '"Gen X"', "Millennials"], ["", "gen z", '"Ports, rail"'], 0.25),

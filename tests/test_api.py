@@ -87,7 +87,8 @@ def test_sketches_stay_within_their_error(spark, data):
         assert abs(estimate - len(values[field])) <= 0.05 * len(values[field])
 
     frequent = rows(jobs.approx_frequent_values(spark, folder).drop("endpoint"))
-    assert [found[:2] for found in frequent] == [("mixed", ""), ("mixed", "1"), ("town", ""), ("town", "Big"), ("town", "big ")]
+    expected = [("mixed", ""), ("mixed", "1"), ("town", ""), ("town", "Big"), ("town", "big ")]
+    assert [found[:2] for found in frequent] == expected
     for field, value, n_values, estimate in frequent:
         assert n_values == sum(count for known, count in values[field].items() if isinstance(known, str))
         assert abs(estimate - values[field][value]) <= 0.005 * n_values
@@ -131,4 +132,5 @@ def test_identity_follows_long_chains_and_survives_a_placeholder_address(spark,
     flood = [{"id": 1000 + n, "email": " None@X.example", "phone": "n/a"} for n in range(2000)]
     loners = [{"id": 5000, "email": "", "phone": "-"}, {"id": 5001, "email": "", "phone": "-"}]
     people = jobs.candidate_identity_groups(spark, data(api_responses=pages_of("/candidates", chain + flood + loners)))
-    assert Counter(rows(people, "person_id", "n_records")) == {(0, 120): 120, (1000, 2000): 2000, (5000, 1): 1, (5001, 1): 1}
+    sizes = Counter(rows(people, "person_id", "n_records"))
+    assert sizes == {(0, 120): 120, (1000, 2000): 2000, (5000, 1): 1, (5001, 1): 1}

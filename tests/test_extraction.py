@@ -93,8 +93,8 @@ def test_global_extract_publishes_only_sound_deliveries(spark, data, out):
         "2": "missing values: 1",
         "3": "repeated codes: 1; values outside 0..100: 1",
     }
-    totals = read_csv(out / "global_totals")
-    assert sorted((r["theme"], r["n_rows"], r["n_with_previous"]) for r in totals) == [("", "7", "2"), ("career", "7", "2")]
+    totals = [(r["theme"], r["n_rows"], r["n_with_previous"]) for r in read_csv(out / "global_totals")]
+    assert sorted(totals) == [("", "7", "2"), ("career", "7", "2")]
 
 
 def test_calibration_finds_the_gutters_of_a_shifted_layout(spark, data):

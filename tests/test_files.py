@@ -25,7 +25,8 @@ def written_table(spark, out, name):
 
 def test_csv_round_trip_changes_nothing_but_empty_texts(spark, data, out):
     random_ = random.Random(5)
-    pieces = ['"', '""', ",", "\\", '\\"', "\n", "\r", "\r\n", " ", "\t", "é😀", "NA", "null", "None", "#", "﻿", "\0"]
+    pieces = ['"', '""', ",", "\\", '\\"', "\n", "\r", "\r\n", " ", "\t"]
+    pieces += ["é😀", "NA", "null", "None", "#", "\ufeff", "\0"]
     texts = [None, "", *pieces, *("".join(random_.choices(pieces, k=4)) for _ in range(1000))]
     numbers = [None, 0.1 + 0.2, -0.0, 1e-300, 1.7976931348623157e308, 99.995]
     cells = [(text, random_.choice(texts), random_.choice(numbers), {"extraction_note": text}) for text in texts]
@@ -53,7 +54,7 @@ def test_an_extract_can_be_read_back_as_delivered_files(spark, small_dir, out):
 def test_intake_matches_columns_by_name_and_records_the_header(spark, data, out):
     folder = data(deliveries=[delivery(1), delivery(2), delivery(3, kind="report")])
     files = {
-        "delivery_id=1/a.csv": '﻿value_pct,remark,country_code\r\n61.5,"two\nlines",NA\r\n,x,AD\r\n',
+        "delivery_id=1/a.csv": '\ufeffvalue_pct,remark,country_code\r\n61.5,"two\nlines",NA\r\n,x,AD\r\n',
         "delivery_id=1/b.csv": "value_pct,remark,country_code\n7,y,BV\n",
         "delivery_id=2/a.csv": "country_code,value_pct,page_number\nNA,61%,4\n",
     }

@@ -16,7 +16,12 @@ EXPORT = {
     "stored_indicators": stored_rows((5, "S", "NA", "a", 1.0), (5, "S", "NA", "b", 2.0), (8, "T", "NA", "a", 3.0, 1.0)),
 }
 BACKLOG = {
-    "deliveries": [delivery(1, notes="new"), delivery(2), delivery(3, "NEW", n_talent=7), delivery(4, "NEW", notes="n")],
+    "deliveries": [
+        delivery(1, notes="new"),
+        delivery(2),
+        delivery(3, "NEW", n_talent=7),
+        delivery(4, "NEW", notes="n"),
+    ],
     "market_rows": [
         *market_file(1, ("NA", "a", 10.005, {"global_avg_pct": 4.994})),
         *market_file(2, ("NA", "a", None), ("NA", "a", 101.0)),
@@ -180,4 +185,5 @@ def test_upserting_again_changes_only_the_load_time(spark, data, out, store):
 def test_store_tables_have_the_columns_of_the_dictionary(spark, small_dir, store):
     dictionary = Tables(spark, small_dir).dictionary
     for table in DATA_TABLES:
-        assert store().read(table).columns == [entry.column_name for entry in dictionary if entry.table_name == table.name]
+        declared = [entry.column_name for entry in dictionary if entry.table_name == table.name]
+        assert store().read(table).columns == declared

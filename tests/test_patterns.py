@@ -22,9 +22,9 @@ def test_normalising_straightens_typography_and_white_space(spark):
         None: "",
         " \t\r\n": "",
         "don’t ‘go’ – or — do": "don't 'go' - or - do",
-        " 71% of　\u0085Café  staff\n": "71% of Café staff",
+        "\u00a071%\u2009of\u3000\u0085Café  staff\n": "71% of Café staff",
         "PAY/\r\n Benefits and and/ or": "pay/benefits and and/ or",
-        "zero​width “stays”": "zero​width “stays”",
+        "zero\u200bwidth “stays”": "zero\u200bwidth “stays”",
     }
     assert over_texts(spark, expected, clean=normalized("text")) == expected
     assert over_texts(spark, expected, clean=normalized(normalized("text"))) == expected
@@ -61,7 +61,7 @@ def test_searches_agree_with_pythons_regular_expressions(spark):
     patterns = [
         "".join([*random_.choices(pieces, k=2), "([0-9]{1,3})%", *random_.choices(pieces, k=2)]) for _ in range(40)
     ]
-    words = ["is", "İS", "ıſ", "K ", "k ", "é", ".", " ", "7%", "2050%", "😀"]
+    words = ["is", "İS", "ıſ", "\u212a ", "k ", "é", ".", " ", "7%", "2050%", "😀"]
     texts = {"".join(random_.choices(words, k=25)) for _ in range(200)}
     numbers = {f"p{number}": Search("text", pattern).number for number, pattern in enumerate(patterns)}
 

@@ -31,12 +31,15 @@ def test_no_cross_join_forced_broadcast_row_udf_or_global_window(plan_of, name):
 
 
 def test_filters_and_column_choices_reach_the_scan(plan_of):
-    assert re.search(r"PushedFilters: .*EqualTo\(status_code,200\).*EqualTo\(endpoint,/clients\)", plan_of("client_display_names"))
+    clients = plan_of("client_display_names")
+    assert re.search(r"PushedFilters: .*EqualTo\(status_code,200\).*EqualTo\(endpoint,/clients\)", clients)
     assert re.search(r"PushedFilters: .*In\(indicator_code", plan_of("consistency_check"))
     assert "ReadSchema: struct<delivery_id:bigint>\n" in plan_of("structure_check")
 
 
-@pytest.mark.parametrize("name", ["client_display_names", "api_crawl_totals", "api_field_profile", "api_envelope_shape"])
+@pytest.mark.parametrize(
+    "name", ["client_display_names", "api_crawl_totals", "api_field_profile", "api_envelope_shape"]
+)
 def test_each_body_is_parsed_once(plan_of, name):
     assert plan_of(name).count("parseJson") == 1
 

@@ -129,9 +129,9 @@ def test_clusters_are_tight_and_distances_exact(spark, medium_dir, out):
 def test_industries_are_predicted_for_held_out_candidates(spark, medium_dir, out):
     predictions = api.candidate_industry_fill(spark, medium_dir, out)
     records = rows(run_sql("current_records", medium_dir), "endpoint", "account_id", "id", "item")
-    skills = {tuple(key): json.loads(item).get("skills") for endpoint, *key, item in records if endpoint == "/candidates"}
+    skills = {tuple(key): json.loads(item).get("skills") for path, *key, item in records if path == "/candidates"}
     with_skills = {key for key, listed in skills.items() if isinstance(listed, list) and listed}
-    tested = rows(predictions.where("row_role = 'test'"), "account_id", "candidate_id", "industry", "predicted_industry")
+    tested = rows(predictions.where("row_role = 'test'").drop("row_role"))
     right = [industry == predicted for *key, industry, predicted in tested if tuple(key) in with_skills]
 
     assert len(right) > 100 and all(candidate_id % 5 == 0 for _, candidate_id, *_ in tested)
@@ -171,7 +171,8 @@ def test_hires_outscore_rejections_among_held_out_applications(spark, sample_roo
 def test_hire_scores_ignore_held_out_outcomes(spark, messy_dir):
     features = hires.application_features(Tables(spark, messy_dir).read("api_responses"))
     tampered = features.selectExpr("* EXCEPT (hired)", "if(id % 5 = 0, NOT hired, hired) AS hired")
-    assert_same(hires.score_applications(tampered).drop("hired"), hires.score_applications(features).drop("hired").toArrow())
+    scores = hires.score_applications(features).drop("hired").toArrow()
+    assert_same(hires.score_applications(tampered).drop("hired"), scores)
 
 
 def test_models_cope_with_nothing_to_learn_from(spark, data):

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tallymill.operators.validation import REPORT_FIELDS
+from tallymill.operators.report_lines import REPORT_FIELDS
 from tallymill.plans.validation import jobs
 from tests.support import HEADERS, delivery, market, market_file, read_csv, rows, rule, run_sql
 
@@ -32,7 +32,7 @@ def test_each_level_raises_its_issue(spark, data, out):
     )
     assert rows(jobs.market_validate(spark, folder, out)) == [
         (2, 2, "FOUT", None, None, "Missing countries: AD"),
-        (2, 2, "FOUT", None, "low", "2/2 filled, 1 real nulls"),
+        (2, 2, "FOUT", None, "low", "Filled: 2/2, real nulls: 1"),
         (2, 2, "WAARSCHUWING", None, None, 'Unknown country codes: 1, such as "na"'),
         (2, 3, "FOUT", None, None, "Benchmarks outside 0..100: 1"),
         (2, 3, "FOUT", "na", "high", "100.1 lies outside 0..100"),
@@ -53,7 +53,8 @@ def test_a_rerun_without_issues_leaves_no_issue_file(spark, data, out):
     jobs.market_validate(spark, data(**CATALOGUE, deliveries=[delivery(1)]), out)
     assert (out / "validation" / "file=issues").exists()
 
-    jobs.market_validate(spark, data(**CATALOGUE, deliveries=[delivery(1)], market_rows=market_file(1, *SOUND_CELLS)), out)
+    repaired = data(**CATALOGUE, deliveries=[delivery(1)], market_rows=market_file(1, *SOUND_CELLS))
+    jobs.market_validate(spark, repaired, out)
     assert not (out / "validation" / "file=issues").exists()
     report = read_csv(out / "validation" / "file=report")
     assert list(report[0]) == ["delivery_id", *REPORT_FIELDS]
