@@ -78,7 +78,9 @@ class Search:
         The pattern's group is offered twice, first only behind a digit. That leaves the match as it
         is, and the first copy captures something exactly if the number was cut.
         """
-        group = next(found for found in _ESCAPE_CLASS_OR_GROUP.finditer(self.pattern) if found["group"])
+        group = next((found for found in _ESCAPE_CLASS_OR_GROUP.finditer(self.pattern) if found["group"]), None)
+        if group is None:
+            raise ValueError(f"The pattern {self.pattern!r} has no group that captures a number.")
         before, after = self.pattern[: group.start()], self.pattern[group.end() :]
         probing = rf"{before}(?:(?<=[0-9]\.?){group[0]}|{group[0]}){after}"
         return f"({self._group(probing, 1)} IS NOT NULL)"

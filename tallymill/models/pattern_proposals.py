@@ -2,7 +2,7 @@
 
 The text that today's patterns match shows which pairs of words belong to one indicator alone. An
 unclaimed wording is given to the indicator whose pairs it holds, and the stretch from those pairs
-to the nearest percentage becomes the proposal. Proposals are for a person to review.
+to the nearest percentage becomes the proposal. A person decides which ones to adopt.
 """
 
 from __future__ import annotations

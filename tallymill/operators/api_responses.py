@@ -6,14 +6,7 @@ from pyspark.sql import DataFrame
 
 from tallymill.functions import json_values
 from tallymill.functions.expressions import is_in, named, share_pct
-from tallymill.operators.api_records import (
-    ANSWERED,
-    COLLECTIONS,
-    RESPONSE_ORDER,
-    distinct_responses,
-    elements,
-    envelopes,
-)
+from tallymill.operators.api_records import ANSWERED, COLLECTIONS, RESPONSE_ORDER, envelopes
 
 STATUS_CLASS = """CASE WHEN status_code IS NULL THEN 'error' WHEN status_code = 200 THEN 'ok'
     WHEN status_code = 401 THEN 'unauthorized' WHEN status_code = 403 THEN 'forbidden'
@@ -56,18 +49,23 @@ def endpoint_answers(responses: DataFrame) -> DataFrame:
 
 def crawl_totals(responses: DataFrame) -> DataFrame:
     """Per crawl and collection: the announced total against the distinct records it fetched."""
-    pages = distinct_responses(responses.where(is_in("endpoint", COLLECTIONS)))
-    once_per_response = "coalesce(item_no, 1) = 1"
+    crawl = ["account_id", "crawl_id", "endpoint"]
+    ids = f"transform(array_compact(items), item -> {json_values.integer('item.id')})"
+    # Copies are dropped once a body has shrunk to its ids, so no body is shuffled.
     return (
-        elements(pages, "struct<id variant>")
-        .groupBy("account_id", "crawl_id", "endpoint")
+        envelopes(responses.where(is_in("endpoint", COLLECTIONS)), "struct<id variant>")
+        .select(*crawl, "response_id", "requested_at", "total", *named(ids=ids))
+        .distinct()
+        .selectExpr("*", "ids IS NULL AS is_unusable")
+        .selectExpr("*", "posexplode_outer(ids) AS (position, id)")
+        .groupBy(*crawl)
         .agg(
             *named(
-                n_responses=f"count_if({once_per_response})",
-                n_unusable="count_if(NOT is_usable)",
+                n_responses="count_if(coalesce(position, 0) = 0)",
+                n_unusable="count_if(is_unusable)",
                 total=f"max_by(total, if(total IS NULL, NULL, {RESPONSE_ORDER}))",
-                n_items="count(item)",
-                n_ids=f"count(DISTINCT {json_values.integer('item.id')})",
+                n_items="count(position)",
+                n_ids="count(DISTINCT id)",
             )
         )
         .select("*", *named(n_missing="total - n_ids"))

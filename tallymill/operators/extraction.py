@@ -156,8 +156,8 @@ def coverage(reports: DataFrame, extracted: DataFrame, markets: Sequence[Market]
 
 
 def totals(extracted: DataFrame) -> DataFrame:
-    """Per delivery: how many cells were filled, marked as not reported, or left unexplained."""
-    return extracted.groupBy("delivery_id").agg(
+    """Per delivery, and under a null id for all: the cells filled, marked as not reported, or unexplained."""
+    return extracted.rollup("delivery_id").agg(
         *named(
             n_rows="count(*)",
             n_filled="count(value_pct)",

@@ -26,6 +26,8 @@ GUTTER_WIDTH = 30
 # How far from its usual place a border is looked for.
 MAX_BORDER_SHIFT = 120
 
+_WORDS_PER_RUN = 4096
+
 
 def page_columns(words: DataFrame) -> DataFrame:
     """One row per page with words: `n_words_<k>` and the normalised `column_<k>` for each column.
@@ -131,4 +133,9 @@ def calibrated_borders(words: DataFrame) -> DataFrame:
 
 
 def _distinct_words(words: DataFrame) -> DataFrame:
-    return words.select("page_id", "seq", "source_code", "x0").distinct()
+    """`source_code` and `x0` of each word once. A run of words crosses the shuffle as one row."""
+    return (
+        words.groupBy("source_code", "page_id", *named(run_no=f"seq DIV {_WORDS_PER_RUN}"))
+        .agg(*named(starts="collect_set(struct(seq, x0)).x0"))
+        .selectExpr("source_code", "explode(starts) AS x0")
+    )

@@ -54,7 +54,7 @@ class Loader:
     @property
     def next_run_no(self) -> int:
         """The number that the ledger will give the next load that finds something to do."""
-        return self.store.counter(_LAST_RUN) + 1
+        return self.store.counters.get(_LAST_RUN, 0) + 1
 
     def seed(self) -> None:
         """Copy the exports that the store does not have yet. The first load does this by itself."""
@@ -138,7 +138,7 @@ class Loader:
                     transaction.append(keep_counts_in, judged)
 
             side_by_side(spark, write_tables, write_records)
-            transaction.record(_LAST_RUN, max(run_no, store.counter(_LAST_RUN)))
+            transaction.counters[_LAST_RUN] = max(run_no, self.next_run_no)
 
     def _with_outcome(self, gated: DataFrame, create_sources: bool) -> DataFrame:
         files = gated.drop("file_columns").select("*", *named(target=_TARGET))

@@ -7,7 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from tallymill.functions.expressions import constant_table, named, quoted, share_pct
+from tallymill.functions.expressions import named, quoted, share_pct
 
 QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
@@ -22,53 +22,12 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per text, int or double column: fill rate, exact distinct count and the top value's count.
+    """Per column: fill rate, exact distinct count, the top value's count, and for text its lengths.
 
-    Every column is scanned on its own and its values are counted map-side, so one shuffle of the
-    distinct values serves them all.
+    Each column is scanned on its own, which in Parquet costs no more than one scan of them all, and
+    its values are counted map-side.
     """
-    is_text = {name: data_type == "string" for name, data_type in rows.select(*columns).dtypes}
-    values = (
-        rows.select(
-            *named(
-                column_name=quoted(name),
-                text=f"CAST({name if is_text[name] else 'NULL'} AS string)",
-                number=f"CAST({'NULL' if is_text[name] else name} AS double)",
-            )
-        )
-        for name in columns
-    )
-    filled = "FILTER (WHERE text IS NOT NULL OR number IS NOT NULL)"
-    counts = {
-        "n_rows": "sum(count)",
-        "n_filled": f"sum(count) {filled}",
-        "n_distinct": f"count(*) {filled}",
-        "top_count": f"max(count) {filled}",
-        "empty_texts": "sum(count) FILTER (WHERE text = '')",
-    }
-    measured = (
-        reduce(DataFrame.union, values)
-        .groupBy("column_name", "text", "number")
-        .count()
-        .groupBy("column_name")
-        .agg(*named(**counts, max_length="max(length(text))"))
-    )
-    listed = ({"column_name": name, "is_text": text} for name, text in is_text.items())
-    return (
-        constant_table(rows.sparkSession, listed, "column_name string, is_text boolean")
-        .join(measured, "column_name", "left")
-        .fillna(0, list(counts))
-        .select(
-            "column_name",
-            "n_rows",
-            "n_filled",
-            *named(filled_pct=share_pct("n_filled", "n_rows")),
-            "n_distinct",
-            "top_count",
-            *named(n_empty="if(is_text, empty_texts, NULL)"),
-            "max_length",
-        )
-    )
+    return reduce(DataFrame.union, (_profile_of(rows, name, kind) for name, kind in rows.select(*columns).dtypes))
 
 
 def deviation_quantiles(market_rows: DataFrame) -> DataFrame:
@@ -85,3 +44,22 @@ def deviation_quantiles(market_rows: DataFrame) -> DataFrame:
         )
         .select("indicator_code", "n", *named(**{name: f"estimates[{i}]" for i, name in enumerate(QUANTILES)}))
     )
+
+
+def _profile_of(rows: DataFrame, column: str, data_type: str) -> DataFrame:
+    def n_rows_where(condition: str) -> str:
+        return f"coalesce(sum(count) FILTER (WHERE {condition}), 0)"
+
+    n_rows, n_filled = n_rows_where("true"), n_rows_where("value IS NOT NULL")
+    is_text = data_type == "string"
+    figures = named(
+        column_name=quoted(column),
+        n_rows=n_rows,
+        n_filled=n_filled,
+        filled_pct=share_pct(n_filled, n_rows),
+        n_distinct="count(value)",
+        top_count="coalesce(max(count) FILTER (WHERE value IS NOT NULL), 0)",
+        n_empty=n_rows_where("value = ''") if is_text else "CAST(NULL AS bigint)",
+        max_length="max(length(value))" if is_text else "CAST(NULL AS int)",
+    )
+    return rows.groupBy(*named(value=f"`{column}`")).count().agg(*figures)

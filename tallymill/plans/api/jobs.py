@@ -36,17 +36,19 @@ __all__ = [
 def api_collection_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Profile each account's collections: totals, status, source and stage distributions, fill rates.
 
-    Writes the `collection_profile`, the `collection_totals` with what each collection announces and
-    how many responses were skipped, the `field_listing` and the `client_names`.
+    Writes the `profile_report` with the total that each collection announces, the `response_counts`
+    with what had to be skipped, the `field_listing` and the `client_names`.
     """
     outputs, responses = Outputs(spark, output_dir), Tables(spark, data_dir).responses()
-    profile, *_ = side_by_side(
+    profile, counts, *_ = side_by_side(
         spark,
-        lambda: outputs.write_table("collection_profile", api_collections.collection_profile(responses)),
-        lambda: outputs.write_csv("collection_totals", api_responses.response_totals(responses)),
+        lambda: materialize(api_collections.collection_profile(responses), "collection-profile"),
+        lambda: outputs.write_table("response_counts", api_responses.response_totals(responses)),
         lambda: outputs.write_csv("field_listing", api_fields.field_profile(responses)),
         lambda: outputs.write_csv("client_names", recruiting.client_names(responses)),
     )
+    collection = ["account_id", "endpoint"]
+    outputs.write_csv("profile_report", profile.join(counts.select(*collection, "announced_total"), collection))
     return profile.drop("endpoint")
 
 

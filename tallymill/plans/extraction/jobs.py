@@ -31,7 +31,7 @@ def market_extract(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Turn report pages into the long market-by-indicator table.
 
     Writes the table as `extracted_rows`, one sorted CSV per delivery under `market_files`, the
-    pages that name no market as `unknown_pages`, and the counts per delivery as `extraction_totals`.
+    pages that name no market as `unknown_pages`, and the cell counts as `extraction_totals`.
     """
     tables, outputs = Tables(spark, data_dir), Outputs(spark, output_dir)
     unknown = extraction.unknown_market_pages(tables.read("report_pages"), tables.markets)

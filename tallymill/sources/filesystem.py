@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
@@ -20,10 +20,9 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
-def file_size(spark: SparkSession, location: str) -> int:
-    """The length of one file in bytes."""
-    filesystem, path = hadoop_path(spark, location)
-    return filesystem.getFileStatus(path).getLen()
+def scanned_bytes(table: DataFrame) -> int:
+    """The size of the files behind a table, from the listing that Spark has already made."""
+    return int(str(table._jdf.queryExecution().analyzed().stats().sizeInBytes()))
 
 
 def count_matches(spark: SparkSession, pattern: str) -> int:

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +23,9 @@ from pyspark.sql.types import StructType
 from tallymill.functions.expressions import constant_table
 from tallymill.sources import filesystem
 
-# A table with more parts than this is rewritten as one, which keeps reading it cheap.
-MAX_PARTS = 32
+# This many writes of one generation are merged into one of the next. A stream can then run for
+# good: a table stays at a few dozen folders, and a row is rewritten only a handful of times.
+PARTS_PER_MERGE = 8
 
 
 @dataclass(frozen=True)
@@ -36,126 +38,113 @@ class StoreTable:
     numbered: bool = False
 
 
-@dataclass
-class _Contents:
-    """What one published version consists of.
+class Part(NamedTuple):
+    """One write: the folder of its `rows`, and that of the keys it `replaces` in earlier parts."""
 
-    `parts` lists per table, oldest first, the folders of each write's `rows` and of the keys it
-    `replaces`; either may be absent. `counters` hold the highest ids and the jobs' progress.
-    """
-
-    parts: dict[str, list[dict[str, str | None]]] = field(default_factory=dict)
-    counters: dict[str, int] = field(default_factory=dict)
+    rows: str | None
+    replaces: str | None
+    generation: int = 0
 
 
-class Store:
-    """The newest published version of the tables under `folder`."""
+class Snapshot:
+    """The tables of a store at one moment: each a list of `parts`, oldest first."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, parts: dict[str, list[Part]], counters: dict[str, int]):
         self.spark = spark
-        self.folder = str(folder).rstrip("/")
-        self.version = filesystem.count_matches(spark, f"{self.folder}/versions/*.json")
-        self._contents = _Contents()
-        if self.version:
-            published = filesystem.read_text(spark, self._version_file(self.version))
-            self._contents = _Contents(**json.loads(published))
+        self.folder = folder
+        self.parts = parts
+        self.counters = counters
 
     def has(self, table: StoreTable) -> bool:
         """Whether `table` was ever written."""
-        return table.name in self._contents.parts
-
-    def counter(self, name: str, default: int = 0) -> int:
-        """A number that an earlier transaction recorded."""
-        return self._contents.counters.get(name, default)
+        return table.name in self.parts
 
     def read(self, table: StoreTable) -> DataFrame:
-        """The table's rows. Later transactions do not change what the returned frame reads."""
-        return self._live_rows(table, self._contents.parts.get(table.name, []))
+        """The table's rows. Later writes do not change what the returned frame reads."""
+        return self._live_rows(table, self.parts.get(table.name, []))
+
+    def _live_rows(self, table: StoreTable, parts: Sequence[Part]) -> DataFrame:
+        """The rows of `parts` whose key no later one replaces."""
+        rows = {number: part.rows for number, part in enumerate(parts) if part.rows}
+        keys = {number: part.replaces for number, part in enumerate(parts) if part.replaces}
+        older = {number: rows.pop(number) for number in list(rows) if number < max(keys, default=0)}
+        live = self._scan_parts(table, rows)
+        if older:
+            same_key = " AND ".join(f"older.{column} = later.{column}" for column in table.key)
+            replaced = F.expr(f"{same_key} AND older.part_no < later.part_no")
+            later = self._scan_parts(table, keys).alias("later")
+            live = live.union(self._scan_parts(table, older).alias("older").join(later, replaced, "left_anti"))
+        return live.drop("part_no")
+
+    def _scan_parts(self, table: StoreTable, folders: dict[int, str]) -> DataFrame:
+        if not folders:
+            return constant_table(self.spark, [], f"{table.schema}, part_no int")
+        scans = (self._scan(folder, table.schema).selectExpr("*", f"{n} AS part_no") for n, folder in folders.items())
+        return reduce(DataFrame.union, scans)
+
+    def _scan(self, folder: str, schema: StructType | str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/{folder}")
+
+
+class Store(Snapshot):
+    """The newest published `version` of the tables under `folder`; 0 if there is none yet."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, str(folder).rstrip("/"), parts={}, counters={})
+        self.version = filesystem.count_matches(spark, f"{self.folder}/versions/*.json")
+        if self.version:
+            published = json.loads(filesystem.read_text(spark, self._version_file(self.version)))
+            self.parts = {name: [Part(*part) for part in parts] for name, parts in published["parts"].items()}
+            self.counters = published["counters"]
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Publish all writes of the block when it ends, or none of them if it fails."""
-        contents = deepcopy(self._contents)
-        yield Transaction(self, contents)
-        filesystem.publish_text(self.spark, self._version_file(self.version + 1), json.dumps(asdict(contents)))
-        self.version += 1
-        self._contents = contents
+        draft = Transaction(self.spark, self.folder, deepcopy(self.parts), dict(self.counters))
+        yield draft
+        contents = json.dumps({"parts": draft.parts, "counters": draft.counters})
+        filesystem.publish_text(self.spark, self._version_file(self.version + 1), contents)
+        self.version, self.parts, self.counters = self.version + 1, draft.parts, draft.counters
 
     def _version_file(self, version: int) -> str:
         return f"{self.folder}/versions/{version:010d}.json"
 
-    def _scan(self, folder: str, schema: StructType | str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{folder}")
-
-    def _live_rows(self, table: StoreTable, parts: list[dict]) -> DataFrame:
-        """The rows of `parts` whose key no later part replaces."""
-        if not parts:
-            return constant_table(self.spark, [], table.schema)
-
-        def scan(role: str, part_numbers: Iterable[int]) -> list[DataFrame]:
-            return [
-                self._scan(parts[number][role], table.schema).selectExpr("*", f"{number} AS part_no")
-                for number in part_numbers
-                if parts[number][role]
-            ]
-
-        # Rows written since the last replacement need no join.
-        settled_from = max((number for number, part in enumerate(parts) if part["replaces"]), default=0)
-        live = scan("rows", range(settled_from, len(parts)))
-        if settled_from:
-            older = reduce(DataFrame.union, scan("rows", range(settled_from))).alias("older")
-            replaced = reduce(DataFrame.union, scan("replaces", range(len(parts)))).alias("later")
-            same_key = " AND ".join(f"older.{column} = later.{column}" for column in table.key)
-            live.append(older.join(replaced, F.expr(f"{same_key} AND older.part_no < later.part_no"), "left_anti"))
-        return reduce(DataFrame.union, live).drop("part_no")
-
 
-class Transaction:
-    """Unpublished writes to a store. Different tables may be written side by side.
+class Transaction(Snapshot):
+    """A store's next version in the making. Different tables may be written side by side.
 
-    Adding rows keeps only the table's own columns and returns the rows as written.
+    Adding rows keeps only the table's own columns and returns the rows as written. The `counters`,
+    such as a stream's last batch, are published in step with the tables.
     """
 
-    def __init__(self, store: Store, contents: _Contents) -> None:
-        self._store = store
-        self._contents = contents
-
-    def read(self, table: StoreTable) -> DataFrame:
-        """The table's rows as they will be once this transaction is published."""
-        return self._store._live_rows(table, self._contents.parts.get(table.name, []))
-
     def append(self, table: StoreTable, rows: DataFrame) -> DataFrame:
         """Add `rows`."""
         folder = self._write_rows(table, rows)
-        self._add_part(table, rows=folder, replaces=None)
-        return self._store._scan(folder, table.schema)
+        self._add_part(table, Part(rows=folder, replaces=None))
+        return self._scan(folder, table.schema)
 
     def upsert(self, table: StoreTable, rows: DataFrame) -> DataFrame:
         """Add `rows` in place of the stored rows that have one of their keys."""
         folder = self._write_rows(table, rows)
-        self._add_part(table, rows=folder, replaces=folder)
-        return self._store._scan(folder, table.schema)
+        self._add_part(table, Part(rows=folder, replaces=folder))
+        return self._scan(folder, table.schema)
 
     def delete(self, table: StoreTable, keys: DataFrame) -> DataFrame:
         """Drop the stored rows of `keys`, and return `keys` as written, with any further columns."""
         folder = self._write(table, keys)
-        self._add_part(table, rows=None, replaces=folder)
-        return self._store._scan(folder, keys.schema)
-
-    def compact(self, table: StoreTable) -> None:
-        """Rewrite the table as a single part without the rows that were replaced."""
-        self._contents.parts[table.name] = [{"rows": self._write(table, self.read(table)), "replaces": None}]
-
-    def record(self, counter: str, value: int) -> None:
-        """Keep a number, such as the last batch handled, in step with the tables."""
-        self._contents.counters[counter] = value
-
-    def _add_part(self, table: StoreTable, rows: str | None, replaces: str | None) -> None:
-        parts = self._contents.parts.setdefault(table.name, [])
-        if parts or rows:
-            parts.append({"rows": rows, "replaces": replaces if parts else None})
-        if len(parts) > MAX_PARTS:
-            self.compact(table)
+        self._add_part(table, Part(rows=None, replaces=folder))
+        return self._scan(folder, keys.schema)
+
+    def _add_part(self, table: StoreTable, part: Part) -> None:
+        parts = [*self.parts.get(table.name, []), part]
+        peers = [peer for peer in parts if peer.generation == part.generation]
+        if len(peers) < PARTS_PER_MERGE:
+            self.parts[table.name] = parts
+            return
+        self.parts[table.name] = earlier = parts[: -len(peers)]
+        keys = {number: peer.replaces for number, peer in enumerate(peers) if peer.replaces and earlier}
+        replaces = self._write(table, self._scan_parts(table, keys).select(*table.key).distinct()) if keys else None
+        self._add_part(table, Part(self._write(table, self._live_rows(table, peers)), replaces, part.generation + 1))
 
     def _write_rows(self, table: StoreTable, rows: DataFrame) -> str:
         columns = [f"CAST({c.name} AS {c.dataType.simpleString()})" for c in StructType.fromDDL(table.schema)]
@@ -164,15 +153,15 @@ class Transaction:
 
         # Each task numbers its rows in a range of its own: unique without a shuffle, with gaps.
         counter = f"{table.name}.highest_id"
-        highest = self._contents.counters.get(counter, 0)
+        highest = self.counters.get(counter, 0)
         fresh_id = f"{highest + 1}L + monotonically_increasing_id()"
         rows = rows.withColumn("id", F.expr(f"coalesce(id, {fresh_id})" if "id" in rows.columns else fresh_id))
         written = Observation()
         folder = self._write(table, rows.selectExpr(*columns).observe(written, F.expr("max(id) AS id")))
-        self.record(counter, max(highest, written.get["id"] or 0))
+        self.counters[counter] = max(highest, written.get["id"] or 0)
         return folder
 
     def _write(self, table: StoreTable, rows: DataFrame) -> str:
-        folder = f"{table.name}/{self._store.version + 1}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self._store.folder}/{folder}")
+        folder = f"{table.name}/{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.folder}/{folder}")
         return folder

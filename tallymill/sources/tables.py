@@ -15,6 +15,8 @@ from tallymill.sources.schemas import SCHEMAS
 
 # Spark does not cut files into smaller pieces than this by default.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+# Only tables below 64 MB are ever spread, so a hot key cannot make a large task of one.
+_MAX_SPREAD_CORES = 32
 
 
 class Tables:
@@ -48,12 +50,9 @@ class Tables:
         and is returned as it is, without a shuffle.
         """
         table = self.read(name)
-        cores = self.spark.sparkContext.defaultParallelism
-        files = table.inputFiles()
-        if 2 * len(files) >= cores:
-            return table
-        size = sum(filesystem.file_size(self.spark, file) for file in files)
-        return table if 2 * size >= cores * _SMALLEST_SPLIT_BYTES else table.repartition(cores, *keys)
+        cores = min(self.spark.sparkContext.defaultParallelism, _MAX_SPREAD_CORES)
+        n_splits = filesystem.scanned_bytes(table) / _SMALLEST_SPLIT_BYTES
+        return table.repartition(cores, *keys) if n_splits < cores / 2 else table
 
     def stream(self, name: str, options: Mapping[str, str]) -> DataFrame:
         """The table as a stream of the files that land in it."""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from tallymill.sources.store import Store, StoreTable, Transaction
 from tallymill.workspace import intermediate_scope
 
-LAST_BATCH = "last_batch"
+_LAST_BATCH = "last_batch"
 
 
 @dataclass(frozen=True)
@@ -74,9 +74,9 @@ def once_per_batch(store: Store, write: Callable[[Transaction, DataFrame], None]
     """A batch handler for writes that must not be repeated: the batch number is published with them."""
 
     def handle(batch: DataFrame, batch_no: int) -> None:
-        if batch_no > store.counter(LAST_BATCH, default=-1):
+        if batch_no > store.counters.get(_LAST_BATCH, -1):
             with store.transaction() as transaction:
                 write(transaction, batch)
-                transaction.record(LAST_BATCH, batch_no)
+                transaction.counters[_LAST_BATCH] = batch_no
 
     return handle

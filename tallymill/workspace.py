@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from pathlib import Path
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -32,7 +33,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallymill-"))
+    own_folder = Path(tempfile.mkdtemp(prefix="tallymill-")).as_uri()
+    _discard_at_exit(spark, own_folder)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 
@@ -52,8 +55,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     rows.write.parquet(folder)
     scope = _scoped_tables.get()
     if scope is None:
-        filesystem, path = hadoop_path(spark, folder)
-        filesystem.deleteOnExit(path)
+        _discard_at_exit(spark, folder)
     else:
         scope.append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
@@ -80,3 +82,8 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
             pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions
         ]
         return [action.result() for action in running]
+
+
+def _discard_at_exit(spark: SparkSession, own_folder: str) -> None:
+    filesystem, path = hadoop_path(spark, own_folder)
+    filesystem.deleteOnExit(path)

@@ -42,9 +42,9 @@ def messy_dir(tmp_path_factory):
 @pytest.fixture
 def data(tmp_path):
     """Writes the given tables, and every other one empty, and returns their folder."""
-    return lambda **tables: write_tables(tmp_path / "input", **tables)
+    return lambda **tables: write_tables(tmp_path / "input tables", **tables)
 
 
 @pytest.fixture
 def out(tmp_path):
-    return tmp_path / "output"
+    return tmp_path / "job output"

@@ -1,5 +1,7 @@
 """Every job against an independent DuckDB statement of its result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallymill.cli import JOBS
@@ -23,10 +25,24 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize(("name", "tables"), CASES)
-def test_job_matches_its_statement(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
+def compare(spark, name, data_dir):
+    """Fails unless the job gives its statement's rows, and returns how many those are."""
     expected = run_sql(STATEMENTS[name], data_dir)
     result = JOBS[name](spark, data_dir)
     assert_same(result.select(expected.column_names) if name in PARTIAL_STATEMENTS else result, expected)
-    assert expected.num_rows or tables == "small_dir"
+    return expected.num_rows
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Starts all selected cases ahead of their tests; one small job alone leaves most cores idle."""
+    selected = (item.callspec.params["case"] for item in request.session.items if item.module is request.module)
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compare, spark, case[0], request.getfixturevalue(case[1])) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_job_matches_its_statement(comparisons, case):
+    n_rows = comparisons[case].result()
+    assert n_rows or "messy_dir" not in case, "the messy tables must give every job something to find"

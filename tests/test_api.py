@@ -52,8 +52,10 @@ def test_profile_job_writes_totals_fields_and_names(spark, data, out):
         response(3, "/clients", status_code=500),
     ]
     jobs.api_collection_profile(spark, data(api_responses=landed * 2), out)
-    (totals,) = read_csv(out / "collection_totals")
-    assert [totals[n] for n in ("n_responses", "n_failed", "n_unreadable", "announced_total")] == ["3", "1", "1", "40"]
+    (line,) = read_csv(out / "profile_report")
+    assert [line[column] for column in ("label", "n", "announced_total")] == ["/clients", "1", "40"]
+    counts = spark.read.parquet(str(out / "response_counts"))
+    assert rows(counts, "n_responses", "n_failed", "n_unreadable") == [(3, 1, 1)]
     assert sorted((f["field_name"], f["json_type"], f["preview"]) for f in read_csv(out / "field_listing")) == [
         ("id", "integer", "1"),
         ("name", "string", "é" * 80),

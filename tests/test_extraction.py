@@ -68,8 +68,8 @@ def test_market_extract_writes_sorted_files_and_a_rerun_replaces_them(spark, dat
         ("NA", "talent_agree", "61.0", ""),
     ]
     assert rows(spark.read.parquet(str(out / "unknown_pages")), "page_id") == [(3,), (4,)]
-    (totals,) = read_csv(out / "extraction_totals")
-    assert [totals[name] for name in ("n_rows", "n_filled", "n_marked", "n_real_nulls")] == ["4", "1", "3", "0"]
+    totals = sorted(tuple(record.values()) for record in read_csv(out / "extraction_totals"))
+    assert totals == [("", "4", "1", "25.0", "3", "0"), ("1", "4", "1", "25.0", "3", "0")]
 
 
 def test_global_extract_publishes_only_sound_deliveries(spark, data, out):

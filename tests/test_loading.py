@@ -1,6 +1,7 @@
 """What the load jobs leave in the store, also when they are stopped, repeated or given late files."""
 
 from decimal import Decimal
+from unittest.mock import Mock
 
 import pytest
 
@@ -130,13 +131,12 @@ def test_report_run_restarts_after_its_last_finished_stage(spark, data, out, mon
         stop_before_inserting(patch, INDICATORS)
         jobs.report_to_store(spark, data(**tables, deliveries=reports[:1], report_pages=pages[:1]), out)
 
-    extractions = []
-    extract = extraction.extract_indicators
-    monkeypatch.setattr(extraction, "extract_indicators", lambda *inputs: extractions.append(1) or extract(*inputs))
+    extract = Mock(wraps=extraction.extract_indicators)
+    monkeypatch.setattr(extraction, "extract_indicators", extract)
     outcomes = jobs.report_to_store(spark, data(**tables, deliveries=reports, report_pages=pages), out)
 
     assert rows(outcomes, "delivery_id", "outcome", "n_stored") == [(1, "superseded", 1), (2, "loaded", 1)]
-    assert len(extractions) == 1
+    assert extract.call_count == 1
     assert [record["value_pct"] for record in read_csv(out / "report_runs" / "2" / "extract")] == ["20.0"]
     assert {line["status"] for line in read_csv(out / "report_runs" / "1" / "validation" / "file=report")} == {"OK"}
 

@@ -44,13 +44,13 @@ def test_a_failed_transaction_changes_no_table(spark, out, frame):
     with pytest.raises(InterruptedError), store.transaction() as transaction:
         transaction.delete(ITEMS, frame(("a", 0)))
         transaction.append(NOTES, frame(("a", 2)))
-        transaction.record("batch", 9)
+        transaction.counters["batch"] = 9
         raise InterruptedError
 
     for view in (store, Store(spark, out)):
         assert rows(view.read(ITEMS)) == [(1, "a", 1)]
         assert not view.has(NOTES)
-        assert view.counter("batch") == 0
+        assert "batch" not in view.counters
 
 
 def test_a_second_writer_is_turned_away(spark, out, frame):
@@ -62,11 +62,18 @@ def test_a_second_writer_is_turned_away(spark, out, frame):
     assert rows(Store(spark, out).read(NOTES)) == [("a", 1)]
 
 
-def test_a_table_of_many_parts_is_rewritten_with_the_same_rows(spark, out, frame, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PARTS", 2)
-    store = Store(spark, out)
-    for pair in [("a", 1), ("b", 2), ("a", 3)]:
+def test_merging_parts_keeps_the_rows_and_spares_old_parts(spark, out, frame, monkeypatch):
+    monkeypatch.setattr(store_module, "PARTS_PER_MERGE", 2)
+    store, expected, generations = Store(spark, out), [], []
+    writes = ["append a", "append b", "upsert a", "append c", "delete b", "delete d", "append b", "upsert c"]
+    for amount, write in enumerate(writes):
+        operation, owner = write.split()
         with store.transaction() as transaction:
-            transaction.upsert(ITEMS, frame(pair))
-    assert rows(store.read(ITEMS)) == [(2, "b", 2), (3, "a", 3)]
-    assert len({file.rsplit("/", 1)[0] for file in store.read(ITEMS).inputFiles()}) == 1
+            getattr(transaction, operation)(NOTES, frame((owner, amount)))
+        if operation != "append":
+            expected = [row for row in expected if row[0] != owner]
+        if operation != "delete":
+            expected.append((owner, amount))
+        assert rows(store.read(NOTES)) == sorted(expected)
+        generations.append([part.generation for part in store.parts[NOTES.name]])
+    assert generations == [[0], [1], [1, 0], [2], [2, 0], [2, 1], [2, 1, 0], [3]]
