@@ -40,25 +40,12 @@ def propose_patterns(sentences: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     counted = materialize(with_claims(sentences, rules).groupBy("sentence", "is_claimed").count(), "sentences")
     unclaimed = (
         counted.where("NOT is_claimed")
-        .groupBy(*named(wording=wording("sentence")))
-        .agg(*named(n_sentences="sum(count)", example="min(sentence)"))
-    )
-    subject = unclaimed.columns
-    assigned = (
-        _word_pairs(unclaimed)
-        .join(_telling_pairs(counted.where("is_claimed"), rules), "pair")
-        .groupBy(*subject, "indicator_code")
-        .agg(*named(votes="count(*)", first_word="min(position)", last_word="max(position) + 1"))
-        .groupBy(*subject)
-        .agg(
-            *named(
-                best="max(struct(votes, indicator_code, first_word, last_word))",
-                confidence="max(votes) / sum(votes)",
-            )
-        )
-        .where("confidence > 0.5")
-        .select(*subject, "confidence", "best.*")
+        .select("*", *named(wording=wording("sentence")))
+        .groupBy("wording")
+        .agg(*named(wording_id="md5(wording)", n_sentences="sum(count)", example="min(sentence)"))
     )
+    votes = _votes(unclaimed, _telling_pairs(counted.where("is_claimed"), rules))
+    assigned = unclaimed.join(votes.where("confidence > 0.5"), "wording_id")
     example_value = f"try_cast(regexp_extract(example_sentence, '{IGNORE_CASE}' || pattern, 1) AS double)"
     return (
         _with_pattern(assigned)
@@ -76,6 +63,20 @@ def propose_patterns(sentences: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     )
 
 
+def _votes(unclaimed: DataFrame, telling_pairs: DataFrame) -> DataFrame:
+    """Per `wording_id`: the indicator with the most telling pairs in it, and the words that these span."""
+    best = "max(struct(votes, indicator_code, first_word, last_word))"
+    return (
+        _word_pairs(unclaimed, "wording_id")
+        .join(telling_pairs, "pair")
+        .groupBy("wording_id", "indicator_code")
+        .agg(*named(votes="count(*)", first_word="min(position)", last_word="max(position) + 1"))
+        .groupBy("wording_id")
+        .agg(*named(best=best, confidence="max(votes) / sum(votes)"))
+        .select("wording_id", "confidence", "best.*")
+    )
+
+
 def _telling_pairs(claimed: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """`pair` and `indicator_code`, learned from the matched text only: the rest may be page furniture."""
 
@@ -86,7 +87,7 @@ def _telling_pairs(claimed: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     matches = first_findings(as_pages, rules, matched_text, "string", keep=["count"]).where("found IS NOT NULL")
     phrasings = matches.groupBy("indicator_code", *named(wording=wording("found"))).agg(*named(count="sum(count)"))
     return (
-        _word_pairs(phrasings)
+        _word_pairs(phrasings, "indicator_code", "count")
         .groupBy("pair", "indicator_code")
         .agg(*named(n="sum(count)"))
         .groupBy("pair")
@@ -96,13 +97,13 @@ def _telling_pairs(claimed: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     )
 
 
-def _word_pairs(wordings: DataFrame) -> DataFrame:
+def _word_pairs(wordings: DataFrame, *keep: str) -> DataFrame:
     """One row per `pair` of adjacent words of each `wording`, with the `position` of the first."""
     word = f"nullif(regexp_replace(token, {quoted(_OUTER_PUNCTUATION)}, ''), '')"
     pairs = "transform(words, (word, i) -> word || ' ' || get(words, i + 1))"
     return (
         wordings.select("*", *named(words=f"transform(split(wording, ' '), token -> {word})"))
-        .selectExpr(*wordings.columns, f"posexplode({pairs}) AS (position, pair)")
+        .selectExpr(*keep, f"posexplode({pairs}) AS (position, pair)")
         .where("pair IS NOT NULL")
     )
 

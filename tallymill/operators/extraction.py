@@ -15,7 +15,7 @@ from tallymill.functions.expressions import constant_rows, is_in, named, share_p
 from tallymill.functions.patterns import Search, searchable
 from tallymill.functions.percentages import MARKED, NOT_REPORTED, REAL_NULL
 from tallymill.functions.text import normalized
-from tallymill.operators.layout import COLUMN_NUMBERS, COLUMN_TEXTS, page_columns
+from tallymill.operators.layout import COLUMN_NUMBERS, COLUMN_TEXTS, with_columns
 from tallymill.sources.catalogue import Market, Rule, as_constant
 from tallymill.sources.schemas import MARKET_COLUMNS
 
@@ -177,9 +177,8 @@ def extract_header() -> str:
 
 def _with_texts(pages: DataFrame, words: DataFrame) -> DataFrame:
     """Pages with every text that an attempt may name. A page without words has null columns."""
-    # Both sides hold whole texts, and merging them keeps the searches spread like the words.
     return (
-        pages.join(page_columns(words).hint("merge"), "page_id", "left")
+        with_columns(pages, words)
         .select("*", *named(whole_page=normalized("page_text")))
         .select("*", *named(**searchable("whole_page", *COLUMN_TEXTS)))
     )

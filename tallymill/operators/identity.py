@@ -32,7 +32,7 @@ def people(contacts: DataFrame) -> DataFrame:
     values = contacts.selectExpr("account_id", "id", "stack(2, 1, email, 2, phone) AS (channel, value)")
     values = values.where("value != ''")
     first_holders = values.groupBy(*shared).agg(*named(low="min(id)", n="count(*)")).where("n > 1")
-    links = join_summary(values, first_holders, shared, "inner").where("id > low")
+    links = join_summary(values, first_holders.hint("merge"), shared, "inner").where("id > low")
 
     members = connected_components(links.selectExpr("account_id", "id AS high", "low"))
     person = ["account_id", "person_id"]

@@ -34,13 +34,12 @@ def page_columns(words: DataFrame) -> DataFrame:
 
     The set drops words that landed twice before the shuffle; a group is one printed page.
     """
-    placed_word = f"struct(rint(top / {LINE_HEIGHT}) AS line, x0, seq, word)"
+    placed = f"struct(rint(top / {LINE_HEIGHT}) AS line, x0, seq, word)"
     in_reading_order = {
-        f"words_{k}": f"sort_array(collect_set({placed_word}) FILTER (WHERE column_no = {k})).word"
-        for k in COLUMN_NUMBERS
+        f"words_{k}": f"sort_array(collect_set(placed) FILTER (WHERE column_no = {k})).word" for k in COLUMN_NUMBERS
     }
     return (
-        words.select("*", *named(column_no=COLUMN_NO))
+        words.select("page_id", *named(column_no=COLUMN_NO, placed=placed))
         .groupBy("page_id")
         .agg(*named(**in_reading_order))
         .select(
@@ -51,14 +50,17 @@ def page_columns(words: DataFrame) -> DataFrame:
     )
 
 
+def with_columns(pages: DataFrame, words: DataFrame) -> DataFrame:
+    """`pages` with their `page_columns`, which are null for a page without words."""
+    # Words compress so well that Spark would take their texts for small enough to broadcast.
+    return pages.join(page_columns(words).hint("merge"), "page_id", "left")
+
+
 def column_texts(pages: DataFrame, words: DataFrame) -> DataFrame:
     """Three rows per page, with '' and 0 for a column without words."""
     columns = ", ".join(f"{k}, coalesce(n_words_{k}, 0L), coalesce(column_{k}, '')" for k in COLUMN_NUMBERS)
-    return (
-        pages.select("page_id")
-        .join(page_columns(words), "page_id", "left")
-        .selectExpr("page_id", f"stack({len(COLUMN_NUMBERS)}, {columns}) AS (column_no, n_words, column_text)")
-    )
+    one_per_column = f"stack({len(COLUMN_NUMBERS)}, {columns}) AS (column_no, n_words, column_text)"
+    return with_columns(pages, words).selectExpr("page_id", one_per_column)
 
 
 def clean_page_texts(pages: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from tallymill.functions.expressions import constant_table, named, quoted, text_
 from tallymill.functions.patterns import Search, searchable
 from tallymill.functions.text import normalized
 from tallymill.operators.extraction import Attempt, first_findings
-from tallymill.operators.layout import COLUMN_TEXTS, page_columns
+from tallymill.operators.layout import COLUMN_TEXTS, page_columns, with_columns
 from tallymill.sources.catalogue import Rule
 
 _SENTENCE_BREAK = r"(?<=\.) "
@@ -86,9 +86,8 @@ def ambiguous_matches(pages: DataFrame, words: DataFrame, rules: Sequence[Rule])
         # The outer struct ends the cascade at the first match, doubtful or not.
         return search.if_found(f"named_struct('doubt', if({n_signs} > 1 OR {search.number_is_cut}, {details}, NULL))")
 
-    columns = page_columns(words).join(pages.select("page_id"), "page_id")
     found = first_findings(
-        columns.select("*", *named(**searchable(*COLUMN_TEXTS))),
+        with_columns(pages, words).select("*", *named(**searchable(*COLUMN_TEXTS))),
         rules,
         examine,
         "struct<doubt struct<value_pct double, n_percent_signs int, cut_number boolean>>",

@@ -51,8 +51,8 @@ class Tables:
         """
         table = self.read(name)
         cores = min(self.spark.sparkContext.defaultParallelism, _MAX_SPREAD_CORES)
-        n_splits = filesystem.scanned_bytes(table) / _SMALLEST_SPLIT_BYTES
-        return table.repartition(cores, *keys) if n_splits < cores / 2 else table
+        is_small = filesystem.scanned_bytes(table) < _SMALLEST_SPLIT_BYTES * cores / 2
+        return table.repartition(cores, *keys) if is_small and len(table.inputFiles()) < cores / 2 else table
 
     def stream(self, name: str, options: Mapping[str, str]) -> DataFrame:
         """The table as a stream of the files that land in it."""

@@ -142,7 +142,7 @@ def stream_stage_changes(
 
     def revise(transaction: Transaction, batch: DataFrame) -> None:
         added = transaction.append(STAGE_SIGHTINGS, batch.distinct())
-        history = transaction.read(STAGE_SIGHTINGS).join(added, list(APPLICATION), "left_semi")
+        history = transaction.read(STAGE_SIGHTINGS).join(added.select(*APPLICATION).distinct(), list(APPLICATION))
         # More sightings never leave an application with no change, so an upsert revises them all.
         transaction.upsert(STAGE_CHANGES, api_timelines.stage_changes(materialize(history, "sightings")))
 
