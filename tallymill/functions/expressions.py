@@ -34,7 +34,9 @@ def is_in(value: str, allowed: Iterable[str]) -> str:
 
 def constant_rows(records: Iterable[Mapping[str, Any]], fields: str) -> str:
     """A constant array of structs with the DDL `fields`; other keys of the records are ignored."""
-    return f"from_json({quoted(json.dumps(list(records)))}, {quoted(f'array<struct<{fields}>>')})"
+    words = set(fields.replace(",", " ").split())
+    trimmed = [{key: value for key, value in record.items() if key in words} for record in records]
+    return f"from_json({quoted(json.dumps(trimmed))}, {quoted(f'array<struct<{fields}>>')})"
 
 
 def constant_table(spark: SparkSession, records: Iterable[Mapping[str, Any]], fields: str) -> DataFrame:

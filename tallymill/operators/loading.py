@@ -11,19 +11,19 @@ gives every handled delivery one of these outcomes, and is what makes a rerun ch
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.expressions import named
-from tallymill.functions.percentages import as_stored
 from tallymill.operators import gates
 from tallymill.operators.deliveries import DELIVERY_ORDER, DELIVERY_ORDER_COLUMNS, last_deliveries
 from tallymill.operators.ordered_groups import OrderedGroups, has_hot_group, previous
 from tallymill.operators.skew import join_summary, narrowed_to
 from tallymill.operators.source_table import changed_sources, source_ids
+from tallymill.operators.store_forms import STORE_FORMS, with_deviation
 from tallymill.sources.store import Store, StoreTable, Transaction
 from tallymill.sources.store_tables import (
     GENERATIONS,
@@ -49,7 +49,7 @@ class Loader:
         self.store = store
         self._exports = {SOURCES: sources}
         if indicators is not None:
-            self._exports[INDICATORS] = _with_deviation(indicators)
+            self._exports[INDICATORS] = with_deviation(indicators)
 
     @property
     def next_run_no(self) -> int:
@@ -76,21 +76,19 @@ class Loader:
     ) -> None:
         """Gate and load market files. Their sources are upserted, unless `create_sources` is off."""
         files = self.pending(files)
-        rows = narrowed_to(rows, files, "delivery_id")
-        self._load(gates.market_gate(files, rows), {INDICATORS: _as_indicators(rows)}, create_sources, run_no)
+        gated = gates.market_gate(files, narrowed_to(rows, files, "delivery_id"))
+        self._load(gated, rows, [INDICATORS], create_sources, run_no)
 
     def load_reports(self, reports: DataFrame, extracted: DataFrame) -> None:
         """Gate and load what was extracted from reports, keeping the gate's counts in the store."""
         gated = gates.report_gate(self.pending(reports), extracted)
-        self._load(gated, {INDICATORS: _as_indicators(extracted)}, create_sources=True, keep_counts_in=REPORT_COUNTS)
+        self._load(gated, extracted, [INDICATORS], create_sources=True, keep_counts_in=REPORT_COUNTS)
 
     def load_global_files(self, files: DataFrame, rows: DataFrame) -> None:
-        """Gate and load global files. The store computes the change itself, from the stored values."""
+        """Gate and load global files, holding back those of unknown sources."""
         files = self.pending(files)
-        rows = narrowed_to(rows, files, "delivery_id")
-        stored = _stored_percentages(rows, "value_pct", "year_prev_pct")
-        with_change = stored.select("*", *named(change_pp=as_stored("value_pct - year_prev_pct")))
-        self._load(gates.global_gate(files, rows), {GLOBALS: with_change}, create_sources=False)
+        gated = gates.global_gate(files, narrowed_to(rows, files, "delivery_id"))
+        self._load(gated, rows, [GLOBALS], create_sources=False)
 
     def load_breakdown_files(self, files: DataFrame, accepted: DataFrame) -> None:
         """Load the accepted lines of generation and sector files; bad lines do not block their file."""
@@ -99,16 +97,13 @@ class Loader:
             .join(accepted.groupBy("delivery_id").count(), "delivery_id", "left")
             .select("*", *named(n_rows="coalesce(count, 0)", reason="CAST(NULL AS string)"))
         )
-        rows = {
-            GENERATIONS: accepted.withColumnRenamed("segment", "generation"),
-            SECTORS: accepted.withColumnRenamed("segment", "sector"),
-        }
-        self._load(gated, rows, create_sources=False)
+        self._load(gated, accepted, [GENERATIONS, SECTORS], create_sources=False)
 
     def _load(
         self,
         gated: DataFrame,
-        rows: Mapping[StoreTable, DataFrame],
+        rows: DataFrame,
+        targets: Sequence[StoreTable],
         create_sources: bool,
         run_no: int | None = None,
         keep_counts_in: StoreTable | None = None,
@@ -128,11 +123,11 @@ class Loader:
                 sources = self._sources()
                 if create_sources:
                     sources = transaction.upsert(SOURCES, changed_sources(sources, loaded))
-                replace = partial(_replace_sources, transaction, loaded, sources)
-                side_by_side(spark, *(partial(replace, *target) for target in rows.items()))
+                replace = partial(_replace_sources, transaction, loaded, sources, rows)
+                side_by_side(spark, *(partial(replace, target) for target in targets))
 
             def write_records() -> None:
-                indicators = store.read(INDICATORS) if INDICATORS in rows else None
+                indicators = store.read(INDICATORS) if INDICATORS in targets else None
                 transaction.upsert(LEDGER, _ledger_entries(judged, indicators, run_no))
                 if keep_counts_in:
                     transaction.append(keep_counts_in, judged)
@@ -172,11 +167,13 @@ def files_in_force(ledger: DataFrame) -> DataFrame:
 
 
 def _replace_sources(
-    transaction: Transaction, loaded: DataFrame, sources: DataFrame, table: StoreTable, rows: DataFrame
+    transaction: Transaction, loaded: DataFrame, sources: DataFrame, rows: DataFrame, target: StoreTable
 ) -> None:
-    newest = last_deliveries(loaded.where(f"target = '{table.name}'"), "source_code")
-    replaced = transaction.delete(table, newest.join(source_ids(sources), "source_code"))
-    transaction.append(table, rows.join(replaced, "delivery_id"))
+    """Delete each loaded source from `target` and insert the rows of its newest file, stamped with its id."""
+    newest = last_deliveries(loaded.where(f"target = '{target.name}'"), "source_code")
+    newest = transaction.delete(target, newest.join(source_ids(sources), "source_code"))
+    new_rows = narrowed_to(rows, newest, "delivery_id").join(newest, "delivery_id")
+    transaction.append(target, STORE_FORMS[target](new_rows))
 
 
 def _ledger_entries(judged: DataFrame, stored: DataFrame | None, run_no: int) -> DataFrame:
@@ -197,16 +194,3 @@ def _ledger_entries(judged: DataFrame, stored: DataFrame | None, run_no: int) ->
             n_inserted="if(outcome = 'loaded', n_rows, 0)",
         ),
     )
-
-
-def _as_indicators(rows: DataFrame) -> DataFrame:
-    stored = _stored_percentages(rows, "value_pct", "global_avg_pct")
-    return _with_deviation(stored).select("*", *named(loaded_at="current_timestamp()"))
-
-
-def _with_deviation(rows: DataFrame) -> DataFrame:
-    return rows.select("*", *named(deviation_pp=as_stored("value_pct - global_avg_pct")))
-
-
-def _stored_percentages(rows: DataFrame, *columns: str) -> DataFrame:
-    return rows.withColumns({column: F.expr(as_stored(column)) for column in columns})

@@ -171,7 +171,7 @@ def market_csv_roundtrip(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def market_loader(tables: Tables, outputs: Outputs) -> Loader:
     """A loader for the job's store, which starts from both exported tables."""
-    return Loader(outputs.store(), tables.read("stored_sources"), tables.spread("stored_indicators", "id"))
+    return Loader(outputs.store(), tables.read("stored_sources"), tables.spread("stored_indicators", "source_id"))
 
 
 def _source_loader(tables: Tables, outputs: Outputs) -> Loader:

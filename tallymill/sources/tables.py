@@ -46,7 +46,7 @@ class Tables:
     def spread(self, name: str, *keys: str) -> DataFrame:
         """The table, dealt out by `keys` if its files are too small to keep half the cores busy.
 
-        Meant for well-compressed text that is costly to process. A large table has splits enough
+        Meant for well-compressed data that is costly to process. A large table has splits enough
         and is returned as it is, without a shuffle.
         """
         table = self.read(name)
@@ -70,7 +70,7 @@ class Tables:
 
     def market_cells(self) -> DataFrame:
         """The market rows, ready to be worked on cell by cell."""
-        return self.spread("market_rows", "delivery_id", "country_code", "indicator_code")
+        return self.spread("market_rows", "delivery_id", "indicator_code")
 
     def responses(self) -> DataFrame:
         """The landed API responses, ready to be parsed."""
