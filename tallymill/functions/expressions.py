@@ -1,4 +1,9 @@
-"""Helpers for writing columns as Spark SQL text."""
+"""Helpers for writing columns as Spark SQL text.
+
+Text keeps long conditions readable, and building a plan from it takes one call into the JVM per
+column instead of a dozen per operator, which matters with hundreds of patterns. Values from tables
+enter it only through `quoted`.
+"""
 
 from __future__ import annotations
 
@@ -21,9 +26,25 @@ def quoted(text: str) -> str:
     return f"'{escaped}'"
 
 
+def array_of(element_type: str, elements: Iterable[str]) -> str:
+    """An array of the SQL `elements`, which has its type even if there are none."""
+    return f"CAST(array({', '.join(elements)}) AS array<{element_type}>)"
+
+
 def text_array(values: Iterable[str]) -> str:
     """A constant array of strings."""
-    return f"CAST(array({', '.join(map(quoted, values))}) AS array<string>)"
+    return array_of("string", map(quoted, values))
+
+
+def struct_of(*columns: str, **expressions: str) -> str:
+    """A struct of `columns` and named `expressions`. Structs compare field by field, so they serve as sort keys."""
+    fields = {column: column for column in columns} | expressions
+    return "named_struct({})".format(", ".join(f"'{name}', {sql}" for name, sql in fields.items()))
+
+
+def first_of(expressions: Iterable[str]) -> str:
+    """The first of the `expressions` that is not null; later ones are not evaluated."""
+    return f"coalesce({', '.join([*expressions, 'NULL'])})"
 
 
 def is_in(value: str, allowed: Iterable[str]) -> str:
@@ -32,11 +53,28 @@ def is_in(value: str, allowed: Iterable[str]) -> str:
     return f"({value} IN ({members}))" if members else "false"
 
 
+def look_up(value: str, results: Mapping[str, str | int], otherwise: str = "NULL") -> str:
+    """The SQL that `results` holds for the string `value`."""
+    cases = " ".join(f"WHEN {quoted(text)} THEN {result}" for text, result in results.items())
+    return f"CASE {value} {cases} ELSE {otherwise} END" if cases else otherwise
+
+
+def evaluated_once(expression: str) -> str:
+    """A costly `expression` for a `select`, shielded from being copied into every later filter on it."""
+    return f"explode(array({expression}))"
+
+
+def share_pct(part: str, whole: str) -> str:
+    """`part` as an unrounded percentage of `whole`; null if the whole is zero."""
+    return f"try_divide(100D * ({part}), {whole})"
+
+
 def constant_rows(records: Iterable[Mapping[str, Any]], fields: str) -> str:
-    """A constant array of structs with the DDL `fields`; other keys of the records are ignored."""
-    words = set(fields.replace(",", " ").split())
-    trimmed = [{key: value for key, value in record.items() if key in words} for record in records]
-    return f"from_json({quoted(json.dumps(trimmed))}, {quoted(f'array<struct<{fields}>>')})"
+    """A constant array of structs with the DDL `fields`; other keys of the records are left out."""
+    declared = set(fields.replace(",", " ").split())
+    trimmed = [{key: value for key, value in record.items() if key in declared} for record in records]
+    array_type = f"array<struct<{fields}>>"
+    return f"from_json({quoted(json.dumps(trimmed))}, {quoted(array_type)})"
 
 
 def constant_table(spark: SparkSession, records: Iterable[Mapping[str, Any]], fields: str) -> DataFrame:
@@ -45,8 +83,3 @@ def constant_table(spark: SparkSession, records: Iterable[Mapping[str, Any]], fi
     table = spark.range(0, 1, 1, 1).selectExpr(f"inline({constant_rows(records, fields)})")
     # The limit tells the optimizer that joins and unions with an empty table can be dropped.
     return table if records else table.limit(0)
-
-
-def share_pct(part: str, whole: str) -> str:
-    """`part` as an unrounded percentage of `whole`; null if the whole is zero."""
-    return f"try_divide(100D * ({part}), {whole})"

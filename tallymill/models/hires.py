@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions import json_values
-from tallymill.functions.expressions import named
+from tallymill.functions.expressions import array_of, named
 from tallymill.operators.api_records import APPLICATIONS, CANDIDATES, VACANCIES, current_records
 from tallymill.operators.skew import join_summary
 from tallymill.workspace import materialize
@@ -101,7 +101,7 @@ def _learn_log_odds(examples: DataFrame) -> str:
 
     terms = [name for name in _FEATURES if name != "source_bucket"]
     terms += [f"int(source_bucket = {bucket})" for bucket in range(_SOURCE_BUCKETS)]
-    features = array_to_vector(F.expr(f"CAST(array({', '.join(terms)}) AS array<double>)"))
+    features = array_to_vector(F.expr(array_of("double", terms)))
     learner = LogisticRegression(weightCol="count", regParam=0.01, tol=1e-4)
     model = learner.fit(examples.select("count", *named(label="double(hired)"), features.alias("features")))
     weights = [model.intercept, *model.coefficients.toArray().tolist()]

@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.expressions import named, text_array
+from tallymill.functions.expressions import array_of, look_up, named, text_array
 from tallymill.sources.catalogue import Rule
 from tallymill.workspace import materialize, side_by_side
 
@@ -25,13 +25,13 @@ _SETTLED_PP = 0.01
 
 def market_profiles(stored: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Per source and country with enough answers, the `profile`: its mean deviation on each rule, or 0."""
-    rule_no = f"array_position({text_array(rule.indicator_code for rule in rules)}, indicator_code)"
-    means = ", ".join(f"avg(hundredths) FILTER (WHERE rule_no = {number + 1}) / 100" for number in range(len(rules)))
+    rule_no = look_up("indicator_code", {rule.indicator_code: number for number, rule in enumerate(rules)})
+    means = (f"avg(hundredths) FILTER (WHERE rule_no = {number}) / 100" for number in range(len(rules)))
     return (
         stored.where("value_pct BETWEEN 0 AND 100 AND global_avg_pct BETWEEN 0 AND 100")
         .select("*", *named(rule_no=rule_no, hundredths="CAST((value_pct - global_avg_pct) * 100 AS int)"))
         .groupBy("source_id", "country_code")
-        .agg(*named(means=f"CAST(array({means}) AS array<double>)"))
+        .agg(*named(means=array_of("double", means)))
         .select(
             "source_id",
             "country_code",

@@ -11,9 +11,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tallymill.functions.expressions import named, quoted
-from tallymill.functions.patterns import IGNORE_CASE, searchable
-from tallymill.operators.extraction import Attempt, first_findings
+from tallymill.functions.expressions import first_of, named, quoted
+from tallymill.functions.patterns import IGNORE_CASE, Search, searchable
+from tallymill.operators.extraction import per_rule
 from tallymill.operators.pattern_audit import with_claims, wording
 from tallymill.sources.catalogue import Rule
 from tallymill.workspace import materialize
@@ -79,12 +79,9 @@ def _votes(unclaimed: DataFrame, telling_pairs: DataFrame) -> DataFrame:
 
 def _telling_pairs(claimed: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """`pair` and `indicator_code`, learned from the matched text only: the rest may be page furniture."""
-
-    def matched_text(attempt: Attempt) -> str | None:
-        return attempt.search.whole_match if attempt.found_in == "page" else None
-
-    as_pages = claimed.withColumnRenamed("sentence", "whole_page").select("*", *named(**searchable("whole_page")))
-    matches = first_findings(as_pages, rules, matched_text, "string", keep=["count"]).where("found IS NOT NULL")
+    texts = (first_of(Search("sentence", pattern).whole_match for pattern in rule.patterns) for rule in rules)
+    prepared = claimed.select("*", *named(**searchable("sentence")))
+    matches = per_rule(prepared, rules, texts, "string", keep=["count"]).where("found IS NOT NULL")
     phrasings = matches.groupBy("indicator_code", *named(wording=wording("found"))).agg(*named(count="sum(count)"))
     return (
         _word_pairs(phrasings, "indicator_code", "count")

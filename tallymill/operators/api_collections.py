@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tallymill.functions import json_values
-from tallymill.functions.expressions import named, quoted, share_pct
+from tallymill.functions.expressions import look_up, named, quoted, share_pct, struct_of
 from tallymill.operators.api_records import APPLICATIONS, CANDIDATES, current_records
+from tallymill.operators.skew import join_summary
 from tallymill.workspace import materialize
 
 SAMPLE_SIZE = 500
@@ -42,48 +43,34 @@ def collection_profile(responses: DataFrame) -> DataFrame:
     for tests in FILL_TESTS.values():
         columns |= tests
 
-    def measures(endpoint: str | None) -> str:
-        entries = [("total", "endpoint", "true")]
-        entries += [(field, field, "true") for field in DISTRIBUTIONS.get(endpoint, ())]
-        entries += [("filled", quoted(field), field) for field in FILL_TESTS.get(endpoint, ())]
-        structs = (f"named_struct('measure', '{m}', 'label', {label}, 'counts', {test})" for m, label, test in entries)
-        return f"array({', '.join(structs)})"
-
-    profiled = " ".join(f"WHEN {quoted(endpoint)} THEN {measures(endpoint)}" for endpoint in DISTRIBUTIONS | FILL_TESTS)
-    n_records = "sum(if(measure = 'total', n, 0)) OVER (PARTITION BY account_id, endpoint)"
-    return (
+    collection = ["account_id", "endpoint"]
+    profiled = {endpoint: _measures(endpoint) for endpoint in DISTRIBUTIONS | FILL_TESTS}
+    counts = materialize(
         current_records(responses, **columns)
-        .selectExpr("account_id", "endpoint", f"inline(CASE endpoint {profiled} ELSE {measures(None)} END)")
-        .groupBy("account_id", "endpoint", "measure", "label")
-        .agg(*named(n="count_if(counts)"))
-        .select("*", *named(pct=share_pct("n", n_records)))
+        .selectExpr(*collection, f"inline({look_up('endpoint', profiled, otherwise=_measures(None))})")
+        .groupBy(*collection, "measure", "label")
+        .agg(*named(n="count_if(counts)")),
+        "collection-counts",
     )
+    totals = counts.where("measure = 'total'").selectExpr(*collection, "n AS n_records")
+    return counts.join(totals, collection).select(*counts.columns, *named(pct=share_pct("n", "n_records")))
 
 
 def sample_bias(responses: DataFrame) -> DataFrame:
     """Per account, the distributions among its first `SAMPLE_SIZE` candidates beside those among all."""
-    fields = DISTRIBUTIONS[CANDIDATES]
-    candidates = materialize(
-        current_records(responses, CANDIDATES, **{field: json_values.string(f"item.{field}") for field in fields}),
-        "candidates",
-    )
-    pairs = ", ".join(f"{quoted(field)}, {field}" for field in fields)
-    labels = f"stack({len(fields)}, {pairs}) AS (field_name, label)"
-    per_field = "OVER (PARTITION BY account_id, field_name)"
-    return (
+    labels = {field: json_values.string(f"item.{field}") for field in DISTRIBUTIONS[CANDIDATES]}
+    candidates = materialize(current_records(responses, CANDIDATES, **labels), "candidates")
+    counts = (
         _first_per_account(candidates, "id")
-        .selectExpr("account_id", "true AS sampled", labels)
-        .union(candidates.selectExpr("account_id", "false", labels))
+        .selectExpr("*", "true AS sampled")
+        .union(candidates.selectExpr("*", "false"))
+        .unpivot(["account_id", "sampled"], list(labels), "field_name", "label")
         .groupBy("account_id", "field_name", "label")
         .agg(*named(n_sample="count_if(sampled)", n_all="count_if(NOT sampled)"))
-        .select(
-            "*",
-            *named(
-                sample_pct=share_pct("n_sample", f"sum(n_sample) {per_field}"),
-                all_pct=share_pct("n_all", f"sum(n_all) {per_field}"),
-            ),
-        )
     )
+    sizes = candidates.groupBy("account_id").agg(*named(size="count(*)"))
+    shares = named(sample_pct=share_pct("n_sample", f"least(size, {SAMPLE_SIZE})"), all_pct=share_pct("n_all", "size"))
+    return join_summary(counts, sizes, ["account_id"]).select(*counts.columns, *shares)
 
 
 def candidate_fill_flags(responses: DataFrame) -> DataFrame:
@@ -98,17 +85,25 @@ def random_sample(records: DataFrame, seed: int = 0) -> DataFrame:
 
 def fill_rates(sample: DataFrame, candidates: DataFrame) -> DataFrame:
     """Per account and profiled field, the filled share of its `sample` of `candidate_fill_flags`."""
-    fields = FILL_TESTS[CANDIDATES]
-    shares = ", ".join(f"{quoted(field)}, {share_pct(field, 'n_sample')}" for field in fields)
+    shares = {field: share_pct(f"count_if({field})", "count(*)") for field in FILL_TESTS[CANDIDATES]}
     return (
         sample.groupBy("account_id")
-        .agg(*named(n_sample="count(*)", **{field: f"count_if({field})" for field in fields}))
+        .agg(*named(n_sample="count(*)", **shares))
         .join(candidates.groupBy("account_id").agg(*named(n_all="count(*)")), "account_id")
-        .selectExpr("account_id", "n_all", "n_sample", f"stack({len(fields)}, {shares}) AS (field_name, filled_pct)")
+        .unpivot(["account_id", "n_all", "n_sample"], list(shares), "field_name", "filled_pct")
         .select("account_id", "field_name", "n_all", "n_sample", "filled_pct")
     )
 
 
+def _measures(endpoint: str | None) -> str:
+    """Under which measures and labels a record of `endpoint` is listed, and whether it `counts` there."""
+    entries = [("total", "endpoint", "true")]
+    entries += [(field, field, "true") for field in DISTRIBUTIONS.get(endpoint, ())]
+    entries += [("filled", quoted(field), field) for field in FILL_TESTS.get(endpoint, ())]
+    structs = (struct_of(measure=quoted(measure), label=label, counts=test) for measure, label, test in entries)
+    return f"array({', '.join(structs)})"
+
+
 def _first_per_account(records: DataFrame, order: str) -> DataFrame:
     """Spark applies this limit in every map task too, so a huge account never meets in one task."""
     place = f"row_number() OVER (PARTITION BY account_id ORDER BY {order})"

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions import json_values
-from tallymill.functions.expressions import is_in, named
+from tallymill.functions.expressions import is_in, named, struct_of
+from tallymill.sources.schemas import ddl
 
 CANDIDATES = "/candidates"
 VACANCIES = "/vacancies"
@@ -27,7 +28,7 @@ COLLECTIONS = (CANDIDATES, VACANCIES, CLIENTS, APPLICATIONS, PLACEMENTS, NOTES)
 ANSWERED = "status_code = 200"
 RESPONSE_ORDER = "struct(requested_at, response_id)"
 SIGHTING_ORDER_COLUMNS = ("requested_at", "response_id", "item_no")
-SIGHTING_ORDER = f"struct({', '.join(SIGHTING_ORDER_COLUMNS)})"
+SIGHTING_ORDER = struct_of(*SIGHTING_ORDER_COLUMNS)
 
 _MEMBER = re.compile(r"\bitem\.(\w+)")
 
@@ -62,8 +63,8 @@ def record_versions(responses: DataFrame, *endpoints: str, **columns: str) -> Da
     `columns` are SQL over the record's members, written `item.<name>`, each a variant. A response
     that landed twice gives its sightings twice.
     """
-    members = dict.fromkeys(["id", *_MEMBER.findall(" ".join(columns.values()))])
-    item_type = f"struct<{', '.join(f'{member} variant' for member in members)}>"
+    members = ["id", *_MEMBER.findall(" ".join(columns.values()))]
+    item_type = f"struct<{ddl(dict.fromkeys(members, 'variant'))}>"
     wanted = responses.where(f"{ANSWERED} AND {is_in('endpoint', endpoints) if endpoints else 'true'}")
     return (
         elements(wanted, item_type)
@@ -81,7 +82,7 @@ def current_records(responses: DataFrame, *endpoints: str, **columns: str) -> Da
     versions = record_versions(responses, *endpoints, **columns)
     if not columns:
         return versions.select(*key).distinct()
-    last = f"max_by(struct({', '.join(columns)}), {SIGHTING_ORDER})"
+    last = f"max_by({struct_of(*columns)}, {SIGHTING_ORDER})"
     return versions.groupBy(*key).agg(*named(last=last)).select(*key, "last.*")
 
 
@@ -92,7 +93,7 @@ def unpack(responses: DataFrame) -> DataFrame:
         WHEN item.members IS NULL THEN 'item is not an object' END"""
     # The text comes from the body, because a variant would write the float 1.0 as the integer 1.
     texts = "from_json(body, 'items array<string>').items"
-    with_texts = f"zip_with(items, {texts}, (members, text) -> named_struct('members', members, 'text', text))"
+    with_texts = f"zip_with(items, {texts}, (members, text) -> {struct_of('members', 'text')})"
     pages = envelopes(distinct_responses(responses), "map<string, variant>").withColumn("items", F.expr(with_texts))
     return (
         _unfold(pages)

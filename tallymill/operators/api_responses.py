@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tallymill.functions import json_values
-from tallymill.functions.expressions import is_in, named, share_pct
+from tallymill.functions.expressions import is_in, look_up, named, share_pct
 from tallymill.operators.api_records import ANSWERED, COLLECTIONS, RESPONSE_ORDER, envelopes
 
 STATUS_CLASS = """CASE WHEN status_code IS NULL THEN 'error' WHEN status_code = 200 THEN 'ok'
@@ -18,13 +18,12 @@ PREVIEW_LENGTHS = {"ok": 200, "other": 100}
 
 def endpoint_answers(responses: DataFrame) -> DataFrame:
     """Per endpoint and status class: how often it answered so, and the start of its last such body."""
-    lengths = " ".join(f"WHEN '{name}' THEN {length}" for name, length in PREVIEW_LENGTHS.items())
     previews = responses.select(
         "response_id",
         "account_id",
         "endpoint",
         "requested_at",
-        *named(status_class=STATUS_CLASS, preview=f"left(body, CASE {STATUS_CLASS} {lengths} END)"),
+        *named(status_class=STATUS_CLASS, preview=f"left(body, {look_up(STATUS_CLASS, PREVIEW_LENGTHS)})"),
     )
     return (
         previews.distinct()

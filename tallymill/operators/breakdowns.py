@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tallymill.functions import csv_lines
-from tallymill.functions.expressions import is_in, named, quoted
+from tallymill.functions.expressions import evaluated_once, is_in, named, quoted
 from tallymill.functions.percentages import as_stored
 from tallymill.operators.deliveries import last_deliveries
 from tallymill.operators.skew import with_first_line
@@ -78,15 +78,13 @@ def spread(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 def _parse(lines: DataFrame) -> DataFrame:
     """Data lines with their fields, the kind whose `layout` they have, and the first `fault` of those fields."""
-    # Filters stop at a generator, so the line is split once and not again inside each of them.
-    cells = f"explode(array({csv_lines.fields('line_text')}))"
     value_text = "trim(try_element_at(cells, -1))"
     fault = f"""CASE WHEN segment IS NULL OR indicator_code IS NULL THEN 'missing_key'
         WHEN layout = 'generation' AND NOT {is_in("segment", GENERATION_NAMES)} THEN 'unknown_generation'
         WHEN {value_text} NOT RLIKE {quoted(_PERCENTAGE)} THEN 'bad_value' END"""
     return (
         lines.where(_IS_DATA_LINE)
-        .select("*", *named(cells=cells))
+        .select("*", *named(cells=evaluated_once(csv_lines.fields("line_text"))))
         .select("*", *named(layout="CASE array_size(cells) WHEN 5 THEN 'generation' WHEN 4 THEN 'sector' END"))
         .select("*", *named(**_TEXT_FIELDS))
         .select("*", *named(fault=fault))

@@ -9,7 +9,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from tallymill.functions.expressions import constant_table, is_in, named, quoted
+from tallymill.functions.expressions import array_of, constant_table, is_in, named, quoted
 from tallymill.operators.reconciliation import GLOBAL_PREFIX
 from tallymill.sources.catalogue import ColumnRule
 
@@ -133,7 +133,7 @@ def _table_faults(rows: DataFrame, rules: Sequence[ColumnRule]) -> DataFrame:
         names = ", ".join(map(quoted, (rule.table_name, rule.column_name, rule.input_table)))
         totals = ", ".join(f"coalesce(sum({name}), 0)" for name in ("n", *tests))
         results.append(f"struct({names}, {totals}, count_if({' + '.join(tests)} > 0))")
-    per_column = f"CAST(array({', '.join(results)}) AS array<struct<{_COLUMN_FAULT_FIELDS}>>)"
+    per_column = array_of(f"struct<{_COLUMN_FAULT_FIELDS}>", results)
     return (
         rows.groupBy("delivery_id")
         .agg(*named(**counters))

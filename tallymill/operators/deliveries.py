@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tallymill.functions.expressions import named
+from tallymill.functions.expressions import named, struct_of
 
 # Files arrive late, so the id only breaks ties between equal sending times.
 DELIVERY_ORDER_COLUMNS = ("delivered_at", "delivery_id")
-DELIVERY_ORDER = f"struct({', '.join(DELIVERY_ORDER_COLUMNS)})"
+DELIVERY_ORDER = struct_of(*DELIVERY_ORDER_COLUMNS)
 
 
 def last_deliveries(files: DataFrame, *keys: str) -> DataFrame:

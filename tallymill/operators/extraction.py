@@ -1,17 +1,28 @@
 """Reading indicator values off market pages with each rule's ordered patterns.
 
-All rules are applied to a page in one projection. `coalesce` stops at the first pattern that
+All rules are applied to a page in one projection. A rule stops at the first pattern that
 matches, so later patterns and the whole-page fallback cost nothing where an early one succeeds.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tallymill.functions.expressions import constant_rows, is_in, named, share_pct, text_array
+from tallymill.functions.expressions import (
+    array_of,
+    constant_rows,
+    first_of,
+    is_in,
+    look_up,
+    named,
+    quoted,
+    share_pct,
+    struct_of,
+    text_array,
+)
 from tallymill.functions.patterns import Search, searchable
 from tallymill.functions.percentages import MARKED, NOT_REPORTED, REAL_NULL
 from tallymill.functions.text import normalized
@@ -41,26 +52,21 @@ def attempts(rule: Rule) -> Iterator[Attempt]:
             yield Attempt(found_in, pattern_no, Search(text_column, pattern))
 
 
-def first_findings(
+def per_rule(
     pages: DataFrame,
     rules: Sequence[Rule],
-    finding: Callable[[Attempt], str | None],
+    findings: Iterable[str],
     finding_type: str,
     keep: Sequence[str],
     rule_fields: str = "indicator_code string",
 ) -> DataFrame:
-    """One row per page and rule, whose `found` is the rule's first non-null `finding`.
+    """One row per page and rule: the page's `keep` columns, the DDL `rule_fields`, and `found`.
 
-    `finding` gives the SQL for one attempt, or None to skip it. The rows carry the page's `keep`
-    columns and the DDL `rule_fields` of the rule.
+    `findings` holds, for each rule in turn, the SQL over a page that gives its `found`.
     """
-    nothing = f"CAST(NULL AS {finding_type})"
-    cascades = (f"coalesce({', '.join([*filter(None, map(finding, attempts(rule))), nothing])})" for rule in rules)
-    per_rule = f"""zip_with(
-        {as_constant(rules, rule_fields)},
-        CAST(array({", ".join(cascades)}) AS array<{finding_type}>),
-        (rule, found) -> named_struct('rule', rule, 'found', found))"""
-    return pages.selectExpr(*keep, f"inline({per_rule})").select(*keep, "rule.*", "found")
+    found = array_of(finding_type, findings)
+    paired = f"zip_with({as_constant(rules, rule_fields)}, {found}, (rule, found) -> {struct_of('rule', 'found')})"
+    return pages.selectExpr(*keep, f"inline({paired})").select(*keep, "rule.*", "found")
 
 
 def market_pages(pages: DataFrame, markets: Sequence[Market]) -> DataFrame:
@@ -85,10 +91,10 @@ def extract_indicators(
     Every missing value is marked in its note. Where the question was not asked, the value is
     withheld even if a pattern matched, since the sentence then is about something else.
     """
-    found = first_findings(
+    found = per_rule(
         _with_texts(market_pages(pages, markets), words),
         rules,
-        lambda attempt: attempt.search.number,
+        (first_of(attempt.search.number for attempt in attempts(rule)) for rule in rules),
         "double",
         keep=[*keep, "country_name", "country_code", "page_number"],
         rule_fields="""indicator_code string, indicator_label string, respondent_type string,
@@ -103,15 +109,13 @@ def provenance(pages: DataFrame, words: DataFrame, markets: Sequence[Market], ru
     """Per market page and rule with a match: where, by which pattern and from which words."""
 
     def describe(attempt: Attempt) -> str:
-        return attempt.search.if_found(
-            f"""named_struct('found_in', '{attempt.found_in}', 'pattern_no', {attempt.pattern_no},
-                'matched_text', matched, 'value_pct', {attempt.search.number})"""
-        )
+        origin = {"found_in": quoted(attempt.found_in), "pattern_no": str(attempt.pattern_no)}
+        return attempt.search.if_found(struct_of(**origin, matched_text="matched", value_pct=attempt.search.number))
 
-    found = first_findings(
+    found = per_rule(
         _with_texts(market_pages(pages, markets), words),
         rules,
-        describe,
+        (first_of(map(describe, attempts(rule))) for rule in rules),
         "struct<found_in string, pattern_no int, matched_text string, value_pct double>",
         keep=["page_id"],
     )
@@ -193,5 +197,5 @@ def _is_market(markets: Sequence[Market]) -> str:
 
 
 def _code_of_name(markets: Sequence[Market]) -> str:
-    codes = _codes_by_name(markets)
-    return f"map_from_arrays({text_array(codes)}, {text_array(codes.values())})[country_name]"
+    codes = {name: quoted(code) for name, code in _codes_by_name(markets).items()}
+    return look_up("country_name", codes, otherwise="CAST(NULL AS string)")

@@ -29,8 +29,7 @@ def people(contacts: DataFrame) -> DataFrame:
     """
     contacts = materialize(contacts, "contacts")
     shared = ["account_id", "channel", "value"]
-    values = contacts.selectExpr("account_id", "id", "stack(2, 1, email, 2, phone) AS (channel, value)")
-    values = values.where("value != ''")
+    values = contacts.unpivot(["account_id", "id"], ["email", "phone"], "channel", "value").where("value != ''")
     first_holders = values.groupBy(*shared).agg(*named(low="min(id)", n="count(*)")).where("n > 1")
     links = join_summary(values, first_holders.hint("merge"), shared, "inner").where("id > low")
 

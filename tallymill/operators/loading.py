@@ -17,7 +17,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.expressions import named
+from tallymill.functions.expressions import look_up, named, quoted
 from tallymill.operators import gates
 from tallymill.operators.deliveries import DELIVERY_ORDER, DELIVERY_ORDER_COLUMNS, last_deliveries
 from tallymill.operators.ordered_groups import OrderedGroups, has_hot_group, previous
@@ -39,7 +39,7 @@ from tallymill.workspace import materialize, side_by_side
 
 _LAST_RUN = "last_run"
 
-_TARGET = "CASE kind {} END".format(" ".join(f"WHEN '{kind}' THEN '{table.name}'" for kind, table in TARGETS.items()))
+_TARGET = look_up("kind", {kind: quoted(table.name) for kind, table in TARGETS.items()})
 
 
 class Loader:

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.expressions import named
+from tallymill.functions.expressions import named, struct_of
 from tallymill.workspace import materialize
 
 HOT_GROUP_SETTING = "spark.tallymill.hotGroupRows"
@@ -116,7 +116,7 @@ class OrderedGroups:
 
     def _outside_slices(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         """For each slice of a group that has several, what the other slices contribute."""
-        position = f"struct({', '.join(self.order)})"
+        position = struct_of(*self.order)
         group = f"PARTITION BY {', '.join(self.keys)}"
         summaries = {name: measure.of_slice(position) for name, measure in measures.items()}
         outside = {name: m.from_other_slices(name, f"{group} ORDER BY {_SLICE}") for name, m in measures.items()}

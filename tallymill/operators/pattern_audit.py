@@ -6,10 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tallymill.functions.expressions import constant_table, named, quoted, text_array
+from tallymill.functions.expressions import array_of, constant_table, evaluated_once, first_of, named, quoted, struct_of
 from tallymill.functions.patterns import Search, searchable
 from tallymill.functions.text import normalized
-from tallymill.operators.extraction import Attempt, first_findings
+from tallymill.operators.extraction import attempts, per_rule
 from tallymill.operators.layout import COLUMN_TEXTS, page_columns, with_columns
 from tallymill.sources.catalogue import Rule
 
@@ -23,73 +23,51 @@ def wording(sentence: str) -> str:
 
 def with_claims(sentences: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add `is_claimed`: whether any pattern of any rule matches within the `sentence`."""
-    searches = (Search("sentence", pattern) for rule in rules for pattern in rule.patterns)
-    first_match = f"coalesce({', '.join([*(search.whole_match for search in searches), 'NULL'])})"
-    # Filters stop at a generator; pushed below it, one would lower the case anew for each pattern.
-    claimed = f"explode(transform(array({first_match}), found -> found IS NOT NULL))"
+    matches = (Search("sentence", pattern).if_found("true") for rule in rules for pattern in rule.patterns)
     prepared = sentences.select("*", *named(**searchable("sentence")))
-    return prepared.select(*sentences.columns, *named(is_claimed=claimed))
+    return prepared.select(*sentences.columns, *named(is_claimed=evaluated_once(first_of([*matches, "false"]))))
 
 
 def pattern_usage(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Per pattern: on how many pages it matches, wins, and reads another number than the winner."""
-    readings = (
-        f"CAST(array({', '.join(Search('text', p).number for p in rule.patterns)}) AS array<double>)"
-        for rule in rules
-    )
-    per_rule = f"""zip_with(
-        {text_array(rule.indicator_code for rule in rules)},
-        CAST(array({", ".join(readings)}) AS array<array<double>>),
-        (code, numbers) -> named_struct(
-            'indicator_code', code, 'numbers', numbers,
-            'winner', array_position(transform(numbers, n -> n IS NOT NULL), true) - 1))"""
+    texts = pages.select(*named(text=normalized("page_text"))).select("*", *named(**searchable("text")))
+    readings = (array_of("double", (Search("text", pattern).number for pattern in rule.patterns)) for rule in rules)
     counts = (
-        pages.select(*named(text=normalized("page_text")))
-        .select("*", *named(**searchable("text")))
-        .selectExpr(f"inline({per_rule})")
-        .selectExpr(
-            "indicator_code",
-            "winner",
-            "get(numbers, CAST(winner AS int)) AS winning_number",
-            "posexplode(numbers) AS (position, number)",
-        )
+        per_rule(texts, rules, readings, "array<double>", keep=[])
+        .select("*", *named(winning_number="get(array_compact(found), 0)"))
+        .select("*", *named(winner_no="array_position(found, winning_number)"))
+        .selectExpr("*", "posexplode(found) AS (position, number)")
         .groupBy("indicator_code", *named(pattern_no="position + 1"))
         .agg(
             *named(
                 n_matched="count(number)",
-                n_won="count_if(position = winner)",
+                n_won="count_if(position + 1 = winner_no)",
                 n_disagree="count_if(number != winning_number)",
             )
         )
     )
-    every_pattern = constant_table(
-        pages.sparkSession,
-        (
-            {"indicator_code": rule.indicator_code, "pattern_no": position + 1}
-            for rule in rules
-            for position in range(len(rule.patterns))
-        ),
-        "indicator_code string, pattern_no int",
+    patterns = (
+        {"indicator_code": rule.indicator_code, "pattern_no": position + 1}
+        for rule in rules
+        for position in range(len(rule.patterns))
     )
-    return every_pattern.join(counts, ["indicator_code", "pattern_no"], "left").fillna(0)
+    catalogue = constant_table(pages.sparkSession, patterns, "indicator_code string, pattern_no int")
+    return catalogue.join(counts, ["indicator_code", "pattern_no"], "left").fillna(0)
 
 
 def ambiguous_matches(pages: DataFrame, words: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Column matches that span several percentages or begin in the middle of a number."""
 
-    def examine(attempt: Attempt) -> str | None:
-        if attempt.found_in != "column":
-            return None
-        search, n_signs = attempt.search, "regexp_count(matched, '%')"
-        details = f"""named_struct(
-            'value_pct', {search.number}, 'n_percent_signs', {n_signs}, 'cut_number', {search.number_is_cut})"""
+    def doubt_about(search: Search) -> str:
+        n_signs = "regexp_count(matched, '%')"
+        details = struct_of(value_pct=search.number, n_percent_signs=n_signs, cut_number=search.number_is_cut)
         # The outer struct ends the cascade at the first match, doubtful or not.
-        return search.if_found(f"named_struct('doubt', if({n_signs} > 1 OR {search.number_is_cut}, {details}, NULL))")
+        return search.if_found(struct_of(doubt=f"if({n_signs} > 1 OR {search.number_is_cut}, {details}, NULL)"))
 
-    found = first_findings(
+    found = per_rule(
         with_columns(pages, words).select("*", *named(**searchable(*COLUMN_TEXTS))),
         rules,
-        examine,
+        (first_of(doubt_about(a.search) for a in attempts(rule) if a.found_in == "column") for rule in rules),
         "struct<doubt struct<value_pct double, n_percent_signs int, cut_number boolean>>",
         keep=["page_id"],
     )
@@ -100,7 +78,7 @@ def percentage_sentences(words: DataFrame) -> DataFrame:
     """`page_id` and `sentence` for every sentence of the print columns that states a percentage."""
     return (
         page_columns(words)
-        .select("page_id", *named(column_text=f"explode(array({', '.join(COLUMN_TEXTS)}))"))
+        .select("page_id", *named(column_text=f"explode({array_of('string', COLUMN_TEXTS)})"))
         .select("page_id", *named(sentence=f"explode(split(column_text, {quoted(_SENTENCE_BREAK)}))"))
         .where("sentence RLIKE '[0-9]%'")
     )

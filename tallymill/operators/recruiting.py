@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tallymill.functions import json_values
-from tallymill.functions.expressions import named, quoted, share_pct
+from tallymill.functions.expressions import look_up, named, quoted, share_pct, struct_of
 from tallymill.operators.api_collections import HAS_REJECTION_REASON
 from tallymill.operators.api_records import (
     APPLICATIONS,
@@ -53,18 +53,11 @@ def link_findings(responses: DataFrame) -> DataFrame:
     Links are counted per target before the join, so a target that everything points to is one row.
     """
     ids = {field: json_values.integer(f"item.{field}") for fields in LINKS.values() for field in fields}
-
-    def links_of(endpoint: str) -> str:
-        links = (
-            f"named_struct('field_name', '{field}', 'target', {quoted(target)}, 'target_id', {field})"
-            for field, target in LINKS[endpoint].items()
-        )
-        return f"WHEN {quoted(endpoint)} THEN array({', '.join(links)})"
-
+    links = {endpoint: _links_of(endpoint) for endpoint in LINKS}
     link = ["account_id", "endpoint", "field_name"]
     used = (
         current_records(responses, *LINKS, **ids)
-        .selectExpr("account_id", "endpoint", f"inline(CASE endpoint {' '.join(map(links_of, LINKS))} END)")
+        .selectExpr("account_id", "endpoint", f"inline({look_up('endpoint', links)})")
         .groupBy(*link, "target", "target_id")
         .count()
     )
@@ -136,3 +129,11 @@ def skill_supply_demand(responses: DataFrame) -> DataFrame:
         )
         .select("*", *named(available_per_vacancy="try_divide(n_available, n_open_vacancies)"))
     )
+
+
+def _links_of(endpoint: str) -> str:
+    links = (
+        struct_of(field_name=quoted(field), target=quoted(target), target_id=field)
+        for field, target in LINKS[endpoint].items()
+    )
+    return f"array({', '.join(links)})"

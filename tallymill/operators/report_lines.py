@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tallymill.functions.expressions import quoted, share_pct
+from tallymill.functions.expressions import quoted, share_pct, struct_of
 from tallymill.functions.percentages import NOT_REPORTED, OUTLIER, OUTLIER_POINTS, out_of_range
 from tallymill.functions.statuses import graded
 from tallymill.sources.schemas import MARKET_COLUMNS
@@ -184,5 +184,6 @@ def _line(
         "status": graded(error, warning),
         "result": f"if({fails}, {failed}, {passed})",
     }
-    values = (f"'{field}', CAST({fields.get(field, 'NULL')} AS {kind})" for field, kind in REPORT_FIELDS.items())
-    return f"if({when}, named_struct({', '.join(values)}, 'is_issue', {fails} AND NOT ({excused})), NULL)"
+    values = {field: f"CAST({fields.get(field, 'NULL')} AS {kind})" for field, kind in REPORT_FIELDS.items()}
+    line = struct_of(**values, is_issue=f"{fails} AND NOT ({excused})")
+    return f"if({when}, {line}, NULL)"

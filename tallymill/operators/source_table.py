@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tallymill.functions.expressions import named
+from tallymill.functions.expressions import named, struct_of
 from tallymill.operators.deliveries import DELIVERY_ORDER
 from tallymill.sources.schemas import DESCRIPTION_COLUMNS
 
@@ -24,7 +24,7 @@ def changed_sources(sources: DataFrame, offers: DataFrame) -> DataFrame:
     """
     offered = offers.groupBy("source_code").agg(
         *named(
-            first_offer=f"min_by(struct({', '.join(DESCRIPTION_COLUMNS)}), {DELIVERY_ORDER})",
+            first_offer=f"min_by({struct_of(*DESCRIPTION_COLUMNS)}, {DELIVERY_ORDER})",
             last_notes=f"max_by(notes, {DELIVERY_ORDER})",
         )
     )
@@ -45,7 +45,7 @@ def merge_actions(merged: DataFrame, before: DataFrame, offers: DataFrame) -> Da
     columns = ["id", *DESCRIPTION_COLUMNS, "notes"]
     return (
         merged.groupBy("source_code")
-        .agg(*named(source=f"min_by(struct({', '.join(columns)}), id)"))
+        .agg(*named(source=f"min_by({struct_of(*columns)}, id)"))
         .join(origins, "source_code", "left")
         .select("source_code", "source.*", *named(action="coalesce(action, 'kept')"))
     )

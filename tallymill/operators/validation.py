@@ -11,7 +11,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from tallymill.functions.expressions import is_in, named, share_pct, text_array
+from tallymill.functions.expressions import is_in, look_up, named, share_pct, text_array
 from tallymill.functions.percentages import MARKED, OUTLIER, REAL_NULL, out_of_range
 from tallymill.functions.statuses import ERROR, WARNING
 from tallymill.operators import completeness, plausibility, report_lines
@@ -125,8 +125,7 @@ def _file_facts(files: DataFrame, rows: DataFrame, markets: Sequence[Market], ru
 
 def _indicator_facts(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Row counts per file, by way of each indicator; `known_gaps` is null for an unexpected one."""
-    gaps = f"CAST(array({', '.join(str(rule.known_gaps) for rule in rules)}) AS array<int>)"
-    known_gaps = f"map_from_arrays({text_array(rule.indicator_code for rule in rules)}, {gaps})[indicator_code]"
+    known_gaps = look_up("indicator_code", {rule.indicator_code: rule.known_gaps for rule in rules})
     over_all_rows = {
         "n_rows": "true",
         "n_values": "value_pct IS NOT NULL",

@@ -42,7 +42,7 @@ def api_collection_profile(spark: SparkSession, data_dir: str, output_dir: str |
     outputs, responses = Outputs(spark, output_dir), Tables(spark, data_dir).responses()
     profile, counts, *_ = side_by_side(
         spark,
-        lambda: materialize(api_collections.collection_profile(responses), "collection-profile"),
+        lambda: api_collections.collection_profile(responses),
         lambda: outputs.write_table("response_counts", api_responses.response_totals(responses)),
         lambda: outputs.write_csv("field_listing", api_fields.field_profile(responses)),
         lambda: outputs.write_csv("client_names", recruiting.client_names(responses)),

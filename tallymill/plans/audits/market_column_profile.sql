@@ -1,11 +1,12 @@
-WITH cells AS (
-    SELECT *, count(value) OVER (PARTITION BY column_name, value) AS n_alike,
-           column_name NOT IN ('value_pct', 'global_avg_pct', 'page_number') AS is_text
-    FROM (SELECT COLUMNS(* EXCLUDE (delivery_id, line_no))::VARCHAR FROM market_rows)
-    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
+WITH market_columns AS (SELECT * EXCLUDE (delivery_id, line_no) FROM market_rows),
+cells AS (
+    SELECT *, count(value) OVER (PARTITION BY column_name, value) AS n_alike
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM market_columns) UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
 )
-SELECT column_name, count(*) AS n_rows, count(value) AS n_filled, 100 * count(value) / count(*) AS filled_pct,
-       count(DISTINCT value) AS n_distinct, max(n_alike) AS top_count,
-       if(is_text, count(*) FILTER (value = ''), NULL) AS n_empty,
-       if(is_text, max(length(value)), NULL)::INTEGER AS max_length
-FROM cells GROUP BY column_name, is_text
+SELECT column_name, count(n_alike) AS n_rows, count(value) AS n_filled,
+       100 * n_filled / nullif(n_rows, 0) AS filled_pct,
+       count(DISTINCT value) AS n_distinct, coalesce(max(n_alike), 0) AS top_count,
+       if(column_type = 'VARCHAR', count(*) FILTER (value = ''), NULL) AS n_empty,
+       if(column_type = 'VARCHAR', max(length(value)), NULL)::INTEGER AS max_length
+FROM (DESCRIBE SELECT * EXCLUDE (delivery_id, line_no) FROM market_rows) LEFT JOIN cells USING (column_name)
+GROUP BY column_name, column_type

@@ -40,11 +40,10 @@ def market_extract(spark: SparkSession, data_dir: str, output_dir: str | None =
         lambda: outputs.write_table("extracted_rows", _extracted(tables)),
         lambda: outputs.write_table("unknown_pages", unknown),
     )
-    # A total order cuts a huge delivery into consecutive sorted files instead of sorting it in one task.
-    in_file_order = extracted.orderBy("delivery_id", "country_name", "indicator_code", "page_id").drop("page_id")
+    layout_on_disk = {"split_by": ["delivery_id"], "sort_by": ["country_name", "indicator_code"]}
     side_by_side(
         spark,
-        lambda: outputs.write_csv("market_files", in_file_order, split_by=["delivery_id"]),
+        lambda: outputs.write_csv("market_files", extracted.drop("page_id"), **layout_on_disk),
         lambda: outputs.write_csv("extraction_totals", extraction.totals(extracted)),
     )
     return extracted

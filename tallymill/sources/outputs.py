@@ -58,8 +58,15 @@ class Outputs:
         """A table that `write_table` wrote."""
         return self.spark.read.schema(schema).parquet(self.path(name))
 
-    def write_csv(self, name: str, rows: DataFrame, split_by: Sequence[str] = ()) -> None:
-        """Write CSV files with a header, in one subfolder per value of `split_by`."""
+    def write_csv(self, name: str, rows: DataFrame, split_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> None:
+        """Write CSV files with a header, in one subfolder per value of `split_by`.
+
+        With `sort_by`, a subfolder's files are sorted when read in order of their names. A huge one
+        is cut into consecutive ranges instead of being sorted by one task.
+        """
+        if sort_by:
+            n_ranges = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            rows = rows.repartitionByRange(n_ranges, *split_by, *sort_by).sortWithinPartitions(*split_by, *sort_by)
         writer = _replacing(rows, split_by).option("maxRecordsPerFile", _MAX_CSV_ROWS_PER_FILE)
         writer.options(**CSV_FORMAT, emptyValue="").csv(self.path(name))
 

@@ -39,6 +39,14 @@ def messy_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("messy"), **messy_tables.generate(seed=1))
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    """The catalogue, before anything has been delivered."""
+    messy = messy_tables.generate(seed=1)
+    catalogue = {name: messy[name] for name in ("markets", "indicator_rules", "data_dictionary")}
+    return write_tables(tmp_path_factory.mktemp("empty"), **catalogue)
+
+
 @pytest.fixture
 def data(tmp_path):
     """Writes the given tables, and every other one empty, and returns their folder."""

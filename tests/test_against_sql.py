@@ -20,7 +20,7 @@ STATEMENTS = {name: name for name in JOBS if has_duckdb_sql(name)} | PARTIAL_STA
 CASES = [
     (name, tables)
     for name in STATEMENTS
-    for tables in ("small_dir", "messy_dir")
+    for tables in ("small_dir", "messy_dir", "empty_dir")
     if not (name.startswith("stream_") and tables == "messy_dir")
 ]
 
