@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from tallymill.functions import json_values
 from tallymill.functions.expressions import is_in, look_up, named, share_pct
 from tallymill.operators.api_records import ANSWERED, COLLECTIONS, RESPONSE_ORDER, envelopes
+from tallymill.operators.ordered_groups import OrderedGroups, has_hot_group, previous
+from tallymill.workspace import materialize
 
 STATUS_CLASS = """CASE WHEN status_code IS NULL THEN 'error' WHEN status_code = 200 THEN 'ok'
     WHEN status_code = 401 THEN 'unauthorized' WHEN status_code = 403 THEN 'forbidden'
@@ -15,6 +17,8 @@ STATUS_CLASS = """CASE WHEN status_code IS NULL THEN 'error' WHEN status_code =
 # How much of a body is worth showing; the other classes speak for themselves.
 PREVIEW_LENGTHS = {"ok": 200, "other": 100}
 
+_CRAWL = ("account_id", "crawl_id", "endpoint")
+
 
 def endpoint_answers(responses: DataFrame) -> DataFrame:
     """Per endpoint and status class: how often it answered so, and the start of its last such body."""
@@ -48,16 +52,15 @@ def endpoint_answers(responses: DataFrame) -> DataFrame:
 
 def crawl_totals(responses: DataFrame) -> DataFrame:
     """Per crawl and collection: the announced total against the distinct records it fetched."""
-    crawl = ["account_id", "crawl_id", "endpoint"]
     ids = f"transform(array_compact(items), item -> {json_values.integer('item.id')})"
     # Copies are dropped once a body has shrunk to its ids, so no body is shuffled.
     return (
         envelopes(responses.where(is_in("endpoint", COLLECTIONS)), "struct<id variant>")
-        .select(*crawl, "response_id", "requested_at", "total", *named(ids=ids))
+        .select(*_CRAWL, "response_id", "requested_at", "total", *named(ids=ids))
         .distinct()
         .selectExpr("*", "ids IS NULL AS is_unusable")
         .selectExpr("*", "posexplode_outer(ids) AS (position, id)")
-        .groupBy(*crawl)
+        .groupBy(*_CRAWL)
         .agg(
             *named(
                 n_responses="count_if(coalesce(position, 0) = 0)",
@@ -71,6 +74,29 @@ def crawl_totals(responses: DataFrame) -> DataFrame:
     )
 
 
+def page_gaps(responses: DataFrame) -> DataFrame:
+    """Per crawl and collection, each run of pages for which no usable response landed.
+
+    Pages count from 1 to the last one that was asked for or that an announced total calls for.
+    """
+    called_for = "if(page_limit > 0, (total - 1) DIV page_limit + 1, NULL)"
+    pages = materialize(
+        envelopes(responses.where(f"page_no > 0 AND {is_in('endpoint', COLLECTIONS)}"), "struct<>")
+        .groupBy(*_CRAWL, "page_no")
+        .agg(*named(landed="any(items IS NOT NULL)", last_page=f"max(greatest(page_no, {called_for}))")),
+        "crawl-pages",
+    )
+    past_the_end = pages.groupBy(*_CRAWL).agg(*named(page_no="max(last_page) + 1"))
+    posts = pages.where("landed").select(*_CRAWL, "page_no").union(past_the_end)
+    in_page_order = OrderedGroups(_CRAWL, ("page_no",))
+    posts = in_page_order.sliced(posts, when=has_hot_group(pages, *_CRAWL))
+    return (
+        in_page_order.annotate(posts, page_before=previous("page_no"))
+        .select(*_CRAWL, *named(first_page="coalesce(page_before, 0) + 1", last_page="page_no - 1"))
+        .where("first_page <= last_page")
+    )
+
+
 def response_totals(responses: DataFrame) -> DataFrame:
     """Per account and endpoint: the responses that had to be skipped, and the last total announced."""
     facts = envelopes(responses, "struct<>").selectExpr(

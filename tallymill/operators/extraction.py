@@ -143,6 +143,25 @@ def market_lookup(reports: DataFrame, pages: DataFrame, markets: Sequence[Market
     )
 
 
+def name_repairs(pages: DataFrame, markets: Sequence[Market]) -> DataFrame:
+    """Per printed name that is no market's: the market it probably means, if one is near enough.
+
+    Case and outer white space are ignored; beyond that, one letter in four may differ.
+    """
+    printed = f"lower({normalized('country_name')})"
+    n_edits = f"nullif(levenshtein({printed}, lower(m.country_name), int(length(m.country_name) / 4)), -1)"
+    candidate = struct_of(n_edits=n_edits, country_code="m.country_code", market_name="m.country_name")
+    candidates = f"transform({as_constant(markets, 'country_code string, country_name string')}, m -> {candidate})"
+    return (
+        unknown_market_pages(pages.where("country_name IS NOT NULL"), markets)
+        .groupBy("country_name")
+        .agg(*named(n_pages="count(*)", n_deliveries="count(DISTINCT delivery_id)"))
+        .select("*", *named(nearest=f"array_min(filter({candidates}, near -> near.n_edits IS NOT NULL))"))
+        .select("*", "nearest.country_code", "nearest.market_name", "nearest.n_edits")
+        .drop("nearest")
+    )
+
+
 def coverage(reports: DataFrame, extracted: DataFrame, markets: Sequence[Market], rules: Sequence[Rule]) -> DataFrame:
     """Per report and rule: for how many of the markets the extraction found a value."""
     counts = extracted.groupBy("delivery_id", "indicator_code").agg(

@@ -22,17 +22,10 @@ def benchmark_findings(files: DataFrame, market_rows: DataFrame, global_rows: Da
         for kind in ("market", "global")
     }
     pairs = files.groupBy("source_code").agg(*named(**newest)).where("global_id IS NOT NULL")
-    quoted = _first_values(market_rows, "global_avg_pct").toDF("market_id", "indicator_code", "market_pct")
-    published = _first_values(global_rows.where(f"startswith(indicator_code, '{GLOBAL_PREFIX}')"), "value_pct").select(
-        *named(
-            global_id="delivery_id",
-            indicator_code=f"substr(indicator_code, {len(GLOBAL_PREFIX) + 1})",
-            global_pct="first_value",
-        )
-    )
+    benchmarks = _first_values(market_rows, "global_avg_pct").toDF("market_id", "indicator_code", "market_pct")
     return (
-        pairs.join(quoted, "market_id")
-        .join(published, ["global_id", "indicator_code"], "left")
+        pairs.join(benchmarks, "market_id")
+        .join(_global_figures(global_rows), ["global_id", "indicator_code"], "left")
         .select(
             "source_code",
             "indicator_code",
@@ -46,6 +39,22 @@ def benchmark_findings(files: DataFrame, market_rows: DataFrame, global_rows: Da
     )
 
 
+def breakdown_findings(spreads: DataFrame, global_files: DataFrame, global_rows: DataFrame) -> DataFrame:
+    """Per source, kind and indicator: does the global figure lie between its lowest and highest segment?
+
+    As a mean over all respondents it has to, unless a figure is mistyped or a segment is missing.
+    """
+    newest = last_deliveries(global_files, "source_code").withColumnRenamed("delivery_id", "global_id")
+    finding = """CASE WHEN global_pct IS NULL OR n_segments = 1 THEN 'incomparable'
+        WHEN round(global_pct, 2) BETWEEN low_pct AND high_pct THEN 'within' ELSE 'outside' END"""
+    shown = ["source_code", "kind", "indicator_code", "n_segments", "low_pct", "high_pct", "global_pct"]
+    return (
+        spreads.join(newest, "source_code")
+        .join(_global_figures(global_rows), ["global_id", "indicator_code"], "left")
+        .select(*shown, *named(finding=finding))
+    )
+
+
 def previous_year_findings(global_files: DataFrame, rows: DataFrame) -> DataFrame:
     """Per quoted previous-year figure: is it what the same series published exactly a year before?"""
     editions = last_deliveries(
@@ -123,6 +132,15 @@ def value_versions(market_files: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
+def _global_figures(global_rows: DataFrame) -> DataFrame:
+    """Each file's `global_pct` by `global_id` and the code that market and breakdown files use."""
+    prefixed = global_rows.where(f"startswith(indicator_code, '{GLOBAL_PREFIX}')")
+    bare_code = f"substr(indicator_code, {len(GLOBAL_PREFIX) + 1})"
+    return _first_values(prefixed, "value_pct").select(
+        *named(global_id="delivery_id", indicator_code=bare_code, global_pct="first_value")
+    )
+
+
 def _first_values(rows: DataFrame, value: str) -> DataFrame:
     """Per file and indicator code, `value` on the first line that has one."""
     return (

@@ -15,6 +15,7 @@ __all__ = [
     "api_endpoint_survey",
     "api_records_ingest",
     "api_crawl_totals",
+    "api_page_gaps",
     "api_envelope_shape",
     "api_field_profile",
     "api_schema_drift",
@@ -74,6 +75,11 @@ def api_crawl_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return api_responses.crawl_totals(Tables(spark, data_dir).responses())
 
 
+def api_page_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of pages that each crawl lost or never asked for: the list of what to fetch again."""
+    return api_responses.page_gaps(Tables(spark, data_dir).responses())
+
+
 def api_envelope_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shape of each answer, found without a schema: where its list is and what the first item has."""
     return api_responses.envelope_shapes(Tables(spark, data_dir).responses())

@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.operators import constraints, global_figures, reconciliation, table_profile
+from tallymill.operators import breakdowns, constraints, global_figures, reconciliation, table_profile
 from tallymill.sources.outputs import Outputs
 from tallymill.sources.schemas import MARKET_COLUMNS, SCHEMAS
 from tallymill.sources.tables import Tables
@@ -21,6 +21,7 @@ __all__ = [
     "benchmark_constancy",
     "code_prefix_check",
     "benchmark_reconcile",
+    "breakdown_reconcile",
     "previous_year_reconcile",
     "global_citation_check",
     "market_column_profile",
@@ -97,6 +98,13 @@ def benchmark_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.benchmark_findings(files, tables.read("market_rows"), tables.read("global_rows"))
 
 
+def breakdown_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each global figure against the range that its generations or sectors span."""
+    tables = Tables(spark, data_dir)
+    spreads = breakdowns.spread(tables.deliveries(*breakdowns.KINDS), tables.breakdown_lines())
+    return reconciliation.breakdown_findings(spreads, tables.deliveries("global"), tables.read("global_rows"))
+
+
 def previous_year_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each quoted previous-year figure against what the same series published the year before."""
     tables = Tables(spark, data_dir)

@@ -16,6 +16,7 @@ __all__ = [
     "page_column_text",
     "page_text_normalize",
     "page_market_lookup",
+    "page_name_repairs",
     "extraction_provenance",
     "extraction_coverage",
     "pattern_usage",
@@ -86,6 +87,12 @@ def page_market_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return extraction.market_lookup(tables.deliveries("report"), tables.read("report_pages"), tables.markets)
 
 
+def page_name_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each misspelt country name that keeps pages out of the extraction, the market it probably means."""
+    tables = Tables(spark, data_dir)
+    return extraction.name_repairs(tables.read("report_pages"), tables.markets)
+
+
 def extraction_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit trail of the extraction: where, by which pattern and from which words each value came."""
     tables = Tables(spark, data_dir)

@@ -110,7 +110,7 @@ def breakdown_load(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     tables, outputs = Tables(spark, data_dir), Outputs(spark, output_dir)
     files = tables.deliveries(*breakdowns.KINDS)
-    judged = breakdowns.judge_lines(files, tables.spread("breakdown_lines", "delivery_id", "line_no"))
+    judged = breakdowns.judge_lines(files, tables.breakdown_lines())
     lines = materialize(judged, "breakdown-lines")
     loader = _source_loader(tables, outputs)
     side_by_side(

@@ -28,7 +28,8 @@ __all__ = [
 def market_validate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check every market file on all six levels, write the outcome and return the issues.
 
-    See `write_validation` for the files.
+    Writes `validation/file=report`, `validation/file=issues` if there are any, and the `verdicts`
+    on whether each file may load: errors block, warnings do not.
     """
     report = materialize(_report(Tables(spark, data_dir)), "validation-report")
     write_validation(Outputs(spark, output_dir), report)
@@ -36,7 +37,7 @@ def market_validate(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def write_validation(outputs: Outputs, report: DataFrame) -> None:
-    """Write `validation/file=report`, `validation/file=issues` if there are any, and the `verdicts`.
+    """Write a `report`, its issues and its verdicts as CSV.
 
     Report and issues are one write, so a rerun without issues leaves no stale issue file behind.
     """

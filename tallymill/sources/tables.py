@@ -72,6 +72,10 @@ class Tables:
         """The market rows, ready to be worked on cell by cell."""
         return self.spread("market_rows", "delivery_id", "indicator_code")
 
+    def breakdown_lines(self) -> DataFrame:
+        """The raw generation and sector lines, ready to be parsed."""
+        return self.spread("breakdown_lines", "delivery_id", "line_no")
+
     def responses(self) -> DataFrame:
         """The landed API responses, ready to be parsed."""
         return self.spread("api_responses", "response_id")

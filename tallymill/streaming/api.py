@@ -60,7 +60,7 @@ def stream_api_status_windows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = UNTIL_DONE
 ) -> DataFrame:
     """Count each endpoint's answers per UTC hour by status, and those that landed over an hour late."""
-    store = Outputs(spark, output_dir).store("status_windows_stream")
+    store = Outputs(spark, output_dir).store("stream_api_status_windows")
     responses = Tables(spark, data_dir).stream("api_responses", pace.source_options)
     delay = micros_between("requested_at", "landed_at")
     hours = (
@@ -89,7 +89,7 @@ def stream_api_outages(
     A late failure can join two outages, so those of the accounts that a batch touches are derived
     anew from their time slots.
     """
-    store = Outputs(spark, output_dir).store("outages_stream")
+    store = Outputs(spark, output_dir).store("stream_api_outages")
 
     def update(slots: DataFrame, _batch_no: int) -> None:
         with store.transaction() as transaction:
@@ -106,7 +106,7 @@ def stream_candidate_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = UNTIL_DONE
 ) -> DataFrame:
     """Keep a table of each candidate's last version, with when they were first and last seen."""
-    store = Outputs(spark, output_dir).store("candidates_stream")
+    store = Outputs(spark, output_dir).store("stream_candidate_merge")
     versions = record_versions(
         Tables(spark, data_dir).stream("api_responses", pace.source_options),
         CANDIDATES,
@@ -138,7 +138,7 @@ def stream_stage_changes(
     An older snapshot that lands late can fall anywhere in an application's history, so all sightings
     are kept in a table, and the changes of the applications that a batch touches are derived anew.
     """
-    store = Outputs(spark, output_dir).store("stage_changes_stream")
+    store = Outputs(spark, output_dir).store("stream_stage_changes")
 
     def revise(transaction: Transaction, batch: DataFrame) -> None:
         added = transaction.append(STAGE_SIGHTINGS, batch.distinct())

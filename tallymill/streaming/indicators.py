@@ -54,7 +54,7 @@ def stream_market_extract(
     Each page's rows are appended to `extracted_rows` once, together with the update of the figures.
     """
     tables = Tables(spark, data_dir)
-    store = Outputs(spark, output_dir).store("market_extract_stream")
+    store = Outputs(spark, output_dir).store("stream_market_extract")
 
     def extract(transaction: Transaction, batch: DataFrame) -> None:
         pages = materialize(batch, "pages")
@@ -84,7 +84,7 @@ def stream_delivery_checks(
     Counting repeats means remembering every cell, which is nearly every row. They are kept in a
     table instead of the executors' state, and each batch is counted per cell before it meets them.
     """
-    store = Outputs(spark, output_dir).store("delivery_checks_stream")
+    store = Outputs(spark, output_dir).store("stream_delivery_checks")
 
     def count(transaction: Transaction, batch: DataFrame) -> None:
         arrived = batch.groupBy(*CELL).agg(*named(**{name: f"count_if({name})" for name in _ROW_TESTS}))
@@ -129,7 +129,7 @@ def stream_outlier_windows(
     handle counts and not rows.
     """
     tables = Tables(spark, data_dir)
-    store = Outputs(spark, output_dir).store("outlier_windows_stream")
+    store = Outputs(spark, output_dir).store("stream_outlier_windows")
 
     def count(transaction: Transaction, batch: DataFrame) -> None:
         windows = (

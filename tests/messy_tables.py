@@ -284,6 +284,8 @@ def _responses(random_):
                 _mostly(random_, endpoints, ["/Candidates", ""]),
                 account_id=random_.choice([1, 2]),
                 crawl_id=random_.choice([1, 2]),
+                page_no=[None, 0, 1, 2, 3, 4, 6][response_id % 7],
+                page_limit=[None, 0, 4, 4, 25][response_id % 5],
                 requested_at=requested_at,
                 landed_at=requested_at.replace(hour=1, microsecond=random_.choice([0, 1])),
                 status_code=_mostly(random_, [200], [None, 201, 401, 403, 404, 429, 499, 500, 503], 0.3),

@@ -64,6 +64,16 @@ def test_profile_job_writes_totals_fields_and_names(spark, data, out):
     assert [client["display_name"] for client in read_csv(out / "client_names")] == ["é" * 90]
 
 
+def test_gaps_cover_failed_and_unrequested_pages_but_not_retried_ones(spark, data):
+    answers = [(1, 200), (2, 503), (2, 200), (3, 500), (5, 200)]
+    body = json.dumps({"total": 71, "items": []})
+    landed = [
+        response(number, "/clients", body=body, page_no=page_no, page_limit=10, status_code=status)
+        for number, (page_no, status) in enumerate(answers)
+    ]
+    assert rows(jobs.api_page_gaps(spark, data(api_responses=landed)), "first_page", "last_page") == [(3, 4), (6, 8)]
+
+
 def test_sketches_stay_within_their_error(spark, data):
     random_ = random.Random(2)
     records = [

@@ -97,6 +97,16 @@ def test_global_extract_publishes_only_sound_deliveries(spark, data, out):
     assert sorted(totals) == [("", "7", "2"), ("career", "7", "2")]
 
 
+def test_a_misspelt_name_is_matched_only_to_a_near_market(spark, data):
+    names = ["Navarel", "NAVAREL ", "Aldorvia", "Aldorvia", "Navy", None]
+    pages = [page(page_id, name, delivery_id=page_id) for page_id, name in enumerate(names)]
+    assert rows(jobs.page_name_repairs(spark, data(markets=MARKETS, report_pages=pages))) == [
+        ("Aldorvia", 2, 2, "AD", "Aldrovia", 2),
+        ("NAVAREL ", 1, 1, "NA", "Navarel", 0),
+        ("Navy", 1, 1, None, None, None),
+    ]
+
+
 def test_calibration_finds_the_gutters_of_a_shifted_layout(spark, data):
     positions = [x for x in range(300, 1150, 5) if not (500 <= x < 530 or 1010 <= x < 1040)]
     words = [{"page_id": 1, "source_code": "S", "seq": x, "word": "w", "x0": float(x), "top": 0.0} for x in positions]

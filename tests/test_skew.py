@@ -85,7 +85,8 @@ def test_narrowing_keeps_all_wanted_rows_with_or_without_a_broadcast(spark, lops
 
 
 @pytest.mark.parametrize(
-    "name", ["benchmark_outliers", "source_layout_profile", "value_history", "market_load", "stream_stage_changes"]
+    "name",
+    ["benchmark_outliers", "source_layout_profile", "value_history", "market_load_resume", "stream_stage_changes"],
 )
 def test_jobs_give_the_same_result_when_they_slice(spark, messy_dir, name):
     with settings(spark, AS_AT_SCALE):

@@ -48,7 +48,7 @@ def test_shuffled_batches_with_a_replay_give_the_batch_result(spark, data, out,
 
     if name == "stream_market_extract":
         expected = run_sql("market_extract", folder)
-        appended = Store(spark, out / "market_extract_stream").read(indicators.EXTRACTED)
+        appended = Store(spark, out / name).read(indicators.EXTRACTED)
         assert_same(appended.select(expected.column_names), expected)
 
 
