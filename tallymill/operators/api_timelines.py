@@ -1,51 +1,86 @@
-"""What happened over time at the API: outages, and the stages that applications went through."""
+"""What happened over time at the API: its health, its outages, and the stages of applications."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallymill.functions import json_values
 from tallymill.functions.expressions import named
 from tallymill.functions.times import MICROS_PER_SECOND, micros_between, period_no
-from tallymill.operators.api_records import APPLICATIONS, SIGHTING_ORDER_COLUMNS, distinct_responses, record_versions
+from tallymill.operators.api_records import APPLICATIONS, SIGHTING_ORDER_COLUMNS, record_versions
+from tallymill.operators.api_responses import STATUS_CLASS
 from tallymill.operators.ordered_groups import ROW_NUMBER, OrderedGroups, has_hot_group, previous
 
 FAILED = "status_code IS NULL OR status_code = 429 OR status_code >= 500"
 
+LATE_AFTER_SECONDS = 3600
 # A failure at most this long after the one before continues its outage.
 OUTAGE_GAP_SECONDS = 300
 
 APPLICATION = ("account_id", "application_id")
 
+# Within a block of 64 ids each response is one bit, which its copies only set again. Unlike dropping
+# duplicates in a stream, this combines map-side and needs no second stateful operator.
+_ID_BLOCK = "shiftright(response_id, 6)"
+_DISTINCT_RESPONSES = "bit_count(bit_or(shiftleft(1L, int(response_id & 63))))"
 
-def failure_slots(responses: DataFrame) -> DataFrame:
-    """Failed calls counted per account, endpoint and time slot. Works on a stream too.
+
+def status_tallies(responses: DataFrame) -> DataFrame:
+    """`n` distinct responses per hour, endpoint, status class, lateness and id block. Works on a stream too."""
+    is_late = f"{micros_between('requested_at', 'landed_at')} > {LATE_AFTER_SECONDS * MICROS_PER_SECOND}"
+    traits = named(status_class=STATUS_CLASS, is_late=is_late, id_block=_ID_BLOCK)
+    return (
+        responses.groupBy(F.window("requested_at", "1 hour"), "endpoint", *traits)
+        .agg(*named(n=_DISTINCT_RESPONSES))
+        .selectExpr("window.start AS hour_start", "* EXCEPT (window)")
+    )
+
+
+def hourly_status(tallies: DataFrame) -> DataFrame:
+    """The health per hour and endpoint that `status_tallies` add up to."""
+    counted = {
+        "n_responses": "true",
+        "n_ok": "status_class = 'ok'",
+        "n_denied": "status_class IN ('unauthorized', 'forbidden')",
+        "n_not_found": "status_class = 'not_found'",
+        "n_other": "status_class IN ('error', 'other')",
+        "n_late": "is_late",
+    }
+    sums = {name: f"sum(if({test}, n, 0))" for name, test in counted.items()}
+    return tallies.groupBy("hour_start", "endpoint").agg(*named(**sums))
+
+
+def failure_tallies(responses: DataFrame) -> DataFrame:
+    """`n` distinct failed calls per account, time slot, endpoint and id block. Works on a stream too.
 
     A slot is as long as the outage gap, so its failures all belong to one outage and nothing is
-    lost by merging them. However often an account fails, its slots are bounded by the calendar.
+    lost by keeping only the first and last time.
     """
-    failures = responses.where(FAILED).select("response_id", "account_id", "endpoint", "requested_at")
+    slot_no = period_no("requested_at", OUTAGE_GAP_SECONDS)
     return (
-        distinct_responses(failures)
-        .groupBy("account_id", *named(slot_no=period_no("requested_at", OUTAGE_GAP_SECONDS)), "endpoint")
-        .agg(*named(first_at="min(requested_at)", last_at="max(requested_at)", n_failures="count(*)"))
+        responses.where(FAILED)
+        .groupBy("account_id", "endpoint", *named(slot_no=slot_no, id_block=_ID_BLOCK))
+        .agg(*named(first_at="min(requested_at)", last_at="max(requested_at)", n=_DISTINCT_RESPONSES))
     )
 
 
-def outages(slots: DataFrame) -> DataFrame:
-    """The outages that `failure_slots` add up to."""
+def outages(tallies: DataFrame) -> DataFrame:
+    """The outages that `failure_tallies` add up to. The calendar bounds an account's slots, and so the window."""
     over_time = "PARTITION BY account_id ORDER BY first_at, endpoint ROWS"
     quiet_since = f"max(last_at) OVER ({over_time} BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     starts = f"coalesce({micros_between(quiet_since, 'first_at')} > {OUTAGE_GAP_SECONDS * MICROS_PER_SECOND}, true)"
     return (
-        slots.select("*", *named(starts_outage=starts))
+        tallies.groupBy("account_id", "slot_no", "endpoint")
+        .agg(*named(first_at="min(first_at)", last_at="max(last_at)", n="sum(n)"))
+        .select("*", *named(starts_outage=starts))
         .select("*", *named(outage_no=f"sum(int(starts_outage)) OVER ({over_time} UNBOUNDED PRECEDING)"))
         .groupBy("account_id", "outage_no")
         .agg(
             *named(
                 started_at="min(first_at)",
                 ended_at="max(last_at)",
-                n_failures="sum(n_failures)",
+                n_failures="sum(n)",
                 n_endpoints="count(DISTINCT endpoint)",
             )
         )

@@ -56,6 +56,8 @@ class Tables:
 
     def stream(self, name: str, options: Mapping[str, str]) -> DataFrame:
         """The table as a stream of the files that land in it."""
+        if not filesystem.exists(self.spark, self.path(name)):
+            raise FileNotFoundError(self.path(name))
         # A file stream needs a folder or a glob. As a glob, the name fits a single file too.
         location = f"{self.data_dir}/{{{name}.parquet}}"
         return self.spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(location)

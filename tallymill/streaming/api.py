@@ -3,34 +3,35 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallymill.functions import json_values
 from tallymill.functions.expressions import named
-from tallymill.functions.times import MICROS_PER_SECOND, micros_between
 from tallymill.operators import api_timelines
-from tallymill.operators.api_records import CANDIDATES, SIGHTING_ORDER, distinct_responses, record_versions
+from tallymill.operators.api_records import CANDIDATES, SIGHTING_ORDER, record_versions
 from tallymill.operators.api_timelines import APPLICATION
 from tallymill.sources.outputs import Outputs
 from tallymill.sources.store import StoreTable, Transaction
 from tallymill.sources.tables import Tables
-from tallymill.streaming.runner import UNTIL_DONE, Pace, once_per_batch, run_batches, upserting
-from tallymill.workspace import materialize
+from tallymill.streaming.runner import UNTIL_DONE, Pace, every_batch, once_per_batch, run_batches
+from tallymill.streaming.summaries import derive_anew
 
 __all__ = ["stream_api_status_windows", "stream_api_outages", "stream_candidate_merge", "stream_stage_changes"]
 
-LATE_AFTER_SECONDS = 3600
-
+STATUS_TALLIES = StoreTable(
+    "status_tallies",
+    "hour_start timestamp, endpoint string, status_class string, is_late boolean, id_block bigint, n int",
+    key=("hour_start", "endpoint", "status_class", "is_late", "id_block"),
+)
 HOURLY_STATUS = StoreTable(
     "hourly_status",
     """hour_start timestamp, endpoint string, n_responses bigint, n_ok bigint, n_denied bigint,
     n_not_found bigint, n_other bigint, n_late bigint""",
     key=("hour_start", "endpoint"),
 )
-FAILURE_SLOTS = StoreTable(
-    "failure_slots",
-    "account_id bigint, slot_no bigint, endpoint string, first_at timestamp, last_at timestamp, n_failures bigint",
-    key=("account_id", "slot_no", "endpoint"),
+FAILURE_TALLIES = StoreTable(
+    "failure_tallies",
+    "account_id bigint, endpoint string, slot_no bigint, id_block bigint, first_at timestamp, last_at timestamp, n int",
+    key=("account_id", "endpoint", "slot_no", "id_block"),
 )
 OUTAGES = StoreTable(
     "outages",
@@ -61,23 +62,13 @@ def stream_api_status_windows(
 ) -> DataFrame:
     """Count each endpoint's answers per UTC hour by status, and those that landed over an hour late."""
     store = Outputs(spark, output_dir).store("stream_api_status_windows")
+
+    def update(transaction: Transaction, tallies: DataFrame) -> None:
+        updated = transaction.upsert(STATUS_TALLIES, tallies)
+        derive_anew(transaction, HOURLY_STATUS, api_timelines.hourly_status, STATUS_TALLIES, updated)
+
     responses = Tables(spark, data_dir).stream("api_responses", pace.source_options)
-    delay = micros_between("requested_at", "landed_at")
-    hours = (
-        distinct_responses(responses.select("response_id", "endpoint", "status_code", "requested_at", "landed_at"))
-        .groupBy(F.window("requested_at", "1 hour"), "endpoint")
-        .agg(
-            *named(
-                n_responses="count(*)",
-                n_ok="count_if(status_code = 200)",
-                n_denied="count_if(status_code IN (401, 403))",
-                n_not_found="count_if(status_code = 404)",
-                n_late=f"count_if({delay} > {LATE_AFTER_SECONDS * MICROS_PER_SECOND})",
-            )
-        )
-        .select("*", *named(hour_start="window.start", n_other="n_responses - n_ok - n_denied - n_not_found"))
-    )
-    run_batches(hours, store, upserting(store, HOURLY_STATUS), pace)
+    run_batches(api_timelines.status_tallies(responses), store, every_batch(store, update), pace)
     return store.read(HOURLY_STATUS)
 
 
@@ -91,14 +82,12 @@ def stream_api_outages(
     """
     store = Outputs(spark, output_dir).store("stream_api_outages")
 
-    def update(slots: DataFrame, _batch_no: int) -> None:
-        with store.transaction() as transaction:
-            updated = transaction.upsert(FAILURE_SLOTS, slots)
-            history = transaction.read(FAILURE_SLOTS).join(updated.select("account_id").distinct(), "account_id")
-            transaction.upsert(OUTAGES, api_timelines.outages(history))
+    def update(transaction: Transaction, tallies: DataFrame) -> None:
+        updated = transaction.upsert(FAILURE_TALLIES, tallies)
+        derive_anew(transaction, OUTAGES, api_timelines.outages, FAILURE_TALLIES, updated)
 
     responses = Tables(spark, data_dir).stream("api_responses", pace.source_options)
-    run_batches(api_timelines.failure_slots(responses), store, update, pace)
+    run_batches(api_timelines.failure_tallies(responses), store, every_batch(store, update), pace)
     return store.read(OUTAGES)
 
 
@@ -126,7 +115,11 @@ def stream_candidate_merge(
         .select("*", "last.*")
         .drop("last")
     )
-    run_batches(candidates, store, upserting(store, CURRENT_CANDIDATES), pace)
+
+    def merge(transaction: Transaction, updated: DataFrame) -> None:
+        transaction.upsert(CURRENT_CANDIDATES, updated)
+
+    run_batches(candidates, store, every_batch(store, merge), pace)
     return store.read(CURRENT_CANDIDATES)
 
 
@@ -142,9 +135,7 @@ def stream_stage_changes(
 
     def revise(transaction: Transaction, batch: DataFrame) -> None:
         added = transaction.append(STAGE_SIGHTINGS, batch.distinct())
-        history = transaction.read(STAGE_SIGHTINGS).join(added.select(*APPLICATION).distinct(), list(APPLICATION))
-        # More sightings never leave an application with no change, so an upsert revises them all.
-        transaction.upsert(STAGE_CHANGES, api_timelines.stage_changes(materialize(history, "sightings")))
+        derive_anew(transaction, STAGE_CHANGES, api_timelines.stage_changes, STAGE_SIGHTINGS, added)
 
     responses = Tables(spark, data_dir).stream("api_responses", pace.source_options)
     run_batches(api_timelines.stage_sightings(responses), store, once_per_batch(store, revise), pace)

@@ -16,6 +16,7 @@ from tallymill.sources.schemas import MARKET_FIELDS, ddl
 from tallymill.sources.store import StoreTable, Transaction
 from tallymill.sources.tables import Tables
 from tallymill.streaming.runner import UNTIL_DONE, Pace, once_per_batch, run_batches
+from tallymill.streaming.summaries import accumulate
 from tallymill.workspace import materialize
 
 __all__ = ["stream_market_extract", "stream_delivery_checks", "stream_market_load", "stream_outlier_windows"]
@@ -69,7 +70,7 @@ def stream_market_extract(
                 latest="if(value_pct IS NULL, NULL, struct(landed_at, page_id, value_pct))",
             ),
         )
-        _accumulate(transaction, LATEST_FIGURES, figures, n_pages="sum", n_filled="sum", latest="max")
+        accumulate(transaction, LATEST_FIGURES, figures, n_pages="sum", n_filled="sum", latest="max")
 
     run_batches(tables.stream("report_pages", pace.source_options), store, once_per_batch(store, extract), pace)
     latest = named(latest_page_id="latest.page_id", latest_pct="latest.value_pct")
@@ -88,6 +89,7 @@ def stream_delivery_checks(
 
     def count(transaction: Transaction, batch: DataFrame) -> None:
         arrived = batch.groupBy(*CELL).agg(*named(**{name: f"count_if({name})" for name in _ROW_TESTS}))
+        # Only a cell's first arrival has a row that is no repeat, so this lists each cell once.
         seen = transaction.read(CELL_ARRIVALS).where("n_repeats < n_rows").select(*CELL)
         if store.has(CELL_ARRIVALS):
             seen = narrowed_to(seen, batch.select("delivery_id").distinct(), "delivery_id")
@@ -96,7 +98,7 @@ def stream_delivery_checks(
         added = transaction.append(
             CELL_ARRIVALS, cells.select("arrived.*", *named(n_repeats="n_rows - int(seen.delivery_id IS NULL)"))
         )
-        _accumulate(transaction, DELIVERY_COUNTERS, added, **dict.fromkeys(_COUNTERS, "sum"))
+        accumulate(transaction, DELIVERY_COUNTERS, added, **dict.fromkeys(_COUNTERS, "sum"))
 
     rows = Tables(spark, data_dir).stream("market_rows", pace.source_options)
     run_batches(rows.select(*CELL, *named(**_ROW_TESTS)), store, once_per_batch(store, count), pace)
@@ -138,7 +140,7 @@ def stream_outlier_windows(
             .join(tables.read("deliveries"), "delivery_id")
             .withColumn("window_start", F.window("delivered_at", OUTLIER_WINDOW, "1 day").start)
         )
-        _accumulate(transaction, OUTLIER_WINDOWS, windows, n_compared="sum", n_outliers="sum")
+        accumulate(transaction, OUTLIER_WINDOWS, windows, n_compared="sum", n_outliers="sum")
 
     compared = (
         tables.stream("market_rows", pace.source_options)
@@ -147,16 +149,3 @@ def stream_outlier_windows(
     )
     run_batches(compared, store, once_per_batch(store, count), pace)
     return store.read(OUTLIER_WINDOWS).select("*", *named(outlier_pct=share_pct("n_outliers", "n_compared")))
-
-
-def _accumulate(transaction: Transaction, table: StoreTable, rows: DataFrame, **functions: str) -> None:
-    """Fold `rows` into a summary table by an aggregate function per column, writing only the keys they touch."""
-    aggregates = {column: f"{function}({column})" for column, function in functions.items()}
-    stored = transaction.read(table).select("*", *named(is_new="false"))
-    merged = (
-        rows.select(*table.key, *functions, *named(is_new="true"))
-        .unionByName(stored)
-        .groupBy(*table.key)
-        .agg(*named(is_new="any(is_new)", **aggregates))
-    )
-    transaction.upsert(table, merged.where("is_new"))

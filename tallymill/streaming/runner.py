@@ -7,9 +7,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tallymill.sources.store import Store, StoreTable, Transaction
+from tallymill.sources.store import Store, Transaction
 from tallymill.workspace import intermediate_scope
 
+BatchHandler = Callable[[DataFrame, int], None]
+BatchWriter = Callable[[Transaction, DataFrame], None]
+
 _LAST_BATCH = "last_batch"
 
 
@@ -41,7 +44,7 @@ class Pace:
 UNTIL_DONE = Pace()
 
 
-def run_batches(stream: DataFrame, store: Store, handle: Callable[[DataFrame, int], None], pace: Pace) -> None:
+def run_batches(stream: DataFrame, store: Store, handle: BatchHandler, pace: Pace) -> None:
     """Give `handle` each batch of new or updated rows, with its number, until the stream ends.
 
     Progress is saved beside the store. After a stop Spark repeats the batch that was under way, so
@@ -60,17 +63,17 @@ def run_batches(stream: DataFrame, store: Store, handle: Callable[[DataFrame, in
         query.stop()
 
 
-def upserting(store: Store, table: StoreTable) -> Callable[[DataFrame, int], None]:
-    """A batch handler that writes the updated rows of a streaming aggregate into `table`."""
+def every_batch(store: Store, write: BatchWriter) -> BatchHandler:
+    """A batch handler for writes that may be repeated, such as upserts of a streaming aggregate's rows."""
 
-    def upsert(batch: DataFrame, _batch_no: int) -> None:
+    def handle(batch: DataFrame, _batch_no: int) -> None:
         with store.transaction() as transaction:
-            transaction.upsert(table, batch)
+            write(transaction, batch)
 
-    return upsert
+    return handle
 
 
-def once_per_batch(store: Store, write: Callable[[Transaction, DataFrame], None]) -> Callable[[DataFrame, int], None]:
+def once_per_batch(store: Store, write: BatchWriter) -> BatchHandler:
     """A batch handler for writes that must not be repeated: the batch number is published with them."""
 
     def handle(batch: DataFrame, batch_no: int) -> None:

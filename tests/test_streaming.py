@@ -52,6 +52,11 @@ def test_shuffled_batches_with_a_replay_give_the_batch_result(spark, data, out,
         assert_same(appended.select(expected.column_names), expected)
 
 
+def test_a_missing_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="api_responses"):
+        api.stream_api_outages(spark, tmp_path)
+
+
 def test_a_late_failure_joins_two_outages(spark, data, out):
     def failure(second, endpoint="/a"):
         return response(second, endpoint, status_code=500)
