@@ -19,11 +19,17 @@ IGNORE_CASE = "(?iU)"
 # The letters that match an ASCII letter when case is ignored, but do not become it in lower case.
 _ASCII_LOOKALIKES = {"\u0130": "i", "\u0131": "i", "\u017f": "s"}
 
-_TOKEN = re.compile(r"(?P<atom>\\.|\[(?:\\.|[^\]\\])*\]|.)(?P<repeat>(?:[?*+]|\{[0-9,]+\})*)", re.DOTALL)
+# The parts of a pattern: an escape, a character class, and a group that captures.
+_ESCAPE = r"\\."
+_CLASS = r"\[(?:\\.|[^\]\\])*\]"
+_CAPTURING_GROUP = r"\((?!\?)(?:\\.|[^()\\]|\(\?[^()]*\))*\)"
+
+_ATOM_AND_REPEAT = re.compile(rf"({_ESCAPE}|{_CLASS}|.)((?:[?*+]|\{{[0-9,]+\}})*)", re.DOTALL)
+_ESCAPE_CLASS_OR_GROUP = re.compile(f"{_ESCAPE}|{_CLASS}|(?P<group>{_CAPTURING_GROUP})")
+# An ASCII character that stands for itself, as it is or behind a backslash.
 _PLAIN_ATOM = re.compile(r"(?![\\.^$|?*+()\[\]{}])[ -~]|\\(?![0-9A-Za-z])[ -~]")
 # Inline flags, longer escapes and nested classes change how the rest of a pattern reads.
 _UNUSUAL_SYNTAX = re.compile(r"\(\?[^:=!<]|\\(?![bBdDsSwW])[0-9A-Za-z]|\[\^?\]|\[(?:\\.|[^\]\\])*\[")
-_ESCAPE_CLASS_OR_GROUP = re.compile(r"\\.|\[(?:\\.|[^\]\\])*\]|(?P<group>\((?!\?)(?:\\.|[^()\\]|\(\?[^()]*\))*\))")
 
 
 def searchable(*text_columns: str) -> dict[str, str]:
@@ -36,7 +42,7 @@ def landmark(pattern: str) -> str:
     if _UNUSUAL_SYNTAX.search(pattern):
         return ""
     runs, depth = [""], 0
-    for atom, repeat in _TOKEN.findall(pattern):
+    for atom, repeat in _ATOM_AND_REPEAT.findall(pattern):
         depth += (atom == "(") - (atom == ")")
         if depth == 0 and atom == "|":
             return ""

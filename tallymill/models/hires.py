@@ -59,7 +59,9 @@ def score_applications(features: DataFrame) -> DataFrame:
     """
     features = materialize(features, "application-features")
     is_example = f"hired IS NOT NULL AND id % {HOLD_OUT_EVERY} != 0"
-    examples = materialize(features.where(is_example).groupBy("hired", *_FEATURES).count(), "hire-examples")
+    combinations = features.where(is_example).groupBy("hired", *_FEATURES).count()
+    # In a fixed order, the same examples always give the very same model.
+    examples = materialize(combinations.orderBy("hired", *_FEATURES), "hire-examples")
     return features.where(f"NOT ({is_example})").select(
         "account_id",
         *named(application_id="id", row_role="if(hired IS NULL, 'open', 'test')"),

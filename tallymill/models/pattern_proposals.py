@@ -21,6 +21,8 @@ from tallymill.workspace import materialize
 # A pair of words tells its indicator if it was seen this often, and nearly always with that one.
 MIN_SIGHTINGS = 3
 MIN_PURITY = 0.9
+# A phrase and a percentage that span more words than this are taken to be unrelated.
+MAX_PATTERN_WORDS = 40
 
 CAPTURED_NUMBER = "([0-9]{1,3})"
 
@@ -119,5 +121,6 @@ def _with_pattern(assigned: DataFrame) -> DataFrame:
     return (
         assigned.select("*", *named(tokens="split(wording, ' ')"))
         .select("*", *named(number=nearest))
+        .where(f"{end} - {start} < {MAX_PATTERN_WORDS}")
         .select("*", *named(pattern=pattern))
     )

@@ -11,22 +11,12 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tallymill.functions.expressions import (
-    array_of,
-    constant_rows,
-    first_of,
-    is_in,
-    look_up,
-    named,
-    quoted,
-    share_pct,
-    struct_of,
-    text_array,
-)
+from tallymill.functions.expressions import array_of, constant_rows, first_of, named, quoted, share_pct, struct_of
 from tallymill.functions.patterns import Search, searchable
 from tallymill.functions.percentages import MARKED, NOT_REPORTED, REAL_NULL
 from tallymill.functions.text import normalized
-from tallymill.operators.layout import COLUMN_NUMBERS, COLUMN_TEXTS, with_columns
+from tallymill.operators.layout import COLUMN_NUMBERS, COLUMN_TEXTS, with_print_columns
+from tallymill.operators.page_markets import market_pages
 from tallymill.sources.catalogue import Market, Rule, as_constant
 from tallymill.sources.schemas import MARKET_COLUMNS
 
@@ -69,16 +59,6 @@ def per_rule(
     return pages.selectExpr(*keep, f"inline({paired})").select(*keep, "rule.*", "found")
 
 
-def market_pages(pages: DataFrame, markets: Sequence[Market]) -> DataFrame:
-    """The pages whose `country_name` is exactly a market's, with its `country_code`."""
-    return pages.where(_is_market(markets)).select("*", *named(country_code=_code_of_name(markets)))
-
-
-def unknown_market_pages(pages: DataFrame, markets: Sequence[Market]) -> DataFrame:
-    """The pages that extraction passes over: those with a misspelt, foreign or missing name."""
-    return pages.where(f"NOT coalesce({_is_market(markets)}, false)")
-
-
 def extract_indicators(
     pages: DataFrame,
     words: DataFrame,
@@ -122,52 +102,10 @@ def provenance(pages: DataFrame, words: DataFrame, markets: Sequence[Market], ru
     return found.where("found IS NOT NULL").select("page_id", "indicator_code", "found.*")
 
 
-def market_lookup(reports: DataFrame, pages: DataFrame, markets: Sequence[Market]) -> DataFrame:
-    """Per report and expected or printed country name: does it have exactly one page?"""
-    names = text_array(_codes_by_name(markets))
-    expected = reports.select("delivery_id", *named(country_name=f"explode({names})"))
-    printed = (
-        pages.where("country_name IS NOT NULL")
-        .groupBy("delivery_id", "country_name")
-        .agg(*named(n="count(*)", first_page="min(page_number)"))
-        .join(reports, "delivery_id", "left_semi")
-    )
-    finding = f"""CASE WHEN NOT {_is_market(markets)} THEN 'unknown'
-        WHEN n IS NULL THEN 'no_page' WHEN n = 1 THEN 'ok' ELSE 'repeated' END"""
-    return expected.join(printed, ["delivery_id", "country_name"], "full").select(
-        "delivery_id",
-        "country_name",
-        *named(country_code=_code_of_name(markets), n_pages="coalesce(n, 0)"),
-        "first_page",
-        *named(finding=finding),
-    )
-
-
-def name_repairs(pages: DataFrame, markets: Sequence[Market]) -> DataFrame:
-    """Per printed name that is no market's: the market it probably means, if one is near enough.
-
-    Case and outer white space are ignored; beyond that, one letter in four may differ.
-    """
-    printed = f"lower({normalized('country_name')})"
-    n_edits = f"nullif(levenshtein({printed}, lower(m.country_name), int(length(m.country_name) / 4)), -1)"
-    candidate = struct_of(n_edits=n_edits, country_code="m.country_code", market_name="m.country_name")
-    candidates = f"transform({as_constant(markets, 'country_code string, country_name string')}, m -> {candidate})"
-    return (
-        unknown_market_pages(pages.where("country_name IS NOT NULL"), markets)
-        .groupBy("country_name")
-        .agg(*named(n_pages="count(*)", n_deliveries="count(DISTINCT delivery_id)"))
-        .select("*", *named(nearest=f"array_min(filter({candidates}, near -> near.n_edits IS NOT NULL))"))
-        .select("*", "nearest.country_code", "nearest.market_name", "nearest.n_edits")
-        .drop("nearest")
-    )
-
-
 def coverage(reports: DataFrame, extracted: DataFrame, markets: Sequence[Market], rules: Sequence[Rule]) -> DataFrame:
     """Per report and rule: for how many of the markets the extraction found a value."""
     counts = extracted.groupBy("delivery_id", "indicator_code").agg(
-        *named(
-            n_filled="count(DISTINCT if(value_pct IS NULL, NULL, country_code))", n_marked=f"count_if({MARKED})"
-        )
+        *named(n_filled="count(DISTINCT if(value_pct IS NULL, NULL, country_code))", n_marked=f"count_if({MARKED})")
     )
     level = f"CASE n_filled WHEN 0 THEN 'empty' WHEN {len(markets)} THEN 'full' ELSE 'partial' END"
     return (
@@ -201,20 +139,7 @@ def extract_header() -> str:
 def _with_texts(pages: DataFrame, words: DataFrame) -> DataFrame:
     """Pages with every text that an attempt may name. A page without words has null columns."""
     return (
-        with_columns(pages, words)
+        with_print_columns(pages, words)
         .select("*", *named(whole_page=normalized("page_text")))
         .select("*", *named(**searchable("whole_page", *COLUMN_TEXTS)))
     )
-
-
-def _codes_by_name(markets: Sequence[Market]) -> dict[str, str]:
-    return {market.country_name: market.country_code for market in reversed(markets)}
-
-
-def _is_market(markets: Sequence[Market]) -> str:
-    return is_in("country_name", _codes_by_name(markets))
-
-
-def _code_of_name(markets: Sequence[Market]) -> str:
-    codes = {name: quoted(code) for name, code in _codes_by_name(markets).items()}
-    return look_up("country_name", codes, otherwise="CAST(NULL AS string)")

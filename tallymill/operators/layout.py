@@ -50,7 +50,7 @@ def page_columns(words: DataFrame) -> DataFrame:
     )
 
 
-def with_columns(pages: DataFrame, words: DataFrame) -> DataFrame:
+def with_print_columns(pages: DataFrame, words: DataFrame) -> DataFrame:
     """`pages` with their `page_columns`, which are null for a page without words."""
     # Words compress so well that Spark would take their texts for small enough to broadcast.
     return pages.join(page_columns(words).hint("merge"), "page_id", "left")
@@ -60,7 +60,7 @@ def column_texts(pages: DataFrame, words: DataFrame) -> DataFrame:
     """Three rows per page, with '' and 0 for a column without words."""
     columns = ", ".join(f"{k}, coalesce(n_words_{k}, 0L), coalesce(column_{k}, '')" for k in COLUMN_NUMBERS)
     one_per_column = f"stack({len(COLUMN_NUMBERS)}, {columns}) AS (column_no, n_words, column_text)"
-    return with_columns(pages, words).selectExpr("page_id", one_per_column)
+    return with_print_columns(pages, words).selectExpr("page_id", one_per_column)
 
 
 def clean_page_texts(pages: DataFrame) -> DataFrame:

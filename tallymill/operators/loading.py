@@ -63,25 +63,27 @@ class Loader:
             with self.store.transaction() as transaction:
                 side_by_side(self.store.spark, *(partial(transaction.append, *export) for export in missing.items()))
 
-    def pending(self, files: DataFrame) -> DataFrame:
-        """The `files` that the ledger does not know yet, and the held ones whose source now exists."""
+    def pending(self, files: DataFrame, create_sources: bool = False) -> DataFrame:
+        """The `files` that the ledger does not know yet, and the held ones whose source exists or may be created."""
         if not self.store.has(LEDGER):
             return files
-        ledger = self.store.read(LEDGER).join(self._sources().select("source_code", "id"), "source_code", "left")
-        done = ledger.where("outcome != 'held' OR id IS NULL")
+        ledger = self.store.read(LEDGER)
+        done = ledger.where("outcome != 'held'")
+        if not create_sources:
+            done = done.unionByName(ledger.where("outcome = 'held'").join(self._sources(), "source_code", "left_anti"))
         return materialize(files.join(done, "delivery_id", "left_anti"), "pending-files")
 
     def load_market_files(
         self, files: DataFrame, rows: DataFrame, create_sources: bool = True, run_no: int | None = None
     ) -> None:
         """Gate and load market files. Their sources are upserted, unless `create_sources` is off."""
-        files = self.pending(files)
+        files = self.pending(files, create_sources)
         gated = gates.market_gate(files, narrowed_to(rows, files, "delivery_id"))
         self._load(gated, rows, [INDICATORS], create_sources, run_no)
 
     def load_reports(self, reports: DataFrame, extracted: DataFrame) -> None:
         """Gate and load what was extracted from reports, keeping the gate's counts in the store."""
-        gated = gates.report_gate(self.pending(reports), extracted)
+        gated = gates.report_gate(self.pending(reports, create_sources=True), extracted)
         self._load(gated, extracted, [INDICATORS], create_sources=True, keep_counts_in=REPORT_COUNTS)
 
     def load_global_files(self, files: DataFrame, rows: DataFrame) -> None:

@@ -12,7 +12,7 @@ from tallymill.operators.api_records import CLIENTS, current_records
 from tallymill.operators.skew import join_summary
 from tallymill.workspace import materialize
 
-# Each hop appends a whole known chain, so one pass makes the chains this much plus one times longer.
+# Each hop appends a whole known chain, so three hops make the chains four times as long.
 _HOPS_PER_PASS = 3
 
 

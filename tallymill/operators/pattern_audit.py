@@ -10,7 +10,7 @@ from tallymill.functions.expressions import array_of, constant_table, evaluated_
 from tallymill.functions.patterns import Search, searchable
 from tallymill.functions.text import normalized
 from tallymill.operators.extraction import attempts, per_rule
-from tallymill.operators.layout import COLUMN_TEXTS, page_columns, with_columns
+from tallymill.operators.layout import COLUMN_TEXTS, page_columns, with_print_columns
 from tallymill.sources.catalogue import Rule
 
 _SENTENCE_BREAK = r"(?<=\.) "
@@ -65,7 +65,7 @@ def ambiguous_matches(pages: DataFrame, words: DataFrame, rules: Sequence[Rule])
         return search.if_found(struct_of(doubt=f"if({n_signs} > 1 OR {search.number_is_cut}, {details}, NULL)"))
 
     found = per_rule(
-        with_columns(pages, words).select("*", *named(**searchable(*COLUMN_TEXTS))),
+        with_print_columns(pages, words).select("*", *named(**searchable(*COLUMN_TEXTS))),
         rules,
         (first_of(doubt_about(a.search) for a in attempts(rule) if a.found_in == "column") for rule in rules),
         "struct<doubt struct<value_pct double, n_percent_signs int, cut_number boolean>>",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.models import pattern_proposals
-from tallymill.operators import extraction, gates, global_figures, layout, pattern_audit
+from tallymill.operators import extraction, gates, global_figures, layout, page_markets, pattern_audit
 from tallymill.sources.outputs import Outputs
 from tallymill.sources.tables import Tables
 from tallymill.workspace import materialize, side_by_side
@@ -35,7 +35,7 @@ def market_extract(spark: SparkSession, data_dir: str, output_dir: str | None =
     pages that name no market as `unknown_pages`, and the cell counts as `extraction_totals`.
     """
     tables, outputs = Tables(spark, data_dir), Outputs(spark, output_dir)
-    unknown = extraction.unknown_market_pages(tables.read("report_pages"), tables.markets)
+    unknown = page_markets.unknown_market_pages(tables.read("report_pages"), tables.markets)
     extracted, _ = side_by_side(
         spark,
         lambda: outputs.write_table("extracted_rows", _extracted(tables)),
@@ -84,13 +84,13 @@ def page_text_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_market_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per report: the markets with no page, one or several, and the printed names that are no market's."""
     tables = Tables(spark, data_dir)
-    return extraction.market_lookup(tables.deliveries("report"), tables.read("report_pages"), tables.markets)
+    return page_markets.market_lookup(tables.deliveries("report"), tables.read("report_pages"), tables.markets)
 
 
 def page_name_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each misspelt country name that keeps pages out of the extraction, the market it probably means."""
     tables = Tables(spark, data_dir)
-    return extraction.name_repairs(tables.read("report_pages"), tables.markets)
+    return page_markets.name_repairs(tables.read("report_pages"), tables.markets)
 
 
 def extraction_provenance(spark: SparkSession, data_dir: str) -> DataFrame:

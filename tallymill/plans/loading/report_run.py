@@ -29,7 +29,7 @@ class ReportRun:
 
     def begin(self) -> bool:
         """Fix the reports that the store has not seen as this run's, and tell whether there are any."""
-        waiting = self._loader.pending(self._tables.deliveries("report"))
+        waiting = self._loader.pending(self._tables.deliveries("report"), create_sources=True)
         if waiting.isEmpty():
             return False
         self._stages.write_table("reports", waiting)

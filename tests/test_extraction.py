@@ -18,7 +18,7 @@ def test_words_are_read_by_column_line_and_position(spark, data):
         ("third", 479.9, 12.6),
         ("fourth", 479.9, 17.4),
         ("left", 480.0, 0.0),
-        ("right", 959.9, 0.0),
+        ("right", 959.9, -1.0),
     ]
     words = [
         {"page_id": 1, "source_code": "S", "seq": seq, "word": word, "x0": x0, "top": top}

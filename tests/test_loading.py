@@ -123,6 +123,13 @@ def test_a_global_file_is_held_until_its_source_exists(spark, data, out, store):
     assert rows(store().read(GLOBALS), "source_id", "change_pp") == [(source_id, Decimal("-9.99"))]
 
 
+def test_market_files_that_a_reload_held_back_are_taken_by_a_full_load(spark, data, out, store):
+    folder = data(**EXPORT, **BACKLOG)
+    assert rows(jobs.replace_by_source(spark, folder, out), "source_code", "value_pct") == LOADED[1:]
+    jobs.market_load(spark, folder, out)
+    assert rows(store().read(INDICATORS), "source_code", "value_pct") == LOADED
+
+
 def test_report_run_restarts_after_its_last_finished_stage(spark, data, out, monkeypatch):
     tables = EXPORT | {"markets": [market("NA", "Navarel")], "indicator_rules": [rule("a", "([0-9]{1,3})% agree")]}
     reports = [delivery(1, kind="report"), delivery(2, kind="report")]
