@@ -65,17 +65,17 @@ class Search:
 
     def if_found(self, result: str) -> str:
         """`result`, which may use the matched text as `matched`; null without a match."""
-        return f"get(transform(array_compact(array({self.whole_match})), matched -> {result}), 0)"
+        return self._only_element(f"transform({self._captured(self.pattern, 0)}, matched -> {result})")
 
     @property
     def whole_match(self) -> str:
         """The matched text; null without a match."""
-        return self._group(self.pattern, 0)
+        return self._only_element(self._captured(self.pattern, 0))
 
     @property
     def number(self) -> str:
         """The number in the pattern's group; null without a match."""
-        return f"try_cast({self._group(self.pattern, 1)} AS double)"
+        return f"try_cast({self._only_element(self._captured(self.pattern, 1))} AS double)"
 
     @property
     def number_is_cut(self) -> str:
@@ -89,10 +89,12 @@ class Search:
             raise ValueError(f"The pattern {self.pattern!r} has no group that captures a number.")
         before, after = self.pattern[: group.start()], self.pattern[group.end() :]
         probing = rf"{before}(?:(?<=[0-9]\.?){group[0]}|{group[0]}){after}"
-        return f"({self._group(probing, 1)} IS NOT NULL)"
+        return f"(size({self._captured(probing, 1)}) > 0)"
 
-    def _group(self, pattern: str, number: int) -> str:
-        may_match = f"contains({self.text_column}_folded, {quoted(landmark(self.pattern))})"
-        found = f"regexp_extract({self.text_column}, {quoted(IGNORE_CASE + pattern)}, {number})"
-        # `nullif(found, '')` would search twice.
-        return f"if({may_match}, get(array_remove(array({found}), ''), 0), NULL)"
+    def _captured(self, pattern: str, group: int) -> str:
+        """The text of `group` as an array of one element or none; `nullif` would search twice."""
+        return f"array_remove(array(regexp_extract({self.text_column}, {quoted(IGNORE_CASE + pattern)}, {group})), '')"
+
+    def _only_element(self, found: str) -> str:
+        """The element of the array `found`, which is not evaluated unless the landmark is there."""
+        return f"if(contains({self.text_column}_folded, {quoted(landmark(self.pattern))}), get({found}, 0), NULL)"

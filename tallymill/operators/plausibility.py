@@ -8,7 +8,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame
 
 from tallymill.functions.expressions import constant_rows, is_in, named
-from tallymill.functions.percentages import DIRECTION, OUTLIER, REAL_NULL, out_of_range
+from tallymill.functions.percentages import DIRECTION, OUTLIER, REAL_NULL, out_of_range, steady_mean
 from tallymill.operators.ordered_groups import ROW_NUMBER, OrderedGroups, has_hot_group
 from tallymill.operators.skew import with_first_line
 from tallymill.sources.catalogue import Rule
@@ -90,8 +90,8 @@ def compared_cells(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         .groupBy("delivery_id", "comparison_no", "country_code", *named(must_exceed="op = '>'"))
         .agg(
             *named(
-                left_value="avg(value_pct) FILTER (WHERE code = indicator_code)",
-                right_value="avg(value_pct) FILTER (WHERE code = other_code)",
+                left_value=steady_mean("if(code = indicator_code, value_pct, NULL)"),
+                right_value=steady_mean("if(code = other_code, value_pct, NULL)"),
             )
         )
         .select("*", *named(violated=violated))

@@ -59,7 +59,8 @@ def global_extract(spark: SparkSession, data_dir: str, output_dir: str | None =
     outputs = Outputs(spark, output_dir)
     rows = Tables(spark, data_dir).read("global_rows")
     verdicts = materialize(gates.global_assertions(rows), "assertions")
-    published = global_figures.with_change(rows.join(verdicts.where("reason IS NULL"), "delivery_id", "left_semi"))
+    sound_rows = rows.join(verdicts.where("reason IS NULL"), "delivery_id", "left_semi")
+    published = materialize(global_figures.with_change(sound_rows), "global-figures")
     side_by_side(
         spark,
         lambda: outputs.write_csv("global_files", published),

@@ -70,6 +70,11 @@ def test_a_comparison_that_cannot_be_checked_is_reported(spark, data):
     ]
 
 
+def test_copies_of_a_value_do_not_round_their_way_past_a_comparison(spark, data):
+    folder = data(**CATALOGUE, market_rows=market_file(1, *[("NA", "high", 0.1)] * 3, ("NA", "low", 0.1)))
+    assert rows(jobs.consistency_check(spark, folder), "outcome", "left_value") == [("violated", 0.1)]
+
+
 @pytest.mark.parametrize("job", [jobs.market_validate, jobs.consistency_check, jobs.validation_summary])
 def test_an_unknown_operator_is_rejected(spark, data, job):
     folder = data(indicator_rules=[rule("high", comparisons=[{"op": ">=", "other_code": "low"}])])
