@@ -30,6 +30,9 @@ _ON_A_CLUSTER = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Throughput before pause times, and room to compile all the code that Spark generates.
+_LOCAL_JVM_OPTIONS = ("-XX:+UseParallelGC", "-XX:-DontCompileHugeMethods", "-XX:ReservedCodeCacheSize=512m")
+
 
 def build_session(cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session: on `cores` local threads, or else wherever spark-submit points it."""
@@ -41,7 +44,7 @@ def _single_machine(cores: int) -> dict[str, str]:
     return {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": "8g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:-DontCompileHugeMethods",
+        "spark.driver.extraJavaOptions": " ".join(_LOCAL_JVM_OPTIONS),
         "spark.sql.shuffle.partitions": str(cores),
         # With little data, keep all cores busy and spare each aggregate a 64 MB page.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
