@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from tallymill.functions import json_values
 from tallymill.functions.expressions import named
 from tallymill.operators.api_records import CANDIDATES, current_records
+from tallymill.operators.components import connected_components
 from tallymill.operators.skew import join_summary
 from tallymill.workspace import materialize
 
@@ -33,7 +34,7 @@ def people(contacts: DataFrame) -> DataFrame:
     first_holders = values.groupBy(*shared).agg(*named(low="min(id)", n="count(*)")).where("n > 1")
     links = join_summary(values, first_holders.hint("merge"), shared, "inner").where("id > low")
 
-    members = connected_components(links.selectExpr("account_id", "id AS high", "low"))
+    members = connected_components(links.selectExpr("account_id", "id AS high", "low"), within=["account_id"])
     person = ["account_id", "person_id"]
     sizes = members.groupBy("account_id", *named(person_id="low")).agg(*named(n_records="count(*) + 1"))
     assigned = contacts.join(members.withColumnRenamed("high", "id"), ["account_id", "id"], "left").select(
@@ -42,40 +43,3 @@ def people(contacts: DataFrame) -> DataFrame:
     return join_summary(assigned, sizes, person).select(
         "account_id", "candidate_id", "person_id", *named(n_records="coalesce(n_records, 1)")
     )
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """Rewire links (`account_id`, `high` > `low`) until each id points at the lowest of its component.
-
-    Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014). The number of links never grows, and long chains halve each pass.
-    """
-    links = materialize(links, "links")
-    while True:
-        links = materialize(_small_star(_large_star(links)).distinct(), "links")
-        if _all_stars(links):
-            return links
-
-
-def _with_lowest_neighbour(links: DataFrame, of: str) -> DataFrame:
-    lowest = links.groupBy("account_id", *named(**{of: "high"})).agg(*named(lowest="min(low)"))
-    return join_summary(links, lowest, ["account_id", of])
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Each id hands its higher neighbours over to its own lowest neighbour."""
-    return _with_lowest_neighbour(links, of="low").selectExpr("account_id", "high", "coalesce(lowest, low) AS low")
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Each id keeps only its lowest neighbour, and links its other lower neighbours to that one."""
-    return _with_lowest_neighbour(links, of="high").selectExpr(
-        "account_id", "if(low = lowest, high, low) AS high", "lowest AS low"
-    )
-
-
-def _all_stars(links: DataFrame) -> bool:
-    """Whether every id that points somewhere takes part in no other link."""
-    ends = links.selectExpr("account_id", "stack(2, high, true, low, false) AS (id, points)")
-    tangled = ends.groupBy("account_id", "id").agg(*named(tangled="any(points) AND count(*) > 1")).where("tangled")
-    return tangled.isEmpty()

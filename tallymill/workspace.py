@@ -75,6 +75,13 @@ def intermediate_scope(spark: SparkSession) -> Iterator[None]:
             filesystem.delete(path, True)
 
 
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Materialize what `compute` returns, and discard the tables that it needed on the way."""
+    outside = copy_context()
+    with intermediate_scope(spark):
+        return outside.run(materialize, compute(), purpose)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:
