@@ -1,0 +1,91 @@
+"""Blocked Bloom filters, built and probed with DataFrame operations alone.
+
+A key is a well-mixed long, such as an `xxhash64`. It picks one 64-bit word of the filter and sets
+four bits there. A filter never has more than `spark.tallymill.bloomWords` words, so it can always be
+broadcast: with more keys than it has room for, it lets more strangers through, but it never misses a key.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallymill.functions.expressions import named
+from tallymill.workspace import materialize
+
+MAX_WORDS_SETTING = "spark.tallymill.bloomWords"
+# 16 MB of bits: 0.5% false positives with 8 million keys, 3% with 16 million.
+DEFAULT_MAX_WORDS = 1 << 21
+
+_BITS_PER_KEY = 4
+_KEYS_PER_WORD = 4
+
+
+@dataclass(frozen=True)
+class BloomFilter:
+    """The non-zero words (`bloom_word`, `bloom_bits`) of a filter of `n_words`, a power of two."""
+
+    words: DataFrame
+    n_words: int
+
+    @classmethod
+    def of_keys(cls, rows: DataFrame, key: str) -> BloomFilter:
+        """A filter that holds the `key` of every row."""
+        return cls._folded(rows.select(*named(bloom_word=_word(key, 1 << 48), bloom_bits=_bits(key))))
+
+    @classmethod
+    def of_repeats(cls, rows: DataFrame, key: str, n_rows: int) -> BloomFilter:
+        """A filter that holds every `key` that occurs more than once among about `n_rows` rows.
+
+        All keys go into a roomy filter, which is spread over the cluster, and only the bits that
+        were set twice are kept. A bit that is set but cancels out under XOR was set an even number
+        of times. If that does not account for all insertions into a word, some bit was set three
+        times or more, and all bits of the word are kept. These aggregates are of fixed size and
+        combine before the shuffle, however often a key repeats.
+        """
+        even = "(seen & ~odd)"
+        accounted_for = f"bit_count(odd) + 2 * bit_count({even}) = {_BITS_PER_KEY} * n"
+        repeated = (
+            rows.select(*named(bloom_key=key))
+            .groupBy(*named(bloom_word=_word("bloom_key", _power_of_two(2 * n_rows))))
+            .agg(*named(seen=f"bit_or({_bits('bloom_key')})", odd=f"bit_xor({_bits('bloom_key')})", n="count(*)"))
+            .select("bloom_word", *named(bloom_bits=f"if({accounted_for}, {even}, seen)"))
+            .where(f"bit_count(bloom_bits) >= {_BITS_PER_KEY}")
+        )
+        return cls._folded(repeated)
+
+    @classmethod
+    def _folded(cls, words: DataFrame) -> BloomFilter:
+        """Fold sparse words onto each other until they are as few as their content needs."""
+        words = materialize(words, "bloom-words")
+        limit = int(words.sparkSession.conf.get(MAX_WORDS_SETTING, str(DEFAULT_MAX_WORDS)))
+        n_words = min(_power_of_two(words.count() // _KEYS_PER_WORD), _power_of_two(limit + 1) // 2)
+        folded = words.groupBy(*named(bloom_word=f"bloom_word % {n_words}L"))
+        return cls(folded.agg(*named(bloom_bits="bit_or(bloom_bits)")), n_words)
+
+    def split(self, rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+        """The rows whose `key` may be in the filter, and those whose key surely is not. Neither is shuffled."""
+        probes = rows.select("*", *named(bloom_key=key)).select("*", *named(bloom_word=_word("bloom_key", self.n_words)))
+        probed = probes.join(F.broadcast(self.words), "bloom_word", "left")
+        found = F.expr(f"({_bits('bloom_key')} & ~coalesce(bloom_bits, 0L)) = 0")
+        return probed.where(found).select(rows.columns), probed.where(~found).select(rows.columns)
+
+    def narrow(self, rows: DataFrame, key: str) -> DataFrame:
+        """The rows whose `key` may be in the filter."""
+        return self.split(rows, key)[0]
+
+
+def _word(key: str, n_words: int) -> str:
+    return f"shiftrightunsigned({key}, 16) % {n_words}L"
+
+
+def _bits(key: str) -> str:
+    """One bit in each quarter of a word, chosen by the key's lowest 16 bits."""
+    positions = (f"{16 * quarter} + int(shiftright({key}, {4 * quarter}) & 15)" for quarter in range(_BITS_PER_KEY))
+    return "({})".format(" | ".join(f"shiftleft(1L, {position})" for position in positions))
+
+
+def _power_of_two(at_least: int) -> int:
+    return 1 << max(at_least - 1, 0).bit_length()
