@@ -40,7 +40,7 @@ def api_collection_profile(spark: SparkSession, data_dir: str, output_dir: str |
     Writes the `profile_report` with the total that each collection announces, the `response_counts`
     with what had to be skipped, the `field_listing` and the `client_names`.
     """
-    outputs, responses = Outputs(spark, output_dir), Tables(spark, data_dir).responses()
+    outputs, responses = Outputs(spark, output_dir), Tables(spark, data_dir).read("api_responses")
     profile, counts, *_ = side_by_side(
         spark,
         lambda: materialize(api_collections.collection_profile(responses), "collection-profile"),
@@ -64,7 +64,7 @@ def api_records_ingest(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     One pass writes `api_records/state=records` and `api_records/state=quarantine`, each by collection.
     """
-    unpacked = api_records.unpack(Tables(spark, data_dir).responses())
+    unpacked = api_records.unpack(Tables(spark, data_dir).read("api_responses"))
     routed = unpacked.selectExpr("*", "if(reason IS NULL, 'records', 'quarantine') AS state", "endpoint AS collection")
     written = Outputs(spark, output_dir).write_table("api_records", routed, split_by=["state", "collection"])
     return written.where("state = 'records'").drop("reason", "state", "collection")
@@ -72,47 +72,47 @@ def api_records_ingest(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def api_crawl_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The total that each collection announces against the records that a crawl really fetched."""
-    return api_responses.crawl_totals(Tables(spark, data_dir).responses())
+    return api_responses.crawl_totals(Tables(spark, data_dir).read("api_responses"))
 
 
 def api_page_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of pages that each crawl lost or never asked for: the list of what to fetch again."""
-    return api_responses.page_gaps(Tables(spark, data_dir).responses())
+    return api_responses.page_gaps(Tables(spark, data_dir).read("api_responses"))
 
 
 def api_envelope_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shape of each answer, found without a schema: where its list is and what the first item has."""
-    return api_responses.envelope_shapes(Tables(spark, data_dir).responses())
+    return api_responses.envelope_shapes(Tables(spark, data_dir).read("api_responses"))
 
 
 def api_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field of every collection with its JSON types, its frequency and an example."""
-    return api_fields.field_profile(Tables(spark, data_dir).responses())
+    return api_fields.field_profile(Tables(spark, data_dir).read("api_responses"))
 
 
 def api_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each field's fill rate month by month, to spot fields that appear, vanish or are renamed."""
-    return api_fields.schema_drift(Tables(spark, data_dir).responses())
+    return api_fields.schema_drift(Tables(spark, data_dir).read("api_responses"))
 
 
 def approx_field_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of distinct values of each field, which tells keys from categories."""
-    return api_fields.field_cardinality(Tables(spark, data_dir).responses())
+    return api_fields.field_cardinality(Tables(spark, data_dir).read("api_responses"))
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dominant values of every text field, also of fields with millions of distinct values."""
-    return api_fields.frequent_values(Tables(spark, data_dir).responses())
+    return api_fields.frequent_values(Tables(spark, data_dir).read("api_responses"))
 
 
 def candidate_sample_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the quick sample of each account's first 500 candidates is from the whole collection."""
-    return api_collections.sample_bias(Tables(spark, data_dir).responses())
+    return api_collections.sample_bias(Tables(spark, data_dir).read("api_responses"))
 
 
 def sampled_fill_rates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Candidate fill rates from a fair sample of 500 per account, written as `candidate_sample`."""
-    candidates = materialize(api_collections.candidate_fill_flags(Tables(spark, data_dir).responses()), "candidates")
+    candidates = materialize(api_collections.candidate_fill_flags(Tables(spark, data_dir).read("api_responses")), "candidates")
     sample = Outputs(spark, output_dir).write_table("candidate_sample", api_collections.random_sample(candidates))
     return api_collections.fill_rates(sample, candidates)
 
@@ -129,12 +129,12 @@ def client_group_roots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candidate_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candidate record with the person it belongs to, so that totals can count people."""
-    return identity.people(identity.candidate_contacts(Tables(spark, data_dir).responses()))
+    return identity.people(identity.candidate_contacts(Tables(spark, data_dir).read("api_responses")))
 
 
 def api_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records point to no candidate, vacancy or client."""
-    return recruiting.link_findings(Tables(spark, data_dir).responses())
+    return recruiting.link_findings(Tables(spark, data_dir).read("api_responses"))
 
 
 def vacancy_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,13 +144,13 @@ def vacancy_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skill_supply_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The skills that open vacancies ask for against those that available candidates have."""
-    return recruiting.skill_supply_demand(Tables(spark, data_dir).responses())
+    return recruiting.skill_supply_demand(Tables(spark, data_dir).read("api_responses"))
 
 
 def candidate_industry_fill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Predict candidates' industries from their skills. Writes them and the held-out `industry_accuracy`."""
     outputs = Outputs(spark, output_dir)
-    predicted = industries.predict_industries(Tables(spark, data_dir).responses())
+    predicted = industries.predict_industries(Tables(spark, data_dir).read("api_responses"))
     predictions = outputs.write_table("predicted_industries", predicted)
     outputs.write_csv("industry_accuracy", industries.accuracy(predictions))
     return predictions.drop("has_skills")
@@ -159,7 +159,7 @@ def candidate_industry_fill(spark: SparkSession, data_dir: str, output_dir: str
 def application_hire_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score open applications by their chance of a hire. Writes them and the held-out `hire_score_quality`."""
     outputs = Outputs(spark, output_dir)
-    features = hires.application_features(Tables(spark, data_dir).responses())
+    features = hires.application_features(Tables(spark, data_dir).read("api_responses"))
     scores = outputs.write_table("hire_scores", hires.score_applications(features))
     outputs.write_csv("hire_score_quality", hires.ranking_quality(scores))
     return scores

@@ -101,7 +101,7 @@ def benchmark_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 def breakdown_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each global figure against the range that its generations or sectors span."""
     tables = Tables(spark, data_dir)
-    spreads = breakdowns.spread(tables.deliveries(*breakdowns.KINDS), tables.breakdown_lines())
+    spreads = breakdowns.spread(tables.deliveries(*breakdowns.KINDS), tables.read("breakdown_lines"))
     return reconciliation.breakdown_findings(spreads, tables.deliveries("global"), tables.read("global_rows"))
 
 

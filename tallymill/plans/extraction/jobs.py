@@ -74,12 +74,12 @@ def global_extract(spark: SparkSession, data_dir: str, output_dir: str | None =
 def page_column_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text of each page's three print columns, rebuilt in reading order."""
     tables = Tables(spark, data_dir)
-    return layout.column_texts(tables.read("report_pages"), tables.page_words())
+    return layout.column_texts(tables.read("report_pages"), tables.read("page_words"))
 
 
 def page_text_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Searchable page text, free of typographic quotes, dashes, split words and stray white space."""
-    return layout.clean_page_texts(Tables(spark, data_dir).spread("report_pages", "page_id"))
+    return layout.clean_page_texts(Tables(spark, data_dir).read("report_pages"))
 
 
 def page_market_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +97,7 @@ def page_name_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def extraction_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit trail of the extraction: where, by which pattern and from which words each value came."""
     tables = Tables(spark, data_dir)
-    return extraction.provenance(tables.read("report_pages"), tables.page_words(), tables.markets, tables.rules)
+    return extraction.provenance(tables.read("report_pages"), tables.read("page_words"), tables.markets, tables.rules)
 
 
 def extraction_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,36 +109,38 @@ def extraction_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def pattern_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which patterns win, which are shadowed, and which disagree with the winner."""
     tables = Tables(spark, data_dir)
-    return pattern_audit.pattern_usage(tables.spread("report_pages", "page_id"), tables.rules)
+    return pattern_audit.pattern_usage(tables.read("report_pages"), tables.rules)
 
 
 def ambiguous_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values that are probably wrong: an earlier percentage of the sentence, or only a number's decimals."""
     tables = Tables(spark, data_dir)
-    return pattern_audit.ambiguous_matches(tables.read("report_pages"), tables.page_words(), tables.rules)
+    return pattern_audit.ambiguous_matches(tables.read("report_pages"), tables.read("page_words"), tables.rules)
 
 
 def unclaimed_percentages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wordings of percentages that no rule picks up: the work list for new patterns."""
     tables = Tables(spark, data_dir)
-    return pattern_audit.unclaimed_wordings(tables.page_words(), tables.rules)
+    return pattern_audit.unclaimed_wordings(tables.read("page_words"), tables.rules)
 
 
 def pattern_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each unclaimed wording that resembles a known indicator: that indicator and a pattern for it."""
     tables = Tables(spark, data_dir)
-    return pattern_proposals.propose_patterns(pattern_audit.percentage_sentences(tables.page_words()), tables.rules)
+    sentences = pattern_audit.percentage_sentences(tables.read("page_words"))
+    return pattern_proposals.propose_patterns(sentences, tables.rules)
 
 
 def source_layout_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source and column: whether its words fit the fixed borders that the extraction assumes."""
-    return layout.layout_profile(Tables(spark, data_dir).page_words())
+    return layout.layout_profile(Tables(spark, data_dir).read("page_words"))
 
 
 def column_border_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's own column borders, for reports that the fixed ones cut wrongly."""
-    return layout.calibrated_borders(Tables(spark, data_dir).page_words())
+    return layout.calibrated_borders(Tables(spark, data_dir).read("page_words"))
 
 
 def _extracted(tables: Tables) -> DataFrame:
-    return extraction.extract_indicators(tables.read("report_pages"), tables.page_words(), tables.markets, tables.rules)
+    pages, words = tables.read("report_pages"), tables.read("page_words")
+    return extraction.extract_indicators(pages, words, tables.markets, tables.rules)

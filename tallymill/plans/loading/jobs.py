@@ -41,7 +41,7 @@ def market_load(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """Gate market files, upsert their sources, replace each source's rows, and count what is stored."""
     tables = Tables(spark, data_dir)
     loader = market_loader(tables, Outputs(spark, output_dir))
-    loader.load_market_files(tables.deliveries("market"), tables.market_cells())
+    loader.load_market_files(tables.deliveries("market"), tables.read("market_rows"))
     return verification.market_counts(loader.store)
 
 
@@ -57,7 +57,7 @@ def market_load_resume(
     backlog = tables.deliveries("market")
     for run_no, files in enumerate([backlog.where(F.col("delivered_at") < stop_at), backlog], 1):
         loader = market_loader(tables, outputs)
-        loader.load_market_files(files, tables.market_cells(), run_no=run_no)
+        loader.load_market_files(files, tables.read("market_rows"), run_no=run_no)
     ledger = loader.store.read(LEDGER).where("kind = 'market'")
     return ledger.select("delivery_id", "source_code", "run_no", "outcome", "n_deleted", "n_inserted")
 
@@ -66,7 +66,7 @@ def replace_by_source(spark: SparkSession, data_dir: str, output_dir: str | None
     """Reload the sources that the store knows, hold back the others, and return all stored market rows."""
     tables = Tables(spark, data_dir)
     loader = market_loader(tables, Outputs(spark, output_dir))
-    loader.load_market_files(tables.deliveries("market"), tables.market_cells(), create_sources=False)
+    loader.load_market_files(tables.deliveries("market"), tables.read("market_rows"), create_sources=False)
     return loader.store.read(INDICATORS).select("source_id", "source_code", *MARKET_COLUMNS, "deviation_pp")
 
 
@@ -98,7 +98,7 @@ def store_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Load market files and then global files, so that these find the sources which those create."""
     tables = Tables(spark, data_dir)
     loader = market_loader(tables, Outputs(spark, output_dir))
-    loader.load_market_files(tables.deliveries("market"), tables.market_cells())
+    loader.load_market_files(tables.deliveries("market"), tables.read("market_rows"))
     loader.load_global_files(tables.deliveries("global"), tables.read("global_rows"))
     return verification.refresh_counts(loader.store, tables.read("stored_sources"))
 
@@ -110,7 +110,7 @@ def breakdown_load(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     tables, outputs = Tables(spark, data_dir), Outputs(spark, output_dir)
     files = tables.deliveries(*breakdowns.KINDS)
-    judged = breakdowns.judge_lines(files, tables.breakdown_lines())
+    judged = breakdowns.judge_lines(files, tables.read("breakdown_lines"))
     lines = materialize(judged, "breakdown-lines")
     loader = _source_loader(tables, outputs)
     side_by_side(
@@ -142,7 +142,7 @@ def load_gates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the loader would accept each market and global file, with the count of each fault."""
     tables = Tables(spark, data_dir)
     return gates.gate_overview(
-        gates.market_gate(tables.deliveries("market"), tables.market_cells()),
+        gates.market_gate(tables.deliveries("market"), tables.read("market_rows")),
         gates.global_gate(tables.deliveries("global"), tables.read("global_rows")),
         tables.read("stored_sources"),
     )
@@ -158,20 +158,20 @@ def reload_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def value_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the `value_history` that replacing rows loses: every version of each value, and when it held."""
     tables = Tables(spark, data_dir)
-    versions = reconciliation.value_versions(tables.deliveries("market"), tables.market_cells())
+    versions = reconciliation.value_versions(tables.deliveries("market"), tables.read("market_rows"))
     return Outputs(spark, output_dir).write_table("value_history", versions)
 
 
 def market_csv_roundtrip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Hand market rows over as the CSV files `market_rows_csv`, and return them as the next job reads them."""
     outputs = Outputs(spark, output_dir)
-    outputs.write_csv("market_rows_csv", Tables(spark, data_dir).spread("market_rows", "delivery_id", "line_no"))
+    outputs.write_csv("market_rows_csv", Tables(spark, data_dir).read("market_rows"))
     return outputs.read_csv("market_rows_csv", SCHEMAS["market_rows"])
 
 
 def market_loader(tables: Tables, outputs: Outputs) -> Loader:
     """A loader for the job's store, which starts from both exported tables."""
-    return Loader(outputs.store(), tables.read("stored_sources"), tables.spread("stored_indicators", "source_id"))
+    return Loader(outputs.store(), tables.read("stored_sources"), tables.read("stored_indicators"))
 
 
 def _source_loader(tables: Tables, outputs: Outputs) -> Loader:

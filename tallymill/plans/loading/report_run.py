@@ -46,7 +46,7 @@ class ReportRun:
         tables = self._tables
         if not self._stages.is_complete("extract"):
             pages = tables.read("report_pages").join(reports, "delivery_id", "left_semi")
-            words = narrowed_to(tables.page_words(), pages, "page_id")
+            words = narrowed_to(tables.read("page_words"), pages, "page_id")
             rows = extraction.extract_indicators(pages, words, tables.markets, tables.rules, keep=["delivery_id"])
             self._stages.write_csv("extract", rows)
         # The checks read single columns many times over, which CSV is too slow for.

@@ -47,6 +47,7 @@ def _single_machine(cores: int) -> dict[str, str]:
         "spark.driver.extraJavaOptions": " ".join(_LOCAL_JVM_OPTIONS),
         "spark.sql.shuffle.partitions": str(cores),
         # With little data, keep all cores busy and spare each aggregate a 64 MB page.
+        "spark.sql.files.openCostInBytes": "256k",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
         "spark.buffer.pageSize": "2m",
         "spark.ui.showConsoleProgress": "false",

@@ -13,11 +13,6 @@ from tallymill.functions.expressions import is_in
 from tallymill.sources import catalogue, filesystem
 from tallymill.sources.schemas import SCHEMAS
 
-# Spark does not cut files into smaller pieces than this by default.
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-# Only tables below 64 MB are ever spread, so a hot key cannot make a large task of one.
-_MAX_SPREAD_CORES = 32
-
 
 class Tables:
     """Reads the tables under `data_dir` with their declared schemas."""
@@ -43,17 +38,6 @@ class Tables:
         missing = [column for column in self.read(name).columns if column not in present]
         return f"lacks the columns {', '.join(missing)}" if missing else None
 
-    def spread(self, name: str, *keys: str) -> DataFrame:
-        """The table, dealt out by `keys` if its files are too small to keep half the cores busy.
-
-        Meant for well-compressed data that is costly to process. A large table has splits enough
-        and is returned as it is, without a shuffle.
-        """
-        table = self.read(name)
-        cores = min(self.spark.sparkContext.defaultParallelism, _MAX_SPREAD_CORES)
-        is_small = filesystem.scanned_bytes(table) < _SMALLEST_SPLIT_BYTES * cores / 2
-        return table.repartition(cores, *keys) if is_small and len(table.inputFiles()) < cores / 2 else table
-
     def stream(self, name: str, options: Mapping[str, str]) -> DataFrame:
         """The table as a stream of the files that land in it."""
         if not filesystem.exists(self.spark, self.path(name)):
@@ -66,22 +50,6 @@ class Tables:
         """The delivered files of the given kinds."""
         return self.read("deliveries").where(is_in("kind", kinds))
 
-    def page_words(self) -> DataFrame:
-        """The positioned words, ready to be worked on page by page."""
-        return self.spread("page_words", "page_id")
-
-    def market_cells(self) -> DataFrame:
-        """The market rows, ready to be worked on cell by cell."""
-        return self.spread("market_rows", "delivery_id", "indicator_code")
-
-    def breakdown_lines(self) -> DataFrame:
-        """The raw generation and sector lines, ready to be parsed."""
-        return self.spread("breakdown_lines", "delivery_id", "line_no")
-
-    def responses(self) -> DataFrame:
-        """The landed API responses, ready to be parsed."""
-        return self.spread("api_responses", "response_id")
-
     @cached_property
     def markets(self) -> list[catalogue.Market]:
         """The expected markets."""

@@ -59,7 +59,7 @@ def stream_market_extract(
 
     def extract(transaction: Transaction, batch: DataFrame) -> None:
         pages = materialize(batch, "pages")
-        words = narrowed_to(tables.page_words(), pages, "page_id")
+        words = narrowed_to(tables.read("page_words"), pages, "page_id")
         kept = ("page_id", "delivery_id", "landed_at")
         rows = extraction.extract_indicators(pages, words, tables.markets, tables.rules, kept)
         figures = transaction.append(EXTRACTED, rows).select(
@@ -116,7 +116,7 @@ def stream_market_load(
     loader = market_loader(tables, Outputs(spark, output_dir))
 
     def load(batch: DataFrame, _batch_no: int) -> None:
-        loader.load_market_files(materialize(batch, "deliveries"), tables.market_cells())
+        loader.load_market_files(materialize(batch, "deliveries"), tables.read("market_rows"))
 
     run_batches(tables.stream("deliveries", pace.source_options).where("kind = 'market'"), loader.store, load, pace)
     return verification.market_standing(loader.store)
