@@ -10,9 +10,7 @@ from tallymill.functions.expressions import named, quoted, text_array
 from tallymill.sources.catalogue import Market
 
 # Page ids follow from delivery and page number, so decoding a file again gives the same ids.
-_PAGES_PER_DELIVERY = 100_000
-_PAGE_ID = f"""if(page_number < {_PAGES_PER_DELIVERY}, delivery_id * {_PAGES_PER_DELIVERY} + page_number,
-    raise_error(path || ' has too many pages'))"""
+_PAGE_ID = f"delivery_id * {2**31} + page_number"
 
 _LINE_BREAK = r"(?U)\h*\R\s*"
 

@@ -13,17 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.expressions import named, struct_of
+from tallymill.settings import HOT_GROUP_ROWS
 from tallymill.workspace import materialize
 
-HOT_GROUP_SETTING = "spark.tallymill.hotGroupRows"
-DEFAULT_HOT_GROUP_ROWS = 100_000
-
 _SLICE = "slice_no"
 
 
 def has_hot_group(rows: DataFrame, *keys: str) -> bool:
     """Whether some group has more rows than one window partition should. Counts map-side first."""
-    limit = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
+    limit = HOT_GROUP_ROWS.value_in(rows.sparkSession)
     return not rows.groupBy(*keys).count().where(f"count > {limit}").isEmpty()
 
 

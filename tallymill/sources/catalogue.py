@@ -12,8 +12,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame
 
 from tallymill.functions.expressions import constant_rows
-
-MAX_CATALOGUE_ROWS = 10_000
+from tallymill.settings import MAX_CATALOGUE_ROWS
 
 
 @dataclass(frozen=True)
@@ -98,8 +97,9 @@ def as_constant(entries: Iterable[Market | Rule], fields: str) -> str:
 
 
 def _entries(table: DataFrame, *order: str) -> list[dict]:
-    rows = table.limit(MAX_CATALOGUE_ROWS + 1).collect()
-    if len(rows) > MAX_CATALOGUE_ROWS:
-        raise ValueError(f"The catalogue keyed by {order[0]} has more than {MAX_CATALOGUE_ROWS} rows.")
+    limit = MAX_CATALOGUE_ROWS.value_in(table.sparkSession)
+    rows = table.limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ValueError(f"The catalogue keyed by {order[0]} has more than {limit} rows; see {MAX_CATALOGUE_ROWS.key}.")
     rows.sort(key=lambda row: [row[column] for column in order])
     return [row.asDict(recursive=True) for row in rows]

@@ -7,12 +7,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.functions.expressions import named, quoted
+from tallymill.settings import MAX_CSV_COLUMNS
 from tallymill.sources.outputs import CSV_QUOTING
 from tallymill.workspace import materialize
 
-# Far more than a file should have. One that has more is an error, not cut short.
-MAX_COLUMNS = 64
-
 
 class DeliveredFiles(NamedTuple):
     """`rows` by `delivery_id` and `line_no`, and per delivery the `file_columns` in `headers`."""
@@ -49,9 +47,9 @@ def read_delivered_csv(spark: SparkSession, folder: str, fields: dict[str, str])
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
     """Every record, headers included, as text `cells`. One task reads a file, so its ids are consecutive."""
-    *cells, overflow = (f"cell_{position}" for position in range(MAX_COLUMNS + 1))
+    *cells, overflow = (f"cell_{position}" for position in range(MAX_CSV_COLUMNS.value_in(spark) + 1))
     schema = ", ".join(f"{cell} string" for cell in (*cells, overflow)) + ", delivery_id bigint"
-    too_wide = f"raise_error(_metadata.file_path || ' has more than {MAX_COLUMNS} columns')"
+    too_wide = f"raise_error(_metadata.file_path || ' has more columns than {MAX_CSV_COLUMNS.key}')"
     return spark.read.csv(folder, schema, multiLine=True, pathGlobFilter="*.csv", **CSV_QUOTING).select(
         "delivery_id",
         *named(

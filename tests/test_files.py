@@ -10,13 +10,14 @@ from tallymill.plans.audits.jobs import UnreadableTablesError, table_row_counts
 from tallymill.plans.exchange import jobs as exchange
 from tallymill.plans.extraction.jobs import market_extract
 from tallymill.plans.loading.jobs import market_csv_roundtrip, source_upsert
+from tallymill.settings import MAX_CATALOGUE_ROWS
 from tallymill.sources import catalogue
 from tallymill.sources.database import append_to_database
 from tallymill.sources.delivered_csv import read_delivered_csv
 from tallymill.sources.outputs import Outputs
 from tallymill.sources.schemas import MARKET_COLUMNS, MARKET_FIELDS
 from tallymill.sources.tables import Tables
-from tests.support import delivery, market, market_file, rows, source
+from tests.support import delivery, market, market_file, rows, settings, source
 
 
 def written_table(spark, out, name):
@@ -92,10 +93,11 @@ def test_decoding_sets_unreadable_reports_aside_whole(spark, data, out):
 
     exchange.report_pdf_decode(spark, folder, out, decoder=plain_text_pages)
     pages = written_table(spark, out, "report_pages")
-    assert rows(pages, "page_id", "page_number", "country_name") == [(700_001, 1, None), (700_002, 2, "Navarel")]
-    assert rows(written_table(spark, out, "page_words").where("page_id = 700002")) == [
-        (700_002, "S", 1, "Navarel", 0.0, 5.0),
-        (700_002, "S", 2, "61%", 10.0, 5.0),
+    first, second = 7 * 2**31 + 1, 7 * 2**31 + 2
+    assert rows(pages, "page_id", "page_number", "country_name") == [(first, 1, None), (second, 2, "Navarel")]
+    assert rows(written_table(spark, out, "page_words").where(f"page_id = {second}")) == [
+        (second, "S", 1, "Navarel", 0.0, 5.0),
+        (second, "S", 2, "61%", 10.0, 5.0),
     ]
     unreadable = rows(written_table(spark, out, "unreadable_reports"), "delivery_id", "error")
     assert [(file, error.split(":")[0]) for file, error in unreadable] == [
@@ -129,7 +131,6 @@ def test_every_unreadable_table_is_named(spark, small_dir, tmp_path):
     assert list(raised.value.problems) == ["markets", "page_words"]
 
 
-def test_an_oversized_catalogue_is_refused(spark, small_dir, monkeypatch):
-    monkeypatch.setattr(catalogue, "MAX_CATALOGUE_ROWS", 3)
-    with pytest.raises(ValueError, match="more than 3 rows"):
+def test_a_catalogue_above_the_configured_size_is_refused(spark, small_dir):
+    with settings(spark, {MAX_CATALOGUE_ROWS.key: "3"}), pytest.raises(ValueError, match="more than 3 rows"):
         catalogue.read_markets(Tables(spark, small_dir).read("markets"))

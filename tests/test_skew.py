@@ -4,21 +4,14 @@ import pytest
 
 from tallymill.cli import JOBS
 from tallymill.operators import skew
-from tallymill.operators.ordered_groups import (
-    HOT_GROUP_SETTING,
-    OrderedGroups,
-    following,
-    group_sum,
-    has_hot_group,
-    previous,
-    running_sum,
-)
+from tallymill.operators.ordered_groups import OrderedGroups, following, group_sum, has_hot_group, previous, running_sum
 from tallymill.operators.skew import join_summary, narrowed_to, with_first_line
+from tallymill.settings import HOT_GROUP_ROWS
 from tests.support import assert_same, rows, run_sql, settings
 
 # Every group counts as hot, small ranges are not merged again, and no join is broadcast.
 AS_AT_SCALE = {
-    HOT_GROUP_SETTING: "0",
+    HOT_GROUP_ROWS.key: "0",
     "spark.sql.shuffle.partitions": "7",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -53,7 +46,7 @@ def test_sliced_windows_equal_a_walk_through_each_group(spark, lopsided):
 
 def test_a_group_is_hot_above_the_configured_size(spark, lopsided):
     assert not has_hot_group(lopsided, "key")
-    with settings(spark, {HOT_GROUP_SETTING: "500"}):
+    with settings(spark, {HOT_GROUP_ROWS.key: "500"}):
         assert has_hot_group(lopsided, "key")
 
 
