@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.expressions import named, quoted, struct_of
-from tallymill.llm.bloom import BloomFilter
 from tallymill.llm.columns import WHITE_SPACE, boxed, first_rows
+from tallymill.operators.bloom import BloomFilter
 from tallymill.operators.skew import join_summary
 from tallymill.workspace import materialize
 

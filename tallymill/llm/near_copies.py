@@ -28,9 +28,9 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.expressions import evaluated_once, named, struct_of
 from tallymill.llm.batches import offsets_of
-from tallymill.llm.bloom import BloomFilter
 from tallymill.llm.columns import boxed, first_rows
 from tallymill.llm.shingles import with_shingles, with_signatures
+from tallymill.operators.bloom import BloomFilter
 from tallymill.operators.components import connected_components
 from tallymill.operators.skew import join_summary
 from tallymill.workspace import materialize, materialize_result

@@ -16,8 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tallymill.functions.expressions import named, quoted, struct_of
-from tallymill.llm.bloom import BloomFilter
 from tallymill.llm.columns import WHITE_SPACE, let
+from tallymill.operators.bloom import BloomFilter
 from tallymill.operators.skew import join_summary
 from tallymill.workspace import materialize, materialize_result
 
