@@ -12,7 +12,8 @@ The result is that of comparing all pairs in every bucket, which is never done:
    component only if enough of its shingles occur outside its own. Counting these clears the open
    buckets of documents that merely share a passage.
 4. What is then left outside a bucket's largest component is held against the rest of the bucket, in
-   tiles of bounded size, by a sketch that never rules out a link. Only the pairs that pass it are formed.
+   tiles of bounded size, by a sketch that never rules out a link. Each node first tries only its most
+   promising partners. Then all pairs that pass the sketch and are still not connected are formed.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.expressions import evaluated_once, named, struct_of
-from tallymill.llm.batches import offsets_of
+from tallymill.llm.batches import offsets_of, starts_of_runs
 from tallymill.llm.columns import boxed, first_rows
 from tallymill.llm.shingles import with_shingles, with_signatures
 from tallymill.operators.bloom import BloomFilter
@@ -133,11 +134,17 @@ def _link_nodes(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> D
     if unsettled.isEmpty():
         return stars
     outgoing = _nodes_that_may_link(unsettled.select("node", "component").distinct(), sets, similarity)
-    remaining = _open_buckets(unsettled.drop("summary").join(outgoing, "node", "left_semi"))
     sketches = outgoing.join(sets.select("node", "parity"), "node").join(nodes.select("node", "half_keys"), "node")
-    pairs = _stray_pairs(materialize(remaining.join(sketches, "node"), "open-buckets"), similarity)
-    bridges = materialize(_confirmed(pairs, sets, similarity), "bridges")
-    return stars if bridges.isEmpty() else connected_components(stars.unionByName(bridges))
+    remaining = unsettled.drop("summary", "component").join(outgoing, "node", "left_semi")
+    for best_only in (True, False):
+        entries = materialize(_open_buckets(_with_component(remaining, stars)).join(sketches, "node"), "open-buckets")
+        pairs = materialize(_stray_pairs(entries, similarity, best_only), "stray-pairs")
+        bridges = materialize(_confirmed(pairs, sets, similarity), "bridges")
+        if not bridges.isEmpty():
+            stars = connected_components(stars.unionByName(bridges))
+        if pairs.where("has_more").isEmpty():
+            break
+    return stars
 
 
 def _shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -206,8 +213,11 @@ def _nodes_that_may_link(nodes: DataFrame, sets: DataFrame, similarity: Similari
     return materialize(counted.where(f"100 * n_outside >= {similarity.min_percent}L * n_shingles"), "outgoing-nodes")
 
 
-def _stray_pairs(entries: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each node outside its bucket's largest component, with those of other components there that it may match."""
+def _stray_pairs(entries: DataFrame, similarity: Similarity, best_only: bool) -> DataFrame:
+    """Each node outside its bucket's largest component, with those of other components there that it may match.
+
+    With `best_only`, that is one partner per tile, and `has_more` tells whether the tile held back any.
+    """
 
     def own_tile(count: str) -> str:
         return f"pmod(xxhash64(node), ceil(summary.{count} / {_TILE_SIDE}))"
@@ -218,8 +228,8 @@ def _stray_pairs(entries: DataFrame, similarity: Similarity) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             tiles = zip(_by_tile(batch["members"]), _by_tile(batch["strays"]), batch["second_half"].to_pylist())
-            pairs = np.sort(np.concatenate([_pairs_in_tile(*tile, similarity) for tile in tiles]))
-            yield pa.record_batch({"high": pairs[:, 1], "low": pairs[:, 0]})
+            one, other, has_more = np.concatenate([_pairs_in_tile(*tile, similarity, best_only) for tile in tiles]).T
+            yield pa.record_batch({"high": np.maximum(one, other), "low": np.minimum(one, other), "has_more": has_more > 0})
 
     # A stray meets the members of lower rank, so no two components meet twice.
     sketch = struct_of(*_SKETCH, rank="if(component = summary.largest, -1, component)")
@@ -230,7 +240,7 @@ def _stray_pairs(entries: DataFrame, similarity: Similarity) -> DataFrame:
         members.unionByName(strays, allowMissingColumns=True)
         .groupBy("bucket", "second_half", "row", "column")
         .agg(*named(members="collect_list(member)", strays="collect_list(stray)"))
-        .mapInArrow(compare, "high long, low long")
+        .mapInArrow(compare, "high long, low long, has_more boolean")
     )
 
 
@@ -246,13 +256,22 @@ def _by_tile(sketch_lists: pa.ListArray) -> Iterator[dict[str, np.ndarray]]:
         yield {name: values[start:stop] for name, values in fields.items()}
 
 
-def _pairs_in_tile(members: dict, strays: dict, second_half: int, similarity: Similarity) -> np.ndarray:
-    """The pairs of nodes that their sketches allow to be linked, in the bucket of their first two equal half keys only."""
+def _pairs_in_tile(members: dict, strays: dict, second_half: int, similarity: Similarity, best_only: bool) -> np.ndarray:
+    """Rows of two nodes whose sketches allow a link, and of how many such pairs are held back.
+
+    Nodes that share several buckets are paired only in the one of their first two equal half keys.
+    """
     if not len(members["node"]) or not len(strays["node"]):
-        return np.empty((0, 2), np.int64)
+        return np.empty((0, 3), np.int64)
     total = members["n_shingles"][:, None] + strays["n_shingles"]
     differing = np.bitwise_count((members["parity"][:, None] ^ strays["parity"]).view(np.uint64)).sum(2, np.int16)
     overlap = np.minimum((total - differing) // 2, np.minimum(members["n_outside"][:, None], strays["n_outside"]))
     member, stray = np.nonzero(similarity.is_reached(overlap, total) & (members["rank"][:, None] < strays["rank"]))
     is_first = (members["half_keys"][member, :second_half] == strays["half_keys"][stray, :second_half]).sum(1) == 1
-    return np.column_stack((members["node"][member], strays["node"][stray]))[is_first]
+    member, stray = member[is_first], stray[is_first]
+    if best_only:
+        by_promise = np.lexsort((-overlap[member, stray] / total[member, stray], stray))
+        best = by_promise[starts_of_runs(stray[by_promise])]
+        member, stray = member[best], stray[best]
+    held_back = np.full(len(stray), is_first.sum() - len(stray))
+    return np.column_stack((members["node"][member], strays["node"][stray], held_back))
