@@ -111,7 +111,7 @@ def _stretches_in_shared_contexts(lines: DataFrame, prints: DataFrame) -> DataFr
     halves = materialize(suspects.groupBy("context", "core", "extra").agg(*named(place="min(place)")), "line-halves")
 
     # Blocks as wide as they are many keep both the contexts and the variants of a long line affordable.
-    sized = halves.select("*", *named(span="length(core) - extra", width="int(sqrt(length(core))) + 1"))
+    sized = halves.select("*", *named(span="length(core) - extra")).select("*", *named(width="int(sqrt(span)) + 1"))
     cut = sized.select("*", *named(start="explode(sequence(0, greatest(span - 1, 0), width))"))
     blocks = cut.select("place", *named(**_stretch("core", "context", "start", "least(width, span - start)", "extra")))
     shared_blocks = blocks.groupBy("context").agg(*named(shared="count(*) > 1 AND min(extra) = 0")).where("shared")
