@@ -94,8 +94,8 @@ def labelled_samples(docs: DataFrame, sample_documents: int = 300, generated: in
     """Samples for `fit` that need no labelling by hand.
 
     Identifiers are made, in the usual spelling styles, of the phrases of about `sample_documents`
-    distinct texts, drawn by their hash, and of `generated` runs of programming words. Secrets are as
-    many hashes, in the encodings that keys come in.
+    distinct texts, drawn by their hash, and of `generated` runs of programming words; some are mere
+    placeholders of one repeated character. Secrets are as many hashes, in the encodings that keys come in.
     """
     share = sample_documents / max(docs.count(), 1)
     texts = docs.select("text").where(f"shiftrightunsigned(xxhash64(text), 11) < {share!r}D * pow(2, 53)").distinct()
@@ -113,6 +113,8 @@ def labelled_samples(docs: DataFrame, sample_documents: int = 300, generated: in
         "replace(phrase, ' ', '-')",
         "replace(phrase, ' ', '/')",
         "upper(replace(phrase, ' ', '_'))",
+        "concat('__', replace(phrase, ' ', '--'), '//')",
+        f"repeat(substr({quoted(_ALPHABET)}, 1 + int({number} % {len(_ALPHABET)}), 1), 16)",
         camel_case,
         f"concat({camel_case}, {number})",
         f"concat({number}, '-', {number} % 100, '/', replace(phrase, ' ', '_'), '_', {number} % 10)",
