@@ -4,7 +4,16 @@ Spark's own casts turn "1" into 1 and 1 into true. These do not: a value of anot
 than the one asked for counts as absent.
 """
 
-_END_MARK = "end of the landed body"
+import uuid
+
+from tallymill.functions.expressions import quoted
+
+# Drawn anew in each process, so no body can contain it.
+_MARK = uuid.uuid4().hex
+
+# Everything up to the next number with a fraction or exponent that is not inside a string, and that number.
+_NEXT_FLOAT = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|-?[0-9]++(?![.eE]))*+)(-?[0-9][0-9.eE+-]*+)'
+_NO_LENGTH_LIMITS = f"map('maxStringLen', '{2**31 - 1}', 'maxNumLen', '{2**31 - 1}')"
 
 
 def parse_whole(text: str) -> str:
@@ -13,12 +22,12 @@ def parse_whole(text: str) -> str:
     Spark's parser stops after the first complete value and ignores what follows. Finding the
     mark right behind that value, see `is_whole`, proves that nothing did.
     """
-    return f"""try_parse_json(concat('[', {text}, ',"{_END_MARK}"]'))"""
+    return f"""try_parse_json(concat('[', {text}, ',"{_MARK}"]'))"""
 
 
 def is_whole(parsed: str) -> str:
     """Whether the text behind a `parse_whole` result was exactly one valid JSON value."""
-    return f"(try_variant_get({parsed}, '$[1]', 'string') <=> '{_END_MARK}')"
+    return f"(try_variant_get({parsed}, '$[1]', 'string') <=> '{_MARK}')"
 
 
 def at_path(parsed: str, path: str, data_type: str) -> str:
@@ -26,6 +35,21 @@ def at_path(parsed: str, path: str, data_type: str) -> str:
     return f"if({is_whole(parsed)}, try_variant_get({parsed}, '$[0]{path}', '{data_type}'), NULL)"
 
 
+def parse_long(text: str) -> str:
+    """The valid JSON `text`, whose strings and numbers may be of any length; null if a variant cannot hold it."""
+    return f"variant_get(from_json(concat('[', {text}, ']'), 'variant', {_NO_LENGTH_LIMITS}), '$[0]')"
+
+
+def element_texts(text: str, member: str) -> str:
+    """The JSON text of each object in the array `member` of the object `text`, with all numbers as written.
+
+    Spark would pass fractions and exponents through a double, so they travel as marked strings.
+    """
+    marked = f"""regexp_replace({text}, {quoted(_NEXT_FLOAT)}, {quoted(f'$1"{_MARK}<$2>{_MARK}"')})"""
+    unmarked = f"""replace(replace(element, '"{_MARK}<'), '>{_MARK}"')"""
+    return f"transform(from_json({marked}, '{member} array<string>').{member}, element -> {unmarked})"
+
+
 def type_name(value: str) -> str:
     """The JSON type of `value`. An integer is a number written without fraction or exponent."""
     return f"""CASE left(schema_of_variant({value}), 4)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from tallymill.functions import json_values
 from tallymill.functions.expressions import look_up, named, quoted, share_pct, struct_of
-from tallymill.operators.api_records import APPLICATIONS, CANDIDATES, current_records
-from tallymill.operators.skew import join_summary
+from tallymill.operators.api_records import APPLICATIONS, CANDIDATES, current_records, last_versions, unpack
+from tallymill.operators.skew import join_summary, narrowed_to
 from tallymill.workspace import materialize
 
 SAMPLE_SIZE = 500
@@ -33,20 +33,23 @@ FILL_TESTS = {
     APPLICATIONS: {"rejectionReason": HAS_REJECTION_REASON},
 }
 
+# What `collection_profile` needs to know about each sighting.
+PROFILED_COLUMNS = {
+    **{field: json_values.string(f"item.{field}") for fields in DISTRIBUTIONS.values() for field in fields},
+    **{field: test for tests in FILL_TESTS.values() for field, test in tests.items()},
+}
+
 
-def collection_profile(responses: DataFrame) -> DataFrame:
+def collection_profile(versions: DataFrame) -> DataFrame:
     """Per account, endpoint, `measure` and `label`: `n` current records and their share `pct`.
 
     The measures are 'total', one per field of `DISTRIBUTIONS`, and 'filled' for the `FILL_TESTS`.
+    `versions` are record versions with the `PROFILED_COLUMNS`.
     """
-    columns = {field: json_values.string(f"item.{field}") for fields in DISTRIBUTIONS.values() for field in fields}
-    for tests in FILL_TESTS.values():
-        columns |= tests
-
     collection = ["account_id", "endpoint"]
     profiled = {endpoint: _measures(endpoint) for endpoint in DISTRIBUTIONS | FILL_TESTS}
     counts = materialize(
-        current_records(responses, **columns)
+        last_versions(versions, *PROFILED_COLUMNS)
         .selectExpr(*collection, f"inline({look_up('endpoint', profiled, otherwise=_measures(None))})")
         .groupBy(*collection, "measure", "label")
         .agg(*named(n="count_if(counts)")),
@@ -74,8 +77,17 @@ def sample_bias(responses: DataFrame) -> DataFrame:
 
 
 def candidate_fill_flags(responses: DataFrame) -> DataFrame:
-    """Each current candidate with a flag per profiled field, and those fields as `record_json`."""
-    return current_records(responses, CANDIDATES, **FILL_TESTS[CANDIDATES], record_json="to_json(item)")
+    """Each current candidate with a flag per profiled field, and the `response_id` and `item_no` where it stands."""
+    place = struct_of("response_id", "item_no")
+    flagged = current_records(responses, CANDIDATES, **FILL_TESTS[CANDIDATES], place=place)
+    return flagged.select("*", "place.*").drop("place")
+
+
+def with_whole_records(sample: DataFrame, responses: DataFrame) -> DataFrame:
+    """A `sample` of `candidate_fill_flags` with each one's `record_json`, fetched from its response."""
+    holders = narrowed_to(responses.where(f"endpoint = {quoted(CANDIDATES)}"), sample, "response_id")
+    records = unpack(holders).select("response_id", "item_no", "record_json")
+    return sample.join(records, ["response_id", "item_no"]).select(*sample.columns, "record_json")
 
 
 def random_sample(records: DataFrame, seed: int = 0) -> DataFrame:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallymill.functions import json_values
-from tallymill.functions.expressions import named, share_pct
+from tallymill.functions import json_texts, json_values
+from tallymill.functions.expressions import named, share_pct, struct_of
 from tallymill.functions.times import utc_month
-from tallymill.operators.api_records import ANSWERED, distinct_responses, elements
+from tallymill.operators.api_records import ANSWERED, ANY_OBJECT, elements, without_copies
+from tallymill.operators.skew import join_summary, narrowed_to
 from tallymill.workspace import materialize
 
 PREVIEW_LENGTH = 80
@@ -20,6 +22,11 @@ _TRACKED_VALUES = 3000
 # 2^14 registers: a standard error of 0.8%, and next to none for few values.
 _CARDINALITY_BITS = 14
 
+# The members of a sighting `item` without their values.
+TYPED_FIELDS = "transform(map_entries(item), member -> {})".format(
+    struct_of(field_name="member.key", json_type=json_values.type_name("member.value"))
+)
+
 _FIELD = ("endpoint", "field_name")
 # Counts sightings among the rows of `field_values`.
 _SIGHTINGS = "count_if(coalesce(field_no, 0) = 0)"
@@ -30,31 +37,43 @@ def field_values(responses: DataFrame) -> DataFrame:
 
     A sighting without members keeps one row of nulls, so that it can still be counted.
     """
+    answered = responses.where(ANSWERED)
     return (
-        elements(distinct_responses(responses.where(ANSWERED)), "map<string, variant>")
+        elements(without_copies(answered, answered), ANY_OBJECT)
         .where("item IS NOT NULL")
-        .selectExpr("endpoint", "requested_at", "posexplode_outer(item) AS (field_no, field_name, value)")
+        .select("response_id", "endpoint", "requested_at", "item")
+        .selectExpr("* EXCEPT (item)", "posexplode_outer(item) AS (field_no, field_name, value)")
     )
 
 
 def field_profile(responses: DataFrame) -> DataFrame:
     """Per endpoint, field and JSON type: how often it occurs, and one of its values."""
-    shown = """CASE json_type WHEN 'string' THEN CAST(example AS string)
-        WHEN 'float' THEN string(try_cast(example AS double)) ELSE to_json(example) END"""
+    return _profile(field_values(responses).select("*", *named(json_type=json_values.type_name("value"))), responses)
+
+
+def field_profile_of(sightings: DataFrame, responses: DataFrame) -> DataFrame:
+    """The `field_profile` of `responses` that were already parsed into `sightings` with `TYPED_FIELDS` as `fields`."""
+    objects = sightings.where("fields IS NOT NULL").select("response_id", "item_no", "endpoint", "fields")
+    members = without_copies(objects, responses).selectExpr("*", "posexplode_outer(fields) AS (field_no, field)")
+    return _profile(members.select("*", "field.*"), responses)
+
+
+def _profile(members: DataFrame, responses: DataFrame) -> DataFrame:
+    """An aggregate that carried a value would sort all `members`, so it notes a response that has one.
+
+    Only those few responses are then read again, as text, which also shows numbers as they were written.
+    """
+    counts = members.groupBy(*_FIELD, "json_type").agg(
+        *named(n="count(*)", n_sightings=_SIGHTINGS, response_id="min(response_id)")
+    )
+    counts = materialize(counts, "field-counts")
+    previews = F.inline(json_texts.field_previews(F.col("body"), PREVIEW_LENGTH))
+    examples = narrowed_to(responses, counts, "response_id").join(counts, "response_id", "left_semi")
+    totals = counts.groupBy("endpoint").agg(*named(n_all="sum(n_sightings)"))
     return (
-        field_values(responses)
-        .groupBy(*_FIELD, *named(json_type=json_values.type_name("value")))
-        .agg(*named(n="count(*)", n_sightings=_SIGHTINGS, example="any_value(value)"))
-        .select(
-            *_FIELD,
-            "json_type",
-            "n",
-            *named(
-                pct=share_pct("n", "sum(n_sightings) OVER (PARTITION BY endpoint)"),
-                preview=f"left({shown}, {PREVIEW_LENGTH})",
-            ),
-        )
-        .where("field_name IS NOT NULL")
+        join_summary(counts, totals, ["endpoint"])
+        .join(examples.select("response_id", previews).distinct(), ["response_id", "field_name", "json_type"])
+        .select(*_FIELD, "json_type", "n", *named(pct=share_pct("n", "n_all")), "preview")
     )
 
 
@@ -82,7 +101,7 @@ def schema_drift(responses: DataFrame) -> DataFrame:
 
 
 def field_cardinality(responses: DataFrame) -> DataFrame:
-    """Per field with string or integer values, their estimated distinct number. Only sketches are shuffled."""
+    """Per field with string or integer values, their estimated distinct number, from sketches of fixed size."""
     fingerprint = "xxhash64(json_type, CAST(value AS string))"
     return (
         field_values(responses)

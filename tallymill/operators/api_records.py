@@ -3,7 +3,7 @@
 A collection answers with an envelope, `{"total": n, "items": [...]}`. Every object in `items` is a
 *sighting* of a record. Crawls repeat, so of all sightings with one account, endpoint and id only
 the last is the *current record*. Bodies are parsed once, in the JVM, and only the members that a
-job names are taken out of them.
+job names are taken out of them. Those that the JVM refuses get a second reading without its limits.
 """
 
 from __future__ import annotations
@@ -13,8 +13,9 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions import json_values
+from tallymill.functions import json_texts, json_values
 from tallymill.functions.expressions import is_in, named, struct_of
+from tallymill.operators.bloom import BloomFilter
 from tallymill.sources.schemas import ddl
 
 CANDIDATES = "/candidates"
@@ -30,26 +31,55 @@ RESPONSE_ORDER = "struct(requested_at, response_id)"
 SIGHTING_ORDER_COLUMNS = ("requested_at", "response_id", "item_no")
 SIGHTING_ORDER = struct_of(*SIGHTING_ORDER_COLUMNS)
 
+ANY_OBJECT = "map<string, variant>"
+
 _MEMBER = re.compile(r"\bitem\.(\w+)")
 
 
-def distinct_responses(responses: DataFrame) -> DataFrame:
-    """Each response once, however often it landed."""
-    return responses.dropDuplicates(["response_id"])
+def without_copies(rows: DataFrame, responses: DataFrame) -> DataFrame:
+    """`rows`, which are `responses` or derive from them, as if each response had landed once.
+
+    The repeats are found from the ids alone. Only their rows are shuffled; the others pass through.
+    """
+    key = "xxhash64(response_id)"
+    repeated = responses.groupBy("response_id").count().where("count > 1")
+    suspects, singles = BloomFilter.of_keys(repeated, key).split(rows, key)
+    return singles.union(suspects.distinct())
+
+
+def read_bodies(responses: DataFrame, **columns: str) -> DataFrame:
+    """Add `is_json` and the `columns`, which are SQL over each answered body as `parsed` by `json_values.parse_whole`.
+
+    For valid JSON beyond that parser's limits there is a `json_texts.second_reading` in `reread` instead.
+    """
+    is_whole = json_values.is_whole("parsed")
+    found = struct_of(**columns, is_json=is_whole, refused=f"if({ANSWERED} AND NOT {is_whole}, body, NULL)")
+    return (
+        responses.select("*", *named(parsed=f"if({ANSWERED}, {json_values.parse_whole('body')}, NULL)"))
+        # Unlike a projection, this step is not merged with the next, so bodies do not queue up for Python.
+        .selectExpr("* EXCEPT (parsed)", f"inline(array({found}))")
+        .withColumn("reread", json_texts.second_reading(F.col("refused")))
+        .withColumn("is_json", F.expr("is_json OR reread IS NOT NULL"))
+        .drop("refused")
+    )
 
 
 def envelopes(responses: DataFrame, item_type: str) -> DataFrame:
     """Add `is_json`, and `items` and the integer `total`, which are null unless the response is usable.
 
-    Elements that do not fit the DDL `item_type` become null.
+    Elements that do not fit the DDL `item_type` become null. A single value of over 128 MB is more
+    than a variant holds, and is an error that names its response.
     """
-    parsed = responses.select("*", *named(parsed=f"if({ANSWERED}, {json_values.parse_whole('body')}, NULL)"))
-    total = json_values.integer(json_values.at_path("parsed", ".total", "variant"))
-    return (
-        parsed.select("*", *named(items=json_values.at_path("parsed", ".items", f"array<{item_type}>")))
-        .select("*", *named(is_json=json_values.is_whole("parsed"), total=f"if(items IS NULL, NULL, {total})"))
-        .drop("parsed")
+    read = read_bodies(
+        responses,
+        items=json_values.at_path("parsed", ".items", f"array<{item_type}>"),
+        total=json_values.integer(json_values.at_path("parsed", ".total", "variant")),
     )
+    too_large = "raise_error('A value in response ' || response_id || ' is too large for a variant.')"
+    members = f"transform_values(texts, (name, text) -> coalesce({json_values.parse_long('text')}, {too_large}))"
+    item = members if item_type == ANY_OBJECT else f"try_variant_get(to_variant_object({members}), '$', '{item_type}')"
+    with_items = read.withColumn("items", F.expr(f"coalesce(items, transform(reread.items, texts -> {item}))"))
+    return with_items.withColumn("total", F.expr("if(items IS NULL, NULL, coalesce(total, reread.total))"))
 
 
 def elements(responses: DataFrame, item_type: str) -> DataFrame:
@@ -78,8 +108,12 @@ def current_records(responses: DataFrame, *endpoints: str, **columns: str) -> Da
 
     Taking a maximum combines map-side and is blind to copies, so bodies are never shuffled.
     """
+    return last_versions(record_versions(responses, *endpoints, **columns), *columns)
+
+
+def last_versions(versions: DataFrame, *columns: str) -> DataFrame:
+    """Of rows like those of `record_versions`, each record's key and its last `columns`."""
     key = ["account_id", "endpoint", "id"]
-    versions = record_versions(responses, *endpoints, **columns)
     if not columns:
         return versions.select(*key).distinct()
     last = f"max_by({struct_of(*columns)}, {SIGHTING_ORDER})"
@@ -92,9 +126,9 @@ def unpack(responses: DataFrame) -> DataFrame:
         WHEN NOT is_json THEN 'invalid JSON' WHEN NOT is_usable THEN 'no items array'
         WHEN item.members IS NULL THEN 'item is not an object' END"""
     # The text comes from the body, because a variant would write the float 1.0 as the integer 1.
-    texts = "from_json(body, 'items array<string>').items"
+    texts = f"coalesce(reread.item_texts, {json_values.element_texts('body', 'items')})"
     with_texts = f"zip_with(items, {texts}, (members, text) -> {struct_of('members', 'text')})"
-    pages = envelopes(distinct_responses(responses), "map<string, variant>").withColumn("items", F.expr(with_texts))
+    pages = envelopes(without_copies(responses, responses), ANY_OBJECT).withColumn("items", F.expr(with_texts))
     return (
         _unfold(pages)
         .where("item_no IS NOT NULL OR NOT is_usable")

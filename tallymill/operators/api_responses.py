@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tallymill.functions import json_values
 from tallymill.functions.expressions import is_in, look_up, named, share_pct
-from tallymill.operators.api_records import ANSWERED, COLLECTIONS, RESPONSE_ORDER, envelopes
+from tallymill.operators.api_records import ANSWERED, COLLECTIONS, RESPONSE_ORDER, envelopes, read_bodies
 from tallymill.operators.ordered_groups import OrderedGroups, has_hot_group, previous
 from tallymill.workspace import materialize
 
@@ -79,28 +79,29 @@ def page_gaps(responses: DataFrame) -> DataFrame:
 
     Pages count from 1 to the last one that was asked for or that an announced total calls for.
     """
-    called_for = "if(page_limit > 0, (total - 1) DIV page_limit + 1, NULL)"
+    called_for = "if(page_limit > 0 AND total > 0, (total - 1) DIV page_limit + 1, NULL)"
     pages = materialize(
         envelopes(responses.where(f"page_no > 0 AND {is_in('endpoint', COLLECTIONS)}"), "struct<>")
         .groupBy(*_CRAWL, "page_no")
         .agg(*named(landed="any(items IS NOT NULL)", last_page=f"max(greatest(page_no, {called_for}))")),
         "crawl-pages",
     )
-    past_the_end = pages.groupBy(*_CRAWL).agg(*named(page_no="max(last_page) + 1"))
-    posts = pages.where("landed").select(*_CRAWL, "page_no").union(past_the_end)
-    in_page_order = OrderedGroups(_CRAWL, ("page_no",))
+    # A gap can end only just before a page that landed, or with the last page of all.
+    before_landed = pages.where("landed").select(*_CRAWL, *named(last_page="page_no - 1L"))
+    posts = before_landed.union(pages.groupBy(*_CRAWL).agg(*named(last_page="max(last_page)")))
+    in_page_order = OrderedGroups(_CRAWL, ("last_page",))
     posts = in_page_order.sliced(posts, when=has_hot_group(pages, *_CRAWL))
     return (
-        in_page_order.annotate(posts, page_before=previous("page_no"))
-        .select(*_CRAWL, *named(first_page="coalesce(page_before, 0) + 1", last_page="page_no - 1"))
+        in_page_order.annotate(posts, end_before=previous("last_page"))
+        .select(*_CRAWL, *named(first_page="coalesce(end_before + 2, 1)"), "last_page")
         .where("first_page <= last_page")
     )
 
 
-def response_totals(responses: DataFrame) -> DataFrame:
-    """Per account and endpoint: the responses that had to be skipped, and the last total announced."""
-    facts = envelopes(responses, "struct<>").selectExpr(
-        "response_id", "account_id", "endpoint", "requested_at", "status_code", "total", "items IS NULL AS is_skipped"
+def response_totals(sightings: DataFrame) -> DataFrame:
+    """Per account and endpoint of some `elements`: the responses that were skipped, and the last total announced."""
+    facts = sightings.where("coalesce(item_no, 1) = 1").selectExpr(
+        "response_id", "account_id", "endpoint", "requested_at", "status_code", "total", "NOT is_usable AS is_skipped"
     )
     return (
         facts.distinct()
@@ -127,24 +128,26 @@ def envelope_shapes(responses: DataFrame) -> DataFrame:
 
     # Read as empty structs, the elements of a list show only whether they are objects.
     outline = "array<struct<>>"
-    shape = f"""CASE WHEN NOT {json_values.is_whole("parsed")} THEN 'invalid'
+    shape = """CASE WHEN NOT is_json THEN 'invalid'
         WHEN members IS NOT NULL THEN 'object' WHEN bare_list IS NOT NULL THEN 'array' ELSE 'scalar' END"""
     list_text = "if(list_key IS NULL, body, from_json(body, 'map<string, string>')[list_key])"
     first_fields = f"if(get(list, 0) IS NULL, array(), json_object_keys(get_json_object({list_text}, '$[0]')))"
+    findings = {
+        "shape": shape,
+        "top_keys": "top_keys",
+        "list_key": "list_key",
+        "n_items": "size(list)",
+        "first_item_fields": first_fields,
+    }
     return (
-        responses.where(ANSWERED)
-        .select("response_id", "endpoint", "body", *named(parsed=json_values.parse_whole("body")))
-        .select("*", *named(members=body_as(f"map<string, {outline}>"), bare_list=body_as(outline)))
-        .select("*", *named(shape=shape, top_keys="if(members IS NULL, array(), json_object_keys(body))"))
+        read_bodies(responses.where(ANSWERED), members=body_as(f"map<string, {outline}>"), bare_list=body_as(outline))
+        .select("*", *named(top_keys="if(members IS NULL, array(), json_object_keys(body))"))
         .select("*", *named(list_key="get(filter(top_keys, key -> array_size(members[key]) > 0), 0)"))
         .select("*", *named(list="coalesce(bare_list, members[list_key], array())"))
         .select(
             "response_id",
             "endpoint",
-            "shape",
-            "top_keys",
-            "list_key",
-            *named(n_items="size(list)", first_item_fields=first_fields),
+            *named(**{name: f"coalesce(reread.{name}, {finding})" for name, finding in findings.items()}),
         )
         .distinct()
     )

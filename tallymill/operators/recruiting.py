@@ -19,10 +19,12 @@ from tallymill.operators.api_records import (
     PLACEMENTS,
     VACANCIES,
     current_records,
+    last_versions,
 )
 
 # Where a client's name may stand, best first.
 NAME_FIELDS = ("name", "companyName", "clientName")
+NAME_COLUMNS = {field: f"nullif({json_values.string(f'item.{field}')}, '')" for field in NAME_FIELDS}
 
 # Per collection, its linking fields and the collection that each points to.
 LINKS = {
@@ -33,11 +35,13 @@ LINKS = {
 }
 
 
-def client_names(responses: DataFrame) -> DataFrame:
-    """Each client under the first non-empty of its `NAME_FIELDS`, or else under its id."""
-    names = {field: f"nullif({json_values.string(f'item.{field}')}, '')" for field in NAME_FIELDS}
+def client_names(versions: DataFrame) -> DataFrame:
+    """Each client under the first non-empty of its `NAME_FIELDS`, or else under its id.
+
+    `versions` are record versions with the `NAME_COLUMNS`.
+    """
     supplier = " ".join(f"WHEN {field} IS NOT NULL THEN '{field}'" for field in NAME_FIELDS)
-    return current_records(responses, CLIENTS, **names).select(
+    return last_versions(versions.where(f"endpoint = {quoted(CLIENTS)}"), *NAME_FIELDS).select(
         "account_id",
         *named(
             client_id="id",

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.functions import json_values
+from tallymill.functions.expressions import look_up, named, quoted
 from tallymill.models import hires, industries
 from tallymill.operators import api_collections, api_fields, api_records, api_responses, identity, ownership, recruiting
 from tallymill.sources.outputs import Outputs
@@ -38,15 +40,25 @@ def api_collection_profile(spark: SparkSession, data_dir: str, output_dir: str |
     """Profile each account's collections: totals, status, source and stage distributions, fill rates.
 
     Writes the `profile_report` with the total that each collection announces, the `response_counts`
-    with what had to be skipped, the `field_listing` and the `client_names`.
+    with what had to be skipped, the `field_listing` and the `client_names`. The bodies are parsed once,
+    into a narrow table that feeds all four.
     """
     outputs, responses = Outputs(spark, output_dir), Tables(spark, data_dir).read("api_responses")
+    kept = ("account_id", "endpoint", "status_code", "is_usable", "total", *api_records.SIGHTING_ORDER_COLUMNS)
+    taken = named(
+        id=json_values.integer("item.id"),
+        fields=api_fields.TYPED_FIELDS,
+        **api_collections.PROFILED_COLUMNS,
+        **recruiting.NAME_COLUMNS,
+    )
+    sightings = materialize(api_records.elements(responses, api_records.ANY_OBJECT).select(*kept, *taken), "sightings")
+    versions = sightings.where("id IS NOT NULL")
     profile, counts, *_ = side_by_side(
         spark,
-        lambda: materialize(api_collections.collection_profile(responses), "collection-profile"),
-        lambda: outputs.write_table("response_counts", api_responses.response_totals(responses)),
-        lambda: outputs.write_csv("field_listing", api_fields.field_profile(responses)),
-        lambda: outputs.write_csv("client_names", recruiting.client_names(responses)),
+        lambda: api_collections.collection_profile(versions),
+        lambda: outputs.write_table("response_counts", api_responses.response_totals(sightings)),
+        lambda: outputs.write_csv("field_listing", api_fields.field_profile_of(sightings, responses)),
+        lambda: outputs.write_csv("client_names", recruiting.client_names(versions)),
     )
     collection = ["account_id", "endpoint"]
     outputs.write_csv("profile_report", profile.join(counts.select(*collection, "announced_total"), collection))
@@ -62,11 +74,18 @@ def api_endpoint_survey(spark: SparkSession, data_dir: str, output_dir: str | No
 def api_records_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Unpack landed pages into one record table per collection, and quarantine what cannot be read.
 
-    One pass writes `api_records/state=records` and `api_records/state=quarantine`, each by collection.
+    One pass writes `api_records/state=records/collection=<name>` and `api_records/state=quarantine`. An
+    endpoint is arbitrary text and never names a folder: the records of probes share `collection=other`,
+    in order of their endpoint, and the whole quarantine is `collection=all`.
     """
-    unpacked = api_records.unpack(Tables(spark, data_dir).read("api_responses"))
-    routed = unpacked.selectExpr("*", "if(reason IS NULL, 'records', 'quarantine') AS state", "endpoint AS collection")
-    written = Outputs(spark, output_dir).write_table("api_records", routed, split_by=["state", "collection"])
+    names = {endpoint: quoted(endpoint.lstrip("/")) for endpoint in api_records.COLLECTIONS}
+    folders = named(
+        state="if(reason IS NULL, 'records', 'quarantine')",
+        collection=f"if(reason IS NULL, {look_up('endpoint', names, otherwise=quoted('other'))}, 'all')",
+    )
+    routed = api_records.unpack(Tables(spark, data_dir).read("api_responses")).select("*", *folders)
+    ordered = routed.sortWithinPartitions("state", "collection", "endpoint")
+    written = Outputs(spark, output_dir).write_table("api_records", ordered, split_by=["state", "collection"])
     return written.where("state = 'records'").drop("reason", "state", "collection")
 
 
@@ -112,14 +131,18 @@ def candidate_sample_bias(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_fill_rates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Candidate fill rates from a fair sample of 500 per account, written as `candidate_sample`."""
-    candidates = materialize(api_collections.candidate_fill_flags(Tables(spark, data_dir).read("api_responses")), "candidates")
-    sample = Outputs(spark, output_dir).write_table("candidate_sample", api_collections.random_sample(candidates))
+    responses = Tables(spark, data_dir).read("api_responses")
+    candidates = materialize(api_collections.candidate_fill_flags(responses), "candidates")
+    sample = materialize(api_collections.random_sample(candidates), "sample")
+    Outputs(spark, output_dir).write_table("candidate_sample", api_collections.with_whole_records(sample, responses))
     return api_collections.fill_rates(sample, candidates)
 
 
 def client_display_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every client under its best available name."""
-    return recruiting.client_names(Tables(spark, data_dir).read("api_responses"))
+    responses = Tables(spark, data_dir).read("api_responses")
+    versions = api_records.record_versions(responses, api_records.CLIENTS, **recruiting.NAME_COLUMNS)
+    return recruiting.client_names(versions)
 
 
 def client_group_roots(spark: SparkSession, data_dir: str) -> DataFrame:

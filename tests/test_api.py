@@ -42,7 +42,7 @@ def test_ingest_quarantines_with_a_reason(spark, data, out):
         (5, None, "status 503"),
         (6, None, "no answer"),
     ]
-    assert [folder.name for folder in (out / "api_records" / "state=records").iterdir()] == ["collection=%2Fclients"]
+    assert [folder.name for folder in (out / "api_records" / "state=records").iterdir()] == ["collection=clients"]
 
 
 def test_profile_job_writes_totals_fields_and_names(spark, data, out):
