@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions import json_values
 from tallymill.functions.expressions import named
-from tallymill.functions.times import MICROS_PER_SECOND, micros_between, period_no
+from tallymill.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, micros_between, period_no
 from tallymill.operators.api_records import APPLICATIONS, SIGHTING_ORDER_COLUMNS, record_versions
 from tallymill.operators.api_responses import STATUS_CLASS
 from tallymill.operators.ordered_groups import ROW_NUMBER, OrderedGroups, has_hot_group, previous
@@ -57,37 +57,55 @@ def failure_tallies(responses: DataFrame) -> DataFrame:
     A slot is as long as the outage gap, so its failures all belong to one outage and nothing is
     lost by keeping only the first and last time.
     """
-    slot_no = period_no("requested_at", OUTAGE_GAP_SECONDS)
+    day_no, slot_no = (period_no("requested_at", seconds) for seconds in (SECONDS_PER_DAY, OUTAGE_GAP_SECONDS))
     return (
         responses.where(FAILED)
-        .groupBy("account_id", "endpoint", *named(slot_no=slot_no, id_block=_ID_BLOCK))
+        .groupBy("account_id", "endpoint", *named(day_no=day_no, slot_no=slot_no, id_block=_ID_BLOCK))
         .agg(*named(first_at="min(requested_at)", last_at="max(requested_at)", n=_DISTINCT_RESPONSES))
     )
 
 
-def outages(tallies: DataFrame) -> DataFrame:
-    """The outages that `failure_tallies` add up to. The calendar bounds an account's slots, and so the window."""
-    over_time = "PARTITION BY account_id ORDER BY first_at, endpoint ROWS"
+def daily_outages(tallies: DataFrame) -> DataFrame:
+    """The outages that `failure_tallies` add up to within each UTC day, with a row for each endpoint."""
+    over_time = "PARTITION BY account_id, day_no ORDER BY first_at, endpoint ROWS"
     quiet_since = f"max(last_at) OVER ({over_time} BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    starts = f"coalesce({micros_between(quiet_since, 'first_at')} > {OUTAGE_GAP_SECONDS * MICROS_PER_SECOND}, true)"
     return (
-        tallies.groupBy("account_id", "slot_no", "endpoint")
+        tallies.groupBy("account_id", "day_no", "slot_no", "endpoint")
         .agg(*named(first_at="min(first_at)", last_at="max(last_at)", n="sum(n)"))
-        .select("*", *named(starts_outage=starts))
-        .select("*", *named(outage_no=f"sum(int(starts_outage)) OVER ({over_time} UNBOUNDED PRECEDING)"))
-        .groupBy("account_id", "outage_no")
-        .agg(
-            *named(
-                started_at="min(first_at)",
-                ended_at="max(last_at)",
-                n_failures="sum(n)",
-                n_endpoints="count(DISTINCT endpoint)",
-            )
-        )
-        .drop("outage_no")
+        .select("*", *named(new_start=_if_after_a_gap("first_at", quiet_since)))
+        .select("*", *named(started_at=f"max(new_start) OVER ({over_time} UNBOUNDED PRECEDING)"))
+        .select("*", *named(ended_at="max(last_at) OVER (PARTITION BY account_id, day_no, started_at)"))
+        .groupBy("account_id", "day_no", "started_at", "ended_at", "endpoint")
+        .agg(*named(n_failures="sum(n)"))
     )
 
 
+def outages(daily: DataFrame) -> DataFrame:
+    """Whole outages from `daily_outages`. Only those near midnight, two a day at most, are put in order."""
+    gap = f"INTERVAL {OUTAGE_GAP_SECONDS} SECONDS"
+    day_before = period_no(f"started_at - {gap}", SECONDS_PER_DAY)
+    day_after = period_no(f"ended_at + {gap}", SECONDS_PER_DAY)
+    over_time = "PARTITION BY account_id ORDER BY started_at"
+    true_starts = (
+        daily.where(f"{day_before} < {day_after}")
+        .select("account_id", "started_at", "ended_at")
+        .distinct()
+        .select("*", *named(new_start=_if_after_a_gap("started_at", f"lag(ended_at) OVER ({over_time})")))
+        .select("account_id", "started_at", *named(true_start=f"max(new_start) OVER ({over_time})"))
+    )
+    return (
+        daily.join(true_starts, ["account_id", "started_at"], "left")
+        .groupBy("account_id", *named(started_at="coalesce(true_start, started_at)"))
+        .agg(*named(ended_at="max(ended_at)", n_failures="sum(n_failures)", n_endpoints="count(DISTINCT endpoint)"))
+    )
+
+
+def _if_after_a_gap(failed_at: str, quiet_since: str) -> str:
+    """`failed_at` if that failure starts an outage, else null."""
+    continues = f"{micros_between(quiet_since, failed_at)} <= {OUTAGE_GAP_SECONDS * MICROS_PER_SECOND}"
+    return f"if({continues}, NULL, {failed_at})"
+
+
 def stage_sightings(responses: DataFrame) -> DataFrame:
     """Every time an application was seen in a `stage`. Works on a stream too."""
     return (

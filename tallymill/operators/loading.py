@@ -1,7 +1,8 @@
 """Loading delivered files into the store: a source's newest acceptable file replaces its rows.
 
-A load is one transaction over the source table, the target tables and the ledger. The ledger
-gives every handled delivery one of these outcomes, and is what makes a rerun change nothing:
+A load is one transaction over the source table, the target tables and the ledger, and reads and
+writes only the buckets of its files' sources. The ledger gives every handled delivery one of these
+outcomes, and is what makes a rerun change nothing:
 
 - loaded: it replaced its source's rows, if only until a later file of the same load did;
 - refused: it failed its gate;
@@ -22,7 +23,8 @@ from tallymill.operators import gates
 from tallymill.operators.deliveries import DELIVERY_ORDER, DELIVERY_ORDER_COLUMNS, last_deliveries
 from tallymill.operators.ordered_groups import OrderedGroups, has_hot_group, previous
 from tallymill.operators.skew import join_summary, narrowed_to
-from tallymill.operators.source_table import changed_sources, source_ids
+from tallymill.operators.source_counts import count_by_source
+from tallymill.operators.source_table import IS_DESCRIBED, changed_sources, source_ids
 from tallymill.operators.store_forms import STORE_FORMS, with_deviation
 from tallymill.sources.store import Store, StoreTable, Transaction
 from tallymill.sources.store_tables import (
@@ -32,11 +34,14 @@ from tallymill.sources.store_tables import (
     LEDGER,
     REPORT_COUNTS,
     SECTORS,
+    SOURCE_COUNTS,
     SOURCES,
     TARGETS,
 )
 from tallymill.workspace import materialize, side_by_side
 
+UNDESCRIBED_SOURCE = "its source was created without a name, edition or year"
+
 _LAST_RUN = "last_run"
 
 _TARGET = look_up("kind", {kind: quoted(table.name) for kind, table in TARGETS.items()})
@@ -62,15 +67,18 @@ class Loader:
         if missing:
             with self.store.transaction() as transaction:
                 side_by_side(self.store.spark, *(partial(transaction.append, *export) for export in missing.items()))
+                if INDICATORS in missing:
+                    transaction.append(SOURCE_COUNTS, count_by_source(transaction.read(INDICATORS)))
 
     def pending(self, files: DataFrame, create_sources: bool = False) -> DataFrame:
         """The `files` that the ledger does not know yet, and the held ones whose source exists or may be created."""
         if not self.store.has(LEDGER):
             return files
-        ledger = self.store.read(LEDGER)
+        ledger = self.store.read(LEDGER, around=files)
         done = ledger.where("outcome != 'held'")
         if not create_sources:
-            done = done.unionByName(ledger.where("outcome = 'held'").join(self._sources(), "source_code", "left_anti"))
+            still_held = ledger.where("outcome = 'held'").join(self._sources(files), "source_code", "left_anti")
+            done = done.unionByName(still_held)
         return materialize(files.join(done, "delivery_id", "left_anti"), "pending-files")
 
     def load_market_files(
@@ -79,30 +87,30 @@ class Loader:
         """Gate and load market files. Their sources are upserted, unless `create_sources` is off."""
         files = self.pending(files, create_sources)
         gated = gates.market_gate(files, narrowed_to(rows, files, "delivery_id"))
-        self._load(gated, rows, [INDICATORS], create_sources, run_no)
+        self._load(files, gated, rows, [INDICATORS], create_sources, run_no)
 
     def load_reports(self, reports: DataFrame, extracted: DataFrame) -> None:
         """Gate and load what was extracted from reports, keeping the gate's counts in the store."""
-        gated = gates.report_gate(self.pending(reports, create_sources=True), extracted)
-        self._load(gated, extracted, [INDICATORS], create_sources=True, keep_counts_in=REPORT_COUNTS)
+        reports = self.pending(reports, create_sources=True)
+        gated = gates.report_gate(reports, extracted)
+        self._load(reports, gated, extracted, [INDICATORS], create_sources=True, keep_counts_in=REPORT_COUNTS)
 
     def load_global_files(self, files: DataFrame, rows: DataFrame) -> None:
         """Gate and load global files, holding back those of unknown sources."""
         files = self.pending(files)
         gated = gates.global_gate(files, narrowed_to(rows, files, "delivery_id"))
-        self._load(gated, rows, [GLOBALS], create_sources=False)
+        self._load(files, gated, rows, [GLOBALS], create_sources=False)
 
     def load_breakdown_files(self, files: DataFrame, accepted: DataFrame) -> None:
         """Load the accepted lines of generation and sector files; bad lines do not block their file."""
-        gated = (
-            self.pending(files)
-            .join(accepted.groupBy("delivery_id").count(), "delivery_id", "left")
-            .select("*", *named(n_rows="coalesce(count, 0)", reason="CAST(NULL AS string)"))
-        )
-        self._load(gated, accepted, [GENERATIONS, SECTORS], create_sources=False)
+        files = self.pending(files)
+        counted = files.join(accepted.groupBy("delivery_id").count(), "delivery_id", "left")
+        gated = counted.select("*", *named(n_rows="coalesce(count, 0)", reason="CAST(NULL AS string)"))
+        self._load(files, gated, accepted, [GENERATIONS, SECTORS], create_sources=False)
 
     def _load(
         self,
+        files: DataFrame,
         gated: DataFrame,
         rows: DataFrame,
         targets: Sequence[StoreTable],
@@ -110,9 +118,9 @@ class Loader:
         run_no: int | None = None,
         keep_counts_in: StoreTable | None = None,
     ) -> None:
-        """Apply `gated` files as if one by one in order, but write only each source's last one."""
+        """Apply the `files`, as `gated`, as if one by one in order, but write only each source's last one."""
         store, spark = self.store, self.store.spark
-        judge = partial(materialize, self._with_outcome(gated, create_sources), "judged-files")
+        judge = partial(materialize, self._with_outcome(files, gated, create_sources), "judged-files")
         judged, _ = side_by_side(spark, judge, self.seed)
         if judged.isEmpty():
             return
@@ -122,35 +130,34 @@ class Loader:
         with store.transaction() as transaction:
 
             def write_tables() -> None:
-                sources = self._sources()
+                sources = self._sources(loaded)
                 if create_sources:
-                    sources = transaction.upsert(SOURCES, changed_sources(sources, loaded))
+                    sources = transaction.replace(SOURCES, loaded, changed_sources(sources, loaded))
                 replace = partial(_replace_sources, transaction, loaded, sources, rows)
                 side_by_side(spark, *(partial(replace, target) for target in targets))
 
             def write_records() -> None:
-                indicators = store.read(INDICATORS) if INDICATORS in targets else None
-                transaction.upsert(LEDGER, _ledger_entries(judged, indicators, run_no))
+                sizes = store.read(SOURCE_COUNTS, around=loaded) if INDICATORS in targets else None
+                transaction.replace(LEDGER, judged, _ledger_entries(judged, sizes, run_no))
                 if keep_counts_in:
                     transaction.append(keep_counts_in, judged)
 
             side_by_side(spark, write_tables, write_records)
             transaction.counters[_LAST_RUN] = max(run_no, self.next_run_no)
 
-    def _with_outcome(self, gated: DataFrame, create_sources: bool) -> DataFrame:
+    def _with_outcome(self, offered: DataFrame, gated: DataFrame, create_sources: bool) -> DataFrame:
         files = gated.drop("file_columns").select("*", *named(target=_TARGET))
-        files = join_summary(files, files_in_force(self.store.read(LEDGER)), ["target", "source_code"])
-        is_held = "false"
-        if not create_sources:
-            files = join_summary(files, source_ids(self._sources()), ["source_code"])
-            is_held = "source_id IS NULL"
+        files = join_summary(files, files_in_force(self.store.read(LEDGER, around=offered)), ["target", "source_code"])
+        files = join_summary(files, source_ids(self._sources(offered)), ["source_code"])
+        is_held = "false" if create_sources else "source_id IS NULL"
         outcome = f"""CASE WHEN reason IS NOT NULL THEN 'refused' WHEN {is_held} THEN 'held'
             WHEN {DELIVERY_ORDER} < in_force THEN 'outdated' ELSE 'loaded' END"""
         reason = f"coalesce(reason, if({is_held}, 'unknown source', NULL))"
         return files.withColumns({"outcome": F.expr(outcome), "reason": F.expr(reason)})
 
-    def _sources(self) -> DataFrame:
-        return self.store.read(SOURCES) if self.store.has(SOURCES) else self._exports[SOURCES]
+    def _sources(self, files: DataFrame) -> DataFrame:
+        """Stored sources, among them those of `files`."""
+        return self.store.read(SOURCES, around=files) if self.store.has(SOURCES) else self._exports[SOURCES]
 
 
 def files_in_force(ledger: DataFrame) -> DataFrame:
@@ -171,28 +178,31 @@ def files_in_force(ledger: DataFrame) -> DataFrame:
 def _replace_sources(
     transaction: Transaction, loaded: DataFrame, sources: DataFrame, rows: DataFrame, target: StoreTable
 ) -> None:
-    """Delete each loaded source from `target` and insert the rows of its newest file, stamped with its id."""
+    """Replace each loaded source's rows in `target` by those of its newest file, stamped with its id."""
     newest = last_deliveries(loaded.where(f"target = '{target.name}'"), "source_code")
-    newest = transaction.delete(target, newest.join(source_ids(sources), "source_code"))
+    newest = materialize(newest.join(source_ids(sources), "source_code"), "newest-files")
     new_rows = narrowed_to(rows, newest, "delivery_id").join(newest, "delivery_id")
-    transaction.append(target, STORE_FORMS[target](new_rows))
+    written = transaction.replace(target, newest, STORE_FORMS[target](new_rows))
+    if target == INDICATORS:
+        transaction.replace(SOURCE_COUNTS, newest, count_by_source(written).join(newest, "source_code", "left_semi"))
 
 
-def _ledger_entries(judged: DataFrame, stored: DataFrame | None, run_no: int) -> DataFrame:
-    """A loaded file deletes what the one before it inserted; a source's first one, its `stored` rows."""
+def _ledger_entries(judged: DataFrame, sizes: DataFrame | None, run_no: int) -> DataFrame:
+    """A loaded file deletes what the one before it inserted; a source's first one, what `sizes` says it had."""
     in_sending_order = OrderedGroups(("target", "source_code", "outcome"), DELIVERY_ORDER_COLUMNS)
     files = in_sending_order.sliced(judged, when=has_hot_group(judged, "source_code"))
     files = in_sending_order.annotate(files, n_previous_file=previous("n_rows"))
     held_before = ["n_previous_file", "n_in_force"]
-    if stored is not None:
-        sizes = stored.groupBy("source_code").agg(*named(n_stored="count(*)"))
-        files = join_summary(files, sizes, ["source_code"])
+    if sizes is not None:
+        files = join_summary(files, sizes.selectExpr("source_code", "n_rows AS n_stored"), ["source_code"])
         held_before.append("n_stored")
+    creates_source = "outcome = 'loaded' AND source_id IS NULL AND n_previous_file IS NULL"
     return files.select(
         "*",
         *named(
             run_no=str(run_no),
             n_deleted=f"if(outcome = 'loaded', coalesce({', '.join(held_before)}, 0), 0)",
             n_inserted="if(outcome = 'loaded', n_rows, 0)",
+            remark=f"if({creates_source} AND NOT ({IS_DESCRIBED}), {quoted(UNDESCRIBED_SOURCE)}, NULL)",
         ),
     )

@@ -7,24 +7,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from tallymill.functions.expressions import named
-from tallymill.functions.percentages import MARKED, REAL_NULL
 from tallymill.operators.loading import files_in_force
 from tallymill.operators.skew import join_summary
 from tallymill.operators.source_table import source_ids
 from tallymill.sources.store import Store, StoreTable
-from tallymill.sources.store_tables import GLOBALS, INDICATORS, LEDGER, REPORT_COUNTS, SOURCES
+from tallymill.sources.store_tables import GLOBALS, INDICATORS, LEDGER, REPORT_COUNTS, SOURCE_COUNTS, SOURCES
 
 _NOT_PASSED = "outcome IN ('refused', 'held')"
 
-_MARKET_COUNTS = {
-    "n_rows": "count(*)",
-    "n_countries": "count(DISTINCT country_code)",
-    "n_indicators": "count(DISTINCT indicator_code)",
-    "n_filled": "count(value_pct)",
-    "n_marked": f"count_if({MARKED})",
-    "n_real_nulls": f"count_if({REAL_NULL})",
-}
-
 _GLOBAL_COUNTS = {
     "n_rows": "count(*)",
     "n_with_previous": "count(year_prev_pct)",
@@ -34,11 +24,11 @@ _GLOBAL_COUNTS = {
 
 def market_counts(store: Store) -> DataFrame:
     """Per source: the file in force, the exported rows it displaced, and its rows now."""
-    counts = store.read(INDICATORS).groupBy("source_code").agg(*named(**_MARKET_COUNTS))
+    counts = store.read(SOURCE_COUNTS)
     return (
         _by_source(source_ids(store.read(SOURCES)), _in_force(store, INDICATORS), counts)
-        .select("source_code", "delivery_id", *named(n_deleted="n_original"), *_MARKET_COUNTS)
-        .fillna(0, ["n_deleted", *_MARKET_COUNTS])
+        .select("source_code", "delivery_id", *named(n_deleted="n_original"), *counts.columns[1:])
+        .fillna(0, ["n_deleted", *counts.columns[1:]])
     )
 
 
@@ -75,7 +65,7 @@ def refresh_counts(store: Store, exported_sources: DataFrame) -> DataFrame:
             source_ids(store.read(SOURCES)).join(global_rows, "source_id", "left"),
             _in_force(store, INDICATORS).selectExpr("source_code", "delivery_id AS market_delivery_id"),
             _in_force(store, GLOBALS).selectExpr("source_code", "delivery_id AS global_delivery_id"),
-            store.read(INDICATORS).groupBy("source_code").agg(*named(n_market_rows="count(*)")),
+            store.read(SOURCE_COUNTS).selectExpr("source_code", "n_rows AS n_market_rows"),
         )
         .select("source_code", *named(source_state=state), "market_delivery_id", "global_delivery_id", *counts)
         .fillna(0, counts)
@@ -84,7 +74,7 @@ def refresh_counts(store: Store, exported_sources: DataFrame) -> DataFrame:
 
 def report_outcomes(store: Store) -> DataFrame:
     """Per handled report: the gate's counts, what became of it, and its source's rows now."""
-    stored = store.read(INDICATORS).groupBy("source_code").agg(*named(n_stored="count(*)"))
+    stored = store.read(SOURCE_COUNTS).selectExpr("source_code", "n_rows AS n_stored")
     standing = stored.join(
         _in_force(store, INDICATORS).selectExpr("source_code", "delivery_id AS in_force"), "source_code", "full"
     )
@@ -103,7 +93,7 @@ def market_standing(store: Store) -> DataFrame:
         .groupBy("source_code")
         .agg(*named(n_passed=f"count_if(NOT {_NOT_PASSED})", n_refused=f"count_if({_NOT_PASSED})"))
     )
-    counts = store.read(INDICATORS).groupBy("source_code").agg(*named(n_rows="count(*)", n_filled="count(value_pct)"))
+    counts = store.read(SOURCE_COUNTS).select("source_code", "n_rows", "n_filled")
     return _by_source(offered, _in_force(store, INDICATORS).drop("n_original"), counts).fillna(0, counts.columns[1:])
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -20,11 +21,11 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
-def count_matches(spark: SparkSession, pattern: str) -> int:
-    """How many paths match the glob `pattern`."""
+def names_from_last(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The names of the files and folders that match the glob `pattern`, in descending order."""
     filesystem, path = hadoop_path(spark, pattern)
-    found = filesystem.globStatus(path)
-    return 0 if found is None else len(found)
+    found = filesystem.globStatus(path) or []
+    return (found[index].getPath().getName() for index in reversed(range(len(found))))
 
 
 def read_text(spark: SparkSession, location: str) -> str:

@@ -1,167 +1,155 @@
-"""Parquet tables that change together or not at all.
+"""Bucketed Parquet tables that change together or not at all.
 
-A load writes its rows, and the keys they replace, to new folders. Publishing one small numbered
-file then makes all of them visible at once; a load that stops earlier leaves no trace for readers.
-Rows of other keys are not rewritten, so a load costs what it changes. One job writes at a time.
+A table is laid out by a hash bucket of its key. A write puts the buckets that it touches into a new
+folder, and one small numbered file, which maps every bucket to its folder, then makes all writes of a
+load visible at once. So a read is a plain scan of the buckets that it needs, a load costs the buckets
+that it touches, and one that stops early leaves no trace for readers. One job writes at a time.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from copy import deepcopy
 from dataclasses import dataclass
-from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymill.functions.expressions import constant_table
+from tallymill.settings import STORE_BUCKETS
 from tallymill.sources import filesystem
 
-# This many writes of one generation are merged into one of the next. A stream can then run for
-# good: a table stays at a few dozen folders, and a row is rewritten only a handful of times.
-PARTS_PER_MERGE = 8
-
 
 @dataclass(frozen=True)
 class StoreTable:
-    """A table of the store. Rows are replaced by `key`; `numbered` tables give new rows an `id`."""
+    """A table of the store. Rows are replaced by `key`; `numbered` tables give new rows an `id`.
+
+    Rows with equal `bucket_by`, which is SQL and by default the key, share a bucket. It should keep
+    together what changes together, and must not differ between rows of one key.
+    """
 
     name: str
     schema: str
     key: tuple[str, ...]
     numbered: bool = False
+    bucket_by: str | None = None
 
 
-class Part(NamedTuple):
-    """One write: the folder of its `rows`, and that of the keys it `replaces` in earlier parts."""
-
-    rows: str | None
-    replaces: str | None
-    generation: int = 0
-
-
+@dataclass
 class Snapshot:
-    """The tables of a store at one moment: each a list of `parts`, oldest first."""
+    """The tables of a store at one moment. `tables` holds for each the subfolder of every bucket with rows."""
 
-    def __init__(self, spark: SparkSession, folder: str, parts: dict[str, list[Part]], counters: dict[str, int]):
-        self.spark = spark
-        self.folder = folder
-        self.parts = parts
-        self.counters = counters
+    spark: SparkSession
+    folder: str
+    n_buckets: int
+    tables: dict[str, dict[str, str]]
+    counters: dict[str, int]
 
     def has(self, table: StoreTable) -> bool:
         """Whether `table` was ever written."""
-        return table.name in self.parts
-
-    def read(self, table: StoreTable) -> DataFrame:
-        """The table's rows. Later writes do not change what the returned frame reads."""
-        return self._live_rows(table, self.parts.get(table.name, []))
-
-    def _live_rows(self, table: StoreTable, parts: Sequence[Part]) -> DataFrame:
-        """The rows of `parts` whose key no later one replaces."""
-        rows = {number: part.rows for number, part in enumerate(parts) if part.rows}
-        keys = {number: part.replaces for number, part in enumerate(parts) if part.replaces}
-        older = {number: rows.pop(number) for number in list(rows) if number < max(keys, default=0)}
-        live = self._scan_parts(table, rows)
-        if older:
-            same_key = " AND ".join(f"older.{column} = later.{column}" for column in table.key)
-            replaced = F.expr(f"{same_key} AND older.part_no < later.part_no")
-            later = self._scan_parts(table, keys).alias("later")
-            live = live.union(self._scan_parts(table, older).alias("older").join(later, replaced, "left_anti"))
-        return live.drop("part_no")
-
-    def _scan_parts(self, table: StoreTable, folders: dict[int, str]) -> DataFrame:
-        if not folders:
-            return constant_table(self.spark, [], f"{table.schema}, part_no int")
-        scans = (self._scan(folder, table.schema).selectExpr("*", f"{n} AS part_no") for n, folder in folders.items())
-        return reduce(DataFrame.union, scans)
-
-    def _scan(self, folder: str, schema: StructType | str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{folder}")
+        return table.name in self.tables
+
+    def read(self, table: StoreTable, around: DataFrame | None = None) -> DataFrame:
+        """The table's rows, or only the buckets in which the rows `around` would lie.
+
+        Later writes do not change what the returned frame reads.
+        """
+        return self._scan(table, self.tables.get(table.name, ()) if around is None else self._buckets_of(table, around))
+
+    def _buckets_of(self, table: StoreTable, rows: DataFrame) -> set[str]:
+        stored = self.tables.get(table.name)
+        if not stored:
+            return set()
+        buckets = self._bucketed(table, rows).select("bucket").distinct()
+        return stored.keys() & {bucket for (bucket,) in buckets.collect()}
+
+    def _bucketed(self, table: StoreTable, rows: DataFrame) -> DataFrame:
+        """Those of the table's columns that `rows` has, in the table's types, and the `bucket`."""
+        own = (column for column in StructType.fromDDL(table.schema) if column.name in rows.columns)
+        typed = rows.selectExpr(*(f"CAST({column.name} AS {column.dataType.simpleString()})" for column in own))
+        bucket = f"pmod(xxhash64({table.bucket_by or ', '.join(table.key)}), {self.n_buckets})"
+        return typed.selectExpr("*", f"string({bucket}) AS bucket")
+
+    def _scan(self, table: StoreTable, buckets: Iterable[str]) -> DataFrame:
+        paths = [f"{self.folder}/{self.tables[table.name][bucket]}/bucket={bucket}" for bucket in sorted(buckets)]
+        if not paths:
+            return constant_table(self.spark, [], table.schema)
+        return self.spark.read.schema(table.schema).parquet(*paths)
 
 
 class Store(Snapshot):
     """The newest published `version` of the tables under `folder`; 0 if there is none yet."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, str(folder).rstrip("/"), parts={}, counters={})
-        self.version = filesystem.count_matches(spark, f"{self.folder}/versions/*.json")
-        if self.version:
-            published = json.loads(filesystem.read_text(spark, self._version_file(self.version)))
-            self.parts = {name: [Part(*part) for part in parts] for name, parts in published["parts"].items()}
-            self.counters = published["counters"]
+        folder = str(folder).rstrip("/")
+        newest = next(filesystem.names_from_last(spark, f"{folder}/versions/*.json"), None)
+        if newest:
+            super().__init__(spark, folder, **json.loads(filesystem.read_text(spark, f"{folder}/versions/{newest}")))
+        else:
+            n_buckets = STORE_BUCKETS.value_in(spark) or spark.sparkContext.defaultParallelism
+            super().__init__(spark, folder, n_buckets, tables={}, counters={})
+        self.version = int(newest.removesuffix(".json")) if newest else 0
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Publish all writes of the block when it ends, or none of them if it fails."""
-        draft = Transaction(self.spark, self.folder, deepcopy(self.parts), dict(self.counters))
+        draft = Transaction(self.spark, self.folder, self.n_buckets, dict(self.tables), dict(self.counters))
         yield draft
-        contents = json.dumps({"parts": draft.parts, "counters": draft.counters})
-        filesystem.publish_text(self.spark, self._version_file(self.version + 1), contents)
-        self.version, self.parts, self.counters = self.version + 1, draft.parts, draft.counters
-
-    def _version_file(self, version: int) -> str:
-        return f"{self.folder}/versions/{version:010d}.json"
+        contents = json.dumps({"n_buckets": self.n_buckets, "tables": draft.tables, "counters": draft.counters})
+        filesystem.publish_text(self.spark, f"{self.folder}/versions/{self.version + 1:010d}.json", contents)
+        self.version, self.tables, self.counters = self.version + 1, draft.tables, draft.counters
 
 
 class Transaction(Snapshot):
     """A store's next version in the making. Different tables may be written side by side.
 
-    Adding rows keeps only the table's own columns and returns the rows as written. The `counters`,
-    such as a stream's last batch, are published in step with the tables.
+    A write keeps only the table's own columns. It reads its keys more than once, so costly ones should
+    be materialized. The `counters`, such as a stream's last batch, are published in step with the tables.
     """
 
-    def append(self, table: StoreTable, rows: DataFrame) -> DataFrame:
+    def append(self, table: StoreTable, rows: DataFrame) -> None:
         """Add `rows`."""
-        folder = self._write_rows(table, rows)
-        self._add_part(table, Part(rows=folder, replaces=None))
-        return self._scan(folder, table.schema)
+        touched = self._buckets_of(table, rows)
+        self._rewrite(table, touched, self._scan(table, touched), rows)
 
-    def upsert(self, table: StoreTable, rows: DataFrame) -> DataFrame:
+    def upsert(self, table: StoreTable, rows: DataFrame) -> None:
         """Add `rows` in place of the stored rows that have one of their keys."""
-        folder = self._write_rows(table, rows)
-        self._add_part(table, Part(rows=folder, replaces=folder))
-        return self._scan(folder, table.schema)
-
-    def delete(self, table: StoreTable, keys: DataFrame) -> DataFrame:
-        """Drop the stored rows of `keys`, and return `keys` as written, with any further columns."""
-        folder = self._write(table, keys)
-        self._add_part(table, Part(rows=None, replaces=folder))
-        return self._scan(folder, keys.schema)
-
-    def _add_part(self, table: StoreTable, part: Part) -> None:
-        parts = [*self.parts.get(table.name, []), part]
-        peers = [peer for peer in parts if peer.generation == part.generation]
-        if len(peers) < PARTS_PER_MERGE:
-            self.parts[table.name] = parts
-            return
-        self.parts[table.name] = earlier = parts[: -len(peers)]
-        keys = {number: peer.replaces for number, peer in enumerate(peers) if peer.replaces and earlier}
-        replaces = self._write(table, self._scan_parts(table, keys).select(*table.key).distinct()) if keys else None
-        self._add_part(table, Part(self._write(table, self._live_rows(table, peers)), replaces, part.generation + 1))
+        self.replace(table, rows, rows)
+
+    def replace(self, table: StoreTable, keys: DataFrame, rows: DataFrame) -> DataFrame:
+        """Let `rows` be all that is stored for `keys`, and return the buckets of those as written."""
+        touched = self._buckets_of(table, keys)
+        # Straight from a shuffle of their own, the keys let Spark split the join where one of them is hot.
+        replaced = keys.select(*table.key).distinct().hint("rebalance")
+        staying = self._scan(table, touched).join(replaced, list(table.key), "left_anti")
+        return self._rewrite(table, touched, staying, rows)
+
+    def _rewrite(self, table: StoreTable, touched: set[str], staying: DataFrame, added: DataFrame) -> DataFrame:
+        staying, added = self._bucketed(table, staying), self._bucketed(table, added)
+        rows = staying.unionByName(added, allowMissingColumns=table.numbered)
+        subfolder = f"{table.name}/{uuid.uuid4().hex}"
+        with self._numbering(table, rows.hint("rebalance", "bucket")) as numbered:
+            numbered.write.partitionBy("bucket").parquet(f"{self.folder}/{subfolder}")
+
+        names = filesystem.names_from_last(self.spark, f"{self.folder}/{subfolder}/bucket=*")
+        written = {name.removeprefix("bucket="): subfolder for name in names}
+        untouched = {bucket: old for bucket, old in self.tables.get(table.name, {}).items() if bucket not in touched}
+        if written.keys() & untouched.keys():
+            raise ValueError(f"Some rows for {table.name} do not belong to the keys that they replace.")
+        self.tables[table.name] = untouched | written
+        return self._scan(table, written)
 
-    def _write_rows(self, table: StoreTable, rows: DataFrame) -> str:
-        columns = [f"CAST({c.name} AS {c.dataType.simpleString()})" for c in StructType.fromDDL(table.schema)]
+    @contextmanager
+    def _numbering(self, table: StoreTable, rows: DataFrame) -> Iterator[DataFrame]:
+        """Each task numbers its new rows in a range of its own: unique without a shuffle, with gaps."""
         if not table.numbered:
-            return self._write(table, rows.selectExpr(*columns))
-
-        # Each task numbers its rows in a range of its own: unique without a shuffle, with gaps.
-        counter = f"{table.name}.highest_id"
+            yield rows
+            return
+        counter, written = f"{table.name}.highest_id", Observation()
         highest = self.counters.get(counter, 0)
-        fresh_id = f"{highest + 1}L + monotonically_increasing_id()"
-        rows = rows.withColumn("id", F.expr(f"coalesce(id, {fresh_id})" if "id" in rows.columns else fresh_id))
-        written = Observation()
-        folder = self._write(table, rows.selectExpr(*columns).observe(written, F.expr("max(id) AS id")))
+        with_ids = rows.withColumn("id", F.expr(f"coalesce(id, {highest + 1}L + monotonically_increasing_id())"))
+        yield with_ids.observe(written, F.expr("max(id) AS id"))
         self.counters[counter] = max(highest, written.get["id"] or 0)
-        return folder
-
-    def _write(self, table: StoreTable, rows: DataFrame) -> str:
-        folder = f"{table.name}/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.folder}/{folder}")
-        return folder

@@ -44,8 +44,17 @@ SECTORS = StoreTable(
 LEDGER = StoreTable(
     "ledger",
     """delivery_id bigint, source_code string, kind string, target string, delivered_at timestamp,
-    run_no int, outcome string, reason string, n_deleted bigint, n_inserted bigint""",
+    run_no int, outcome string, reason string, n_deleted bigint, n_inserted bigint, remark string""",
     key=("delivery_id",),
+    bucket_by="source_code",
+)
+
+# What each source has in the written `INDICATORS`. A load counts again only the sources that it replaces.
+SOURCE_COUNTS = StoreTable(
+    "source_counts",
+    """source_code string, n_rows bigint, n_countries bigint, n_indicators bigint, n_filled bigint,
+    n_marked bigint, n_real_nulls bigint""",
+    key=("source_code",),
 )
 
 # What the extraction found in each report that a load has handled.
@@ -54,6 +63,7 @@ REPORT_COUNTS = StoreTable(
     """delivery_id bigint, n_rows bigint, n_filled bigint, n_out_of_range bigint, n_repeated bigint,
     n_outliers bigint""",
     key=("delivery_id",),
+    bucket_by="delivery_id DIV 4096",
 )
 
 DATA_TABLES = (SOURCES, INDICATORS, GLOBALS, GENERATIONS, SECTORS)

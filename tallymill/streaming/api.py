@@ -14,46 +14,58 @@ from tallymill.sources.store import StoreTable, Transaction
 from tallymill.sources.tables import Tables
 from tallymill.streaming.runner import UNTIL_DONE, Pace, every_batch, once_per_batch, run_batches
 from tallymill.streaming.summaries import derive_anew
+from tallymill.workspace import materialize
 
 __all__ = ["stream_api_status_windows", "stream_api_outages", "stream_candidate_merge", "stream_stage_changes"]
 
+# A crawl walks one account's ids in order, so neighbouring ids change together.
+_NEIGHBOURING_APPLICATIONS = "account_id, application_id DIV 65536"
+
 STATUS_TALLIES = StoreTable(
     "status_tallies",
     "hour_start timestamp, endpoint string, status_class string, is_late boolean, id_block bigint, n int",
     key=("hour_start", "endpoint", "status_class", "is_late", "id_block"),
+    bucket_by="hour_start",
 )
 HOURLY_STATUS = StoreTable(
     "hourly_status",
     """hour_start timestamp, endpoint string, n_responses bigint, n_ok bigint, n_denied bigint,
     n_not_found bigint, n_other bigint, n_late bigint""",
     key=("hour_start", "endpoint"),
+    bucket_by="hour_start",
 )
 FAILURE_TALLIES = StoreTable(
     "failure_tallies",
-    "account_id bigint, endpoint string, slot_no bigint, id_block bigint, first_at timestamp, last_at timestamp, n int",
+    """account_id bigint, day_no bigint, endpoint string, slot_no bigint, id_block bigint, first_at timestamp,
+    last_at timestamp, n int""",
     key=("account_id", "endpoint", "slot_no", "id_block"),
+    bucket_by="day_no",
 )
-OUTAGES = StoreTable(
-    "outages",
-    "account_id bigint, started_at timestamp, ended_at timestamp, n_failures bigint, n_endpoints bigint",
-    key=("account_id",),
+DAILY_OUTAGES = StoreTable(
+    "daily_outages",
+    "account_id bigint, day_no bigint, started_at timestamp, ended_at timestamp, endpoint string, n_failures bigint",
+    key=("account_id", "day_no"),
+    bucket_by="day_no",
 )
 CURRENT_CANDIDATES = StoreTable(
     "candidates",
     """account_id bigint, candidate_id bigint, status string, source string, open_to_work boolean,
     response_id bigint, first_seen_at timestamp, last_seen_at timestamp""",
     key=("account_id", "candidate_id"),
+    bucket_by="account_id, candidate_id DIV 65536",
 )
 STAGE_SIGHTINGS = StoreTable(
     "stage_sightings",
     "account_id bigint, application_id bigint, requested_at timestamp, response_id bigint, item_no int, stage string",
     key=APPLICATION,
+    bucket_by=_NEIGHBOURING_APPLICATIONS,
 )
 STAGE_CHANGES = StoreTable(
     "stage_changes",
     """account_id bigint, application_id bigint, change_no int, from_stage string, to_stage string,
     changed_at timestamp, seconds_in_stage bigint""",
     key=APPLICATION,
+    bucket_by=_NEIGHBOURING_APPLICATIONS,
 )
 
 
@@ -64,8 +76,8 @@ def stream_api_status_windows(
     store = Outputs(spark, output_dir).store("stream_api_status_windows")
 
     def update(transaction: Transaction, tallies: DataFrame) -> None:
-        updated = transaction.upsert(STATUS_TALLIES, tallies)
-        derive_anew(transaction, HOURLY_STATUS, api_timelines.hourly_status, STATUS_TALLIES, updated)
+        transaction.upsert(STATUS_TALLIES, tallies)
+        derive_anew(transaction, HOURLY_STATUS, api_timelines.hourly_status, STATUS_TALLIES, tallies)
 
     responses = Tables(spark, data_dir).stream("api_responses", pace.source_options)
     run_batches(api_timelines.status_tallies(responses), store, every_batch(store, update), pace)
@@ -77,18 +89,18 @@ def stream_api_outages(
 ) -> DataFrame:
     """Group each account's failing calls into outages.
 
-    A late failure can join two outages, so those of the accounts that a batch touches are derived
-    anew from their time slots.
+    A late failure can join two outages, so they are kept cut at midnight, and those of each account and
+    day that a batch touches are derived anew from that day's time slots. Reading joins them up again.
     """
     store = Outputs(spark, output_dir).store("stream_api_outages")
 
     def update(transaction: Transaction, tallies: DataFrame) -> None:
-        updated = transaction.upsert(FAILURE_TALLIES, tallies)
-        derive_anew(transaction, OUTAGES, api_timelines.outages, FAILURE_TALLIES, updated)
+        transaction.upsert(FAILURE_TALLIES, tallies)
+        derive_anew(transaction, DAILY_OUTAGES, api_timelines.daily_outages, FAILURE_TALLIES, tallies)
 
     responses = Tables(spark, data_dir).stream("api_responses", pace.source_options)
     run_batches(api_timelines.failure_tallies(responses), store, every_batch(store, update), pace)
-    return store.read(OUTAGES)
+    return api_timelines.outages(store.read(DAILY_OUTAGES))
 
 
 def stream_candidate_merge(
@@ -134,7 +146,8 @@ def stream_stage_changes(
     store = Outputs(spark, output_dir).store("stream_stage_changes")
 
     def revise(transaction: Transaction, batch: DataFrame) -> None:
-        added = transaction.append(STAGE_SIGHTINGS, batch.distinct())
+        added = materialize(batch.distinct(), "sightings")
+        transaction.append(STAGE_SIGHTINGS, added)
         derive_anew(transaction, STAGE_CHANGES, api_timelines.stage_changes, STAGE_SIGHTINGS, added)
 
     responses = Tables(spark, data_dir).stream("api_responses", pace.source_options)

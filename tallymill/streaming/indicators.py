@@ -27,8 +27,12 @@ _ROW_TESTS = {"n_rows": "true", "n_real_nulls": REAL_NULL, "n_out_of_range": out
 _COUNTERS = (*_ROW_TESTS, "n_repeats")
 _COUNTER_FIELDS = ddl(dict.fromkeys(_COUNTERS, "bigint"))
 
+# Ids are given out as files arrive, so a batch holds neighbouring ones and touches few buckets.
 EXTRACTED = StoreTable(
-    "extracted_rows", f"page_id bigint, delivery_id bigint, landed_at timestamp, {ddl(MARKET_FIELDS)}", key=("page_id",)
+    "extracted_rows",
+    f"page_id bigint, delivery_id bigint, landed_at timestamp, {ddl(MARKET_FIELDS)}",
+    key=("page_id",),
+    bucket_by="page_id DIV 65536",
 )
 LATEST_FIGURES = StoreTable(
     "latest_figures",
@@ -37,13 +41,22 @@ LATEST_FIGURES = StoreTable(
     key=("country_code", "indicator_code"),
 )
 CELL_ARRIVALS = StoreTable(
-    "cell_arrivals", f"delivery_id bigint, country_code string, indicator_code string, {_COUNTER_FIELDS}", key=CELL
+    "cell_arrivals",
+    f"delivery_id bigint, country_code string, indicator_code string, {_COUNTER_FIELDS}",
+    key=CELL,
+    bucket_by="delivery_id DIV 512",
+)
+DELIVERY_COUNTERS = StoreTable(
+    "delivery_counters",
+    f"delivery_id bigint, {_COUNTER_FIELDS}",
+    key=("delivery_id",),
+    bucket_by="delivery_id DIV 4096",
 )
-DELIVERY_COUNTERS = StoreTable("delivery_counters", f"delivery_id bigint, {_COUNTER_FIELDS}", key=("delivery_id",))
 OUTLIER_WINDOWS = StoreTable(
     "outlier_windows",
     "window_start timestamp, indicator_code string, n_compared bigint, n_outliers bigint",
     key=("window_start", "indicator_code"),
+    bucket_by="window_start",
 )
 
 
@@ -62,7 +75,9 @@ def stream_market_extract(
         words = narrowed_to(tables.read("page_words"), pages, "page_id")
         kept = ("page_id", "delivery_id", "landed_at")
         rows = extraction.extract_indicators(pages, words, tables.markets, tables.rules, kept)
-        figures = transaction.append(EXTRACTED, rows).select(
+        rows = materialize(rows, "extracted")
+        transaction.append(EXTRACTED, rows)
+        figures = rows.select(
             *LATEST_FIGURES.key,
             *named(
                 n_pages="1",
@@ -90,14 +105,14 @@ def stream_delivery_checks(
     def count(transaction: Transaction, batch: DataFrame) -> None:
         arrived = batch.groupBy(*CELL).agg(*named(**{name: f"count_if({name})" for name in _ROW_TESTS}))
         # Only a cell's first arrival has a row that is no repeat, so this lists each cell once.
-        seen = transaction.read(CELL_ARRIVALS).where("n_repeats < n_rows").select(*CELL)
+        seen = transaction.read(CELL_ARRIVALS, around=batch).where("n_repeats < n_rows").select(*CELL)
         if store.has(CELL_ARRIVALS):
             seen = narrowed_to(seen, batch.select("delivery_id").distinct(), "delivery_id")
         same_cell = F.expr(" AND ".join(f"arrived.{column} <=> seen.{column}" for column in CELL))
         cells = arrived.alias("arrived").join(seen.alias("seen"), same_cell, "left")
-        added = transaction.append(
-            CELL_ARRIVALS, cells.select("arrived.*", *named(n_repeats="n_rows - int(seen.delivery_id IS NULL)"))
-        )
+        repeats = named(n_repeats="n_rows - int(seen.delivery_id IS NULL)")
+        added = materialize(cells.select("arrived.*", *repeats), "cells")
+        transaction.append(CELL_ARRIVALS, added)
         accumulate(transaction, DELIVERY_COUNTERS, added, **dict.fromkeys(_COUNTERS, "sum"))
 
     rows = Tables(spark, data_dir).stream("market_rows", pace.source_options)

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tallymill.sources.store import Store, Transaction
-from tallymill.workspace import intermediate_scope
+from tallymill.workspace import intermediate_scope, materialize
 
 BatchHandler = Callable[[DataFrame, int], None]
 BatchWriter = Callable[[Transaction, DataFrame], None]
@@ -68,7 +68,7 @@ def every_batch(store: Store, write: BatchWriter) -> BatchHandler:
 
     def handle(batch: DataFrame, _batch_no: int) -> None:
         with store.transaction() as transaction:
-            write(transaction, batch)
+            write(transaction, materialize(batch, "batch"))
 
     return handle
 

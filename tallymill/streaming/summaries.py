@@ -1,4 +1,4 @@
-"""Two ways to bring a summary table up to date with a batch. Both write only the keys that it touches."""
+"""Two ways to bring a summary table up to date with a batch. Both read and write only the buckets that it touches."""
 
 from __future__ import annotations
 
@@ -14,15 +14,10 @@ from tallymill.workspace import materialize
 
 def accumulate(transaction: Transaction, summary: StoreTable, rows: DataFrame, **functions: str) -> None:
     """Fold `rows` into `summary`, each column by its aggregate function, such as `n="sum"`."""
-    aggregates = {column: f"{function}({column})" for column, function in functions.items()}
-    stored = transaction.read(summary).select("*", *named(is_touched="false"))
-    merged = (
-        rows.select(*summary.key, *functions, *named(is_touched="true"))
-        .unionByName(stored)
-        .groupBy(*summary.key)
-        .agg(*named(is_touched="any(is_touched)", **aggregates))
-    )
-    transaction.upsert(summary, merged.where("is_touched"))
+    aggregates = named(**{column: f"{function}({column})" for column, function in functions.items()})
+    added = materialize(rows.groupBy(*summary.key).agg(*aggregates), "batch-summary")
+    stored = transaction.read(summary, around=added).join(added, list(summary.key), "left_semi")
+    transaction.replace(summary, added, added.unionByName(stored).groupBy(*summary.key).agg(*aggregates))
 
 
 def derive_anew(
@@ -34,10 +29,10 @@ def derive_anew(
 ) -> None:
     """Recompute `summary` from all `details` of the keys that occur in `changed`.
 
-    This is for summaries that a late row can alter anywhere. Further details must never leave a key
-    without rows, since its old ones would then stay.
+    This is for summaries that a late row can alter anywhere. The details of one key must share a bucket.
     """
     touched = changed.select(*summary.key).distinct()
+    nearby = transaction.read(details, around=changed)
     # Written first, so that `derive` does not inherit the join's partitioning by a possibly hot key.
-    history = materialize(join_summary(transaction.read(details), touched, summary.key, "inner"), "history")
-    transaction.upsert(summary, derive(history))
+    history = materialize(join_summary(nearby, touched, summary.key, "inner"), "history")
+    transaction.replace(summary, changed, derive(history))

@@ -21,6 +21,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the samples sf0.001 and sf0.01.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

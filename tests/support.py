@@ -3,14 +3,18 @@
 import csv
 import json
 import math
+import re
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from functools import cache
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallymill.plans.duckdb_sql import duckdb_sql
 from tallymill.sources.schemas import GLOBAL_FIELDS, MARKET_FIELDS, SCHEMAS
@@ -24,6 +28,11 @@ HEADERS = {
 }
 
 
+class Plan(NamedTuple):
+    text: str
+    files: list[str]
+
+
 def at(**offset):
     return START + timedelta(**offset)
 
@@ -68,6 +77,21 @@ def market_file(delivery_id, *cells):
     ]
 
 
+def global_file(delivery_id, *figures):
+    """Global rows from (indicator, value) tuples, each optionally followed by a dict of more columns."""
+    return [
+        {"delivery_id": delivery_id, "line_no": line_no, "indicator_code": code, "value_pct": value, **dict(*more)}
+        for line_no, (code, value, *more) in enumerate(figures, 1)
+    ]
+
+
+def breakdown_file(delivery_id, *lines):
+    return [
+        {"delivery_id": delivery_id, "line_no": line_no, "line_text": text}
+        for line_no, text in enumerate(["header", *lines], 1)
+    ]
+
+
 def source(source_id, code, **fields):
     defaults = {"source_name": "Series", "edition": "0", "survey_year": 2025, "loaded_at": START}
     return {"id": source_id, "source_code": code, **defaults, **fields}
@@ -164,6 +188,40 @@ def read_csv(folder):
     return records
 
 
+@contextmanager
+def recorded_plans():
+    """Collects the physical plan and the input files of every DataFrame that is written inside the block."""
+    plans = []
+
+    def recording(write):
+        def record_and_write(writer, *arguments, **options):
+            plans.append(Plan(plan_text(writer._df), writer._df.inputFiles()))
+            return write(writer, *arguments, **options)
+
+        return record_and_write
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("parquet", "csv"):
+            patch.setattr(DataFrameWriter, name, recording(getattr(DataFrameWriter, name)))
+        yield plans
+
+
+def plan_text(frame):
+    """What `explain` would print."""
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+
+
+def buckets_read(plans, table):
+    """The buckets of a store table that the `recorded_plans` read."""
+    found = (re.search(rf"/{table.name}/\w+/bucket=(\d+)/", file) for plan in plans for file in plan.files)
+    return {match[1] for match in found if match}
+
+
+def buckets_changed(before, after, table):
+    """The buckets of a table that differ between two versions of a store."""
+    return {bucket for bucket, _ in before.tables[table.name].items() ^ after.tables[table.name].items()}
+
+
 @contextmanager
 def settings(spark, values):
     before = {key: spark.conf.get(key, None) for key in values}

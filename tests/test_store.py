@@ -3,9 +3,9 @@
 import pytest
 
 from tallymill.functions.expressions import constant_table
-from tallymill.sources import store as store_module
+from tallymill.settings import STORE_BUCKETS
 from tallymill.sources.store import Store, StoreTable
-from tests.support import rows
+from tests.support import rows, settings
 
 ITEMS = StoreTable("items", "id bigint, owner string, amount int", key=("owner",), numbered=True)
 NOTES = StoreTable("notes", "owner string, amount int", key=("owner",))
@@ -28,13 +28,15 @@ def test_writes_replace_only_their_keys(spark, out, frame):
     before = store.read(ITEMS)
     with store.transaction() as transaction:
         transaction.upsert(ITEMS, frame(("a", 6)))
-        transaction.delete(ITEMS, frame(("b", 0), (None, 0)))
+        transaction.replace(ITEMS, frame(("b", 0), (None, 0)), frame())
         transaction.append(ITEMS, frame())
 
     after = Store(spark, out).read(ITEMS)
     assert after.columns == ["id", "owner", "amount"]
-    assert rows(after) == [(4, "c", 4), (5, None, 5), (6, "a", 6)]
-    assert before.count() == 5
+    *kept, added = rows(after)
+    assert kept == [row for row in rows(before) if row[1] in ("c", None)] and len(kept) == 2
+    assert added[1:] == ("a", 6) and added[0] > max(rows(before))[0]
+    assert before.select("id").distinct().count() == 5
 
 
 def test_a_failed_transaction_changes_no_table(spark, out, frame):
@@ -42,7 +44,7 @@ def test_a_failed_transaction_changes_no_table(spark, out, frame):
     with store.transaction() as transaction:
         transaction.append(ITEMS, frame(("a", 1)))
     with pytest.raises(InterruptedError), store.transaction() as transaction:
-        transaction.delete(ITEMS, frame(("a", 0)))
+        transaction.replace(ITEMS, frame(("a", 0)), frame())
         transaction.append(NOTES, frame(("a", 2)))
         transaction.counters["batch"] = 9
         raise InterruptedError
@@ -62,18 +64,44 @@ def test_a_second_writer_is_turned_away(spark, out, frame):
     assert rows(Store(spark, out).read(NOTES)) == [("a", 1)]
 
 
-def test_merging_parts_keeps_the_rows_and_spares_old_parts(spark, out, frame, monkeypatch):
-    monkeypatch.setattr(store_module, "PARTS_PER_MERGE", 2)
-    store, expected, generations = Store(spark, out), [], []
-    writes = ["append a", "append b", "upsert a", "append c", "delete b", "delete d", "append b", "upsert c"]
+@pytest.mark.parametrize("n_buckets", ["1", "16"])
+def test_any_number_of_writes_leaves_one_plain_scan(spark, out, frame, capsys, n_buckets):
+    with settings(spark, {STORE_BUCKETS.key: n_buckets}):
+        store, expected = Store(spark, out), []
+    writes = [
+        "append a", "append b", "upsert a", "append c", "delete b", "delete d", "append b", "append b", "upsert c"
+    ]
     for amount, write in enumerate(writes):
         operation, owner = write.split()
         with store.transaction() as transaction:
-            getattr(transaction, operation)(NOTES, frame((owner, amount)))
+            if operation == "delete":
+                transaction.replace(NOTES, frame((owner, amount)), frame())
+            else:
+                getattr(transaction, operation)(NOTES, frame((owner, amount)))
         if operation != "append":
             expected = [row for row in expected if row[0] != owner]
         if operation != "delete":
             expected.append((owner, amount))
+        store = Store(spark, out)
         assert rows(store.read(NOTES)) == sorted(expected)
-        generations.append([part.generation for part in store.parts[NOTES.name]])
-    assert generations == [[0], [1], [1, 0], [2], [2, 0], [2, 1], [2, 1, 0], [3]]
+
+    assert store.n_buckets == int(n_buckets)
+    store.read(NOTES).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+
+
+def test_rows_outside_the_replaced_keys_cannot_displace_a_bucket(spark, out, frame):
+    with Store(spark, out).transaction() as transaction:
+        transaction.append(NOTES, frame(("a", 1)))
+        with pytest.raises(ValueError, match="do not belong"):
+            transaction.replace(NOTES, frame(), frame(("a", 2)))
+    assert rows(Store(spark, out).read(NOTES)) == [("a", 1)]
+
+
+def test_the_newest_version_counts_when_an_old_one_is_gone(spark, out, frame):
+    for amount in (1, 2, 3):
+        with Store(spark, out).transaction() as transaction:
+            transaction.upsert(NOTES, frame(("a", amount)))
+    min((out / "versions").glob("*.json")).unlink()
+    assert (Store(spark, out).version, rows(Store(spark, out).read(NOTES))) == (3, [("a", 3)])

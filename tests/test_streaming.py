@@ -6,12 +6,25 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallymill.cli import JOBS
+from tallymill.settings import STORE_BUCKETS
 from tallymill.sources import filesystem
 from tallymill.sources.store import Store
 from tallymill.streaming import api, indicators
 from tallymill.streaming.runner import Pace
 from tests import messy_tables
-from tests.support import assert_same, at, response, rows, run_sql, write_part
+from tests.support import (
+    assert_same,
+    at,
+    buckets_changed,
+    buckets_read,
+    market_file,
+    recorded_plans,
+    response,
+    rows,
+    run_sql,
+    settings,
+    write_part,
+)
 
 STREAMED_TABLES = {
     "stream_market_extract": "report_pages",
@@ -52,6 +65,56 @@ def test_shuffled_batches_with_a_replay_give_the_batch_result(spark, data, out,
         assert_same(appended.select(expected.column_names), expected)
 
 
+def arrivals(number, late=0):
+    """What lands on day `number`, about an account and a file of its own; `late` rows fall between the others."""
+    return {
+        "api_responses": [
+            response(100 * number + minute, "/pipeline", [{"id": 1, "stage": str(minute)}], status_code=status)
+            | {"account_id": number, "requested_at": at(days=number, minutes=minute)}
+            for minute, status in ([(4, 500), (5, 200)] if late else [(0, 500), (1, 200), (8, 500), (9, 200)])
+        ],
+        "market_rows": [row | {"line_no": late} for row in market_file(10_000 * number, ("NA", "a", 1.0))],
+    }
+
+
+@pytest.mark.parametrize(
+    ("name", "tables"),
+    [
+        ("stream_api_outages", (api.FAILURE_TALLIES, api.DAILY_OUTAGES)),
+        ("stream_api_status_windows", (api.STATUS_TALLIES, api.HOURLY_STATUS)),
+        ("stream_stage_changes", (api.STAGE_SIGHTINGS, api.STAGE_CHANGES)),
+        ("stream_delivery_checks", (indicators.CELL_ARRIVALS, indicators.DELIVERY_COUNTERS)),
+    ],
+)
+def test_a_late_file_after_a_long_history_costs_one_bucket_and_counts(spark, data, out, name, tables):
+    streamed = STREAMED_TABLES[name]
+    folder = data(**{streamed: [row for day in range(100) for row in arrivals(day)[streamed]]})
+    with settings(spark, {STORE_BUCKETS.key: "12"}):
+        early = rows(JOBS[name](spark, folder, out))
+    before = Store(spark, out / name)
+
+    write_part(folder, streamed, arrivals(3, late=1)[streamed], part=1)
+    with recorded_plans() as plans:
+        result = JOBS[name](spark, folder, out)
+    assert_same(result, run_sql(name, folder))
+    assert rows(result) != early
+    for table in tables:
+        assert len(before.tables[table.name]) == 12
+        assert len(buckets_read(plans, table)) == 1
+        assert buckets_changed(before, Store(spark, out / name), table) == buckets_read(plans, table)
+
+
+def test_an_outage_lasts_through_midnights(spark, data):
+    seconds = [-301, 0, 300, *range(86_100, 173_101, 300), 259_199]
+    landed = [response(second, f"/{second // 86_400}", status_code=None) for second in seconds]
+    assert rows(api.stream_api_outages(spark, data(api_responses=landed)).drop("account_id")) == [
+        (at(seconds=-301), at(seconds=-301), 1, 1),
+        (at(seconds=0), at(seconds=300), 2, 1),
+        (at(seconds=86_100), at(seconds=173_100), 291, 3),
+        (at(seconds=259_199), at(seconds=259_199), 1, 1),
+    ]
+
+
 def test_a_missing_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="api_responses"):
         api.stream_api_outages(spark, tmp_path)
