@@ -30,8 +30,3 @@ def exact_mean(stored_value: str) -> str:
     order and equal means compare equal.
     """
     return f"try_divide(CAST(sum({stored_value}) * 100 AS bigint), 100 * count({stored_value}))"
-
-
-def steady_mean(value: str) -> str:
-    """Aggregate: the mean of doubles, which for copies of one value is exactly that value."""
-    return f"least(greatest(avg({value}), min({value})), max({value}))"

@@ -18,6 +18,8 @@ from tallymill.operators.extraction import NOT_ASKED
 from tallymill.sources.catalogue import Market, Rule, as_constant
 from tallymill.sources.schemas import MARKET_COLUMNS, MARKET_PERCENTAGES
 
+COVERAGE_TESTS = {"n_filled": "value_pct IS NOT NULL", "n_marked": MARKED, "n_real_nulls": REAL_NULL}
+
 _BITS_PER_MASK = 64
 
 
@@ -78,21 +80,23 @@ def member_findings(files: DataFrame, rows: DataFrame, markets: Sequence[Market]
 
 def indicator_coverage(files: DataFrame, rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Per file and rule: real nulls are an error, more marked gaps than are known a warning."""
+    counters = named(**{name: f"count_if({test})" for name, test in COVERAGE_TESTS.items()})
+    null_country = named(null_country=f"if({REAL_NULL}, country_code, NULL)")
+    return graded_coverage(files, rows.groupBy("delivery_id", "indicator_code", *null_country).agg(*counters), rules)
+
+
+def graded_coverage(files: DataFrame, partial_counts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The `indicator_coverage` from counts of the `COVERAGE_TESTS` that name each `null_country` once."""
     indicator = ["delivery_id", "indicator_code"]
-    counters = {"n_filled": "value_pct IS NOT NULL", "n_marked": MARKED, "n_real_nulls": REAL_NULL}
-    counts = (
-        rows.groupBy(*indicator, *named(null_country=f"if({REAL_NULL}, country_code, NULL)"))
-        .agg(*named(**{name: f"count_if({test})" for name, test in counters.items()}))
-        .groupBy(*indicator)
-        .agg(*named(**{name: f"sum({name})" for name in counters}, countries="collect_list(null_country)"))
-    )
+    sums = {name: f"sum({name})" for name in COVERAGE_TESTS}
+    counts = partial_counts.groupBy(*indicator).agg(*named(**sums, countries="collect_list(null_country)"))
     return (
         files.selectExpr("delivery_id", f"inline({as_constant(rules, 'indicator_code string, known_gaps int')})")
         .join(counts, indicator, "left")
-        .fillna(0, list(counters))
+        .fillna(0, list(COVERAGE_TESTS))
         .select(
             *indicator,
-            *counters,
+            *COVERAGE_TESTS,
             *named(null_countries="coalesce(sort_array(countries), array())"),
             "known_gaps",
             *named(status=graded(error="n_real_nulls > 0", warning="n_marked > known_gaps")),

@@ -7,8 +7,9 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 
+from tallymill.functions import means
 from tallymill.functions.expressions import constant_rows, is_in, named
-from tallymill.functions.percentages import DIRECTION, OUTLIER, REAL_NULL, out_of_range, steady_mean
+from tallymill.functions.percentages import DIRECTION, OUTLIER, REAL_NULL, out_of_range
 from tallymill.operators.ordered_groups import ROW_NUMBER, OrderedGroups, has_hot_group
 from tallymill.operators.skew import with_first_line
 from tallymill.sources.catalogue import Rule
@@ -73,32 +74,36 @@ def benchmark_outliers(rows: DataFrame) -> DataFrame:
     return numbered.select(*outliers.columns, *named(outlier_no="CAST(number AS int)"))
 
 
-def compared_cells(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def with_mean_parts(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Market rows with the `means.parts_of` their value, which counts as null if no rule compares its indicator."""
+    value = f"if({_is_compared(rules)}, value_pct, NULL)"
+    return rows.select("*", *named(compared_pct=value)).select("*", *named(**means.parts_of("compared_pct")))
+
+
+def compared_cells(parts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Per file, country and comparison: the mean value of both sides and whether they are `violated`.
 
-    Only the rows of compared indicators are read. Each goes to the comparisons it takes part in,
-    which pairs the sides in one aggregate instead of a self-join.
+    `parts` are rows `with_mean_parts`, or cells with those merged. Each goes to the comparisons that
+    it takes part in, which pairs the sides in one aggregate instead of a self-join.
     """
-    comparisons = _comparisons(rules)
-    codes = sorted({comparison[side] for comparison in comparisons for side in ("indicator_code", "other_code")})
-    violated = "if(must_exceed, left_value <= right_value, left_value >= right_value)"
+    violated = f"{means.sign_of_difference('own', 'other')} != demanded_order"
     return (
-        rows.where(f"country_code IS NOT NULL AND value_pct IS NOT NULL AND {is_in('indicator_code', codes)}")
-        .selectExpr("delivery_id", "country_code", "value_pct", "indicator_code AS code")
-        .selectExpr("*", f"inline({constant_rows(comparisons, _COMPARISON_FIELDS)})")
+        parts.where(f"country_code IS NOT NULL AND n_terms > 0 AND {_is_compared(rules)}")
+        .withColumnRenamed("indicator_code", "code")
+        .selectExpr("*", f"inline({constant_rows(_comparisons(rules), _COMPARISON_FIELDS)})")
         .where("code = indicator_code OR code = other_code")
-        .groupBy("delivery_id", "comparison_no", "country_code", *named(must_exceed="op = '>'"))
-        .agg(
-            *named(
-                left_value=steady_mean("if(code = indicator_code, value_pct, NULL)"),
-                right_value=steady_mean("if(code = other_code, value_pct, NULL)"),
-            )
+        .groupBy("delivery_id", "comparison_no", "country_code", *named(demanded_order="if(op = '>', 1, -1)"))
+        .agg(*named(own=means.mean_of("code = indicator_code"), other=means.mean_of("code = other_code")))
+        .select(
+            "delivery_id",
+            "comparison_no",
+            "country_code",
+            *named(left_value=means.value("own"), right_value=means.value("other"), violated=violated),
         )
-        .select("*", *named(violated=violated))
     )
 
 
-def consistency(files: DataFrame, rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def consistency(files: DataFrame, parts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Per file and comparison: a 'violated' row for each offending country, else one verdict.
 
     The verdict is 'cannot_check' if the file has no value at all for one of the sides, else 'ok'.
@@ -107,7 +112,7 @@ def consistency(files: DataFrame, rows: DataFrame, rules: Sequence[Rule]) -> Dat
     offence = "if(violated, struct(country_code, left_value, right_value), NULL)"
     # The countries that comply shrink to one row here, which stands only if it is alone.
     findings = (
-        compared_cells(rows, rules)
+        compared_cells(parts, rules)
         .groupBy(*comparison, *named(offence=offence))
         .agg(*named(has_both_sides="count(left_value) > 0 AND count(right_value) > 0"))
         .select("*", *named(n_findings=f"count(*) OVER (PARTITION BY {', '.join(comparison)})"))
@@ -131,6 +136,11 @@ def consistency(files: DataFrame, rows: DataFrame, rules: Sequence[Rule]) -> Dat
     )
 
 
+def _is_compared(rules: Sequence[Rule]) -> str:
+    codes = {comparison[side] for comparison in _comparisons(rules) for side in ("indicator_code", "other_code")}
+    return is_in("indicator_code", sorted(codes))
+
+
 def _comparisons(rules: Sequence[Rule]) -> list[dict]:
     comparisons = []
     for rule in rules:

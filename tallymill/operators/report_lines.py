@@ -66,7 +66,7 @@ def file_lines(n_markets: int, n_rules: int) -> list[str]:
             "Completeness: unknown countries",
             warning="n_unknown_countries > 0",
             passed="'No unknown country codes'",
-            failed="""'Unknown country codes: ' || n_unknown_countries || ', such as "' || an_unknown_country || '"'""",
+            failed="'Unknown country codes: ' || n_unknown_countries",
         ),
         _line(
             2,
@@ -94,6 +94,18 @@ def file_lines(n_markets: int, n_rules: int) -> list[str]:
     return [columns, *(f"if({HAS_ALL_COLUMNS}, {line}, NULL)" for line in further)]
 
 
+def unknown_country_line() -> str:
+    """The line that names one unknown country code. It is no issue, since the file has one for all of them."""
+    return _line(
+        2,
+        "Completeness: unknown country",
+        warning="true",
+        excused="true",
+        failed="""'Unknown country code "' || country_code || '"'""",
+        country="country_code",
+    )
+
+
 def coverage_line(n_markets: int) -> str:
     """The line about one indicator's completeness."""
     counts = f"""concat_ws(', ', 'Filled: ' || n_filled || '/{n_markets}',

@@ -1,7 +1,8 @@
 """The six validation levels of a market file as one uniform report, and as a scorecard.
 
 Levels: 1 structure, 2 completeness, 3 range, 4 duplicates, 5 consistency, 6 outliers. A file that
-lacks a required column fails level 1 and is not judged further.
+lacks a required column fails level 1 and is not judged further. The rows are aggregated once, into
+*tallies* that feed all levels; only the lines about single rows need a second, filtered scan.
 """
 
 from __future__ import annotations
@@ -11,27 +12,43 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from tallymill.functions import means
 from tallymill.functions.expressions import is_in, look_up, named, share_pct, text_array
-from tallymill.functions.percentages import MARKED, OUTLIER, REAL_NULL, out_of_range
+from tallymill.functions.percentages import OUTLIER, out_of_range
 from tallymill.functions.statuses import ERROR, WARNING
 from tallymill.operators import completeness, plausibility, report_lines
+from tallymill.operators.completeness import COVERAGE_TESTS
 from tallymill.operators.plausibility import CELL, HAS_CODES
 from tallymill.operators.report_lines import HAS_ALL_COLUMNS, as_lines
 from tallymill.sources.catalogue import Market, Rule
+from tallymill.workspace import materialize
+
+# Counted over all rows of a file, whereas the `COVERAGE_TESTS` count only for expected indicators.
+_FILE_TESTS = {
+    "n_rows": "true",
+    "n_out_of_range": out_of_range("value_pct"),
+    "n_bad_benchmarks": out_of_range("global_avg_pct"),
+    "n_outliers": OUTLIER,
+}
 
 
 def report(files: DataFrame, rows: DataFrame, markets: Sequence[Market], rules: Sequence[Rule]) -> DataFrame:
     """Every outcome of every check, passed or not: `delivery_id`, the ten report fields and `is_issue`."""
-    repeats = files.select("delivery_id").join(_repeated_cells(rows.where(HAS_CODES)), "delivery_id", "left")
-    details = [
-        as_lines(completeness.indicator_coverage(files, rows, rules), report_lines.coverage_line(len(markets))),
-        as_lines(rows.where(f"{out_of_range()} OR {OUTLIER}"), *report_lines.row_lines()),
-        as_lines(repeats, report_lines.duplicate_line()),
-        as_lines(plausibility.consistency(files, rows, rules), report_lines.consistency_line()),
-    ]
-    judged_further = completeness.header_facts(files).where(HAS_ALL_COLUMNS).select("delivery_id")
-    about_files = as_lines(_file_facts(files, rows, markets, rules), *report_lines.file_lines(len(markets), len(rules)))
-    return about_files.union(reduce(DataFrame.union, details).join(judged_further, "delivery_id"))
+    return _report(files, rows, _tallies(rows, rules), markets, rules)
+
+
+def findings(files: DataFrame, rows: DataFrame, markets: Sequence[Market], rules: Sequence[Rule]) -> DataFrame:
+    """Each file's distinct issues without their wording. One about absent or unknown codes is one per `code`."""
+    tallies = _tallies(rows, rules)
+    others = issues(_report(files, rows, tallies, markets, rules)).where("check_nr != 2 OR indicator IS NOT NULL")
+    absent = _file_facts(files, tallies, markets, rules).select(
+        "delivery_id", *named(status=f"'{ERROR}'", code="explode(concat(missing_countries, missing_indicators))")
+    )
+    unknown = _unknown_countries(tallies, markets).select(
+        "delivery_id", *named(status=f"'{WARNING}'", code="country_code")
+    )
+    about_codes = absent.union(unknown).join(_judged_further(files), "delivery_id").select("*", *named(check_nr="2"))
+    return others.drop("message").unionByName(about_codes, allowMissingColumns=True).distinct()
 
 
 def issues(lines: DataFrame) -> DataFrame:
@@ -63,15 +80,16 @@ def issue_rollup(lines: DataFrame) -> DataFrame:
 
 def scorecard(files: DataFrame, rows: DataFrame, markets: Sequence[Market], rules: Sequence[Rule]) -> DataFrame:
     """Per file: key figures and the same verdict as `verdicts`, counted without wording any line."""
-    compared = plausibility.compared_cells(rows, rules)
+    tallies = _tallies(rows, rules)
+    compared = plausibility.compared_cells(tallies.where("level = 'cell'"), rules)
     violations = compared.groupBy("delivery_id").agg(*named(n_violations="count_if(violated)"))
-    repeats = _repeated_cells(rows).groupBy("delivery_id")
+    repeats = _repeated_cells(tallies).groupBy("delivery_id")
     repeats = repeats.agg(*named(n_duplicate_rows="sum(n_copies)", n_repeated_cells=f"count_if({HAS_CODES})"))
     errors = """int(size(missing_countries) > 0) + int(size(missing_indicators) > 0) + n_rules_with_nulls
         + n_out_of_range + int(n_bad_benchmarks > 0) + n_repeated_cells"""
     warnings = "int(NOT types_ok) + int(n_unknown_countries > 0) + n_rules_over_gaps + n_violations + n_outliers"
     return (
-        _file_facts(files, rows, markets, rules)
+        _file_facts(files, tallies, markets, rules)
         .join(repeats, "delivery_id", "left")
         .join(violations, "delivery_id", "left")
         .fillna(0)
@@ -89,64 +107,94 @@ def scorecard(files: DataFrame, rows: DataFrame, markets: Sequence[Market], rule
     )
 
 
-def _repeated_cells(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*CELL).agg(*named(n_copies="count(*)")).where("n_copies > 1")
+def _report(
+    files: DataFrame, rows: DataFrame, tallies: DataFrame, markets: Sequence[Market], rules: Sequence[Rule]
+) -> DataFrame:
+    cells = tallies.where("level = 'cell'")
+    null_cells = cells.where("n_real_nulls > 0").select(*CELL).withColumnRenamed("country_code", "null_country")
+    coverage = tallies.where("level = 'indicator'").unionByName(null_cells, allowMissingColumns=True)
+    repeats = files.select("delivery_id").join(_repeated_cells(tallies).where(HAS_CODES), "delivery_id", "left")
+    details = [
+        as_lines(_unknown_countries(tallies, markets), report_lines.unknown_country_line()),
+        as_lines(completeness.graded_coverage(files, coverage, rules), report_lines.coverage_line(len(markets))),
+        as_lines(rows.where(f"{out_of_range()} OR {OUTLIER}"), *report_lines.row_lines()),
+        as_lines(repeats, report_lines.duplicate_line()),
+        as_lines(plausibility.consistency(files, cells, rules), report_lines.consistency_line()),
+    ]
+    facts = _file_facts(files, tallies, markets, rules)
+    about_files = as_lines(facts, *report_lines.file_lines(len(markets), len(rules)))
+    return about_files.union(reduce(DataFrame.union, details).join(_judged_further(files), "delivery_id"))
+
+
+def _judged_further(files: DataFrame) -> DataFrame:
+    return completeness.header_facts(files).where(HAS_ALL_COLUMNS).select("delivery_id")
+
+
+def _tallies(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Row counts per file at each `level`: every 'indicator', every 'country', and each 'cell' that a check needs.
+
+    Those are the cells that repeat, have a real null or are compared; they also have the parts of their mean.
+    """
+    tests = _FILE_TESTS | COVERAGE_TESTS
+    level = """CASE WHEN grouping(country_code) = 1 THEN 'indicator' WHEN grouping(indicator_code) = 1 THEN 'country'
+        ELSE 'cell' END"""
+    tallies = (
+        plausibility.with_mean_parts(rows, rules)
+        .select("*", *named(**tests))
+        .groupingSets([["delivery_id", "indicator_code"], ["delivery_id", "country_code"], list(CELL)], *CELL)
+        .agg(*named(level=level, **{name: f"count_if({name})" for name in tests}, **means.merged_parts()))
+    )
+    return materialize(tallies.where("level != 'cell' OR n_rows > 1 OR n_real_nulls > 0 OR n_terms > 0"), "tallies")
+
+
+def _repeated_cells(tallies: DataFrame) -> DataFrame:
+    return tallies.where("level = 'cell' AND n_rows > 1").selectExpr(*CELL, "n_rows AS n_copies")
+
+
+def _unknown_countries(tallies: DataFrame, markets: Sequence[Market]) -> DataFrame:
+    return tallies.where(f"level = 'country' AND country_code IS NOT NULL AND NOT {_is_market(markets)}")
 
 
-def _file_facts(files: DataFrame, rows: DataFrame, markets: Sequence[Market], rules: Sequence[Rule]) -> DataFrame:
+def _is_market(markets: Sequence[Market]) -> str:
+    return is_in("country_code", (market.country_code for market in markets))
+
+
+def _file_facts(files: DataFrame, tallies: DataFrame, markets: Sequence[Market], rules: Sequence[Rule]) -> DataFrame:
     """One row per file with every figure that is reported about the file as a whole."""
     countries = [market.country_code for market in markets]
     indicators = [rule.indicator_code for rule in rules]
-    is_market = is_in("country_code", countries)
-    by_country = (
-        rows.select("delivery_id", "country_code")
-        .distinct()
-        .groupBy("delivery_id")
-        .agg(
-            *named(
-                found_countries=f"collect_list(country_code) FILTER (WHERE {is_market})",
-                n_unknown_countries=f"count(country_code) FILTER (WHERE NOT {is_market})",
-                an_unknown_country=f"max(country_code) FILTER (WHERE NOT {is_market})",
-            )
-        )
+    country_facts = named(
+        found_countries=f"collect_list(country_code) FILTER (WHERE {_is_market(markets)})",
+        n_unknown_countries=f"count(country_code) FILTER (WHERE NOT {_is_market(markets)})",
     )
+    by_country = tallies.where("level = 'country'").groupBy("delivery_id").agg(*country_facts)
     missing = named(
         missing_countries=f"array_except({text_array(countries)}, coalesce(found_countries, array()))",
         missing_indicators=f"array_except({text_array(indicators)}, coalesce(found_indicators, array()))",
     )
     return (
         completeness.header_facts(files)
-        .join(_indicator_facts(rows, rules), "delivery_id", "left")
+        .join(_indicator_facts(tallies, rules), "delivery_id", "left")
         .join(by_country, "delivery_id", "left")
         .fillna(0)
         .select("*", *missing)
     )
 
 
-def _indicator_facts(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def _indicator_facts(tallies: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Row counts per file, by way of each indicator; `known_gaps` is null for an unexpected one."""
     known_gaps = look_up("indicator_code", {rule.indicator_code: rule.known_gaps for rule in rules})
-    over_all_rows = {
-        "n_rows": "true",
-        "n_values": "value_pct IS NOT NULL",
-        "n_out_of_range": out_of_range("value_pct"),
-        "n_bad_benchmarks": out_of_range("global_avg_pct"),
-        "n_outliers": OUTLIER,
-    }
-    counters = over_all_rows | {"marked": MARKED, "real_nulls": REAL_NULL}
     expected = "FILTER (WHERE known_gaps IS NOT NULL)"
     return (
-        rows.groupBy("delivery_id", "indicator_code")
-        .agg(*named(**{name: f"count_if({test})" for name, test in counters.items()}, known_gaps=known_gaps))
+        tallies.where("level = 'indicator'")
+        .select("*", *named(known_gaps=known_gaps))
         .groupBy("delivery_id")
         .agg(
             *named(
-                **{name: f"sum({name})" for name in over_all_rows},
-                n_filled=f"sum(n_values) {expected}",
-                n_marked=f"sum(marked) {expected}",
-                n_real_nulls=f"sum(real_nulls) {expected}",
-                n_rules_with_nulls=f"count_if(real_nulls > 0) {expected}",
-                n_rules_over_gaps="count_if(real_nulls = 0 AND marked > known_gaps)",
+                **{name: f"sum({name})" for name in _FILE_TESTS},
+                **{name: f"sum({name}) {expected}" for name in COVERAGE_TESTS},
+                n_rules_with_nulls=f"count_if(n_real_nulls > 0) {expected}",
+                n_rules_over_gaps="count_if(n_real_nulls = 0 AND n_marked > known_gaps)",
                 found_indicators=f"collect_list(indicator_code) {expected}",
             )
         )

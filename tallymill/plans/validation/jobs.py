@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.operators import completeness, plausibility, validation
+from tallymill.operators import completeness, followup, plausibility, validation
 from tallymill.sources.outputs import Outputs
 from tallymill.sources.tables import Tables
 from tallymill.workspace import materialize, side_by_side
@@ -13,6 +13,7 @@ __all__ = [
     "market_validate",
     "validation_report_text",
     "validation_summary",
+    "validation_followup",
     "issue_rollup",
     "structure_check",
     "member_check",
@@ -61,6 +62,23 @@ def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.scorecard(tables.deliveries("market"), tables.read("market_rows"), tables.markets, tables.rules)
 
 
+def validation_followup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Follow each finding through its source's resent files, to show which are new, still open or gone.
+
+    Writes them as `followed_findings`, and each file's full list of `unexpected_countries`.
+    """
+    tables, outputs = Tables(spark, data_dir), Outputs(spark, output_dir)
+    files = tables.deliveries("market")
+    findings = validation.findings(files, tables.read("market_rows"), tables.markets, tables.rules)
+    findings = materialize(findings, "findings")
+    followed, _ = side_by_side(
+        spark,
+        lambda: outputs.write_table("followed_findings", followup.follow_findings(files, findings)),
+        lambda: outputs.write_table("unexpected_countries", followup.unexpected_countries(findings)),
+    )
+    return followed
+
+
 def issue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which checks raise how many errors and warnings over all market files."""
     return validation.issue_rollup(_report(Tables(spark, data_dir)))
@@ -113,7 +131,8 @@ def consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logical relations between pairs of indicators, tested in every country of every file."""
     tables = Tables(spark, data_dir)
     rows = tables.read("market_rows")
-    return plausibility.consistency(rows.select("delivery_id").distinct(), rows, tables.rules).drop("description")
+    parts = plausibility.with_mean_parts(rows, tables.rules)
+    return plausibility.consistency(rows.select("delivery_id").distinct(), parts, tables.rules).drop("description")
 
 
 def benchmark_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,25 @@
 """The validation levels on files written by hand, and what the validation job writes."""
 
+from itertools import permutations
+
 import pytest
 
 from tallymill.operators.report_lines import REPORT_FIELDS
 from tallymill.plans.validation import jobs
-from tests.support import HEADERS, delivery, market, market_file, read_csv, rows, rule, run_sql
+from tallymill.settings import HOT_GROUP_ROWS
+from tests.support import (
+    HEADERS,
+    at,
+    delivery,
+    market,
+    market_file,
+    read_csv,
+    rows,
+    rule,
+    run_sql,
+    settings,
+    write_part,
+)
 
 MARKED = {"extraction_note": "not in RM"}
 CATALOGUE = {
@@ -33,7 +48,7 @@ def test_each_level_raises_its_issue(spark, data, out):
     assert rows(jobs.market_validate(spark, folder, out)) == [
         (2, 2, "FOUT", None, None, "Missing countries: AD"),
         (2, 2, "FOUT", None, "low", "Filled: 2/2, real nulls: 1"),
-        (2, 2, "WAARSCHUWING", None, None, 'Unknown country codes: 1, such as "na"'),
+        (2, 2, "WAARSCHUWING", None, None, "Unknown country codes: 1"),
         (2, 3, "FOUT", None, None, "Benchmarks outside 0..100: 1"),
         (2, 3, "FOUT", "na", "high", "100.1 lies outside 0..100"),
         (2, 4, "FOUT", "NA", "low", "Given 2 times"),
@@ -75,6 +90,70 @@ def test_copies_of_a_value_do_not_round_their_way_past_a_comparison(spark, data)
     assert rows(jobs.consistency_check(spark, folder), "outcome", "left_value") == [("violated", 0.1)]
 
 
+def test_equal_means_violate_in_every_order_and_partitioning(spark, data, out):
+    ties = [(order, [0.2]) for order in permutations([0.1, 0.2, 0.3])] + [([40.1, 40.2], [40.15]), ([1e30] * 3, [1e30])]
+    above = [([0.1, 0.10000000000000002], [0.1]), ([1e300, 1.0], [9.0]), ([2e-30], [1e-30])]
+    sides = [*ties, *(tie[::-1] for tie in ties), *above]
+    cells = [
+        row
+        for file, (high, low) in enumerate(sides)
+        for row in market_file(file, *(("NA", "high", pct) for pct in high), *(("NA", "low", pct) for pct in low))
+    ]
+    violated = [(file,) for file in range(2 * len(ties))]
+    for n_parts in (1, 3):
+        folder = data(**CATALOGUE, deliveries=[delivery(file) for file in range(len(sides))])
+        for part in range(n_parts):
+            write_part(folder, "market_rows", cells[part::n_parts], part)
+        checked = jobs.consistency_check(spark, folder).where("outcome = 'violated' AND left_value = right_value")
+        assert rows(checked, "delivery_id") == violated
+        assert rows(jobs.market_validate(spark, folder, out).where("check_nr = 5"), "delivery_id") == violated
+        assert rows(jobs.validation_summary(spark, folder).where("n_warnings = 1"), "delivery_id") == violated
+
+
+def test_the_report_names_every_unknown_country_under_one_issue(spark, data):
+    cells = [*SOUND_CELLS, *((code, "high", 1.0) for code in ("XX", "na", "NA ", None))]
+    folder = data(**CATALOGUE, deliveries=[delivery(1)], market_rows=market_file(1, *cells))
+    assert rows(jobs.validation_report_text(spark, folder).where("status != 'OK'"), "country", "result") == [
+        (None, "Unknown country codes: 3"),
+        ("NA ", 'Unknown country code "NA "'),
+        ("XX", 'Unknown country code "XX"'),
+        ("na", 'Unknown country code "na"'),
+    ]
+    assert rows(jobs.issue_rollup(spark, folder), "n_issues") == [(1,)]
+
+
+@pytest.mark.parametrize("hot_group_rows", ["0", "100"])
+def test_findings_are_followed_through_resent_files(spark, data, out, hot_group_rows):
+    stray, too_high = [("XX", "high", 1.0), ("WW", "high", 1.0)], (None, "high", 101.0)
+    sent = {5: [*stray, too_high, too_high], 2: stray[:1], 3: stray, 4: [too_high]}
+    deliveries = [delivery(5, delivered_at=at(days=1)), delivery(2), delivery(3, file_columns=[]), delivery(4)]
+    folder = data(
+        **CATALOGUE,
+        deliveries=[*deliveries, delivery(6, "T")],
+        market_rows=[row for file, cells in sent.items() for row in market_file(file, *SOUND_CELLS, *cells)]
+        + market_file(6, ("NA", "high", 1.0)),
+    )
+    with settings(spark, {HOT_GROUP_ROWS.key: hot_group_rows}):
+        followed = jobs.validation_followup(spark, folder, out)
+    assert rows(
+        followed, "delivery_id", "check_nr", "indicator", "code", "state", "since_delivery_id", "n_deliveries"
+    ) == [
+        (2, 2, None, "WW", "gone", 5, 1),
+        (2, 2, None, "XX", "open", 5, 2),
+        (2, 3, "high", None, "gone", 5, 1),
+        (3, 1, None, None, "new", 3, 1),
+        (3, 2, None, "XX", "gone", 5, 2),
+        (4, 1, None, None, "gone", 3, 1),
+        (4, 3, "high", None, "new", 4, 1),
+        (5, 2, None, "WW", "new", 5, 1),
+        (5, 2, None, "XX", "new", 5, 1),
+        (5, 3, "high", None, "new", 5, 1),
+        (6, 2, None, "AD", "new", 6, 1),
+        (6, 2, None, "low", "new", 6, 1),
+    ]
+    assert rows(spark.read.parquet(str(out / "unexpected_countries"))) == [(2, ["XX"]), (5, ["WW", "XX"])]
+
+
 @pytest.mark.parametrize("job", [jobs.market_validate, jobs.consistency_check, jobs.validation_summary])
 def test_an_unknown_operator_is_rejected(spark, data, job):
     folder = data(indicator_rules=[rule("high", comparisons=[{"op": ">=", "other_code": "low"}])])
