@@ -21,14 +21,14 @@ from tallymill.workspace import materialize
 # A pair of words tells its indicator if it was seen this often, and nearly always with that one.
 MIN_SIGHTINGS = 3
 MIN_PURITY = 0.9
-# A phrase and a percentage that span more words than this are taken to be unrelated.
-MAX_PATTERN_WORDS = 40
 
 CAPTURED_NUMBER = "([0-9]{1,3})"
 
 _OUTER_PUNCTUATION = r"^\P{L}+|\P{L}+$"
 _REGEX_SYNTAX = r"[\\.^$|?*+()\[\]{}]"
 _ESCAPED = r"\\$0"
+# Stands for any number in a wording, which then holds no other digit.
+_NUMBER = "0"
 # Stands for the percentage to capture. Normalised text holds no line breaks.
 _PLACEHOLDER = "\n"
 _LOOSE_ENDS = r"\A[^\p{L}\n]+|[^\p{L}\n]+\z"
@@ -38,11 +38,12 @@ def propose_patterns(sentences: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Per indicator and proposed `pattern`: the unclaimed sentences behind it, with an example.
 
     `confidence` is the lowest share, over its wordings, of telling pairs that spoke for the indicator.
+    `n_words` is how many words the pattern spans; the more, the less likely phrase and percentage are related.
     """
     counted = materialize(with_claims(sentences, rules).groupBy("sentence", "is_claimed").count(), "sentences")
     unclaimed = (
         counted.where("NOT is_claimed")
-        .select("*", *named(wording=wording("sentence")))
+        .select("*", *named(wording=wording("sentence", _NUMBER)))
         .groupBy("wording")
         .agg(*named(wording_id="md5(wording)", n_sentences="sum(count)", example="min(sentence)"))
     )
@@ -60,8 +61,7 @@ def propose_patterns(sentences: DataFrame, rules: Sequence[Rule]) -> DataFrame:
                 example_sentence="max(struct(n_sentences, example)).example",
             )
         )
-        .select("*", *named(example_pct=example_value))
-        .where("example_pct IS NOT NULL")
+        .select("*", *named(example_pct=example_value, n_words="size(split(pattern, ' '))"))
     )
 
 
@@ -84,7 +84,8 @@ def _telling_pairs(claimed: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     texts = (first_of(Search("sentence", pattern).whole_match for pattern in rule.patterns) for rule in rules)
     prepared = claimed.select("*", *named(**searchable("sentence")))
     matches = per_rule(prepared, rules, texts, "string", keep=["count"]).where("found IS NOT NULL")
-    phrasings = matches.groupBy("indicator_code", *named(wording=wording("found"))).agg(*named(count="sum(count)"))
+    phrasing = named(wording=wording("found", _NUMBER))
+    phrasings = matches.groupBy("indicator_code", *phrasing).agg(*named(count="sum(count)"))
     return (
         _word_pairs(phrasings, "indicator_code", "count")
         .groupBy("pair", "indicator_code")
@@ -109,18 +110,17 @@ def _word_pairs(wordings: DataFrame, *keep: str) -> DataFrame:
 
 def _with_pattern(assigned: DataFrame) -> DataFrame:
     """Add the `pattern` that runs from the words `first_word`..`last_word` to the nearest percentage."""
-    nearest = """array_min(transform(tokens, (token, i) -> if(contains(token, '#%'),
+    nearest = f"""array_min(transform(tokens, (token, i) -> if(contains(token, '{_NUMBER}%'),
         struct(greatest(first_word - i, i - last_word) AS distance, i AS position), NULL))).position"""
-    up_to_number = f"regexp_replace(token, '#%.*', {quoted(_PLACEHOLDER)})"
+    up_to_number = f"regexp_replace(token, '{_NUMBER}%.*', {quoted(_PLACEHOLDER)})"
     marked = f"transform(tokens, (token, i) -> if(i = number, {up_to_number}, token))"
     start, end = "least(first_word, number)", "greatest(last_word, number)"
     stretch = f"array_join(slice({marked}, {start} + 1, {end} - {start} + 1), ' ')"
     trimmed = f"regexp_replace({stretch}, {quoted(_LOOSE_ENDS)}, '')"
     escaped = f"regexp_replace({trimmed}, {quoted(_REGEX_SYNTAX)}, {quoted(_ESCAPED)})"
-    pattern = f"replace(replace({escaped}, '#', '[0-9]+'), {quoted(_PLACEHOLDER)}, '{CAPTURED_NUMBER}%')"
+    pattern = f"replace(replace({escaped}, '{_NUMBER}', '[0-9]+'), {quoted(_PLACEHOLDER)}, '{CAPTURED_NUMBER}%')"
     return (
         assigned.select("*", *named(tokens="split(wording, ' ')"))
         .select("*", *named(number=nearest))
-        .where(f"{end} - {start} < {MAX_PATTERN_WORDS}")
         .select("*", *named(pattern=pattern))
     )

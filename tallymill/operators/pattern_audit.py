@@ -16,9 +16,9 @@ from tallymill.sources.catalogue import Rule
 _SENTENCE_BREAK = r"(?<=\.) "
 
 
-def wording(sentence: str) -> str:
-    """`sentence` with its case and numbers taken out, so that equal phrasings fall together."""
-    return f"regexp_replace(lower({sentence}), '[0-9]+', '#')"
+def wording(sentence: str, number: str = "#") -> str:
+    """`sentence` in lower case and with `number` for each run of digits, so that equal phrasings fall together."""
+    return f"regexp_replace(lower({sentence}), '[0-9]+', '{number}')"
 
 
 def with_claims(sentences: DataFrame, rules: Sequence[Rule]) -> DataFrame:

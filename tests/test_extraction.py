@@ -133,6 +133,19 @@ def test_suggested_patterns_read_the_right_number_of_a_new_wording(spark, data):
     ]
 
 
+def test_a_literal_hash_and_a_sentence_of_fifty_words_get_their_suggestions(spark, data):
+    rules = [rule("talent_mentor", "([0-9]{1,3})% of workers meet a mentor")]
+    detour = " ".join(["very"] * 46)
+    sentences = [f"{n}% of workers meet a mentor." for n in (10, 20, 30)]
+    sentences += ["42% of the #1 team meet a mentor.", f"43% {detour} meet a mentor."]
+    words = [word for page_id, sentence in enumerate(sentences) for word in typeset(page_id, sentence)]
+    suggested = jobs.pattern_suggestions(spark, data(indicator_rules=rules, page_words=words))
+    assert rows(suggested, "example_pct", "n_words", "pattern") == [
+        (42.0, 8, "([0-9]{1,3})% of the #[0-9]+ team meet a mentor"),
+        (43.0, 50, f"([0-9]{{1,3}})% {detour} meet a mentor"),
+    ]
+
+
 def test_suggested_patterns_are_fit_for_the_catalogue(spark, small_dir):
     suggested = rows(jobs.pattern_suggestions(spark, small_dir), "pattern", "example_sentence", "example_pct")
     assert suggested
