@@ -9,6 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallymill.functions.expressions import named
 from tallymill.operators.skew import join_summary
@@ -50,13 +51,20 @@ class NaiveBayes:
         return cls(materialize(evidence, "evidence"), commonest)
 
     def predict(self, subjects: DataFrame) -> DataFrame:
-        """Replace the `tokens` of distinct `subjects` by the likeliest `label`; null if all are unknown."""
-        columns = [column for column in subjects.columns if column != "tokens"]
-        return (
-            subjects.selectExpr(*columns, "explode_outer(tokens) AS token")
-            .join(self.evidence, "token", "left")
-            .groupBy(*columns, "label")
+        """Replace the `tokens` of `subjects` by the likeliest `label`; null if there are none or all are unknown.
+
+        Each distinct set of tokens is scored once, and subjects without tokens go around the joins.
+        """
+        with_tokens = subjects.where("size(tokens) > 0").withColumn("tokens", F.sort_array("tokens"))
+        labels = (
+            with_tokens.select("tokens")
+            .distinct()
+            .selectExpr("tokens", "explode(tokens) AS token")
+            .join(self.evidence, "token")
+            .groupBy("tokens", "label")
             .agg(*named(score="max(prior) + sum(weight)"))
-            .groupBy(*columns)
-            .agg(*named(label="min_by(label, struct(-score, label)) FILTER (WHERE label IS NOT NULL)"))
+            .groupBy("tokens")
+            .agg(*named(label="min_by(label, struct(-score, label))"))
         )
+        labelled = join_summary(with_tokens, labels, ["tokens"])
+        return labelled.unionByName(subjects.where("size(tokens) = 0"), allowMissingColumns=True).drop("tokens")

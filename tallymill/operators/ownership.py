@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallymill.functions import json_values
 from tallymill.functions.expressions import named
@@ -74,9 +75,16 @@ def _follow_chains(clients: DataFrame) -> DataFrame:
 
 
 def _hop(chains: DataFrame, known: DataFrame) -> DataFrame:
-    """Extend each chain by the known chain of its next client. One that has ended finds none."""
-    onward = known.selectExpr("account_id", "client_id", "struct(reached_id, steps, next_id, outcome) AS onward")
-    return chains.join(onward.withColumnRenamed("client_id", "next_id"), ["account_id", "next_id"], "left").select(
+    """Extend each chain by the known chain of its next client.
+
+    One that has ended finds none. It is dealt out by its own id, so the ended chains of an account
+    do not all meet in the task of the null key.
+    """
+    chain = "struct(reached_id, steps, next_id, outcome)"
+    onward = known.select("account_id", *named(sought_id="client_id", onward=chain))
+    seeking = chains.select("*", *named(sought_id="coalesce(next_id, client_id)"))
+    found = seeking.join(onward, ["account_id", "sought_id"], "left")
+    return found.withColumn("onward", F.expr("if(next_id IS NULL, NULL, onward)")).select(
         "account_id",
         "client_id",
         *named(

@@ -1,13 +1,16 @@
 """Hot groups are split without changing any result."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallymill.cli import JOBS
-from tallymill.operators import skew
+from tallymill.models.naive_bayes import NaiveBayes
+from tallymill.operators import ownership, skew
+from tallymill.operators.bloom import BloomFilter
 from tallymill.operators.ordered_groups import OrderedGroups, following, group_sum, has_hot_group, previous, running_sum
 from tallymill.operators.skew import join_summary, narrowed_to, with_first_line
-from tallymill.settings import HOT_GROUP_ROWS
-from tests.support import assert_same, rows, run_sql, settings
+from tallymill.settings import BLOOM_WORDS, HOT_GROUP_ROWS
+from tests.support import assert_same, plan_text, rows, run_sql, settings
 
 # Every group counts as hot, small ranges are not merged again, and no join is broadcast.
 AS_AT_SCALE = {
@@ -77,6 +80,34 @@ def test_narrowing_keeps_all_wanted_rows_with_or_without_a_broadcast(spark, lops
     assert rows(narrowed_to(lopsided, wanted, "line_no"), "line_no") == [(3,), (4,), (5,), (6,), (7,)]
 
 
+def test_a_bloom_filter_holds_every_repeat_and_few_others(spark):
+    repeats = "CASE WHEN id = 0 THEN 5001 WHEN id < 1000 THEN 2 + id % 4 ELSE 1 END"
+    keys = spark.range(20_000).selectExpr("id", "xxhash64(id) AS hash", f"explode(sequence(1, {repeats})) AS copy")
+    with settings(spark, {BLOOM_WORDS.key: "500"}):
+        suspects, unique = BloomFilter.of_repeats(keys, "hash", keys.count()).split(keys, "hash")
+    assert unique.where("id < 1000").isEmpty()
+    assert suspects.where("id >= 1000").count() < 0.03 * 19_000
+    assert suspects.count() + unique.count() == keys.count()
+
+
+def test_ended_ownership_chains_stay_spread_over_the_tasks(spark):
+    columns = ("1L AS account_id", "id AS client_id", "id AS reached_id", "0L AS steps", "'rooted' AS outcome")
+    chains = spark.range(7000).selectExpr(*columns, "if(id < 0, id, NULL) AS next_id")
+    with settings(spark, AS_AT_SCALE):
+        extended = ownership._hop(chains, chains)
+        per_task = extended.groupBy(F.spark_partition_id()).agg(F.sum(F.col("steps") + 1).alias("n"))
+        assert all(800 < n < 1200 for (n,) in rows(per_task, "n"))
+
+
+def test_a_flood_of_equal_skill_sets_is_scored_once_and_empty_ones_join_nothing(spark):
+    examples = spark.range(6).selectExpr("string(id % 2) AS label", "array(string(id % 2), 'common') AS tokens")
+    tokens = "CASE id % 3 WHEN 0 THEN array() WHEN 1 THEN array('1', 'common') ELSE array('common', '1') END"
+    with settings(spark, AS_AT_SCALE):
+        predicted = NaiveBayes.fit(examples).predict(spark.range(9000).selectExpr("id", f"{tokens} AS tokens"))
+        assert rows(predicted.groupBy("label").count()) == [(None, 3000), ("1", 6000)]
+        assert not [line for line in plan_text(predicted).splitlines() if line.startswith("Keys") and "id#" in line]
+
+
 @pytest.mark.parametrize(
     "name",
     ["benchmark_outliers", "source_layout_profile", "value_history", "market_load_resume", "stream_stage_changes"],
