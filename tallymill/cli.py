@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -15,6 +16,7 @@ from tallymill.plans.audits import jobs as audits
 from tallymill.plans.exchange import jobs as exchange
 from tallymill.plans.extraction import jobs as extraction
 from tallymill.plans.loading import jobs as loading
+from tallymill.plans.loading import store_jobs
 from tallymill.plans.validation import jobs as validation
 from tallymill.session import build_session
 from tallymill.sources.outputs import Outputs
@@ -22,20 +24,28 @@ from tallymill.streaming import api as api_streams
 from tallymill.streaming import indicators as indicator_streams
 from tallymill.streaming.runner import Pace
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: getattr(module, name)
-    for module in (extraction, validation, loading, audits, analysis, api, indicator_streams, api_streams, exchange)
-    for name in module.__all__
-}
+Jobs = dict[str, Callable[..., DataFrame]]
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def jobs_of(*modules: ModuleType) -> Jobs:
+    """The jobs that the `modules` export, by name."""
+    return {name: getattr(module, name) for module in modules for name in module.__all__}
+
+
+JOBS = jobs_of(
+    extraction, validation, loading, store_jobs, audits, analysis, api, indicator_streams, api_streams, exchange
+)
+
+
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS, package: ModuleType = tallymill) -> None:
     """Run one job, keep its result as `<output>/results/<job>` if there is an output, and show its start."""
-    arguments = _parser().parse_args(argv)
-    job = JOBS[arguments.job]
+    arguments = _parser(jobs, package).parse_args(argv)
+    job = jobs[arguments.job]
     options = {}
     if _takes(job, "output_dir"):
         options["output_dir"] = arguments.output
+    if _takes(job, "store_dir"):
+        options["store_dir"] = arguments.store
     if _takes(job, "pace"):
         options["pace"] = Pace(interval=arguments.interval, max_files=arguments.max_files)
 
@@ -46,16 +56,18 @@ def main(argv: Sequence[str] | None = None) -> None:
     result.show(arguments.show, truncate=60)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tallymill", description=tallymill.__doc__)
+def _parser(jobs: Jobs, package: ModuleType) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=package.__name__, description=package.__doc__)
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("--input", required=True, help="folder that holds the tables as <name>.parquet")
         command.add_argument("--output", required=_takes(job, "output_dir"), help="folder for all that the job writes")
         command.add_argument("--cores", type=int, help="run on this many local threads instead of a cluster")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print (default: 20)")
+        if _takes(job, "store_dir"):
+            command.add_argument("--store", help="work on this store as it is, instead of loading the input first")
         if _takes(job, "pace"):
             command.add_argument("--interval", help="keep running and look for new files this often, e.g. '5 minutes'")
             command.add_argument("--max-files", type=int, help="files per batch")

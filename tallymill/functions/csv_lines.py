@@ -1,4 +1,4 @@
-"""Strict splitting of single CSV lines.
+"""Strict splitting of CSV lines and files.
 
 `from_csv` repairs stray and unclosed quotes silently; hand-typed lines have to be refused for them.
 """
@@ -9,9 +9,30 @@ from tallymill.functions.expressions import quoted
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 _WHOLE_LINE = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 
+# In a file, a quote counts only at the start of a field, and enclosed fields may hold line breaks.
+_FILE_FIELD = r'"(?:[^"]++|"")*+"|(?!")[^,\r\n]*+'
+_RECORD = rf"((?:{_FILE_FIELD})(?:,(?:{_FILE_FIELD}))*+)\r?\n"
+_BYTE_ORDER_MARK = "\ufeff"
+
+_UNQUOTED = """if(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
+
 
 def fields(line: str) -> str:
     """The fields of `line`, unquoted and otherwise untouched, empty ones null; null if it is badly quoted."""
-    raw_fields = f"regexp_extract_all({line} || ',', {quoted(f'({_FIELD}),')}, 1)"
-    text = """if(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
-    return f"if({line} RLIKE {quoted(_WHOLE_LINE)}, transform({raw_fields}, field -> nullif({text}, '')), NULL)"
+    texts = f"transform({_raw_fields(line, _FIELD)}, field -> nullif({_UNQUOTED}, ''))"
+    return f"if({line} RLIKE {quoted(_WHOLE_LINE)}, {texts}, NULL)"
+
+
+def records(content: str) -> str:
+    """The records of a whole file, each as its unquoted fields; null if a quote is never closed.
+
+    A byte order mark and empty lines are dropped.
+    """
+    ended = f"if(startswith({content}, {quoted(_BYTE_ORDER_MARK)}), substr({content}, 2), {content}) || '\\n'"
+    lines = f"array_remove(regexp_extract_all({ended}, {quoted(_RECORD)}, 1), '')"
+    split = f"transform({lines}, line -> transform({_raw_fields('line', _FILE_FIELD)}, field -> {_UNQUOTED}))"
+    return f"if({ended} RLIKE {quoted(rf'\A(?:{_RECORD})*+\z')}, {split}, NULL)"
+
+
+def _raw_fields(line: str, field: str) -> str:
+    return f"regexp_extract_all({line} || ',', {quoted(f'({field}),')}, 1)"

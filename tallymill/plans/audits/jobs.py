@@ -40,12 +40,15 @@ class UnreadableTablesError(RuntimeError):
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows of every input table, or fail naming all those that cannot be read."""
-    tables = Tables(spark, data_dir)
-    found = side_by_side(spark, *(partial(tables.problem_with, name) for name in SCHEMAS))
-    if problems := {name: problem for name, problem in zip(SCHEMAS, found, strict=True) if problem}:
+    """Count the rows of every input table, or fail naming all those that cannot be read.
+
+    The raw files that still wait to be taken in are no part of the data yet, and are left out.
+    """
+    tables, names = Tables(spark, data_dir), [name for name in SCHEMAS if name != "delivered_files"]
+    found = side_by_side(spark, *(partial(tables.problem_with, name) for name in names))
+    if problems := {name: problem for name, problem in zip(names, found, strict=True) if problem}:
         raise UnreadableTablesError(problems)
-    return table_profile.row_counts({name: tables.read(name) for name in SCHEMAS})
+    return table_profile.row_counts({name: tables.read(name) for name in names})
 
 
 def dictionary_column_check(spark: SparkSession, data_dir: str) -> DataFrame:

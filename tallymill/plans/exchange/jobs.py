@@ -1,4 +1,4 @@
-"""Jobs at the edges. Each writes `<output_dir>/tables/<name>.parquet`, in the form that the other jobs read."""
+"""Jobs over folders of files. Each writes `<output_dir>/tables/<name>.parquet`, which the other jobs can read."""
 
 from __future__ import annotations
 
@@ -11,11 +11,10 @@ from tallymill.sources.delivered_csv import read_delivered_csv
 from tallymill.sources.outputs import Outputs
 from tallymill.sources.pdf import PageDecoder, decode_reports, pdfplumber_pages
 from tallymill.sources.schemas import GLOBAL_FIELDS, MARKET_FIELDS
-from tallymill.sources.store_tables import DATA_TABLES, LEDGER
 from tallymill.sources.tables import Tables
 from tallymill.workspace import materialize, side_by_side
 
-__all__ = ["report_pdf_decode", "market_file_intake", "global_file_intake", "store_export"]
+__all__ = ["report_pdf_decode", "market_folder_intake", "global_folder_intake"]
 
 
 def report_pdf_decode(
@@ -35,7 +34,7 @@ def report_pdf_decode(
     )
 
 
-def market_file_intake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def market_folder_intake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read `market_files/delivery_id=<n>/*.csv` into `market_rows`, and their headers into `deliveries`.
 
     This is the layout that `market_extract` writes, so an extract can be edited and handed back.
@@ -43,20 +42,11 @@ def market_file_intake(spark: SparkSession, data_dir: str, output_dir: str | Non
     return _take_in(Tables(spark, data_dir), Outputs(spark, output_dir), "market", MARKET_FIELDS)
 
 
-def global_file_intake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def global_folder_intake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read `global_files/delivery_id=<n>/*.csv` into `global_rows`, and their headers into `deliveries`."""
     return _take_in(Tables(spark, data_dir), Outputs(spark, output_dir), "global", GLOBAL_FIELDS)
 
 
-def store_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the store under `data_dir`, a load job's output, as plain tables of one and the same version."""
-    store = Outputs(spark, data_dir).store()
-    if not store.version:
-        raise FileNotFoundError(f"There is no store at {store.folder}.")
-    contents = {table.name: store.read(table) for table in (*DATA_TABLES, LEDGER)}
-    return _write_tables(Outputs(spark, output_dir), **contents)
-
-
 def _take_in(tables: Tables, outputs: Outputs, kind: str, fields: dict[str, str]) -> DataFrame:
     files = read_delivered_csv(tables.spark, f"{tables.data_dir}/{kind}_files", fields)
     announced = tables.read("deliveries")

@@ -5,21 +5,25 @@ Every job can be stopped at any point and run again: the store's ledger tells it
 
 from __future__ import annotations
 
+import logging
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.operators import breakdowns, gates, reconciliation, source_table, verification
+from tallymill.operators import breakdowns, file_intake, gates, reconciliation, source_table, verification
 from tallymill.operators.loading import Loader
 from tallymill.plans.loading.report_run import ReportRun
 from tallymill.sources.outputs import Outputs
-from tallymill.sources.schemas import MARKET_COLUMNS, SCHEMAS
-from tallymill.sources.store_tables import INDICATORS, LEDGER, SOURCES
+from tallymill.sources.schemas import MARKET_COLUMNS, MARKET_FIELDS, SCHEMAS
+from tallymill.sources.store_tables import INDICATORS, LEDGER, SOURCE_COUNTS, SOURCES
 from tallymill.sources.tables import Tables
 from tallymill.workspace import materialize, side_by_side
 
 __all__ = [
+    "market_file_intake",
+    "file_column_types",
     "market_load",
     "market_load_resume",
     "replace_by_source",
@@ -36,12 +40,44 @@ __all__ = [
 
 FIRST_RUN_UNTIL = datetime(2026, 4, 1, tzinfo=UTC)
 
+logger = logging.getLogger(__name__)
+
+
+def market_file_intake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Read the raw market CSV files into market rows, matching columns by name, and return every line's outcome.
+
+    Writes `intake/rows`, each file's real header as `intake/headers`, the `intake/unreadable_files`
+    with their reason, and the raw text of `intake/bad_numbers` for repair.
+    """
+    files = Tables(spark, data_dir).read("delivered_files").where("kind = 'market'")
+    lines = materialize(file_intake.typed_lines(file_intake.split_files(files), MARKET_FIELDS), "file-lines")
+    file, line = ("file_id", "source_code", "delivered_at"), ("file_id", "line_no")
+    parts = {
+        "rows": lines.where("line_no > 1").select(*line, *MARKET_COLUMNS),
+        "headers": lines.where("outcome = 'header'").select(*file, "header"),
+        "unreadable_files": lines.where("outcome = 'unreadable'").select(*file, "reason"),
+        "bad_numbers": lines.where("outcome = 'bad_number'").selectExpr(*line, "explode(bad_numbers) AS (field, text)"),
+    }
+    write = Outputs(spark, output_dir).write_table
+    side_by_side(spark, *(partial(write, f"intake/{name}", rows) for name, rows in parts.items()))
+    return lines.select(*line, "outcome", "header", *MARKET_COLUMNS)
+
+
+def file_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type of each column of every raw file, and the first cell that turns a number column into text."""
+    return file_intake.column_types(file_intake.split_files(Tables(spark, data_dir).read("delivered_files")))
+
 
 def market_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Gate market files, upsert their sources, replace each source's rows, and count what is stored."""
+    """Gate market files, upsert their sources, replace each source's rows, and count what is stored.
+
+    Logs a warning if real nulls remain in the store. They come from the export, since the gate admits none.
+    """
     tables = Tables(spark, data_dir)
     loader = market_loader(tables, Outputs(spark, output_dir))
     loader.load_market_files(tables.deliveries("market"), tables.read("market_rows"))
+    if not loader.store.read(SOURCE_COUNTS).where("n_real_nulls > 0").isEmpty():
+        logger.warning("Real nulls remain in the store at %s; see n_real_nulls.", loader.store.folder)
     return verification.market_counts(loader.store)
 
 
@@ -134,7 +170,7 @@ def source_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = N
     side_by_side(spark, loader.seed, lambda: outputs.write_table("undescribed_deliveries", undescribed))
     store = loader.store
     with store.transaction() as transaction:
-        transaction.upsert(SOURCES, source_table.changed_sources(store.read(SOURCES), offers))
+        transaction.replace(SOURCES, offers, source_table.changed_sources(store.read(SOURCES, around=offers), offers))
     return source_table.merge_actions(store.read(SOURCES), tables.read("stored_sources"), offers)
 
 

@@ -69,6 +69,7 @@ SCHEMAS = {
     "market_rows": f"delivery_id bigint, line_no int, {ddl(MARKET_FIELDS)}",
     "global_rows": f"delivery_id bigint, line_no int, {ddl(GLOBAL_FIELDS)}",
     "breakdown_lines": "delivery_id bigint, line_no int, line_text string",
+    "delivered_files": "file_id bigint, source_code string, kind string, delivered_at timestamp, content string",
     "stored_sources": f"""
         id bigint, source_code string, {ddl(DESCRIPTION_FIELDS)}, notes string, loaded_at timestamp""",
     "stored_indicators": f"""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 from tallymill.plans.audits.jobs import UnreadableTablesError, table_row_counts
 from tallymill.plans.exchange import jobs as exchange
 from tallymill.plans.extraction.jobs import market_extract
-from tallymill.plans.loading.jobs import market_csv_roundtrip, source_upsert
+from tallymill.plans.loading.jobs import market_csv_roundtrip
 from tallymill.settings import MAX_CATALOGUE_ROWS
 from tallymill.sources import catalogue
 from tallymill.sources.database import append_to_database
@@ -17,7 +17,7 @@ from tallymill.sources.delivered_csv import read_delivered_csv
 from tallymill.sources.outputs import Outputs
 from tallymill.sources.schemas import MARKET_COLUMNS, MARKET_FIELDS
 from tallymill.sources.tables import Tables
-from tests.support import delivery, market, market_file, rows, settings, source
+from tests.support import delivery, market, market_file, rows, settings
 
 
 def written_table(spark, out, name):
@@ -64,7 +64,7 @@ def test_intake_matches_columns_by_name_and_records_the_header(spark, data, out)
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(text.encode())
 
-    assert rows(exchange.market_file_intake(spark, folder, out)) == [("deliveries", 3), ("market_rows", 4)]
+    assert rows(exchange.market_folder_intake(spark, folder, out)) == [("deliveries", 3), ("market_rows", 4)]
     assert rows(written_table(spark, out, "market_rows"), "delivery_id", "line_no", "country_code", "value_pct") == [
         (1, 1, "NA", 61.5),
         (1, 2, "AD", None),
@@ -106,13 +106,6 @@ def test_decoding_sets_unreadable_reports_aside_whole(spark, data, out):
     ]
 
 
-def test_an_exported_store_is_a_data_folder(spark, data, out):
-    source_upsert(spark, data(stored_sources=[source(1, "S")], deliveries=[delivery(1, "NEW")]), out)
-    sizes = dict(rows(exchange.store_export(spark, out, out)))
-    assert sizes["stored_sources"] == 2 and sizes["stored_indicators"] == 0
-    assert rows(Tables(spark, out / "tables").read("stored_sources"), "source_code") == [("NEW",), ("S",)]
-
-
 def test_database_rows_are_appended_in_batches(spark, monkeypatch):
     calls = []
     monkeypatch.setattr(DataFrameWriter, "jdbc", lambda _, *target, **options: calls.append((target, options)))

@@ -6,11 +6,30 @@ from unittest.mock import Mock
 import pytest
 
 from tallymill.operators import extraction
-from tallymill.plans.loading import jobs
+from tallymill.operators.loading import UNDESCRIBED_SOURCE
+from tallymill.plans.loading import jobs, store_jobs
+from tallymill.settings import STORE_BUCKETS
+from tallymill.sources.outputs import Outputs
 from tallymill.sources.store import Store, Transaction
 from tallymill.sources.store_tables import DATA_TABLES, GENERATIONS, GLOBALS, INDICATORS, LEDGER, SECTORS, SOURCES
 from tallymill.sources.tables import Tables
-from tests.support import START, at, delivery, market, market_file, page, read_csv, rows, rule, source, stored_rows
+from tests.support import (
+    START,
+    at,
+    buckets_changed,
+    buckets_read,
+    delivery,
+    market,
+    market_file,
+    page,
+    read_csv,
+    recorded_plans,
+    rows,
+    rule,
+    settings,
+    source,
+    stored_rows,
+)
 
 EXPORT = {
     "stored_sources": [source(5, "S", notes="old"), source(8, "T")],
@@ -40,14 +59,15 @@ def store(spark, out):
 
 def stop_before_inserting(monkeypatch, table):
     """Makes a load fail after it has deleted its sources' old rows."""
-    append = Transaction.append
+    replace = Transaction.replace
 
-    def failing_append(transaction, target, new_rows):
-        if target == table and "delivery_id" in new_rows.columns:
-            raise InterruptedError
-        return append(transaction, target, new_rows)
+    def failing_replace(transaction, target, keys, new_rows):
+        if target != table:
+            return replace(transaction, target, keys, new_rows)
+        replace(transaction, target, keys, new_rows.limit(0))
+        raise InterruptedError
 
-    monkeypatch.setattr(Transaction, "append", failing_append)
+    monkeypatch.setattr(Transaction, "replace", failing_replace)
 
 
 def test_market_load_upserts_replaces_and_records(spark, data, out, store):
@@ -76,6 +96,101 @@ def test_market_load_upserts_replaces_and_records(spark, data, out, store):
     assert store().version == version
 
 
+def test_loading_one_source_reads_and_rewrites_only_its_bucket(spark, data, out, store):
+    codes = {number: f"S{number}" for number in range(40)}
+    export = {
+        "stored_sources": [source(number, code) for number, code in codes.items()],
+        "stored_indicators": stored_rows(*((number, code, "NA", "a", 1.0) for number, code in codes.items())),
+        "market_rows": [row for file in range(41) for row in market_file(file, ("NA", "a", float(file)))],
+    }
+    history = [delivery(number, code) for number, code in codes.items()]
+    with settings(spark, {STORE_BUCKETS.key: "8"}):
+        jobs.market_load(spark, data(**export, deliveries=history), out)
+    before = store()
+    with recorded_plans() as plans:
+        jobs.market_load(spark, data(**export, deliveries=[delivery(40, "S7")]), out)
+
+    for table in (INDICATORS, SOURCES, LEDGER):
+        assert len(before.tables[table.name]) == 8
+        assert len(buckets_read(plans, table)) == 1
+        assert buckets_changed(before, store(), table) == buckets_read(plans, table)
+    others_before, others_after = (rows(view.read(INDICATORS).where("source_id != 7")) for view in (before, store()))
+    assert others_after == others_before and len(others_after) == 39
+    assert rows(store().read(INDICATORS).where("source_id = 7"), "value_pct") == [(Decimal("40.00"),)]
+
+
+def test_a_load_speaks_up_about_real_nulls_and_a_source_without_a_name(spark, data, out, store, caplog):
+    files = [delivery(1, "NEW", source_name=None), delivery(2, "NEW", edition=None), delivery(3, "S", source_name=None)]
+    folder = data(
+        stored_sources=[source(5, "S")], stored_indicators=stored_rows((8, "T", "NA", "a", None)), deliveries=files
+    )
+    jobs.market_load(spark, folder, out)
+    assert "Real nulls remain" in caplog.text
+    assert rows(store().read(LEDGER), "delivery_id", "remark") == [(1, UNDESCRIBED_SOURCE), (2, None), (3, None)]
+
+
+def test_the_review_names_every_code_that_is_amiss(spark, data, out, store, caplog):
+    old = [(8, "T", "na", "b", None), (8, "T", "XX", "z", None), (8, "T", "NA", "b", None), (9, None, "NA", "a", 1.0)]
+    folder = data(
+        markets=[market("NA"), market("AD")],
+        indicator_rules=[rule("a"), rule("b")],
+        stored_sources=[source(5, "S"), source(6, "IDLE")],
+        stored_indicators=stored_rows((5, "S", "NA", "a", None), *old),
+        deliveries=[delivery(1)],
+        market_rows=market_file(1, ("AD", "a", None, {"extraction_note": "not in RM"}), (None, "b", 1.0)),
+    )
+    expected = [
+        (None, None, False, [], [], ["AD"], ["b"]),
+        ("IDLE", None, False, [], [], ["AD", "NA"], ["a", "b"]),
+        ("S", 1, False, [], [], ["NA"], []),
+        ("T", None, True, ["b", "z"], ["XX", "na"], ["AD"], ["a"]),
+    ]
+    assert rows(store_jobs.store_review(spark, folder, out)) == expected
+    assert "Real nulls remain" in caplog.text
+
+    version = store().version
+    assert rows(store_jobs.store_review(spark, folder, out / "again", store_dir=out / "store")) == expected
+    assert store().version == version
+
+
+def test_an_export_lists_all_tables_and_a_stopped_one_is_not_complete(spark, data, out, store, monkeypatch):
+    figure = {"line_no": 1, "theme": "t", "indicator_code": "global_a", "value_pct": 50.005, "year_prev_pct": 60.0}
+    later = [delivery(5, "NEW", "global"), delivery(6, "T", "sector"), delivery(7, "NEW", "sector")]
+    folder = data(
+        **EXPORT | {"stored_sources": [*EXPORT["stored_sources"], source(9, "T")]},
+        **BACKLOG | {"deliveries": BACKLOG["deliveries"] + later},
+        global_rows=[figure | {"delivery_id": 5}],
+        breakdown_lines=[{"delivery_id": file, "line_no": 2, "line_text": "Ports,a,Label,7"} for file in (6, 7)],
+    )
+    listed = store_jobs.store_export(spark, folder, out)
+    assert rows(
+        listed.selectExpr("table_name", "source_code", "segment", "string(value_pct)", "string(difference_pp)")
+    ) == [
+        ("stored_globals", "NEW", "t", "50.01", "-9.99"),
+        ("stored_indicators", "NEW", "NA", "40.00", None),
+        ("stored_indicators", "S", "NA", "10.01", "5.02"),
+        ("stored_indicators", "T", "NA", "3.00", "2.00"),
+        ("stored_sectors", "T", "Ports", "7.00", None),
+        *(("stored_sources", code, None, None, None) for code in ("NEW", "S", "T")),
+    ]
+    exported = Tables(spark, out / "export").read("stored_indicators")
+    assert rows(exported, "id", "loaded_at") == rows(store().read(INDICATORS), "id", "loaded_at")
+    assert rows(spark.read.parquet(str(out / "export" / "manifest")), "store_version") == [(store().version,)] * 5
+    assert spark.read.parquet(str(out / "export" / "stored_generations.parquet")).isEmpty()
+
+    write = Outputs.write_table
+
+    def failing_write(outputs, name, table):
+        if "stored_globals" in name:
+            raise InterruptedError
+        return write(outputs, name, table)
+
+    monkeypatch.setattr(Outputs, "write_table", failing_write)
+    with pytest.raises(InterruptedError):
+        store_jobs.store_export(spark, folder, out, store_dir=out / "store")
+    assert spark.read.parquet(str(out / "export" / "manifest")).isEmpty()
+
+
 def test_a_stop_between_delete_and_insert_loses_and_doubles_nothing(spark, data, out, store, monkeypatch):
     folder = data(**EXPORT, **BACKLOG)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
