@@ -1,48 +1,93 @@
-"""Properties of the physical plans that matter on a large cluster."""
+"""Properties of the physical plans that matter on a large cluster, those of intermediate writes included."""
 
 import inspect
 import re
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 
 import pytest
 
 from tallymill.cli import JOBS
-from tests.support import settings
+from tallymill.operators.api_records import without_copies
+from tallymill.plans.exchange import jobs as exchange
+from tallymill.sources.tables import Tables
+from tests.support import plan_text, recorded_plans, response, settings
 
 QUERIES = [name for name, job in JOBS.items() if "output_dir" not in inspect.signature(job).parameters]
+WRITING_JOBS = [name for name in JOBS if name not in QUERIES and name not in exchange.__all__]
 
+# As if every table were too large to broadcast.
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+# Bloom filters, counted sets of ids and cluster centres, whose sizes the code bounds or checks.
+BOUNDED_SIDE = r"Input \[2\]: \[bloom_word|Input \[1\]: \[(delivery|page|response)_id|.*centre"
 
-@pytest.fixture
-def plan_of(spark, small_dir, capsys):
-    """The plan of a query as if every table were too large to broadcast."""
 
+@pytest.fixture(scope="module")
+def plans_of(spark, small_dir):
+    @cache
     def explain(name):
-        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-            JOBS[name](spark, small_dir).explain("formatted")
-        return capsys.readouterr().out
+        with settings(spark, NO_BROADCASTS), recorded_plans() as written:
+            last = plan_text(JOBS[name](spark, small_dir))
+        return [*(plan.text for plan in written), last]
 
     return explain
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_no_cross_join_forced_broadcast_row_udf_or_global_window(plan_of, name):
-    plan = plan_of(name)
-    assert not re.search("CartesianProduct|NestedLoop|BroadcastExchange|BatchEvalPython", plan)
+def assert_scales(plan):
+    assert not re.search("CartesianProduct|NestedLoop|BatchEvalPython", plan)
     assert not ("SinglePartition" in plan and "Window" in plan)
+    assert [side for side in re.findall(r"\) BroadcastExchange\n(.*)", plan) if not re.match(BOUNDED_SIDE, side)] == []
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_no_cross_join_unbounded_broadcast_row_udf_or_global_window(plans_of, name):
+    for plan in plans_of(name):
+        assert_scales(plan)
+
+
+def test_nor_in_any_step_of_the_jobs_that_write(spark, messy_dir):
+    with settings(spark, NO_BROADCASTS), recorded_plans() as written, ThreadPoolExecutor(4) as pool:
+        results = list(pool.map(lambda name: plan_text(JOBS[name](spark, messy_dir)), WRITING_JOBS))
+    assert len(written) > 3 * len(WRITING_JOBS)
+    for plan in [*results, *(plan.text for plan in written)]:
+        assert_scales(plan)
 
 
-def test_filters_and_column_choices_reach_the_scan(plan_of):
-    clients = plan_of("client_display_names")
+def test_filters_and_column_choices_reach_the_scan(plans_of):
+    (clients,) = plans_of("client_display_names")
     assert re.search(r"PushedFilters: .*EqualTo\(status_code,200\).*EqualTo\(endpoint,/clients\)", clients)
-    assert re.search(r"PushedFilters: .*In\(indicator_code", plan_of("consistency_check"))
-    assert "ReadSchema: struct<delivery_id:bigint>\n" in plan_of("structure_check")
+    assert re.search(r"PushedFilters: .*In\(indicator_code", *plans_of("consistency_check"))
+    assert "ReadSchema: struct<delivery_id:bigint>\n" in plans_of("structure_check")[-1]
 
 
 @pytest.mark.parametrize(
-    "name", ["client_display_names", "api_crawl_totals", "api_field_profile", "api_envelope_shape"]
+    "name",
+    ["client_display_names", "api_crawl_totals", "api_field_profile", "api_envelope_shape", "api_collection_profile"],
 )
-def test_each_body_is_parsed_once(plan_of, name):
-    assert plan_of(name).count("parseJson") == 1
+def test_each_body_is_parsed_once(plans_of, name):
+    """Responses that landed once and those that may have landed again take separate, disjoint branches."""
+    assert "".join(plans_of(name)).count("parseJson") == (2 if name == "api_field_profile" else 1)
+
+
+def test_only_repeated_responses_carry_their_body_through_a_shuffle(spark, data):
+    landed = [response(number, "/clients", [{"id": number}]) for number in [*range(500), 7, 7, 9]]
+    responses = Tables(spark, data(api_responses=landed)).read("api_responses")
+    once_each = without_copies(responses, responses)
+    assert sorted(row["response_id"] for row in once_each.collect()) == list(range(500))
+    executed = plan_text(once_each)
+    (stage_with_bodies,) = re.findall(r"\((\d+)\) ShuffleQueryStage\nOutput .*body#", executed)
+    assert re.search(rf"ShuffleQueryStage \({stage_with_bodies}\).*rowCount=2\)", executed)
+
+
+def test_the_field_profile_sorts_no_values(plans_of):
+    counting, _ = plans_of("api_field_profile")
+    assert "posexplode" in counting and "Sort" not in counting
+
+
+@pytest.mark.parametrize("name", ["market_validate", "validation_report_text", "validation_summary", "issue_rollup"])
+def test_validation_scans_the_rows_twice_at_most(plans_of, name):
+    assert 1 <= len(re.findall(r"Location: .*market_rows\.parquet", "".join(plans_of(name)))) <= 2
 
 
-def test_top_rows_are_cut_before_the_shuffle(plan_of):
-    assert "500, Partial" in plan_of("candidate_sample_bias")
+def test_top_rows_are_cut_before_the_shuffle(plans_of):
+    assert "500, Partial" in plans_of("candidate_sample_bias")[-1]
