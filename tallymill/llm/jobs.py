@@ -78,9 +78,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: str) -> str:
         return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
 
-    counts = {
-        f"n_{rule.kind}": f"bigint(size(filter(spans, span -> span.kind = '{rule.kind}')))" for rule in secret_scan.RULES
-    }
+    kinds = (rule.kind for rule in secret_scan.RULES)
+    counts = {f"n_{kind}": f"bigint(size(filter(spans, span -> span.kind = '{kind}')))" for kind in kinds}
     by_patterns = listed(f"filter(spans, span -> span.kind != '{secret_scan.RANDOM.kind}')")
     return found.select("doc_id", *named(**counts, base_sha256=f"sha2({by_patterns}, 256)", spans=listed("spans")))
 

@@ -143,7 +143,8 @@ class _Leader:
         error[label] -= 1
         gradient = np.outer(values, error)
         after = before + gradient * gradient
-        self.gradients[features] += gradient - (np.sqrt(after) - np.sqrt(before)) / self.training.learning_rate * weights
+        added_inertia = (np.sqrt(after) - np.sqrt(before)) / self.training.learning_rate
+        self.gradients[features] += gradient - added_inertia * weights
         self.squares[features] = after
 
 

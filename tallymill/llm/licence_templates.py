@@ -55,7 +55,11 @@ def _creative_commons(code: str, terms: str) -> tuple[str, ...]:
 
 # The wordings by SPDX identifier.
 _WORDINGS = {
-    "Apache-2.0": (*_notices("the Apache License, Version 2.0"), _APACHE_GRANT, f"{_APACHE_GRANT} {_APACHE_DISCLAIMER}"),
+    "Apache-2.0": (
+        *_notices("the Apache License, Version 2.0"),
+        _APACHE_GRANT,
+        f"{_APACHE_GRANT} {_APACHE_DISCLAIMER}",
+    ),
     "MIT": (*_notices("the MIT License"), _MIT_GRANT),
     "ISC": (*_notices("the ISC License"), _ISC_GRANT),
     "BSD-2-Clause": (*_notices("the BSD 2-Clause License"), _BSD_TWO_CLAUSES),

@@ -105,13 +105,14 @@ def _template_index(spark: SparkSession, templates: Mapping[str, Sequence[str]])
     """Each template term's `idf` and `postings`, and the idf of any other term. Its size is that of `templates`."""
     wordings = [(licence, text) for licence, texts in templates.items() for text in texts]
     rows = [{"number": number, "licence": licence, "text": text} for number, (licence, text) in enumerate(wordings)]
-    terms = _term_frequencies(constant_table(spark, rows, "number int, licence string, text string"), "number", "licence")
+    table = constant_table(spark, rows, "number int, licence string, text string")
 
     def idf(n_templates: str) -> str:
         return f"(1 + ln({1 + len(rows)} / (1 + {n_templates})))"
 
     index = (
-        terms.select("*", *named(idf=idf("count(*) OVER (PARTITION BY term)")))
+        _term_frequencies(table, "number", "licence")
+        .select("*", *named(idf=idf("count(*) OVER (PARTITION BY term)")))
         .select("*", *named(norm="round(sqrt(sum(pow(tf * idf, 2)) OVER (PARTITION BY number)), 9)"))
         .select("term", "idf", *named(template=struct_of("licence", "number", "norm"), weight="tf * idf"))
         .groupBy("term", "idf")
@@ -124,7 +125,8 @@ def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
     words = f"regexp_extract_all(replace(lower(text), 'licenc', 'licens'), {_TOKEN}, 0)"
     pairs = "transform(slice(words, 2, size(words)), (word, i) -> xxhash64(words[i], word))"
     terms = let("words", words, f"concat(transform(words, word -> xxhash64(word)), {pairs})")
-    return texts.select(*keys, *named(term=f"explode({terms})")).groupBy(*keys, "term").agg(*named(tf="1 + ln(count(*))"))
+    occurrences = texts.select(*keys, *named(term=f"explode({terms})"))
+    return occurrences.groupBy(*keys, "term").agg(*named(tf="1 + ln(count(*))"))
 
 
 def _inherited(listed: DataFrame, declared: DataFrame) -> DataFrame:

@@ -42,6 +42,8 @@ _ROW_KEY = struct_of(doc_id="bigint(doc_id)", row_hash="row_hash")
 _SKETCH = ("node", "n_shingles", "n_outside", "parity", "half_keys")
 _TILE_SIDE = 512
 
+_Sketches = dict[str, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -119,8 +121,8 @@ def _signed_rows(texts: DataFrame, similarity: Similarity) -> DataFrame:
     signed = with_signatures(texts, similarity.shingle_words, similarity.n_half_keys, similarity.hashes_per_half)
     signed = materialize(signed.withColumn("row_no", F.monotonically_increasing_id()), "signatures")
     repeated = signed.where("n_shingles > 0").groupBy("set_digest").agg(*named(first="min(row_no)", n="count(*)"))
-    rows = join_summary(signed, repeated.where("n > 1"), ["set_digest"]).withColumn("node", F.coalesce("first", "row_no"))
-    return materialize(rows.drop("set_digest", "first", "n"), "nodes")
+    rows = join_summary(signed, repeated.where("n > 1"), ["set_digest"])
+    return materialize(rows.withColumn("node", F.coalesce("first", "row_no")).drop("set_digest", "first", "n"), "nodes")
 
 
 def _link_nodes(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -161,7 +163,7 @@ def _shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
         .groupBy("node")
         .agg(*named(**by_number, commonness="sum(count)"))
     )
-    tables = (struct_of(bucket=f"half_{one} ^ half_{two}", second_half=str(two)) for one, two in combinations(numbers, 2))
+    tables = (struct_of(bucket=f"half_{i} ^ half_{j}", second_half=str(j)) for i, j in combinations(numbers, 2))
     entries = shared_halves.selectExpr("node", "commonness", f"inline(array({', '.join(tables)}))")
     entries = materialize(entries.where("bucket IS NOT NULL"), "table-keys")
     leaders = entries.groupBy("bucket").agg(*named(leader="max(struct(commonness, node)).node", n="count(*)"))
@@ -228,8 +230,8 @@ def _stray_pairs(entries: DataFrame, similarity: Similarity, best_only: bool) ->
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             tiles = zip(_by_tile(batch["members"]), _by_tile(batch["strays"]), batch["second_half"].to_pylist())
-            one, other, has_more = np.concatenate([_pairs_in_tile(*tile, similarity, best_only) for tile in tiles]).T
-            yield pa.record_batch({"high": np.maximum(one, other), "low": np.minimum(one, other), "has_more": has_more > 0})
+            high, low, held_back = np.concatenate([_pairs_in_tile(*tile, similarity, best_only) for tile in tiles]).T
+            yield pa.record_batch({"high": high, "low": low, "has_more": held_back > 0})
 
     # A stray meets the members of lower rank, so no two components meet twice.
     sketch = struct_of(*_SKETCH, rank="if(component = summary.largest, -1, component)")
@@ -244,7 +246,7 @@ def _stray_pairs(entries: DataFrame, similarity: Similarity, best_only: bool) ->
     )
 
 
-def _by_tile(sketch_lists: pa.ListArray) -> Iterator[dict[str, np.ndarray]]:
+def _by_tile(sketch_lists: pa.ListArray) -> Iterator[_Sketches]:
     """The fields of each tile's sketches, with a row for each node."""
     sketches = sketch_lists.flatten()
     fields = {}
@@ -256,8 +258,10 @@ def _by_tile(sketch_lists: pa.ListArray) -> Iterator[dict[str, np.ndarray]]:
         yield {name: values[start:stop] for name, values in fields.items()}
 
 
-def _pairs_in_tile(members: dict, strays: dict, second_half: int, similarity: Similarity, best_only: bool) -> np.ndarray:
-    """Rows of two nodes whose sketches allow a link, and of how many such pairs are held back.
+def _pairs_in_tile(
+    members: _Sketches, strays: _Sketches, second_half: int, similarity: Similarity, best_only: bool
+) -> np.ndarray:
+    """Rows of a higher and a lower node whose sketches allow a link, and of how many such pairs are held back.
 
     Nodes that share several buckets are paired only in the one of their first two equal half keys.
     """
@@ -274,4 +278,5 @@ def _pairs_in_tile(members: dict, strays: dict, second_half: int, similarity: Si
         best = by_promise[starts_of_runs(stray[by_promise])]
         member, stray = member[best], stray[best]
     held_back = np.full(len(stray), is_first.sum() - len(stray))
-    return np.column_stack((members["node"][member], strays["node"][stray], held_back))
+    ends = members["node"][member], strays["node"][stray]
+    return np.column_stack((np.maximum(*ends), np.minimum(*ends), held_back))

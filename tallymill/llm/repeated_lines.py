@@ -80,8 +80,9 @@ def _stretch(text: str, context: str, start: str, span: str, extra: str) -> dict
     Of two lines one edit apart, one may be longer by a character. Both are cut where the shorter is:
     its stretch has `span` characters, and the longer line's has an `extra` one.
     """
+    before, after = f"left({text}, {start})", f"substr({text}, {start} + {span} + {extra} + 1)"
     return {
-        "context": f"xxhash64({context}, {start}, left({text}, {start}), substr({text}, {start} + {span} + {extra} + 1))",
+        "context": f"xxhash64({context}, {start}, {before}, {after})",
         "core": f"substr({text}, {start} + 1, {span} + {extra})",
         "extra": extra,
     }

@@ -159,7 +159,8 @@ def _spans(rank: int, rule: Rule, condition: str) -> str:
     gaps = f"slice(split(text, {pattern}), 1, size(secrets))"
     strides = f"zip_with({gaps}, regexp_extract_all(text, {pattern}, 0), (gap, whole) -> length(gap) + length(whole))"
     located = f"zip_with(secrets, {_running_sums(strides)}, (secret, stop) -> {struct_of('secret', 'stop')})"
-    matches = let("secrets", f"regexp_extract_all(text, {pattern}, {rule.group})", f"if(size(secrets) > 0, {located}, array())")
+    secrets = f"regexp_extract_all(text, {pattern}, {rule.group})"
+    matches = let("secrets", secrets, f"if(size(secrets) > 0, {located}, array())")
     span = struct_of(start="found.stop - length(found.secret)", rank=str(rank), end="found.stop")
     return f"transform(filter({matches}, found -> {condition}), found -> {span})"
 

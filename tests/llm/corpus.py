@@ -15,9 +15,9 @@ from tallymill.plans.duckdb_sql import duckdb_sql
 
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = """
-    row key digest precedence bloom_key bloom_word bloom_bits document size copies rate target stratum col node component
+    row key digest precedence bloom_key bloom_word bloom_bits document size copies rate target stratum col node
     row_hash row_no n_shingles kept label score spans place line lines file match licence piece start length ids shard
-    part turns secrets base hash block count
+    part turns secrets base hash block count component
 """.split()
 
 

@@ -86,7 +86,9 @@ def test_an_empty_table_gives_no_rows(spark):
     assert read_back(format_conversations(frame(spark, TURNS, []))).isEmpty()
 
 
-@pytest.mark.parametrize("markers", [("###", "<b>", "<c>"), ("<a>", "<a>", "<c>"), ("<a>", ":", "<c>"), ("<a>", "<b>", "<\\>")])
+@pytest.mark.parametrize(
+    "markers", [("###", "<b>", "<c>"), ("<a>", "<a>", "<c>"), ("<a>", ":", "<c>"), ("<a>", "<b>", "<\\>")]
+)
 def test_markers_that_cannot_be_escaped_are_refused(markers):
     with pytest.raises(ValueError, match="arker"):
         Template(*markers)

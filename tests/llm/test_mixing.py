@@ -48,7 +48,9 @@ def test_the_excess_of_full_sources_is_shared_again_however_the_rows_are_dealt(s
     sources = by_source(plan)
     targets = {"B": 200, "a": 11_200, "é": 15_000, None: 33_600}
     assert {source: own[0]["target"] for source, own in sources.items()} == pytest.approx(targets)
-    assert {source: sum(row["taken"] for row in own) for source, own in sources.items()} == pytest.approx(targets, abs=5)
+    assert {
+        source: sum(row["taken"] for row in own) for source, own in sources.items()
+    } == pytest.approx(targets, abs=5)
 
     monkeypatch.setattr(mixing, "MAX_BROADCAST_SOURCES", 0)
     shuffled = frame(spark, DOCUMENTS, random.Random(1).sample(records, len(records)), partitions=5)
@@ -67,7 +69,9 @@ def test_odd_rows(spark):
         (6, None, "w " * 300_000),
     ]
     docs = cluttered(frame(spark, DOCUMENTS, odd_rows))
-    weights = frame(spark, "source string, weight double", [("full", 1.0), ("wordless", 1.0), (None, 1.0), ("absent", 9.0)])
+    weights = frame(
+        spark, "source string, weight double", [("full", 1.0), ("wordless", 1.0), (None, 1.0), ("absent", 9.0)]
+    )
     plan = mixing.plan_mix(docs, weights, share=1.0).toArrow()
     assert rows(plan, "doc_id", "size", "source_size", "target", "copies") == [
         (None, 2, 6, 12.0, 2),

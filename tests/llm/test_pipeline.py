@@ -23,7 +23,9 @@ def ids_of(docs):
 
 
 def test_each_stage_takes_effect_on_odd_rows(spark):
-    clean = [(n, prose(n, 200, "abcdefg" if n % 2 else "tuvwxyz"), "aa" if n % 2 else "zz", "big") for n in range(10, 50)]
+    clean = [
+        (n, prose(n, 200, "abcdefg" if n % 2 else "tuvwxyz"), "aa" if n % 2 else "zz", "big") for n in range(10, 50)
+    ]
     text = clean[0][1]
     odd_rows = [
         (1, None, "aa", "big"),
@@ -45,11 +47,9 @@ def test_each_stage_takes_effect_on_odd_rows(spark):
     assert unique == [None, 4, 5, *range(10, 50), 61]
     assert distinct == [None, 4, 5, *range(10, 50)]
     assert mixed.count(None) == mixed.count(5) == 2 and set(mixed) == set(distinct)
-    assert ids_of(packed.selectExpr("explode(doc_ids) AS doc_id")) == sorted(
-        [doc_id for doc_id in mixed if doc_id != 4] + [4] * packed.selectExpr("explode(doc_ids)").where("col = 4").count(),
-        key=lambda doc_id: doc_id or 0,
-    )
-    assert packed.where("n_tokens > 2048").isEmpty() and packed.where("array_contains(doc_ids, 4)").count() > 15
+    pieces = ids_of(packed.selectExpr("explode(doc_ids) AS doc_id"))
+    assert [doc_id for doc_id in pieces if doc_id != 4] == [doc_id for doc_id in mixed if doc_id != 4]
+    assert pieces.count(4) > 15 and packed.where("n_tokens > 2048").isEmpty()
 
 
 def test_an_empty_table_passes_every_stage(spark):

@@ -25,7 +25,9 @@ def test_sparse_vectors_with_ties_in_many_shards_equal_exhaustive_scoring(spark,
 
     def vectors(count, allowed):
         sizes = (chance.randint(0, 12) for _ in range(count))
-        return dict(enumerate({term: chance.choice(allowed) for term in chance.sample(range(n_terms), n)} for n in sizes))
+        return dict(
+            enumerate({term: chance.choice(allowed) for term in chance.sample(range(n_terms), n)} for n in sizes)
+        )
 
     def table(named_vectors):
         return frame(spark, VECTORS, [(number, list(own), list(own.values())) for number, own in named_vectors.items()])
@@ -44,7 +46,9 @@ def test_non_essential_terms_are_probed_only_for_competitive_vectors(monkeypatch
     weights = [[50, 1] if number % 100 == 0 else [2] for number in range(1000)]
     segment = search._Segment(pa.table({"id": range(1000), "terms": terms, "weights": weights}))
     probed, probe = [], segment._probe
-    monkeypatch.setattr(segment, "_probe", lambda term, wanted: probed.append((term, len(wanted))) or probe(term, wanted))
+    monkeypatch.setattr(
+        segment, "_probe", lambda term, wanted: probed.append((term, len(wanted))) or probe(term, wanted)
+    )
     ids, scores = segment.beating(10, np.array([0, 1]), np.array([1, 1]))
     assert (ids.tolist(), set(scores), probed) == (list(range(0, 1000, 100)), {51}, [(1, 10)])
 

@@ -51,8 +51,11 @@ def test_the_sample_has_the_spans_of_the_patterns_and_no_false_alarms(spark, med
 
 def test_jumbled_fragments_have_the_spans_of_the_patterns(spark, scan):
     chance = random.Random(2)
-    pieces = ["Token", "API_KEY", "paſſwd", "secret=", " = ", ":'", '"', "AKIA", "AB12CD34", "0123456789ab", "é😀", " ", "\n"]
-    texts = ["".join(chance.choices(pieces, k=chance.randint(0, 60))) for _ in range(1500)] + ["secret: token = abcdefg"]
+    pieces = [
+        "Token", "API_KEY", "paſſwd", "secret=", " = ", ":'", '"', "AKIA", "AB12CD34", "0123456789ab", "é😀", " ", "\n"
+    ]
+    texts = ["".join(chance.choices(pieces, k=chance.randint(0, 60))) for _ in range(1500)]
+    texts.append("secret: token = abcdefg")
     found = scan(documents(spark, enumerate(texts)))
     assert [[span for span in spans if span[0] != "random"] for spans in found] == list(map(pattern_spans, texts))
     assert {span[0] for spans in found for span in spans} == {*PATTERNS, "random"}
