@@ -13,22 +13,25 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from tallymill.llm.batches import bounded_slices, byte_lengths, offsets_of, split_words
+from tallymill.llm.batches import Words, bounded_slices, byte_lengths, offsets_of, split_words
 
 PIECE_COLUMNS = "doc_id long, piece int, start long, length long, ids binary"
 ID_TYPE = np.dtype("<u4")
 
 _SLICE_BYTES = 4 << 20
 _MAX_REMEMBERED_WORDS = 1_000_000
-_TEXTS_PER_CALL = 1000
+_TEXTS_PER_CALL = 500
+_LETTERS = r"^\pL+$"
+_MARKS = tuple(".,;:!?")
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A tokenizer file of the `tokenizers` library, and the id that ends each document.
 
-    `ignores_spacing` promises that the tokenizer drops white space and never merges across it. Each
-    distinct word is then encoded only once per task, which gives the same ids several times faster.
+    `ignores_spacing` promises that the tokenizer drops white space, and merges neither across it nor a
+    word with the punctuation after it. Each distinct word is then encoded only once per task, which
+    gives the same ids several times faster.
     """
 
     path: str
@@ -86,6 +89,11 @@ class _TextEncoder:
     """Encodes each text on its own."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
+        # Spark already runs a task per core, so more threads would only spin.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        # The model's own cache is never freed, and would pile up in a worker from task to task.
+        if hasattr(tokenizer.model, "_resize_cache"):
+            tokenizer.model._resize_cache(0)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer = tokenizer
@@ -112,16 +120,46 @@ class _WordEncoder(_TextEncoder):
         super().__init__(tokenizer)
         self._known = pa.array([], pa.large_string())
         self._known_ids = self._id_lists(self._known)
+        suffix, ids = getattr(tokenizer.model, "end_of_word_suffix", None), tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(ids.values()) + 1, bool)
+        self._ends_word[[number for token, number in ids.items() if suffix and token.endswith(suffix)]] = True
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts.cast(pa.large_string()))
-        places = pc.index_in(words.vocabulary, self._known).fill_null(-1).to_numpy().copy()
-        is_new = places < 0
-        places[is_new] = len(self._known) + np.arange(is_new.sum())
-        new_words = words.vocabulary.filter(is_new)
-        id_lists = pa.concat_arrays([self._known_ids, self._id_lists(new_words)])
+        units = split_words(_with_marks_apart(words.vocabulary))
+        ids = _strung_together(_strung_together(self._remembered_ids(units.vocabulary), units), words)
+        return ids.values.to_numpy(), ids.offsets.to_numpy().astype(np.int64)
+
+    def _remembered_ids(self, words: pa.Array) -> pa.ListArray:
+        places = pc.index_in(words, self._known).fill_null(-1).to_numpy().copy()
+        new = np.flatnonzero(places < 0)
+        is_plain = np.asarray(pc.match_substring_regex(words.take(new), _LETTERS))
+        plain, others = words.take(new[is_plain]), words.take(new[~is_plain])
+        places[np.concatenate((new[is_plain], new[~is_plain]))] = len(self._known) + np.arange(len(new))
+        runs = (plain[start : start + _TEXTS_PER_CALL] for start in range(0, len(plain), _TEXTS_PER_CALL))
+        id_lists = pa.concat_arrays([self._known_ids, *map(self._as_one_text, runs), self._id_lists(others)])
         # The frequent words come early, so a full memory keeps what it has.
         if len(self._known) < _MAX_REMEMBERED_WORDS:
-            self._known, self._known_ids = pa.concat_arrays([self._known, new_words]), id_lists
-        ids = id_lists.take(places[words.codes])
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[words.offsets].astype(np.int64)
+            self._known, self._known_ids = pa.concat_arrays([self._known, plain, others]), id_lists
+        return id_lists.take(places)
+
+    def _as_one_text(self, words: pa.Array) -> pa.ListArray:
+        """As `_id_lists`, at half the cost, if the ids that end a word show where to cut the text again."""
+        text = " ".join(words.to_numpy(zero_copy_only=False))
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        ids = np.array(encoding.ids, np.uint32)
+        cuts = np.append(0, np.flatnonzero(self._ends_word[ids]) + 1).astype(np.int32)
+        return pa.ListArray.from_arrays(cuts, ids) if len(cuts) == len(words) + 1 else self._id_lists(words)
+
+
+def _with_marks_apart(words: pa.Array) -> pa.Array:
+    """`words` with a blank between plain letters and one closing punctuation mark."""
+    stems, lasts = pc.utf8_slice_codeunits(words, 0, -1), pc.utf8_slice_codeunits(words, -1)
+    is_punctuated = pc.and_(pc.is_in(lasts, pa.array(_MARKS, words.type)), pc.match_substring_regex(stems, _LETTERS))
+    return pc.if_else(is_punctuated, pc.binary_join_element_wise(stems, lasts, pa.scalar(" ", words.type)), words)
+
+
+def _strung_together(id_lists: pa.ListArray, words: Words) -> pa.ListArray:
+    """Each text's ids, from the `id_lists` of the vocabulary of its `words`."""
+    in_order = id_lists.take(words.codes)
+    return pa.ListArray.from_arrays(in_order.offsets.take(words.offsets), in_order.values)
