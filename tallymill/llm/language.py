@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.llm.batches import in_small_batches
 from tallymill.llm.ngrams import N_FEATURES, count_ngrams
 from tallymill.workspace import intermediate_scope, materialize
 
@@ -184,7 +185,7 @@ def _inverse_document_frequencies(labelled: DataFrame, n_documents: int) -> np.n
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"feature": seen, "n": counts[seen]})
 
-    by_task = labelled.select("text").mapInArrow(count_documents, "feature long, n long")
+    by_task = in_small_batches(labelled).select("text").mapInArrow(count_documents, "feature long, n long")
     totals = by_task.groupBy("feature").agg(F.sum("n").alias("n")).toArrow()
     frequencies = np.zeros(N_FEATURES)
     frequencies[totals["feature"].to_numpy()] = totals["n"].to_numpy()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 
-from tallymill.llm.batches import bounded_slices, byte_lengths, offsets_of, split_words, starts_of_runs
+from tallymill.llm.batches import bounded_slices, byte_lengths, in_small_batches, offsets_of, split_words, starts_of_runs
 
 PARITY_WORDS = 16
 
@@ -30,7 +30,7 @@ def with_shingles(rows: DataFrame, width: int) -> DataFrame:
             shingles = pa.ListArray.from_arrays(offsets, np.concatenate(sets).view(np.int64))
             yield others.append_column("shingles", shingles).append_column("parity", pa.array(map(_parity, sets)))
 
-    return rows.mapInArrow(replace_text, f"{_columns_besides_text(rows)}, shingles array<long>, parity array<long>")
+    return _map_texts(rows, replace_text, "shingles array<long>, parity array<long>")
 
 
 def with_signatures(rows: DataFrame, width: int, n_half_keys: int, hashes_per_half: int) -> DataFrame:
@@ -56,8 +56,7 @@ def with_signatures(rows: DataFrame, width: int, n_half_keys: int, hashes_per_ha
                 .append_column("half_keys", keys.cast(pa.list_(pa.int64())))
             )
 
-    signature = "n_shingles long, set_digest binary, half_keys array<long>"
-    return rows.mapInArrow(replace_text, f"{_columns_besides_text(rows)}, {signature}")
+    return _map_texts(rows, replace_text, "n_shingles long, set_digest binary, half_keys array<long>")
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -88,8 +87,8 @@ def _sets_by_slice(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tu
             yield batch[rows].drop_columns("text"), shingle_sets(batch["text"][rows], width)
 
 
-def _columns_besides_text(rows: DataFrame) -> str:
-    return rows.drop("text").schema.toDDL()
+def _map_texts(rows: DataFrame, replace_text: Callable, new_columns: str) -> DataFrame:
+    return in_small_batches(rows).mapInArrow(replace_text, f"{rows.drop('text').schema.toDDL()}, {new_columns}")
 
 
 def _parity(shingles: np.ndarray) -> np.ndarray:

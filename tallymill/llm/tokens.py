@@ -13,13 +13,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from tallymill.llm.batches import Words, bounded_slices, byte_lengths, offsets_of, split_words
+from tallymill.llm.batches import Words, bounded_slices, byte_lengths, in_small_batches, offsets_of, split_words
 
 PIECE_COLUMNS = "doc_id long, piece int, start long, length long, ids binary"
 ID_TYPE = np.dtype("<u4")
 
-_SLICE_BYTES = 4 << 20
-_MAX_REMEMBERED_WORDS = 1_000_000
+_SLICE_BYTES = 5 << 20
+_MAX_REMEMBERED_WORDS = 500_000
 _TEXTS_PER_CALL = 500
 _LETTERS = r"^\pL+$"
 _MARKS = tuple(".,;:!?")
@@ -64,7 +64,7 @@ def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> D
                 ended = np.insert(ids, offsets[1:], vocabulary.end_id)
                 yield _pieces(batch["doc_id"][rows], ended, np.diff(offsets) + 1, capacity)
 
-    return docs.selectExpr("bigint(doc_id) AS doc_id", "text").mapInArrow(cut, PIECE_COLUMNS)
+    return in_small_batches(docs).selectExpr("bigint(doc_id) AS doc_id", "text").mapInArrow(cut, PIECE_COLUMNS)
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, lengths: np.ndarray, capacity: int) -> pa.RecordBatch:
