@@ -27,6 +27,7 @@ UNDETERMINED = "und"
 # One in so many sampled rows is kept back for the temperature.
 _CALIBRATION_FOLDS = 8
 _TEMPERATURES = np.geomspace(0.02, 20, 121)
+_EXCERPT_CHARS = 40
 _LETTER = r"\p{L}"
 
 
@@ -162,7 +163,10 @@ def _run_epoch(examples: DataFrame, n_shards: int, epoch: int, idf: np.ndarray,
         cells = np.flatnonzero(gradients)
         yield pa.record_batch({"cell": cells, "gradient": gradients[cells], "square": squares[cells]})
 
-    shards = examples.select("text", "label").repartition(n_shards)
+    # Long texts are soon told apart, and alone would leave the model unsure of short ones.
+    place = F.pmod(F.hash(F.lit(epoch), "text"), F.greatest(F.length("text") - _EXCERPT_CHARS, F.lit(1)))
+    whole_and_excerpt = F.explode(F.array("text", F.substring("text", place + 1, _EXCERPT_CHARS)))
+    shards = examples.select(whole_and_excerpt.alias("text"), "label").repartition(n_shards)
     changes = (
         shards.sortWithinPartitions(F.xxhash64(F.lit(epoch), "text", "label"))
         .mapInArrow(learn_shard, "cell long, gradient float, square float")
