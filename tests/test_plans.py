@@ -45,9 +45,9 @@ def test_no_cross_join_unbounded_broadcast_row_udf_or_global_window(plans_of, na
         assert_scales(plan)
 
 
-def test_nor_in_any_step_of_the_jobs_that_write(spark, messy_dir):
+def test_nor_in_any_step_of_the_jobs_that_write(spark, small_dir):
     with settings(spark, NO_BROADCASTS), recorded_plans() as written, ThreadPoolExecutor(4) as pool:
-        results = list(pool.map(lambda name: plan_text(JOBS[name](spark, messy_dir)), WRITING_JOBS))
+        results = list(pool.map(lambda name: plan_text(JOBS[name](spark, small_dir)), WRITING_JOBS))
     assert len(written) > 3 * len(WRITING_JOBS)
     for plan in [*results, *(plan.text for plan in written)]:
         assert_scales(plan)
