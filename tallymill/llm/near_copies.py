@@ -129,7 +129,7 @@ def _link_nodes(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> D
     """Links from each node (`high`) to the lowest of its component (`low`)."""
     buckets = materialize(_shared_buckets(nodes, similarity), "buckets")
     sets = materialize(_full_sets(texts, nodes.join(buckets, "node", "left_semi"), similarity), "shingle-sets")
-    with_leaders = _ordered(buckets.where("node != leader"), "node", "leader").distinct().hint("rebalance")
+    with_leaders = buckets.where("node != leader").selectExpr("node", "leader AS partner").distinct()
     stars = connected_components(_confirmed(with_leaders, sets, similarity))
 
     unsettled = materialize(_open_buckets(_with_component(buckets.drop("leader"), stars)), "open-buckets")
@@ -178,17 +178,20 @@ def _full_sets(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
     return with_shingles(found.select("node", "text"), similarity.shingle_words)
 
 
-def _ordered(pairs: DataFrame, one: str, other: str) -> DataFrame:
-    return pairs.select(*named(high=f"greatest({one}, {other})", low=f"least({one}, {other})"))
-
-
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Those of the `pairs` of nodes (`high`, `low`) whose full sets are similar enough."""
-    for end in ("high", "low"):
+    """The links (`high`, `low`) between each `node` and `partner` whose full sets are similar enough.
+
+    A partner can be that of very many nodes. It is joined last, when the rows have the size by which Spark finds skew.
+    """
+    for end in ("node", "partner"):
         pairs = pairs.join(sets.selectExpr(f"node AS {end}", f"shingles AS {end}_set"), end)
-    overlap = evaluated_once("bigint(size(array_intersect(high_set, low_set)))")
-    measured = pairs.select("high", "low", *named(total="bigint(size(high_set)) + size(low_set)", overlap=overlap))
-    return measured.where(similarity.is_reached(F.col("overlap"), F.col("total"))).select("high", "low")
+    measures = named(
+        high="greatest(node, partner)",
+        low="least(node, partner)",
+        total="bigint(size(node_set)) + size(partner_set)",
+        overlap=evaluated_once("bigint(size(array_intersect(node_set, partner_set)))"),
+    )
+    return pairs.select(*measures).where(similarity.is_reached(F.col("overlap"), F.col("total"))).select("high", "low")
 
 
 def _with_component(rows: DataFrame, stars: DataFrame) -> DataFrame:
@@ -230,8 +233,9 @@ def _stray_pairs(entries: DataFrame, similarity: Similarity, best_only: bool) ->
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             tiles = zip(_by_tile(batch["members"]), _by_tile(batch["strays"]), batch["second_half"].to_pylist())
-            high, low, held_back = np.concatenate([_pairs_in_tile(*tile, similarity, best_only) for tile in tiles]).T
-            yield pa.record_batch({"high": high, "low": low, "has_more": held_back > 0})
+            found = [_pairs_in_tile(*tile, similarity, best_only) for tile in tiles]
+            stray, member, held_back = np.concatenate(found).T
+            yield pa.record_batch({"node": stray, "partner": member, "has_more": held_back > 0})
 
     # A stray meets the members of lower rank, so no two components meet twice.
     sketch = struct_of(*_SKETCH, rank="if(component = summary.largest, -1, component)")
@@ -242,7 +246,7 @@ def _stray_pairs(entries: DataFrame, similarity: Similarity, best_only: bool) ->
         members.unionByName(strays, allowMissingColumns=True)
         .groupBy("bucket", "second_half", "row", "column")
         .agg(*named(members="collect_list(member)", strays="collect_list(stray)"))
-        .mapInArrow(compare, "high long, low long, has_more boolean")
+        .mapInArrow(compare, "node long, partner long, has_more boolean")
     )
 
 
@@ -261,7 +265,7 @@ def _by_tile(sketch_lists: pa.ListArray) -> Iterator[_Sketches]:
 def _pairs_in_tile(
     members: _Sketches, strays: _Sketches, second_half: int, similarity: Similarity, best_only: bool
 ) -> np.ndarray:
-    """Rows of a higher and a lower node whose sketches allow a link, and of how many such pairs are held back.
+    """Rows of a stray and a member whose sketches allow a link, and of how many such pairs are held back.
 
     Nodes that share several buckets are paired only in the one of their first two equal half keys.
     """
@@ -278,5 +282,4 @@ def _pairs_in_tile(
         best = by_promise[starts_of_runs(stray[by_promise])]
         member, stray = member[best], stray[best]
     held_back = np.full(len(stray), is_first.sum() - len(stray))
-    ends = members["node"][member], strays["node"][stray]
-    return np.column_stack((np.maximum(*ends), np.minimum(*ends), held_back))
+    return np.column_stack((strays["node"][stray], members["node"][member], held_back))

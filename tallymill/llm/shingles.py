@@ -10,7 +10,14 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 
-from tallymill.llm.batches import bounded_slices, byte_lengths, in_small_batches, offsets_of, split_words, starts_of_runs
+from tallymill.llm.batches import (
+    bounded_slices,
+    byte_lengths,
+    in_small_batches,
+    offsets_of,
+    split_words,
+    starts_of_runs,
+)
 
 PARITY_WORDS = 16
 
