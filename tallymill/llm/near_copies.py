@@ -95,7 +95,7 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     members = _members(docs, similarity)
     groups = members.groupBy("component").count().where("count > 1")
     grouped = join_summary(members, groups, ["component"], "inner").select("component", *named(key=_ROW_KEY))
-    grouped = materialize(grouped.distinct(), "grouped-rows")
+    grouped = materialize(grouped.dropDuplicates(["key"]), "grouped-rows")
 
     boxes = boxed(docs, doc_id="doc_id", row_hash=_ROW_HASH).select("row", *named(key=_ROW_KEY))
     suspects, alone = BloomFilter.of_keys(grouped, "key.row_hash").split(boxes, "key.row_hash")
