@@ -53,14 +53,14 @@ def read_bodies(responses: DataFrame, **columns: str) -> DataFrame:
     For valid JSON beyond that parser's limits there is a `json_texts.second_reading` in `reread` instead.
     """
     is_whole = json_values.is_whole("parsed")
-    found = struct_of(**columns, is_json=is_whole, refused=f"if({ANSWERED} AND NOT {is_whole}, body, NULL)")
+    found = struct_of("parsed", refused=f"if({ANSWERED} AND NOT {is_whole}, body, NULL)")
     return (
         responses.select("*", *named(parsed=f"if({ANSWERED}, {json_values.parse_whole('body')}, NULL)"))
-        # Unlike a projection, this step is not merged with the next, so bodies do not queue up for Python.
+        # Rows queue up beside Python. This step is not merged with the next, so they do so in their smallest form.
         .selectExpr("* EXCEPT (parsed)", f"inline(array({found}))")
         .withColumn("reread", json_texts.second_reading(F.col("refused")))
-        .withColumn("is_json", F.expr("is_json OR reread IS NOT NULL"))
-        .drop("refused")
+        .select("*", *named(**columns, is_json=f"{is_whole} OR reread IS NOT NULL"))
+        .drop("parsed", "refused")
     )
 
 
