@@ -61,7 +61,8 @@ def _parser(jobs: Jobs, package: ModuleType) -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
     for name, job in jobs.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("--input", required=True, help="folder that holds the tables as <name>.parquet")
         command.add_argument("--output", required=_takes(job, "output_dir"), help="folder for all that the job writes")
         command.add_argument("--cores", type=int, help="run on this many local threads instead of a cluster")
