@@ -1,5 +1,8 @@
 """The pipeline from documents to sequences, stage by stage."""
 
+import runpy
+import sys
+
 import pytest
 
 import corpus_pipeline
@@ -60,3 +63,10 @@ def test_the_sample_becomes_nearly_full_sequences(spark, small_dir):
     sequences = corpus_pipeline.run(spark, small_dir)
     assert sequences.selectExpr("avg(n_tokens)").first()[0] == pytest.approx(jobs.SEQUENCE_TOKENS, rel=0.02)
     assert sequences.selectExpr("explode(doc_ids)").distinct().count() > 140
+
+
+def test_the_command_line_lists_every_corpus_job(monkeypatch, capsys):
+    monkeypatch.setattr(sys, "argv", ["tallymill.llm", "--help"])
+    with pytest.raises(SystemExit):
+        runpy.run_module("tallymill.llm", run_name="__main__")
+    assert set(jobs.__all__) <= set(capsys.readouterr().out.split())
