@@ -14,6 +14,16 @@ _MARK = uuid.uuid4().hex
 # Everything up to the next number with a fraction or exponent that is not inside a string, and that number.
 _NEXT_FLOAT = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|-?[0-9]++(?![.eE]))*+)(-?[0-9][0-9.eE+-]*+)'
 _NO_LENGTH_LIMITS = f"map('maxStringLen', '{2**31 - 1}', 'maxNumLen', '{2**31 - 1}')"
+_TYPES_BY_SCHEMA_START = {
+    "STRI": "string",
+    "BIGI": "integer",
+    "VOID": "null",
+    "BOOL": "boolean",
+    "DECI": "float",
+    "DOUB": "float",
+    "ARRA": "array",
+    "OBJE": "object",
+}
 
 
 def parse_whole(text: str) -> str:
@@ -52,10 +62,9 @@ def element_texts(text: str, member: str) -> str:
 
 def type_name(value: str) -> str:
     """The JSON type of `value`. An integer is a number written without fraction or exponent."""
-    return f"""CASE left(schema_of_variant({value}), 4)
-        WHEN 'VOID' THEN 'null' WHEN 'BOOL' THEN 'boolean' WHEN 'BIGI' THEN 'integer'
-        WHEN 'DECI' THEN 'float' WHEN 'DOUB' THEN 'float' WHEN 'STRI' THEN 'string'
-        WHEN 'ARRA' THEN 'array' WHEN 'OBJE' THEN 'object' END"""
+    # Inside a lambda, CASE would work out the value's schema anew for every branch.
+    names = ", ".join(f"'{start}', '{name}'" for start, name in _TYPES_BY_SCHEMA_START.items())
+    return f"map({names})[left(schema_of_variant({value}), 4)]"
 
 
 def integer(value: str) -> str:
