@@ -109,3 +109,9 @@ def test_sampled_records_are_written_whole(spark, data, out):
     jobs.sampled_fill_rates(spark, data(api_responses=landed), out)
     written = rows(spark.read.parquet(str(out / "candidate_sample")), "record_json")
     assert [json.loads(text) for (text,) in written] == [new]
+
+
+def test_every_json_type_has_its_name_and_an_absent_value_has_none(spark):
+    values = """CAST(parse_json('[null, true, 1, 1.0, 1e3, "1", [], [1], {}, {"a": 1}]') AS array<variant>)"""
+    (names,) = spark.sql(f"SELECT transform(array_append({values}, NULL), v -> {json_values.type_name('v')})").first()
+    assert names == [*"null boolean integer float float string array array object object".split(), None]
