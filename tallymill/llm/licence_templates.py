@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+RIGHTS_RESERVED = "LicenseRef-AllRightsReserved"
+
 _GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the
     {name} as published by the Free Software Foundation, either version {version} of the License, or (at your option)
     any later version."""
@@ -82,5 +84,5 @@ _WORDINGS = {
 
 TEMPLATES: dict[str, tuple[str, ...]] = {
     **{licence: (*wordings, f"SPDX-License-Identifier: {licence}") for licence, wordings in _WORDINGS.items()},
-    "LicenseRef-AllRightsReserved": ("All rights reserved.", "Copyright (c). All rights reserved."),
+    RIGHTS_RESERVED: ("All rights reserved.", "Copyright (c). All rights reserved."),
 }

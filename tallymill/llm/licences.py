@@ -7,6 +7,7 @@ directories that hold a licence file. No Python runs on the executors.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.expressions import constant_table, named, quoted, struct_of
 from tallymill.llm.columns import let
-from tallymill.llm.licence_templates import TEMPLATES
+from tallymill.llm.licence_templates import RIGHTS_RESERVED, TEMPLATES
 from tallymill.operators.skew import join_summary
 from tallymill.workspace import materialize
 
@@ -24,7 +25,10 @@ UNRECOGNISED = "NOASSERTION"
 _LEGAL_WORDS = quoted("(?i)licen[cs]|copyright|rights reserved|released |permission|redistribut|public domain")
 _LICENCE_FILE = quoted(r"(?i)^((un)?licen[cs]e|copying)([-_][\w.-]+|\.(txt|md|rst|lesser))?$")
 _BLANK_LINE = quoted(r"\n[ \t\r]*\n")
+_SENTENCE_END = quoted(r"(?<=[.!?;])\s+")
 _TOKEN = quoted(r"\p{L}+|[0-9]+(?:\.[0-9]+)?")
+# The legal words as single tokens.
+_ANCHOR = quoted("licens|^(copyright|reserved|released|permission|redistribut|domain)")
 
 _FILE = struct_of("doc_id", "path")
 _NAMES = "filter(split(file.path, '/'), name -> name NOT IN ('', '.'))"
@@ -38,15 +42,17 @@ def scan_licences(
 
     Returns `doc_id`, `path`, `licence` (a key of `templates`), the cosine `similarity`, whether the
     licence is `inherited`, and the path that it is `declared_in`; these are null if none applies. A
-    header is any line or paragraph of the whole text that has a legal word. Of several matches, the
-    one that covers most template text counts, then the last name by code point. A licence file that
-    matches nothing is `NOASSERTION`, and passes that on instead of letting a licence further up apply.
+    header is any line, sentence or paragraph of the whole text that has a legal word, and any window of
+    words around one that is as long as a template. Of several matches, a licence goes before a mere
+    reservation of rights, then the one that covers most template text counts, then the last name by
+    code point. A licence file that matches nothing is `NOASSERTION`, and passes that on instead of
+    letting a licence further up apply.
 
     A null or empty text has no header. A file without a path inherits nothing. Rows with the same
     `doc_id` and path are one file. Other columns are ignored, and an empty table gives no rows.
     """
     listed = files.select(*named(file=_FILE))
-    headers = materialize(_headers(files), "headers")
+    headers = materialize(_headers(files, templates), "headers")
     best = _best_templates(headers.dropDuplicates(["key"]), templates, min_similarity)
     declared = materialize(
         join_summary(headers.drop("text"), best, ["key"])
@@ -71,24 +77,60 @@ def scan_licences(
     )
 
 
-def _headers(files: DataFrame) -> DataFrame:
-    """The passages to compare: lines and paragraphs with a legal word, and each licence file as a whole."""
-    passages = f"filter(concat(split(text, '\\n'), split(text, {_BLANK_LINE})), part -> part RLIKE {_LEGAL_WORDS})"
-    notices = f"if(text RLIKE {_LEGAL_WORDS}, {passages}, array())"
-    whole = f"if({_is_licence_file('path')}, array(coalesce(text, '')), array())"
-    found = files.select(*named(file=_FILE, text=f"explode(array_union({notices}, {whole}))"))
-    return found.select("*", *named(key="xxhash64(text)"))
+def _headers(files: DataFrame, templates: Mapping[str, Sequence[str]]) -> DataFrame:
+    """The passages to compare: lines, sentences, paragraphs and windows with a legal word, and whole licence files.
+
+    A window is meant only for templates of its `width` in words. Any other passage has the width 0.
+    """
+    paragraphs = f"split(text, {_BLANK_LINE})"
+    sentences = f"flatten(transform(parts, part -> split(part, {_SENTENCE_END})))"
+    legal = f"part -> part RLIKE {_LEGAL_WORDS}"
+    parts = f"filter(concat(split(text, '\\n'), {paragraphs}), {legal})"
+    texts = let("parts", parts, f"array_union(parts, filter({sentences}, {legal}))")
+    passages = f"transform({texts}, part -> {struct_of(text='part', width='0')})"
+    notices = f"if(text RLIKE {_LEGAL_WORDS}, concat({passages}, {_windows(files.sparkSession, templates)}), array())"
+    all_text = struct_of(text="coalesce(text, '')", width="0")
+    whole = f"if({_is_licence_file('path')}, array({all_text}), array())"
+    found = files.selectExpr(f"{_FILE} AS file", f"inline(concat({notices}, {whole}))")
+    return found.select("*", *named(key="xxhash64(text, width)"))
+
+
+def _windows(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> str:
+    """SQL for the stretches of `text` that a template would fill if one of its legal words lay on the same word there.
+
+    A template is placed by its first legal word. One of a single line is also placed by its later ones,
+    which finds "available under the MIT License". That takes an "under", or a mere mention would count.
+    """
+    places = f"filter(transform(words, (word, i) -> {struct_of('word', 'i')}), place -> place.word RLIKE {_ANCHOR})"
+    table = _template_table(spark, templates).select("text", *named(words=_words("text")))
+    shapes: dict[str, list[dict[str, int]]] = {}
+    for text, width, anchors in table.selectExpr("text", "size(words)", places).collect():
+        for number, (word, before) in enumerate(anchors[:1] if "\n" in text else anchors):
+            shape = {"before": before, "width": width, "opening": number == 0}
+            if shape not in shapes.setdefault(word, []):
+                shapes[word].append(shape)
+    shape_type = "map<string, array<struct<before int, width int, opening boolean>>>"
+    of_word = f"from_json({quoted(json.dumps(shapes))}, '{shape_type}')[word]"
+
+    start = "(i + 1 - shape.before)"
+    # In "under the terms of the", the word stands up to three places before the window.
+    granted = f"array_contains(slice(words, greatest({start} - 3, 1), shape.before + 3), 'under')"
+    fits = f"{start} >= 1 AND {start} + shape.width - 1 <= size(words) AND (shape.opening OR {granted})"
+    window = struct_of(text=f"array_join(slice(words, {start}, shape.width), ' ')", width="shape.width")
+    at_word = f"coalesce(transform(filter({of_word}, shape -> {fits}), shape -> {window}), array())"
+    return let("words", _words("text"), f"flatten(transform(words, (word, i) -> {at_word}))")
 
 
 def _best_templates(passages: DataFrame, templates: Mapping[str, Sequence[str]], min_similarity: float) -> DataFrame:
     """The `match` of each passage `key` that has one. A passage's terms never leave its partition."""
     index, unseen_idf = _template_index(passages.sparkSession, templates)
-    weighted = _term_frequencies(passages, "key").join(F.broadcast(index), "term", "left")
-    weighted = weighted.select("key", "postings", *named(own_weight=f"tf * coalesce(idf, {unseen_idf})"))
+    weighted = _term_frequencies(passages, "key", "width").join(F.broadcast(index), "term", "left")
+    weighted = weighted.select("key", "width", "postings", *named(own_weight=f"tf * coalesce(idf, {unseen_idf})"))
     # The posting without a template multiplies the passage with itself, which gives its norm.
     postings = f"array_append(coalesce(postings, array()), {struct_of(template='NULL', weight='own_weight')})"
     products = (
-        weighted.selectExpr("key", "own_weight", f"inline({postings})")
+        weighted.selectExpr("key", "width", "own_weight", f"inline({postings})")
+        .where("template IS NULL OR width IN (0, template.n_words)")
         .groupBy("key", "template")
         .agg(*named(product="sum(own_weight * weight)"))
     )
@@ -97,34 +139,46 @@ def _best_templates(passages: DataFrame, templates: Mapping[str, Sequence[str]],
         *named(norm="sqrt(max(product) FILTER (WHERE template IS NULL))", closest=f"max({closest})")
     )
     scored = best.select("key", "closest.template", *named(similarity="round(closest.projection / norm, 6)"))
-    match = struct_of(evidence="similarity * template.norm", licence="template.licence", similarity="similarity")
+    match = struct_of(
+        grants=f"template.licence != {quoted(RIGHTS_RESERVED)}",
+        evidence="similarity * template.norm",
+        licence="template.licence",
+        similarity="similarity",
+    )
     return scored.where(F.col("similarity") >= min_similarity).select("key", *named(match=match))
 
 
 def _template_index(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> tuple[DataFrame, str]:
     """Each template term's `idf` and `postings`, and the idf of any other term. Its size is that of `templates`."""
-    wordings = [(licence, text) for licence, texts in templates.items() for text in texts]
-    rows = [{"number": number, "licence": licence, "text": text} for number, (licence, text) in enumerate(wordings)]
-    table = constant_table(spark, rows, "number int, licence string, text string")
+    table = _template_table(spark, templates).select("*", *named(n_words=f"size({_words('text')})"))
 
     def idf(n_templates: str) -> str:
-        return f"(1 + ln({1 + len(rows)} / (1 + {n_templates})))"
+        return f"(1 + ln({1 + sum(map(len, templates.values()))} / (1 + {n_templates})))"
 
     index = (
-        _term_frequencies(table, "number", "licence")
+        _term_frequencies(table, "number", "licence", "n_words")
         .select("*", *named(idf=idf("count(*) OVER (PARTITION BY term)")))
         .select("*", *named(norm="round(sqrt(sum(pow(tf * idf, 2)) OVER (PARTITION BY number)), 9)"))
-        .select("term", "idf", *named(template=struct_of("licence", "number", "norm"), weight="tf * idf"))
+        .select("term", "idf", *named(template=struct_of("licence", "number", "norm", "n_words"), weight="tf * idf"))
         .groupBy("term", "idf")
         .agg(*named(postings=f"collect_list({struct_of('template', 'weight')})"))
     )
     return index, idf("0")
 
 
+def _template_table(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> DataFrame:
+    wordings = [(licence, text) for licence, texts in templates.items() for text in texts]
+    rows = [{"number": number, "licence": licence, "text": text} for number, (licence, text) in enumerate(wordings)]
+    return constant_table(spark, rows, "number int, licence string, text string")
+
+
+def _words(text: str) -> str:
+    return f"regexp_extract_all(replace(lower({text}), 'licenc', 'licens'), {_TOKEN}, 0)"
+
+
 def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
-    words = f"regexp_extract_all(replace(lower(text), 'licenc', 'licens'), {_TOKEN}, 0)"
     pairs = "transform(slice(words, 2, size(words)), (word, i) -> xxhash64(words[i], word))"
-    terms = let("words", words, f"concat(transform(words, word -> xxhash64(word)), {pairs})")
+    terms = let("words", _words("text"), f"concat(transform(words, word -> xxhash64(word)), {pairs})")
     occurrences = texts.select(*keys, *named(term=f"explode({terms})"))
     return occurrences.groupBy(*keys, "term").agg(*named(tf="1 + ln(count(*))"))
 

@@ -72,6 +72,32 @@ def test_a_file_has_its_own_licence_or_that_of_the_nearest_licence_file(spark, t
     ]
 
 
+def test_a_notice_may_share_its_line(spark):
+    notices = {
+        "Copyright (c) 2020 Jane Doe. Released under the MIT License.": "MIT",
+        "Photo by Jane Doe, 2019. Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "Copyright 2019 Acme Widgets Inc. All rights reserved.": "LicenseRef-AllRightsReserved",
+        "Copyright 2019 Acme Widgets Inc. All rights reserved. Licensed under the MIT License.": "MIT",
+        "Widgets by Jane Doe is available under the terms of the MIT License since last spring": "MIT",
+        f"{prose(1, 200)} licensed under CC BY-NC-SA 4.0 {prose(2, 200)}": "CC-BY-NC-SA-4.0",
+        f"{prose(3, 500)} {' '.join(BSD.split())} {prose(4, 500)}": "BSD-3-Clause",
+    }
+    files = [(None, "LICENSE", APACHE), *((n, f"{n}.txt", text) for n, text in enumerate(notices))]
+    found = scan_licences(frame(spark, FILES, files)).where("doc_id IS NOT NULL")
+    assert rows(found, "doc_id", "licence") == list(enumerate(notices.values()))
+
+
+def test_legal_words_in_prose_are_no_notice(spark):
+    texts = [
+        "The suspect was released under the terms of his bail and got his licence back.",
+        "We compared the GNU General Public License, version 3 with other contracts that lawyers often discuss.",
+        "Photo by Jane Doe. Some rights reserved.",
+        "By Jane Doe. This work is licensed under the Frobnitz License.",
+    ]
+    files = [(n, f"{n}.txt", text) for n, text in enumerate(texts)]
+    assert rows(scan_licences(frame(spark, FILES, files)).where("licence IS NOT NULL")) == []
+
+
 def test_odd_rows(spark):
     odd_rows = [
         (1, "LICENSE", MIT),
