@@ -1,7 +1,10 @@
-"""Wordings of common licences: their one-line notices, standard headers and operative paragraphs."""
+"""Wordings of common licences: their one-line notices, standard headers, operative paragraphs and full texts."""
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
+
 RIGHTS_RESERVED = "LicenseRef-AllRightsReserved"
 
 _GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the
@@ -86,3 +89,46 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
     **{licence: (*wordings, f"SPDX-License-Identifier: {licence}") for licence, wordings in _WORDINGS.items()},
     RIGHTS_RESERVED: ("All rights reserved.", "Copyright (c). All rights reserved."),
 }
+
+_AFFERO_CLAUSE = """13. Remote Network Interaction; Use with the GNU General Public License. Notwithstanding any other
+    provision of this License, if you modify the Program, your modified version must prominently offer all users
+    interacting with it remotely through a computer network (if your version supports such interaction) an opportunity
+    to receive the Corresponding Source of your version by providing access to the Corresponding Source from a network
+    server at no charge, through some standard or customary means of facilitating copying of software."""
+
+_NON_COMMERCIAL_CLAUSE = """NonCommercial means not primarily intended for or directed towards commercial advantage or
+    monetary compensation. For purposes of this Public License, the exchange of the Licensed Material for other material
+    subject to Copyright and Similar Rights by digital file-sharing or similar means is NonCommercial provided there is
+    no payment of monetary compensation in connection with the exchange."""
+
+
+def _affero(gpl: str) -> str:
+    renamed = re.sub("(?i)GNU General", "GNU Affero General", gpl).replace("29 June 2007", "19 November 2007")
+    return renamed.replace("13. Use with the GNU Affero General Public License.", _AFFERO_CLAUSE)
+
+
+def _non_commercial(text: str) -> str:
+    renamed = re.sub(r"Attribution(?=(-\w+)? 4\.0)", "Attribution-NonCommercial", text)
+    narrowed = renamed.replace("in whole or in part; and", "in whole or in part, for NonCommercial purposes only; and")
+    return narrowed.replace("Share means", f"{_NON_COMMERCIAL_CLAUSE} Share means")
+
+
+def _no_derivatives(text: str) -> str:
+    renamed = text.replace("Attribution 4.0", "Attribution-NoDerivatives 4.0")
+    return renamed.replace("produce, reproduce, and Share Adapted", "produce and reproduce, but not Share, Adapted")
+
+
+_PUBLISHED = {
+    file.name.removesuffix(".txt"): " ".join(file.read_text(encoding="utf-8").split())
+    for file in (files(__package__) / "licence_texts").iterdir()
+}
+
+# Five texts are not verbatim: they are their closest relative's, with their own name and defining clause.
+FULL_TEXTS: dict[str, str] = {
+    **_PUBLISHED,
+    "AGPL-3.0": _affero(_PUBLISHED["GPL-3.0"]),
+    "CC-BY-ND-4.0": _no_derivatives(_PUBLISHED["CC-BY-4.0"]),
+    "CC-BY-NC-4.0": _non_commercial(_PUBLISHED["CC-BY-4.0"]),
+    "CC-BY-NC-SA-4.0": _non_commercial(_PUBLISHED["CC-BY-SA-4.0"]),
+    "CC-BY-NC-ND-4.0": _non_commercial(_no_derivatives(_PUBLISHED["CC-BY-4.0"])),
+}

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.expressions import constant_table, named, quoted, struct_of
 from tallymill.llm.columns import let
-from tallymill.llm.licence_templates import RIGHTS_RESERVED, TEMPLATES
+from tallymill.llm.licence_templates import FULL_TEXTS, RIGHTS_RESERVED, TEMPLATES
 from tallymill.operators.skew import join_summary
 from tallymill.workspace import materialize
 
@@ -23,7 +23,7 @@ UNRECOGNISED = "NOASSERTION"
 
 # A header speaks of one of these, and so does every template.
 _LEGAL_WORDS = quoted("(?i)licen[cs]|copyright|rights reserved|released |permission|redistribut|public domain")
-_LICENCE_FILE = quoted(r"(?i)^((un)?licen[cs]e|copying)([-_][\w.-]+|\.(txt|md|rst|lesser))?$")
+_LICENCE_FILE = quoted(r"(?i)^((un)?licen[cs]e|copying)([-_][\w.-]+|\.(txt|md|rst|lesser|apache|bsd|mit))?$")
 _BLANK_LINE = quoted(r"\n[ \t\r]*\n")
 _SENTENCE_END = quoted(r"(?<=[.!?;])\s+")
 _TOKEN = quoted(r"\p{L}+|[0-9]+(?:\.[0-9]+)?")
@@ -36,7 +36,10 @@ _DIRECTORY = f"slice({_NAMES}, 1, greatest(size({_NAMES}) - 1, 0))"
 
 
 def scan_licences(
-    files: DataFrame, templates: Mapping[str, Sequence[str]] = TEMPLATES, min_similarity: float = 0.6
+    files: DataFrame,
+    templates: Mapping[str, Sequence[str]] = TEMPLATES,
+    min_similarity: float = 0.6,
+    full_texts: Mapping[str, str] = FULL_TEXTS,
 ) -> DataFrame:
     """One row per row of `files` (`doc_id`, `path`, `text`), with the licence that applies to it.
 
@@ -45,8 +48,11 @@ def scan_licences(
     header is any line, sentence or paragraph of the whole text that has a legal word, and any window of
     words around one that is as long as a template. Of several matches, a licence goes before a mere
     reservation of rights, then the one that covers most template text counts, then the last name by
-    code point. A licence file that matches nothing is `NOASSERTION`, and passes that on instead of
-    letting a licence further up apply.
+    code point.
+
+    A licence file is also compared as a whole with the `full_texts` of the licences in `templates`,
+    and such a match goes before that of any passage. One that matches nothing is `NOASSERTION`, and
+    passes that on instead of letting a licence further up apply.
 
     A null or empty text has no header. A file without a path inherits nothing. Rows with the same
     `doc_id` and path are one file. Other columns are ignored, and an empty table gives no rows.
@@ -54,6 +60,10 @@ def scan_licences(
     listed = files.select(*named(file=_FILE))
     headers = materialize(_headers(files, templates), "headers")
     best = _best_templates(headers.dropDuplicates(["key"]), templates, min_similarity)
+    if in_full := {licence: [full_texts[licence]] for licence in templates if licence in full_texts}:
+        # Full texts have an index of their own, so that their words do not change the weights of a notice's.
+        licence_files = headers.where("whole").dropDuplicates(["key"])
+        best = best.union(_best_templates(licence_files, in_full, min_similarity, in_full=True))
     declared = materialize(
         join_summary(headers.drop("text"), best, ["key"])
         .groupBy("file")
@@ -87,12 +97,12 @@ def _headers(files: DataFrame, templates: Mapping[str, Sequence[str]]) -> DataFr
     legal = f"part -> part RLIKE {_LEGAL_WORDS}"
     parts = f"filter(concat(split(text, '\\n'), {paragraphs}), {legal})"
     texts = let("parts", parts, f"array_union(parts, filter({sentences}, {legal}))")
-    passages = f"transform({texts}, part -> {struct_of(text='part', width='0')})"
+    passages = f"transform({texts}, part -> {struct_of(text='part', width='0', whole='false')})"
     notices = f"if(text RLIKE {_LEGAL_WORDS}, concat({passages}, {_windows(files.sparkSession, templates)}), array())"
-    all_text = struct_of(text="coalesce(text, '')", width="0")
+    all_text = struct_of(text="coalesce(text, '')", width="0", whole="true")
     whole = f"if({_is_licence_file('path')}, array({all_text}), array())"
     found = files.selectExpr(f"{_FILE} AS file", f"inline(concat({notices}, {whole}))")
-    return found.select("*", *named(key="xxhash64(text, width)"))
+    return found.select("*", *named(key="xxhash64(text, width, whole)"))
 
 
 def _windows(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> str:
@@ -116,12 +126,14 @@ def _windows(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> str
     # In "under the terms of the", the word stands up to three places before the window.
     granted = f"array_contains(slice(words, greatest({start} - 3, 1), shape.before + 3), 'under')"
     fits = f"{start} >= 1 AND {start} + shape.width - 1 <= size(words) AND (shape.opening OR {granted})"
-    window = struct_of(text=f"array_join(slice(words, {start}, shape.width), ' ')", width="shape.width")
+    window = struct_of(text=f"array_join(slice(words, {start}, shape.width), ' ')", width="shape.width", whole="false")
     at_word = f"coalesce(transform(filter({of_word}, shape -> {fits}), shape -> {window}), array())"
     return let("words", _words("text"), f"flatten(transform(words, (word, i) -> {at_word}))")
 
 
-def _best_templates(passages: DataFrame, templates: Mapping[str, Sequence[str]], min_similarity: float) -> DataFrame:
+def _best_templates(
+    passages: DataFrame, templates: Mapping[str, Sequence[str]], min_similarity: float, in_full: bool = False
+) -> DataFrame:
     """The `match` of each passage `key` that has one. A passage's terms never leave its partition."""
     index, unseen_idf = _template_index(passages.sparkSession, templates)
     weighted = _term_frequencies(passages, "key", "width").join(F.broadcast(index), "term", "left")
@@ -140,6 +152,7 @@ def _best_templates(passages: DataFrame, templates: Mapping[str, Sequence[str]],
     )
     scored = best.select("key", "closest.template", *named(similarity="round(closest.projection / norm, 6)"))
     match = struct_of(
+        in_full=str(in_full),
         grants=f"template.licence != {quoted(RIGHTS_RESERVED)}",
         evidence="similarity * template.norm",
         licence="template.licence",
@@ -185,11 +198,13 @@ def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
 
 def _inherited(listed: DataFrame, declared: DataFrame) -> DataFrame:
     """For each `directory`, what the nearest licence file in or `above` it declares."""
+    # The LGPL amends the GPL, so its COPYING.LESSER comes with a longer COPYING, which must not win.
+    precedence = struct_of(lesser="own.declared_in ILIKE '%.lesser'", own="own")
     licensed = (
         declared.where(_is_licence_file("file.path"))
         .select("own", *named(ancestor=_DIRECTORY))
         .groupBy("ancestor")
-        .agg(*named(above="max(own)"))
+        .agg(*named(above=f"max_by(own, {precedence})"))
     )
     ancestors = "transform(sequence(0, size(directory)), depth -> slice(directory, 1, depth))"
     directories = listed.where("file.path IS NOT NULL").select(*named(directory=_DIRECTORY)).distinct()

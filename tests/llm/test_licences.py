@@ -4,11 +4,12 @@ import math
 import re
 from collections import Counter
 from itertools import pairwise
+from pathlib import Path
 
 import pytest
 
 from tallymill.llm import jobs
-from tallymill.llm.licence_templates import TEMPLATES
+from tallymill.llm.licence_templates import FULL_TEXTS, RIGHTS_RESERVED, TEMPLATES
 from tallymill.llm.licences import scan_licences
 from tests.llm.corpus import cluttered, frame, prose
 from tests.support import rows
@@ -98,6 +99,27 @@ def test_legal_words_in_prose_are_no_notice(spark):
     assert rows(scan_licences(frame(spark, FILES, files)).where("licence IS NOT NULL")) == []
 
 
+def inherited_from(spark, licence_files):
+    """What a file inherits in each directory of `licence_files`, which are texts by path."""
+    files = [(None, path, text) for path, text in licence_files.items()]
+    files += [(1, f"{directory}/x.c", "int x;") for directory in {Path(path).parent for path in licence_files}]
+    found = rows(scan_licences(frame(spark, FILES, files)).where("inherited"), "path", "licence")
+    return {Path(path).parent.name: licence for path, licence in found}
+
+
+def test_licence_files_as_projects_ship_them(spark):
+    shipped = {file.stem: file.read_text("utf-8") for file in (Path(__file__).parent / "licence_files").iterdir()}
+    tree = {f"{name}/LICENSE": text for name, text in shipped.items()} | {"dual/LICENSE.APACHE": shipped["Apache-2.0"]}
+    assert inherited_from(spark, tree) == {name: name for name in shipped} | {"dual": "Apache-2.0"}
+
+
+def test_every_full_text_is_told_from_its_relatives(spark):
+    assert FULL_TEXTS.keys() == TEMPLATES.keys() - {RIGHTS_RESERVED}
+    tree = {f"{name}/COPYING": f"Copyright 2021 Some Body\n\n{text}" for name, text in FULL_TEXTS.items()}
+    tree |= {"both/COPYING": FULL_TEXTS["GPL-3.0"], "both/COPYING.LESSER": FULL_TEXTS["LGPL-3.0"]}
+    assert inherited_from(spark, tree) == {name: name for name in FULL_TEXTS} | {"both": "LGPL-3.0"}
+
+
 def test_odd_rows(spark):
     odd_rows = [
         (1, "LICENSE", MIT),
