@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import string
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -38,7 +38,9 @@ RULES = (
     Rule("access", "AKIA[A-Z0-9]{16,}"),
     Rule("hex", "[0-9a-f]{24,}"),
 )
-RANDOM = Rule("random", "[A-Za-z0-9+/_-]{16,}={0,2}")
+# The characters of a token, and of its parts between separators.
+RANDOM = Rule("random", "[A-Za-z0-9+/_-]")
+_RANDOM_PART = replace(RANDOM, pattern="[A-Za-z0-9+]")
 
 # Symbol 0 is the start of a token, or any character outside these classes.
 _CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_-")
@@ -134,16 +136,23 @@ def labelled_samples(docs: DataFrame, sample_documents: int = 300, generated: in
     )
 
 
-def find_secrets(docs: DataFrame, model: RandomnessModel, min_log_ratio: float = 8.0) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, model: RandomnessModel, min_log_ratio: float = 8.0, min_length: int = 12
+) -> DataFrame:
     """One row per row of `docs`: `doc_id` and `spans`, the `kind`, `start` and `end` of each secret in its whole text.
 
     Positions count code points from 0, with the end excluded. Spans are ordered by start, then by
     kind: those of the `RULES`, then `random` for each token that reaches `min_log_ratio` and that no
-    rule found in just that place. A null or empty text has no spans. Repeated rows are answered
-    again, other columns are ignored, and an empty table gives no rows.
+    rule found in just that place. Of a token that falls short, such as a URL path, each part between
+    `/`, `_` and `-` is scored on its own. Tokens and parts are scored from `min_length` characters on.
+
+    A null or empty text has no spans. Repeated rows are answered again, other columns are ignored,
+    and an empty table gives no rows.
     """
+    if min_length < 1:
+        raise ValueError("min_length must be at least 1")
     by_rule = (_spans(rank, rule, f"length(found.secret) >= {rule.min_length}") for rank, rule in enumerate(RULES))
-    by_model = _spans(len(RULES), RANDOM, f"{model.score('found.secret')} >= {float(min_log_ratio)!r}D")
+    by_model = _random_spans(f"{model.score('found.secret')} >= {float(min_log_ratio)!r}D", min_length)
     kinds = text_array(rule.kind for rule in (*RULES, RANDOM))
     ordered = let("base", f"concat({', '.join(by_rule)})", f"sort_array(concat(base, {_besides(by_model, 'base')}))")
     spans = f"transform({ordered}, span -> {struct_of(kind=f'{kinds}[span.rank]', start='span.start', end='span.end')})"
@@ -151,18 +160,38 @@ def find_secrets(docs: DataFrame, model: RandomnessModel, min_log_ratio: float =
 
 
 def _spans(rank: int, rule: Rule, condition: str) -> str:
-    """The spans of a rule in `text` for which `condition` on `found.secret` holds.
+    """The spans of a rule in `text` for which `condition` on `found.secret` holds."""
+    return f"transform(filter({_matches(rule, 'text')}, found -> {condition}), found -> {_span(rank)})"
+
+
+def _random_spans(condition: str, min_length: int) -> str:
+    """The spans of the tokens in `text` that meet the `condition`, and of the parts of other tokens that do."""
+    token, part = (replace(run, pattern=f"{run.pattern}{{{min_length},}}={{0,2}}") for run in (RANDOM, _RANDOM_PART))
+    parts = f"filter({_matches(part, 'token.secret')}, found -> {condition})"
+    part_span = _span(len(RULES), offset="token.stop - length(token.secret)")
+    in_parts = let("token", "found", f"transform({parts}, found -> {part_span})")
+    spans = f"""CASE WHEN {condition} THEN array({_span(len(RULES))})
+        WHEN found.secret RLIKE '[/_-]' THEN {in_parts} ELSE array() END"""
+    return f"flatten(transform({_matches(token, 'text')}, found -> {spans}))"
+
+
+def _span(rank: int, offset: str = "0") -> str:
+    stop = f"{offset} + found.stop"
+    return struct_of(start=f"{stop} - length(found.secret)", rank=str(rank), end=stop)
+
+
+def _matches(rule: Rule, text: str) -> str:
+    """Each `secret` of a rule in `text`, and the position of its `stop`.
 
     SQL does not tell where matches are, so the lengths of the matches and of the gaps before them are summed up.
     """
     pattern = quoted(rule.pattern)
-    gaps = f"slice(split(text, {pattern}), 1, size(secrets))"
-    strides = f"zip_with({gaps}, regexp_extract_all(text, {pattern}, 0), (gap, whole) -> length(gap) + length(whole))"
+    gaps = f"slice(split({text}, {pattern}), 1, size(secrets))"
+    wholes = f"regexp_extract_all({text}, {pattern}, 0)"
+    strides = f"zip_with({gaps}, {wholes}, (gap, whole) -> length(gap) + length(whole))"
     located = f"zip_with(secrets, {_running_sums(strides)}, (secret, stop) -> {struct_of('secret', 'stop')})"
-    secrets = f"regexp_extract_all(text, {pattern}, {rule.group})"
-    matches = let("secrets", secrets, f"if(size(secrets) > 0, {located}, array())")
-    span = struct_of(start="found.stop - length(found.secret)", rank=str(rank), end="found.stop")
-    return f"transform(filter({matches}, found -> {condition}), found -> {span})"
+    secrets = f"regexp_extract_all({text}, {pattern}, {rule.group})"
+    return let("secrets", secrets, f"if(size(secrets) > 0, {located}, array())")
 
 
 def _besides(spans: str, others: str) -> str:

@@ -32,8 +32,8 @@ def pattern_spans(text):
 def scan(spark, small_dir):
     model = secret_scan.fit(secret_scan.labelled_samples(jobs.read_table(spark, small_dir, "documents")))
 
-    def spans_of(docs):
-        found = secret_scan.find_secrets(docs, model).toArrow().sort_by("doc_id").to_pylist()
+    def spans_of(docs, **options):
+        found = secret_scan.find_secrets(docs, model, **options).toArrow().sort_by("doc_id").to_pylist()
         return [[tuple(span.values()) for span in row["spans"]] for row in found]
 
     return spans_of
@@ -75,6 +75,26 @@ def test_unseen_keys_are_found_and_unseen_identifiers_are_not(spark, scan):
     assert [token for token, spans in zip(identifiers, found[len(keys) :]) if spans] == []
 
 
+def made_up_keys(length):
+    chance = random.Random(length)
+    return ["".join(chance.choices(string.ascii_letters + string.digits, k=length)) for _ in range(300)]
+
+
+def test_the_words_of_a_path_do_not_hide_a_key(spark, scan):
+    keys, before = made_up_keys(24), "é https://example.com/account/password/reset/"
+    alone = scan(documents(spark, enumerate(keys)))
+    in_path = scan(documents(spark, enumerate(f"{before}{key}/confirm-request now" for key in keys)))
+    covered = [any(start <= len(before) <= end - 24 for _, start, end in spans) for spans in in_path]
+    assert [key for key, spans, found in zip(keys, alone, covered) if spans and not found] == []
+    assert [("random", len(before), len(before) + 24)] in in_path
+
+
+def test_short_keys_are_scored_from_the_given_length_on(spark, scan):
+    docs = documents(spark, enumerate(made_up_keys(12)))
+    assert scan(docs).count([("random", 0, 12)]) >= 0.75 * 300
+    assert not any(scan(docs, min_length=13))
+
+
 def test_the_labels_decide_what_counts_as_a_secret(spark):
     samples = [("abab" * 9, True), ("cdcd" * 9, False), (None, True), ("", False), ("cdcd" * 99, None)]
     model = secret_scan.fit(frame(spark, "sample string, is_secret boolean", samples))
