@@ -63,8 +63,8 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove every line that is within one edit of an earlier line of the corpus."""
-    return remove_repeated_lines(read_table(spark, data_dir, "documents"), max_edits=1)
+    """Remove every line that is within two edits of an earlier line of the corpus."""
+    return remove_repeated_lines(read_table(spark, data_dir, "documents"), max_edits=2)
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:

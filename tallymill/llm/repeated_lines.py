@@ -8,11 +8,14 @@ That is one key per character of the corpus even for one edit, and nearly all wo
 are ruled out in bulk, and without loss: a single edit leaves everything around it alone, so a stretch
 of a line can yield a match only if another line has the same *context*, the text before and after the
 stretch. This is tested for the halves of each line, then for blocks within the halves that remain.
+For k edits, a line is cut into k + 1 parts, of which any line that near must hold one unchanged.
 No Python runs on the executors.
 """
 
 from __future__ import annotations
 
+from math import factorial
+
 from pyspark.sql import DataFrame
 
 from tallymill.functions.expressions import named, quoted, struct_of
@@ -31,8 +34,8 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
 
     Lines end at line feeds and are numbered from 0. A line goes if an earlier one, by `doc_id` (null
     last) and line number, is within `max_edits` insertions, deletions or substitutions of a code point,
-    whether or not that one stays. Lines of any length take part. More than one edit suits only short
-    lines, since each then emits about its length to the power of `max_edits` keys.
+    whether or not that one stays. Lines of any length take part. With more than one edit, a line
+    costs as much as the lines that share a part with it, up to its length to the power of `max_edits`.
 
     Blank lines always stay. A null text stays null and has no lines. Rows with the same `doc_id` and
     text are one document and get the same answer; different texts under one `doc_id` are ordered by
@@ -56,14 +59,16 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
 def _removals(docs: DataFrame, max_edits: int) -> DataFrame:
     """The `removed_lines` of each `document` that has any."""
     lines = _lines(docs)
-    contexts = ", ".join(half["context"] for half in _halves()) if max_edits == 1 else "0L"
+    pieces = _halves() if max_edits == 1 else _parts(max_edits)
+    contexts = ", ".join(piece["context"] for piece in pieces) if max_edits else "0L"
     prints = materialize(lines.select("place", *named(digest=_DIGEST, contexts=f"array({contexts})")), "line-prints")
 
     repeated = prints.groupBy("digest").agg(*named(first="min(place)", n="count(*)")).where("n > 1")
     removed = join_summary(prints, repeated, ["digest"], "inner").where("place > first").select("place")
-    if max_edits:
-        stretches = _stretches_in_shared_contexts(lines, prints) if max_edits == 1 else _whole_lines(lines)
-        removed = removed.union(_near_an_earlier_one(stretches, max_edits))
+    if max_edits == 1:
+        removed = removed.union(_near_an_earlier_one(_stretches_in_shared_contexts(lines, prints), max_edits))
+    elif max_edits:
+        removed = removed.union(_near_by_shared_parts(lines, prints, max_edits))
     return removed.groupBy("place.document").agg(*named(removed_lines="sort_array(collect_set(place.line_no))"))
 
 
@@ -99,16 +104,20 @@ def _halves() -> list[dict[str, str]]:
     return halves
 
 
-def _stretches_in_shared_contexts(lines: DataFrame, prints: DataFrame) -> DataFrame:
-    """The blocks of distinct lines, each at its earliest `place`, in which alone another line may differ."""
-    shared_halves = (
+def _shared_contexts(prints: DataFrame) -> BloomFilter:
+    shared = (
         prints.select(*named(line="xxhash64(digest)", context="explode(contexts)"))
         .groupBy("context")
         .agg(*named(shared="min(line) != max(line)"))
         .where("shared")
     )
+    return BloomFilter.of_keys(shared, "context")
+
+
+def _stretches_in_shared_contexts(lines: DataFrame, prints: DataFrame) -> DataFrame:
+    """The blocks of distinct lines, each at its earliest `place`, in which alone another line may differ."""
     all_halves = lines.selectExpr("place", f"inline(array({', '.join(struct_of(**half) for half in _halves())}))")
-    suspects = BloomFilter.of_keys(shared_halves, "context").narrow(all_halves, "context")
+    suspects = _shared_contexts(prints).narrow(all_halves, "context")
     halves = materialize(suspects.groupBy("context", "core", "extra").agg(*named(place="min(place)")), "line-halves")
 
     # Blocks as wide as they are many keep both the contexts and the variants of a long line affordable.
@@ -119,6 +128,43 @@ def _stretches_in_shared_contexts(lines: DataFrame, prints: DataFrame) -> DataFr
     return materialize(join_summary(blocks, shared_blocks, ["context"], "inner"), "line-blocks")
 
 
+def _parts(max_edits: int) -> list[dict[str, str]]:
+    """SQL for a hash of each of a line's `own` parts, and of wherever it may hold a part of a line that is no longer.
+
+    Some unchanged part has at most one edit for each part before it, and likewise after it, which
+    bounds how far it can have moved (Li et al., "Pass-Join", 2011).
+    """
+    parts = []
+    for extra in range(max_edits + 1):
+        shorter = f"greatest(n_chars - {extra}, 0L)"
+        for number in range(max_edits + 1):
+            start, stop = (f"int({shorter} * {cut} div {max_edits + 1})" for cut in (number, number + 1))
+            later = max_edits - number
+            for shift in range(max(-number, extra - later), min(number, extra + later) + 1):
+                text = f"substr(line, {start} + {shift + 1}, {stop} - {start})"
+                parts.append({"context": f"xxhash64({shorter}, {number}, {text})", "own": str(extra == shift == 0)})
+    return parts
+
+
+def _near_by_shared_parts(lines: DataFrame, prints: DataFrame, max_edits: int) -> DataFrame:
+    """The `place` of each distinct line that has an earlier one within `max_edits`.
+
+    Lines that share a part are compared in pairs, unless they are so many that their variants are fewer.
+    """
+    cuts = ", ".join(struct_of(**part) for part in _parts(max_edits))
+    suspects = _shared_contexts(prints).narrow(lines.selectExpr("place", "line", f"inline(array({cuts}))"), "context")
+    parts = materialize(suspects.groupBy("context", "line").agg(*named(place="min(place)", own="any(own)")), "parts")
+    crowded = f"count_if(own) > pow(min(length(line)), {max_edits}) / {factorial(max_edits)}D"
+    groups = parts.groupBy("context").agg(*named(shared="count(*) > 1 AND any(own)", crowded=crowded)).where("shared")
+    members = materialize(join_summary(parts, groups, ["context"], "inner"), "shared-parts")
+
+    few = members.where("NOT crowded")
+    owners = few.where("own").select("context", *named(other=struct_of("line", "place")))
+    near = few.join(owners, "context").where(f"line != other.line AND levenshtein(line, other.line, {max_edits}) >= 0")
+    by_variants = _near_an_earlier_one(_whole_lines(members.where("crowded")), max_edits)
+    return near.select(*named(place="greatest(place, other.place)")).union(by_variants)
+
+
 def _whole_lines(lines: DataFrame) -> DataFrame:
     return lines.groupBy(*named(core="line")).agg(*named(place="min(place)")).select("*", *named(context="0L"))
 

@@ -31,7 +31,7 @@ def all_pairs_result(texts, edits):
     return result
 
 
-@pytest.mark.parametrize(("edits", "longest"), [(0, 30), (1, 120), (2, 14)])
+@pytest.mark.parametrize(("edits", "longest"), [(0, 30), (1, 120), (2, 14), (2, 120), (3, 60)])
 def test_randomly_edited_lines_equal_all_pairs(spark, edits, longest):
     chance, letters = random.Random(edits), "aab é😀"
     lines = ["".join(chance.choices(letters, k=chance.randint(1, chance.choice([5, longest])))) for _ in range(250)]
@@ -47,7 +47,14 @@ def test_randomly_edited_lines_equal_all_pairs(spark, edits, longest):
 
 def test_the_sample_equals_all_pairs(spark, small_dir):
     texts = [(row["doc_id"], row["text"]) for row in sample_rows(small_dir, "documents")]
-    assert rows(jobs.texts_without_repeated_lines(spark, small_dir)) == all_pairs_result(texts, 1)
+    assert rows(remove_repeated_lines(jobs.read_table(spark, small_dir, "documents"), 1)) == all_pairs_result(texts, 1)
+    assert rows(jobs.texts_without_repeated_lines(spark, small_dir)) == all_pairs_result(texts, 2)
+
+
+def test_the_job_removes_a_line_with_a_short_word_replaced(spark, tmp_path):
+    texts = [(1, "the cat sat on the mat"), (2, "the cat sat by the mat")]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    assert rows(jobs.texts_without_repeated_lines(spark, tmp_path), "doc_id", "removed_lines") == [(1, []), (2, [0])]
 
 
 def test_odd_rows(spark):
@@ -76,6 +83,13 @@ def test_odd_rows(spark):
     ]
 
 
+def test_long_lines_are_compared_within_several_edits(spark):
+    long = prose(1, 2000)
+    texts = [(1, long), (2, f"#{long[:5000]}{long[5001:]}#"), (3, f"%%{long[:7000]}%%{long[7000:]}")]
+    found = remove_repeated_lines(documents(spark, texts), max_edits=3)
+    assert rows(found, "doc_id", "removed_lines") == [(1, []), (2, [0]), (3, [])]
+
+
 def test_of_thousands_of_lines_that_share_a_variant_the_earliest_stays(spark):
     texts = [(number, f"visitor {chr(0x4E00 + number)} was here") for number in range(20_000)]
     assert rows(remove_repeated_lines(documents(spark, texts)).where("text != ''"), "doc_id") == [(0,)]
