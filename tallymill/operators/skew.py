@@ -25,6 +25,20 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     return rows.join(summary.hint("rebalance"), list(keys), how)
 
 
+def with_totals(rows: DataFrame, keys: Sequence[str], spread_by: str, **totals: str) -> DataFrame:
+    """Add `totals` over all rows with the same non-null `keys`, as a window would, for groups of any size.
+
+    Each total is a `min`, `max` or `sum`. Rows are dealt into one lot per shuffle partition by the SQL
+    `spread_by`. Only one row per lot meets the rest of its group, and the join back is by key and lot.
+    """
+    n_lots = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = rows.select("*", *named(lot=f"pmod(xxhash64({spread_by}), {n_lots})"))
+    group = f"PARTITION BY {', '.join(keys)}"
+    over_lots = {name: f"{total.partition('(')[0]}({name}) OVER ({group})" for name, total in totals.items()}
+    lots = dealt.groupBy(*keys, "lot").agg(*named(**totals)).select(*keys, "lot", *named(**over_lots))
+    return dealt.join(lots, [*keys, "lot"]).drop("lot")
+
+
 def with_first_line(rows: DataFrame, keys: Sequence[str], among: str = "true") -> DataFrame:
     """Add `first_line`: the lowest `line_no` of the row's key if that key repeats, else null.
 
