@@ -34,14 +34,20 @@ def in_small_batches(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def split_words(texts: pa.Array) -> Words:
-    """Split at ASCII white space, so that work can be done once per distinct word. Null has no words."""
+def flat_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all `texts` in a row, split at ASCII white space, and each text's offsets. Null has no words."""
     parts = pc.ascii_split_whitespace(texts.fill_null(""))
     flat = parts.flatten()
     is_word = pc.not_equal(flat, "")
-    encoded = flat.filter(is_word).dictionary_encode()
     words_before = offsets_of(is_word.to_numpy(zero_copy_only=False))
-    return Words(encoded.dictionary, encoded.indices.to_numpy(), words_before[parts.offsets.to_numpy()])
+    return flat.filter(is_word), words_before[parts.offsets.to_numpy()]
+
+
+def split_words(texts: pa.Array) -> Words:
+    """The `flat_words` with a vocabulary, so that work can be done once per distinct word."""
+    words, offsets = flat_words(texts)
+    encoded = words.dictionary_encode()
+    return Words(encoded.dictionary, encoded.indices.to_numpy(), offsets)
 
 
 def byte_lengths(texts: pa.Array) -> np.ndarray:
