@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.functions.expressions import named
 from tallymill.llm import chat, exact_copies, language, licences, mixing, near_copies, packing, search, secret_scan
+from tallymill.llm.divergence import audit_sources
+from tallymill.llm.pigeonring import Ring
+from tallymill.llm.prefix_trie import prefix_trie
 from tallymill.llm.repeated_lines import remove_repeated_lines
+from tallymill.llm.simhash import mark_similar
 from tallymill.llm.tokens import Vocabulary
 from tallymill.sources.tables import Tables
 
@@ -14,13 +18,16 @@ __all__ = [
     "document_languages",
     "exact_copy_groups",
     "near_copy_groups",
+    "fingerprint_groups",
     "texts_without_repeated_lines",
     "secret_spans",
     "file_licences",
     "source_mix",
     "sequence_layout",
     "formatted_conversations",
+    "shared_conversation_prefixes",
     "nearest_embeddings",
+    "source_divergences",
 ]
 
 SCHEMAS = {
@@ -62,6 +69,11 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_copies.mark_near_copies(docs, near_copies.Similarity(shingle_words=4, min_percent=80))
 
 
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are linked by SimHashes of three-word shingles which differ in three bits at most."""
+    return mark_similar(read_table(spark, data_dir, "documents"), shingle_words=3, ring=Ring(max_distance=3))
+
+
 def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every line that is within two edits of an earlier line of the corpus."""
     return remove_repeated_lines(read_table(spark, data_dir, "documents"), max_edits=2)
@@ -106,7 +118,17 @@ def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     return chat.format_conversations(read_table(spark, data_dir, "conversations"))
 
 
+def shared_conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrange the conversations in a trie of their turns, with the words that sharing each subtree saves."""
+    return prefix_trie(read_table(spark, data_dir, "conversations")).nodes
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth vector, find the five others with the highest inner product after quantising."""
     vectors = search.quantise(read_table(spark, data_dir, "embeddings"), scale=256)
     return search.top_k(vectors.where("id % 50 = 0"), vectors, k=5, skip_own_id=True).withColumnRenamed("id", "vec_id")
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank, for each source of a language, the other sources by how far their terms differ, and its 200 pet terms."""
+    return audit_sources(read_table(spark, data_dir, "documents"), min_documents=3, top_terms=200)

@@ -17,7 +17,8 @@ from tallymill.plans.duckdb_sql import duckdb_sql
 CLASHING_NAMES = """
     row key digest precedence bloom_key bloom_word bloom_bits document size copies rate target stratum col node
     row_hash row_no n_shingles kept label score spans place line lines file match licence piece start length ids shard
-    part turns secrets base hash block count component
+    part turns secrets base hash block count component component_id fingerprint depth content words owner estimate lot
+    term n item value rank total panel holes context
 """.split()
 
 
