@@ -9,7 +9,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_EVERYWHERE = {
+# Spark's default suits short rows. A batch of texts is held several times over on both sides of a Python task.
+SMALL_PYTHON_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
+_EVERYWHERE = SMALL_PYTHON_BATCHES | {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
