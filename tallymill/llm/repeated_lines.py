@@ -1,25 +1,17 @@
-"""Removing lines that repeat an earlier one, exactly or within a few edits, by a deletion-neighbourhood join.
-
-Two strings within k edits become equal when up to k characters are deleted from each (Bocek et al.,
-"Fast similarity search in large dictionaries", 2007). So lines emit these variants as hashed keys,
-equal variants are joined, the edit distance is verified, and the earliest line stays.
-
-That is one key per character of the corpus even for one edit, and nearly all would meet nothing. They
-are ruled out in bulk, and without loss: a single edit leaves everything around it alone, so a stretch
-of a line can yield a match only if another line has the same *context*, the text before and after the
-stretch. This is tested for the halves of each line, then for blocks within the halves that remain.
-For k edits, a line is cut into k + 1 parts, of which any line that near must hold one unchanged.
-No Python runs on the executors.
+"""Removing lines that repeat an earlier one, exactly or within a few edits.
+
+Exact repeats are found by their digests, and near ones by the deletion-neighbourhood join of
+`neighbourhoods`. Only lines that could have a partner are fetched for that join: k edits leave one of
+k + 1 parts of a line unchanged, so a line that shares no part has none. No Python runs on the executors.
 """
 
 from __future__ import annotations
 
-from math import factorial
-
 from pyspark.sql import DataFrame
 
 from tallymill.functions.expressions import named, quoted, struct_of
 from tallymill.llm.columns import WHITE_SPACE, let
+from tallymill.llm.neighbourhoods import near_an_earlier_one
 from tallymill.operators.bloom import BloomFilter
 from tallymill.operators.skew import join_summary
 from tallymill.workspace import materialize, materialize_result
@@ -29,13 +21,13 @@ _LINES = "split(text, '\\n')"
 _DIGEST = "unhex(left(sha1(line), 32))"
 
 
-def remove_repeated_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, max_edits: int = 2) -> DataFrame:
     """One row per row of `docs`: `doc_id`, the `text` without its repeated lines, `n_lines` and `removed_lines`.
 
     Lines end at line feeds and are numbered from 0. A line goes if an earlier one, by `doc_id` (null
     last) and line number, is within `max_edits` insertions, deletions or substitutions of a code point,
-    whether or not that one stays. Lines of any length take part. With more than one edit, a line
-    costs as much as the lines that share a part with it, up to its length to the power of `max_edits`.
+    whether or not that one stays. Lines of any length take part. The edit distance is verified where
+    two lines differ; the text around that is compared by a 64-bit hash.
 
     Blank lines always stay. A null text stays null and has no lines. Rows with the same `doc_id` and
     text are one document and get the same answer; different texts under one `doc_id` are ordered by
@@ -59,16 +51,14 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
 def _removals(docs: DataFrame, max_edits: int) -> DataFrame:
     """The `removed_lines` of each `document` that has any."""
     lines = _lines(docs)
-    pieces = _halves() if max_edits == 1 else _parts(max_edits)
-    contexts = ", ".join(piece["context"] for piece in pieces) if max_edits else "0L"
-    prints = materialize(lines.select("place", *named(digest=_DIGEST, contexts=f"array({contexts})")), "line-prints")
+    hashes = named(digest=_DIGEST, line_hash="xxhash64(line)", parts=_parts(max_edits))
+    prints = materialize(lines.select("place", *hashes), "line-prints")
 
     repeated = prints.groupBy("digest").agg(*named(first="min(place)", n="count(*)")).where("n > 1")
     removed = join_summary(prints, repeated, ["digest"], "inner").where("place > first").select("place")
-    if max_edits == 1:
-        removed = removed.union(_near_an_earlier_one(_stretches_in_shared_contexts(lines, prints), max_edits))
-    elif max_edits:
-        removed = removed.union(_near_by_shared_parts(lines, prints, max_edits))
+    if max_edits:
+        suspects = materialize(_sharing_a_part(lines, prints), "suspect-lines")
+        removed = removed.union(near_an_earlier_one(suspects, max_edits))
     return removed.groupBy("place.document").agg(*named(removed_lines="sort_array(collect_set(place.line_no))"))
 
 
@@ -79,117 +69,32 @@ def _lines(docs: DataFrame) -> DataFrame:
     return filled.select("line", *named(place=struct_of("document", "line_no"), n_chars="length(line)"))
 
 
-def _stretch(text: str, context: str, start: str, span: str, extra: str) -> dict[str, str]:
-    """SQL for the stretch `core` of `text` after `start` characters, and for a hash of all around it.
+def _parts(max_edits: int) -> str:
+    """SQL for hashes of parts of a `line`, of which any two lines within `max_edits` share one.
 
-    Of two lines one edit apart, one may be longer by a character. Both are cut where the shorter is:
-    its stretch has `span` characters, and the longer line's has an `extra` one.
+    Some unchanged part has at most one edit for each part before it, and likewise after it (Li et al.,
+    "Pass-Join", 2011). So the last part is taken from the end, and part j at j + 1 neighbouring places.
+    The shorter line decides the width, which is rounded so that the longer one nearly always agrees.
     """
-    before, after = f"left({text}, {start})", f"substr({text}, {start} + {span} + {extra} + 1)"
-    return {
-        "context": f"xxhash64({context}, {start}, {before}, {after})",
-        "core": f"substr({text}, {start} + 1, {span} + {extra})",
-        "extra": extra,
-    }
-
-
-def _halves() -> list[dict[str, str]]:
-    """Both halves of a line, once as the shorter or equally long line of a pair and once as the longer."""
-    halves = []
-    for extra in ("0", "1"):
-        shorter = f"(n_chars - {extra})"
-        middle = f"shiftright({shorter}, 1)"
-        halves.append(_stretch("line", shorter, "0", middle, extra))
-        halves.append(_stretch("line", shorter, middle, f"({shorter} - {middle})", extra))
-    return halves
-
-
-def _shared_contexts(prints: DataFrame) -> BloomFilter:
-    shared = (
-        prints.select(*named(line="xxhash64(digest)", context="explode(contexts)"))
-        .groupBy("context")
-        .agg(*named(shared="min(line) != max(line)"))
-        .where("shared")
-    )
-    return BloomFilter.of_keys(shared, "context")
-
 
-def _stretches_in_shared_contexts(lines: DataFrame, prints: DataFrame) -> DataFrame:
-    """The blocks of distinct lines, each at its earliest `place`, in which alone another line may differ."""
-    all_halves = lines.selectExpr("place", f"inline(array({', '.join(struct_of(**half) for half in _halves())}))")
-    suspects = _shared_contexts(prints).narrow(all_halves, "context")
-    halves = materialize(suspects.groupBy("context", "core", "extra").agg(*named(place="min(place)")), "line-halves")
+    def width(n_chars: str) -> str:
+        exact = f"int(greatest({n_chars} - {sum(range(max_edits))}, 0) div {max_edits + 1})"
+        spare_bits = f"greatest(int(log2({exact} + 1)) - 2, 0)"
+        return f"shiftleft(shiftright({exact}, {spare_bits}), {spare_bits})"
 
-    # Blocks as wide as they are many keep both the contexts and the variants of a long line affordable.
-    sized = halves.select("*", *named(span="length(core) - extra")).select("*", *named(width="int(sqrt(span)) + 1"))
-    cut = sized.select("*", *named(start="explode(sequence(0, greatest(span - 1, 0), width))"))
-    blocks = cut.select("place", *named(**_stretch("core", "context", "start", "least(width, span - start)", "extra")))
-    shared_blocks = blocks.groupBy("context").agg(*named(shared="count(*) > 1 AND min(extra) = 0")).where("shared")
-    return materialize(join_summary(blocks, shared_blocks, ["context"], "inner"), "line-blocks")
+    def hashes(wide: str) -> str:
+        starts = [(j, f"{j} * {wide} + {sum(range(j)) + shift}") for j in range(max_edits) for shift in range(j + 1)]
+        parts = [f"xxhash64({j}, substr(line, {start} + 1, {wide}))" for j, start in starts]
+        return f"array({', '.join([*parts, f'xxhash64({max_edits}, substr(line, n_chars - {wide} + 1, {wide}))'])})"
 
+    widths = [width(f"n_chars - {extra}") for extra in range(max_edits + 1)]
+    narrower = (f"if({own} = {before}, array(), {hashes(own)})" for before, own in zip(widths, widths[1:]))
+    return f"concat({', '.join([hashes(widths[0]), *narrower])})"
 
-def _parts(max_edits: int) -> list[dict[str, str]]:
-    """SQL for a hash of each of a line's `own` parts, and of wherever it may hold a part of a line that is no longer.
-
-    Some unchanged part has at most one edit for each part before it, and likewise after it, which
-    bounds how far it can have moved (Li et al., "Pass-Join", 2011).
-    """
-    parts = []
-    for extra in range(max_edits + 1):
-        shorter = f"greatest(n_chars - {extra}, 0L)"
-        for number in range(max_edits + 1):
-            start, stop = (f"int({shorter} * {cut} div {max_edits + 1})" for cut in (number, number + 1))
-            later = max_edits - number
-            for shift in range(max(-number, extra - later), min(number, extra + later) + 1):
-                text = f"substr(line, {start} + {shift + 1}, {stop} - {start})"
-                parts.append({"context": f"xxhash64({shorter}, {number}, {text})", "own": str(extra == shift == 0)})
-    return parts
-
-
-def _near_by_shared_parts(lines: DataFrame, prints: DataFrame, max_edits: int) -> DataFrame:
-    """The `place` of each distinct line that has an earlier one within `max_edits`.
-
-    Lines that share a part are compared in pairs, unless they are so many that their variants are fewer.
-    """
-    cuts = ", ".join(struct_of(**part) for part in _parts(max_edits))
-    suspects = _shared_contexts(prints).narrow(lines.selectExpr("place", "line", f"inline(array({cuts}))"), "context")
-    parts = materialize(suspects.groupBy("context", "line").agg(*named(place="min(place)", own="any(own)")), "parts")
-    crowded = f"count_if(own) > pow(min(length(line)), {max_edits}) / {factorial(max_edits)}D"
-    groups = parts.groupBy("context").agg(*named(shared="count(*) > 1 AND any(own)", crowded=crowded)).where("shared")
-    members = materialize(join_summary(parts, groups, ["context"], "inner"), "shared-parts")
 
-    few = members.where("NOT crowded")
-    owners = few.where("own").select("context", *named(other=struct_of("line", "place")))
-    near = few.join(owners, "context").where(f"line != other.line AND levenshtein(line, other.line, {max_edits}) >= 0")
-    by_variants = _near_an_earlier_one(_whole_lines(members.where("crowded")), max_edits)
-    return near.select(*named(place="greatest(place, other.place)")).union(by_variants)
-
-
-def _whole_lines(lines: DataFrame) -> DataFrame:
-    return lines.groupBy(*named(core="line")).agg(*named(place="min(place)")).select("*", *named(context="0L"))
-
-
-def _near_an_earlier_one(stretches: DataFrame, max_edits: int) -> DataFrame:
-    """The `place` of each stretch that has an earlier one within `max_edits` in the same context.
-
-    Stretches that reach a variant by deleting the same positions align with any other in the same
-    way. So only the earliest of them is compared, and a variant that many share gives no square of pairs.
-    """
-    variants = stretches.select("context", "core", "place", *named(variant="core", last="0", deleted="0L"))
-    for _ in range(max_edits):
-        # Position 0 deletes nothing. Positions never decrease, so each set of them comes once.
-        positions = "if(last <= length(variant), sequence(last, length(variant)), array())"
-        variants = variants.select("*", *named(position=f"explode({positions})")).select(
-            "context",
-            "core",
-            "place",
-            *named(
-                variant="if(position = 0, variant, overlay(variant PLACING '' FROM position FOR 1))",
-                last="position",
-                deleted="xxhash64(deleted, position)",
-            ),
-        )
-    keyed = variants.select("place", "core", "deleted", *named(key="xxhash64(context, variant)"))
-    earliest = keyed.groupBy("key", "deleted").agg(*named(first=f"min({struct_of('place', 'core')})")).drop("deleted")
-    verified = f"first.place < place AND levenshtein(first.core, core, {max_edits}) >= 0"
-    return join_summary(keyed, earliest, ["key"], "inner").where(verified).select("place")
+def _sharing_a_part(lines: DataFrame, prints: DataFrame) -> DataFrame:
+    """Each distinct `line`, at its earliest `place`, that shares a part with a different one, and a few more."""
+    parts = prints.select("line_hash", *named(part="explode(parts)"))
+    shared = parts.groupBy("part").agg(*named(shared="min(line_hash) != max(line_hash)")).where("shared")
+    suspects = BloomFilter.of_keys(BloomFilter.of_keys(shared, "part").narrow(parts, "part"), "line_hash")
+    return suspects.narrow(lines, "xxhash64(line)").groupBy("line").agg(*named(place="min(place)"))

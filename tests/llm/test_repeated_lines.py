@@ -4,8 +4,9 @@ import random
 
 import pytest
 
-from tallymill.llm import jobs
+from tallymill.llm import jobs, neighbourhoods
 from tallymill.llm.repeated_lines import remove_repeated_lines
+from tallymill.workspace import materialize
 from tests.llm.corpus import cluttered, documents, prose, sample_rows
 from tests.support import rows
 
@@ -69,6 +70,7 @@ def test_odd_rows(spark):
         (5, long),
         (6, f"{long[:200_000]}#{long[200_000:]}"),
         (7, f"#{long}#"),
+        (8, f"%{long[:1000]}%{long[1000:]}%"),
     ]
     assert rows(remove_repeated_lines(cluttered(documents(spark, odd_rows)))) == [
         (None, "own line", 2, [0]),
@@ -79,7 +81,8 @@ def test_odd_rows(spark):
         (4, "said twice", 2, [1]),
         (5, long, 1, []),
         (6, "", 1, [0]),
-        (7, f"#{long}#", 1, []),
+        (7, "", 1, [0]),
+        (*odd_rows[-1], 1, []),
     ]
 
 
@@ -91,9 +94,26 @@ def test_long_lines_are_compared_within_several_edits(spark):
 
 
 def test_of_thousands_of_lines_that_share_a_variant_the_earliest_stays(spark):
-    texts = [(number, f"visitor {chr(0x4E00 + number)} was here") for number in range(20_000)]
+    texts = [(number, f"visitor {chr(0x4E00 + number)} was here, {chr(0x9FFF - number)}") for number in range(20_000)]
     assert rows(remove_repeated_lines(documents(spark, texts)).where("text != ''"), "doc_id") == [(0,)]
 
 
+def test_lines_with_a_shared_start_cost_a_bounded_number_of_rows_each(spark, monkeypatch):
+    n_stencils = []
+
+    def counted(stencils, purpose):
+        written = materialize(stencils, purpose)
+        n_stencils.append(written.count())
+        return written
+
+    monkeypatch.setattr(neighbourhoods, "materialize", counted)
+    start = prose(0, 30)[:110]
+    texts = [(number, f"{start}{prose(number + 1, 60)[:190]}") for number in range(20_000)]
+    line = texts[7][1]
+    texts.append((20_000, f"{line[:150]}#{line[150:280]}{line[281:]}"))
+    assert rows(remove_repeated_lines(documents(spark, texts)).where("text = ''"), "doc_id") == [(20_000,)]
+    assert sum(n_stencils) < 3 * len(texts)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_lines(documents(spark, [])).isEmpty()
