@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from tallymill.llm.batches import Words, bounded_slices, byte_lengths, in_small_batches, offsets_of, split_words
+from tallymill.llm.batches import Words, bounded_slices, byte_lengths, offsets_of, split_words
 
 PIECE_COLUMNS = "doc_id long, piece int, start long, length long, ids binary"
 ID_TYPE = np.dtype("<u4")
@@ -29,9 +29,8 @@ _MARKS = tuple(".,;:!?")
 class Vocabulary:
     """A tokenizer file of the `tokenizers` library, and the id that ends each document.
 
-    `ignores_spacing` promises that the tokenizer drops white space, and merges neither across it nor a
-    word with the punctuation after it. Each distinct word is then encoded only once per task, which
-    gives the same ids several times faster.
+    `ignores_spacing` promises that the tokenizer drops white space and does not merge across it. Each
+    distinct word is then encoded only once per task, which gives the same ids several times faster.
     """
 
     path: str
@@ -64,7 +63,7 @@ def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> D
                 ended = np.insert(ids, offsets[1:], vocabulary.end_id)
                 yield _pieces(batch["doc_id"][rows], ended, np.diff(offsets) + 1, capacity)
 
-    return in_small_batches(docs).selectExpr("bigint(doc_id) AS doc_id", "text").mapInArrow(cut, PIECE_COLUMNS)
+    return docs.selectExpr("bigint(doc_id) AS doc_id", "text").mapInArrow(cut, PIECE_COLUMNS)
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, lengths: np.ndarray, capacity: int) -> pa.RecordBatch:
@@ -120,16 +119,34 @@ class _WordEncoder(_TextEncoder):
         super().__init__(tokenizer)
         self._known = pa.array([], pa.large_string())
         self._known_ids = self._id_lists(self._known)
+        self._parts_from_marks: dict[str, bool] = {}
         suffix, ids = getattr(tokenizer.model, "end_of_word_suffix", None), tokenizer.get_vocab()
         self._ends_word = np.zeros(max(ids.values()) + 1, bool)
         self._ends_word[[number for token, number in ids.items() if suffix and token.endswith(suffix)]] = True
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts.cast(pa.large_string()))
-        units = split_words(_with_marks_apart(words.vocabulary))
+        units = split_words(self._with_marks_apart(words.vocabulary))
         ids = _strung_together(_strung_together(self._remembered_ids(units.vocabulary), units), words)
         return ids.values.to_numpy(), ids.offsets.to_numpy().astype(np.int64)
 
+    def _with_marks_apart(self, words: pa.Array) -> pa.Array:
+        """`words` with a blank between letters and one closing punctuation mark, where that changes no id.
+
+        The tokenizer is asked about each last letter. It normalises some, such as İ, to end in a
+        combining character, which it then joins to the mark.
+        """
+        stems, marks = pc.utf8_slice_codeunits(words, 0, -1), pc.utf8_slice_codeunits(words, -1)
+        punctuated = pc.and_(pc.is_in(marks, pa.array(_MARKS, words.type)), pc.match_substring_regex(stems, _LETTERS))
+        last_letters = pc.utf8_slice_codeunits(stems, -1)
+        for letter in set(last_letters.filter(punctuated).unique().to_pylist()) - self._parts_from_marks.keys():
+            both_ways = pa.array([" ".join(letter + gap + mark for mark in _MARKS) for gap in ("", " ")])
+            together, apart = self._id_lists(both_ways).to_pylist()
+            self._parts_from_marks[letter] = together == apart
+        parting = pa.array([letter for letter, parts in self._parts_from_marks.items() if parts], words.type)
+        spaced = pc.binary_join_element_wise(stems, marks, pa.scalar(" ", words.type))
+        return pc.if_else(pc.and_(punctuated, pc.is_in(last_letters, parting)), spaced, words)
+
     def _remembered_ids(self, words: pa.Array) -> pa.ListArray:
         places = pc.index_in(words, self._known).fill_null(-1).to_numpy().copy()
         new = np.flatnonzero(places < 0)
@@ -152,13 +169,6 @@ class _WordEncoder(_TextEncoder):
         return pa.ListArray.from_arrays(cuts, ids) if len(cuts) == len(words) + 1 else self._id_lists(words)
 
 
-def _with_marks_apart(words: pa.Array) -> pa.Array:
-    """`words` with a blank between plain letters and one closing punctuation mark."""
-    stems, lasts = pc.utf8_slice_codeunits(words, 0, -1), pc.utf8_slice_codeunits(words, -1)
-    is_punctuated = pc.and_(pc.is_in(lasts, pa.array(_MARKS, words.type)), pc.match_substring_regex(stems, _LETTERS))
-    return pc.if_else(is_punctuated, pc.binary_join_element_wise(stems, lasts, pa.scalar(" ", words.type)), words)
-
-
 def _strung_together(id_lists: pa.ListArray, words: Words) -> pa.ListArray:
     """Each text's ids, from the `id_lists` of the vocabulary of its `words`."""
     in_order = id_lists.take(words.codes)
