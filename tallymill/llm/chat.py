@@ -1,6 +1,6 @@
 """Formatting conversations for training, by columnar byte assembly.
 
-Spark groups and orders the turns. A task then formats a whole Arrow batch at once: it measures the
+Spark sorts the turns. As they stream by, a task formats a whole Arrow batch at once: it measures the
 five segments of every turn, sums the lengths into offsets, and scatters markers, roles and texts into
 one preallocated buffer that becomes the output column. No string is built per turn.
 """
@@ -18,12 +18,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.expressions import named
 from tallymill.llm.batches import MAX_SLICE_ROWS, bounded_slices, byte_lengths, offsets_of
-
-TURNS_PER_PART = 1024
+from tallymill.operators.bloom import BloomFilter
+from tallymill.operators.ordered_groups import ROW_NUMBER, OrderedGroups, running_sum
+from tallymill.workspace import materialize
 
 _ESCAPE = "\\"
 _SLICE_BYTES = 1 << 20
+_TURN_ORDER = ("unnumbered", "turn", "role", "text")
+_TURN_BYTES = "bigint(octet_length(role)) + octet_length(text)"
 _FORMATTED_COLUMNS = "conv_id long, part long, text string, loss_spans array<struct<start: long, end: long>>"
 _DIGEST_COLUMNS = (
     "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
@@ -68,55 +72,97 @@ class Template:
         return F.arrays_zip(roles.alias("role"), texts.alias("text"))
 
 
+@dataclass(frozen=True)
+class PartSize:
+    """A conversation goes on in a new row whenever so many `turns`, or `bytes` of roles and texts, have passed."""
+
+    turns: int = 1 << 16
+    bytes: int = 16 << 20
+
+    def __post_init__(self) -> None:
+        if min(astuple(self)) < 1:
+            raise ValueError("A part needs room for one turn and one byte.")
+
+
 def format_conversations(
     turns: DataFrame,
     template: Template = Template(),
     learned_roles: Sequence[str] = ("assistant",),
-    turns_per_part: int = TURNS_PER_PART,
+    part_size: PartSize = PartSize(),
 ) -> DataFrame:
     """Format `turns` (`conv_id`, `turn`, `role`, `text`) as `conv_id`, `part`, `text` and `loss_spans`.
 
     The spans, in code points with the end excluded, cover the escaped text of each turn by one of
-    the `learned_roles`. A conversation is one row, unless its turn numbers run past `turns_per_part`:
-    then each such range is a `part` of its own, so that no task has to hold an endless conversation,
-    and the parts in order make up the whole.
+    the `learned_roles`. A conversation is one row, `part` 0, however its turns are numbered. Only one
+    beyond `part_size` has several, which in ascending order make up the whole, so that no task has to
+    hold an endless conversation. A turn is never cut, however long its text is.
 
-    A null role or text is empty. A null `turn` comes last, in part null; equal ones are ordered by
-    role and text, and repeated rows are all written. Rows without a `conv_id` form one conversation.
-    Other columns are ignored, and an empty table gives no rows.
+    A null role or text is empty. A null `turn` comes last; equal ones are ordered by role and text,
+    and repeated rows are all written. Rows without a `conv_id` form one conversation. Other columns
+    are ignored, and an empty table gives no rows.
     """
-    role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
-    turn = F.struct(
-        F.col("turn").isNull().alias("unnumbered"),
-        "turn",
-        role.alias("role"),
-        text.alias("text"),
-    )
-    ordered = turns.groupBy(
-        F.col("conv_id").cast("long").alias("conv_id"), F.expr(f"bigint(turn) div {turns_per_part}").alias("part")
-    ).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    filled = named(unnumbered="turn IS NULL", role="coalesce(role, '')", text="coalesce(text, '')")
+    in_parts = _with_parts(turns.select(*named(conv_id="bigint(conv_id)"), "turn", *filled), part_size)
+    ordered = in_parts.repartition("conv_id", "part").sortWithinPartitions("conv_id", "part", *_TURN_ORDER)
     escaped = ordered.select(
         "conv_id",
         "part",
-        F.transform("turns.role", template.escape).alias("roles"),
-        F.transform("turns.text", template.escape).alias("texts"),
-        F.transform("turns.role", lambda name: name.isin(*learned_roles)).alias("learned"),
+        *(template.escape(F.col(name)).alias(name) for name in ("role", "text")),
+        F.col("role").isin(*learned_roles).alias("learned"),
     )
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            first_turns = offsets_of(batch["texts"].value_lengths().to_numpy())
-            sizes = np.diff(offsets_of(byte_lengths(batch["texts"].flatten()))[first_turns])
-            for rows in bounded_slices(sizes, _SLICE_BYTES):
-                yield _assemble(batch[rows], template)
+        for batch in _with_whole_parts(batches):
+            borders = _part_borders(batch)
+            sizes = np.diff(offsets_of(byte_lengths(batch["text"]))[borders])
+            for parts in bounded_slices(sizes, _SLICE_BYTES):
+                yield _assemble(batch[borders[parts.start] : borders[parts.stop]], template)
 
     return escaped.mapInArrow(assemble, _FORMATTED_COLUMNS)
 
 
-def _assemble(conversations: pa.RecordBatch, template: Template) -> pa.RecordBatch:
-    roles, texts, learned = (conversations[name].flatten() for name in ("roles", "texts", "learned"))
+def _with_parts(turns: DataFrame, size: PartSize) -> DataFrame:
+    """`turns` with their `part`. Only those of conversations that may be too long are counted through, in slices."""
+    too_long = f"count(*) > {size.turns} OR sum({_TURN_BYTES}) >= {size.bytes}"
+    long_ones = turns.groupBy("conv_id").agg(*named(too_long=too_long)).where("too_long")
+    key = "xxhash64(conv_id)"
+    suspects, short = BloomFilter.of_keys(materialize(long_ones, "long-conversations"), key).split(turns, key)
+
+    in_order = OrderedGroups(("conversation",), (*_TURN_ORDER, "row_no"))
+    suspects = suspects.select("*", *named(conversation="struct(conv_id)", row_no="monotonically_increasing_id()"))
+    sliced = in_order.sliced(materialize(suspects, "long-turns"))
+    counted = in_order.annotate(sliced, position=ROW_NUMBER, n_bytes=running_sum(_TURN_BYTES))
+    part = f"(position - 1) div {size.turns} + (n_bytes - ({_TURN_BYTES})) div {size.bytes}"
+    return short.selectExpr("*", "0L AS part").union(counted.selectExpr(*short.columns, part))
+
+
+def _part_borders(turns: pa.RecordBatch) -> np.ndarray:
+    """Where each part starts among sorted `turns`, followed by where the last one ends."""
+    keys = (turns["conv_id"].is_null(), turns["conv_id"].fill_null(0), turns["part"])
+    changes = np.any([np.diff(key.to_numpy(zero_copy_only=False)) for key in keys], axis=0)
+    return np.concatenate(([0], np.flatnonzero(changes) + 1, [len(turns)]))
+
+
+def _with_whole_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same sorted turns, in batches that end where a part does."""
+    unfinished: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        keys = [rows.select(["conv_id", "part"]) for rows in (*unfinished[-1:], batch)]
+        *_, last_start, end = _part_borders(pa.concat_batches(keys))
+        cut = len(batch) - (end - last_start)
+        if last_start:
+            yield pa.concat_batches([*unfinished, batch[:cut]])
+            unfinished, batch = [], batch[cut:]
+        unfinished.append(batch)
+    if unfinished:
+        yield pa.concat_batches(unfinished)
+
+
+def _assemble(turns: pa.RecordBatch, template: Template) -> pa.RecordBatch:
+    roles, texts, learned = turns["role"], turns["text"], turns["learned"]
     segments = (template.start, roles, template.separator, texts, template.end)
-    first_turns = offsets_of(conversations["texts"].value_lengths().to_numpy())
+    first_turns = _part_borders(turns)
+    keys = turns.select(["conv_id", "part"]).take(first_turns[:-1])
 
     places = _segment_offsets(segments, pc.binary_length, len(texts))
     buffer = pa.allocate_buffer(int(places[-1]))
@@ -124,7 +170,7 @@ def _assemble(conversations: pa.RecordBatch, template: Template) -> pa.RecordBat
     for number, segment in enumerate(segments):
         _scatter(segment, places[number : -1 : len(segments)], output)
     borders = pa.py_buffer(places[first_turns * len(segments)])
-    formatted = pa.LargeStringArray.from_buffers(len(conversations), borders, buffer).cast(pa.string())
+    formatted = pa.LargeStringArray.from_buffers(len(keys), borders, buffer).cast(pa.string())
 
     code_points = _segment_offsets(segments, pc.utf8_length, len(texts))
     origins = np.repeat(code_points[first_turns[:-1] * len(segments)], np.diff(first_turns))
@@ -132,7 +178,6 @@ def _assemble(conversations: pa.RecordBatch, template: Template) -> pa.RecordBat
     *_, text_starts, text_ends = code_points[:-1].reshape(-1, len(segments)).T - origins
     spans = pa.StructArray.from_arrays([text_starts[is_learned], text_ends[is_learned]], ["start", "end"])
     loss_spans = pa.ListArray.from_arrays(offsets_of(is_learned)[first_turns].astype(np.int32), spans)
-    keys = conversations.select(["conv_id", "part"])
     return keys.append_column("text", formatted).append_column("loss_spans", loss_spans)
 
 

@@ -7,9 +7,9 @@ from collections import defaultdict
 import pytest
 
 from tallymill.llm import chat, jobs
-from tallymill.llm.chat import Template, format_conversations, read_back
+from tallymill.llm.chat import PartSize, Template, format_conversations, read_back
 from tests.llm.corpus import cluttered, frame, prose, sample_rows
-from tests.support import rows
+from tests.support import plan_text, recorded_plans, rows, settings
 
 TURNS = jobs.SCHEMAS["conversations"]
 DIGESTS = ("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256")
@@ -51,13 +51,41 @@ def test_hostile_texts_and_endless_conversations_are_read_back_exactly(spark, te
         for turn in range(length)
     ]
     turns.append((-2, 0, "assistant", prose(1, 300_000)))
-    formatted = format_conversations(frame(spark, TURNS, turns), template, turns_per_part=16)
+    formatted = format_conversations(frame(spark, TURNS, turns), template, part_size=PartSize(turns=16))
     assert rows(read_back(formatted, template), *DIGESTS) == list(expected_digests(turns))
     texts = [text for (text,) in rows(formatted, "text")]
     assert [sum(text.count(marker) for text in texts) for marker in markers] == [len(turns)] * 3
     assert max(text.count(template.start) for text in texts) == 16
 
 
+def test_turn_numbers_do_not_split_a_conversation(spark):
+    turns = frame(spark, TURNS, [(1, 2000, "assistant", "b"), (1, 1000, "user", "a")])
+    expected = "<turn>user<text>a</turn><turn>assistant<text>b</turn>"
+    assert rows(format_conversations(turns), "part", "text") == [(0, expected)]
+
+
+@pytest.mark.parametrize("batch_rows", ["1", "2", "3"])
+def test_parts_are_cut_by_bytes_between_turns_wherever_batches_end(spark, batch_rows):
+    texts = ["aa", "bb", "c", "d" * 12, "e", "f"]
+    turns = [(conv_id, turn, "", text) for conv_id in (None, 0, 1) for turn, text in enumerate(texts)]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        formatted = format_conversations(frame(spark, TURNS, turns), part_size=PartSize(bytes=5))
+        found = rows(formatted.select("conv_id", "part", Template().turns_in(formatted.text)["text"].alias("texts")))
+    parts = {0: texts[:3], 1: texts[3:4], 3: texts[4:]}
+    assert found == [(conv_id, *part) for conv_id in (None, 0, 1) for part in parts.items()]
+
+
+def test_a_million_unnumbered_turns_meet_in_no_list_and_no_task(spark):
+    flood = spark.range(1_000_000).selectExpr("1 AS conv_id", "int(NULL) AS turn", "'user' AS role", "'a' AS text")
+    with recorded_plans() as plans:
+        formatted = format_conversations(flood)
+    assert "collect_list" not in "".join([plan_text(formatted), *(plan.text for plan in plans)])
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        parts = rows(formatted.selectExpr("part", "length(text) div 24 AS n_turns", "spark_partition_id() AS task"))
+    assert [n_turns for _, n_turns, _ in parts] == [65_536] * 15 + [16_960]
+    assert len({task for *_, task in parts}) > 1
+
+
 def test_odd_rows(spark):
     odd_rows = [
         (1, 1, "assistant", "é\\</turn>"),
@@ -71,8 +99,7 @@ def test_odd_rows(spark):
     formatted = format_conversations(cluttered(frame(spark, TURNS, odd_rows)))
     assert rows(formatted.selectExpr("conv_id", "part", "text", "loss_spans.start", "loss_spans.end")) == [
         (None, 0, "<turn>assistant<text></turn>", [21], [21]),
-        (1, None, "<turn>user<text>last</turn>", [], []),
-        (1, 0, "<turn><text>😀</turn><turn>assistant<text>é\\\\<\\/turn></turn>", [41], [52]),
+        (1, 0, "<turn><text>😀</turn><turn>assistant<text>é\\\\<\\/turn></turn><turn>user<text>last</turn>", [41], [52]),
         (2, 0, "<turn>user<text>a</turn><turn>user<text>a</turn><turn>user<text>b</turn>", [], []),
     ]
     assert rows(read_back(formatted), "conv_id", "turns_sha256", "loss_chars", "formatted_chars") == [
