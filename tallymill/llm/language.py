@@ -1,10 +1,9 @@
 """Language identification: sparse multinomial logistic regression on TF-IDF character n-grams.
 
 Document frequencies are counted over all labelled documents. The weights are fitted on a bounded
-sample by follow-the-regularised-leader with L1 and L2 penalties (McMahan et al., "Ad click
-prediction: a view from the trenches", 2013): in each epoch every task continues from the shared state
-over its own shard, and their changes are averaged. A temperature, fitted on rows that the weights
-have not seen, then turns the scores into probabilities.
+sample by `ftrl`: in each epoch every task continues from the shared state over its own shard, and their
+changes are averaged. A language has weights only for n-grams that occur in its own texts. A temperature,
+fitted on rows that the weights have not seen, then turns the scores into probabilities.
 """
 
 from __future__ import annotations
@@ -18,8 +17,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.batches import in_small_batches
+from tallymill.functions.expressions import named, text_array
+from tallymill.llm.ftrl import Cells, Leader, Rates, log_softmax
 from tallymill.llm.ngrams import N_FEATURES, count_ngrams
+from tallymill.operators.skew import join_summary
 from tallymill.workspace import intermediate_scope, materialize
 
 UNDETERMINED = "und"
@@ -32,30 +33,28 @@ _LETTER = r"\p{L}"
 
 
 @dataclass(frozen=True)
-class Training:
-    """How a model is fitted.
+class Training(Rates):
+    """How a model is fitted. There may be any number of labels.
 
-    `sample_size` bounds the distinct texts that the weights learn from. Each language gets an equal
-    share of it, drawn by a hash of the text. `max_languages` bounds the model, which takes 1 MB per
-    language; more distinct labels are an error.
+    `sample_size` bounds the distinct texts that the weights learn from, which are drawn by a hash. Half
+    of it is shared equally among the labels, and half by their size. The languages of the model are the
+    labels that are drawn. `max_weights` bounds the state that is collected and broadcast, at 12 bytes
+    each; beyond it, the n-grams that a language has in the fewest texts get no weight there.
     """
 
     sample_size: int = 12_000
-    max_languages: int = 256
+    max_weights: int = 1 << 21
     epochs: int = 3
     texts_per_shard: int = 2000
-    learning_rate: float = 2.0
-    smoothing: float = 0.1
-    l1: float = 0.005
-    l2: float = 0.01
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`weights` has a row for each of the `languages` and, like `idf`, a column for each hashed n-gram."""
+    """The `idf` of each hashed n-gram, and the non-zero `weights`, whose `cells` name an n-gram and a language."""
 
     languages: tuple[str, ...]
     idf: np.ndarray
+    cells: Cells
     weights: np.ndarray
     temperature: float = 1.0
 
@@ -69,23 +68,20 @@ class LanguageModel:
         @F.arrow_udf("lang string, score double")
         def most_probable(texts: pa.Array) -> pa.Array:
             choices, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
-            if self.languages and len(texts):
-                logits, known = self.logits(texts)
-                probabilities = np.exp(_log_softmax(logits[known] / self.temperature))
-                choices[known], scores[known] = probabilities.argmax(axis=1), probabilities.max(axis=1)
+            for row, (features, values) in enumerate(_vectors(texts, self.idf) if self.languages else ()):
+                # A text without a letter has one feature, the word boundary.
+                if len(features) > 1:
+                    chances = log_softmax(self.logits(features, values) / self.temperature)
+                    choices[row], scores[row] = chances.argmax(), np.exp(chances.max())
             names = pa.array([*self.languages, UNDETERMINED]).take(choices)
             return pa.StructArray.from_arrays([names, pa.array(scores)], ["lang", "score"])
 
         return most_probable(text)
 
-    def logits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's uncalibrated score for every language, and whether the text has letters."""
-        logits, has_letters = [], []
-        for counts in count_ngrams(texts):
-            rows = counts.tf_idf(self.idf)
-            logits.append(np.column_stack([rows.row_sums(rows.values * row[rows.features]) for row in self.weights]))
-            has_letters.append(rows.has_letters())
-        return np.concatenate(logits).astype(np.float64), np.concatenate(has_letters)
+    def logits(self, features: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """One text's uncalibrated score for every language."""
+        places, values = self.cells.touched_by(features, values)
+        return self.cells.by_label(places, values * self.weights[places])
 
 
 def fit(labelled: DataFrame, training: Training = Training()) -> LanguageModel:
@@ -95,28 +91,32 @@ def fit(labelled: DataFrame, training: Training = Training()) -> LanguageModel:
     one example. If no row is left, the model knows no language.
     """
     labelled = labelled.select("text", "lang").where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    sizes = dict(sorted(labelled.groupBy("lang").count().limit(training.max_languages + 1).collect()))
-    if len(sizes) > training.max_languages:
-        raise ValueError(f"There are more than max_languages={training.max_languages} distinct labels.")
-    if not sizes:
-        return LanguageModel((), np.ones(N_FEATURES, np.float32), np.zeros((0, N_FEATURES), np.float32))
-
-    idf = _inverse_document_frequencies(labelled, sum(sizes.values()))
     with intermediate_scope(labelled.sparkSession):
-        sample = materialize(_sample(labelled, sizes, training.sample_size), "language-sample")
-        examples = sample.where("NOT calibrates")
-        n_shards = max(-(-examples.count() // training.texts_per_shard), 1)
-        leader = _Leader(training, *np.zeros((2, N_FEATURES, len(sizes)), np.float32))
-        for epoch in range(training.epochs):
+        sizes = materialize(labelled.groupBy("lang").agg(*named(size="count(*)")), "language-sizes")
+        n_labels, n_documents = sizes.selectExpr("count(*)", "coalesce(sum(size), 0)").first()
+        idf = _inverse_document_frequencies(labelled, n_documents)
+        rate = f"{training.sample_size / 2}D * (1 / ({n_labels} * size) + {1 / max(n_documents, 1)}D)"
+        sample = materialize(_sample(labelled, sizes.select("*", *named(rate=rate))), "language-sample")
+
+        n_examples = dict(sorted(sample.where("NOT calibrates").groupBy("lang").count().collect()))
+        label = f"int(array_position({text_array(n_examples)}, lang)) - 1"
+        examples, held_back = (
+            sample.where(use).select("text", *named(label=label)) for use in ("NOT calibrates", "calibrates")
+        )
+        leader = Leader.untaught(training, _supported_cells(examples, len(n_examples), training.max_weights))
+        n_shards = -(-sum(n_examples.values()) // training.texts_per_shard)
+        for epoch in range(training.epochs if n_shards else 0):
             leader = _run_epoch(examples, n_shards, epoch, idf, leader)
-        model = LanguageModel(tuple(sizes), idf, np.ascontiguousarray(leader.weights(slice(None)).T))
-        return replace(model, temperature=_temperature(sample.where("calibrates"), model))
+        weights = leader.weights()
+        model = LanguageModel(tuple(n_examples), idf, leader.cells.only(weights != 0), weights[weights != 0])
+        return replace(model, temperature=_temperature(held_back.where("label >= 0"), model))
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows of `docs`, unchanged, whose `text` is in a known language with probability `min_score` or more.
+    """The rows of `docs`, unchanged, whose whole `text` is in a known language with probability `min_score` or more.
 
-    Null texts and those without a letter go. A model that knows no language rejects nothing else.
+    Null texts and those without a letter go. A model that knows no language rejects nothing else. Repeated
+    rows stay or go together, other columns pass through, and an empty table gives no rows.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(_LETTER))
@@ -124,44 +124,50 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     return docs.where(score >= min_score if min_score > 0 else score > 0)
 
 
-@dataclass(frozen=True)
-class _Leader:
-    """The state of FTRL-Proximal, by feature and language: adjusted sums of gradients, and sums of their squares."""
-
-    training: Training
-    gradients: np.ndarray
-    squares: np.ndarray
-
-    def weights(self, features: np.ndarray | slice) -> np.ndarray:
-        """The weights that minimise the linearised loss so far plus the elastic net; most are exactly 0."""
-        training, gradients = self.training, self.gradients[features]
-        inertia = (training.smoothing + np.sqrt(self.squares[features])) / training.learning_rate + training.l2
-        return (np.clip(gradients, -training.l1, training.l1) - gradients) / inertia
-
-    def learn(self, features: np.ndarray, values: np.ndarray, label: int) -> None:
-        """Take one example's gradient of the cross-entropy into account."""
-        weights, before = self.weights(features), self.squares[features]
-        error = np.exp(_log_softmax(values @ weights))
-        error[label] -= 1
-        gradient = np.outer(values, error)
-        after = before + gradient * gradient
-        added_inertia = (np.sqrt(after) - np.sqrt(before)) / self.training.learning_rate
-        self.gradients[features] += gradient - added_inertia * weights
-        self.squares[features] = after
-
-
-def _run_epoch(examples: DataFrame, n_shards: int, epoch: int, idf: np.ndarray, leader: _Leader) -> _Leader:
-    def learn_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = replace(leader, gradients=leader.gradients.copy(), squares=leader.squares.copy())
+def _vectors(texts: pa.Array, idf: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The features and TF-IDF values of each text."""
+    for counts in count_ngrams(texts):
+        rows = counts.tf_idf(idf)
+        for start, stop in pairwise(rows.offsets.tolist()):
+            yield rows.features[start:stop], rows.values[start:stop]
+
+
+def _examples(batches: Iterator[pa.RecordBatch], idf: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    for batch in batches:
+        for (features, values), label in zip(_vectors(batch["text"], idf), batch["label"].to_pylist()):
+            yield features, values, label
+
+
+def _supported_cells(examples: DataFrame, n_labels: int, max_weights: int) -> Cells:
+    """The pairs of n-gram and label that occur, or the `max_weights` of them that occur in most texts."""
+
+    def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            labels = iter(batch["label"].to_pylist())
-            for counts in count_ngrams(batch["text"]):
-                rows = counts.tf_idf(idf)
-                for start, stop in pairwise(rows.offsets):
-                    own.learn(rows.features[start:stop], rows.values[start:stop], next(labels))
-        gradients, squares = (own.gradients - leader.gradients).ravel(), (own.squares - leader.squares).ravel()
-        cells = np.flatnonzero(gradients)
-        yield pa.record_batch({"cell": cells, "gradient": gradients[cells], "square": squares[cells]})
+            labels = batch["label"].to_numpy()
+            for rows in count_ngrams(batch["text"]):
+                own, labels = np.split(labels, [len(rows.offsets) - 1])
+                numbers = rows.features * n_labels + np.repeat(own, np.diff(rows.offsets))
+                yield pa.record_batch(list(np.unique(numbers, return_counts=True)), ["cell", "n"])
+
+    support = examples.mapInArrow(count_texts, "cell long, n long").groupBy("cell")
+    support = materialize(support.agg(*named(strength=f"sum(n) + {_uniform('cell')}")), "language-cells")
+    if (n_cells := support.count()) > max_weights:
+        (weakest,) = support.approxQuantile("strength", [1 - max_weights / n_cells], 1e-4)
+        support = support.where(F.col("strength") > weakest).limit(max_weights)
+    return Cells.numbered(support.select("cell").toArrow()["cell"].to_numpy(), N_FEATURES, n_labels)
+
+
+def _run_epoch(examples: DataFrame, n_shards: int, epoch: int, idf: np.ndarray, leader: Leader) -> Leader:
+    shared = examples.sparkSession.sparkContext.broadcast(leader)
+
+    def learn_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        start = shared.value
+        own = replace(start, gradients=start.gradients.copy(), squares=start.squares.copy())
+        for example in _examples(batches, idf):
+            own.learn(*example)
+        gradients, squares = own.gradients - start.gradients, own.squares - start.squares
+        places = np.flatnonzero(gradients).astype(np.int32)
+        yield pa.record_batch({"place": places, "gradient": gradients[places], "square": squares[places]})
 
     # Long texts are soon told apart, and alone would leave the model unsure of short ones.
     place = F.pmod(F.hash(F.lit(epoch), "text"), F.greatest(F.length("text") - _EXCERPT_CHARS, F.lit(1)))
@@ -169,14 +175,15 @@ def _run_epoch(examples: DataFrame, n_shards: int, epoch: int, idf: np.ndarray,
     shards = examples.select(whole_and_excerpt.alias("text"), "label").repartition(n_shards)
     changes = (
         shards.sortWithinPartitions(F.xxhash64(F.lit(epoch), "text", "label"))
-        .mapInArrow(learn_shard, "cell long, gradient float, square float")
-        .groupBy("cell")
-        .agg(F.sum("gradient").alias("gradient"), F.sum("square").alias("square"))
+        .mapInArrow(learn_shard, "place int, gradient float, square float")
+        .groupBy("place")
+        .agg(*named(**{name: f"float(sum({name}) / {n_shards})" for name in ("gradient", "square")}))
         .toArrow()
     )
-    gradients, squares, cells = leader.gradients.copy(), leader.squares.copy(), changes["cell"].to_numpy()
-    gradients.ravel()[cells] += changes["gradient"].to_numpy() / n_shards
-    squares.ravel()[cells] += changes["square"].to_numpy() / n_shards
+    shared.unpersist()
+    gradients, squares, places = leader.gradients.copy(), leader.squares.copy(), changes["place"].to_numpy()
+    gradients[places] += changes["gradient"].to_numpy()
+    squares[places] += changes["square"].to_numpy()
     return replace(leader, gradients=gradients, squares=squares)
 
 
@@ -189,22 +196,23 @@ def _inverse_document_frequencies(labelled: DataFrame, n_documents: int) -> np.n
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"feature": seen, "n": counts[seen]})
 
-    by_task = in_small_batches(labelled).select("text").mapInArrow(count_documents, "feature long, n long")
+    by_task = labelled.select("text").mapInArrow(count_documents, "feature long, n long")
     totals = by_task.groupBy("feature").agg(F.sum("n").alias("n")).toArrow()
     frequencies = np.zeros(N_FEATURES)
     frequencies[totals["feature"].to_numpy()] = totals["n"].to_numpy()
     return (1 + np.log((1 + n_documents) / (1 + frequencies))).astype(np.float32)
 
 
-def _sample(labelled: DataFrame, sizes: dict[str, int], sample_size: int) -> DataFrame:
-    """Distinct `text` and `label`, its language's number, and whether the row `calibrates` instead of teaching."""
-    label = (F.array_position(F.lit(list(sizes)), F.col("lang")) - 1).cast("int")
-    size = F.lit(list(sizes.values()))[label]
-    draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53
+def _sample(labelled: DataFrame, rates: DataFrame) -> DataFrame:
+    """Distinct `text` and `lang`, drawn at each label's `rate`, and whether the row `calibrates` or teaches."""
     # A language with only a handful of rows needs all of them to learn from.
-    calibrates = (F.pmod(F.xxhash64("text"), _CALIBRATION_FOLDS) == 0) & (size > _CALIBRATION_FOLDS)
-    chosen = labelled.where(draw * size < sample_size / len(sizes))
-    return chosen.select("text", label.alias("label"), calibrates.alias("calibrates")).distinct()
+    calibrates = f"pmod(xxhash64(text), {_CALIBRATION_FOLDS}) = 0 AND size > {_CALIBRATION_FOLDS}"
+    chosen = join_summary(labelled, rates, ["lang"], "inner").where(f"{_uniform('text')} < rate")
+    return chosen.select("text", "lang", *named(calibrates=calibrates)).distinct()
+
+
+def _uniform(value: str) -> str:
+    return f"shiftrightunsigned(xxhash64({value}), 11) / {2.0**53}D"
 
 
 def _temperature(held_back: DataFrame, model: LanguageModel) -> float:
@@ -212,20 +220,16 @@ def _temperature(held_back: DataFrame, model: LanguageModel) -> float:
 
     As in Platt scaling the targets are smoothed, so that rows that are all right do not drive it to 0.
     """
-
-    @F.arrow_udf("array<double>")
-    def logits_of(texts: pa.Array) -> pa.Array:
-        return pa.array(list(model.logits(texts)[0]), pa.list_(pa.float64()))
-
-    scored = held_back.select("label", logits_of("text").alias("logits")).toArrow()
-    n_rows, n_languages = len(scored), len(model.languages)
+    n_rows = held_back.count()
     if not n_rows:
         return 1.0
-    logits = np.array(scored["logits"].to_pylist())
-    targets = (n_rows * np.eye(n_languages)[scored["label"].to_numpy()] + 1) / (n_rows + n_languages)
-    return float(min(_TEMPERATURES, key=lambda temperature: -(targets * _log_softmax(logits / temperature)).sum()))
 
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        losses = np.zeros(len(_TEMPERATURES))
+        for features, values, label in _examples(batches, model.idf):
+            chances = log_softmax(model.logits(features, values) / _TEMPERATURES[:, None])
+            losses -= n_rows * chances[:, label] + chances.sum(axis=1)
+        yield pa.record_batch({"temperature": _TEMPERATURES, "loss": losses})
 
-def _log_softmax(logits: np.ndarray) -> np.ndarray:
-    shifted = logits - logits.max(axis=-1, keepdims=True)
-    return shifted - np.log(np.exp(shifted).sum(axis=-1, keepdims=True))
+    losses = held_back.mapInArrow(measure, "temperature double, loss double").groupBy("temperature")
+    return losses.agg(*named(loss="sum(loss)")).orderBy("loss", "temperature").first()["temperature"]

@@ -26,10 +26,6 @@ class SparseRows(NamedTuple):
     features: np.ndarray
     values: np.ndarray
 
-    def has_letters(self) -> np.ndarray:
-        """For each row, whether it holds more than the word boundary that every text has."""
-        return np.diff(self.offsets) > 1
-
     def row_sums(self, terms: np.ndarray) -> np.ndarray:
         """The sum per row of one term per entry."""
         return np.add.reduceat(terms, self.offsets[:-1])
