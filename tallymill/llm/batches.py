@@ -8,12 +8,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
 
 MAX_SLICE_ROWS = 1 << 13
 
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
 
 class Words(NamedTuple):
     """The words of some texts. Text `i` has those at `codes[offsets[i]:offsets[i + 1]]` in `vocabulary`."""
@@ -23,17 +20,6 @@ class Words(NamedTuple):
     offsets: np.ndarray
 
 
-def in_small_batches(rows: DataFrame) -> DataFrame:
-    """`rows`, once their session hands texts to Python 4 MB at a time, unless it has a setting of its own.
-
-    Spark's default suits short rows. A batch is held several times over on both sides of every task.
-    """
-    configuration = rows.sparkSession.conf
-    if configuration.get(_BATCH_BYTES_SETTING, None) is None:
-        configuration.set(_BATCH_BYTES_SETTING, "4m")
-    return rows
-
-
 def flat_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of all `texts` in a row, split at ASCII white space, and each text's offsets. Null has no words."""
     parts = pc.ascii_split_whitespace(texts.fill_null(""))

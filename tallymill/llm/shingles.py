@@ -10,14 +10,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 
-from tallymill.llm.batches import (
-    bounded_slices,
-    byte_lengths,
-    in_small_batches,
-    offsets_of,
-    split_words,
-    starts_of_runs,
-)
+from tallymill.llm.batches import bounded_slices, byte_lengths, offsets_of, split_words, starts_of_runs
 
 PARITY_WORDS = 16
 
@@ -95,7 +88,7 @@ def _sets_by_slice(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tu
 
 
 def _map_texts(rows: DataFrame, replace_text: Callable, new_columns: str) -> DataFrame:
-    return in_small_batches(rows).mapInArrow(replace_text, f"{rows.drop('text').schema.toDDL()}, {new_columns}")
+    return rows.mapInArrow(replace_text, f"{rows.drop('text').schema.toDDL()}, {new_columns}")
 
 
 def _parity(shingles: np.ndarray) -> np.ndarray:
