@@ -4,6 +4,9 @@ Each stage takes the session, the documents that the stage before it kept, and t
 result is written as Parquet and read again, so a lost executor never costs more than one stage.
 All but the last return the columns that they were given. Nulls, empty and long texts, ties, repeated
 rows, empty tables and further columns are treated as each stage's operator says.
+
+Three stages keep Python workers on the executors, and together they need `SMALL_PYTHON_BATCHES` to fit
+in 3 GB. So the first stage sets that in a session that has no value of its own.
 """
 
 from __future__ import annotations
@@ -15,13 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.llm import exact_copies, jobs, language, mixing, near_copies, packing
 from tallymill.llm.tokens import Vocabulary
-from tallymill.session import build_session
+from tallymill.session import SMALL_PYTHON_BATCHES, build_session
 from tallymill.sources.outputs import Outputs
 from tallymill.workspace import materialize_result
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts without a letter, and those for which no language of the labelled ones is likelier than not."""
+    for key, value in SMALL_PYTHON_BATCHES.items():
+        spark.conf.set(key, spark.conf.get(key, value))
     return language.keep_identified(docs, language.fit(docs), min_score=0.5)
 
 
