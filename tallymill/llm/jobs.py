@@ -21,7 +21,7 @@ __all__ = [
     "fingerprint_groups",
     "texts_without_repeated_lines",
     "secret_spans",
-    "file_licences",
+    "document_licences",
     "source_mix",
     "sequence_layout",
     "formatted_conversations",
@@ -32,7 +32,7 @@ __all__ = [
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
-    "files": "doc_id long, path string, text string",
+    "tree_files": "file_id long, tree_id long, path string, content string",
     "conversations": "conv_id long, turn long, role string, text string",
     "embeddings": "vec_id long, embedding array<double>",
 }
@@ -96,9 +96,11 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *named(**counts, base_sha256=f"sha2({by_patterns}, 256)", spans=listed("spans")))
 
 
-def file_licences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the licence of each file, from its own header or the nearest licence file above it."""
-    return licences.scan_licences(read_table(spark, data_dir, "files"))
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the licence of each file, from its own header or the nearest licence file above it in its tree."""
+    files = read_table(spark, data_dir, "tree_files")
+    as_documents = files.select("tree_id", "path", *named(doc_id="struct(file_id, tree_id)", text="content"))
+    return licences.scan_licences(as_documents, tree="tree_id").selectExpr("doc_id.*", "* EXCEPT (doc_id)")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

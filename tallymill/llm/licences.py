@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.expressions import constant_table, named, quoted, struct_of
 from tallymill.llm.columns import let
+from tallymill.llm.licence_files import amends_its_neighbour, is_licence_file
 from tallymill.llm.licence_templates import FULL_TEXTS, RIGHTS_RESERVED, TEMPLATES
 from tallymill.operators.skew import join_summary
 from tallymill.workspace import materialize
@@ -23,16 +24,28 @@ UNRECOGNISED = "NOASSERTION"
 
 # A header speaks of one of these, and so does every template.
 _LEGAL_WORDS = quoted("(?i)licen[cs]|copyright|rights reserved|released |permission|redistribut|public domain")
-_LICENCE_FILE = quoted(r"(?i)^((un)?licen[cs]e|copying)([-_][\w.-]+|\.(txt|md|rst|lesser|apache|bsd|mit))?$")
+# A header that says this has terms of its own, even if no template knows them.
+_DECLARATION = quoted(
+    r"(?i:SPDX-License-Identifier:|\bthis (?:work|file|code|software|program) is (?:licen[cs]ed|released) under\b)"
+    r"|\A\W*+(?=[LR])(?i:licen[cs]ed|released) (?i:under)\b"
+)
+# Neither a denial, up to the end of its sentence or paragraph, nor a string in code is a notice.
+_NO_NOTICE = quoted(
+    r"(?i)\b(?:not|never|no longer)\W++(?:be\W++)?(?:licen[cs]ed|released|distributed|available|covered)\W++"
+    r"(?:under|by)\b(?:(?![.!?;](?!\S)|\bbut\b|\n\W*?(?:\n|SPDX))(?s:.))*+"
+    r'|[=(] *+"[^"\n]*+"'
+)
 _BLANK_LINE = quoted(r"\n[ \t\r]*\n")
 _SENTENCE_END = quoted(r"(?<=[.!?;])\s+")
 _TOKEN = quoted(r"\p{L}+|[0-9]+(?:\.[0-9]+)?")
 # The legal words as single tokens.
 _ANCHOR = quoted("licens|^(copyright|reserved|released|permission|redistribut|domain)")
 
-_FILE = struct_of("doc_id", "path")
+# From here on a match is as good as verbatim.
+_SURE = 0.95
+
 _NAMES = "filter(split(file.path, '/'), name -> name NOT IN ('', '.'))"
-_DIRECTORY = f"slice({_NAMES}, 1, greatest(size({_NAMES}) - 1, 0))"
+_DIRECTORY = f"array_prepend(slice({_NAMES}, 1, greatest(size({_NAMES}) - 1, 0)), file.tree)"
 
 
 def scan_licences(
@@ -40,36 +53,51 @@ def scan_licences(
     templates: Mapping[str, Sequence[str]] = TEMPLATES,
     min_similarity: float = 0.6,
     full_texts: Mapping[str, str] = FULL_TEXTS,
+    tree: str | None = None,
 ) -> DataFrame:
     """One row per row of `files` (`doc_id`, `path`, `text`), with the licence that applies to it.
 
     Returns `doc_id`, `path`, `licence` (a key of `templates`), the cosine `similarity`, whether the
-    licence is `inherited`, and the path that it is `declared_in`; these are null if none applies. A
-    header is any line, sentence or paragraph of the whole text that has a legal word, and any window of
-    words around one that is as long as a template. Of several matches, a licence goes before a mere
-    reservation of rights, then the one that covers most template text counts, then the last name by
-    code point.
+    licence is `inherited`, the path that it is `declared_in`, and `all_licences` that this header or
+    folder offers; these are null if none applies. A path counts only among the rows that agree in the
+    column named by `tree`, if one is.
+
+    A header is any line, sentence or paragraph of the whole text that has a legal word, and any window of
+    words around one that is as long as a template. Denials ("not released under") and strings in code
+    are left out. To match, it must also share a word with the template that most licences lack. Of several
+    matches, a licence goes before a mere reservation of rights, then the one that covers most template text
+    counts, then the last name by code point.
 
-    A licence file is also compared as a whole with the `full_texts` of the licences in `templates`,
-    and such a match goes before that of any passage. One that matches nothing is `NOASSERTION`, and
-    passes that on instead of letting a licence further up apply.
+    A licence file, see `is_licence_file`, is also compared as a whole with the `full_texts` of the licences
+    in `templates`, and such a match goes before that of any passage. One that matches nothing is
+    `NOASSERTION`, and passes that on instead of letting a licence further up apply. So is a file whose
+    header declares unknown terms.
 
     A null or empty text has no header. A file without a path inherits nothing. Rows with the same
     `doc_id` and path are one file. Other columns are ignored, and an empty table gives no rows.
     """
-    listed = files.select(*named(file=_FILE))
+    file = struct_of("doc_id", "path", tree=f"string(`{tree}`)" if tree else "''")
+    files = files.select(*named(file=file), "text")
+    listed = files.select("file")
     headers = materialize(_headers(files, templates), "headers")
     best = _best_templates(headers.dropDuplicates(["key"]), templates, min_similarity)
     if in_full := {licence: [full_texts[licence]] for licence in templates if licence in full_texts}:
         # Full texts have an index of their own, so that their words do not change the weights of a notice's.
         licence_files = headers.where("whole").dropDuplicates(["key"])
         best = best.union(_best_templates(licence_files, in_full, min_similarity, in_full=True))
+    own = struct_of("match", declared_in="file.path", licences=f"array_union(sure, array({_name_of('match')}))")
     declared = materialize(
         join_summary(headers.drop("text"), best, ["key"])
         .groupBy("file")
-        .agg(*named(own="max(match)"))
-        .where(f"own IS NOT NULL OR {_is_licence_file('file.path')}")
-        .select("file", *named(own=struct_of(match="own", declared_in="file.path"))),
+        .agg(
+            *named(
+                match="max(match)",
+                sure=f"collect_set(match.licence) FILTER (WHERE match.grants AND match.similarity >= {_SURE})",
+                declares="any(declares)",
+            )
+        )
+        .where("match IS NOT NULL OR declares")
+        .select("file", *named(own=own)),
         "declared-licences",
     )
 
@@ -77,12 +105,14 @@ def scan_licences(
     resolved = join_summary(placed, _inherited(listed, declared), ["directory"])
     applies = "coalesce(own, above)"
     return resolved.select(
-        "file.*",
+        "file.doc_id",
+        "file.path",
         *named(
-            licence=f"if({applies} IS NULL, NULL, coalesce({applies}.match.licence, '{UNRECOGNISED}'))",
+            licence=f"if({applies} IS NULL, NULL, {_name_of(f'{applies}.match')})",
             similarity=f"{applies}.match.similarity",
             inherited=f"if({applies} IS NULL, NULL, own IS NULL)",
             declared_in=f"{applies}.declared_in",
+            all_licences=f"sort_array({applies}.licences)",
         ),
     )
 
@@ -92,21 +122,29 @@ def _headers(files: DataFrame, templates: Mapping[str, Sequence[str]]) -> DataFr
 
     A window is meant only for templates of its `width` in words. Any other passage has the width 0.
     """
-    paragraphs = f"split(text, {_BLANK_LINE})"
+    paragraphs = f"split(said, {_BLANK_LINE})"
     sentences = f"flatten(transform(parts, part -> split(part, {_SENTENCE_END})))"
     legal = f"part -> part RLIKE {_LEGAL_WORDS}"
-    parts = f"filter(concat(split(text, '\\n'), {paragraphs}), {legal})"
+    parts = f"filter(concat(split(said, '\\n'), {paragraphs}), {legal})"
     texts = let("parts", parts, f"array_union(parts, filter({sentences}, {legal}))")
     passages = f"transform({texts}, part -> {struct_of(text='part', width='0', whole='false')})"
-    notices = f"if(text RLIKE {_LEGAL_WORDS}, concat({passages}, {_windows(files.sparkSession, templates)}), array())"
+    said = _one_identifier_per_line(f"regexp_replace(text, {_NO_NOTICE}, ' ')")
+    all_passages = let("said", said, f"concat({passages}, {_windows(files.sparkSession, templates)})")
+    notices = f"if(text RLIKE {_LEGAL_WORDS}, {all_passages}, array())"
     all_text = struct_of(text="coalesce(text, '')", width="0", whole="true")
-    whole = f"if({_is_licence_file('path')}, array({all_text}), array())"
-    found = files.selectExpr(f"{_FILE} AS file", f"inline(concat({notices}, {whole}))")
-    return found.select("*", *named(key="xxhash64(text, width, whole)"))
+    whole = f"if({is_licence_file('file.path')}, array({all_text}), array())"
+    found = files.selectExpr("file", f"inline(concat({notices}, {whole}))")
+    return found.select("*", *named(key="xxhash64(text, width, whole)", declares=f"whole OR text RLIKE {_DECLARATION}"))
+
+
+def _one_identifier_per_line(text: str) -> str:
+    """`text` with an SPDX expression such as "MIT OR Apache-2.0" written as one tag for each licence."""
+    operand = quoted(r"(?i)(SPDX-License-Identifier:\W*+|\G(?!\A))([\w.+-]++)\)* (?:OR|AND) \(*")
+    return f"regexp_replace({text}, {operand}, '$1$2\\n\\nSPDX-License-Identifier: ')"
 
 
 def _windows(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> str:
-    """SQL for the stretches of `text` that a template would fill if one of its legal words lay on the same word there.
+    """SQL for the stretches of `said` that a template would fill if one of its legal words lay on the same word there.
 
     A template is placed by its first legal word. One of a single line is also placed by its later ones,
     which finds "available under the MIT License". That takes an "under", or a mere mention would count.
@@ -128,7 +166,7 @@ def _windows(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> str
     fits = f"{start} >= 1 AND {start} + shape.width - 1 <= size(words) AND (shape.opening OR {granted})"
     window = struct_of(text=f"array_join(slice(words, {start}, shape.width), ' ')", width="shape.width", whole="false")
     at_word = f"coalesce(transform(filter({of_word}, shape -> {fits}), shape -> {window}), array())"
-    return let("words", _words("text"), f"flatten(transform(words, (word, i) -> {at_word}))")
+    return let("words", _words("said"), f"flatten(transform(words, (word, i) -> {at_word}))")
 
 
 def _best_templates(
@@ -139,12 +177,14 @@ def _best_templates(
     weighted = _term_frequencies(passages, "key", "width").join(F.broadcast(index), "term", "left")
     weighted = weighted.select("key", "width", "postings", *named(own_weight=f"tf * coalesce(idf, {unseen_idf})"))
     # The posting without a template multiplies the passage with itself, which gives its norm.
-    postings = f"array_append(coalesce(postings, array()), {struct_of(template='NULL', weight='own_weight')})"
+    itself = struct_of(template="NULL", weight="own_weight", is_telling="true")
+    postings = f"array_append(coalesce(postings, array()), {itself})"
     products = (
         weighted.selectExpr("key", "width", "own_weight", f"inline({postings})")
         .where("template IS NULL OR width IN (0, template.n_words)")
         .groupBy("key", "template")
-        .agg(*named(product="sum(own_weight * weight)"))
+        .agg(*named(product="sum(own_weight * weight)", shares_a_telling_word="any(is_telling)"))
+        .where("shares_a_telling_word")
     )
     closest = struct_of(projection="round(product / template.norm, 9)", template="template")
     best = products.groupBy("key").agg(
@@ -168,13 +208,15 @@ def _template_index(spark: SparkSession, templates: Mapping[str, Sequence[str]])
     def idf(n_templates: str) -> str:
         return f"(1 + ln({1 + sum(map(len, templates.values()))} / (1 + {n_templates})))"
 
+    n_licences = "size(collect_set(licence) OVER (PARTITION BY term))"
     index = (
         _term_frequencies(table, "number", "licence", "n_words")
         .select("*", *named(idf=idf("count(*) OVER (PARTITION BY term)")))
         .select("*", *named(norm="round(sqrt(sum(pow(tf * idf, 2)) OVER (PARTITION BY number)), 9)"))
-        .select("term", "idf", *named(template=struct_of("licence", "number", "norm", "n_words"), weight="tf * idf"))
+        .select("*", *named(is_telling=f"term % 2 = 0 AND {n_licences} <= {(len(templates) + 1) // 2}"))
+        .select("*", *named(template=struct_of("licence", "number", "norm", "n_words"), weight="tf * idf"))
         .groupBy("term", "idf")
-        .agg(*named(postings=f"collect_list({struct_of('template', 'weight')})"))
+        .agg(*named(postings=f"collect_list({struct_of('template', 'weight', 'is_telling')})"))
     )
     return index, idf("0")
 
@@ -186,32 +228,35 @@ def _template_table(spark: SparkSession, templates: Mapping[str, Sequence[str]])
 
 
 def _words(text: str) -> str:
-    return f"regexp_extract_all(replace(lower({text}), 'licenc', 'licens'), {_TOKEN}, 0)"
+    """Both spellings of "licence" are one word, and so are "GPL-3.0" with and without its SPDX suffix."""
+    plain = f"regexp_replace(replace(lower({text}), 'licenc', 'licens'), '(?<=[0-9])-(only|or-later)', '')"
+    return f"regexp_extract_all({plain}, {_TOKEN}, 0)"
 
 
 def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
-    pairs = "transform(slice(words, 2, size(words)), (word, i) -> xxhash64(words[i], word))"
-    terms = let("words", _words("text"), f"concat(transform(words, word -> xxhash64(word)), {pairs})")
+    """A `term` is the hash of a word, made even, or that of a pair of words, made odd."""
+    pairs = "transform(slice(words, 2, size(words)), (word, i) -> xxhash64(words[i], word) | 1)"
+    terms = let("words", _words("text"), f"concat(transform(words, word -> xxhash64(word) & -2), {pairs})")
     occurrences = texts.select(*keys, *named(term=f"explode({terms})"))
     return occurrences.groupBy(*keys, "term").agg(*named(tf="1 + ln(count(*))"))
 
 
 def _inherited(listed: DataFrame, declared: DataFrame) -> DataFrame:
     """For each `directory`, what the nearest licence file in or `above` it declares."""
-    # The LGPL amends the GPL, so its COPYING.LESSER comes with a longer COPYING, which must not win.
-    precedence = struct_of(lesser="own.declared_in ILIKE '%.lesser'", own="own")
+    precedence = struct_of(amends=amends_its_neighbour("own.declared_in"), own="own")
     licensed = (
-        declared.where(_is_licence_file("file.path"))
-        .select("own", *named(ancestor=_DIRECTORY))
+        declared.where(is_licence_file("file.path"))
+        .select("own", *named(ancestor=_DIRECTORY, offered="explode(own.licences)"))
         .groupBy("ancestor")
-        .agg(*named(above=f"max_by(own, {precedence})"))
+        .agg(*named(first=f"max_by(own, {precedence})", licences="collect_set(offered)"))
+        .select("ancestor", *named(above="struct(first.match, first.declared_in, licences)"))
     )
-    ancestors = "transform(sequence(0, size(directory)), depth -> slice(directory, 1, depth))"
+    ancestors = "transform(sequence(1, size(directory)), depth -> slice(directory, 1, depth))"
     directories = listed.where("file.path IS NOT NULL").select(*named(directory=_DIRECTORY)).distinct()
     lineage = directories.select("directory", *named(ancestor=f"explode({ancestors})"))
     candidates = join_summary(lineage, licensed, ["ancestor"], "inner")
     return candidates.groupBy("directory").agg(*named(above="max_by(above, size(ancestor))"))
 
 
-def _is_licence_file(path: str) -> str:
-    return f"(substring_index({path}, '/', -1) RLIKE {_LICENCE_FILE})"
+def _name_of(match: str) -> str:
+    return f"coalesce({match}.licence, '{UNRECOGNISED}')"

@@ -1,22 +1,48 @@
 """Licence scans: cosines against plain arithmetic, and inheritance by hand. The notices are made up for the tests."""
 
 import math
+import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import pairwise
 from pathlib import Path
 
 import pytest
 
 from tallymill.llm import jobs
+from tallymill.llm.licence_files import is_licence_file
 from tallymill.llm.licence_templates import FULL_TEXTS, RIGHTS_RESERVED, TEMPLATES
 from tallymill.llm.licences import scan_licences
-from tests.llm.corpus import cluttered, frame, prose
+from tests.llm.corpus import cluttered, frame, prose, sample_rows
 from tests.support import rows
 
-FILES = jobs.SCHEMAS["files"]
+FILES = "doc_id long, path string, text string"
 MIT, APACHE, BSD = (max(TEMPLATES[name], key=len) for name in ("MIT", "Apache-2.0", "BSD-3-Clause"))
 
+LICENCE_NAMES = """LICENSE LICENCE license LICENSE.txt LICENCE.txt License.rst LICENSE.md LICENSE-2.0.txt UNLICENSE
+    COPYING COPYING3 COPYING.LIB COPYING.LESSER MIT-LICENSE mit-license.txt LICENSE-MIT LICENSE-APACHE LICENSE-DATA
+    LICENSE.GPL LICENSE.BSD LICENSE.MPL license.gplv3""".split()
+OTHER_NAMES = """main.c license_checker.py LICENSE.py license.js copying.c licence_form.html licensees.md sublicense.sql
+    LICENSED license-notes.md""".split()
+
+# Headers, and the licences that each one offers.
+HEADERS = {
+    None: set(),
+    "Copyright 2020 Some Works\nAsk us first.": set(),
+    "# This file is not released under the MIT License.": set(),
+    "-- This file is not released\n-- under the Apache License, Version 2.0.": set(),
+    'note = "a rival comes under the GNU Lesser General Public License, version 2.1"': set(),
+    "No longer licensed under the MIT License. Released under the ISC License.": {"ISC"},
+    "\ufeff# RELEASED UNDER THE MIT LICENSE.\r": {"MIT"},
+    " * Licensed under the GNU General Public License,\n * version 3.": {"GPL-3.0"},
+    "// Licensed under the BSD\r\n// 2-Clause License.": {"BSD-2-Clause"},
+    "# SPDX-License-Identifier:\n# LGPL-2.1-only": {"LGPL-2.1"},
+    "// SPDX-License-Identifier: MIT OR Apache-2.0": {"MIT", "Apache-2.0"},
+    "// SPDX-License-Identifier: (GPL-2.0-or-later OR ISC) AND MIT": {"GPL-2.0", "ISC", "MIT"},
+    "// SPDX-License-Identifier: LicenseRef-House": {"NOASSERTION"},
+    "# This work is licensed under the\n# house terms of its makers.": {"NOASSERTION"},
+}
+
 
 def commented(text):
     return "".join(f" * {line.strip()}\n" for line in text.splitlines())
@@ -47,7 +73,7 @@ def test_the_similarity_is_the_cosine_of_tf_idf_vectors(spark):
     assert (found["licence"], found["similarity"]) == ("A", pytest.approx(cosine, abs=1e-6))
 
 
-def test_a_file_has_its_own_licence_or_that_of_the_nearest_licence_file(spark, tmp_path):
+def test_a_file_has_its_own_licence_or_that_of_the_nearest_licence_file(spark):
     tree = {
         "app/LICENSE.txt": f"Copyright (c) 2021 Some Body\n\n{MIT}\n\nTHE SOFTWARE IS PROVIDED AS IS.",
         "app/a/b/c/deep.py": "print('the licence plate')",
@@ -59,8 +85,8 @@ def test_a_file_has_its_own_licence_or_that_of_the_nearest_licence_file(spark, t
         "app/closed/y.js": "let y",
         "apple/z.js": "let z",
     }
-    frame(spark, FILES, [(1, *file) for file in tree.items()]).write.parquet(str(tmp_path / "files.parquet"))
-    assert rows(jobs.file_licences(spark, tmp_path), "path", "licence", "inherited", "declared_in") == [
+    found = scan_licences(frame(spark, FILES, [(1, *file) for file in tree.items()]))
+    assert rows(found, "path", "licence", "inherited", "declared_in") == [
         ("app/LICENSE.txt", "MIT", False, "app/LICENSE.txt"),
         ("app/a/b/c/deep.py", "MIT", True, "app/LICENSE.txt"),
         ("app/closed/LICENCE", "NOASSERTION", False, "app/closed/LICENCE"),
@@ -96,7 +122,68 @@ def test_legal_words_in_prose_are_no_notice(spark):
         "By Jane Doe. This work is licensed under the Frobnitz License.",
     ]
     files = [(n, f"{n}.txt", text) for n, text in enumerate(texts)]
-    assert rows(scan_licences(frame(spark, FILES, files)).where("licence IS NOT NULL")) == []
+    found = scan_licences(frame(spark, FILES, files)).where("licence IS NOT NULL")
+    assert rows(found, "doc_id", "licence", "similarity") == [(3, "NOASSERTION", None)]
+
+
+def test_which_names_are_licence_files(spark):
+    names = frame(spark, "path string", [(f"licenses/{name}",) for name in (*LICENCE_NAMES, *OTHER_NAMES)])
+    assert {Path(path).name for (path,) in rows(names.where(is_licence_file("path")))} == set(LICENCE_NAMES)
+
+
+def plain_scan(files):
+    """By file id, the licences on offer and whether they are inherited. `files` are (id, tree, path, own licences)."""
+    folders, found = defaultdict(set), {}
+    for _, tree, path, own in files:
+        if Path(path).name in LICENCE_NAMES:
+            folders[tree, Path(path).parent] |= own or {"NOASSERTION"}
+    for file_id, tree, path, own in files:
+        above = next((folders[tree, folder] for folder in Path(path).parents if (tree, folder) in folders), None)
+        if own or Path(path).name in LICENCE_NAMES:
+            found[file_id] = (sorted(own or {"NOASSERTION"}), False)
+        else:
+            found[file_id] = (sorted(above), True) if above else (None, None)
+    return found
+
+
+def assert_like_the_plain_scan(scanned, files):
+    found = rows(scanned, "file_id", "all_licences", "inherited", "licence")
+    assert {file_id: (offered, inherited) for file_id, offered, inherited, _ in found} == plain_scan(files)
+    assert all(licence in (offered or [None]) for _, offered, _, licence in found)
+
+
+def test_random_trees_equal_a_plain_scan(spark, tmp_path):
+    chance, files, meanings = random.Random(1), [], []
+    for file_id in range(900):
+        folders = chance.choices(["src", "src2", "Src", "src.old", "licenses", "é x"], k=chance.randint(0, 3))
+        name = chance.choice(LICENCE_NAMES if chance.random() < 0.15 else OTHER_NAMES)
+        place = (file_id, chance.randrange(8), "/".join([*folders, name]))
+        header = chance.choice([*HEADERS]) if name in LICENCE_NAMES or chance.random() < 0.4 else None
+        files.append((*place, header and f"{header}\n\n{prose(file_id, 20)}"))
+        meanings.append((*place, HEADERS[header]))
+    frame(spark, jobs.SCHEMAS["tree_files"], files).write.parquet(str(tmp_path / "tree_files.parquet"))
+    assert_like_the_plain_scan(jobs.document_licences(spark, tmp_path), meanings)
+
+
+def test_the_sample_trees_equal_a_plain_scan_for_key_words(spark, medium_dir):
+    key_words = {
+        "MIT": r"\bmit\b",
+        "Apache-2.0": "apache",
+        "BSD-3-Clause": "bsd",
+        "GPL-3.0": r"gnu general|\bgpl",
+        "LGPL-2.1": "lesser|lgpl",
+        "MPL-2.0": "mozilla|mpl",
+        "CC-BY-NC-4.0": "cc by nc",
+        "NOASSERTION": "house",
+    }
+
+    def stated(content):
+        words = re.sub(r"\W+", " ", (content or "").lower())
+        notices = " ".join(re.findall(r"(?:identifier|(?<!not )(?:licensed|released) under)((?: \w+){1,3})", words))
+        return {licence for licence, pattern in key_words.items() if re.search(pattern, notices)}
+
+    files = [(*place, stated(content)) for *place, content in map(dict.values, sample_rows(medium_dir, "tree_files"))]
+    assert_like_the_plain_scan(jobs.document_licences(spark, medium_dir), files)
 
 
 def inherited_from(spark, licence_files):
