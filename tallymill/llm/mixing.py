@@ -58,8 +58,10 @@ def plan_mix(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_copies
 
     Null is a source of its own. A source without a positive weight gets nothing, and one listed
     twice gets the sum. A null or empty text has size 0 and is taken once if its source has a
-    target. Rows with the same `doc_id`, source and size get the same number of copies. Other columns
-    are ignored, and an empty table gives no rows.
+    target. Rows with the same `doc_id`, source and size get the same number of copies; other ties in
+    size get the same rate, and are rounded by a hash. A text of any length is taken whole or not at all,
+    so a source of few, very long texts may miss its target by up to one of them. Other columns are
+    ignored, and an empty table gives no rows.
     """
     documents = materialize(docs.select(*named(document=_DOCUMENT)), "sizes")
     planned = join_summary(documents, _copies(documents, weights, share, max_copies), ["document"], "inner")

@@ -40,7 +40,8 @@ def pack_layout(
     """Where each piece goes, without moving the ids themselves.
 
     Returns `doc_id`, `piece`, `start`, `length`, `ids_crc32`, `sequence_id` and `offset`, the piece's
-    place in its sequence, gapless from 0.
+    place in its sequence, gapless from 0. Pieces of equal length are taken in order of their checksum,
+    then `doc_id` and `piece`. Odd rows are treated as by `cut_into_pieces`; an empty table gives no rows.
     """
     pieces = cut_into_pieces(docs, vocabulary, capacity).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return _pack(pieces, -(-docs.count() // shard_size), capacity, _layout_rows, _LAYOUT_COLUMNS)
@@ -52,7 +53,7 @@ def pack_sequences(
     """The sequences to train on, unpadded.
 
     Returns `sequence_id`, `n_tokens`, the pieces' `doc_ids` and `lengths` in order, for attention
-    masks, and `ids` as little-endian unsigned 32-bit integers.
+    masks, and `ids` as little-endian unsigned 32-bit integers. Ties and odd rows are as in `pack_layout`.
     """
     pieces = cut_into_pieces(docs, vocabulary, capacity).withColumn("ids_crc32", F.crc32("ids"))
     return _pack(pieces, -(-docs.count() // shard_size), capacity, _sequence_rows, _SEQUENCE_COLUMNS)

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import pytest
 
@@ -91,3 +92,50 @@ def test_odd_rows(spark):
 def test_an_empty_table_gives_no_rows(spark):
     docs = frame(spark, DOCUMENTS, [])
     assert mixing.plan_mix(docs, mixing.cycled_weights(docs, (1,))).isEmpty()
+
+
+def root_by_bisection(rising, low, high):
+    for _ in range(200):
+        middle = (low + high) / 2
+        low, high = (middle, high) if rising(middle) < 0 else (low, middle)
+    return high
+
+
+def plain_targets(totals, weights):
+    def targets(level):
+        return [min(2 * total, level * weight) for total, weight in zip(totals, weights)]
+
+    return targets(root_by_bisection(lambda level: sum(targets(level)) - 1.5 * sum(totals), 0, 2 * sum(totals)))
+
+
+def least_entropy_rates(sizes, target):
+    """Knows nothing of the dual: moves words between two documents at a time, as far as that lowers the entropy."""
+    rates = [target / sum(sizes)] * len(sizes)
+    for one, other in [*combinations(range(len(sizes)), 2)] * 30:
+        words = rates[one] * sizes[one] + rates[other] * sizes[other]
+
+        def rest(rate):
+            return max((words - rate * sizes[one]) / sizes[other], 1e-300)
+
+        def slope(rate):
+            return math.log(max(rate, 1e-300)) / sizes[one] - math.log(rest(rate)) / sizes[other]
+
+        lowest, highest = max((words - 2 * sizes[other]) / sizes[one], 0), min(words / sizes[one], 2)
+        rates[one] = root_by_bisection(slope, lowest, highest)
+        rates[other] = rest(rates[one])
+    return rates
+
+
+def test_targets_and_rates_equal_those_of_a_plain_solver(spark):
+    chance = random.Random(4)
+    longest = {"a": 8, "b": 90, "c": 40, "d": 70, "e": 20}
+    sizes = {source: [chance.randint(1, most) for _ in range(6)] for source, most in longest.items()}
+    docs = frame(spark, DOCUMENTS, [(n, name, "w " * size) for name in sizes for n, size in enumerate(sizes[name])])
+    plan = mixing.plan_mix(docs, mixing.cycled_weights(docs, (3, 1, 2)), share=1.5)
+    found = rows(plan, "source", "doc_id", "target", "rate")
+
+    targets = plain_targets([sum(own) for own in sizes.values()], (3, 1, 2, 3, 1))
+    rates = [rate for own, target in zip(sizes.values(), targets) for rate in least_entropy_rates(own, target)]
+    assert [target for _, doc_id, target, _ in found if doc_id == 0] == pytest.approx(targets)
+    assert [rate for *_, rate in found] == pytest.approx(rates, abs=2e-3)
+    assert min(rates) < 1 and max(rates) == pytest.approx(2)

@@ -1,9 +1,11 @@
 """Secret scans: the patterns against Python's, and the model on unseen tokens. All credentials are made up."""
 
 import hashlib
+import math
 import random
 import re
 import string
+from itertools import pairwise
 
 import pytest
 
@@ -116,3 +118,34 @@ def test_an_empty_table_gives_no_rows_and_a_scan_needs_no_shuffle(spark, small_d
     assert secret_scan.find_secrets(nothing, model).isEmpty()
     secret_scan.find_secrets(jobs.read_table(spark, small_dir, "documents"), model).explain()
     assert not re.search("Exchange|Python|Arrow|Pandas", capsys.readouterr().out)
+
+
+def plain_markov_model(samples):
+    """The probability of one character after another, which is '' at the start, counted from `samples`."""
+    classes = ("", string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_-")
+    pairs = [pair for sample in samples for pair in pairwise(["", *sample])]
+
+    def class_of(char):
+        return next(members for members in classes if char in members)
+
+    def probability(before, char):
+        after_class = [class_of(second) for first, second in pairs if class_of(first) == class_of(before)]
+        by_class = (after_class.count(class_of(char)) + 1) / (len(after_class) + len(classes)) / len(class_of(char))
+        after_char = [second for first, second in pairs if first == before]
+        return 0.7 * (after_char.count(char) + by_class) / (len(after_char) + 1) + 0.3 * by_class
+
+    return probability
+
+
+def test_scores_are_the_log_likelihood_ratios_of_two_plain_markov_models(spark):
+    chance = random.Random(5)
+    keys = ["".join(chance.choices(string.ascii_letters + string.digits + "+/", k=20)) for _ in range(60)]
+    names = [prose(seed, 3).title().replace(" ", chance.choice(["", "_"])) for seed in range(60)]
+    labelled = [(key, True) for key in keys[10:]] + [(name, False) for name in names[10:]]
+    model = secret_scan.fit(frame(spark, "sample string, is_secret boolean", labelled))
+    secret, ordinary = plain_markov_model(keys[10:]), plain_markov_model(names[10:])
+
+    tokens = frame(spark, "token string", [(token,) for token in keys[:10] + names[:10]])
+    for token, score in rows(tokens.selectExpr("token", model.score("token"))):
+        ratio = sum(math.log(secret(*pair) / ordinary(*pair)) for pair in pairwise(["", *token]))
+        assert score == pytest.approx(ratio, abs=0.005 * len(token))
