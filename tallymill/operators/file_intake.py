@@ -1,6 +1,6 @@
 """Taking in hand-edited CSV files from their raw text, whatever their columns.
 
-Each row of `files` is one file: `file_id`, `source_code`, `delivered_at` and the whole `content`. It is
+Each row of `files` is one file: its `file_id`, the whole `content`, and columns that its lines keep. It is
 split strictly, in the JVM, so that a broken file is set aside whole and never repaired into wrong rows.
 """
 
@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 
 from tallymill.functions import csv_lines
 from tallymill.functions.expressions import evaluated_once, named, quoted, struct_of
+from tallymill.operators.skew import join_summary
 
-_FILE = ("file_id", "source_code", "delivered_at")
 _DECIMAL = r"\A *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z"
 
 
@@ -25,12 +25,13 @@ def split_files(files: DataFrame) -> DataFrame:
     reason = """CASE WHEN content IS NULL THEN 'no content' WHEN records IS NULL THEN 'unclosed quote'
         WHEN size(records) = 0 THEN 'no record'
         WHEN exists(records, cells -> size(cells) > size(records[0])) THEN 'more fields than the header' END"""
+    file = files.drop("content").columns
     return (
         files.select("*", *named(records=evaluated_once(csv_lines.records("content"))))
-        .select(*_FILE, "records", *named(reason=reason))
-        .select(*_FILE, "reason", *named(records="if(reason IS NULL, records, NULL)"))
+        .select(*file, "records", *named(reason=reason))
+        .select(*file, "reason", *named(records="if(reason IS NULL, records, NULL)"))
         .select("*", *named(header=evaluated_once("records[0]")))
-        .selectExpr(*_FILE, "reason", "header", "posexplode_outer(records) AS (position, cells)")
+        .selectExpr(*file, "reason", "header", "posexplode_outer(records) AS (position, cells)")
         .selectExpr("* EXCEPT (position)", "coalesce(position, 0) + 1 AS line_no")
     )
 
@@ -54,8 +55,7 @@ def typed_lines(lines: DataFrame, fields: Mapping[str, str]) -> DataFrame:
         .select("*", *named(**values))
         .select("*", *named(bad_numbers=f"map_filter(map({', '.join(unread)}), (name, text) -> text IS NOT NULL)"))
         .select(
-            *_FILE,
-            "line_no",
+            *lines.drop("reason", "header", "cells").columns,
             *named(outcome=outcome, header="if(line_no = 1, header, NULL)"),
             *fields,
             "bad_numbers",
@@ -90,6 +90,30 @@ def column_types(lines: DataFrame) -> DataFrame:
     )
 
 
+def delivered_rows(typed: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+    """The rows of `typed_lines` whose `file_id` is a `delivery_id` and a `name`, numbered through each delivery.
+
+    A delivery's files count in order of their names.
+    """
+    rows = typed.where("line_no > 1")
+    lines_before = "sum(count) OVER (PARTITION BY file_id.delivery_id ORDER BY file_id.name) - count"
+    offsets = rows.groupBy("file_id").count().select("file_id", *named(lines_before=lines_before))
+    place = named(delivery_id="file_id.delivery_id", line_no="int(lines_before + line_no - 1)")
+    return join_summary(rows, offsets, ["file_id"]).select(*place, *fields)
+
+
+def delivered_headers(types: DataFrame) -> DataFrame:
+    """Per `delivery_id`, the `header` that the `column_types` of its files make together: the widest type wins."""
+    dtype = """CASE WHEN sum(n_text) > 0 OR sum(n_empty + n_numbers) = 0 THEN 'text'
+        WHEN any(dtype = 'float') THEN 'float' ELSE 'integer' END"""
+    return (
+        types.groupBy("file_id.delivery_id", *named(name="nullif(column_name, '')"))
+        .agg(*named(column_no="min(column_no)", dtype=dtype))
+        .groupBy("delivery_id")
+        .agg(*named(header="sort_array(collect_list(struct(column_no, struct(name, dtype) AS column))).column"))
+    )
+
+
 def _number(cell: str) -> str:
     """Spark's cast alone would also take '61d', 'NaN' and numbers that are too large."""
     value = f"try_cast({cell} AS double)"

@@ -6,8 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.operators import decoded_reports, table_profile
-from tallymill.sources.delivered_csv import read_delivered_csv
+from tallymill.operators import decoded_reports, file_intake, table_profile
 from tallymill.sources.outputs import Outputs
 from tallymill.sources.pdf import PageDecoder, decode_reports, pdfplumber_pages
 from tallymill.sources.schemas import GLOBAL_FIELDS, MARKET_FIELDS
@@ -37,7 +36,8 @@ def report_pdf_decode(
 def market_folder_intake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read `market_files/delivery_id=<n>/*.csv` into `market_rows`, and their headers into `deliveries`.
 
-    This is the layout that `market_extract` writes, so an extract can be edited and handed back.
+    This is the layout that `market_extract` writes, so an extract can be edited and handed back. Files
+    are read as by `market_file_intake`, and those that cannot be read are listed in `unreadable_market_files`.
     """
     return _take_in(Tables(spark, data_dir), Outputs(spark, output_dir), "market", MARKET_FIELDS)
 
@@ -48,12 +48,16 @@ def global_folder_intake(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def _take_in(tables: Tables, outputs: Outputs, kind: str, fields: dict[str, str]) -> DataFrame:
-    files = read_delivered_csv(tables.spark, f"{tables.data_dir}/{kind}_files", fields)
-    announced = tables.read("deliveries")
-    deliveries = announced.join(files.headers.toDF("delivery_id", "header"), "delivery_id", "left").selectExpr(
+    lines = materialize(file_intake.split_files(tables.csv_files(f"{kind}_files")), "file-lines")
+    announced, headers = tables.read("deliveries"), file_intake.delivered_headers(file_intake.column_types(lines))
+    deliveries = announced.join(headers, "delivery_id", "left").selectExpr(
         *(f"coalesce(header, {name}) AS {name}" if name == "file_columns" else name for name in announced.columns)
     )
-    return _write_tables(outputs, **{f"{kind}_rows": files.rows, "deliveries": deliveries})
+    taken_in = {
+        f"{kind}_rows": file_intake.delivered_rows(file_intake.typed_lines(lines, fields), fields),
+        f"unreadable_{kind}_files": lines.where("reason IS NOT NULL").select("file_id.*", "reason"),
+    }
+    return _write_tables(outputs, **taken_in, deliveries=deliveries)
 
 
 def _write_tables(outputs: Outputs, **tables: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.functions.expressions import is_in
+from tallymill.functions.expressions import is_in, named, struct_of
 from tallymill.sources import catalogue, filesystem
 from tallymill.sources.schemas import SCHEMAS
 
@@ -46,6 +46,13 @@ class Tables:
         location = f"{self.data_dir}/{{{name}.parquet}}"
         return self.spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(location)
 
+    def csv_files(self, folder: str) -> DataFrame:
+        """The UTF-8 `content` of each `<folder>/delivery_id=<n>/*.csv`, by a `file_id` of that id and its name."""
+        reader = self.spark.read.schema("value string, delivery_id bigint")
+        files = reader.text(f"{self.data_dir}/{folder}", wholetext=True, pathGlobFilter="*.csv")
+        file_id = struct_of("delivery_id", name="_metadata.file_name")
+        return files.select(*named(file_id=file_id, content="make_valid_utf8(value)"))
+
     def deliveries(self, *kinds: str) -> DataFrame:
         """The delivered files of the given kinds."""
         return self.read("deliveries").where(is_in("kind", kinds))

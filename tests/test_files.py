@@ -13,11 +13,10 @@ from tallymill.plans.loading.jobs import market_csv_roundtrip
 from tallymill.settings import MAX_CATALOGUE_ROWS
 from tallymill.sources import catalogue
 from tallymill.sources.database import append_to_database
-from tallymill.sources.delivered_csv import read_delivered_csv
 from tallymill.sources.outputs import Outputs
-from tallymill.sources.schemas import MARKET_COLUMNS, MARKET_FIELDS
+from tallymill.sources.schemas import MARKET_COLUMNS
 from tallymill.sources.tables import Tables
-from tests.support import delivery, market, market_file, rows, settings
+from tests.support import delivery, market, market_file, rows, settings, write_part
 
 
 def written_table(spark, out, name):
@@ -47,9 +46,10 @@ def test_csv_with_another_header_is_not_read(spark, out):
 
 def test_an_extract_can_be_read_back_as_delivered_files(spark, small_dir, out):
     extracted = market_extract(spark, small_dir, out)
-    files = read_delivered_csv(spark, str(out / "market_files"), MARKET_FIELDS)
+    write_part(out, "deliveries", [])
+    exchange.market_folder_intake(spark, out, out)
     columns = ("delivery_id", *MARKET_COLUMNS)
-    assert rows(files.rows, *columns) == rows(extracted.replace("", None), *columns)
+    assert rows(written_table(spark, out, "market_rows"), *columns) == rows(extracted.replace("", None), *columns)
 
 
 def test_intake_matches_columns_by_name_and_records_the_header(spark, data, out):
@@ -58,18 +58,23 @@ def test_intake_matches_columns_by_name_and_records_the_header(spark, data, out)
         "delivery_id=1/a.csv": '\ufeffvalue_pct,remark,country_code\r\n61.5,"two\nlines",NA\r\n,x,AD\r\n',
         "delivery_id=1/b.csv": "value_pct,remark,country_code\n7,y,BV\n",
         "delivery_id=2/a.csv": "country_code,value_pct,page_number\nNA,61%,4\n",
+        "delivery_id=2/cut.csv": 'country_code\n"NA',
+        "delivery_id=4/wide.csv": f"{'x,' * 500}value_pct\n{',' * 500}9\n",
     }
     for name, text in files.items():
         path = Path(folder) / "market_files" / name
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(text.encode())
 
-    assert rows(exchange.market_folder_intake(spark, folder, out)) == [("deliveries", 3), ("market_rows", 4)]
+    sizes = rows(exchange.market_folder_intake(spark, folder, out))
+    assert sizes == [("deliveries", 3), ("market_rows", 5), ("unreadable_market_files", 1)]
+    assert rows(written_table(spark, out, "unreadable_market_files")) == [(2, "cut.csv", "unclosed quote")]
     assert rows(written_table(spark, out, "market_rows"), "delivery_id", "line_no", "country_code", "value_pct") == [
         (1, 1, "NA", 61.5),
         (1, 2, "AD", None),
         (1, 3, "BV", 7.0),
         (2, 1, "NA", None),
+        (4, 1, None, 9.0),
     ]
     headers = written_table(spark, out, "deliveries").select("delivery_id", "file_columns.name", "file_columns.dtype")
     assert rows(headers) == [
