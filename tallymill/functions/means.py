@@ -1,50 +1,96 @@
-"""Means of doubles that compare as the decimals do that people wrote, in any order of the rows.
+"""Means of finite doubles that compare exactly as the decimals do that people wrote, in any order of the rows.
 
-A mean is carried as *parts* that merge by plain aggregates. Values of up to 6 digits before the point
-and 18 after it are summed exactly. A mean with any other value among its terms is taken in doubles.
+A value is taken in its shortest decimal form and cut into four *limbs* of six digits, the lowest of
+which counts 10^(6 * `magnitude`). Limbs of one magnitude add up as longs, for up to 9 * 10^12 rows. A mean
+is the list of these sums, one per magnitude that occurs, so it has a hundred-odd entries at most.
 """
 
-from tallymill.functions.expressions import struct_of
+from __future__ import annotations
 
-_SCALE = 18
-_MERGES = dict.fromkeys(("n_terms", "n_exact", "exact_sum", "rough_sum"), "sum") | {"lowest": "min", "highest": "max"}
+from pyspark.sql import DataFrame
 
+from tallymill.functions.expressions import array_of, named, struct_of
 
-def parts_of(value: str) -> dict[str, str]:
-    """The columns with the parts of one `value`, which may be null."""
-    exact = f"try_cast({value} AS decimal({_SCALE + 6}, {_SCALE}))"
-    own = {"n_terms": f"int({value} IS NOT NULL)", "n_exact": f"int(double({exact}) = {value})", "exact_sum": exact}
-    return dict.fromkeys(_MERGES, value) | own
+_DIGITS = 6
+_BASE = 10**_DIGITS
+_LIMBS = tuple(f"limb_{place}" for place in range(4))
+_MERGES = dict.fromkeys(("n_terms", *_LIMBS), "sum") | {"lowest": "min", "highest": "max"}
+_WIDE = "decimal(38, 0)"
 
 
-def merged_parts(among: str | None = None) -> dict[str, str]:
-    """Aggregates: the columns with the parts of all rows, or of those for which `among` holds."""
-    only = f" FILTER (WHERE {among})" if among else ""
-    return {part: f"{merge}({part}){only}" for part, merge in _MERGES.items()}
+def with_parts(rows: DataFrame, value: str) -> DataFrame:
+    """`rows` with the `magnitude` and the other parts of the SQL `value`, which may be null."""
+    millionths = f"rint(term * {_BASE})"
+    # Nearly all values can be cut by arithmetic. The others are spelt out, as in 1.25000000000000e+07.
+    is_plain = f"abs(term) < {_BASE} AND {millionths} / {_BASE} = term"
+    short, longer, longest = (f"format_string('%.{decimals}e', abs(term))" for decimals in (14, 15, 16))
+    spelling = f"""CASE WHEN term IS NULL OR {is_plain} THEN NULL WHEN double({short}) = abs(term) THEN {short}
+        WHEN double({longer}) = abs(term) THEN {longer} ELSE {longest} END"""
+    exponent = "(try_cast(substring_index(spelling, 'e', -1) AS int) - instr(spelling, 'e') + 3)"
+    digits = f"replace(substring_index(spelling, 'e', 1), '.') || repeat('0', pmod({exponent}, {_DIGITS}))"
+    padded = f"lpad({digits}, {_DIGITS * len(_LIMBS)}, '0')"
 
+    def limb(place: int) -> str:
+        spelt = f"bigint(sign(term)) * bigint(substr({padded}, {-_DIGITS * (place + 1)}, {_DIGITS}))"
+        return f"if(spelling IS NULL, bigint({millionths}) div {_BASE**place} % {_BASE}, {spelt})"
 
-def mean_of(among: str) -> str:
-    """Aggregate: the `merged_parts` as one struct, for `value` and `sign_of_difference`."""
-    return struct_of(**merged_parts(among))
+    parts = named(
+        magnitude=f"if(spelling IS NULL, -1, int(floor({exponent} / {_DIGITS})))",
+        n_terms="int(term IS NOT NULL)",
+        **{name: limb(place) for place, name in enumerate(_LIMBS)},
+        lowest="term",
+        highest="term",
+    )
+    return rows.select("*", *named(term=value)).select("*", *named(spelling=spelling)).select(*rows.columns, *parts)
 
 
-def value(mean: str) -> str:
-    """The mean as a double; null if it has no terms."""
-    rough = f"least(greatest(try_divide({mean}.rough_sum, {mean}.n_terms), {mean}.lowest), {mean}.highest)"
-    return f"if({_is_exact(mean)}, double({mean}.exact_sum / {mean}.n_terms), {rough})"
+def merged_parts() -> dict[str, str]:
+    """Aggregates: the parts of all rows of a group. The `magnitude` must be among its keys."""
+    return {part: f"{merge}({part})" for part, merge in _MERGES.items()}
 
 
-def sign_of_difference(left: str, right: str) -> str:
-    """-1, 0 or 1 as the `left` mean is below, equal to or above the `right` one. Exact sums are not divided."""
+def mean_of(among: str) -> str:
+    """Aggregate: the mean of the `merged_parts` for which `among` holds, for `value` and `sign_of_difference`."""
+    only = f"FILTER (WHERE {among})"
+    overall = {part: f"{_MERGES[part]}({part}) {only}" for part in ("n_terms", "lowest", "highest")}
+    return struct_of(**overall, sums=f"collect_list({struct_of('magnitude', *_LIMBS)}) {only}")
 
-    def cross_product(mean: str, other: str) -> str:
-        # As a whole number, the sum loses no decimals when it is multiplied.
-        units = f"CAST(try_multiply({mean}.exact_sum, {10**_SCALE}BD) AS decimal(38, 0))"
-        return f"if({_is_exact(mean)}, try_multiply({units}, {other}.n_terms), NULL)"
 
-    exact = f"try_subtract({cross_product(left, right)}, {cross_product(right, left)})"
-    return f"coalesce(sign({exact}), sign({value(left)} - {value(right)}))"
+def value(mean: str) -> str:
+    """The mean as a double; null if it has no terms."""
+    size = "length(string(abs(total.amount)))"
+    leading_digits = "CAST(rpad(string(abs(total.amount)), 31, '0') AS decimal(31, 0))"
+    quotient = f"double({leading_digits} / {mean}.n_terms || 'e' || ({_DIGITS} * total.magnitude + {size} - 31))"
+    exact = _added_up(_terms(mean, "1"), f"sign(total.amount) * {quotient}")
+    return f"if({mean}.lowest < {mean}.highest, {exact}, {mean}.lowest)"
 
 
-def _is_exact(mean: str) -> str:
-    return f"{mean}.n_exact = {mean}.n_terms"
+def sign_of_difference(left: str, right: str) -> str:
+    """-1, 0 or 1 as the `left` mean is below, equal to or above the `right` one. Nothing is divided or rounded."""
+    cross_products = f"concat({_terms(left, f'{right}.n_terms')}, {_terms(right, f'-{left}.n_terms')})"
+    exact = _added_up(cross_products, "int(sign(total.amount))")
+    return f"""CASE WHEN {left}.highest < {right}.lowest THEN -1 WHEN {left}.lowest > {right}.highest THEN 1
+        WHEN {left}.n_terms > 0 AND {right}.n_terms > 0 THEN {exact} END"""
+
+
+def _terms(mean: str, factor: str) -> str:
+    """An array of each limb's `magnitude`, and its `amount` times `factor`."""
+    terms = (
+        struct_of(magnitude=f"limbs.magnitude + {place}", amount=f"CAST(limbs.{name} AS {_WIDE}) * {factor}")
+        for place, name in enumerate(_LIMBS)
+    )
+    return f"flatten(transform({mean}.sums, limbs -> array({', '.join(terms)})))"
+
+
+def _added_up(terms: str, result: str) -> str:
+    """`result`, which is SQL over the `total` of `terms`.
+
+    They are added from the largest magnitude down. Once the total would pass 36 digits, all further
+    terms together cannot change its sign, nor its value as a double.
+    """
+    powers = array_of(_WIDE, (f"{_BASE**power}BD" for power in range(7)))
+    shifted = f"try_multiply(total.amount, {powers}[least(total.magnitude - term.magnitude, 6)])"
+    added = struct_of(magnitude="term.magnitude", amount=f"{shifted} + term.amount")
+    nothing = f"CAST(struct(1000, 0) AS struct<magnitude int, amount {_WIDE}>)"
+    step = f"(total, term) -> if(abs({shifted}) < {_BASE**6}BD, {added}, total)"
+    return f"aggregate(sort_array({terms}, false), {nothing}, {step}, total -> {result})"

@@ -74,21 +74,21 @@ def benchmark_outliers(rows: DataFrame) -> DataFrame:
     return numbered.select(*outliers.columns, *named(outlier_no="CAST(number AS int)"))
 
 
-def with_mean_parts(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Market rows with the `means.parts_of` their value, which counts as null if no rule compares its indicator."""
-    value = f"if({_is_compared(rules)}, value_pct, NULL)"
-    return rows.select("*", *named(compared_pct=value)).select("*", *named(**means.parts_of("compared_pct")))
+def cell_sums(rows: DataFrame, rules: Sequence[Rule], **aggregates: str) -> DataFrame:
+    """Per cell and `magnitude`: the `aggregates`, and the `means.merged_parts` of the values that a rule compares."""
+    parts = means.with_parts(rows, f"if({is_compared(rules)}, value_pct, NULL)")
+    return parts.groupBy(*CELL, "magnitude").agg(*named(**aggregates, **means.merged_parts()))
 
 
 def compared_cells(parts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Per file, country and comparison: the mean value of both sides and whether they are `violated`.
 
-    `parts` are rows `with_mean_parts`, or cells with those merged. Each goes to the comparisons that
-    it takes part in, which pairs the sides in one aggregate instead of a self-join.
+    `parts` are `cell_sums`. Each goes to the comparisons that it takes part in, which pairs the sides in
+    one aggregate instead of a self-join.
     """
     violated = f"{means.sign_of_difference('own', 'other')} != demanded_order"
     return (
-        parts.where(f"country_code IS NOT NULL AND n_terms > 0 AND {_is_compared(rules)}")
+        parts.where(f"country_code IS NOT NULL AND n_terms > 0 AND {is_compared(rules)}")
         .withColumnRenamed("indicator_code", "code")
         .selectExpr("*", f"inline({constant_rows(_comparisons(rules), _COMPARISON_FIELDS)})")
         .where("code = indicator_code OR code = other_code")
@@ -136,7 +136,8 @@ def consistency(files: DataFrame, parts: DataFrame, rules: Sequence[Rule]) -> Da
     )
 
 
-def _is_compared(rules: Sequence[Rule]) -> str:
+def is_compared(rules: Sequence[Rule]) -> str:
+    """SQL for whether a row's indicator is one side of some comparison."""
     codes = {comparison[side] for comparison in _comparisons(rules) for side in ("indicator_code", "other_code")}
     return is_in("indicator_code", sorted(codes))
 

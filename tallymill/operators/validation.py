@@ -133,22 +133,26 @@ def _judged_further(files: DataFrame) -> DataFrame:
 def _tallies(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Row counts per file at each `level`: every 'indicator', every 'country', and each 'cell' that a check needs.
 
-    Those are the cells that repeat, have a real null or are compared; they also have the parts of their mean.
+    Those are the cells that repeat, have a real null or are compared, as `plausibility.cell_sums`. The rows
+    are aggregated once, per cell, and the other levels are rolled up from the cells.
     """
     tests = _FILE_TESTS | COVERAGE_TESTS
-    level = """CASE WHEN grouping(country_code) = 1 THEN 'indicator' WHEN grouping(indicator_code) = 1 THEN 'country'
-        ELSE 'cell' END"""
-    tallies = (
-        plausibility.with_mean_parts(rows, rules)
-        .select("*", *named(**tests))
-        .groupingSets([["delivery_id", "indicator_code"], ["delivery_id", "country_code"], list(CELL)], *CELL)
-        .agg(*named(level=level, **{name: f"count_if({name})" for name in tests}, **means.merged_parts()))
+    cells = plausibility.cell_sums(rows, rules, **{name: f"count_if({test})" for name, test in tests.items()})
+    is_needed = f"n_rows > 1 OR n_real_nulls > 0 OR {plausibility.is_compared(rules)}"
+    levels = f"if({is_needed}, array('indicator', 'country', 'cell'), array('indicator', 'country'))"
+    keys = named(
+        country_code="if(level = 'indicator', NULL, country_code)",
+        indicator_code="if(level = 'country', NULL, indicator_code)",
+        magnitude="if(level = 'cell', magnitude, NULL)",
     )
-    return materialize(tallies.where("level != 'cell' OR n_rows > 1 OR n_real_nulls > 0 OR n_terms > 0"), "tallies")
+    counters = {name: f"sum({name}) FILTER (WHERE level != 'country')" for name in tests}
+    parts = {name: f"{merged} FILTER (WHERE level = 'cell')" for name, merged in means.merged_parts().items()}
+    by_level = cells.select("*", *named(level=f"explode({levels})")).groupBy("delivery_id", "level", *keys)
+    return materialize(by_level.agg(*named(**counters, **parts)), "tallies")
 
 
 def _repeated_cells(tallies: DataFrame) -> DataFrame:
-    return tallies.where("level = 'cell' AND n_rows > 1").selectExpr(*CELL, "n_rows AS n_copies")
+    return tallies.where("level = 'cell'").groupBy(*CELL).agg(*named(n_copies="sum(n_rows)")).where("n_copies > 1")
 
 
 def _unknown_countries(tallies: DataFrame, markets: Sequence[Market]) -> DataFrame:

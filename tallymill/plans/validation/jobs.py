@@ -131,7 +131,7 @@ def consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logical relations between pairs of indicators, tested in every country of every file."""
     tables = Tables(spark, data_dir)
     rows = tables.read("market_rows")
-    parts = plausibility.with_mean_parts(rows, tables.rules)
+    parts = plausibility.cell_sums(rows.where(plausibility.is_compared(tables.rules)), tables.rules)
     return plausibility.consistency(rows.select("delivery_id").distinct(), parts, tables.rules).drop("description")
 
 

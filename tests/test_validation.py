@@ -110,6 +110,16 @@ def test_equal_means_violate_in_every_order_and_partitioning(spark, data, out):
         assert rows(jobs.validation_summary(spark, folder).where("n_warnings = 1"), "delivery_id") == violated
 
 
+def test_equal_means_beyond_a_million_violate_both_operators(spark, data):
+    above, below = ([{"op": op, "other_code": "single"}] for op in "><")
+    rules = [rule("above", comparisons=above), rule("below", comparisons=below), rule("single")]
+    pairs = [("NA", code, pct) for code in ("above", "below") for pct in (1000000.1, 1000000.2)]
+    orders = list(permutations([*pairs, ("NA", "single", 1000000.15)]))
+    cells = [row for file, order in enumerate(orders) for row in market_file(file, *order)]
+    checked = jobs.consistency_check(spark, data(indicator_rules=rules, market_rows=cells))
+    assert rows(checked, "outcome", "left_value") == [("violated", 1000000.15)] * 2 * len(orders)
+
+
 def test_the_report_names_every_unknown_country_under_one_issue(spark, data):
     cells = [*SOUND_CELLS, *((code, "high", 1.0) for code in ("XX", "na", "NA ", None))]
     folder = data(**CATALOGUE, deliveries=[delivery(1)], market_rows=market_file(1, *cells))
