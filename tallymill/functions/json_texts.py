@@ -1,7 +1,7 @@
 """Reading JSON bodies as text, for the few that Spark's parser cannot serve.
 
 That parser refuses valid JSON with a string of over 20 million characters, a name of over 50,000, a
-number of over 1,000 digits or over 1,000 levels of nesting, and it forgets how numbers were written.
+number of over 1,000 digits or over 1,000 levels of nesting.
 These functions have no such limits, since they only cut the text at its brackets and separators.
 """
 
@@ -31,37 +31,20 @@ _EMPTIED = {"object": "{}", "array": "[]"}
 def second_reading(body: Column) -> Column:
     """What a body holds, or null if it is not valid JSON after all.
 
-    `items` has each object's members as JSON texts, without what is nested inside their elements and members.
+    `member_texts` has each item's members as JSON texts. `outlines` has the same without what is nested
+    inside their elements and members.
     """
-    return _per_text(
-        _read,
+    result_type = DataType.fromDDL(
         """shape string, top_keys array<string>, list_key string, n_items int, first_item_fields array<string>,
-        total bigint, items array<map<string, string>>, item_texts array<string>""",
-    )(body)
-
-
-def field_previews(body: Column, length: int) -> Column:
-    """For each `field_name` and `json_type` among a usable body's items, the start of its first value as written."""
-
-    def previews(text: str) -> list[tuple[str, str, str]]:
-        found = {}
-        for item in _elements(_members(text.strip())["items"]):
-            for name, value in _members(item).items():
-                json_type = _type_name(value)
-                found.setdefault((name, json_type), _string(value) if json_type == "string" else value)
-        return [(*field, shown[:length]) for field, shown in found.items()]
-
-    return _per_text(previews, "array<struct<field_name string, json_type string, preview string>>")(body)
-
-
-def _per_text(function: Callable[[str], Any], result_ddl: str) -> Callable[[Column], Column]:
-    result_type = DataType.fromDDL(result_ddl)
+        total bigint, item_texts array<string>, member_texts array<map<string, string>>,
+        outlines array<map<string, string>>"""
+    )
     arrow_type = to_arrow_type(result_type)
 
-    def apply(texts: pa.Array) -> pa.Array:
-        return pa.array([function(text.as_py()) if text.is_valid else None for text in texts], arrow_type)
+    def read_each(bodies: pa.Array) -> pa.Array:
+        return pa.array([_read(text.as_py()) for text in bodies], arrow_type)
 
-    return F.arrow_udf(apply, result_type)
+    return F.arrow_udf(read_each, result_type)(body)
 
 
 def _read(body: str) -> dict[str, Any] | None:
@@ -73,6 +56,7 @@ def _read(body: str) -> dict[str, Any] | None:
     listed = _elements(body if list_key is None else members[list_key])
     total, items = members.get("total", "null"), members.get("items", "null")
     item_texts = _elements(items) if _type_name(items) == "array" else None
+    records = item_texts and [_members(item) if _type_name(item) == "object" else None for item in item_texts]
     return {
         "shape": _type_name(body) if _type_name(body) in _EMPTIED else "scalar",
         "top_keys": list(members),
@@ -80,19 +64,20 @@ def _read(body: str) -> dict[str, Any] | None:
         "n_items": len(listed),
         "first_item_fields": list(_members(listed[0])) if listed else [],
         "total": int(total) if _type_name(total) == "integer" else None,
-        "items": item_texts and [_outline(item) for item in item_texts],
         "item_texts": item_texts,
+        "member_texts": records,
+        "outlines": records and [record and _outline(record) for record in records],
     }
 
 
-def _outline(item: str) -> list[tuple[str, str]] | None:
+def _outline(record: dict[str, str]) -> dict[str, str]:
     def emptied(value: str) -> str:
         return _EMPTIED.get(_type_name(value), value)
 
     def shallow(value: str) -> str:
         return f"[{','.join(map(emptied, _elements(value)))}]" if _type_name(value) == "array" else emptied(value)
 
-    return [(name, shallow(value)) for name, value in _members(item).items()] if _type_name(item) == "object" else None
+    return {name: shallow(value) for name, value in record.items()}
 
 
 def _is_valid(text: str) -> bool:

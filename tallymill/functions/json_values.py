@@ -9,10 +9,24 @@ import uuid
 from tallymill.functions.expressions import quoted
 
 # Drawn anew in each process, so no body can contain it.
-_MARK = uuid.uuid4().hex
+_MARK = f"m{uuid.uuid4().hex}"
 
-# Everything up to the next number with a fraction or exponent that is not inside a string, and that number.
-_NEXT_FLOAT = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|-?[0-9]++(?![.eE]))*+)(-?[0-9][0-9.eE+-]*+)'
+
+def _above(limit: int) -> str:
+    """A pattern for the whole numbers above `limit`."""
+    digits = str(limit)
+    first_larger = (
+        f"{digits[:place]}[{int(digit) + 1}-9][0-9]{{{len(digits) - place - 1}}}"
+        for place, digit in enumerate(digits)
+        if digit != "9"
+    )
+    return f"(?=[0-9]{{{len(digits)}}})(?:[1-9][0-9]{{{len(digits)},}}+|{'|'.join(first_larger)})"
+
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?[0-9][0-9.eE+-]*+"
+_FLOAT = r"-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_BEYOND_A_LONG = f"{_above(2**63 - 1)}|-{_above(2**63)}"
 _NO_LENGTH_LIMITS = f"map('maxStringLen', '{2**31 - 1}', 'maxNumLen', '{2**31 - 1}')"
 _TYPES_BY_SCHEMA_START = {
     "STRI": "string",
@@ -40,6 +54,13 @@ def is_whole(parsed: str) -> str:
     return f"(try_variant_get({parsed}, '$[1]', 'string') <=> '{_MARK}')"
 
 
+def looks_whole(text: str) -> str:
+    """Whether `text` starts as JSON does and closes as many brackets as it opens, which no cut body does."""
+    brackets = f"regexp_replace({text}, {quoted(rf'{_STRING}?|[^"\[\]{{}}]++')}, '')"
+    is_balanced = f"2 * length(translate({brackets}, ']}}', '')) = length({brackets})"
+    return f"({text} RLIKE {quoted(r'^\s*+[-0-9"\[{tfn]')} AND {is_balanced})"
+
+
 def at_path(parsed: str, path: str, data_type: str) -> str:
     """The value at `path` (such as '.items') of a `parse_whole` result; null if there is none."""
     return f"if({is_whole(parsed)}, try_variant_get({parsed}, '$[0]{path}', '{data_type}'), NULL)"
@@ -50,21 +71,71 @@ def parse_long(text: str) -> str:
     return f"variant_get(from_json(concat('[', {text}, ']'), 'variant', {_NO_LENGTH_LIMITS}), '$[0]')"
 
 
+def with_numbers_as_written(text: str) -> str:
+    """`text` with marked strings in place of the numbers that Spark would round or respell. See `text_of`."""
+    return _with_replaced(text, rf"(?:{_FLOAT}|{_BEYOND_A_LONG})(?=\s*+[,\]}}])", f'"{_MARK}<$2>{_MARK}"')
+
+
+def with_long_integers_marked(text: str) -> str:
+    """`text` with a mark for `type_name` in place of each member that is an integer beyond 64 bits."""
+    ends_a_member = rf"(?=\s*+(?:}}|,\s*+{_STRING}\s*+:))"
+    marked = _with_replaced(text, f"(?:{_BEYOND_A_LONG}){ends_a_member}", f'{{"{_MARK}":0}}')
+    return f"if({text} RLIKE {quoted(r':\s*+-?[0-9]{19}')}, {marked}, {text})"
+
+
+def _with_replaced(text: str, number: str, replacement: str) -> str:
+    """Each match takes everything up to the next such `number` that is not inside a string."""
+    pattern = rf'\G((?:[^"0-9-]++|{_STRING}|(?!{number}){_NUMBER})*+)({number})'
+    return f"regexp_replace({text}, {quoted(pattern)}, {quoted(f'$1{replacement}')})"
+
+
+def _unmarked(text: str) -> str:
+    return f"""replace(replace({text}, '"{_MARK}<'), '>{_MARK}"')"""
+
+
+def text_of(value: str) -> str:
+    """A `value` that was parsed `with_numbers_as_written` as JSON text, without spaces and with sorted names."""
+    return _unmarked(f"to_json({value})")
+
+
+def tidied(text: str) -> str:
+    """The valid JSON `text` laid out as by `text_of`; as it is if its depth or names are beyond the parser."""
+    parsed = f"from_json({with_numbers_as_written(f"concat('[', {text}, ']')")}, 'variant', {_NO_LENGTH_LIMITS})"
+    return f"coalesce({text_of(f"variant_get({parsed}, '$[0]')")}, {text})"
+
+
+def string_in(text: str) -> str:
+    """The string that the JSON `text` spells, however long it is."""
+    return f"from_json(concat('[', {text}, ']'), 'array<string>', {_NO_LENGTH_LIMITS})[0]"
+
+
 def element_texts(text: str, member: str) -> str:
-    """The JSON text of each object in the array `member` of the object `text`, with all numbers as written.
+    """The JSON text of each object in the array `member` of the object `text`, with all numbers as written."""
+    elements = f"from_json({with_numbers_as_written(text)}, '{member} array<string>').{member}"
+    return f"transform({elements}, element -> {_unmarked('element')})"
+
+
+def same_content(text: str, other: str) -> str:
+    """Whether two results of `text_of` are equal but for how numbers are written. Null equals nothing.
 
-    Spark would pass fractions and exponents through a double, so they travel as marked strings.
+    Numbers are compared by their significant digits and their exponent, so none is rounded.
     """
-    marked = f"""regexp_replace({text}, {quoted(_NEXT_FLOAT)}, {quoted(f'$1"{_MARK}<$2>{_MARK}"')})"""
-    unmarked = f"""replace(replace(element, '"{_MARK}<'), '>{_MARK}"')"""
-    return f"transform(from_json({marked}, '{member} array<string>').{member}, element -> {unmarked})"
+    mantissa = "regexp_extract(token, '[0-9.]+', 0)"
+    digits = f"ltrim('0', replace({mantissa}, '.'))"
+    written = "try_cast(coalesce(regexp_substr(token, '(?<=[eE]).+'), '0') AS decimal(30, 0))"
+    exponent = f"{written} + length({digits}) - length(regexp_extract(token, '[.]([0-9]+)'))"
+    number = f"if({digits} = '', '0', if(token LIKE '-%', '-', '') || rtrim('0', {digits}) || 'e' || ({exponent}))"
+    plain = f"token -> if(token RLIKE '^[-0-9]', coalesce({number}, token), token)"
+    tokens = quoted(f'{_STRING}|{_NUMBER}|[^"0-9-]++')
+    one, two = (f"transform(regexp_extract_all({side}, {tokens}, 0), {plain})" for side in (text, other))
+    return f"coalesce({text} = {other} OR {one} = {two}, false)"
 
 
 def type_name(value: str) -> str:
     """The JSON type of `value`. An integer is a number written without fraction or exponent."""
     # Inside a lambda, CASE would work out the value's schema anew for every branch.
     names = ", ".join(f"'{start}', '{name}'" for start, name in _TYPES_BY_SCHEMA_START.items())
-    return f"map({names})[left(schema_of_variant({value}), 4)]"
+    return f"map({names})[left(replace(schema_of_variant({value}), 'OBJECT<{_MARK}: '), 4)]"
 
 
 def integer(value: str) -> str:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallymill.functions import json_texts, json_values
+from tallymill.functions import json_values
 from tallymill.functions.expressions import named, share_pct, struct_of
 from tallymill.functions.times import utc_month
-from tallymill.operators.api_records import ANSWERED, ANY_OBJECT, elements, without_copies
+from tallymill.operators.api_bodies import ANSWERED, read_bodies, with_repeats_flagged, without_copies
+from tallymill.operators.api_records import ANY_OBJECT, elements, spelt_out
 from tallymill.operators.skew import join_summary, narrowed_to
 from tallymill.workspace import materialize
 
@@ -28,62 +30,91 @@ TYPED_FIELDS = "transform(map_entries(item), member -> {})".format(
 )
 
 _FIELD = ("endpoint", "field_name")
-# Counts sightings among the rows of `field_values`.
-_SIGHTINGS = "count_if(coalesce(field_no, 0) = 0)"
+_EXAMPLE = {"response_id": "min(response_id)", "item_no": "min_by(item_no, response_id)"}
+# Holds for exactly one of the `_members` of each sighting.
+_STARTS_A_SIGHTING = "coalesce(field_no, 0) = 0"
+
+
+def field_profile(responses: DataFrame) -> DataFrame:
+    """Per endpoint, field and JSON type: how often it occurs, and one of its values."""
 
+    def take(read: DataFrame) -> DataFrame:
+        return _type_counts(_members(read).select("*", *named(json_type=json_values.type_name("value"))), "refused")
 
-def field_values(responses: DataFrame) -> DataFrame:
+    answered = _answered(responses)
+    flagged = with_repeats_flagged(answered, answered)
+    return _profile(read_bodies(flagged, take, json_values.with_long_integers_marked("body")), responses)
+
+
+def field_profile_of(sightings: DataFrame, responses: DataFrame) -> DataFrame:
+    """The `field_profile` of `responses` that were already parsed into `sightings` with `TYPED_FIELDS` as `fields`."""
+    objects = with_repeats_flagged(sightings.where("fields IS NOT NULL"), responses)
+    members = objects.selectExpr("*", "posexplode_outer(fields) AS (field_no, field)").select("*", "field.*")
+    return _profile(materialize(_type_counts(members), "field-counts"), responses)
+
+
+def _answered(responses: DataFrame, *columns: str) -> DataFrame:
+    return responses.where(ANSWERED).select("response_id", "endpoint", *columns, "status_code", "body")
+
+
+def _members(read: DataFrame) -> DataFrame:
     """`field_no`, `field_name` and the variant `value` of every top-level member of every sighting.
 
     A sighting without members keeps one row of nulls, so that it can still be counted.
     """
-    answered = responses.where(ANSWERED)
-    return (
-        elements(without_copies(answered, answered), ANY_OBJECT)
-        .where("item IS NOT NULL")
-        .select("response_id", "endpoint", "requested_at", "item")
-        .selectExpr("* EXCEPT (item)", "posexplode_outer(item) AS (field_no, field_name, value)")
-    )
+    objects = elements(read, ANY_OBJECT).where("item IS NOT NULL OR refused IS NOT NULL")
+    return objects.selectExpr("* EXCEPT (item)", "posexplode_outer(item) AS (field_no, field_name, value)")
 
 
-def field_profile(responses: DataFrame) -> DataFrame:
-    """Per endpoint, field and JSON type: how often it occurs, and one of its values."""
-    return _profile(field_values(responses).select("*", *named(json_type=json_values.type_name("value"))), responses)
+def _partial_counts(members: DataFrame, keys: Sequence[str], **tests: str) -> DataFrame:
+    """Rows that add up to how many members pass each of the `tests`, with the `response_id` and `item_no` of one.
 
+    The items of a response that `may_repeat` set one bit each instead of being counted, so copies change
+    nothing. That lets one scan and one aggregate serve both kinds of response.
+    """
+    word = named(repeat_id="if(may_repeat, response_id, NULL)", word_no="if(may_repeat, shiftright(item_no, 6), 0)")
+    counts = {
+        name: f"if(may_repeat, bit_count(bit_or(if({test}, shiftleft(1L, item_no), 0))), count_if({test}))"
+        for name, test in tests.items()
+    }
+    grouped = members.groupBy(*_FIELD, *keys, "may_repeat", *word)
+    return grouped.agg(*named(**counts, **_EXAMPLE)).drop("may_repeat", "repeat_id", "word_no")
 
-def field_profile_of(sightings: DataFrame, responses: DataFrame) -> DataFrame:
-    """The `field_profile` of `responses` that were already parsed into `sightings` with `TYPED_FIELDS` as `fields`."""
-    objects = sightings.where("fields IS NOT NULL").select("response_id", "item_no", "endpoint", "fields")
-    members = without_copies(objects, responses).selectExpr("*", "posexplode_outer(fields) AS (field_no, field)")
-    return _profile(members.select("*", "field.*"), responses)
+
+def _type_counts(members: DataFrame, *keys: str) -> DataFrame:
+    return _partial_counts(members, ["json_type", *keys], n="true", n_sightings=_STARTS_A_SIGHTING)
 
 
-def _profile(members: DataFrame, responses: DataFrame) -> DataFrame:
-    """An aggregate that carried a value would sort all `members`, so it notes a response that has one.
+def _profile(partial_counts: DataFrame, responses: DataFrame) -> DataFrame:
+    """An aggregate that carried a value would sort all members, so it only notes where one stands.
 
-    Only those few responses are then read again, as text, which also shows numbers as they were written.
+    Those few responses are then read again, in the slower way that keeps numbers as they were written.
     """
-    counts = members.groupBy(*_FIELD, "json_type").agg(
-        *named(n="count(*)", n_sightings=_SIGHTINGS, response_id="min(response_id)")
-    )
-    counts = materialize(counts, "field-counts")
-    previews = F.inline(json_texts.field_previews(F.col("body"), PREVIEW_LENGTH))
-    examples = narrowed_to(responses, counts, "response_id").join(counts, "response_id", "left_semi")
-    totals = counts.groupBy("endpoint").agg(*named(n_all="sum(n_sightings)"))
+    fields = partial_counts.where("field_name IS NOT NULL")
+    counts = fields.groupBy(*_FIELD, "json_type").agg(*named(n="sum(n)", **_EXAMPLE))
+    totals = partial_counts.groupBy("endpoint").agg(*named(n_all="sum(n_sightings)"))
+    holders = narrowed_to(_answered(responses), counts, "response_id")
+    texts = spelt_out(holders).selectExpr("response_id", "item_no", "explode(members) AS (field_name, text)")
+    preview = f"left(if(json_type = 'string', {json_values.string_in('text')}, text), {PREVIEW_LENGTH})"
     return (
         join_summary(counts, totals, ["endpoint"])
-        .join(examples.select("response_id", previews).distinct(), ["response_id", "field_name", "json_type"])
-        .select(*_FIELD, "json_type", "n", *named(pct=share_pct("n", "n_all")), "preview")
+        .join(texts.distinct(), ["response_id", "item_no", "field_name"], "left")
+        .select(*_FIELD, "json_type", "n", *named(pct=share_pct("n", "n_all"), preview=preview))
     )
 
 
 def schema_drift(responses: DataFrame) -> DataFrame:
     """Per endpoint, field and month: its fill rate, and whether it just 'appeared' or 'vanished'."""
-    counts = materialize(
-        field_values(responses)
-        .groupBy(*_FIELD, *named(month_start=utc_month("requested_at")))
-        .agg(*named(n_filled=f"count_if({json_values.is_present('value')})", n_sightings=_SIGHTINGS)),
-        "field-months",
+    tests = {"n_filled": json_values.is_present("value"), "n_sightings": _STARTS_A_SIGHTING}
+
+    def take(read: DataFrame) -> DataFrame:
+        return _partial_counts(_members(read), ["month_start", "refused"], **tests)
+
+    answered = _answered(responses.select("*", *named(month_start=utc_month("requested_at"))), "month_start")
+    counts = (
+        read_bodies(with_repeats_flagged(answered, answered), take)
+        .groupBy(*_FIELD, "month_start")
+        .agg(*named(**{name: f"sum({name})" for name in tests}))
     )
     months = counts.groupBy("endpoint", "month_start").agg(*named(n_records="sum(n_sightings)"))
     fields = counts.where("field_name IS NOT NULL").select(*_FIELD).distinct()
@@ -102,30 +133,36 @@ def schema_drift(responses: DataFrame) -> DataFrame:
 
 def field_cardinality(responses: DataFrame) -> DataFrame:
     """Per field with string or integer values, their estimated distinct number, from sketches of fixed size."""
-    fingerprint = "xxhash64(json_type, CAST(value AS string))"
-    return (
-        field_values(responses)
-        .select("*", *named(json_type=json_values.type_name("value")))
-        .where("json_type IN ('string', 'integer')")
-        .groupBy(*_FIELD)
-        .agg(
-            *named(
-                n_values="count(*)",
-                approx_distinct=f"hll_sketch_estimate(hll_sketch_agg({fingerprint}, {_CARDINALITY_BITS}))",
-            )
-        )
-    )
+    json_type = json_values.type_name("value")
+    fingerprint = f"if({json_type} IN ('string', 'integer'), xxhash64({json_type}, CAST(value AS string)), NULL)"
+    sketches = _sketches(responses, fingerprint, f"hll_sketch_agg(counted, {_CARDINALITY_BITS})")
+    estimate = "hll_sketch_estimate(hll_union_agg(sketch))"
+    return sketches.groupBy(*_FIELD).agg(*named(n_values="sum(n_values)", approx_distinct=estimate))
 
 
 def frequent_values(responses: DataFrame) -> DataFrame:
     """The dominant strings of every field, from a frequent-items sketch of fixed size."""
-    top = f"approx_top_k(text, {int(1 / FREQUENT_SHARE) + 1}, {_TRACKED_VALUES})"
+    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {_TRACKED_VALUES}), {int(1 / FREQUENT_SHARE) + 1})"
     return (
-        field_values(responses)
-        .select(*_FIELD, *named(text=json_values.string("value")))
+        _sketches(responses, json_values.string("value"), f"approx_top_k_accumulate(counted, {_TRACKED_VALUES})")
         .groupBy(*_FIELD)
-        .agg(*named(n_values="count(text)", top=f"{top} FILTER (WHERE text IS NOT NULL)"))
+        .agg(*named(n_values="sum(n_values)", top=top))
         .selectExpr(*_FIELD, "n_values", "inline(top) AS (field_value, approx_n)")
         .where(f"approx_n >= {FREQUENT_SHARE} * n_values")
         .select(*_FIELD, "field_value", "n_values", "approx_n")
     )
+
+
+def _sketches(responses: DataFrame, counted: str, sketch: str) -> DataFrame:
+    """Per field, one or two rows with the `n_values` and the `sketch` of what is `counted` and not null.
+
+    Spark keeps only a few sketches per task without sorting, which leaves no room for a group per repeated
+    response. So copies are dropped beforehand, at the price of a second scan.
+    """
+
+    def take(read: DataFrame) -> DataFrame:
+        values = _members(read).select("*", *named(counted=counted)).groupBy(*_FIELD, "refused")
+        return values.agg(*named(n_values="count(counted)", sketch=f"{sketch} FILTER (WHERE counted IS NOT NULL)"))
+
+    answered = _answered(responses)
+    return read_bodies(without_copies(answered, answered), take).where("n_values > 0")

@@ -2,8 +2,7 @@
 
 A collection answers with an envelope, `{"total": n, "items": [...]}`. Every object in `items` is a
 *sighting* of a record. Crawls repeat, so of all sightings with one account, endpoint and id only
-the last is the *current record*. Bodies are parsed once, in the JVM, and only the members that a
-job names are taken out of them. Those that the JVM refuses get a second reading without its limits.
+the last is the *current record*. Only the members that a job names are taken out of the bodies.
 """
 
 from __future__ import annotations
@@ -13,9 +12,9 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions import json_texts, json_values
+from tallymill.functions import json_values
 from tallymill.functions.expressions import is_in, named, struct_of
-from tallymill.operators.bloom import BloomFilter
+from tallymill.operators.api_bodies import ANSWERED, is_reread, read_bodies, without_copies
 from tallymill.sources.schemas import ddl
 
 CANDIDATES = "/candidates"
@@ -26,7 +25,6 @@ PLACEMENTS = "/placements"
 NOTES = "/candidate-notes"
 COLLECTIONS = (CANDIDATES, VACANCIES, CLIENTS, APPLICATIONS, PLACEMENTS, NOTES)
 
-ANSWERED = "status_code = 200"
 RESPONSE_ORDER = "struct(requested_at, response_id)"
 SIGHTING_ORDER_COLUMNS = ("requested_at", "response_id", "item_no")
 SIGHTING_ORDER = struct_of(*SIGHTING_ORDER_COLUMNS)
@@ -36,55 +34,50 @@ ANY_OBJECT = "map<string, variant>"
 _MEMBER = re.compile(r"\bitem\.(\w+)")
 
 
-def without_copies(rows: DataFrame, responses: DataFrame) -> DataFrame:
-    """`rows`, which are `responses` or derive from them, as if each response had landed once.
+def envelopes(read: DataFrame, item_type: str) -> DataFrame:
+    """To responses in `read_bodies`, add `items` and the integer `total`, which are null unless the body is usable.
 
-    The repeats are found from the ids alone. Only their rows are shuffled; the others pass through.
+    Elements that do not fit the DDL `item_type` become null. A single value of over 128 MB is more
+    than a variant holds, and is an error that names its response.
     """
-    key = "xxhash64(response_id)"
-    repeated = responses.groupBy("response_id").count().where("count > 1")
-    suspects, singles = BloomFilter.of_keys(repeated, key).split(rows, key)
-    return singles.union(suspects.distinct())
+    if is_reread(read):
+        too_large = "raise_error('A value in response ' || response_id || ' is too large for a variant.')"
+        members = f"transform_values(texts, (name, text) -> coalesce({json_values.parse_long('text')}, {too_large}))"
+        typed = f"try_variant_get(to_variant_object({members}), '$', '{item_type}')"
+        items = f"transform(reread.outlines, texts -> {members if item_type == ANY_OBJECT else typed})"
+        total = "reread.total"
+    else:
+        items = json_values.at_path("parsed", ".items", f"array<{item_type}>")
+        total = json_values.integer(json_values.at_path("parsed", ".total", "variant"))
+    return read.select("*", *named(items=items)).select("*", *named(total=f"if(items IS NULL, NULL, {total})"))
 
 
-def read_bodies(responses: DataFrame, **columns: str) -> DataFrame:
-    """Add `is_json` and the `columns`, which are SQL over each answered body as `parsed` by `json_values.parse_whole`.
+def elements(read: DataFrame, item_type: str) -> DataFrame:
+    """The `envelopes` with one row per `item` and its `item_no` from 1; a response without any keeps one row."""
+    return _unfold(envelopes(read, item_type))
 
-    For valid JSON beyond that parser's limits there is a `json_texts.second_reading` in `reread` instead.
-    """
-    is_whole = json_values.is_whole("parsed")
-    found = struct_of("parsed", refused=f"if({ANSWERED} AND NOT {is_whole}, body, NULL)")
-    return (
-        responses.select("*", *named(parsed=f"if({ANSWERED}, {json_values.parse_whole('body')}, NULL)"))
-        # Rows queue up beside Python. This step is not merged with the next, so they do so in their smallest form.
-        .selectExpr("* EXCEPT (parsed)", f"inline(array({found}))")
-        .withColumn("reread", json_texts.second_reading(F.col("refused")))
-        .select("*", *named(**columns, is_json=f"{is_whole} OR reread IS NOT NULL"))
-        .drop("parsed", "refused")
-    )
 
+def sightings(responses: DataFrame, **columns: str) -> DataFrame:
+    """All `elements`, each with its response's columns but the body, its `id`, and `columns` over its `item`."""
+    kept = (*responses.drop("body").columns, "item_no", "is_usable", "total", "refused")
+    taken = named(id=json_values.integer("item.id"), **columns)
+    typed_text = json_values.with_long_integers_marked("body")
+    return read_bodies(responses, lambda read: elements(read, ANY_OBJECT).select(*kept, *taken), typed_text)
 
-def envelopes(responses: DataFrame, item_type: str) -> DataFrame:
-    """Add `is_json`, and `items` and the integer `total`, which are null unless the response is usable.
 
-    Elements that do not fit the DDL `item_type` become null. A single value of over 128 MB is more
-    than a variant holds, and is an error that names its response.
-    """
-    read = read_bodies(
-        responses,
-        items=json_values.at_path("parsed", ".items", f"array<{item_type}>"),
-        total=json_values.integer(json_values.at_path("parsed", ".total", "variant")),
-    )
-    too_large = "raise_error('A value in response ' || response_id || ' is too large for a variant.')"
-    members = f"transform_values(texts, (name, text) -> coalesce({json_values.parse_long('text')}, {too_large}))"
-    item = members if item_type == ANY_OBJECT else f"try_variant_get(to_variant_object({members}), '$', '{item_type}')"
-    with_items = read.withColumn("items", F.expr(f"coalesce(items, transform(reread.items, texts -> {item}))"))
-    return with_items.withColumn("total", F.expr("if(items IS NULL, NULL, coalesce(total, reread.total))"))
+def spelt_out(responses: DataFrame) -> DataFrame:
+    """The `sightings` with each object's `members` as JSON texts, in which numbers are as they were written."""
+    kept = (*responses.drop("body").columns, "item_no", "is_usable", "total", "refused")
 
+    def take(read: DataFrame) -> DataFrame:
+        objects = "reread.member_texts" if is_reread(read) else "items"
+        text = json_values.tidied if is_reread(read) else json_values.text_of
+        members = f"transform_values(object, (name, value) -> {text('value')})"
+        item = struct_of(id=json_values.integer("items[position].id"), members=members)
+        items = F.expr(f"transform({objects}, (object, position) -> {item})")
+        return _unfold(envelopes(read, ANY_OBJECT).withColumn("items", items)).select(*kept, "item.*")
 
-def elements(responses: DataFrame, item_type: str) -> DataFrame:
-    """One row per `item` with its `item_no` from 1; a response without any keeps one row of nulls."""
-    return _unfold(envelopes(responses, item_type))
+    return read_bodies(responses, take, json_values.with_numbers_as_written("body"))
 
 
 def record_versions(responses: DataFrame, *endpoints: str, **columns: str) -> DataFrame:
@@ -96,11 +89,14 @@ def record_versions(responses: DataFrame, *endpoints: str, **columns: str) -> Da
     members = ["id", *_MEMBER.findall(" ".join(columns.values()))]
     item_type = f"struct<{ddl(dict.fromkeys(members, 'variant'))}>"
     wanted = responses.where(f"{ANSWERED} AND {is_in('endpoint', endpoints) if endpoints else 'true'}")
-    return (
-        elements(wanted, item_type)
-        .select("account_id", "endpoint", *SIGHTING_ORDER_COLUMNS, *named(id=json_values.integer("item.id"), **columns))
-        .where("id IS NOT NULL")
-    )
+    response = ("account_id", "endpoint", "requested_at", "response_id")
+
+    def take(read: DataFrame) -> DataFrame:
+        taken = named(id=json_values.integer("item.id"), **columns)
+        versions = elements(read, item_type).select(*response, "item_no", *taken, "refused")
+        return versions.where("id IS NOT NULL OR refused IS NOT NULL")
+
+    return read_bodies(wanted.select(*response, "status_code", "body"), take)
 
 
 def current_records(responses: DataFrame, *endpoints: str, **columns: str) -> DataFrame:
@@ -125,29 +121,24 @@ def unpack(responses: DataFrame) -> DataFrame:
     reason = f"""CASE WHEN status_code IS NULL THEN 'no answer' WHEN NOT {ANSWERED} THEN 'status ' || status_code
         WHEN NOT is_json THEN 'invalid JSON' WHEN NOT is_usable THEN 'no items array'
         WHEN item.members IS NULL THEN 'item is not an object' END"""
-    # The text comes from the body, because a variant would write the float 1.0 as the integer 1.
-    texts = f"coalesce(reread.item_texts, {json_values.element_texts('body', 'items')})"
-    with_texts = f"zip_with(items, {texts}, (members, text) -> {struct_of('members', 'text')})"
-    pages = envelopes(without_copies(responses, responses), ANY_OBJECT).withColumn("items", F.expr(with_texts))
-    return (
-        _unfold(pages)
-        .where("item_no IS NOT NULL OR NOT is_usable")
-        .select(
-            "response_id",
-            "item_no",
-            "account_id",
-            "endpoint",
-            "requested_at",
-            "total",
-            *named(
-                record_id=json_values.integer("item.members['id']"),
-                n_fields="size(item.members)",
-                record_json="item.text",
-                reason=reason,
-            ),
-        )
+    kept = ("response_id", "item_no", "account_id", "endpoint", "requested_at", "total", "refused")
+    taken = named(
+        record_id=json_values.integer("item.members['id']"),
+        n_fields="size(item.members)",
+        record_json="item.text",
+        reason=reason,
     )
 
+    def take(read: DataFrame) -> DataFrame:
+        # The text comes from the body, because a variant would write the float 1.0 as the integer 1.
+        texts = "reread.item_texts" if is_reread(read) else json_values.element_texts("body", "items")
+        with_texts = F.expr(f"zip_with(items, {texts}, (members, text) -> {struct_of('members', 'text')})")
+        items = _unfold(envelopes(read, ANY_OBJECT).withColumn("items", with_texts))
+        return items.where("item_no IS NOT NULL OR NOT is_usable").select(*kept, *taken)
+
+    needed = responses.select("response_id", "account_id", "endpoint", "requested_at", "status_code", "body")
+    return without_copies(read_bodies(needed, take), responses)
+
 
 def _unfold(pages: DataFrame) -> DataFrame:
     # An outer explode also keeps Spark from adding a size filter that would parse each body again.

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 
 from tallymill.functions import json_values
 from tallymill.functions.expressions import is_in, look_up, named, share_pct
-from tallymill.operators.api_records import ANSWERED, COLLECTIONS, RESPONSE_ORDER, envelopes, read_bodies
+from tallymill.operators.api_bodies import ANSWERED, is_reread, read_bodies
+from tallymill.operators.api_records import COLLECTIONS, RESPONSE_ORDER, envelopes
 from tallymill.operators.ordered_groups import OrderedGroups, has_hot_group, previous
-from tallymill.workspace import materialize
 
 STATUS_CLASS = """CASE WHEN status_code IS NULL THEN 'error' WHEN status_code = 200 THEN 'ok'
     WHEN status_code = 401 THEN 'unauthorized' WHEN status_code = 403 THEN 'forbidden'
@@ -53,10 +53,14 @@ def endpoint_answers(responses: DataFrame) -> DataFrame:
 def crawl_totals(responses: DataFrame) -> DataFrame:
     """Per crawl and collection: the announced total against the distinct records it fetched."""
     ids = f"transform(array_compact(items), item -> {json_values.integer('item.id')})"
+    response = (*_CRAWL, "response_id", "requested_at")
+
+    def take(read: DataFrame) -> DataFrame:
+        return envelopes(read, "struct<id variant>").select(*response, "total", *named(ids=ids), "refused")
+
     # Copies are dropped once a body has shrunk to its ids, so no body is shuffled.
     return (
-        envelopes(responses.where(is_in("endpoint", COLLECTIONS)), "struct<id variant>")
-        .select(*_CRAWL, "response_id", "requested_at", "total", *named(ids=ids))
+        read_bodies(responses.where(is_in("endpoint", COLLECTIONS)).select(*response, "status_code", "body"), take)
         .distinct()
         .selectExpr("*", "ids IS NULL AS is_unusable")
         .selectExpr("*", "posexplode_outer(ids) AS (position, id)")
@@ -80,11 +84,12 @@ def page_gaps(responses: DataFrame) -> DataFrame:
     Pages count from 1 to the last one that was asked for or that an announced total calls for.
     """
     called_for = "if(page_limit > 0 AND total > 0, (total - 1) DIV page_limit + 1, NULL)"
-    pages = materialize(
-        envelopes(responses.where(f"page_no > 0 AND {is_in('endpoint', COLLECTIONS)}"), "struct<>")
+    facts = named(landed="items IS NOT NULL", last_page=f"greatest(page_no, {called_for})")
+    paged = responses.where(f"page_no > 0 AND {is_in('endpoint', COLLECTIONS)}").drop("requested_at", "landed_at")
+    pages = (
+        read_bodies(paged, lambda read: envelopes(read, "struct<>").select(*_CRAWL, "page_no", *facts, "refused"))
         .groupBy(*_CRAWL, "page_no")
-        .agg(*named(landed="any(items IS NOT NULL)", last_page=f"max(greatest(page_no, {called_for}))")),
-        "crawl-pages",
+        .agg(*named(landed="any(landed)", last_page="max(last_page)"))
     )
     # A gap can end only just before a page that landed, or with the last page of all.
     before_landed = pages.where("landed").select(*_CRAWL, *named(last_page="page_no - 1L"))
@@ -99,7 +104,7 @@ def page_gaps(responses: DataFrame) -> DataFrame:
 
 
 def response_totals(sightings: DataFrame) -> DataFrame:
-    """Per account and endpoint of some `elements`: the responses that were skipped, and the last total announced."""
+    """Per account and endpoint of some `sightings`: the responses that were skipped, and the last total announced."""
     facts = sightings.where("coalesce(item_no, 1) = 1").selectExpr(
         "response_id", "account_id", "endpoint", "requested_at", "status_code", "total", "NOT is_usable AS is_skipped"
     )
@@ -118,10 +123,19 @@ def response_totals(sightings: DataFrame) -> DataFrame:
 
 
 def envelope_shapes(responses: DataFrame) -> DataFrame:
-    """Per answered response: its JSON shape, where its list is, and the fields of the first element.
+    """Per answered response: its JSON shape, where its list is, and the fields of the first element."""
+    answered = responses.where(ANSWERED).select("response_id", "endpoint", "status_code", "body")
+    return read_bodies(answered, lambda read: _reread_shapes(read) if is_reread(read) else _shapes(read)).distinct()
+
+
+def _reread_shapes(read: DataFrame) -> DataFrame:
+    if_invalid = dict(shape="'invalid'", top_keys="array()", list_key="NULL", n_items="0", first_item_fields="array()")
+    findings = {name: f"coalesce(reread.{name}, {otherwise})" for name, otherwise in if_invalid.items()}
+    return read.select("response_id", "endpoint", *named(**findings), "refused")
 
-    A variant tells types and sizes but sorts its keys, so names in document order come from the text.
-    """
+
+def _shapes(read: DataFrame) -> DataFrame:
+    """A variant tells types and sizes but sorts its keys, so names in document order come from the text."""
 
     def body_as(data_type: str) -> str:
         return json_values.at_path("parsed", "", data_type)
@@ -140,14 +154,9 @@ def envelope_shapes(responses: DataFrame) -> DataFrame:
         "first_item_fields": first_fields,
     }
     return (
-        read_bodies(responses.where(ANSWERED), members=body_as(f"map<string, {outline}>"), bare_list=body_as(outline))
+        read.select("*", *named(members=body_as(f"map<string, {outline}>"), bare_list=body_as(outline)))
         .select("*", *named(top_keys="if(members IS NULL, array(), json_object_keys(body))"))
         .select("*", *named(list_key="get(filter(top_keys, key -> array_size(members[key]) > 0), 0)"))
         .select("*", *named(list="coalesce(bare_list, members[list_key], array())"))
-        .select(
-            "response_id",
-            "endpoint",
-            *named(**{name: f"coalesce(reread.{name}, {finding})" for name, finding in findings.items()}),
-        )
-        .distinct()
+        .select("response_id", "endpoint", *named(**findings), "refused")
     )

@@ -62,12 +62,16 @@ class BloomFilter:
         )
         return cls(materialize(words, "bloom-filter"), n_words)
 
-    def split(self, rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-        """The rows whose `key` may be in the filter, and those whose key surely is not. Neither is shuffled."""
+    def flag(self, rows: DataFrame, key: str, name: str) -> DataFrame:
+        """`rows`, unshuffled, with a column of that `name` for whether their `key` may be in the filter."""
         probes = rows.select("*", *named(bloom_key=key)).select("*", *named(bloom_word=_word(self.n_words)))
         probed = probes.join(F.broadcast(self.words), "bloom_word", "left")
-        found = F.expr(f"({_BITS} & ~coalesce(bloom_bits, 0L)) = 0")
-        return probed.where(found).select(rows.columns), probed.where(~found).select(rows.columns)
+        return probed.select(*rows.columns, *named(**{name: f"({_BITS} & ~coalesce(bloom_bits, 0L)) = 0"}))
+
+    def split(self, rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+        """The rows whose `key` may be in the filter, and those whose key surely is not. Neither is shuffled."""
+        flagged = self.flag(rows, key, "bloom_hit")
+        return flagged.where("bloom_hit").drop("bloom_hit"), flagged.where("NOT bloom_hit").drop("bloom_hit")
 
     def narrow(self, rows: DataFrame, key: str) -> DataFrame:
         """The rows whose `key` may be in the filter."""

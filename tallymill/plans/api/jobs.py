@@ -8,6 +8,7 @@ from tallymill.functions import json_values
 from tallymill.functions.expressions import look_up, named, quoted
 from tallymill.models import hires, industries
 from tallymill.operators import api_collections, api_fields, api_records, api_responses, identity, ownership, recruiting
+from tallymill.operators.api_changes import record_changes
 from tallymill.sources.outputs import Outputs
 from tallymill.sources.tables import Tables
 from tallymill.workspace import materialize, side_by_side
@@ -16,6 +17,7 @@ __all__ = [
     "api_collection_profile",
     "api_endpoint_survey",
     "api_records_ingest",
+    "api_record_changes",
     "api_crawl_totals",
     "api_page_gaps",
     "api_envelope_shape",
@@ -35,6 +37,8 @@ __all__ = [
     "application_hire_scores",
 ]
 
+_SIGHTED_COLUMNS = ("response_id", "account_id", "endpoint", "requested_at", "status_code", "body")
+
 
 def api_collection_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Profile each account's collections: totals, status, source and stage distributions, fill rates.
@@ -44,14 +48,12 @@ def api_collection_profile(spark: SparkSession, data_dir: str, output_dir: str |
     into a narrow table that feeds all four.
     """
     outputs, responses = Outputs(spark, output_dir), Tables(spark, data_dir).read("api_responses")
-    kept = ("account_id", "endpoint", "status_code", "is_usable", "total", *api_records.SIGHTING_ORDER_COLUMNS)
-    taken = named(
-        id=json_values.integer("item.id"),
+    sightings = api_records.sightings(
+        responses.select(*_SIGHTED_COLUMNS),
         fields=api_fields.TYPED_FIELDS,
         **api_collections.PROFILED_COLUMNS,
         **recruiting.NAME_COLUMNS,
     )
-    sightings = materialize(api_records.elements(responses, api_records.ANY_OBJECT).select(*kept, *taken), "sightings")
     versions = sightings.where("id IS NOT NULL")
     profile, counts, *_ = side_by_side(
         spark,
@@ -89,6 +91,22 @@ def api_records_ingest(spark: SparkSession, data_dir: str, output_dir: str | Non
     return written.where("state = 'records'").drop("reason", "state", "collection")
 
 
+def api_record_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Log which fields of which records were added, removed or changed from one crawl to the next.
+
+    Writes the log as `record_changes`, and the failed and unreadable responses that it had to skip are
+    counted in `change_log_responses`.
+    """
+    outputs, responses = Outputs(spark, output_dir), Tables(spark, data_dir).read("api_responses")
+    sightings = api_records.spelt_out(responses.select(*_SIGHTED_COLUMNS, "crawl_id"))
+    changes, _ = side_by_side(
+        spark,
+        lambda: outputs.write_table("record_changes", record_changes(sightings)),
+        lambda: outputs.write_table("change_log_responses", api_responses.response_totals(sightings)),
+    )
+    return changes
+
+
 def api_crawl_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The total that each collection announces against the records that a crawl really fetched."""
     return api_responses.crawl_totals(Tables(spark, data_dir).read("api_responses"))

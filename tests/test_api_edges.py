@@ -7,7 +7,7 @@ import pytest
 
 from tallymill.functions import json_values
 from tallymill.plans.api import jobs
-from tests.support import assert_same, response, rows, run_sql, write_tables
+from tests.support import assert_same, plan_text, read_csv, recorded_plans, response, rows, run_sql, write_tables
 
 DEEP = "[" * 30_000 + "]" * 30_000
 LONG_NAME = "n" * 50_001
@@ -41,6 +41,50 @@ def test_valid_bodies_beyond_the_parsers_limits_keep_their_records(spark, beyond
     ]
 
 
+def test_python_sees_only_the_refused_bodies_that_look_whole(spark, data):
+    bodies = [envelope(1, '"a": 1'), envelope(2, BEYOND_THE_PARSER[4]), envelope(3, '"a": 1')[:-2], "<html>", None]
+    folder = data(api_responses=[response(number, "/clients", body=body) for number, body in enumerate(bodies, 1)])
+    with recorded_plans() as plans:
+        names = jobs.client_display_names(spark, folder)
+    (with_python,) = (plan for plan in plans if "Python" in plan.text)
+    assert "Python" not in plan_text(names) and "api_responses" not in with_python.text
+    assert "PushedFilters: [IsNotNull(refused)]" in with_python.text
+    set_aside = spark.read.parquet(*with_python.files).where("refused IS NOT NULL")
+    assert rows(set_aside.select("refused.response_id")) == [(2,)]
+    assert rows(names, "client_id") == [(1,), (2,), (10,), (20,)]
+
+
+def test_integers_beyond_64_bits_are_listed_as_integers(spark, data, out):
+    integers = {"a": "9" * 24, "b": str(2**63), "c": str(-(2**63) - 1), "d": "1" * 60, "id": str(2**63 - 1)}
+    long = 10**20
+    others = {"float": f"{long}.0", "array": f"[{long}]", "object": f'{{"x":{long}}}', "string": f'": {long}}}"'}
+    item = ", ".join(f'"{name}": {text}' for name, text in (integers | others).items())
+    folder = data(api_responses=[response(1, "/clients", body=f'{{"items": [{long}, "x", {{{item}}}]}}')] * 3)
+    expected = [(name, "integer", text) for name, text in integers.items()]
+    expected = sorted(expected + [(name, name, text.strip('"')) for name, text in others.items()])
+
+    profile = jobs.api_field_profile(spark, folder).where("n = 1 AND pct = 100")
+    assert rows(profile, "field_name", "json_type", "preview") == expected
+    assert rows(jobs.api_collection_profile(spark, folder, out), "n") == [(1,)]
+    listed = read_csv(out / "field_listing")
+    assert sorted((line["field_name"], line["json_type"], line["preview"]) for line in listed) == expected
+
+
+def test_long_pages_that_landed_again_count_once(spark, data):
+    items = [{"id": number, **({"third": None} if number % 3 == 0 else {})} for number in range(300)]
+    folder = data(api_responses=[response(1, "/clients", items)] * 3 + [response(2, "/clients", items)])
+    assert rows(jobs.api_field_profile(spark, folder), "field_name", "n") == [("id", 600), ("third", 200)]
+    assert rows(jobs.api_schema_drift(spark, folder), "n_records", "n_filled") == [(600, 0), (600, 600)]
+
+
+def test_they_are_sketched_with_all_others(spark, beyond_dir):
+    assert rows(jobs.approx_field_cardinality(spark, beyond_dir).drop("endpoint")) == [
+        ("id", 8, 8),
+        ("name", 4, 1),
+        ("note", 1, 1),
+    ]
+
+
 def test_they_have_a_shape_and_broken_ones_do_not(spark, beyond_dir):
     names = {1: "note", 2: LONG_NAME, 3: "tree", 4: "ratio"}
     assert rows(jobs.api_envelope_shape(spark, beyond_dir).drop("endpoint")) == [

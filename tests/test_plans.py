@@ -8,7 +8,7 @@ from functools import cache
 import pytest
 
 from tallymill.cli import JOBS
-from tallymill.operators.api_records import without_copies
+from tallymill.operators.api_bodies import without_copies
 from tallymill.plans.exchange import jobs as exchange
 from tallymill.sources.tables import Tables
 from tests.support import plan_text, recorded_plans, response, settings
@@ -34,7 +34,7 @@ def plans_of(spark, small_dir):
 
 
 def assert_scales(plan):
-    assert not re.search("CartesianProduct|NestedLoop|BatchEvalPython", plan)
+    assert not re.search("CartesianProduct|NestedLoop|EvalPython", plan)
     assert not ("SinglePartition" in plan and "Window" in plan)
     assert [side for side in re.findall(r"\) BroadcastExchange\n(.*)", plan) if not re.match(BOUNDED_SIDE, side)] == []
 
@@ -54,19 +54,33 @@ def test_nor_in_any_step_of_the_jobs_that_write(spark, small_dir):
 
 
 def test_filters_and_column_choices_reach_the_scan(plans_of):
-    (clients,) = plans_of("client_display_names")
+    clients, _ = plans_of("client_display_names")
     assert re.search(r"PushedFilters: .*EqualTo\(status_code,200\).*EqualTo\(endpoint,/clients\)", clients)
     assert re.search(r"PushedFilters: .*In\(indicator_code", *plans_of("consistency_check"))
     assert "ReadSchema: struct<delivery_id:bigint>\n" in plans_of("structure_check")[-1]
 
 
-@pytest.mark.parametrize(
-    "name",
-    ["client_display_names", "api_crawl_totals", "api_field_profile", "api_envelope_shape", "api_collection_profile"],
-)
-def test_each_body_is_parsed_once(plans_of, name):
-    """Responses that landed once and those that may have landed again take separate, disjoint branches."""
-    assert "".join(plans_of(name)).count("parseJson") == (2 if name == "api_field_profile" else 1)
+READINGS = {
+    "client_display_names": 1,
+    "api_crawl_totals": 1,
+    "api_page_gaps": 1,
+    "api_envelope_shape": 1,
+    "api_schema_drift": 1,
+    "api_records_ingest": 1,
+    "api_record_changes": 1,
+    "api_field_profile": 2,
+    "api_collection_profile": 2,
+}
+
+
+@pytest.mark.parametrize("name", READINGS)
+def test_one_scan_parses_each_body_once_and_without_python(plans_of, name):
+    """A field listing then fetches the few responses that hold its examples, by their ids."""
+    plans = plans_of(name)
+    readings = [plan for plan in plans if re.search(r"api_responses\.parquet.*\n(.*\n)?ReadSchema: .*body", plan)]
+    assert [len(re.findall("ReadSchema: .*,body:string>\n", plan)) for plan in readings] == [1] * READINGS[name]
+    assert "".join(plans).count("parseJson") == READINGS[name] and "Python" not in "".join(plans)
+    assert all("LeftSemi" in plan and "GreaterThanOrEqual(response_id" in plan for plan in readings[1:])
 
 
 def test_only_repeated_responses_carry_their_body_through_a_shuffle(spark, data):
@@ -80,13 +94,14 @@ def test_only_repeated_responses_carry_their_body_through_a_shuffle(spark, data)
 
 
 def test_the_field_profile_sorts_no_values(plans_of):
-    counting, _ = plans_of("api_field_profile")
+    counting, *_ = plans_of("api_field_profile")
     assert "posexplode" in counting and "Sort" not in counting
 
 
 @pytest.mark.parametrize("name", ["market_validate", "validation_report_text", "validation_summary", "issue_rollup"])
 def test_validation_scans_the_rows_twice_at_most(plans_of, name):
     assert 1 <= len(re.findall(r"Location: .*market_rows\.parquet", "".join(plans_of(name)))) <= 2
+    assert not any("Expand" in plan for plan in plans_of(name) if "market_rows" in plan and "tallies" not in plan)
 
 
 def test_top_rows_are_cut_before_the_shuffle(plans_of):
