@@ -1,6 +1,7 @@
 """Jobs over a whole store, which they leave as it is.
 
-Given a `store_dir`, each works on that store. Otherwise it first loads the deliveries into its own.
+Given a `store_dir`, the review and the export work on that store. Otherwise they first load the deliveries
+into their own. The repair works on exported tables.
 """
 
 from __future__ import annotations
@@ -10,22 +11,29 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.functions.expressions import constant_table
-from tallymill.operators import breakdowns, store_contents, verification
+from tallymill.functions.expressions import constant_table, named
+from tallymill.operators import breakdowns, key_repair, store_contents, verification
+from tallymill.operators.table_profile import row_counts
 from tallymill.plans.loading.jobs import market_loader
+from tallymill.sources import filesystem
 from tallymill.sources.outputs import Outputs
 from tallymill.sources.store import Store, StoreTable
 from tallymill.sources.store_tables import DATA_TABLES, INDICATORS, SOURCES
 from tallymill.sources.tables import Tables
 from tallymill.workspace import materialize, side_by_side
 
-__all__ = ["store_review", "store_export"]
+__all__ = ["store_review", "store_export", "store_repair"]
 
 _MANIFEST = "table_name string, store_version bigint"
+_REPAIR_MANIFEST = "table_name string, n_rows bigint"
 
 logger = logging.getLogger(__name__)
 
 
+class BrokenKeysError(RuntimeError):
+    """A mended store, as it was written, still breaks its keys."""
+
+
 def store_review(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, store_dir: str | None = None
 ) -> DataFrame:
@@ -55,6 +63,37 @@ def store_export(
     return store_contents.listing(_export(store, outputs))
 
 
+def store_repair(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Mend the keys of an exported market store, and return what became of each of its rows.
+
+    Copied source codes are restored, rows without a source are set aside, and one row stays per cell.
+    `repaired` gets both stored tables, so it can seed a store, as well as the `rows_set_aside` and the
+    `restored_codes` with what they were. It is complete and verified once `repaired/manifest` has rows.
+    """
+    tables, outputs = Tables(spark, data_dir), Outputs(spark, output_dir)
+    if filesystem.is_same(spark, tables.data_dir, outputs.path("repaired")):
+        raise ValueError("The repair would overwrite its own input; choose another output folder.")
+    sources, indicators = tables.read("stored_sources"), tables.read("stored_indicators")
+    judged = materialize(key_repair.judge_rows(sources, indicators), "judged-rows")
+    contents = {
+        "stored_sources": sources,
+        "stored_indicators": judged.where("outcome = 'kept'").select(indicators.columns),
+        "rows_set_aside": judged.where("outcome != 'kept'").drop("old_code"),
+        "restored_codes": judged.where("code_mended").select("id", "old_code", "source_code"),
+    }
+    outputs.write_table("repaired/manifest", constant_table(spark, [], _REPAIR_MANIFEST))
+    writes = (partial(outputs.write_table, f"repaired/{name}.parquet", rows) for name, rows in contents.items())
+    written = sources, kept, set_aside, restored = side_by_side(spark, *writes)
+    if faults := key_repair.broken_keys(sources, kept):
+        raise BrokenKeysError(f"Rows in {outputs.path('repaired')} still break its keys: {faults}")
+    outputs.write_table("repaired/manifest", row_counts(dict(zip(contents, written, strict=True))).repartition(1))
+
+    shown = ("id", "source_id", "source_code", "country_code", "indicator_code", "value_pct")
+    kept = kept.join(restored.selectExpr("id", "true AS restored"), "id", "left")
+    kept = kept.select(*shown, *named(code_mended="restored IS NOT NULL", outcome="'kept'", kept_id="id"))
+    return kept.union(set_aside.select(kept.columns))
+
+
 def _export(store: Store, outputs: Outputs) -> dict[StoreTable, DataFrame]:
     contents = {table: store.read(table) for table in DATA_TABLES}
     contents[SOURCES] = store_contents.one_row_per_code(contents[SOURCES])

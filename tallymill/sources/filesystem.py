@@ -21,6 +21,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
+def is_same(spark: SparkSession, location: str, other: str) -> bool:
+    """Whether two locations name one place, however they are spelt."""
+    (filesystem, path), (other_filesystem, other_path) = hadoop_path(spark, location), hadoop_path(spark, other)
+    return filesystem.makeQualified(path).equals(other_filesystem.makeQualified(other_path))
+
+
 def names_from_last(spark: SparkSession, pattern: str) -> Iterator[str]:
     """The names of the files and folders that match the glob `pattern`, in descending order."""
     filesystem, path = hadoop_path(spark, pattern)
