@@ -152,3 +152,22 @@ def test_suggested_patterns_are_fit_for_the_catalogue(spark, small_dir):
     for pattern, sentence, value in suggested:
         assert re.compile(pattern).groups == 1
         assert float(re.search(pattern, sentence, re.IGNORECASE)[1]) == value
+
+
+def test_a_match_is_ambiguous_if_it_spans_percentages_or_cuts_a_number(spark, data):
+    texts = {
+        1: "Of 83% asked, 36% are in favour.",
+        2: "Only 12.5% agree.",
+        3: "All of 1234% AGREE.",
+        4: "Of 2.5%, 7% or 9% are in favour.",
+        5: "Of 83% asked, 36% are in favour. 30% agree.",
+        6: "See p.5% agree.",
+    }
+    words = [word for page_id, text in texts.items() for word in typeset(page_id, "1.5% agree", text)]
+    pages = [page(page_id, None, "1.5% agree") for page_id in (*texts, 7)]
+    assert rows(jobs.ambiguous_matches(spark, data(indicator_rules=[AGREE], report_pages=pages, page_words=words))) == [
+        (1, "talent_agree", 83.0, 2, False),
+        (2, "talent_agree", 5.0, 1, True),
+        (3, "talent_agree", 234.0, 1, True),
+        (4, "talent_agree", 5.0, 3, True),
+    ]
