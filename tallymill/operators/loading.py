@@ -1,11 +1,11 @@
 """Loading delivered files into the store: a source's newest acceptable file replaces its rows.
 
 A load is one transaction over the source table, the target tables and the ledger, and reads and
-writes only the buckets of its files' sources. The ledger gives every handled delivery one of these
+writes only the stored files that hold its sources. The ledger gives every handled delivery one of these
 outcomes, and is what makes a rerun change nothing:
 
 - loaded: it replaced its source's rows, if only until a later file of the same load did;
-- refused: it failed its gate;
+- refused: it failed its gate, or lacked the description that its new source needs;
 - outdated: it passed, but a file sent after it was loaded before it arrived;
 - held: its source is unknown; it is tried again once the source exists.
 """
@@ -13,6 +13,7 @@ outcomes, and is what makes a rerun change nothing:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from enum import Enum, auto
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -41,12 +42,21 @@ from tallymill.sources.store_tables import (
 from tallymill.workspace import materialize, side_by_side
 
 UNDESCRIBED_SOURCE = "its source was created without a name, edition or year"
+NEEDS_DESCRIPTION = "a new source needs a name, edition and year"
 
 _LAST_RUN = "last_run"
 
 _TARGET = look_up("kind", {kind: quoted(table.name) for kind, table in TARGETS.items()})
 
 
+class NewSources(Enum):
+    """What a load does with a file that passed its gate, but whose source is not in the store."""
+
+    HOLD = auto()
+    CREATE = auto()
+    CREATE_IF_DESCRIBED = auto()
+
+
 class Loader:
     """Loads files into `store`, which starts from the exported `sources` and, if given, `indicators`."""
 
@@ -68,45 +78,50 @@ class Loader:
             with self.store.transaction() as transaction:
                 side_by_side(self.store.spark, *(partial(transaction.append, *export) for export in missing.items()))
                 if INDICATORS in missing:
-                    transaction.append(SOURCE_COUNTS, count_by_source(transaction.read(INDICATORS)))
+                    counts = count_by_source(transaction.read(INDICATORS))
+                    transaction.append(SOURCE_COUNTS, counts, as_many_as=self._exports[SOURCES])
 
-    def pending(self, files: DataFrame, create_sources: bool = False) -> DataFrame:
+    def pending(self, files: DataFrame, new_sources: NewSources = NewSources.HOLD) -> DataFrame:
         """The `files` that the ledger does not know yet, and the held ones whose source exists or may be created."""
         if not self.store.has(LEDGER):
             return files
         ledger = self.store.read(LEDGER, around=files)
         done = ledger.where("outcome != 'held'")
-        if not create_sources:
+        if new_sources is NewSources.HOLD:
             still_held = ledger.where("outcome = 'held'").join(self._sources(files), "source_code", "left_anti")
             done = done.unionByName(still_held)
         return materialize(files.join(done, "delivery_id", "left_anti"), "pending-files")
 
     def load_market_files(
-        self, files: DataFrame, rows: DataFrame, create_sources: bool = True, run_no: int | None = None
+        self,
+        files: DataFrame,
+        rows: DataFrame,
+        new_sources: NewSources = NewSources.CREATE_IF_DESCRIBED,
+        run_no: int | None = None,
     ) -> None:
-        """Gate and load market files. Their sources are upserted, unless `create_sources` is off."""
-        files = self.pending(files, create_sources)
+        """Gate and load market files. Their sources are upserted, unless `new_sources` are to be held."""
+        files = self.pending(files, new_sources)
         gated = gates.market_gate(files, narrowed_to(rows, files, "delivery_id"))
-        self._load(files, gated, rows, [INDICATORS], create_sources, run_no)
+        self._load(files, gated, rows, [INDICATORS], new_sources, run_no)
 
     def load_reports(self, reports: DataFrame, extracted: DataFrame) -> None:
         """Gate and load what was extracted from reports, keeping the gate's counts in the store."""
-        reports = self.pending(reports, create_sources=True)
+        reports = self.pending(reports, NewSources.CREATE)
         gated = gates.report_gate(reports, extracted)
-        self._load(reports, gated, extracted, [INDICATORS], create_sources=True, keep_counts_in=REPORT_COUNTS)
+        self._load(reports, gated, extracted, [INDICATORS], NewSources.CREATE, keep_counts_in=REPORT_COUNTS)
 
     def load_global_files(self, files: DataFrame, rows: DataFrame) -> None:
         """Gate and load global files, holding back those of unknown sources."""
         files = self.pending(files)
         gated = gates.global_gate(files, narrowed_to(rows, files, "delivery_id"))
-        self._load(files, gated, rows, [GLOBALS], create_sources=False)
+        self._load(files, gated, rows, [GLOBALS], NewSources.HOLD)
 
     def load_breakdown_files(self, files: DataFrame, accepted: DataFrame) -> None:
         """Load the accepted lines of generation and sector files; bad lines do not block their file."""
         files = self.pending(files)
         counted = files.join(accepted.groupBy("delivery_id").count(), "delivery_id", "left")
         gated = counted.select("*", *named(n_rows="coalesce(count, 0)", reason="CAST(NULL AS string)"))
-        self._load(files, gated, accepted, [GENERATIONS, SECTORS], create_sources=False)
+        self._load(files, gated, accepted, [GENERATIONS, SECTORS], NewSources.HOLD)
 
     def _load(
         self,
@@ -114,15 +129,15 @@ class Loader:
         gated: DataFrame,
         rows: DataFrame,
         targets: Sequence[StoreTable],
-        create_sources: bool,
+        new_sources: NewSources,
         run_no: int | None = None,
         keep_counts_in: StoreTable | None = None,
     ) -> None:
         """Apply the `files`, as `gated`, as if one by one in order, but write only each source's last one."""
         store, spark = self.store, self.store.spark
-        judge = partial(materialize, self._with_outcome(files, gated, create_sources), "judged-files")
+        judge = partial(_judged, self._with_outcome(files, gated, new_sources), new_sources)
         judged, _ = side_by_side(spark, judge, self.seed)
-        if judged.isEmpty():
+        if judged is None:
             return
         run_no = run_no or self.next_run_no
         loaded = judged.where("outcome = 'loaded'")
@@ -131,7 +146,7 @@ class Loader:
 
             def write_tables() -> None:
                 sources = self._sources(loaded)
-                if create_sources:
+                if new_sources is not NewSources.HOLD:
                     sources = transaction.replace(SOURCES, loaded, changed_sources(sources, loaded))
                 replace = partial(_replace_sources, transaction, loaded, sources, rows)
                 side_by_side(spark, *(partial(replace, target) for target in targets))
@@ -145,11 +160,11 @@ class Loader:
             side_by_side(spark, write_tables, write_records)
             transaction.counters[_LAST_RUN] = max(run_no, self.next_run_no)
 
-    def _with_outcome(self, offered: DataFrame, gated: DataFrame, create_sources: bool) -> DataFrame:
+    def _with_outcome(self, offered: DataFrame, gated: DataFrame, new_sources: NewSources) -> DataFrame:
         files = gated.drop("file_columns").select("*", *named(target=_TARGET))
         files = join_summary(files, files_in_force(self.store.read(LEDGER, around=offered)), ["target", "source_code"])
         files = join_summary(files, source_ids(self._sources(offered)), ["source_code"])
-        is_held = "false" if create_sources else "source_id IS NULL"
+        is_held = "source_id IS NULL" if new_sources is NewSources.HOLD else "false"
         outcome = f"""CASE WHEN reason IS NOT NULL THEN 'refused' WHEN {is_held} THEN 'held'
             WHEN {DELIVERY_ORDER} < in_force THEN 'outdated' ELSE 'loaded' END"""
         reason = f"coalesce(reason, if({is_held}, 'unknown source', NULL))"
@@ -175,16 +190,36 @@ def files_in_force(ledger: DataFrame) -> DataFrame:
     )
 
 
+def _judged(files: DataFrame, new_sources: NewSources) -> DataFrame | None:
+    """The `files` with their final outcome, written once; None if there are none.
+
+    Where a new source needs a description, its files are refused until one that passes its gate has one.
+    """
+    files = materialize(files, "judged-files")
+    is_new = "outcome = 'loaded' AND source_id IS NULL"
+    n_files, n_undescribed = files.selectExpr("count(*)", f"count_if({is_new} AND NOT ({IS_DESCRIBED}))").first()
+    if not n_undescribed or new_sources is not NewSources.CREATE_IF_DESCRIBED:
+        return files if n_files else None
+    founders = files.where(f"{is_new} AND {IS_DESCRIBED}").groupBy("source_code")
+    files = join_summary(files, founders.agg(*named(founder=f"min({DELIVERY_ORDER})")), ["source_code"])
+    too_early = f"{is_new} AND NOT coalesce(founder <= {DELIVERY_ORDER}, false)"
+    refusal = {"outcome": "refused", "reason": NEEDS_DESCRIPTION}
+    changed = {column: F.expr(f"if({too_early}, {quoted(text)}, {column})") for column, text in refusal.items()}
+    return materialize(files.withColumns(changed).drop("founder"), "judged-files")
+
+
 def _replace_sources(
     transaction: Transaction, loaded: DataFrame, sources: DataFrame, rows: DataFrame, target: StoreTable
 ) -> None:
     """Replace each loaded source's rows in `target` by those of its newest file, stamped with its id."""
     newest = last_deliveries(loaded.where(f"target = '{target.name}'"), "source_code")
     newest = materialize(newest.join(source_ids(sources), "source_code"), "newest-files")
-    new_rows = narrowed_to(rows, newest, "delivery_id").join(newest, "delivery_id")
+    # The store samples rows before it lays them out. After a shuffle, that does not run the join again.
+    new_rows = narrowed_to(rows, newest, "delivery_id").join(newest, "delivery_id").hint("rebalance")
     written = transaction.replace(target, newest, STORE_FORMS[target](new_rows))
     if target == INDICATORS:
-        transaction.replace(SOURCE_COUNTS, newest, count_by_source(written).join(newest, "source_code", "left_semi"))
+        counts = count_by_source(written).join(newest, "source_code", "left_semi")
+        transaction.replace(SOURCE_COUNTS, newest, counts, as_many_as=newest)
 
 
 def _ledger_entries(judged: DataFrame, sizes: DataFrame | None, run_no: int) -> DataFrame:

@@ -11,18 +11,24 @@ _ROW_TESTS = {"n_rows": "true", "n_filled": "value_pct IS NOT NULL", "n_marked":
 
 
 def count_by_source(indicators: DataFrame) -> DataFrame:
-    """Per non-null `source_code`: its rows by kind, and its distinct countries and indicators.
+    """Per non-null `source_code`: its rows by kind, and its distinct countries and indicators, from one scan.
 
-    Two distinct counts in one aggregate would expand every row threefold, so each has a narrow scan of its own.
+    Each row is tallied under its country and under its indicator, so a source is shuffled as one row for
+    each of its codes. Either set of tallies adds up to the source.
     """
-    rows = indicators.where("source_code IS NOT NULL")
-    counters = named(**{name: f"count_if({test})" for name, test in _ROW_TESTS.items()})
-    by_indicator = rows.groupBy("source_code", "indicator_code").agg(*counters)
+    codes = "stack(2, true, country_code, false, indicator_code) AS (is_country, code)"
     return (
-        by_indicator.unionByName(rows.select("source_code", "country_code").distinct(), allowMissingColumns=True)
+        indicators.where("source_code IS NOT NULL")
+        .select("source_code", "country_code", "indicator_code", *named(**_ROW_TESTS))
+        .selectExpr("*", codes)
+        .groupBy("source_code", "is_country", "code")
+        .agg(*named(**{name: f"count_if({name})" for name in _ROW_TESTS}))
         .groupBy("source_code")
         .agg(
-            *named(n_countries="count(country_code)", n_indicators="count(indicator_code)"),
-            *named(**{name: f"sum({name})" for name in _ROW_TESTS}),
+            *named(
+                n_countries="count(code) FILTER (WHERE is_country)",
+                n_indicators="count(code) FILTER (WHERE NOT is_country)",
+                **{name: f"sum({name}) FILTER (WHERE is_country)" for name in _ROW_TESTS},
+            )
         )
     )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.operators import breakdowns, file_intake, gates, reconciliation, source_table, verification
-from tallymill.operators.loading import Loader
+from tallymill.operators.loading import Loader, NewSources
 from tallymill.plans.loading.report_run import ReportRun
 from tallymill.sources.outputs import Outputs
 from tallymill.sources.schemas import MARKET_COLUMNS, MARKET_FIELDS, SCHEMAS
@@ -71,6 +71,7 @@ def file_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Gate market files, upsert their sources, replace each source's rows, and count what is stored.
 
+    A file cannot bring a new source without its name, edition and year.
     Logs a warning if real nulls remain in the store. They come from the export, since the gate admits none.
     """
     tables = Tables(spark, data_dir)
@@ -93,7 +94,7 @@ def market_load_resume(
     backlog = tables.deliveries("market")
     for run_no, files in enumerate([backlog.where(F.col("delivered_at") < stop_at), backlog], 1):
         loader = market_loader(tables, outputs)
-        loader.load_market_files(files, tables.read("market_rows"), run_no=run_no)
+        loader.load_market_files(files, tables.read("market_rows"), NewSources.CREATE, run_no)
     ledger = loader.store.read(LEDGER).where("kind = 'market'")
     return ledger.select("delivery_id", "source_code", "run_no", "outcome", "n_deleted", "n_inserted")
 
@@ -102,7 +103,7 @@ def replace_by_source(spark: SparkSession, data_dir: str, output_dir: str | None
     """Reload the sources that the store knows, hold back the others, and return all stored market rows."""
     tables = Tables(spark, data_dir)
     loader = market_loader(tables, Outputs(spark, output_dir))
-    loader.load_market_files(tables.deliveries("market"), tables.read("market_rows"), create_sources=False)
+    loader.load_market_files(tables.deliveries("market"), tables.read("market_rows"), NewSources.HOLD)
     return loader.store.read(INDICATORS).select("source_id", "source_code", *MARKET_COLUMNS, "deviation_pp")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators import extraction, validation
-from tallymill.operators.loading import Loader
+from tallymill.operators.loading import Loader, NewSources
 from tallymill.operators.skew import narrowed_to
 from tallymill.plans.validation.jobs import write_validation
 from tallymill.sources.outputs import Outputs
@@ -29,7 +29,7 @@ class ReportRun:
 
     def begin(self) -> bool:
         """Fix the reports that the store has not seen as this run's, and tell whether there are any."""
-        waiting = self._loader.pending(self._tables.deliveries("report"), create_sources=True)
+        waiting = self._loader.pending(self._tables.deliveries("report"), NewSources.CREATE)
         if waiting.isEmpty():
             return False
         self._stages.write_table("reports", waiting)

@@ -1,12 +1,12 @@
--- uses: gated_files, loaded_market_rows
+-- uses: admitted_files, loaded_market_rows
 WITH states AS (
     SELECT source_code,
            CASE WHEN source_code IN (SELECT source_code FROM stored_sources) THEN 'stored'
-                WHEN source_code IN (SELECT source_code FROM gated_files WHERE kind = 'market' AND sound) THEN 'new'
+                WHEN source_code IN (SELECT source_code FROM admitted_files WHERE kind = 'market' AND sound) THEN 'new'
                 ELSE 'unknown' END AS source_state
-    FROM (SELECT source_code FROM stored_sources UNION SELECT source_code FROM gated_files)
+    FROM (SELECT source_code FROM stored_sources UNION SELECT source_code FROM admitted_files)
 ), files AS (
-    SELECT *, newest AND source_state != 'unknown' AS loaded FROM states LEFT JOIN gated_files USING (source_code)
+    SELECT *, newest AND source_state != 'unknown' AS loaded FROM states LEFT JOIN admitted_files USING (source_code)
 )
 SELECT source_code, source_state,
        max(delivery_id) FILTER (loaded AND kind = 'market') AS market_delivery_id,

@@ -24,11 +24,11 @@ HOT_GROUP_ROWS = Setting("spark.tallymill.hotGroupRows", 100_000)
 # The 64-bit words of a Bloom filter. This is 16 MB: 0.5% false positives with 8 million keys, 3% with 16 million.
 BLOOM_WORDS = Setting("spark.tallymill.bloomWords", 1 << 21)
 
-# The buckets per table of a new store; 0 stands for one per core of the cluster. A store keeps its number.
-STORE_BUCKETS = Setting("spark.tallymill.storeBuckets", 0)
+# The rows that a file of the store should have, and half of what it may have. With 0 this follows the table's size.
+STORE_FILE_ROWS = Setting("spark.tallymill.storeFileRows", 0)
+
+# Up to so many keys are collected and pushed into a scan as a filter. More are found by a join.
+MAX_LISTED_KEYS = Setting("spark.tallymill.maxListedKeys", 5000)
 
 # A catalogue table is compiled into the plans. One with more rows is refused before it is collected.
 MAX_CATALOGUE_ROWS = Setting("spark.tallymill.maxCatalogueRows", 10_000)
-
-# Spark's CSV reader needs a width. A file in a delivery folder with more columns is an error, not cut short.
-MAX_CSV_COLUMNS = Setting("spark.tallymill.maxCsvColumns", 64)

@@ -1,82 +1,95 @@
-"""Bucketed Parquet tables that change together or not at all.
+"""Sorted Parquet tables that change together or not at all.
 
-A table is laid out by a hash bucket of its key. A write puts the buckets that it touches into a new
-folder, and one small numbered file, which maps every bucket to its folder, then makes all writes of a
-load visible at once. So a read is a plain scan of the buckets that it needs, a load costs the buckets
-that it touches, and one that stops early leaves no trace for readers. One job writes at a time.
+A table is a list of files, each with a bounded number of rows from one range of keys, so the number
+of files follows the data. An append only adds files. A replacement also rewrites the files that hold
+its keys, and no others. Files are never changed: one small numbered file, which lists the current ones,
+makes all writes of a load visible at once. So a read is a plain scan, a load costs what it changes,
+and one that stops early leaves no trace for readers. One job writes at a time.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymill.functions.expressions import constant_table
-from tallymill.settings import STORE_BUCKETS
 from tallymill.sources import filesystem
+from tallymill.sources.sorted_files import DataFile, Wanted, file_facts, in_ranges, rows_per_file
+from tallymill.workspace import side_by_side
 
 
 @dataclass(frozen=True)
 class StoreTable:
     """A table of the store. Rows are replaced by `key`; `numbered` tables give new rows an `id`.
 
-    Rows with equal `bucket_by`, which is SQL and by default the key, share a bucket. It should keep
-    together what changes together, and must not differ between rows of one key.
+    Rows lie in order of their key, unless other columns keep together better what changes together.
+    Those, `sorted_by`, must not differ between rows of one key.
     """
 
     name: str
     schema: str
     key: tuple[str, ...]
     numbered: bool = False
-    bucket_by: str | None = None
+    sorted_by: tuple[str, ...] = ()
+
+    @property
+    def order(self) -> tuple[str, ...]:
+        """The columns by which rows are laid out and found."""
+        return self.sorted_by or self.key
+
+    def own_columns(self, rows: DataFrame) -> DataFrame:
+        """Those of the table's columns that `rows` has, in the table's order and types."""
+        own = (column for column in StructType.fromDDL(self.schema) if column.name in rows.columns)
+        return rows.selectExpr(*(f"CAST({column.name} AS {column.dataType.simpleString()})" for column in own))
 
 
 @dataclass
 class Snapshot:
-    """The tables of a store at one moment. `tables` holds for each the subfolder of every bucket with rows."""
+    """The tables of a store at one moment, each as the list of its files."""
 
     spark: SparkSession
     folder: str
-    n_buckets: int
-    tables: dict[str, dict[str, str]]
+    tables: dict[str, list[DataFile]]
     counters: dict[str, int]
 
     def has(self, table: StoreTable) -> bool:
         """Whether `table` was ever written."""
         return table.name in self.tables
 
+    def files(self, table: StoreTable) -> list[DataFile]:
+        """The files that make up `table`."""
+        return self.tables.get(table.name, [])
+
     def read(self, table: StoreTable, around: DataFrame | None = None) -> DataFrame:
-        """The table's rows, or only the buckets in which the rows `around` would lie.
+        """The table's rows, or those that agree in the table's order with a row `around`, and maybe their neighbours.
 
         Later writes do not change what the returned frame reads.
         """
-        return self._scan(table, self.tables.get(table.name, ()) if around is None else self._buckets_of(table, around))
-
-    def _buckets_of(self, table: StoreTable, rows: DataFrame) -> set[str]:
-        stored = self.tables.get(table.name)
-        if not stored:
-            return set()
-        buckets = self._bucketed(table, rows).select("bucket").distinct()
-        return stored.keys() & {bucket for (bucket,) in buckets.collect()}
-
-    def _bucketed(self, table: StoreTable, rows: DataFrame) -> DataFrame:
-        """Those of the table's columns that `rows` has, in the table's types, and the `bucket`."""
-        own = (column for column in StructType.fromDDL(table.schema) if column.name in rows.columns)
-        typed = rows.selectExpr(*(f"CAST({column.name} AS {column.dataType.simpleString()})" for column in own))
-        bucket = f"pmod(xxhash64({table.bucket_by or ', '.join(table.key)}), {self.n_buckets})"
-        return typed.selectExpr("*", f"string({bucket}) AS bucket")
-
-    def _scan(self, table: StoreTable, buckets: Iterable[str]) -> DataFrame:
-        paths = [f"{self.folder}/{self.tables[table.name][bucket]}/bucket={bucket}" for bucket in sorted(buckets)]
-        if not paths:
+        if around is None or not self.files(table):
+            return self._scan(table, self.files(table))
+        wanted, files = self._find(table, around)
+        return wanted.narrow(self._scan(table, files))
+
+    def _find(self, table: StoreTable, keys: DataFrame) -> tuple[Wanted, list[DataFile]]:
+        """Ranges may overlap. Where they leave more than a file per key, the files' own keys decide."""
+        wanted = Wanted.of(table.own_columns(keys), table.order)
+        files = list(filter(wanted.may_lie_in, self.files(table)))
+        if len(files) > len(wanted.listed or ()):
+            holders = wanted.files_in(self._scan(table, files))
+            files = [file for file in files if file.name in holders]
+        return wanted, files
+
+    def _scan(self, table: StoreTable, files: Sequence[DataFile]) -> DataFrame:
+        if not files:
             return constant_table(self.spark, [], table.schema)
+        paths = (f"{self.folder}/{file.folder}/{file.name}" for file in files)
         return self.spark.read.schema(table.schema).parquet(*paths)
 
 
@@ -84,21 +97,19 @@ class Store(Snapshot):
     """The newest published `version` of the tables under `folder`; 0 if there is none yet."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        folder = str(folder).rstrip("/")
-        newest = next(filesystem.names_from_last(spark, f"{folder}/versions/*.json"), None)
-        if newest:
-            super().__init__(spark, folder, **json.loads(filesystem.read_text(spark, f"{folder}/versions/{newest}")))
-        else:
-            n_buckets = STORE_BUCKETS.value_in(spark) or spark.sparkContext.defaultParallelism
-            super().__init__(spark, folder, n_buckets, tables={}, counters={})
-        self.version = int(newest.removesuffix(".json")) if newest else 0
+        super().__init__(spark, str(folder).rstrip("/"), tables={}, counters={})
+        self.version = 0
+        if newest := next(filesystem.names_from_last(spark, f"{self.folder}/versions/*.json"), None):
+            contents = json.loads(filesystem.read_text(spark, f"{self.folder}/versions/{newest}"))
+            self.tables = {name: list(map(DataFile._make, files)) for name, files in contents["files"].items()}
+            self.version, self.counters = int(newest.removesuffix(".json")), contents["counters"]
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Publish all writes of the block when it ends, or none of them if it fails."""
-        draft = Transaction(self.spark, self.folder, self.n_buckets, dict(self.tables), dict(self.counters))
+        draft = Transaction(self.spark, self.folder, dict(self.tables), dict(self.counters))
         yield draft
-        contents = json.dumps({"n_buckets": self.n_buckets, "tables": draft.tables, "counters": draft.counters})
+        contents = json.dumps({"files": draft.tables, "counters": draft.counters})
         filesystem.publish_text(self.spark, f"{self.folder}/versions/{self.version + 1:010d}.json", contents)
         self.version, self.tables, self.counters = self.version + 1, draft.tables, draft.counters
 
@@ -107,49 +118,49 @@ class Transaction(Snapshot):
     """A store's next version in the making. Different tables may be written side by side.
 
     A write keeps only the table's own columns. It reads its keys more than once, so costly ones should
-    be materialized. The `counters`, such as a stream's last batch, are published in step with the tables.
+    be materialized. To size its files it counts its rows, or a cheaper frame that they are about
+    `as_many_as`. The `counters`, such as a stream's last batch, are published in step with the tables.
     """
 
-    def append(self, table: StoreTable, rows: DataFrame) -> None:
-        """Add `rows`."""
-        touched = self._buckets_of(table, rows)
-        self._rewrite(table, touched, self._scan(table, touched), rows)
+    def append(self, table: StoreTable, rows: DataFrame, as_many_as: DataFrame | None = None) -> None:
+        """Add `rows` in files of their own. No stored row is read."""
+        self._write(table, [], self._scan(table, []), rows, (as_many_as or rows).count())
 
     def upsert(self, table: StoreTable, rows: DataFrame) -> None:
         """Add `rows` in place of the stored rows that have one of their keys."""
         self.replace(table, rows, rows)
 
-    def replace(self, table: StoreTable, keys: DataFrame, rows: DataFrame) -> DataFrame:
-        """Let `rows` be all that is stored for `keys`, and return the buckets of those as written."""
-        touched = self._buckets_of(table, keys)
-        # Straight from a shuffle of their own, the keys let Spark split the join where one of them is hot.
-        replaced = keys.select(*table.key).distinct().hint("rebalance")
-        staying = self._scan(table, touched).join(replaced, list(table.key), "left_anti")
-        return self._rewrite(table, touched, staying, rows)
-
-    def _rewrite(self, table: StoreTable, touched: set[str], staying: DataFrame, added: DataFrame) -> DataFrame:
-        staying, added = self._bucketed(table, staying), self._bucketed(table, added)
-        rows = staying.unionByName(added, allowMissingColumns=table.numbered)
-        subfolder = f"{table.name}/{uuid.uuid4().hex}"
-        with self._numbering(table, rows.hint("rebalance", "bucket")) as numbered:
-            numbered.write.partitionBy("bucket").parquet(f"{self.folder}/{subfolder}")
-
-        names = filesystem.names_from_last(self.spark, f"{self.folder}/{subfolder}/bucket=*")
-        written = {name.removeprefix("bucket="): subfolder for name in names}
-        untouched = {bucket: old for bucket, old in self.tables.get(table.name, {}).items() if bucket not in touched}
-        if written.keys() & untouched.keys():
-            raise ValueError(f"Some rows for {table.name} do not belong to the keys that they replace.")
-        self.tables[table.name] = untouched | written
-        return self._scan(table, written)
-
-    @contextmanager
-    def _numbering(self, table: StoreTable, rows: DataFrame) -> Iterator[DataFrame]:
-        """Each task numbers its new rows in a range of its own: unique without a shuffle, with gaps."""
-        if not table.numbered:
-            yield rows
-            return
-        counter, written = f"{table.name}.highest_id", Observation()
-        highest = self.counters.get(counter, 0)
-        with_ids = rows.withColumn("id", F.expr(f"coalesce(id, {highest + 1}L + monotonically_increasing_id())"))
-        yield with_ids.observe(written, F.expr("max(id) AS id"))
-        self.counters[counter] = max(highest, written.get["id"] or 0)
+    def replace(
+        self, table: StoreTable, keys: DataFrame, rows: DataFrame, as_many_as: DataFrame | None = None
+    ) -> DataFrame:
+        """Let `rows` be all that is stored for `keys`, and return what a `read` around those now gives."""
+        (wanted, touched), n_rows = side_by_side(self.spark, lambda: self._find(table, keys), (as_many_as or rows).count)
+        replaced = Wanted(keys.select(*table.key).distinct()) if table.sorted_by else wanted
+        staying = replaced.leave_out(self._scan(table, touched))
+        return wanted.narrow(self._scan(table, self._write(table, touched, staying, rows, n_rows)))
+
+    def _write(
+        self, table: StoreTable, touched: list[DataFile], staying: DataFrame, added: DataFrame, n_added: int
+    ) -> list[DataFile]:
+        """Put the `staying` and `added` rows into new files, which take the place of the `touched` ones."""
+        gone, written = {file.name for file in touched}, []
+        if about := max(n_added, sum(file.n_rows for file in touched)):
+            size = rows_per_file(self.spark, n_added + sum(file.n_rows for file in self.files(table)))
+            rows = table.own_columns(staying).unionByName(table.own_columns(added), allowMissingColumns=table.numbered)
+            written = self._new_files(table, in_ranges(rows, table.order, max(round(about / size), 1)), 2 * size)
+        self.tables[table.name] = [*(file for file in self.files(table) if file.name not in gone), *written]
+        return written
+
+    def _new_files(self, table: StoreTable, rows: DataFrame, max_rows: int) -> list[DataFile]:
+        subfolder, counter = f"{table.name}/{uuid.uuid4().hex}", f"{table.name}.highest_id"
+        highest_id = self.counters.get(counter, 0)
+        if table.numbered:
+            # Each task numbers its new rows in a range of its own: unique without a shuffle, with gaps.
+            rows = rows.withColumn("id", F.expr(f"coalesce(id, {highest_id + 1}L + monotonically_increasing_id())"))
+        rows.write.option("maxRecordsPerFile", max_rows).parquet(f"{self.folder}/{subfolder}")
+
+        written = self.spark.read.schema(table.schema).parquet(f"{self.folder}/{subfolder}")
+        facts = file_facts(written, table.order, highest_id="max(id)" if table.numbered else "0").collect()
+        if table.numbered:
+            self.counters[counter] = max([highest_id, *(file.highest_id for file in facts)])
+        return [DataFile(subfolder, *file[:-1]) for file in facts]

@@ -46,7 +46,7 @@ LEDGER = StoreTable(
     """delivery_id bigint, source_code string, kind string, target string, delivered_at timestamp,
     run_no int, outcome string, reason string, n_deleted bigint, n_inserted bigint, remark string""",
     key=("delivery_id",),
-    bucket_by="source_code",
+    sorted_by=("source_code",),
 )
 
 # What each source has in the written `INDICATORS`. A load counts again only the sources that it replaces.
@@ -63,7 +63,6 @@ REPORT_COUNTS = StoreTable(
     """delivery_id bigint, n_rows bigint, n_filled bigint, n_out_of_range bigint, n_repeated bigint,
     n_outliers bigint""",
     key=("delivery_id",),
-    bucket_by="delivery_id DIV 4096",
 )
 
 DATA_TABLES = (SOURCES, INDICATORS, GLOBALS, GENERATIONS, SECTORS)

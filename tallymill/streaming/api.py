@@ -5,67 +5,62 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.functions import json_values
-from tallymill.functions.expressions import named
+from tallymill.functions.expressions import named, quoted, struct_of
 from tallymill.operators import api_timelines
-from tallymill.operators.api_records import CANDIDATES, SIGHTING_ORDER, record_versions
+from tallymill.operators.api_records import APPLICATIONS, CANDIDATES, SIGHTING_ORDER_COLUMNS, record_versions
 from tallymill.operators.api_timelines import APPLICATION
 from tallymill.sources.outputs import Outputs
 from tallymill.sources.store import StoreTable, Transaction
 from tallymill.sources.tables import Tables
 from tallymill.streaming.runner import UNTIL_DONE, Pace, every_batch, once_per_batch, run_batches
-from tallymill.streaming.summaries import derive_anew
+from tallymill.streaming.summaries import accumulate, derive_anew
 from tallymill.workspace import materialize
 
 __all__ = ["stream_api_status_windows", "stream_api_outages", "stream_candidate_merge", "stream_stage_changes"]
 
-# A crawl walks one account's ids in order, so neighbouring ids change together.
-_NEIGHBOURING_APPLICATIONS = "account_id, application_id DIV 65536"
-
 STATUS_TALLIES = StoreTable(
     "status_tallies",
     "hour_start timestamp, endpoint string, status_class string, is_late boolean, id_block bigint, n int",
     key=("hour_start", "endpoint", "status_class", "is_late", "id_block"),
-    bucket_by="hour_start",
+    sorted_by=("hour_start",),
 )
 HOURLY_STATUS = StoreTable(
     "hourly_status",
     """hour_start timestamp, endpoint string, n_responses bigint, n_ok bigint, n_denied bigint,
     n_not_found bigint, n_other bigint, n_late bigint""",
     key=("hour_start", "endpoint"),
-    bucket_by="hour_start",
+    sorted_by=("hour_start",),
 )
 FAILURE_TALLIES = StoreTable(
     "failure_tallies",
     """account_id bigint, day_no bigint, endpoint string, slot_no bigint, id_block bigint, first_at timestamp,
     last_at timestamp, n int""",
     key=("account_id", "endpoint", "slot_no", "id_block"),
-    bucket_by="day_no",
+    sorted_by=("day_no",),
 )
 DAILY_OUTAGES = StoreTable(
     "daily_outages",
     "account_id bigint, day_no bigint, started_at timestamp, ended_at timestamp, endpoint string, n_failures bigint",
     key=("account_id", "day_no"),
-    bucket_by="day_no",
+    sorted_by=("day_no",),
 )
+# A crawl walks one account's ids in order, so neighbouring ids change together.
 CURRENT_CANDIDATES = StoreTable(
     "candidates",
-    """account_id bigint, candidate_id bigint, status string, source string, open_to_work boolean,
-    response_id bigint, first_seen_at timestamp, last_seen_at timestamp""",
+    """account_id bigint, candidate_id bigint, first_seen_at timestamp, last struct<requested_at timestamp,
+    response_id bigint, item_no int, status string, source string, open_to_work boolean>""",
     key=("account_id", "candidate_id"),
-    bucket_by="account_id, candidate_id DIV 65536",
 )
 STAGE_SIGHTINGS = StoreTable(
     "stage_sightings",
     "account_id bigint, application_id bigint, requested_at timestamp, response_id bigint, item_no int, stage string",
     key=APPLICATION,
-    bucket_by=_NEIGHBOURING_APPLICATIONS,
 )
 STAGE_CHANGES = StoreTable(
     "stage_changes",
     """account_id bigint, application_id bigint, change_no int, from_stage string, to_stage string,
     changed_at timestamp, seconds_in_stage bigint""",
     key=APPLICATION,
-    bucket_by=_NEIGHBOURING_APPLICATIONS,
 )
 
 
@@ -108,31 +103,21 @@ def stream_candidate_merge(
 ) -> DataFrame:
     """Keep a table of each candidate's last version, with when they were first and last seen."""
     store = Outputs(spark, output_dir).store("stream_candidate_merge")
-    versions = record_versions(
-        Tables(spark, data_dir).stream("api_responses", pace.source_options),
-        CANDIDATES,
-        status=json_values.string("item.status"),
-        source=json_values.string("item.source"),
-        open_to_work=json_values.is_true("item.openToWork"),
-    )
-    candidates = (
-        versions.groupBy("account_id", *named(candidate_id="id"))
-        .agg(
-            *named(
-                last=f"max_by(struct(status, source, open_to_work, response_id), {SIGHTING_ORDER})",
-                first_seen_at="min(requested_at)",
-                last_seen_at="max(requested_at)",
-            )
-        )
-        .select("*", "last.*")
-        .drop("last")
-    )
-
-    def merge(transaction: Transaction, updated: DataFrame) -> None:
-        transaction.upsert(CURRENT_CANDIDATES, updated)
-
-    run_batches(candidates, store, every_batch(store, merge), pace)
-    return store.read(CURRENT_CANDIDATES)
+    shown = {
+        "status": json_values.string("item.status"),
+        "source": json_values.string("item.source"),
+        "open_to_work": json_values.is_true("item.openToWork"),
+    }
+    columns = named(candidate_id="id", last=struct_of(*SIGHTING_ORDER_COLUMNS, *shown), first_seen_at="requested_at")
+
+    def merge(transaction: Transaction, batch: DataFrame) -> None:
+        versions = record_versions(batch, CANDIDATES, **shown).select("account_id", *columns)
+        accumulate(transaction, CURRENT_CANDIDATES, versions, last="max", first_seen_at="min")
+
+    run_batches(_landing_at(CANDIDATES, Tables(spark, data_dir), pace), store, once_per_batch(store, merge), pace)
+    last = (f"last.{column}" for column in (*shown, "response_id"))
+    times = ("first_seen_at", "last.requested_at AS last_seen_at")
+    return store.read(CURRENT_CANDIDATES).selectExpr(*CURRENT_CANDIDATES.key, *last, *times)
 
 
 def stream_stage_changes(
@@ -146,10 +131,13 @@ def stream_stage_changes(
     store = Outputs(spark, output_dir).store("stream_stage_changes")
 
     def revise(transaction: Transaction, batch: DataFrame) -> None:
-        added = materialize(batch.distinct(), "sightings")
+        added = materialize(api_timelines.stage_sightings(batch).distinct(), "sightings")
         transaction.append(STAGE_SIGHTINGS, added)
         derive_anew(transaction, STAGE_CHANGES, api_timelines.stage_changes, STAGE_SIGHTINGS, added)
 
-    responses = Tables(spark, data_dir).stream("api_responses", pace.source_options)
-    run_batches(api_timelines.stage_sightings(responses), store, once_per_batch(store, revise), pace)
+    run_batches(_landing_at(APPLICATIONS, Tables(spark, data_dir), pace), store, once_per_batch(store, revise), pace)
     return store.read(STAGE_CHANGES)
+
+
+def _landing_at(endpoint: str, tables: Tables, pace: Pace) -> DataFrame:
+    return tables.stream("api_responses", pace.source_options).where(f"endpoint = {quoted(endpoint)}")

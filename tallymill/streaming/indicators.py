@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.expressions import named, share_pct
 from tallymill.functions.percentages import OUTLIER, REAL_NULL, out_of_range
 from tallymill.operators import extraction, verification
+from tallymill.operators.loading import NewSources
 from tallymill.operators.plausibility import CELL
 from tallymill.operators.skew import narrowed_to
 from tallymill.plans.loading.jobs import market_loader
@@ -27,12 +28,11 @@ _ROW_TESTS = {"n_rows": "true", "n_real_nulls": REAL_NULL, "n_out_of_range": out
 _COUNTERS = (*_ROW_TESTS, "n_repeats")
 _COUNTER_FIELDS = ddl(dict.fromkeys(_COUNTERS, "bigint"))
 
-# Ids are given out as files arrive, so a batch holds neighbouring ones and touches few buckets.
+# Ids are given out as files arrive, so a batch holds neighbouring ones and touches few stored files.
 EXTRACTED = StoreTable(
     "extracted_rows",
     f"page_id bigint, delivery_id bigint, landed_at timestamp, {ddl(MARKET_FIELDS)}",
     key=("page_id",),
-    bucket_by="page_id DIV 65536",
 )
 LATEST_FIGURES = StoreTable(
     "latest_figures",
@@ -44,19 +44,18 @@ CELL_ARRIVALS = StoreTable(
     "cell_arrivals",
     f"delivery_id bigint, country_code string, indicator_code string, {_COUNTER_FIELDS}",
     key=CELL,
-    bucket_by="delivery_id DIV 512",
+    sorted_by=("delivery_id",),
 )
 DELIVERY_COUNTERS = StoreTable(
     "delivery_counters",
     f"delivery_id bigint, {_COUNTER_FIELDS}",
     key=("delivery_id",),
-    bucket_by="delivery_id DIV 4096",
 )
 OUTLIER_WINDOWS = StoreTable(
     "outlier_windows",
     "window_start timestamp, indicator_code string, n_compared bigint, n_outliers bigint",
     key=("window_start", "indicator_code"),
-    bucket_by="window_start",
+    sorted_by=("window_start",),
 )
 
 
@@ -131,7 +130,7 @@ def stream_market_load(
     loader = market_loader(tables, Outputs(spark, output_dir))
 
     def load(batch: DataFrame, _batch_no: int) -> None:
-        loader.load_market_files(materialize(batch, "deliveries"), tables.read("market_rows"))
+        loader.load_market_files(materialize(batch, "deliveries"), tables.read("market_rows"), NewSources.CREATE)
 
     run_batches(tables.stream("deliveries", pace.source_options).where("kind = 'market'"), loader.store, load, pace)
     return verification.market_standing(loader.store)

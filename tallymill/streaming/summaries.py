@@ -1,4 +1,4 @@
-"""Two ways to bring a summary table up to date with a batch. Both read and write only the buckets that it touches."""
+"""Two ways to bring a summary table up to date with a batch. Both read and write only the files that it touches."""
 
 from __future__ import annotations
 
@@ -17,7 +17,8 @@ def accumulate(transaction: Transaction, summary: StoreTable, rows: DataFrame, *
     aggregates = named(**{column: f"{function}({column})" for column, function in functions.items()})
     added = materialize(rows.groupBy(*summary.key).agg(*aggregates), "batch-summary")
     stored = transaction.read(summary, around=added).join(added, list(summary.key), "left_semi")
-    transaction.replace(summary, added, added.unionByName(stored).groupBy(*summary.key).agg(*aggregates))
+    merged = added.unionByName(stored).groupBy(*summary.key).agg(*aggregates)
+    transaction.replace(summary, added, merged, as_many_as=added)
 
 
 def derive_anew(
@@ -35,4 +36,4 @@ def derive_anew(
     nearby = transaction.read(details, around=changed)
     # Written first, so that `derive` does not inherit the join's partitioning by a possibly hot key.
     history = materialize(join_summary(nearby, touched, summary.key, "inner"), "history")
-    transaction.replace(summary, changed, derive(history))
+    transaction.replace(summary, changed, derive(history), as_many_as=touched)

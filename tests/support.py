@@ -3,7 +3,6 @@
 import csv
 import json
 import math
-import re
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from functools import cache
@@ -211,15 +210,16 @@ def plan_text(frame):
     return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
 
 
-def buckets_read(plans, table):
-    """The buckets of a store table that the `recorded_plans` read."""
-    found = (re.search(rf"/{table.name}/\w+/bucket=(\d+)/", file) for plan in plans for file in plan.files)
-    return {match[1] for match in found if match}
+def files_read(plans, store, table):
+    """Those of a table's files in one version of a store that the `recorded_plans` read."""
+    names = {Path(file).name for plan in plans for file in plan.files}
+    return [file for file in store.files(table) if file.name in names]
 
 
-def buckets_changed(before, after, table):
-    """The buckets of a table that differ between two versions of a store."""
-    return {bucket for bucket, _ in before.tables[table.name].items() ^ after.tables[table.name].items()}
+def files_only_in(store, other, table):
+    """A table's files in one version of a store that the `other` version does not have."""
+    names = {file.name for file in other.files(table)}
+    return [file for file in store.files(table) if file.name not in names]
 
 
 @contextmanager

@@ -1,24 +1,26 @@
 """What the load jobs leave in the store, also when they are stopped, repeated or given late files."""
 
+import re
 from decimal import Decimal
 from unittest.mock import Mock
 
 import pytest
 
 from tallymill.operators import extraction
-from tallymill.operators.loading import UNDESCRIBED_SOURCE
+from tallymill.operators.loading import NEEDS_DESCRIPTION, UNDESCRIBED_SOURCE
 from tallymill.plans.loading import jobs, store_jobs
-from tallymill.settings import STORE_BUCKETS
+from tallymill.settings import STORE_FILE_ROWS
 from tallymill.sources.outputs import Outputs
+from tallymill.sources.sorted_files import MIN_FILE_ROWS
 from tallymill.sources.store import Store, Transaction
 from tallymill.sources.store_tables import DATA_TABLES, GENERATIONS, GLOBALS, INDICATORS, LEDGER, SECTORS, SOURCES
 from tallymill.sources.tables import Tables
 from tests.support import (
     START,
     at,
-    buckets_changed,
-    buckets_read,
     delivery,
+    files_only_in,
+    files_read,
     market,
     market_file,
     page,
@@ -61,9 +63,9 @@ def stop_before_inserting(monkeypatch, table):
     """Makes a load fail after it has deleted its sources' old rows."""
     replace = Transaction.replace
 
-    def failing_replace(transaction, target, keys, new_rows):
+    def failing_replace(transaction, target, keys, new_rows, **options):
         if target != table:
-            return replace(transaction, target, keys, new_rows)
+            return replace(transaction, target, keys, new_rows, **options)
         replace(transaction, target, keys, new_rows.limit(0))
         raise InterruptedError
 
@@ -96,7 +98,7 @@ def test_market_load_upserts_replaces_and_records(spark, data, out, store):
     assert store().version == version
 
 
-def test_loading_one_source_reads_and_rewrites_only_its_bucket(spark, data, out, store):
+def test_loading_one_source_reads_and_rewrites_only_its_file(spark, data, out, store):
     codes = {number: f"S{number}" for number in range(40)}
     export = {
         "stored_sources": [source(number, code) for number, code in codes.items()],
@@ -104,31 +106,74 @@ def test_loading_one_source_reads_and_rewrites_only_its_bucket(spark, data, out,
         "market_rows": [row for file in range(41) for row in market_file(file, ("NA", "a", float(file)))],
     }
     history = [delivery(number, code) for number, code in codes.items()]
-    with settings(spark, {STORE_BUCKETS.key: "8"}):
+    with settings(spark, {STORE_FILE_ROWS.key: "5"}):
         jobs.market_load(spark, data(**export, deliveries=history), out)
     before = store()
     with recorded_plans() as plans:
         jobs.market_load(spark, data(**export, deliveries=[delivery(40, "S7")]), out)
 
     for table in (INDICATORS, SOURCES, LEDGER):
-        assert len(before.tables[table.name]) == 8
-        assert len(buckets_read(plans, table)) == 1
-        assert buckets_changed(before, store(), table) == buckets_read(plans, table)
+        assert len(before.files(table)) == 8
+        assert len(files_read(plans, before, table)) == 1
+        assert files_only_in(before, store(), table) == files_read(plans, before, table)
+    (recount,) = (plan.text for plan in plans if "n_countries" in plan.text and "stored_indicators" in str(plan.files))
+    (market_scan,) = re.findall(r"PushedFilters: (.*)\nReadSchema: .*country_code", recount)
+    assert "EqualTo(source_code,S7)" in market_scan
     others_before, others_after = (rows(view.read(INDICATORS).where("source_id != 7")) for view in (before, store()))
     assert others_after == others_before and len(others_after) == 39
     assert rows(store().read(INDICATORS).where("source_id = 7"), "value_pct") == [(Decimal("40.00"),)]
 
 
-def test_a_load_speaks_up_about_real_nulls_and_a_source_without_a_name(spark, data, out, store, caplog):
-    files = [delivery(1, "NEW", source_name=None), delivery(2, "NEW", edition=None), delivery(3, "S", source_name=None)]
-    folder = data(
-        stored_sources=[source(5, "S")], stored_indicators=stored_rows((8, "T", "NA", "a", None)), deliveries=files
-    )
-    jobs.market_load(spark, folder, out)
+@pytest.mark.parametrize("n_rows", [60_000, 600_000])
+def test_what_one_file_or_offer_rewrites_does_not_grow_with_the_store(spark, data, out, store, n_rows):
+    """With the default settings, and right beside a source that holds a third of all rows."""
+    folder = data(deliveries=[delivery(1, "S1")], market_rows=market_file(1, ("NA", "a", 1.0)))
+    numbers = spark.range(n_rows).selectExpr("id", "if(id % 3 = 0, 0, id div 600) AS source_id")
+    exports = {
+        "stored_sources": numbers.selectExpr("id", "'S' || id AS source_code"),
+        "stored_indicators": numbers.selectExpr("*", "'S' || source_id AS source_code"),
+    }
+    for name, exported in exports.items():
+        exported.write.mode("append").parquet(f"{folder}/{name}.parquet")
+    jobs.market_loader(Tables(spark, folder), Outputs(spark, out)).seed()
+
+    for job, table in ((jobs.market_load, INDICATORS), (jobs.source_upsert, SOURCES)):
+        before = store()
+        job(spark, folder, out)
+        assert len(before.files(table)) >= n_rows // MIN_FILE_ROWS
+        assert 0 < sum(file.n_rows for file in files_only_in(store(), before, table)) < 3 * MIN_FILE_ROWS
+    assert len(files_only_in(before, store(), SOURCES)) == 1
+    assert store().read(INDICATORS).count() == n_rows - 400 + 1
+
+
+def test_a_load_speaks_up_about_real_nulls(spark, data, out, caplog):
+    jobs.market_load(spark, data(stored_indicators=stored_rows((8, "T", "NA", "a", None))), out)
     assert "Real nulls remain" in caplog.text
+
+
+def test_a_backlog_creates_a_source_without_a_name_and_says_so(spark, data, out, store):
+    files = [delivery(1, "NEW", source_name=None), delivery(2, "NEW", edition=None), delivery(3, "S", source_name=None)]
+    jobs.market_load_resume(spark, data(stored_sources=[source(5, "S")], deliveries=files), out)
     assert rows(store().read(LEDGER), "delivery_id", "remark") == [(1, UNDESCRIBED_SOURCE), (2, None), (3, None)]
 
 
+def test_a_new_sources_files_are_refused_until_a_sound_one_describes_it(spark, data, out, store):
+    files = [
+        delivery(1, "NEW", source_name=None),
+        delivery(2, "NEW", file_columns=[]),
+        delivery(3, "NEW", survey_year=None),
+        delivery(4, "NEW", edition="founding"),
+        delivery(5, "NEW", edition=None),
+        delivery(6, "S", source_name=None),
+        delivery(7, "NEVER", edition=None),
+    ]
+    loaded = jobs.market_load(spark, data(stored_sources=[source(5, "S")], deliveries=files), out)
+    assert rows(loaded, "source_code", "delivery_id") == [("NEW", 5), ("S", 6)]
+    assert rows(store().read(SOURCES), "source_code", "edition") == [("NEW", "founding"), ("S", "0")]
+    reasons = dict(rows(store().read(LEDGER).where("outcome = 'refused'"), "delivery_id", "reason"))
+    assert reasons == dict.fromkeys((1, 3, 7), NEEDS_DESCRIPTION) | {2: "missing columns: 9"}
+
+
 def test_the_review_names_every_code_that_is_amiss(spark, data, out, store, caplog):
     old = [(8, "T", "na", "b", None), (8, "T", "XX", "z", None), (8, "T", "NA", "b", None), (9, None, "NA", "a", 1.0)]
     folder = data(

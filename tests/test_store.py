@@ -1,11 +1,16 @@
 """Transactions of the store."""
 
+import random
+import re
+
+import pyarrow.parquet as pq
 import pytest
 
 from tallymill.functions.expressions import constant_table
-from tallymill.settings import STORE_BUCKETS
+from tallymill.settings import MAX_LISTED_KEYS, STORE_FILE_ROWS
+from tallymill.sources.sorted_files import rows_per_file
 from tallymill.sources.store import Store, StoreTable
-from tests.support import rows, settings
+from tests.support import files_only_in, plan_text, recorded_plans, rows, settings
 
 ITEMS = StoreTable("items", "id bigint, owner string, amount int", key=("owner",), numbered=True)
 NOTES = StoreTable("notes", "owner string, amount int", key=("owner",))
@@ -64,10 +69,8 @@ def test_a_second_writer_is_turned_away(spark, out, frame):
     assert rows(Store(spark, out).read(NOTES)) == [("a", 1)]
 
 
-@pytest.mark.parametrize("n_buckets", ["1", "16"])
-def test_any_number_of_writes_leaves_one_plain_scan(spark, out, frame, capsys, n_buckets):
-    with settings(spark, {STORE_BUCKETS.key: n_buckets}):
-        store, expected = Store(spark, out), []
+def test_any_number_of_writes_leaves_one_plain_scan(spark, out, frame, capsys):
+    store, expected = Store(spark, out), []
     writes = [
         "append a", "append b", "upsert a", "append c", "delete b", "delete d", "append b", "append b", "upsert c"
     ]
@@ -85,18 +88,76 @@ def test_any_number_of_writes_leaves_one_plain_scan(spark, out, frame, capsys, n
         store = Store(spark, out)
         assert rows(store.read(NOTES)) == sorted(expected)
 
-    assert store.n_buckets == int(n_buckets)
     store.read(NOTES).explain()
     plan = capsys.readouterr().out
     assert plan.count("FileScan") == 1 and "Join" not in plan
 
 
-def test_rows_outside_the_replaced_keys_cannot_displace_a_bucket(spark, out, frame):
+@pytest.mark.parametrize("max_listed", ["1", "5000"])
+def test_random_writes_to_small_files_equal_those_to_a_list(spark, out, frame, max_listed):
+    chance, store, expected = random.Random(int(max_listed)), Store(spark, out), []
+    owners = [None, "", "a", "A", "a ", "it's", "${x}", "\\", "é", "\uffee", "😀", *map(str, range(12))]
+    with settings(spark, {STORE_FILE_ROWS.key: "4", MAX_LISTED_KEYS.key: max_listed}):
+        for step in range(7):
+            keys = chance.sample(owners, 5)
+            added = [(owner, step) for owner in chance.choices(keys if step % 3 else owners, k=14)]
+            with store.transaction() as transaction:
+                if step % 3:
+                    transaction.replace(NOTES, frame(*((owner, 0) for owner in keys)), frame(*added))
+                    expected = [row for row in expected if row[0] is None or row[0] not in keys]
+                else:
+                    transaction.append(NOTES, frame(*added))
+            expected += added
+            store = Store(spark, out)
+    assert rows(store.read(NOTES)) == rows(frame(*expected), "owner", "amount")
+    assert max(file.n_rows for file in store.files(NOTES)) <= 8
+
+
+def test_an_append_reads_no_stored_row_and_rewrites_no_file(spark, out, frame):
+    with Store(spark, out).transaction() as transaction:
+        transaction.append(ITEMS, frame(("a", 1), ("b", 2)))
+    before = Store(spark, out)
+    (stored,) = out.glob("items/*/*.parquet")
+    content = stored.read_bytes()
+    stored.write_bytes(b"made unreadable for the test")
+    with recorded_plans() as plans, Store(spark, out).transaction() as transaction:
+        transaction.append(ITEMS, frame(("a", 3)))
+    stored.write_bytes(content)
+
+    assert [plan.files for plan in plans] == [[]] and files_only_in(before, Store(spark, out), ITEMS) == []
+    assert rows(Store(spark, out).read(ITEMS)) == [(1, "a", 1), (2, "b", 2), (3, "a", 3)]
+
+
+def test_files_are_sorted_and_a_read_by_key_pushes_its_filter_into_the_scan(spark, out, frame):
+    with settings(spark, {STORE_FILE_ROWS.key: "100"}), Store(spark, out).transaction() as transaction:
+        transaction.append(NOTES, spark.range(1000).selectExpr("string(id * 7 % 1000) AS owner", "id AS amount"))
+    for file in out.glob("notes/*/*.parquet"):
+        owners = pq.read_table(file)["owner"].to_pylist()
+        assert owners == sorted(owners)
+    found = Store(spark, out).read(NOTES, around=frame(("14", 0), ("700", 0), (None, 0)))
+    assert re.search(r"PushedFilters: \[In\(owner, \[14,700\]\)\]", plan_text(found))
+    assert rows(found) == [("14", 2), ("700", 100)] and len(found.inputFiles()) == 2
+
+
+def test_of_files_with_overlapping_ranges_only_the_one_with_the_key_is_rewritten(spark, out, frame):
+    with Store(spark, out).transaction() as transaction:
+        for owner in "klm":
+            transaction.append(NOTES, frame(("a", 0), (owner, 0), ("z", 0)))
+    before = Store(spark, out)
+    with Store(spark, out).transaction() as transaction:
+        transaction.upsert(NOTES, frame(("l", 1)))
+    assert files_only_in(before, Store(spark, out), NOTES) == before.files(NOTES)[1:2]
+
+
+def test_neither_the_files_nor_their_list_grow_in_step_with_a_table(spark):
+    assert [rows_per_file(spark, 10**power) for power in (0, 6, 12)] == [16_384, 16_384, 8_000_000]
+
+
+def test_rows_outside_the_replaced_keys_displace_nothing(spark, out, frame):
     with Store(spark, out).transaction() as transaction:
         transaction.append(NOTES, frame(("a", 1)))
-        with pytest.raises(ValueError, match="do not belong"):
-            transaction.replace(NOTES, frame(), frame(("a", 2)))
-    assert rows(Store(spark, out).read(NOTES)) == [("a", 1)]
+        transaction.replace(NOTES, frame(), frame(("a", 2)))
+    assert rows(Store(spark, out).read(NOTES)) == [("a", 1), ("a", 2)]
 
 
 def test_the_newest_version_counts_when_an_old_one_is_gone(spark, out, frame):

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallymill.cli import JOBS
-from tallymill.settings import STORE_BUCKETS
+from tallymill.settings import STORE_FILE_ROWS
 from tallymill.sources import filesystem
 from tallymill.sources.store import Store
 from tallymill.streaming import api, indicators
@@ -15,8 +15,8 @@ from tests import messy_tables
 from tests.support import (
     assert_same,
     at,
-    buckets_changed,
-    buckets_read,
+    files_only_in,
+    files_read,
     market_file,
     recorded_plans,
     response,
@@ -86,10 +86,10 @@ def arrivals(number, late=0):
         ("stream_delivery_checks", (indicators.CELL_ARRIVALS, indicators.DELIVERY_COUNTERS)),
     ],
 )
-def test_a_late_file_after_a_long_history_costs_one_bucket_and_counts(spark, data, out, name, tables):
+def test_a_late_file_after_a_long_history_costs_a_stored_file_or_two_and_counts(spark, data, out, name, tables):
     streamed = STREAMED_TABLES[name]
     folder = data(**{streamed: [row for day in range(100) for row in arrivals(day)[streamed]]})
-    with settings(spark, {STORE_BUCKETS.key: "12"}):
+    with settings(spark, {STORE_FILE_ROWS.key: "8"}):
         early = rows(JOBS[name](spark, folder, out))
     before = Store(spark, out / name)
 
@@ -99,9 +99,10 @@ def test_a_late_file_after_a_long_history_costs_one_bucket_and_counts(spark, dat
     assert_same(result, run_sql(name, folder))
     assert rows(result) != early
     for table in tables:
-        assert len(before.tables[table.name]) == 12
-        assert len(buckets_read(plans, table)) == 1
-        assert buckets_changed(before, Store(spark, out / name), table) == buckets_read(plans, table)
+        # A key's rows may lie on both sides of a border between files.
+        read, rewritten = files_read(plans, before, table), files_only_in(before, Store(spark, out / name), table)
+        assert len(before.files(table)) >= 12 and len(read) in (1, 2)
+        assert rewritten == ([] if table in (api.STAGE_SIGHTINGS, indicators.CELL_ARRIVALS) else read)
 
 
 def test_an_outage_lasts_through_midnights(spark, data):
