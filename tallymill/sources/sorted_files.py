@@ -5,7 +5,7 @@ Keys are strings, integers or timestamps. One with a null part is never found, j
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from math import isqrt
@@ -47,31 +47,34 @@ def in_ranges(rows: DataFrame, key: Sequence[str], n_ranges: int) -> DataFrame:
 
 def file_facts(written: DataFrame, key: Sequence[str], **more: str) -> DataFrame:
     """Per file that `written` scans: the fields of a `DataFile` from `name` on, and `more` aggregates."""
-    whole_key = f"if({_is_whole(key)}, struct({', '.join(_plain(written, key))}), NULL)"
-    facts = named(n_rows="count(*)", lowest=f"min({whole_key})", highest=f"max({whole_key})", **more)
-    return written.groupBy(*named(name=FILE_NAME)).agg(*facts)
+    return written.groupBy(*named(name=FILE_NAME)).agg(*named(n_rows="count(*)", **_bounds(written, key), **more))
 
 
 @dataclass(frozen=True)
 class Wanted:
-    """Distinct `keys`, which are also `listed` in order if they are few enough to be written into a filter."""
+    """Distinct `keys`. Few enough for a filter are `listed` in order; of more, the `bounds` are known."""
 
     keys: DataFrame
     listed: list[tuple] | None = None
+    bounds: tuple[tuple, tuple] | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str]) -> Wanted:
         """The values of `key` among `rows`. No more than `spark.tallymill.maxListedKeys` are collected."""
         keys, limit = rows.where(_is_whole(key)).select(*key).distinct(), MAX_LISTED_KEYS.value_in(rows.sparkSession)
         listed = keys.selectExpr(*_plain(keys, key)).limit(limit + 1).collect()
-        return cls(keys, sorted(map(tuple, listed)) if len(listed) <= limit else None)
+        if len(listed) <= limit:
+            return cls(keys, listed=sorted(map(tuple, listed)))
+        return cls(keys, bounds=keys.select(*named(**_bounds(keys, key))).first())
 
     def may_lie_in(self, file: DataFile) -> bool:
         """Whether the file's range leaves room for one of the keys."""
-        if file.lowest is None or self.listed is None:
-            return file.lowest is not None
-        place = bisect_left(self.listed, tuple(file.lowest))
-        return place < len(self.listed) and self.listed[place] <= tuple(file.highest)
+        if file.lowest is None:
+            return False
+        lowest, highest = tuple(file.lowest), tuple(file.highest)
+        if self.listed is None:
+            return self.bounds[0] <= highest and lowest <= self.bounds[1]
+        return bisect_left(self.listed, lowest) < bisect_right(self.listed, highest)
 
     def files_in(self, scan: DataFrame) -> set[str]:
         """The names of the scanned files that do hold one of the keys. Only the key columns are read."""
@@ -101,6 +104,11 @@ def _is_whole(key: Sequence[str]) -> str:
     return " AND ".join(f"{column} IS NOT NULL" for column in key)
 
 
+def _bounds(rows: DataFrame, key: Sequence[str]) -> dict[str, str]:
+    whole_key = f"if({_is_whole(key)}, struct({', '.join(_plain(rows, key))}), NULL)"
+    return {"lowest": f"min({whole_key})", "highest": f"max({whole_key})"}
+
+
 def _plain(rows: DataFrame, key: Sequence[str]) -> list[str]:
     """The key's columns as strings and integers, which sort in Python as they do in Spark."""
     types = dict(rows.dtypes)

@@ -101,6 +101,8 @@ class Store(Snapshot):
         self.version = 0
         if newest := next(filesystem.names_from_last(spark, f"{self.folder}/versions/*.json"), None):
             contents = json.loads(filesystem.read_text(spark, f"{self.folder}/versions/{newest}"))
+            if "files" not in contents:
+                raise ValueError(f"{self.folder} is laid out in buckets. Export it with the release that wrote it.")
             self.tables = {name: list(map(DataFile._make, files)) for name, files in contents["files"].items()}
             self.version, self.counters = int(newest.removesuffix(".json")), contents["counters"]
 

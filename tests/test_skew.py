@@ -8,7 +8,7 @@ from tallymill.models.naive_bayes import NaiveBayes
 from tallymill.operators import ownership, skew
 from tallymill.operators.bloom import BloomFilter
 from tallymill.operators.ordered_groups import OrderedGroups, following, group_sum, has_hot_group, previous, running_sum
-from tallymill.operators.skew import join_summary, narrowed_to, with_first_line
+from tallymill.operators.skew import join_summary, narrowed_to, with_first_line, with_totals
 from tallymill.settings import BLOOM_WORDS, HOT_GROUP_ROWS
 from tests.support import assert_same, plan_text, rows, run_sql, settings
 
@@ -115,3 +115,10 @@ def test_a_flood_of_equal_skill_sets_is_scored_once_and_empty_ones_join_nothing(
 def test_jobs_give_the_same_result_when_they_slice(spark, messy_dir, name):
     with settings(spark, AS_AT_SCALE):
         assert_same(JOBS[name](spark, messy_dir), run_sql(name, messy_dir))
+
+
+def test_totals_equal_those_of_a_window_although_one_key_is_hot(spark):
+    numbers = spark.range(3000).selectExpr("id", "if(id % 3 = 0, -1, id div 7) AS key")
+    totals = {"first": "min(id)", "n": "sum(1)", "last_even": "max(if(id % 2 = 0, id, NULL))"}
+    windowed = numbers.selectExpr("key", "id", *(f"{total} OVER (PARTITION BY key)" for total in totals.values()))
+    assert rows(with_totals(numbers, ["key"], "id", **totals)) == rows(windowed)
