@@ -158,14 +158,16 @@ def _supported_cells(examples: DataFrame, n_labels: int, max_weights: int) -> Ce
 
 
 def _run_epoch(examples: DataFrame, n_shards: int, epoch: int, idf: np.ndarray, leader: Leader) -> Leader:
-    shared = examples.sparkSession.sparkContext.broadcast(leader)
+    # Unlike a task, a broadcast does not carry the code of its classes along.
+    rates = leader.rates
+    shared = examples.sparkSession.sparkContext.broadcast((tuple(leader.cells), leader.gradients, leader.squares))
 
     def learn_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        start = shared.value
-        own = replace(start, gradients=start.gradients.copy(), squares=start.squares.copy())
+        cells, first_gradients, first_squares = shared.value
+        own = Leader(rates, Cells(*cells), first_gradients.copy(), first_squares.copy())
         for example in _examples(batches, idf):
             own.learn(*example)
-        gradients, squares = own.gradients - start.gradients, own.squares - start.squares
+        gradients, squares = own.gradients - first_gradients, own.squares - first_squares
         places = np.flatnonzero(gradients).astype(np.int32)
         yield pa.record_batch({"place": places, "gradient": gradients[places], "square": squares[places]})
 
