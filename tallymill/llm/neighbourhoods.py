@@ -106,7 +106,7 @@ def _adding_up_to(total: int, choices: list[range]) -> Iterator[tuple[int, ...]]
 
 
 def _with_a_partner(stencils: DataFrame, max_edits: int) -> DataFrame:
-    """The stencils whose context may hold a near pair. Only hashes are shuffled to find that out.
+    """The stencils whose context may hold a near pair.
 
     Such a pair differs in every hole, or it would also meet with fewer holes. And since each extra
     character is an edit, one of the two lines spends no more than half of a hole's budget on them.
@@ -115,10 +115,14 @@ def _with_a_partner(stencils: DataFrame, max_edits: int) -> DataFrame:
     facts = {f"core_{n}": f"if({hole} IS NULL, NULL, xxhash64({hole}.core))" for n, hole in enumerate(holes)}
     facts |= {f"lean_{n}": f"2 * {hole}.extra <= {hole}.edits" for n, hole in enumerate(holes)}
     tests = (f"coalesce(min(core_{n}) != max(core_{n}) AND any(lean_{n}), true)" for n in range(max_edits))
-    contexts = stencils.select("context", *named(line="xxhash64(place)", **facts)).groupBy("context")
-    judged = contexts.agg(*named(shared=" AND ".join(["min(line) != max(line)", *tests])))
-    shared = judged.where("shared").select("context")
-    return join_summary(BloomFilter.of_keys(shared, "context").narrow(stencils, "context"), shared, ["context"], "semi")
+    return _meeting_another_line(stencils, "context", *tests, **facts)
+
+
+def _meeting_another_line(rows: DataFrame, key: str, *tests: str, **facts: str) -> DataFrame:
+    """The rows whose `key` two lines have, with `facts` that pass the `tests`. Of the others, only hashes move."""
+    groups = rows.select(key, *named(line="xxhash64(place)", **facts)).groupBy(key)
+    shared = groups.agg(*named(shared=" AND ".join(["min(line) != max(line)", *tests]))).where("shared").select(key)
+    return join_summary(BloomFilter.of_keys(shared, key).narrow(rows, key), shared, [key], "semi")
 
 
 def _joined_on_variants(stencils: DataFrame, max_edits: int) -> DataFrame:
@@ -143,6 +147,7 @@ def _joined_on_variants(stencils: DataFrame, max_edits: int) -> DataFrame:
             ),
         )
     keyed = variants.select("place", "cores", "deleted", *named(key="xxhash64(context, variant)"))
+    keyed = materialize(_meeting_another_line(keyed, "key"), "variants")
     earliest = keyed.groupBy("key", "deleted").agg(*named(first=f"min({struct_of('place', 'cores')})")).drop("deleted")
     distances = (f"coalesce(levenshtein(get(first.cores, {n}), get(cores, {n})), 0)" for n in range(max_edits))
     verified = f"first.place < place AND {' + '.join(distances)} <= {max_edits}"
