@@ -30,9 +30,10 @@ def read_bodies(responses: DataFrame, take: Callable[[DataFrame], DataFrame], te
     keep the column `refused`, and one row for each response where that is not null.
     """
     is_whole = json_values.is_whole("parsed")
-    is_refused = f"{ANSWERED} AND NOT {is_whole} AND {json_values.looks_whole('body')}"
+    # In a branch of its own, since Spark would work out the parts of a plain AND for every body.
+    if_promising = f"if({json_values.looks_whole('body')}, {struct_of(*responses.columns)}, NULL)"
     first_reading = responses.select("*", *named(parsed=f"if({ANSWERED}, {json_values.parse_whole(text)}, NULL)"))
-    verdict = named(is_json=is_whole, refused=f"if({is_refused}, {struct_of(*responses.columns)}, NULL)")
+    verdict = named(is_json=is_whole, refused=f"if({ANSWERED} AND NOT {is_whole}, {if_promising}, NULL)")
     taken = materialize(take(first_reading.select("*", *verdict)), "from-bodies")
 
     result, refused = taken.where("refused IS NULL"), taken.where("refused IS NOT NULL")

@@ -7,8 +7,8 @@ lacks a required column fails level 1 and is not judged further. The rows are ag
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
@@ -21,7 +21,7 @@ from tallymill.operators.completeness import COVERAGE_TESTS
 from tallymill.operators.plausibility import CELL, HAS_CODES
 from tallymill.operators.report_lines import HAS_ALL_COLUMNS, as_lines
 from tallymill.sources.catalogue import Market, Rule
-from tallymill.workspace import materialize
+from tallymill.workspace import materialize, side_by_side
 
 # Counted over all rows of a file, whereas the `COVERAGE_TESTS` count only for expected indicators.
 _FILE_TESTS = {
@@ -37,6 +37,21 @@ def report(files: DataFrame, rows: DataFrame, markets: Sequence[Market], rules:
     return _report(files, rows, _tallies(rows, rules), markets, rules)
 
 
+def written_report(files: DataFrame, rows: DataFrame, markets: Sequence[Market], rules: Sequence[Rule]) -> DataFrame:
+    """The `report`, materialized for several uses. Its sections are planned and written side by side."""
+
+    def write(section: Callable[[], DataFrame]) -> DataFrame:
+        return materialize(section(), "report-section")
+
+    def from_tallies() -> list[DataFrame]:
+        sections = _sections(files, _tallies(rows, rules), markets, rules)
+        return side_by_side(files.sparkSession, *(partial(write, section) for section in sections))
+
+    from_rows = partial(write, partial(_row_lines, files, rows))
+    tallied, row_lines = side_by_side(files.sparkSession, from_tallies, from_rows)
+    return reduce(DataFrame.union, tallied, row_lines)
+
+
 def findings(files: DataFrame, rows: DataFrame, markets: Sequence[Market], rules: Sequence[Rule]) -> DataFrame:
     """Each file's distinct issues without their wording. One about absent or unknown codes is one per `code`."""
     tallies = _tallies(rows, rules)
@@ -110,20 +125,42 @@ def scorecard(files: DataFrame, rows: DataFrame, markets: Sequence[Market], rule
 def _report(
     files: DataFrame, rows: DataFrame, tallies: DataFrame, markets: Sequence[Market], rules: Sequence[Rule]
 ) -> DataFrame:
+    sections = (section() for section in _sections(files, tallies, markets, rules))
+    return reduce(DataFrame.union, sections, _row_lines(files, rows))
+
+
+def _row_lines(files: DataFrame, rows: DataFrame) -> DataFrame:
+    return _details(files, as_lines(rows.where(f"{out_of_range()} OR {OUTLIER}"), *report_lines.row_lines()))
+
+
+def _sections(
+    files: DataFrame, tallies: DataFrame, markets: Sequence[Market], rules: Sequence[Rule]
+) -> list[Callable[[], DataFrame]]:
+    """Functions that each word some of the lines which follow from the `tallies`."""
     cells = tallies.where("level = 'cell'")
-    null_cells = cells.where("n_real_nulls > 0").select(*CELL).withColumnRenamed("country_code", "null_country")
-    coverage = tallies.where("level = 'indicator'").unionByName(null_cells, allowMissingColumns=True)
-    repeats = files.select("delivery_id").join(_repeated_cells(tallies).where(HAS_CODES), "delivery_id", "left")
-    details = [
-        as_lines(_unknown_countries(tallies, markets), report_lines.unknown_country_line()),
-        as_lines(completeness.graded_coverage(files, coverage, rules), report_lines.coverage_line(len(markets))),
-        as_lines(rows.where(f"{out_of_range()} OR {OUTLIER}"), *report_lines.row_lines()),
-        as_lines(repeats, report_lines.duplicate_line()),
-        as_lines(plausibility.consistency(files, cells, rules), report_lines.consistency_line()),
-    ]
-    facts = _file_facts(files, tallies, markets, rules)
-    about_files = as_lines(facts, *report_lines.file_lines(len(markets), len(rules)))
-    return about_files.union(reduce(DataFrame.union, details).join(_judged_further(files), "delivery_id"))
+
+    def about_files() -> DataFrame:
+        return as_lines(_file_facts(files, tallies, markets, rules), *report_lines.file_lines(len(markets), len(rules)))
+
+    def about_indicators() -> DataFrame:
+        null_cells = cells.where("n_real_nulls > 0").select(*CELL).withColumnRenamed("country_code", "null_country")
+        counts = tallies.where("level = 'indicator'").unionByName(null_cells, allowMissingColumns=True)
+        graded = completeness.graded_coverage(files, counts, rules)
+        return _details(files, as_lines(graded, report_lines.coverage_line(len(markets))))
+
+    def about_keys() -> DataFrame:
+        repeats = files.select("delivery_id").join(_repeated_cells(tallies).where(HAS_CODES), "delivery_id", "left")
+        unknown = as_lines(_unknown_countries(tallies, markets), report_lines.unknown_country_line())
+        return _details(files, unknown.union(as_lines(repeats, report_lines.duplicate_line())))
+
+    def about_comparisons() -> DataFrame:
+        return _details(files, as_lines(plausibility.consistency(files, cells, rules), report_lines.consistency_line()))
+
+    return [about_comparisons, about_files, about_indicators, about_keys]
+
+
+def _details(files: DataFrame, lines: DataFrame) -> DataFrame:
+    return lines.join(_judged_further(files), "delivery_id")
 
 
 def _judged_further(files: DataFrame) -> DataFrame:

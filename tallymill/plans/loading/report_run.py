@@ -57,5 +57,5 @@ class ReportRun:
             return
         files = reports.withColumn("file_columns", F.expr(extraction.extract_header()))
         rows = extracted.selectExpr("*", "CAST(NULL AS int) AS line_no")
-        report = validation.report(files, rows, self._tables.markets, self._tables.rules)
-        write_validation(self._stages, materialize(report, "validation-report"))
+        report = validation.written_report(files, rows, self._tables.markets, self._tables.rules)
+        write_validation(self._stages, report)

@@ -32,7 +32,9 @@ def market_validate(spark: SparkSession, data_dir: str, output_dir: str | None =
     Writes `validation/file=report`, `validation/file=issues` if there are any, and the `verdicts`
     on whether each file may load: errors block, warnings do not.
     """
-    report = materialize(_report(Tables(spark, data_dir)), "validation-report")
+    tables = Tables(spark, data_dir)
+    files, rows = tables.deliveries("market"), tables.read("market_rows")
+    report = validation.written_report(files, rows, tables.markets, tables.rules)
     write_validation(Outputs(spark, output_dir), report)
     return validation.issues(report)
 
