@@ -215,7 +215,7 @@ def _replace_sources(
     newest = last_deliveries(loaded.where(f"target = '{target.name}'"), "source_code")
     newest = materialize(newest.join(source_ids(sources), "source_code"), "newest-files")
     # The store samples rows before it lays them out. After a shuffle, that does not run the join again.
-    new_rows = narrowed_to(rows, newest, "delivery_id").join(newest, "delivery_id").hint("rebalance")
+    new_rows = narrowed_to(rows, newest, "delivery_id").join(newest, "delivery_id").hint("rebalance", *rows.columns)
     written = transaction.replace(target, newest, STORE_FORMS[target](new_rows))
     if target == INDICATORS:
         counts = count_by_source(written).join(newest, "source_code", "left_semi")

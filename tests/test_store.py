@@ -153,6 +153,12 @@ def test_neither_the_files_nor_their_list_grow_in_step_with_a_table(spark):
     assert [rows_per_file(spark, 10**power) for power in (0, 6, 12)] == [16_384, 16_384, 8_000_000]
 
 
+def test_a_wrong_estimate_of_their_number_loses_no_rows(spark, out, frame):
+    with Store(spark, out).transaction() as transaction:
+        transaction.append(NOTES, frame(("a", 1)), as_many_as=frame())
+    assert rows(Store(spark, out).read(NOTES)) == [("a", 1)]
+
+
 def test_rows_outside_the_replaced_keys_displace_nothing(spark, out, frame):
     with Store(spark, out).transaction() as transaction:
         transaction.append(NOTES, frame(("a", 1)))
