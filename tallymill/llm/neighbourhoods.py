@@ -32,17 +32,22 @@ _FINAL_SPAN = 3
 _MAX_CELLS = 8
 _SLOT_FIELDS = ("cell", "edits", "extra", "extra_before")
 
+# Every place in a run of one character gives the same variant, so the run's end stands for them all.
+_DELETES_INSIDE_A_RUN = "hole.extra = hole.edits AND NOT hole.ends_line AND replace(hole.core, left(hole.core, 1)) = ''"
+
 
 def near_an_earlier_one(lines: DataFrame, max_edits: int) -> DataFrame:
     """The `place` of each distinct `line` that is within `max_edits` of one with a smaller place, at least once."""
-    whole = struct_of(span="length(line) - extra", at="0", edits=str(max_edits), extra="extra", core="line")
+    span = "length(line) - extra"
+    whole = struct_of(span=span, at="0", ends_line="true", edits=str(max_edits), extra="extra", core="line")
     stencils = lines.select("*", *named(extra=f"explode(sequence(0, least({max_edits}, length(line))))")).select(
-        "place", *named(context="xxhash64(length(line) - extra)", holes=f"array({whole})")
+        "place", *named(context=f"xxhash64({span})", holes=f"array({whole})")
     )
     is_final = f"holes[0].span <= {_FINAL_SPAN}"
     final = [stencils.where(is_final)]
     while not (wide := stencils.where(f"NOT {is_final}")).isEmpty():
-        stencils = materialize(_with_a_partner(_cut_widest_hole(wide, max_edits), max_edits), "stencils")
+        narrower = _with_a_partner(_cut_widest_hole(wide, max_edits), max_edits)
+        stencils = materialize(narrower, "stencils").where(f"NOT exists(holes, hole -> {_DELETES_INSIDE_A_RUN})")
         final.append(stencils.where(is_final))
     return _joined_on_variants(reduce(DataFrame.unionByName, final), max_edits)
 
@@ -61,7 +66,8 @@ def _cut_widest_hole(stencils: DataFrame, max_edits: int) -> DataFrame:
         low, high = (f"int(bigint(hole.span) * least({slot}.cell + {side}, n_cells) div n_cells)" for side in (0, 1))
         start, stop = f"({low} + {slot}.extra_before)", f"({high} + {slot}.extra_before + {slot}.extra)"
         own = {"edits": f"{slot}.edits", "extra": f"{slot}.extra", "core": _between(start, stop)}
-        holes.append(struct_of(span=f"{high} - {low}", at=f"hole.at + {low}", **own))
+        ends_line = f"hole.ends_line AND {slot}.cell + 1 = n_cells"
+        holes.append(struct_of(span=f"{high} - {low}", at=f"hole.at + {low}", ends_line=ends_line, **own))
         around += [f"{slot}.cell", f"{slot}.edits", _between(done, start)]
         done = stop
     return cut.select(

@@ -98,21 +98,35 @@ def test_of_thousands_of_lines_that_share_a_variant_the_earliest_stays(spark):
     assert rows(remove_repeated_lines(documents(spark, texts)).where("text != ''"), "doc_id") == [(0,)]
 
 
-def test_lines_with_a_shared_start_cost_a_bounded_number_of_rows_each(spark, monkeypatch):
-    n_stencils = []
+@pytest.fixture
+def n_stencils(monkeypatch):
+    """The sizes of the tables that the join writes on its way."""
+    sizes = []
 
     def counted(stencils, purpose):
         written = materialize(stencils, purpose)
-        n_stencils.append(written.count())
+        sizes.append(written.count())
         return written
 
     monkeypatch.setattr(neighbourhoods, "materialize", counted)
+    return sizes
+
+
+def test_periodic_lines_cost_their_length_and_not_its_square(spark, n_stencils):
+    lines = [*("-" * n for n in (3000, 3002, 3005)), *(f"<{'=' * n}>" for n in (3002, 3000)), "ab" * 1500, "ab" * 1501]
+    found = remove_repeated_lines(documents(spark, enumerate(lines)))
+    assert rows(found.where("text = ''"), "doc_id") == [(1,), (4,), (6,)]
+    assert sum(n_stencils) < 5 * sum(map(len, lines))
+
+
+def test_lines_with_a_shared_start_cost_a_bounded_number_of_rows_each(spark, n_stencils):
     start = prose(0, 30)[:110]
     texts = [(number, f"{start}{prose(number + 1, 60)[:190]}") for number in range(20_000)]
     line = texts[7][1]
     texts.append((20_000, f"{line[:150]}#{line[150:280]}{line[281:]}"))
     assert rows(remove_repeated_lines(documents(spark, texts)).where("text = ''"), "doc_id") == [(20_000,)]
-    assert sum(n_stencils) < 3 * len(texts)
+    # Four stencils of a line have the shared third as their context, and the next cut tells the lines apart.
+    assert n_stencils[0] <= 4 * len(texts) and sum(n_stencils[1:]) < 100
 
 
 def test_an_empty_table_gives_no_rows(spark):
