@@ -56,9 +56,9 @@ def is_whole(parsed: str) -> str:
 
 def looks_whole(text: str) -> str:
     """Whether `text` starts as JSON does and closes as many brackets as it opens, which no cut body does."""
-    brackets = f"regexp_replace({text}, {quoted(rf'{_STRING}?|[^"\[\]{{}}]++')}, '')"
-    is_balanced = f"2 * length(translate({brackets}, ']}}', '')) = length({brackets})"
-    return f"({text} RLIKE {quoted(r'^\s*+[-0-9"\[{tfn]')} AND {is_balanced})"
+    start, filling = r'^\s*+([-0-9"\[{]|true|false|null)', rf'{_STRING}?|[^"\[\]{{}}]++'
+    brackets = f"regexp_replace({text}, {quoted(filling)}, '')"
+    return f"({text} RLIKE {quoted(start)} AND 2 * length(translate({brackets}, ']}}', '')) = length({brackets}))"
 
 
 def at_path(parsed: str, path: str, data_type: str) -> str:

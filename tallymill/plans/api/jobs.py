@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.functions import json_values
 from tallymill.functions.expressions import look_up, named, quoted
 from tallymill.models import hires, industries
 from tallymill.operators import api_collections, api_fields, api_records, api_responses, identity, ownership, recruiting

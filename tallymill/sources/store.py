@@ -136,7 +136,8 @@ class Transaction(Snapshot):
         self, table: StoreTable, keys: DataFrame, rows: DataFrame, as_many_as: DataFrame | None = None
     ) -> DataFrame:
         """Let `rows` be all that is stored for `keys`, and return what a `read` around those now gives."""
-        (wanted, touched), n_rows = side_by_side(self.spark, lambda: self._find(table, keys), (as_many_as or rows).count)
+        counted = as_many_as or rows
+        (wanted, touched), n_rows = side_by_side(self.spark, lambda: self._find(table, keys), counted.count)
         replaced = Wanted(keys.select(*table.key).distinct()) if table.sorted_by else wanted
         staying = replaced.leave_out(self._scan(table, touched))
         return wanted.narrow(self._scan(table, self._write(table, touched, staying, rows, n_rows)))
