@@ -78,8 +78,9 @@ class Loader:
             with self.store.transaction() as transaction:
                 side_by_side(self.store.spark, *(partial(transaction.append, *export) for export in missing.items()))
                 if INDICATORS in missing:
-                    counts = count_by_source(transaction.read(INDICATORS))
-                    transaction.append(SOURCE_COUNTS, counts, as_many_as=self._exports[SOURCES])
+                    stored = transaction.read(INDICATORS)
+                    codes = stored.select("source_code").distinct()
+                    transaction.append(SOURCE_COUNTS, count_by_source(stored), as_many_as=codes)
 
     def pending(self, files: DataFrame, new_sources: NewSources = NewSources.HOLD) -> DataFrame:
         """The `files` that the ledger does not know yet, and the held ones whose source exists or may be created."""
@@ -153,7 +154,7 @@ class Loader:
 
             def write_records() -> None:
                 sizes = store.read(SOURCE_COUNTS, around=loaded) if INDICATORS in targets else None
-                transaction.replace(LEDGER, judged, _ledger_entries(judged, sizes, run_no))
+                transaction.replace(LEDGER, judged, materialize(_ledger_entries(judged, sizes, run_no), "entries"))
                 if keep_counts_in:
                     transaction.append(keep_counts_in, judged)
 

@@ -36,4 +36,4 @@ def derive_anew(
     nearby = transaction.read(details, around=changed)
     # Written first, so that `derive` does not inherit the join's partitioning by a possibly hot key.
     history = materialize(join_summary(nearby, touched, summary.key, "inner"), "history")
-    transaction.replace(summary, changed, derive(history), as_many_as=touched)
+    transaction.replace(summary, changed, materialize(derive(history), "summary"))
