@@ -20,6 +20,7 @@ from tallymill.settings import MAX_LISTED_KEYS, STORE_FILE_ROWS
 FILE_NAME = "_metadata.file_name"
 
 MIN_FILE_ROWS = 1 << 14
+_MIN_TASK_ROWS = 1 << 19
 
 
 class DataFile(NamedTuple):
@@ -40,9 +41,15 @@ def rows_per_file(spark: SparkSession, table_rows: int) -> int:
     return STORE_FILE_ROWS.value_in(spark) or max(MIN_FILE_ROWS, 8 * isqrt(table_rows))
 
 
-def in_ranges(rows: DataFrame, key: Sequence[str], n_ranges: int) -> DataFrame:
-    """`rows` sorted by `key` in partitions of about equal size. A hot key fills several of its own."""
-    return rows.repartitionByRange(n_ranges, *key, F.xxhash64(*rows.columns)).sortWithinPartitions(*key)
+def in_ranges(rows: DataFrame, key: Sequence[str], n_rows: int, size: int) -> tuple[DataFrame, int]:
+    """About `n_rows` rows sorted by `key`, and after how many to start a new file so that files have about `size`.
+
+    A hot key fills several files and partitions of its own. A task writes several files if they are small.
+    A task with a single file lets it grow to twice the size, rather than split a sliver off.
+    """
+    n_files, files_per_task = max(round(n_rows / size), 1), max(_MIN_TASK_ROWS // size, 1)
+    ranges = rows.repartitionByRange(-(-n_files // files_per_task), *key, F.xxhash64(*rows.columns))
+    return ranges.sortWithinPartitions(*key), size if min(n_files, files_per_task) > 1 else 2 * size
 
 
 def file_facts(written: DataFrame, key: Sequence[str], **more: str) -> DataFrame:

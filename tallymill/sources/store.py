@@ -147,10 +147,10 @@ class Transaction(Snapshot):
     ) -> list[DataFile]:
         """Put the `staying` and `added` rows into new files, which take the place of the `touched` ones."""
         size = rows_per_file(self.spark, n_added + sum(file.n_rows for file in self.files(table)))
-        # This takes the added rows to replace stored ones. If they do not, files get up to twice as large.
-        n_files = round(max(n_added, sum(file.n_rows for file in touched), size) / size)
+        # This takes the added rows to replace stored ones. If they do not, there are up to twice as many.
+        n_rows = max(n_added, sum(file.n_rows for file in touched))
         rows = table.own_columns(staying).unionByName(table.own_columns(added), allowMissingColumns=table.numbered)
-        written = self._new_files(table, in_ranges(rows, table.order, n_files), max_rows=2 * size)
+        written = self._new_files(table, *in_ranges(rows, table.order, n_rows, size))
         gone = {file.name for file in touched}
         self.tables[table.name] = [*(file for file in self.files(table) if file.name not in gone), *written]
         return written
