@@ -44,16 +44,23 @@ def with_parts(rows: DataFrame, value: str) -> DataFrame:
     return rows.select("*", *named(term=value)).select("*", *named(spelling=spelling)).select(*rows.columns, *parts)
 
 
-def merged_parts() -> dict[str, str]:
-    """Aggregates: the parts of all rows of a group. The `magnitude` must be among its keys."""
-    return {part: f"{merge}({part})" for part, merge in _MERGES.items()}
+def merged_parts(among: str) -> str:
+    """Aggregate: the parts of the rows for which `among` holds, as a struct. The `magnitude` must be a key."""
+    merged = {part: f"{merge}({part}) FILTER (WHERE {among})" for part, merge in _MERGES.items()}
+    return struct_of("magnitude", **merged)
 
 
-def mean_of(among: str) -> str:
-    """Aggregate: the mean of the `merged_parts` for which `among` holds, for `value` and `sign_of_difference`."""
-    only = f"FILTER (WHERE {among})"
-    overall = {part: f"{_MERGES[part]}({part}) {only}" for part in ("n_terms", "lowest", "highest")}
-    return struct_of(**overall, sums=f"collect_list({struct_of('magnitude', *_LIMBS)}) {only}")
+def means_of(*columns: str) -> dict[str, str]:
+    """Aggregates: the mean of each of the `columns` of `merged_parts`, for `value` and `sign_of_difference`.
+
+    They share one list, as that is the dear part of such an aggregate.
+    """
+
+    def mean(column: str) -> str:
+        overall = {part: f"{_MERGES[part]}({column}.{part})" for part in ("n_terms", "lowest", "highest")}
+        return struct_of(**overall, sums=f"collect_list({struct_of(*columns)}).{column}")
+
+    return {column: mean(column) for column in columns}
 
 
 def value(mean: str) -> str:
@@ -79,7 +86,8 @@ def _terms(mean: str, factor: str) -> str:
         struct_of(magnitude=f"limbs.magnitude + {place}", amount=f"CAST(limbs.{name} AS {_WIDE}) * {factor}")
         for place, name in enumerate(_LIMBS)
     )
-    return f"flatten(transform({mean}.sums, limbs -> array({', '.join(terms)})))"
+    filled = f"filter({mean}.sums, limbs -> limbs.n_terms > 0)"
+    return f"flatten(transform({filled}, limbs -> array({', '.join(terms)})))"
 
 
 def _added_up(terms: str, result: str) -> str:

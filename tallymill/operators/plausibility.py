@@ -74,36 +74,29 @@ def benchmark_outliers(rows: DataFrame) -> DataFrame:
     return numbered.select(*outliers.columns, *named(outlier_no="CAST(number AS int)"))
 
 
-def cell_sums(rows: DataFrame, rules: Sequence[Rule], **aggregates: str) -> DataFrame:
-    """Per cell and `magnitude`: the `aggregates`, and the `means.merged_parts` of the values that a rule compares."""
-    parts = means.with_parts(rows, f"if({is_compared(rules)}, value_pct, NULL)")
-    return parts.groupBy(*CELL, "magnitude").agg(*named(**aggregates, **means.merged_parts()))
-
-
-def compared_cells(parts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def compared_cells(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Per file, country and comparison: the mean value of both sides and whether they are `violated`.
 
-    `parts` are `cell_sums`. Each goes to the comparisons that it takes part in, which pairs the sides in
-    one aggregate instead of a self-join.
+    Each row goes to the comparisons that it takes part in. That needs no self-join, and since a file's
+    rows lie together, the two sides mostly meet before the shuffle.
     """
+    pair = ("delivery_id", "comparison_no", "country_code")
+    compared = rows.where(f"country_code IS NOT NULL AND value_pct IS NOT NULL AND {is_compared(rules)}")
     violated = f"{means.sign_of_difference('own', 'other')} != demanded_order"
     return (
-        parts.where(f"country_code IS NOT NULL AND n_terms > 0 AND {is_compared(rules)}")
+        means.with_parts(compared, "value_pct")
         .withColumnRenamed("indicator_code", "code")
         .selectExpr("*", f"inline({constant_rows(_comparisons(rules), _COMPARISON_FIELDS)})")
         .where("code = indicator_code OR code = other_code")
-        .groupBy("delivery_id", "comparison_no", "country_code", *named(demanded_order="if(op = '>', 1, -1)"))
-        .agg(*named(own=means.mean_of("code = indicator_code"), other=means.mean_of("code = other_code")))
-        .select(
-            "delivery_id",
-            "comparison_no",
-            "country_code",
-            *named(left_value=means.value("own"), right_value=means.value("other"), violated=violated),
-        )
+        .groupBy(*pair, "magnitude", *named(demanded_order="if(op = '>', 1, -1)"))
+        .agg(*named(own=means.merged_parts("code = indicator_code"), other=means.merged_parts("code = other_code")))
+        .groupBy(*pair, "demanded_order")
+        .agg(*named(**means.means_of("own", "other")))
+        .select(*pair, *named(left_value=means.value("own"), right_value=means.value("other"), violated=violated))
     )
 
 
-def consistency(files: DataFrame, parts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def consistency(files: DataFrame, rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Per file and comparison: a 'violated' row for each offending country, else one verdict.
 
     The verdict is 'cannot_check' if the file has no value at all for one of the sides, else 'ok'.
@@ -112,7 +105,7 @@ def consistency(files: DataFrame, parts: DataFrame, rules: Sequence[Rule]) -> Da
     offence = "if(violated, struct(country_code, left_value, right_value), NULL)"
     # The countries that comply shrink to one row here, which stands only if it is alone.
     findings = (
-        compared_cells(parts, rules)
+        compared_cells(rows, rules)
         .groupBy(*comparison, *named(offence=offence))
         .agg(*named(has_both_sides="count(left_value) > 0 AND count(right_value) > 0"))
         .select("*", *named(n_findings=f"count(*) OVER (PARTITION BY {', '.join(comparison)})"))

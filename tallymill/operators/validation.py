@@ -1,8 +1,8 @@
 """The six validation levels of a market file as one uniform report, and as a scorecard.
 
 Levels: 1 structure, 2 completeness, 3 range, 4 duplicates, 5 consistency, 6 outliers. A file that
-lacks a required column fails level 1 and is not judged further. The rows are aggregated once, into
-*tallies* that feed all levels; only the lines about single rows need a second, filtered scan.
+lacks a required column fails level 1 and is not judged further. One scan counts the rows into `Tallies`.
+A second one picks the rows whose values are needed: those that are reported singly or that a rule compares.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
-from tallymill.functions import means
 from tallymill.functions.expressions import is_in, look_up, named, share_pct, text_array
 from tallymill.functions.percentages import OUTLIER, out_of_range
 from tallymill.functions.statuses import ERROR, WARNING
@@ -20,48 +19,47 @@ from tallymill.operators import completeness, plausibility, report_lines
 from tallymill.operators.completeness import COVERAGE_TESTS
 from tallymill.operators.plausibility import CELL, HAS_CODES
 from tallymill.operators.report_lines import HAS_ALL_COLUMNS, as_lines
+from tallymill.operators.tallies import FILE_TESTS, Tallies
 from tallymill.sources.catalogue import Market, Rule
+from tallymill.sources.schemas import MARKET_PERCENTAGES
 from tallymill.workspace import materialize, side_by_side
 
-# Counted over all rows of a file, whereas the `COVERAGE_TESTS` count only for expected indicators.
-_FILE_TESTS = {
-    "n_rows": "true",
-    "n_out_of_range": out_of_range("value_pct"),
-    "n_bad_benchmarks": out_of_range("global_avg_pct"),
-    "n_outliers": OUTLIER,
-}
+# Words some of the lines of the report.
+_Section = Callable[[], DataFrame]
+
+_IS_REPORTED = f"{out_of_range()} OR {OUTLIER}"
 
 
 def report(files: DataFrame, rows: DataFrame, markets: Sequence[Market], rules: Sequence[Rule]) -> DataFrame:
     """Every outcome of every check, passed or not: `delivery_id`, the ten report fields and `is_issue`."""
-    return _report(files, rows, _tallies(rows, rules), markets, rules)
+    return _report(files, rows, Tallies.of(rows, markets), rules)
 
 
 def written_report(files: DataFrame, rows: DataFrame, markets: Sequence[Market], rules: Sequence[Rule]) -> DataFrame:
     """The `report`, materialized for several uses. Its sections are planned and written side by side."""
 
-    def write(section: Callable[[], DataFrame]) -> DataFrame:
+    def write(section: _Section) -> DataFrame:
         return materialize(section(), "report-section")
 
-    def from_tallies() -> list[DataFrame]:
-        sections = _sections(files, _tallies(rows, rules), markets, rules)
+    def write_all(sections: Sequence[_Section]) -> list[DataFrame]:
         return side_by_side(files.sparkSession, *(partial(write, section) for section in sections))
 
-    from_rows = partial(write, partial(_row_lines, files, rows))
-    tallied, row_lines = side_by_side(files.sparkSession, from_tallies, from_rows)
-    return reduce(DataFrame.union, tallied, row_lines)
+    about_values, about_counts = side_by_side(
+        files.sparkSession,
+        lambda: write_all(_value_sections(files, rows, rules)),
+        lambda: write_all(_count_sections(files, Tallies.of(rows, markets), rules)),
+    )
+    return reduce(DataFrame.union, [*about_values, *about_counts])
 
 
 def findings(files: DataFrame, rows: DataFrame, markets: Sequence[Market], rules: Sequence[Rule]) -> DataFrame:
     """Each file's distinct issues without their wording. One about absent or unknown codes is one per `code`."""
-    tallies = _tallies(rows, rules)
-    others = issues(_report(files, rows, tallies, markets, rules)).where("check_nr != 2 OR indicator IS NOT NULL")
-    absent = _file_facts(files, tallies, markets, rules).select(
+    tallies = Tallies.of(rows, markets)
+    others = issues(_report(files, rows, tallies, rules)).where("check_nr != 2 OR indicator IS NOT NULL")
+    absent = _file_facts(files, tallies, rules).select(
         "delivery_id", *named(status=f"'{ERROR}'", code="explode(concat(missing_countries, missing_indicators))")
     )
-    unknown = _unknown_countries(tallies, markets).select(
-        "delivery_id", *named(status=f"'{WARNING}'", code="country_code")
-    )
+    unknown = tallies.unknown_countries().select("delivery_id", *named(status=f"'{WARNING}'", code="country_code"))
     about_codes = absent.union(unknown).join(_judged_further(files), "delivery_id").select("*", *named(check_nr="2"))
     return others.drop("message").unionByName(about_codes, allowMissingColumns=True).distinct()
 
@@ -95,16 +93,16 @@ def issue_rollup(lines: DataFrame) -> DataFrame:
 
 def scorecard(files: DataFrame, rows: DataFrame, markets: Sequence[Market], rules: Sequence[Rule]) -> DataFrame:
     """Per file: key figures and the same verdict as `verdicts`, counted without wording any line."""
-    tallies = _tallies(rows, rules)
-    compared = plausibility.compared_cells(tallies.where("level = 'cell'"), rules)
+    tallies = Tallies.of(rows, markets)
+    compared = plausibility.compared_cells(rows, rules)
     violations = compared.groupBy("delivery_id").agg(*named(n_violations="count_if(violated)"))
-    repeats = _repeated_cells(tallies).groupBy("delivery_id")
+    repeats = tallies.repeated_cells().groupBy("delivery_id")
     repeats = repeats.agg(*named(n_duplicate_rows="sum(n_copies)", n_repeated_cells=f"count_if({HAS_CODES})"))
     errors = """int(size(missing_countries) > 0) + int(size(missing_indicators) > 0) + n_rules_with_nulls
         + n_out_of_range + int(n_bad_benchmarks > 0) + n_repeated_cells"""
     warnings = "int(NOT types_ok) + int(n_unknown_countries > 0) + n_rules_over_gaps + n_violations + n_outliers"
     return (
-        _file_facts(files, tallies, markets, rules)
+        _file_facts(files, tallies, rules)
         .join(repeats, "delivery_id", "left")
         .join(violations, "delivery_id", "left")
         .fillna(0)
@@ -122,41 +120,43 @@ def scorecard(files: DataFrame, rows: DataFrame, markets: Sequence[Market], rule
     )
 
 
-def _report(
-    files: DataFrame, rows: DataFrame, tallies: DataFrame, markets: Sequence[Market], rules: Sequence[Rule]
-) -> DataFrame:
-    sections = (section() for section in _sections(files, tallies, markets, rules))
-    return reduce(DataFrame.union, sections, _row_lines(files, rows))
+def _report(files: DataFrame, rows: DataFrame, tallies: Tallies, rules: Sequence[Rule]) -> DataFrame:
+    sections = [*_value_sections(files, rows, rules), *_count_sections(files, tallies, rules)]
+    return reduce(DataFrame.union, (section() for section in sections))
 
 
-def _row_lines(files: DataFrame, rows: DataFrame) -> DataFrame:
-    return _details(files, as_lines(rows.where(f"{out_of_range()} OR {OUTLIER}"), *report_lines.row_lines()))
+def _value_sections(files: DataFrame, rows: DataFrame, rules: Sequence[Rule]) -> list[_Section]:
+    needed = rows.where(f"{_IS_REPORTED} OR {plausibility.is_compared(rules)}")
+    needed = materialize(needed.select(*CELL, "line_no", "page_number", *MARKET_PERCENTAGES), "needed-values")
+
+    def about_comparisons() -> DataFrame:
+        outcomes = plausibility.consistency(files, needed, rules)
+        return _details(files, as_lines(outcomes, report_lines.consistency_line()))
 
+    def about_rows() -> DataFrame:
+        return _details(files, as_lines(needed.where(_IS_REPORTED), *report_lines.row_lines()))
 
-def _sections(
-    files: DataFrame, tallies: DataFrame, markets: Sequence[Market], rules: Sequence[Rule]
-) -> list[Callable[[], DataFrame]]:
-    """Functions that each word some of the lines which follow from the `tallies`."""
-    cells = tallies.where("level = 'cell'")
+    return [about_comparisons, about_rows]
+
+
+def _count_sections(files: DataFrame, tallies: Tallies, rules: Sequence[Rule]) -> list[_Section]:
+    n_markets = len(tallies.countries)
 
     def about_files() -> DataFrame:
-        return as_lines(_file_facts(files, tallies, markets, rules), *report_lines.file_lines(len(markets), len(rules)))
+        return as_lines(_file_facts(files, tallies, rules), *report_lines.file_lines(n_markets, len(rules)))
 
     def about_indicators() -> DataFrame:
-        null_cells = cells.where("n_real_nulls > 0").select(*CELL).withColumnRenamed("country_code", "null_country")
-        counts = tallies.where("level = 'indicator'").unionByName(null_cells, allowMissingColumns=True)
+        null_cells = tallies.null_cells().withColumnRenamed("country_code", "null_country")
+        counts = tallies.strips.unionByName(null_cells, allowMissingColumns=True)
         graded = completeness.graded_coverage(files, counts, rules)
-        return _details(files, as_lines(graded, report_lines.coverage_line(len(markets))))
+        return _details(files, as_lines(graded, report_lines.coverage_line(n_markets)))
 
     def about_keys() -> DataFrame:
-        repeats = files.select("delivery_id").join(_repeated_cells(tallies).where(HAS_CODES), "delivery_id", "left")
-        unknown = as_lines(_unknown_countries(tallies, markets), report_lines.unknown_country_line())
+        repeats = files.select("delivery_id").join(tallies.repeated_cells().where(HAS_CODES), "delivery_id", "left")
+        unknown = as_lines(tallies.unknown_countries(), report_lines.unknown_country_line())
         return _details(files, unknown.union(as_lines(repeats, report_lines.duplicate_line())))
 
-    def about_comparisons() -> DataFrame:
-        return _details(files, as_lines(plausibility.consistency(files, cells, rules), report_lines.consistency_line()))
-
-    return [about_comparisons, about_files, about_indicators, about_keys]
+    return [about_files, about_indicators, about_keys]
 
 
 def _details(files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -167,48 +167,15 @@ def _judged_further(files: DataFrame) -> DataFrame:
     return completeness.header_facts(files).where(HAS_ALL_COLUMNS).select("delivery_id")
 
 
-def _tallies(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Row counts per file at each `level`: every 'indicator', every 'country', and each 'cell' that a check needs.
-
-    Those are the cells that repeat, have a real null or are compared, as `plausibility.cell_sums`. The rows
-    are aggregated once, per cell, and the other levels are rolled up from the cells.
-    """
-    tests = _FILE_TESTS | COVERAGE_TESTS
-    cells = plausibility.cell_sums(rows, rules, **{name: f"count_if({test})" for name, test in tests.items()})
-    is_needed = f"n_rows > 1 OR n_real_nulls > 0 OR {plausibility.is_compared(rules)}"
-    levels = f"if({is_needed}, array('indicator', 'country', 'cell'), array('indicator', 'country'))"
-    keys = named(
-        country_code="if(level = 'indicator', NULL, country_code)",
-        indicator_code="if(level = 'country', NULL, indicator_code)",
-        magnitude="if(level = 'cell', magnitude, NULL)",
-    )
-    counters = {name: f"sum({name}) FILTER (WHERE level != 'country')" for name in tests}
-    parts = {name: f"{merged} FILTER (WHERE level = 'cell')" for name, merged in means.merged_parts().items()}
-    by_level = cells.select("*", *named(level=f"explode({levels})")).groupBy("delivery_id", "level", *keys)
-    return materialize(by_level.agg(*named(**counters, **parts)), "tallies")
-
-
-def _repeated_cells(tallies: DataFrame) -> DataFrame:
-    return tallies.where("level = 'cell'").groupBy(*CELL).agg(*named(n_copies="sum(n_rows)")).where("n_copies > 1")
-
-
-def _unknown_countries(tallies: DataFrame, markets: Sequence[Market]) -> DataFrame:
-    return tallies.where(f"level = 'country' AND country_code IS NOT NULL AND NOT {_is_market(markets)}")
-
-
-def _is_market(markets: Sequence[Market]) -> str:
-    return is_in("country_code", (market.country_code for market in markets))
-
-
-def _file_facts(files: DataFrame, tallies: DataFrame, markets: Sequence[Market], rules: Sequence[Rule]) -> DataFrame:
+def _file_facts(files: DataFrame, tallies: Tallies, rules: Sequence[Rule]) -> DataFrame:
     """One row per file with every figure that is reported about the file as a whole."""
-    countries = [market.country_code for market in markets]
-    indicators = [rule.indicator_code for rule in rules]
+    countries, indicators = tallies.countries, [rule.indicator_code for rule in rules]
+    is_market = is_in("country_code", countries)
     country_facts = named(
-        found_countries=f"collect_list(country_code) FILTER (WHERE {_is_market(markets)})",
-        n_unknown_countries=f"count(country_code) FILTER (WHERE NOT {_is_market(markets)})",
+        found_countries=f"collect_list(country_code) FILTER (WHERE {is_market})",
+        n_unknown_countries=f"count(country_code) FILTER (WHERE NOT {is_market})",
     )
-    by_country = tallies.where("level = 'country'").groupBy("delivery_id").agg(*country_facts)
+    by_country = tallies.found_countries().groupBy("delivery_id").agg(*country_facts)
     missing = named(
         missing_countries=f"array_except({text_array(countries)}, coalesce(found_countries, array()))",
         missing_indicators=f"array_except({text_array(indicators)}, coalesce(found_indicators, array()))",
@@ -222,17 +189,17 @@ def _file_facts(files: DataFrame, tallies: DataFrame, markets: Sequence[Market],
     )
 
 
-def _indicator_facts(tallies: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def _indicator_facts(tallies: Tallies, rules: Sequence[Rule]) -> DataFrame:
     """Row counts per file, by way of each indicator; `known_gaps` is null for an unexpected one."""
     known_gaps = look_up("indicator_code", {rule.indicator_code: rule.known_gaps for rule in rules})
     expected = "FILTER (WHERE known_gaps IS NOT NULL)"
     return (
-        tallies.where("level = 'indicator'")
+        tallies.by_indicator()
         .select("*", *named(known_gaps=known_gaps))
         .groupBy("delivery_id")
         .agg(
             *named(
-                **{name: f"sum({name})" for name in _FILE_TESTS},
+                **{name: f"sum({name})" for name in FILE_TESTS},
                 **{name: f"sum({name}) {expected}" for name in COVERAGE_TESTS},
                 n_rules_with_nulls=f"count_if(n_real_nulls > 0) {expected}",
                 n_rules_over_gaps="count_if(n_real_nulls = 0 AND n_marked > known_gaps)",

@@ -55,10 +55,10 @@ def test_means_compare_and_read_as_their_decimals_do(spark):
     table = spark.createDataFrame(pa.Table.from_pylist(chance.sample(terms, len(terms)))).repartition(3)
     found = rows(
         means.with_parts(table, "pct")
-        .groupBy("case", "side", "magnitude")
-        .agg(*named(**means.merged_parts()))
+        .groupBy("case", "magnitude")
+        .agg(*named(a=means.merged_parts("side = 0"), b=means.merged_parts("side = 1")))
         .groupBy("case")
-        .agg(*named(a=means.mean_of("side = 0"), b=means.mean_of("side = 1")))
+        .agg(*named(**means.means_of("a", "b")))
         .select("case", *named(sign=means.sign_of_difference("a", "b"), left=means.value("a")))
     )
     expected = [tuple(map(exact_mean, sides)) for sides in cases]
