@@ -11,7 +11,7 @@ from tallymill.functions.expressions import named, share_pct, struct_of
 from tallymill.functions.times import utc_month
 from tallymill.operators.api_bodies import ANSWERED, read_bodies, with_repeats_flagged, without_copies
 from tallymill.operators.api_records import ANY_OBJECT, elements, spelt_out
-from tallymill.operators.skew import join_summary, narrowed_to
+from tallymill.operators.skew import fetched_by, join_summary
 from tallymill.workspace import materialize
 
 PREVIEW_LENGTH = 80
@@ -93,7 +93,7 @@ def _profile(partial_counts: DataFrame, responses: DataFrame) -> DataFrame:
     fields = partial_counts.where("field_name IS NOT NULL")
     counts = fields.groupBy(*_FIELD, "json_type").agg(*named(n="sum(n)", **_EXAMPLE))
     totals = partial_counts.groupBy("endpoint").agg(*named(n_all="sum(n_sightings)"))
-    holders = narrowed_to(_answered(responses), counts, "response_id")
+    holders = fetched_by(_answered(responses), counts, "response_id")
     texts = spelt_out(holders).selectExpr("response_id", "item_no", "explode(members) AS (field_name, text)")
     preview = f"left(if(json_type = 'string', {json_values.string_in('text')}, text), {PREVIEW_LENGTH})"
     return (

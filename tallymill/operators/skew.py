@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.expressions import named
+from tallymill.settings import MAX_LISTED_KEYS
 
 # About 16 MB as a hash table of longs.
 MAX_BROADCAST_KEYS = 1_000_000
@@ -75,3 +76,16 @@ def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     if count <= MAX_BROADCAST_KEYS:
         rows = rows.join(F.broadcast(wanted.select(key)), key, "left_semi")
     return rows
+
+
+def fetched_by(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """As `narrowed_to`, for keys that are mostly few and far apart, so that their range would skip nothing.
+
+    Up to `spark.tallymill.maxListedKeys` are listed in the scan's filter, by which Parquet skips what lies between.
+    """
+    limit = MAX_LISTED_KEYS.value_in(rows.sparkSession)
+    listed = wanted.select(key).dropna().limit(limit + 1).collect()
+    if len(listed) > limit:
+        return narrowed_to(rows, wanted, key)
+    values = ", ".join(f"{value}L" for (value,) in sorted(set(listed)))
+    return rows.where(f"{key} IN ({values})" if values else "false")

@@ -80,7 +80,7 @@ def test_one_scan_parses_each_body_once_and_without_python(plans_of, name):
     readings = [plan for plan in plans if re.search(r"api_responses\.parquet.*\n(.*\n)?ReadSchema: .*body", plan)]
     assert [len(re.findall("ReadSchema: .*,body:string>\n", plan)) for plan in readings] == [1] * READINGS[name]
     assert "".join(plans).count("parseJson") == READINGS[name] and "Python" not in "".join(plans)
-    assert all("LeftSemi" in plan and "GreaterThanOrEqual(response_id" in plan for plan in readings[1:])
+    assert all(re.search(r"PushedFilters: .*In\(response_id", plan) for plan in readings[1:])
 
 
 def test_only_repeated_responses_carry_their_body_through_a_shuffle(spark, data):

@@ -8,8 +8,8 @@ from tallymill.models.naive_bayes import NaiveBayes
 from tallymill.operators import ownership, skew
 from tallymill.operators.bloom import BloomFilter
 from tallymill.operators.ordered_groups import OrderedGroups, following, group_sum, has_hot_group, previous, running_sum
-from tallymill.operators.skew import join_summary, narrowed_to, with_first_line, with_totals
-from tallymill.settings import BLOOM_WORDS, HOT_GROUP_ROWS
+from tallymill.operators.skew import fetched_by, join_summary, narrowed_to, with_first_line, with_totals
+from tallymill.settings import BLOOM_WORDS, HOT_GROUP_ROWS, MAX_LISTED_KEYS
 from tests.support import assert_same, plan_text, rows, run_sql, settings
 
 # Every group counts as hot, small ranges are not merged again, and no join is broadcast.
@@ -80,6 +80,16 @@ def test_narrowing_keeps_all_wanted_rows_with_or_without_a_broadcast(spark, lops
     assert rows(narrowed_to(lopsided, wanted, "line_no"), "line_no") == [(3,), (4,), (5,), (6,), (7,)]
 
 
+@pytest.mark.parametrize(("max_listed", "joins"), [("5000", False), ("2", True)])
+def test_few_wanted_keys_become_a_filter_and_more_a_join(spark, lopsided, max_listed, joins):
+    wanted = spark.sql("SELECT explode(array(899, 3, 3, NULL, -1)) AS line_no")
+    with settings(spark, {MAX_LISTED_KEYS.key: max_listed}):
+        fetched = fetched_by(lopsided, wanted, "line_no")
+        assert fetched_by(lopsided, wanted.limit(0), "line_no").isEmpty()
+    assert rows(fetched, "line_no") == [(3,), (899,)]
+    assert ("Join" in plan_text(fetched)) == joins
+
+
 def test_a_bloom_filter_holds_every_repeat_and_few_others(spark):
     repeats = "CASE WHEN id = 0 THEN 5001 WHEN id < 1000 THEN 2 + id % 4 ELSE 1 END"
     keys = spark.range(20_000).selectExpr("id", "xxhash64(id) AS hash", f"explode(sequence(1, {repeats})) AS copy")
