@@ -2,7 +2,7 @@
 
 A vector is a row of an integer `id`, distinct integer `terms` and their integer `weights`, which may
 be negative: quantised embeddings, or the impact scores of words. Candidates are dealt into shards and
-queries into blocks, both of bounded size. One task indexes a shard and answers a block against it, and
+queries into blocks, both sized in bytes. One task indexes a shard and answers a block against it, and
 the shards' answers are merged. Nothing is broadcast, so the queries may be as many as the candidates.
 """
 
@@ -19,10 +19,14 @@ from tallymill.functions.expressions import named
 from tallymill.llm.batches import starts_of_runs
 from tallymill.workspace import materialize
 
-CANDIDATES_PER_SHARD = 16_384
-QUERIES_PER_BLOCK = 2048
+# Each is copied once for every one of the other kind, so for a task's memory, equal sizes shuffle least.
+SHARD_BYTES = 16 << 20
+BLOCK_BYTES = 16 << 20
 
 _HIT_COLUMNS = ("query_id", "query_hash", "id", "score")
+_HIT_BYTES = 8 * len(_HIT_COLUMNS)
+# Two longs for each term, and two for the id and the hash.
+_VECTOR_BYTES = "16L * (size(terms) + 1)"
 # A shard is searched in segments that grow by this factor: the small ones raise the threshold cheaply.
 _FIRST_SEGMENT = 256
 _SEGMENT_GROWTH = 8
@@ -46,8 +50,8 @@ def top_k(
     candidates: DataFrame,
     k: int,
     skip_own_id: bool = False,
-    shard_size: int = CANDIDATES_PER_SHARD,
-    block_size: int = QUERIES_PER_BLOCK,
+    shard_bytes: int = SHARD_BYTES,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Each query's `k` best candidates, or all if there are fewer: `query_id`, `rank` (from 1), `id`, `score`.
 
@@ -55,20 +59,24 @@ def top_k(
     differ in length. Rows with a null in `id`, `terms` or `weights` take no part, and repeated rows
     count once. Different vectors under one id are separate queries and candidates. Other columns are
     ignored, and an empty table gives no rows. Scores that might not fit 64 bits are an error.
+
+    A task holds about `shard_bytes` of candidates, and `block_bytes` of queries with their hits, however
+    long the vectors are and however large `k` is. A vector is never split. Neither size changes the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     queries, candidates = _distinct_vectors(queries), _distinct_vectors(candidates)
-    n_blocks = max(-(-queries.count() // block_size), 1)
-    n_shards = max(-(-candidates.count() // shard_size), 1)
+    n_blocks = _n_lots(queries, f"{_VECTOR_BYTES} + {k * _HIT_BYTES}", block_bytes)
+    n_shards = _n_lots(candidates, _VECTOR_BYTES, shard_bytes)
 
     def answer(block: pa.Table, shard: pa.Table) -> pa.Table:
         index = _Shard(shard)
         hits = [np.empty((0, len(_HIT_COLUMNS)), np.int64)]
-        for query in block.to_pylist():
-            terms, weights = np.array(query["terms"], np.int64), np.array(query["weights"], np.int64)
-            ids, scores = index.search(terms, weights, k, query["id"] if skip_own_id else None)
-            hits.append(np.column_stack(np.broadcast_arrays(query["id"], query["hash"], ids, scores)))
+        names = zip(block["id"].to_pylist(), block["hash"].to_pylist())
+        for (query_id, query_hash), terms, weights in zip(names, block["terms"], block["weights"]):
+            skipped_id = query_id if skip_own_id else None
+            ids, scores = index.search(terms.values.to_numpy(), weights.values.to_numpy(), k, skipped_id)
+            hits.append(np.column_stack(np.broadcast_arrays(query_id, query_hash, ids, scores)))
         return pa.table(dict(zip(_HIT_COLUMNS, np.concatenate(hits).T)))
 
     asked = queries.select("*", *named(block=f"pmod(hash, {n_blocks})", shard=_each_of(n_shards)))
@@ -88,6 +96,12 @@ def _distinct_vectors(vectors: DataFrame) -> DataFrame:
     return materialize(distinct.withColumn("hash", F.xxhash64("id", "terms", "weights")), "vectors")
 
 
+def _n_lots(vectors: DataFrame, row_bytes: str, lot_bytes: int) -> int:
+    """Into how many lots of about `lot_bytes` to deal `vectors`, each of which takes the SQL `row_bytes`."""
+    n_rows, n_bytes = vectors.selectExpr("count(*)", f"sum({row_bytes})").first()
+    return min(-(-n_bytes // lot_bytes), n_rows) if n_rows else 1
+
+
 def _each_of(count: int) -> str:
     return f"explode(sequence(0L, {count - 1}L))"
 

@@ -38,7 +38,17 @@ def test_sparse_vectors_with_ties_in_many_shards_equal_exhaustive_scoring(spark,
         scores = {number: sum(own[term] * query.get(term, 0) for term in own) for number, own in candidates.items()}
         best = sorted(scores, key=lambda number: (-scores[number], number))[:7]
         expected += [(query_id, rank, number, scores[number]) for rank, number in enumerate(best, 1)]
-    assert rows(search.top_k(table(queries), table(candidates), 7, shard_size=700, block_size=15)) == expected
+    assert rows(search.top_k(table(queries), table(candidates), 7, shard_bytes=80_000, block_bytes=5000)) == expected
+
+
+@pytest.mark.parametrize(("n_terms", "k", "n_lots"), [(9, 5, [1, 2]), (39, 5, [4, 5]), (9, 25, [1, 6])])
+def test_longer_vectors_and_answers_are_dealt_into_more_shards_and_blocks(spark, monkeypatch, n_terms, k, n_lots):
+    counts, each_of = [], search._each_of
+    monkeypatch.setattr(search, "_each_of", lambda count: counts.append(count) or each_of(count))
+    vectors = spark.range(100).selectExpr("id", f"sequence(1, {n_terms}) AS terms", "terms AS weights")
+    found = search.top_k(vectors, vectors, k, shard_bytes=16_000, block_bytes=16_000)
+    assert counts == n_lots
+    assert rows(found, "query_id", "id") == [(query_id, number) for query_id in range(100) for number in range(k)]
 
 
 def test_non_essential_terms_are_probed_only_for_competitive_vectors(monkeypatch):
@@ -69,7 +79,7 @@ def test_odd_rows(spark):
         (8, [1.0, -0.3, 7.0]),
     ]
     vectors = cluttered(search.quantise(cluttered(frame(spark, EMBEDDINGS, odd_rows)), scale=2))
-    found = search.top_k(vectors.where("id < 5"), vectors, 5, skip_own_id=True, shard_size=1)
+    found = search.top_k(vectors.where("id < 5"), vectors, 5, skip_own_id=True, shard_bytes=1)
     assert rows(found) == [(0, 1, 8, 5), (0, 2, 5, 0), (0, 3, 7, 0), (0, 4, 6, -4)]
 
 
