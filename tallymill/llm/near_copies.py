@@ -29,16 +29,13 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.expressions import evaluated_once, named, struct_of
 from tallymill.llm.batches import offsets_of, starts_of_runs
-from tallymill.llm.columns import boxed, first_rows
 from tallymill.llm.shingles import with_shingles, with_signatures
+from tallymill.llm.survivors import ROW_HASH, ROW_KEY, one_of_each_component
 from tallymill.operators.bloom import BloomFilter
 from tallymill.operators.components import connected_components
 from tallymill.operators.skew import join_summary
 from tallymill.workspace import materialize, materialize_result
 
-# Finds a row's text again, even if its id is null or repeated.
-_ROW_HASH = "xxhash64(doc_id, text)"
-_ROW_KEY = struct_of(doc_id="bigint(doc_id)", row_hash="row_hash")
 _SKETCH = ("node", "n_shingles", "n_outside", "parity", "half_keys")
 _TILE_SIDE = 512
 
@@ -94,19 +91,12 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     """
     members = _members(docs, similarity)
     groups = members.groupBy("component").count().where("count > 1")
-    grouped = join_summary(members, groups, ["component"], "inner").select("component", *named(key=_ROW_KEY))
-    grouped = materialize(grouped.dropDuplicates(["key"]), "grouped-rows")
-
-    boxes = boxed(docs, doc_id="doc_id", row_hash=_ROW_HASH).select("row", *named(key=_ROW_KEY))
-    suspects, alone = BloomFilter.of_keys(grouped, "key.row_hash").split(boxes, "key.row_hash")
-    looked_up = materialize(suspects.join(grouped, "key", "left"), "suspects")
-    survivors = first_rows(looked_up.where("component IS NOT NULL"), "component", "struct(key.doc_id IS NULL, key)")
-    return alone.select("row.*").union(looked_up.where("component IS NULL").select("row.*")).union(survivors)
+    return one_of_each_component(docs, join_summary(members, groups, ["component"], "inner"))
 
 
 def _members(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's `doc_id`, `row_hash`, `row_no`, `n_shingles` and `component`."""
-    texts = docs.select("text", *named(doc_id="bigint(doc_id)", row_hash=_ROW_HASH))
+    texts = docs.select("text", *named(doc_id="bigint(doc_id)", row_hash=ROW_HASH))
 
     def label_rows() -> DataFrame:
         rows = _signed_rows(texts, similarity)
@@ -172,9 +162,9 @@ def _shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _full_sets(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """The `shingles` of the given nodes. Computing these again is cheaper than storing the sets of all."""
-    wanted = materialize(nodes.select("node", *named(key=_ROW_KEY)), "candidates")
+    wanted = materialize(nodes.select("node", *named(key=ROW_KEY)), "candidates")
     likely = BloomFilter.of_keys(wanted, "key.row_hash").narrow(texts, "row_hash")
-    found = likely.select("text", *named(key=_ROW_KEY)).dropDuplicates(["key"]).join(wanted, "key")
+    found = likely.select("text", *named(key=ROW_KEY)).dropDuplicates(["key"]).join(wanted, "key")
     return with_shingles(found.select("node", "text"), similarity.shingle_words)
 
 

@@ -1,7 +1,7 @@
 """Near-duplicate detection by SimHash (Charikar, 2002): similar texts get fingerprints that differ in few bits.
 
-Texts are read once and never shuffled. Equal fingerprints become one before the search for near ones,
-so a group of copies costs no more than a single document there.
+To be grouped, texts are read once and never shuffled. Equal fingerprints become one before the search
+for near ones, so a group of copies costs no more than a single document there.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from tallymill.functions.expressions import named
 from tallymill.llm.batches import bounded_slices, byte_lengths, flat_words, offsets_of, starts_of_runs
 from tallymill.llm.pigeonring import Ring, spanning_links
+from tallymill.llm.survivors import ROW_HASH, one_of_each_component
 from tallymill.operators.components import connected_components
 from tallymill.operators.skew import join_summary, with_totals
 from tallymill.workspace import materialize, materialize_result
@@ -47,11 +48,27 @@ def mark_similar(docs: DataFrame, shingle_words: int = 5, ring: Ring = Ring()) -
     )
 
 
-def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
+def drop_similar(docs: DataFrame, shingle_words: int = 5, ring: Ring = Ring()) -> DataFrame:
+    """One row of each component of `mark_similar`, with all its columns whatever these are called.
+
+    The smallest `doc_id` stays, null last, and of rows that repeat only one. So one of all null and wordless
+    texts stays. Texts that are linked with nothing are not shuffled, and an empty table gives no rows.
+    """
+
+    def members() -> DataFrame:
+        prints = materialize(fingerprints(docs, shingle_words, row_hash=ROW_HASH), "fingerprints")
+        linked = join_summary(prints, _rooted(prints, ring), ["fingerprint"], "inner")
+        return linked.select("doc_id", "row_hash", *named(component="root"))
+
+    return one_of_each_component(docs, materialize_result(docs.sparkSession, members, "similar-rows"))
+
+
+def fingerprints(docs: DataFrame, shingle_words: int, **more: str) -> DataFrame:
     """`doc_id` and the long `fingerprint` of each whole text, which has the bits that over half its hashes have.
 
     Hashed, with XXH64, is every run of `shingle_words` words, with A-Z in lower case and single blanks
-    between them. Repeats count. A text with fewer words has them all as its one shingle.
+    between them. Repeats count. A text with fewer words has them all as its one shingle. `more`
+    columns, which are SQL over `docs`, are carried along.
     """
     if shingle_words < 1:
         raise ValueError("shingle_words must be at least 1")
@@ -60,20 +77,26 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
         for batch in batches:
             for rows in bounded_slices(byte_lengths(batch["text"]), _SLICE_BYTES):
                 prints = _fingerprints(batch["text"][rows], shingle_words)
-                yield pa.record_batch({"doc_id": batch["doc_id"][rows], "fingerprint": prints})
+                yield batch[rows].drop_columns("text").append_column("fingerprint", pa.array(prints))
 
-    return docs.selectExpr("bigint(doc_id) AS doc_id", "text").mapInArrow(take_prints, "doc_id long, fingerprint long")
+    texts = docs.select(*named(doc_id="bigint(doc_id)", **more, text="text"))
+    return texts.mapInArrow(take_prints, f"{texts.drop('text').schema.toDDL()}, fingerprint long")
 
 
 def _components(prints: DataFrame, ring: Ring) -> DataFrame:
     """The `component_id` of each `fingerprint` that is repeated or linked."""
+    rooted = _rooted(prints, ring)
+    return with_totals(rooted, ["root"], "fingerprint", component_id="min(first_id)").drop("root", "first_id")
+
+
+def _rooted(prints: DataFrame, ring: Ring) -> DataFrame:
+    """Each `fingerprint` that is repeated or linked, its `first_id`, and the lowest one of its component as `root`."""
     distinct = prints.groupBy("fingerprint").agg(*named(first_id="min(doc_id)", repeated="count(*) > 1"))
     distinct = materialize(distinct, "distinct-fingerprints")
     stars = connected_components(spanning_links(distinct, ring))
     roots = stars.selectExpr("explode(array(high, low)) AS fingerprint", "low AS root").distinct()
     grouped = distinct.join(roots, "fingerprint", "left").where("repeated OR root IS NOT NULL")
-    rooted = grouped.select("fingerprint", "first_id", *named(root="coalesce(root, fingerprint)"))
-    return with_totals(rooted, ["root"], "fingerprint", component_id="min(first_id)").drop("root", "first_id")
+    return grouped.select("fingerprint", "first_id", *named(root="coalesce(root, fingerprint)"))
 
 
 def _fingerprints(texts: pa.Array, width: int) -> np.ndarray:

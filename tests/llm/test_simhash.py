@@ -9,7 +9,7 @@ import xxhash
 
 from tallymill.llm import jobs
 from tallymill.llm.pigeonring import Ring, spanning_links, viable
-from tallymill.llm.simhash import fingerprints, mark_similar
+from tallymill.llm.simhash import drop_similar, fingerprints, mark_similar
 from tests.llm.corpus import cluttered, documents, frame, prose, sample_rows, words_of
 from tests.support import rows
 
@@ -80,8 +80,23 @@ def test_odd_rows(spark):
     assert (3, "0" * 16, 1) in found and found[-1][2] == 8
 
 
+def test_dropping_keeps_one_whole_row_of_each_component(spark):
+    words = prose(1, 700).split()
+    versions = [(length, " ".join(words[:length])) for length in range(600, 700, 2)]
+    firsts = {first for *_, first in all_pairs_result(versions)}
+    kept = [(1, None), (None, "no id"), (4, "one two"), (4, "another text under that id"), (5, prose(2, 50))]
+    dropped = [(2, ""), (None, "no id"), (None, "ONE  two"), (4, "one two"), (6, "another text under that ID")]
+    docs = cluttered(documents(spark, versions + kept + dropped))
+
+    found = drop_similar(docs, shingle_words=3)
+    expected = kept + [version for version in versions if version[0] in firsts]
+    assert found.columns == docs.columns and len(firsts) < len(versions) / 5
+    assert sorted(rows(found, "doc_id", "text"), key=repr) == sorted(expected, key=repr)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert mark_similar(documents(spark, [])).isEmpty()
+    assert drop_similar(documents(spark, [])).isEmpty()
 
 
 def test_a_single_shingle_has_sparks_own_hash(spark):
