@@ -8,7 +8,7 @@ from tallymill.functions.expressions import named
 from tallymill.llm import chat, exact_copies, language, licences, mixing, near_copies, packing, search, secret_scan
 from tallymill.llm.divergence import audit_sources
 from tallymill.llm.pigeonring import Ring
-from tallymill.llm.prefix_trie import prefix_trie
+from tallymill.llm.prefix_trie import prefix_trie, with_last_turns
 from tallymill.llm.repeated_lines import remove_repeated_lines
 from tallymill.llm.simhash import mark_similar
 from tallymill.llm.tokens import Vocabulary
@@ -121,8 +121,9 @@ def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shared_conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Arrange the conversations in a trie of their turns, with the words that sharing each subtree saves."""
-    return prefix_trie(read_table(spark, data_dir, "conversations")).nodes
+    """Arrange the conversations in a trie that holds each shared turn once, with the words that this saves."""
+    turns = read_table(spark, data_dir, "conversations")
+    return with_last_turns(prefix_trie(turns).nodes, turns)
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,6 +30,7 @@ from tallymill.workspace import materialize, materialize_result
 
 _DIGEST = ("digest_high", "digest_low")
 _NODE = ["conv_id", "depth"]
+_ROLE, _TEXT = "coalesce(role, '')", "coalesce(text, '')"
 _IN_ORDER = OrderedGroups(("conv_id",), ("is_turn", "turn", "content", "row_no"))
 # A digest is made of running sums of 32-bit hashes. Unlike a chained hash, these can be taken in slices.
 _LANES = 4
@@ -73,6 +74,20 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, max_co
     return Trie(nodes, last_shared.select(*ends))
 
 
+def with_last_turns(nodes: DataFrame, turns: DataFrame) -> DataFrame:
+    """`nodes` of the trie of `turns` with the `role` and `text` of their last turn, which are null only for the root.
+
+    That holds each shared turn once. The parents of the node where a conversation ends give it back,
+    last turn first. Unlike the trie itself, this shuffles texts.
+    """
+    said = _with_order(turns.where("conv_id IS NOT NULL"), role=_ROLE, text=_TEXT)
+    if has_hot_group(turns, "conv_id"):
+        # The row numbers must be fixed before they decide on the slices.
+        said = _IN_ORDER.sliced(materialize(said, "turns"))
+    placed = _IN_ORDER.annotate(said, depth=running_sum("is_turn"))
+    return nodes.join(placed.select(*_NODE, "role", "text"), _NODE, "left")
+
+
 def with_end_digests(trie: Trie) -> DataFrame:
     """The nodes with `ends_sha256`, over the ids of the conversations that end there, ascending and comma-joined.
 
@@ -92,12 +107,16 @@ def with_end_digests(trie: Trie) -> DataFrame:
     return shared.union(single.selectExpr("*", "sha2(if(n_children = 0, string(conv_id), ''), 256)"))
 
 
+def _with_order(turns: DataFrame, **columns: str) -> DataFrame:
+    """The SQL `columns` of `turns`, beside those that put them `_IN_ORDER`."""
+    content = f"unhex(sha2(concat(length({_ROLE}), ':', {_ROLE}, {_TEXT}), 256))"
+    order = named(is_turn="1", turn="turn", content=content, row_no="monotonically_increasing_id()")
+    return turns.select(*named(conv_id="bigint(conv_id)"), *order, *named(**columns))
+
+
 def _prefixes(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
     """Each conversation's prefixes from `depth` 0 to `n_turns`: digest, all their `words`, and their `last_words`."""
-    role, text = "coalesce(role, '')", "coalesce(text, '')"
-    content = f"unhex(sha2(concat(length({role}), ':', {role}, {text}), 256))"
-    in_short = named(content=content, last_words=word_count("text"), row_no="monotonically_increasing_id()")
-    said = materialize(turns.select(*named(conv_id="bigint(conv_id)", is_turn="1"), "turn", *in_short), "turn-digests")
+    said = materialize(_with_order(turns, last_words=word_count("text")), "turn-digests")
     ids = said.select("conv_id")
     if conversations is not None:
         ids = ids.union(conversations.select("conv_id"))

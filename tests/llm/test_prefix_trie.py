@@ -8,7 +8,7 @@ import pytest
 
 from tallymill.llm import jobs
 from tallymill.llm.count_min import CountMin
-from tallymill.llm.prefix_trie import prefix_trie, with_end_digests
+from tallymill.llm.prefix_trie import prefix_trie, with_end_digests, with_last_turns
 from tallymill.settings import HOT_GROUP_ROWS
 from tests.llm.corpus import cluttered, frame, prose, sample_rows, words_of
 from tests.support import rows, settings
@@ -39,6 +39,19 @@ def plain_trie(conversations):
     return sorted(nodes)
 
 
+def read_back(trie, turns):
+    """The conversations by id, from walking up the nodes with their last turns."""
+    nodes = rows(with_last_turns(trie.nodes, turns), "conv_id", "depth", "parent_conv_id", "role", "text")
+    by_name = {node[:2]: node[2:] for node in nodes}
+    assert len(by_name) == len(nodes)
+
+    def up_to(conv_id, depth):
+        parent, *turn = by_name[conv_id, depth]
+        return [*up_to(parent, depth - 1), tuple(turn)] if depth else []
+
+    return {member: up_to(conv_id, depth) for member, conv_id, depth in rows(trie.ends)}
+
+
 def as_turns(conversations):
     return [(conv_id, 10 * n, *turn) for conv_id, own in conversations.items() for n, turn in enumerate(own)]
 
@@ -51,8 +64,10 @@ def test_random_conversations_equal_a_plain_trie_whatever_the_sketch_proves(spar
     conversations = {n: chance.choices(said, [5, 2, 1, 1], k=chance.randint(0, 9)) for n in range(-100, 200)}
     conversations |= dict.fromkeys(range(200, 350), said) | {400: said * 50, 401: said * 40}
     ids = frame(spark, "conv_id int", [(conv_id,) for conv_id in conversations] * 2)
+    turns = frame(spark, TURNS, as_turns(conversations))
     with settings(spark, {HOT_GROUP_ROWS.key: hot_rows}):
-        trie = prefix_trie(frame(spark, TURNS, as_turns(conversations)), ids, max_counters)
+        trie = prefix_trie(turns, ids, max_counters)
+        assert read_back(trie, turns) == conversations
     assert rows(with_end_digests(trie)) == plain_trie(conversations)
     assert rows(trie.ends) == [
         (conv_id, min(n for n, other in conversations.items() if other[: len(own)] == own), len(own))
@@ -64,7 +79,10 @@ def test_the_sample_equals_a_plain_trie(spark, medium_dir):
     conversations = defaultdict(list)
     for conv_id, _, role, text in sorted(tuple(row.values()) for row in sample_rows(medium_dir, "conversations")):
         conversations[conv_id].append((role, text))
-    expected = [node[:-1] for node in plain_trie(conversations)]
+    expected = [
+        (conv_id, depth, *figures, *(conversations[conv_id][depth - 1] if depth else (None, None)))
+        for conv_id, depth, *figures, _ in plain_trie(conversations)
+    ]
     assert rows(jobs.shared_conversation_prefixes(spark, medium_dir)) == expected
 
 
@@ -79,7 +97,12 @@ def test_odd_rows(spark):
         (2, 0, "user", long),
         *((conv_id, 0, "user", text) for conv_id, texts in ((3, "xy"), (4, "yx")) for text in texts),
     ]
-    assert rows(with_end_digests(prefix_trie(cluttered(frame(spark, TURNS, odd_rows))))) == [
+    turns = cluttered(frame(spark, TURNS, odd_rows))
+    trie = prefix_trie(turns)
+    restored = read_back(trie, turns)
+    assert restored[2] == [*restored[1], ("user", long)] == [("", ""), ("user", long), ("user", long)]
+    assert restored[3] == restored[4] and sorted(restored[3]) == [("user", "x"), ("user", "y")]
+    assert rows(with_end_digests(trie)) == [
         (1, 0, None, 4, 2, 2, 300_002, sha256([])),
         (1, 1, 1, 2, 1, 1, 300_000, sha256([])),
         (1, 2, 1, 2, 1, 1, 300_000, sha256([1])),
