@@ -10,8 +10,9 @@ import xxhash
 from tallymill.llm import jobs
 from tallymill.llm.pigeonring import Ring, spanning_links, viable
 from tallymill.llm.simhash import drop_similar, fingerprints, mark_similar
+from tallymill.workspace import materialize
 from tests.llm.corpus import cluttered, documents, frame, prose, sample_rows, words_of
-from tests.support import rows
+from tests.support import plan_text, rows
 
 
 def plain_fingerprint(text, width):
@@ -138,3 +139,8 @@ def test_dense_and_loose_families_are_connected_as_by_all_pairs(spark, ring):
 def test_a_ring_that_could_miss_links_is_refused(fields):
     with pytest.raises(ValueError, match="must"):
         Ring(**fields)
+
+
+def test_the_keys_of_fingerprints_are_not_broadcast_however_small_their_file_is(spark):
+    prints = materialize(spark.range(100).selectExpr("xxhash64(id) AS fingerprint"), "fingerprints")
+    assert "BroadcastExchange" not in plan_text(spanning_links(prints, Ring()))
