@@ -20,9 +20,9 @@ PATTERNS = {
 }
 
 
-def pattern_spans(text):
+def pattern_spans(text, whole_matches=False):
     found = sorted(
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(0 if whole_matches else group), rank, kind, match.end(group))
         for rank, (kind, (pattern, group, shortest)) in enumerate(PATTERNS.items())
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -44,13 +44,21 @@ def scan(spark, small_dir):
 def test_the_sample_has_the_spans_of_the_patterns_and_no_false_alarms(spark, medium_dir):
     expected = []
     for row in sample_rows(medium_dir, "documents"):
-        spans = pattern_spans(row["text"])
+        spans = pattern_spans(row["text"], whole_matches=True)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         counts = (sum(span[0] == kind for span in spans) for kind in PATTERNS)
         expected.append((row["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
     assert rows(jobs.secret_spans(spark, medium_dir)) == sorted(expected)
 
 
+def test_the_job_lists_an_assignment_from_its_name_on(spark, tmp_path):
+    text = f"é token = '{'0a' * 12}' secret=short API_KEY:AKIA{'Z7' * 8}"
+    documents(spark, [(1, text)]).write.parquet(str(tmp_path / "documents.parquet"))
+    listed = "assign:2:35,hex:11:35,assign:50:78,access:58:78"
+    digest = hashlib.sha256(listed.encode()).hexdigest()
+    assert rows(jobs.secret_spans(spark, str(tmp_path))) == [(1, 2, 1, 1, digest, listed)]
+
+
 def test_jumbled_fragments_have_the_spans_of_the_patterns(spark, scan):
     chance = random.Random(2)
     pieces = [
