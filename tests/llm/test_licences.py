@@ -13,8 +13,9 @@ from tallymill.llm import jobs
 from tallymill.llm.licence_files import is_licence_file
 from tallymill.llm.licence_templates import FULL_TEXTS, RIGHTS_RESERVED, TEMPLATES
 from tallymill.llm.licences import scan_licences
+from tallymill.settings import TASK_ROWS
 from tests.llm.corpus import cluttered, frame, prose, sample_rows
-from tests.support import rows
+from tests.support import recorded_plans, rows, settings, task_counts
 
 FILES = "doc_id long, path string, text string"
 MIT, APACHE, BSD = (max(TEMPLATES[name], key=len) for name in ("MIT", "Apache-2.0", "BSD-3-Clause"))
@@ -234,3 +235,12 @@ def test_odd_rows(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert scan_licences(frame(spark, FILES, [])).isEmpty()
+
+
+def test_passages_are_compared_in_as_many_tasks_as_their_terms_need(spark):
+    notices = [(n, f"{n}.c", f"Copyright {1900 + n} Some Works. Released under the MIT License.") for n in range(40)]
+    with settings(spark, {TASK_ROWS.key: "1000"}), recorded_plans() as written:
+        found = rows(scan_licences(frame(spark, FILES, notices), full_texts={}), "doc_id", "licence")
+    assert found == [(n, "MIT") for n in range(40)]
+    (n_tasks,) = task_counts("".join(plan.text for plan in written), "key")
+    assert n_tasks >= 2 * 40 * sum(map(len, TEMPLATES.values())) / 1000

@@ -3,6 +3,7 @@
 import csv
 import json
 import math
+import re
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from functools import cache
@@ -210,6 +211,11 @@ def plan_text(frame):
     return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
 
 
+def task_counts(plan, key):
+    """The numbers of tasks that the text of a `plan` asks for where it deals rows by `key` first."""
+    return [int(n) for n in re.findall(rf"hashpartitioning\({key}#.*, (\d+)\), REPARTITION_BY_NUM", plan)]
+
+
 def files_read(plans, store, table):
     """Those of a table's files in one version of a store that the `recorded_plans` read."""
     names = {Path(file).name for plan in plans for file in plan.files}
