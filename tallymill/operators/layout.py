@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from tallymill.functions.expressions import named
 from tallymill.functions.text import normalized
 from tallymill.operators.ordered_groups import OrderedGroups, group_sum, has_hot_group, running_sum
+from tallymill.task_sizes import dealt_by
 from tallymill.workspace import materialize
 
 # In points from the left edge. A word exactly on a border belongs to the column on its right.
@@ -27,6 +28,7 @@ GUTTER_WIDTH = 30
 MAX_BORDER_SHIFT = 120
 
 _WORDS_PER_RUN = 4096
+_PAGES_PER_LOT = 64
 
 
 def page_columns(words: DataFrame) -> DataFrame:
@@ -111,15 +113,15 @@ def calibrated_borders(words: DataFrame) -> DataFrame:
     first = BORDERS[0] - MAX_BORDER_SHIFT - GUTTER_WIDTH
     last = BORDERS[-1] + MAX_BORDER_SHIFT
     next_point = f"CAST(floor(least(greatest(x0, {first - 1}), {last})) + 1 AS int)"
-    starts = _distinct_words(words).select("source_code", *named(point=next_point, n="1"))
-    every_point = (
-        words.select("source_code")
-        .distinct()
-        .select("source_code", *named(point=f"explode(sequence({first}, {last}))", n="0"))
+    starts = _distinct_words(words).groupBy("source_code", *named(point=next_point)).agg(*named(n="count(*)"))
+    sources = materialize(words.select("source_code").distinct(), "sources")
+    n_points = sources.count() * (last - first + 1)
+    every_point = dealt_by(sources, "source_code", n_rows=n_points).select(
+        "source_code", *named(point=f"explode(sequence({first}, {last}))", n="0")
     )
     rightwards = "PARTITION BY source_code ORDER BY point"
     points = (
-        starts.unionByName(every_point)
+        dealt_by(starts.unionByName(every_point), "source_code", n_rows=n_points)
         .groupBy("source_code", "point")
         .agg(*named(n="sum(n)"))
         .select("*", *named(n_left=f"sum(n) OVER ({rightwards} ROWS UNBOUNDED PRECEDING)"))
@@ -135,9 +137,12 @@ def calibrated_borders(words: DataFrame) -> DataFrame:
 
 
 def _distinct_words(words: DataFrame) -> DataFrame:
-    """`source_code` and `x0` of each word once. A run of words crosses the shuffle as one row."""
-    return (
-        words.groupBy("source_code", "page_id", *named(run_no=f"seq DIV {_WORDS_PER_RUN}"))
-        .agg(*named(starts="collect_set(struct(seq, x0)).x0"))
-        .selectExpr("source_code", "explode(starts) AS x0")
+    """`source_code` and `x0` of each word once. A run of words crosses the shuffle as one row.
+
+    Runs are unfolded in tasks that are sized by their words. Neighbouring pages share one, as they share positions.
+    """
+    runs = words.groupBy("source_code", "page_id", *named(run_no=f"seq DIV {_WORDS_PER_RUN}")).agg(
+        *named(starts="collect_set(struct(seq, x0)).x0", lot=f"page_id DIV {_PAGES_PER_LOT}")
     )
+    dealt = dealt_by(runs, "source_code", "lot", "run_no", n_rows=words.count())
+    return dealt.selectExpr("source_code", "explode(starts) AS x0")
