@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.expressions import named, quoted
 from tallymill.settings import MAX_LISTED_KEYS, STORE_FILE_ROWS
+from tallymill.task_sizes import UNBUFFERED_PARTITIONS, tasks_for
 
 FILE_NAME = "_metadata.file_name"
 
@@ -40,6 +41,11 @@ def rows_per_file(spark: SparkSession, table_rows: int) -> int:
     return STORE_FILE_ROWS.value_in(spark) or max(MIN_FILE_ROWS, 8 * isqrt(table_rows))
 
 
+def ranges_for(spark: SparkSession, n_files: int, file_rows: int) -> int:
+    """A range for each of few files. Many files share ranges, so that no task buffers all that it scans."""
+    return min(n_files, max(UNBUFFERED_PARTITIONS, tasks_for(spark, n_files * file_rows)))
+
+
 def in_ranges(rows: DataFrame, key: Sequence[str], n_ranges: int) -> DataFrame:
     """`rows` sorted by `key` in partitions of about equal size. A hot key fills several of its own."""
     return rows.repartitionByRange(n_ranges, *key, F.xxhash64(*rows.columns)).sortWithinPartitions(*key)

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from tallymill.functions.expressions import constant_table
 from tallymill.sources import filesystem
-from tallymill.sources.sorted_files import DataFile, Wanted, file_facts, in_ranges, rows_per_file
+from tallymill.sources.sorted_files import DataFile, Wanted, file_facts, in_ranges, ranges_for, rows_per_file
 from tallymill.workspace import side_by_side
 
 
@@ -150,7 +150,9 @@ class Transaction(Snapshot):
         # This takes the added rows to replace stored ones. If they do not, files get up to twice as large.
         n_files = round(max(n_added, sum(file.n_rows for file in touched), size) / size)
         rows = table.own_columns(staying).unionByName(table.own_columns(added), allowMissingColumns=table.numbered)
-        written = self._new_files(table, in_ranges(rows, table.order, n_files), max_rows=2 * size)
+        n_ranges = ranges_for(self.spark, n_files, size)
+        max_rows = size if n_ranges < n_files else 2 * size
+        written = self._new_files(table, in_ranges(rows, table.order, n_ranges), max_rows)
         gone = {file.name for file in touched}
         self.tables[table.name] = [*(file for file in self.files(table) if file.name not in gone), *written]
         return written

@@ -172,3 +172,12 @@ def test_the_newest_version_counts_when_an_old_one_is_gone(spark, out, frame):
             transaction.upsert(NOTES, frame(("a", amount)))
     min((out / "versions").glob("*.json")).unlink()
     assert (Store(spark, out).version, rows(Store(spark, out).read(NOTES))) == (3, [("a", 3)])
+
+
+def test_many_files_share_tasks_and_keep_their_size(spark, out, frame):
+    store, notes = Store(spark, out), [(f"{number:03d}", number) for number in range(420)]
+    with settings(spark, {STORE_FILE_ROWS.key: "2"}), recorded_plans() as written, store.transaction() as transaction:
+        transaction.append(NOTES, frame(*notes))
+    assert re.findall(r"rangepartitioning\(.*, (\d+)\), REPARTITION", written[0].text) == ["200"]
+    assert max(file.n_rows for file in store.files(NOTES)) == 2
+    assert rows(store.read(NOTES)) == notes
