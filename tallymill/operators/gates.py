@@ -17,6 +17,7 @@ from tallymill.functions.percentages import OUTLIER, REAL_NULL, out_of_range
 from tallymill.operators.skew import join_summary
 from tallymill.operators.source_table import source_ids
 from tallymill.sources.schemas import GLOBAL_REQUIRED_COLUMNS, MARKET_COLUMNS
+from tallymill.task_sizes import dealt_by_delivery
 
 _MARKET_KEY = ("country_code", "indicator_code")
 
@@ -85,7 +86,8 @@ def gate_overview(gated_market: DataFrame, gated_global: DataFrame, sources: Dat
 def _count_rows(rows: DataFrame, key: Sequence[str], **tests: str) -> DataFrame:
     """Per delivery: its rows, those that pass each test, those with a repeated key, and the surplus."""
     return (
-        rows.groupBy("delivery_id", *key)
+        dealt_by_delivery(rows, position="line_no" if "line_no" in rows.columns else "page_number")
+        .groupBy("delivery_id", *key)
         .agg(*named(n="count(*)", **{name: f"count_if({test})" for name, test in tests.items()}))
         .groupBy("delivery_id")
         .agg(

@@ -49,3 +49,10 @@ def test_words_and_border_points_are_counted_in_tasks_of_bounded_size(spark, dat
     words = [word for n in range(8) for word in typeset(n, "a " * 400, "b " * 225, source_code=f"S{n}")]
     plan = checked_plans(spark, "column_border_calibration", data(page_words=words), {TASK_ROWS.key: "1000"})[-1]
     assert sorted(task_counts(plan, "source_code")) == [5, 7, 7]
+
+
+@pytest.mark.parametrize("hot_group_rows", ["100", "5"])
+def test_the_gate_counts_cells_in_tasks_of_bounded_size(spark, sixty_rows, hot_group_rows):
+    (plan,) = checked_plans(spark, "load_gates", sixty_rows, SMALL_TASKS | {HOT_GROUP_ROWS.key: hot_group_rows})
+    assert task_counts(plan, "delivery_id") == [6]
+    assert ("line_no" in plan) == (hot_group_rows == "5")
