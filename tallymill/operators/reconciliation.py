@@ -9,6 +9,7 @@ from tallymill.operators.deliveries import DELIVERY_ORDER, DELIVERY_ORDER_COLUMN
 from tallymill.operators.ordered_groups import ROW_NUMBER, OrderedGroups, following, has_hot_group, previous
 from tallymill.operators.plausibility import CELL, HAS_CODES
 from tallymill.operators.skew import join_summary
+from tallymill.task_sizes import dealt_by, dealt_by_delivery
 
 GLOBAL_PREFIX = "global_"
 
@@ -111,13 +112,17 @@ def value_versions(market_files: DataFrame, rows: DataFrame) -> DataFrame:
     A cell has one row per file of its source, so only a source with very many files needs slicing.
     """
     sent = (
-        rows.where(HAS_CODES)
+        dealt_by_delivery(rows)
+        .where(HAS_CODES)
         .groupBy(*CELL)
         .agg(*named(value_pct="min_by(value_pct, line_no)"))
         .join(market_files.select("delivery_id", "source_code", "delivered_at"), "delivery_id")
     )
     over_time = OrderedGroups(_SOURCE_CELL, DELIVERY_ORDER_COLUMNS)
-    sent = over_time.sliced(sent, when=has_hot_group(market_files, "source_code"))
+    if has_hot_group(market_files, "source_code"):
+        sent = over_time.sliced(sent)
+    else:
+        sent = dealt_by(sent, *_SOURCE_CELL, n_rows=rows.count())
     changes = over_time.annotate(sent, before=previous("struct(value_pct)")).where(
         "before IS NULL OR NOT before.value_pct <=> value_pct"
     )

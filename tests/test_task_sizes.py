@@ -56,3 +56,8 @@ def test_the_gate_counts_cells_in_tasks_of_bounded_size(spark, sixty_rows, hot_g
     (plan,) = checked_plans(spark, "load_gates", sixty_rows, SMALL_TASKS | {HOT_GROUP_ROWS.key: hot_group_rows})
     assert task_counts(plan, "delivery_id") == [6]
     assert ("line_no" in plan) == (hot_group_rows == "5")
+
+
+def test_versions_are_found_and_ordered_in_tasks_of_bounded_size(spark, sixty_rows):
+    plan, _ = checked_plans(spark, "value_history", sixty_rows, SMALL_TASKS)
+    assert task_counts(plan, "delivery_id") == task_counts(plan, "source_code") == [6]
