@@ -61,3 +61,9 @@ def test_the_gate_counts_cells_in_tasks_of_bounded_size(spark, sixty_rows, hot_g
 def test_versions_are_found_and_ordered_in_tasks_of_bounded_size(spark, sixty_rows):
     plan, _ = checked_plans(spark, "value_history", sixty_rows, SMALL_TASKS)
     assert task_counts(plan, "delivery_id") == task_counts(plan, "source_code") == [6]
+
+
+def test_the_load_before_a_review_gates_in_tasks_of_bounded_size(spark, sixty_rows):
+    with settings(spark, SMALL_TASKS), recorded_plans() as written:
+        assert rows(JOBS["store_review"](spark, sixty_rows), "source_code", "delivery_id") == [("S", 4)]
+    assert task_counts("".join(plan.text for plan in written), "delivery_id") == [6]
