@@ -10,9 +10,12 @@ from pyspark.sql import DataFrame
 from tallymill.functions import means
 from tallymill.functions.expressions import constant_rows, is_in, named
 from tallymill.functions.percentages import DIRECTION, OUTLIER, REAL_NULL, out_of_range
+from tallymill.operators.bloom import BloomFilter
 from tallymill.operators.ordered_groups import ROW_NUMBER, OrderedGroups, has_hot_group
 from tallymill.operators.skew import with_first_line
 from tallymill.sources.catalogue import Rule
+from tallymill.task_sizes import dealt_by_delivery
+from tallymill.workspace import materialize
 
 CELL = ("delivery_id", "country_code", "indicator_code")
 HAS_CODES = "country_code IS NOT NULL AND indicator_code IS NOT NULL"
@@ -25,13 +28,20 @@ ROW_FLAGS = {
     "after_first": "coalesce(line_no > first_line, false)",
 }
 
+_CELL_HASH = f"xxhash64({', '.join(CELL)})"
 _OPERATORS = (">", "<")
 _COMPARISON_FIELDS = "comparison_no int, indicator_code string, other_code string, op string, description string"
 
 
 def flag_rows(rows: DataFrame) -> DataFrame:
-    """All market rows with the `ROW_FLAGS`, and `verdict`: 'quarantine' if any is set, else 'clean'."""
-    flagged = with_first_line(rows, CELL).select(*rows.columns, *named(**ROW_FLAGS))
+    """All market rows with the `ROW_FLAGS`, and `verdict`: 'quarantine' if any is set, else 'clean'.
+
+    Repeats are found from the codes alone. A whole row is shuffled only if its cell may be one of them.
+    """
+    repeated = materialize(dealt_by_delivery(rows).groupBy(*CELL).count().where("count > 1"), "repeated-cells")
+    suspects, alone = BloomFilter.of_keys(repeated, _CELL_HASH).split(rows, _CELL_HASH)
+    looked_up = with_first_line(materialize(suspects, "suspects"), CELL)
+    flagged = looked_up.unionByName(alone, allowMissingColumns=True).select(*rows.columns, *named(**ROW_FLAGS))
     return flagged.select("*", *named(verdict=f"if({' OR '.join(ROW_FLAGS)}, 'quarantine', 'clean')"))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.operators import completeness, followup, plausibility, validation
@@ -115,11 +117,18 @@ def missing_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def row_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split market rows into clean and faulty ones, and return the faulty with their flags.
 
-    One pass writes both, as `checked_rows/verdict=clean` and `checked_rows/verdict=quarantine`.
+    Writes `checked_rows/verdict=clean` and `checked_rows/verdict=quarantine`. Each has a write of its own,
+    since one that is split by verdict would sort every row first.
     """
     flagged = plausibility.flag_rows(Tables(spark, data_dir).read("market_rows"))
-    written = Outputs(spark, output_dir).write_table("checked_rows", flagged, split_by=["verdict"])
-    return written.where("verdict = 'quarantine'").select(
+    outputs = Outputs(spark, output_dir)
+
+    def write(verdict: str) -> DataFrame:
+        rows = flagged.where(f"verdict = '{verdict}'").drop("verdict")
+        return outputs.write_table(f"checked_rows/verdict={verdict}", rows)
+
+    _, quarantined = side_by_side(spark, partial(write, "clean"), partial(write, "quarantine"))
+    return quarantined.select(
         "delivery_id", "line_no", "country_code", "indicator_code", "value_pct", *plausibility.ROW_FLAGS
     )
 

@@ -67,3 +67,13 @@ def test_the_load_before_a_review_gates_in_tasks_of_bounded_size(spark, sixty_ro
     with settings(spark, SMALL_TASKS), recorded_plans() as written:
         assert rows(JOBS["store_review"](spark, sixty_rows), "source_code", "delivery_id") == [("S", 4)]
     assert task_counts("".join(plan.text for plan in written), "delivery_id") == [6]
+
+
+def test_rows_without_a_repeat_are_written_unsorted_and_unshuffled(spark, sixty_rows):
+    plans = checked_plans(spark, "row_quarantine", sixty_rows, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    trees = [plan.partition("\n\n")[0] for plan in plans if "market_rows.parquet" in plan and "after_first" in plan]
+    assert len(trees) == 2
+    for tree in trees:
+        way_from_the_scan = tree.rpartition("Scan parquet")[0].rpartition("\n   +- ")[2].partition("Scan parquet")[0]
+        assert "BroadcastHashJoin" in way_from_the_scan
+        assert "Exchange" not in way_from_the_scan and "Sort" not in way_from_the_scan
