@@ -18,6 +18,7 @@ from tallymill.sources.store import StoreTable, Transaction
 from tallymill.sources.tables import Tables
 from tallymill.streaming.runner import UNTIL_DONE, Pace, once_per_batch, run_batches
 from tallymill.streaming.summaries import accumulate
+from tallymill.task_sizes import dealt_by_delivery
 from tallymill.workspace import materialize
 
 __all__ = ["stream_market_extract", "stream_delivery_checks", "stream_market_load", "stream_outlier_windows"]
@@ -102,7 +103,8 @@ def stream_delivery_checks(
     store = Outputs(spark, output_dir).store("stream_delivery_checks")
 
     def count(transaction: Transaction, batch: DataFrame) -> None:
-        arrived = batch.groupBy(*CELL).agg(*named(**{name: f"count_if({name})" for name in _ROW_TESTS}))
+        counts = named(**{name: f"count_if({name})" for name in _ROW_TESTS})
+        arrived = dealt_by_delivery(batch).groupBy(*CELL).agg(*counts)
         # Only a cell's first arrival has a row that is no repeat, so this lists each cell once.
         seen = transaction.read(CELL_ARRIVALS, around=batch).where("n_repeats < n_rows").select(*CELL)
         if store.has(CELL_ARRIVALS):
@@ -115,7 +117,7 @@ def stream_delivery_checks(
         accumulate(transaction, DELIVERY_COUNTERS, added, **dict.fromkeys(_COUNTERS, "sum"))
 
     rows = Tables(spark, data_dir).stream("market_rows", pace.source_options)
-    run_batches(rows.select(*CELL, *named(**_ROW_TESTS)), store, once_per_batch(store, count), pace)
+    run_batches(rows.select(*CELL, "line_no", *named(**_ROW_TESTS)), store, once_per_batch(store, count), pace)
     return store.read(DELIVERY_COUNTERS).select("*", *named(blocked="n_real_nulls + n_out_of_range + n_repeats > 0"))
 
 

@@ -77,3 +77,8 @@ def test_rows_without_a_repeat_are_written_unsorted_and_unshuffled(spark, sixty_
         way_from_the_scan = tree.rpartition("Scan parquet")[0].rpartition("\n   +- ")[2].partition("Scan parquet")[0]
         assert "BroadcastHashJoin" in way_from_the_scan
         assert "Exchange" not in way_from_the_scan and "Sort" not in way_from_the_scan
+
+
+def test_a_batch_of_arriving_rows_is_counted_in_tasks_of_bounded_size(spark, sixty_rows):
+    plans = checked_plans(spark, "stream_delivery_checks", sixty_rows, SMALL_TASKS)
+    assert task_counts("".join(plans), "delivery_id") == [6]
