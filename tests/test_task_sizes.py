@@ -82,3 +82,12 @@ def test_rows_without_a_repeat_are_written_unsorted_and_unshuffled(spark, sixty_
 def test_a_batch_of_arriving_rows_is_counted_in_tasks_of_bounded_size(spark, sixty_rows):
     plans = checked_plans(spark, "stream_delivery_checks", sixty_rows, SMALL_TASKS)
     assert task_counts("".join(plans), "delivery_id") == [6]
+
+
+def test_a_large_extract_is_gated_in_tasks_of_bounded_size(spark, sixty_rows):
+    tables = Tables(spark, sixty_rows)
+    extracted = tables.read("market_rows").drop("page_number").withColumnRenamed("line_no", "page_number")
+    with settings(spark, SMALL_TASKS | {HOT_GROUP_ROWS.key: "5"}):
+        gated = gates.report_gate(tables.read("deliveries"), extracted)
+    assert task_counts(plan_text(gated), "delivery_id") == [6]
+    assert rows(gated, "n_rows", "n_repeated") == [(10, 0)] * 5 + [(10, 2)]
