@@ -48,7 +48,8 @@ def flag_rows(rows: DataFrame) -> DataFrame:
 def duplicate_keys(rows: DataFrame) -> DataFrame:
     """The cells that a file gives more than once, and whether the copies disagree."""
     return (
-        rows.where(HAS_CODES)
+        dealt_by_delivery(rows)
+        .where(HAS_CODES)
         .groupBy(*CELL)
         .agg(
             *named(

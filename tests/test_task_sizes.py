@@ -91,3 +91,9 @@ def test_a_large_extract_is_gated_in_tasks_of_bounded_size(spark, sixty_rows):
         gated = gates.report_gate(tables.read("deliveries"), extracted)
     assert task_counts(plan_text(gated), "delivery_id") == [6]
     assert rows(gated, "n_rows", "n_repeated") == [(10, 0)] * 5 + [(10, 2)]
+
+
+@pytest.mark.parametrize("hot_group_rows", ["100", "5"])
+def test_duplicate_keys_are_found_in_tasks_of_bounded_size(spark, sixty_rows, hot_group_rows):
+    (plan,) = checked_plans(spark, "duplicate_keys", sixty_rows, SMALL_TASKS | {HOT_GROUP_ROWS.key: hot_group_rows})
+    assert task_counts(plan, "delivery_id") == [6]
