@@ -19,6 +19,7 @@ from tallymill.settings import MAX_LISTED_KEYS, STORE_FILE_ROWS
 from tallymill.task_sizes import UNBUFFERED_PARTITIONS, tasks_for
 
 FILE_NAME = "_metadata.file_name"
+_PLACE_IN_FILE = "_metadata.row_index"
 
 MIN_FILE_ROWS = 1 << 14
 
@@ -51,9 +52,25 @@ def in_ranges(rows: DataFrame, key: Sequence[str], n_ranges: int) -> DataFrame:
     return rows.repartitionByRange(n_ranges, *key, F.xxhash64(*rows.columns)).sortWithinPartitions(*key)
 
 
-def file_facts(written: DataFrame, key: Sequence[str], **more: str) -> DataFrame:
-    """Per file that `written` scans: the fields of a `DataFile` from `name` on, and `more` aggregates."""
-    return written.groupBy(*named(name=FILE_NAME)).agg(*named(n_rows="count(*)", **_bounds(written, key), **more))
+def file_facts(written: DataFrame, key: Sequence[str], n_rows: int, **more: str) -> DataFrame:
+    """Per file that `written` scans: the fields of a `DataFile` from `name` on, and `more` numeric aggregates.
+
+    The files must be sorted by `key`, and have about `n_rows` in all. To aggregate keys, a task sorts all that
+    it scans. So of many rows, only each file's first and last one with a key get that far, found by their place.
+    """
+    by_file = written.groupBy(*named(name=FILE_NAME))
+    if tasks_for(written.sparkSession, n_rows) == 1:
+        return by_file.agg(*named(n_rows="count(*)", **_bounds(written, key), **more))
+    # A file without any key is kept in the list by its first row.
+    ends = ", ".join(f"coalesce({end}({_PLACE_IN_FILE}) FILTER (WHERE {_is_whole(key)}), 0)" for end in ("min", "max"))
+    files = by_file.agg(*named(n_rows="count(*)", ends=f"array({ends})", **more))
+    return (
+        written.select(*named(name=FILE_NAME, place=_PLACE_IN_FILE, key=_whole_key(written, key)))
+        .join(F.broadcast(files.withColumn("place", F.explode("ends"))), ["name", "place"])
+        .groupBy("name", "n_rows", *more)
+        .agg(*named(lowest="min(key)", highest="max(key)"))
+        .select(*DataFile._fields[1:], *more)
+    )
 
 
 @dataclass(frozen=True)
@@ -111,10 +128,14 @@ def _is_whole(key: Sequence[str]) -> str:
 
 
 def _bounds(rows: DataFrame, key: Sequence[str]) -> dict[str, str]:
-    whole_key = f"if({_is_whole(key)}, struct({', '.join(_plain(rows, key))}), NULL)"
+    whole_key = _whole_key(rows, key)
     return {"lowest": f"min({whole_key})", "highest": f"max({whole_key})"}
 
 
+def _whole_key(rows: DataFrame, key: Sequence[str]) -> str:
+    return f"if({_is_whole(key)}, struct({', '.join(_plain(rows, key))}), NULL)"
+
+
 def _plain(rows: DataFrame, key: Sequence[str]) -> list[str]:
     """The key's columns as strings and integers, which sort in Python as they do in Spark."""
     types = dict(rows.dtypes)

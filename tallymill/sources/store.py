@@ -147,17 +147,18 @@ class Transaction(Snapshot):
     ) -> list[DataFile]:
         """Put the `staying` and `added` rows into new files, which take the place of the `touched` ones."""
         size = rows_per_file(self.spark, n_added + sum(file.n_rows for file in self.files(table)))
+        n_touched = sum(file.n_rows for file in touched)
         # This takes the added rows to replace stored ones. If they do not, files get up to twice as large.
-        n_files = round(max(n_added, sum(file.n_rows for file in touched), size) / size)
+        n_files = round(max(n_added, n_touched, size) / size)
         rows = table.own_columns(staying).unionByName(table.own_columns(added), allowMissingColumns=table.numbered)
         n_ranges = ranges_for(self.spark, n_files, size)
         max_rows = size if n_ranges < n_files else 2 * size
-        written = self._new_files(table, in_ranges(rows, table.order, n_ranges), max_rows)
+        written = self._new_files(table, in_ranges(rows, table.order, n_ranges), n_added + n_touched, max_rows)
         gone = {file.name for file in touched}
         self.tables[table.name] = [*(file for file in self.files(table) if file.name not in gone), *written]
         return written
 
-    def _new_files(self, table: StoreTable, rows: DataFrame, max_rows: int) -> list[DataFile]:
+    def _new_files(self, table: StoreTable, rows: DataFrame, n_rows: int, max_rows: int) -> list[DataFile]:
         subfolder, counter = f"{table.name}/{uuid.uuid4().hex}", f"{table.name}.highest_id"
         highest_id = self.counters.get(counter, 0)
         if table.numbered:
@@ -166,7 +167,7 @@ class Transaction(Snapshot):
         rows.write.option("maxRecordsPerFile", max_rows).parquet(f"{self.folder}/{subfolder}")
 
         written = self.spark.read.schema(table.schema).parquet(f"{self.folder}/{subfolder}")
-        facts = file_facts(written, table.order, highest_id="max(id)" if table.numbered else "0").collect()
+        facts = file_facts(written, table.order, n_rows, highest_id="max(id)" if table.numbered else "0").collect()
         if table.numbered:
             self.counters[counter] = max([highest_id, *(file.highest_id for file in facts)])
         return [DataFile(subfolder, *file[:-1]) for file in facts]

@@ -7,8 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallymill.functions.expressions import constant_table
-from tallymill.settings import MAX_LISTED_KEYS, STORE_FILE_ROWS
-from tallymill.sources.sorted_files import rows_per_file
+from tallymill.settings import MAX_LISTED_KEYS, STORE_FILE_ROWS, TASK_ROWS
+from tallymill.sources.sorted_files import file_facts, rows_per_file
 from tallymill.sources.store import Store, StoreTable
 from tests.support import files_only_in, plan_text, recorded_plans, rows, settings
 
@@ -181,3 +181,34 @@ def test_many_files_share_tasks_and_keep_their_size(spark, out, frame):
     assert re.findall(r"rangepartitioning\(.*, (\d+)\), REPARTITION", written[0].text) == ["200"]
     assert max(file.n_rows for file in store.files(NOTES)) == 2
     assert rows(store.read(NOTES)) == notes
+
+
+@pytest.mark.parametrize("key", [("name",), ("place", "name"), ("name", "seen_at")])
+def test_a_large_write_lists_its_files_without_sorting_their_rows_again(spark, out, monkeypatch, key):
+    table = StoreTable("visits", "id bigint, name string, place int, seen_at timestamp", key=key, numbered=True)
+    visits = spark.range(300).selectExpr(
+        "CASE id % 4 WHEN 0 THEN NULL WHEN 1 THEN 'hot' ELSE 'é' || id * 37 % 101 END AS name",
+        "nullif(id % 7, 3) AS place",
+        "timestamp_micros(nullif(id % 11, 5)) AS seen_at",
+    )
+    listings = []
+
+    def recording(*arguments, **more):
+        listings.append(file_facts(*arguments, **more))
+        return listings[-1]
+
+    monkeypatch.setattr("tallymill.sources.store.file_facts", recording)
+    store = Store(spark, out)
+    with settings(spark, {TASK_ROWS.key: "100", STORE_FILE_ROWS.key: "20"}), store.transaction() as transaction:
+        transaction.append(table, visits)
+
+    for file in store.files(table):
+        stored = pq.read_table(out / file.folder / file.name, coerce_int96_timestamp_unit="us")
+        stored = stored.set_column(stored.column_names.index("seen_at"), "seen_at", stored["seen_at"].cast("int64"))
+        keys = [parts for parts in rows(stored, *key) if None not in parts]
+        assert file[2:] == (len(stored), min(keys, default=None), max(keys, default=None))
+    assert sum(file.n_rows for file in store.files(table)) == 300
+    assert any(file.lowest is None for file in store.files(table))
+    assert (store.counters["visits.highest_id"],) == max(rows(store.read(table), "id"))
+    tree = plan_text(*listings).partition("\n\n")[0]
+    assert "Sort" not in tree.rpartition("Join")[2]
