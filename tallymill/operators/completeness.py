@@ -90,9 +90,10 @@ def graded_coverage(files: DataFrame, partial_counts: DataFrame, rules: Sequence
     indicator = ["delivery_id", "indicator_code"]
     sums = {name: f"sum({name})" for name in COVERAGE_TESTS}
     counts = partial_counts.groupBy(*indicator).agg(*named(**sums, countries="collect_list(null_country)"))
+    # Counts compress so well that Spark would take those of all files for small enough to broadcast.
     return (
         files.selectExpr("delivery_id", f"inline({as_constant(rules, 'indicator_code string, known_gaps int')})")
-        .join(counts, indicator, "left")
+        .join(counts.hint("merge"), indicator, "left")
         .fillna(0, list(COVERAGE_TESTS))
         .select(
             *indicator,

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from tallymill.functions.expressions import named
 from tallymill.functions.text import normalized
 from tallymill.operators.ordered_groups import OrderedGroups, group_sum, has_hot_group, running_sum
-from tallymill.task_sizes import dealt_by
+from tallymill.task_sizes import dealt_by, dealt_by_group
 from tallymill.workspace import materialize
 
 # In points from the left edge. A word exactly on a border belongs to the column on its right.
@@ -34,14 +34,16 @@ _PAGES_PER_LOT = 64
 def page_columns(words: DataFrame) -> DataFrame:
     """One row per page with words: `n_words_<k>` and the normalised `column_<k>` for each column.
 
-    The set drops words that landed twice before the shuffle; a group is one printed page.
+    The set drops words that landed twice; a group is one printed page. A task that gathers many pages sorts all
+    its words, so tasks are sized by those.
     """
     placed = f"struct(rint(top / {LINE_HEIGHT}) AS line, x0, seq, word)"
     in_reading_order = {
         f"words_{k}": f"sort_array(collect_set(placed) FILTER (WHERE column_no = {k})).word" for k in COLUMN_NUMBERS
     }
     return (
-        words.select("page_id", *named(column_no=COLUMN_NO, placed=placed))
+        dealt_by_group(words, "page_id", position="seq")
+        .select("page_id", *named(column_no=COLUMN_NO, placed=placed))
         .groupBy("page_id")
         .agg(*named(**in_reading_order))
         .select(

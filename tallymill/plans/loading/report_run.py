@@ -12,6 +12,7 @@ from tallymill.plans.validation.jobs import write_validation
 from tallymill.sources.outputs import Outputs
 from tallymill.sources.schemas import MARKET_FIELDS, SCHEMAS, ddl
 from tallymill.sources.tables import Tables
+from tallymill.task_sizes import dealt_by_delivery
 from tallymill.workspace import materialize, side_by_side
 
 
@@ -56,6 +57,7 @@ class ReportRun:
         if self._stages.is_complete("validation") and self._stages.is_complete("verdicts"):
             return
         files = reports.withColumn("file_columns", F.expr(extraction.extract_header()))
-        rows = extracted.selectExpr("*", "CAST(NULL AS int) AS line_no")
+        # The extract lies by page, so its rows would hardly shrink where they are counted.
+        rows = dealt_by_delivery(extracted, position="page_number").selectExpr("*", "CAST(NULL AS int) AS line_no")
         report = validation.written_report(files, rows, self._tables.markets, self._tables.rules)
         write_validation(self._stages, report)

@@ -10,10 +10,14 @@ from tallymill.task_sizes import tasks_for
 from tests.support import (
     assert_same,
     delivery,
+    market,
     market_file,
+    page,
     plan_text,
+    read_csv,
     recorded_plans,
     rows,
+    rule,
     run_sql,
     settings,
     task_counts,
@@ -97,3 +101,45 @@ def test_a_large_extract_is_gated_in_tasks_of_bounded_size(spark, sixty_rows):
 def test_duplicate_keys_are_found_in_tasks_of_bounded_size(spark, sixty_rows, hot_group_rows):
     (plan,) = checked_plans(spark, "duplicate_keys", sixty_rows, SMALL_TASKS | {HOT_GROUP_ROWS.key: hot_group_rows})
     assert task_counts(plan, "delivery_id") == [6]
+
+
+@pytest.fixture
+def four_reports(data):
+    """Four reports of two pages, which give five cells each. A page has six words, and all of them landed twice."""
+    return data(
+        markets=[market("AA"), market("BB")],
+        indicator_rules=[rule(f"code_{number}", "([0-9]{1,3})% agree", page_column=1) for number in range(5)],
+        deliveries=[delivery(number, kind="report") for number in range(4)],
+        report_pages=[page(n, "Land BB" if n % 2 else "Land AA", delivery_id=n // 2) for n in range(8)],
+        page_words=[word for n in range(8) for word in typeset(n, f"Here {n + 10}% agree", "but not all")] * 2,
+    )
+
+
+@pytest.mark.parametrize("hot_group_rows", ["100", "5"])
+def test_words_are_gathered_in_tasks_of_bounded_size(spark, four_reports, hot_group_rows):
+    values = SMALL_TASKS | {HOT_GROUP_ROWS.key: hot_group_rows}
+    (plan,) = checked_plans(spark, "page_column_text", four_reports, values)
+    assert task_counts(plan, "page_id") == [10]
+    assert task_counts(plan, r"page_id#\d+L, seq") == ([10] if hot_group_rows == "5" else [])
+
+
+def test_reports_are_extracted_and_validated_in_tasks_of_bounded_size(spark, four_reports, out):
+    def report_lines(run):
+        lines = read_csv(out / run / "report_runs" / "1" / "validation" / "file=report")
+        return sorted(tuple(line.values()) for line in lines)
+
+    JOBS["report_to_store"](spark, four_reports, out / "whole")
+    with settings(spark, SMALL_TASKS), recorded_plans() as written:
+        outcomes = JOBS["report_to_store"](spark, four_reports, out / "dealt")
+    assert_same(outcomes, run_sql("report_to_store", four_reports))
+    assert rows(outcomes, "n_filled") == [(10,)] * 4
+    assert report_lines("dealt") == report_lines("whole") != []
+    (extracting,) = (plan.text for plan in written if "page_words.parquet" in plan.text)
+    (tallying,) = (plan.text for plan in written if "array_position" in plan.text)
+    assert task_counts(extracting, "page_id") == [10]
+    assert task_counts(tallying, "delivery_id") == [4]
+
+
+def test_the_counts_of_all_files_and_indicators_are_not_broadcast(spark, sixty_rows):
+    (plan,) = checked_plans(spark, "indicator_coverage", sixty_rows, {})
+    assert "Join" in plan and "Broadcast" not in plan
