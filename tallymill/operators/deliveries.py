store_refresh: shuffle newly loaded rows once instead of three times

Symptom: A refresh of 25 MB of tables wrote 741 MB of shuffle data and read 903 MB.
Evidence: New rows were rebalanced at full width to be counted (133 MB), rebalanced again for the write (162 MB, read twice) and only then laid out in ranges.
Fix: Files are sized by the row counts that the gate already has, and new rows go from their join straight into their ranges. Small stored files share scan tasks, so that the range sample takes one pass. All load jobs share this step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1548 -> 1297 s, shuffle 8.15 -> 4.04 GB, spill 0.00 -> 0.00 GB, read 2.08 -> 1.86 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 338 -> 322 MB; at 6 GB of input CPU 5655 -> 4858 s, shuffle 49.29 -> 24.16 GB, spill 0.00 -> 0.00 GB, read 10.90 -> 10.25 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 747 -> 747 MB; with hot keys, at 1 GB of input CPU 1412 -> 1269 s, shuffle 7.77 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 2.15 -> 1.93 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 338 -> 338 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from tallymill.functions.expressions import named, struct_of
@@ -11,6 +13,7 @@ DELIVERY_ORDER_COLUMNS = ("delivered_at", "delivery_id")
 DELIVERY_ORDER = struct_of(*DELIVERY_ORDER_COLUMNS)
 
 
-def last_deliveries(files: DataFrame, *keys: str) -> DataFrame:
-    """Per value of `keys`, the `delivery_id` of the file sent last."""
-    return files.groupBy(*keys).agg(*named(delivery_id=f"max({DELIVERY_ORDER}).delivery_id"))
+def last_deliveries(files: DataFrame, *keys: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Per value of `keys`, the `delivery_id` of the file sent last, and that file's columns to `keep`."""
+    kept = {column: f"max_by({column}, {DELIVERY_ORDER})" for column in keep}
+    return files.groupBy(*keys).agg(*named(delivery_id=f"max({DELIVERY_ORDER}).delivery_id", **kept))

@@ -213,14 +213,14 @@ def _replace_sources(
     transaction: Transaction, loaded: DataFrame, sources: DataFrame, rows: DataFrame, target: StoreTable
 ) -> None:
     """Replace each loaded source's rows in `target` by those of its newest file, stamped with its id."""
-    newest = last_deliveries(loaded.where(f"target = '{target.name}'"), "source_code")
+    newest = last_deliveries(loaded.where(f"target = '{target.name}'"), "source_code", keep=["n_rows"])
     newest = materialize(newest.join(source_ids(sources), "source_code"), "newest-files")
-    # The store samples rows before it lays them out. After a shuffle, that does not run the join again.
-    new_rows = narrowed_to(rows, newest, "delivery_id").join(newest, "delivery_id").hint("rebalance", *rows.columns)
-    written = transaction.replace(target, newest, STORE_FORMS[target](new_rows))
+    n_sources, n_rows = newest.selectExpr("count(*)", "coalesce(sum(n_rows), 0)").first()
+    new_rows = narrowed_to(rows, newest, "delivery_id").join(newest.drop("n_rows"), "delivery_id")
+    written = transaction.replace(target, newest, STORE_FORMS[target](new_rows), as_many_as=n_rows)
     if target == INDICATORS:
         counts = count_by_source(written).join(newest, "source_code", "left_semi")
-        transaction.replace(SOURCE_COUNTS, newest, counts, as_many_as=newest)
+        transaction.replace(SOURCE_COUNTS, newest, counts, as_many_as=n_sources)
 
 
 def _ledger_entries(judged: DataFrame, sizes: DataFrame | None, run_no: int) -> DataFrame:

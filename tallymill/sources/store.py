@@ -14,6 +14,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from pyspark.sql.types import StructType
 from tallymill.functions.expressions import constant_table
 from tallymill.sources import filesystem
 from tallymill.sources.sorted_files import DataFile, Wanted, file_facts, in_ranges, ranges_for, rows_per_file
+from tallymill.task_sizes import in_fewer_tasks
 from tallymill.workspace import side_by_side
 
 
@@ -120,26 +122,29 @@ class Transaction(Snapshot):
     """A store's next version in the making. Different tables may be written side by side.
 
     A write keeps only the table's own columns. It reads its keys more than once, so costly ones should
-    be materialized. To size its files it counts its rows, or a cheaper frame that they are about
-    `as_many_as`. The `counters`, such as a stream's last batch, are published in step with the tables.
+    be materialized. To size its files it counts its rows, unless they are about `as_many_as` a given number
+    or a cheaper frame. The `counters`, such as a stream's last batch, are published in step with the tables.
     """
 
-    def append(self, table: StoreTable, rows: DataFrame, as_many_as: DataFrame | None = None) -> None:
+    def append(self, table: StoreTable, rows: DataFrame, as_many_as: DataFrame | int | None = None) -> None:
         """Add `rows` in files of their own. No stored row is read."""
-        self._write(table, [], self._scan(table, []), rows, (as_many_as or rows).count())
+        self._write(table, [], self._scan(table, []), rows, _count(rows, as_many_as))
 
     def upsert(self, table: StoreTable, rows: DataFrame) -> None:
         """Add `rows` in place of the stored rows that have one of their keys."""
         self.replace(table, rows, rows)
 
     def replace(
-        self, table: StoreTable, keys: DataFrame, rows: DataFrame, as_many_as: DataFrame | None = None
+        self, table: StoreTable, keys: DataFrame, rows: DataFrame, as_many_as: DataFrame | int | None = None
     ) -> DataFrame:
         """Let `rows` be all that is stored for `keys`, and return what a `read` around those now gives."""
-        counted = as_many_as or rows
-        (wanted, touched), n_rows = side_by_side(self.spark, lambda: self._find(table, keys), counted.count)
+        find, count = partial(self._find, table, keys), partial(_count, rows, as_many_as)
+        (wanted, touched), n_rows = side_by_side(self.spark, find, count)
         replaced = Wanted(keys.select(*table.key).distinct()) if table.sorted_by else wanted
-        staying = replaced.leave_out(self._scan(table, touched))
+        # Spark samples the rows for their ranges, and does so twice in tasks that are far larger than the others.
+        # Small files get tasks that are far smaller than those of the added rows, unless they share them.
+        stored = in_fewer_tasks(self._scan(table, touched), sum(file.n_rows for file in touched))
+        staying = replaced.leave_out(stored)
         return wanted.narrow(self._scan(table, self._write(table, touched, staying, rows, n_rows)))
 
     def _write(
@@ -171,3 +176,7 @@ class Transaction(Snapshot):
         if table.numbered:
             self.counters[counter] = max([highest_id, *(file.highest_id for file in facts)])
         return [DataFile(subfolder, *file[:-1]) for file in facts]
+
+
+def _count(rows: DataFrame, as_many_as: DataFrame | int | None) -> int:
+    return as_many_as if isinstance(as_many_as, int) else (as_many_as or rows).count()

@@ -24,6 +24,12 @@ def tasks_for(spark: SparkSession, n_rows: int) -> int:
     return max(min(n_tasks, UNBUFFERED_PARTITIONS), ceil(n_tasks / _MAX_STRETCH))
 
 
+def in_fewer_tasks(scan: DataFrame, n_rows: int) -> DataFrame:
+    """A `scan` of `n_rows` with its small tasks joined up to the usual size, without a shuffle or an idle core."""
+    spark = scan.sparkSession
+    return scan.coalesce(max(ceil(n_rows / TASK_ROWS.value_in(spark)), spark.sparkContext.defaultParallelism))
+
+
 def dealt_by(rows: DataFrame, *keys: str, n_rows: int) -> DataFrame:
     """`rows` partitioned by `keys` for a step that holds `n_rows` in all; as they are if one task can hold those."""
     spark = rows.sparkSession

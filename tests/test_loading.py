@@ -21,6 +21,7 @@ from tests.support import (
     delivery,
     files_only_in,
     files_read,
+    global_file,
     market,
     market_file,
     page,
@@ -146,6 +147,46 @@ def test_what_one_file_or_offer_rewrites_does_not_grow_with_the_store(spark, dat
     assert store().read(INDICATORS).count() == n_rows - 400 + 1
 
 
+def test_new_rows_are_shuffled_once_and_not_counted_again(spark, data, out, store, monkeypatch):
+    counted, count = [], type(spark.range(0)).count
+
+    def recording_count(frame):
+        counted.extend(frame.inputFiles())
+        return count(frame)
+
+    monkeypatch.setattr(type(spark.range(0)), "count", recording_count)
+    folder = data(
+        deliveries=[delivery(1), delivery(2), delivery(3, kind="global")],
+        market_rows=market_file(1, ("NA", "a", 1.0)) + market_file(2, *(("NA", str(n), 2.0) for n in range(12))),
+        global_rows=global_file(3, *((str(n), 3.0) for n in range(8))),
+    )
+    with settings(spark, {STORE_FILE_ROWS.key: "4"}), recorded_plans() as plans:
+        assert rows(jobs.store_refresh(spark, folder, out)) == [("S", "new", 2, 3, 12, 8, 0)]
+
+    writes = [plan.text for plan in plans if "_rows.parquet" in str(plan.files) and "rangepartitioning" in plan.text]
+    assert [re.findall(r"(\w+)partitioning\(", text) for text in writes] == [["range"], ["range"]]
+    assert [len(store().files(table)) for table in (INDICATORS, GLOBALS)] == [3, 2]
+    assert not any("_rows.parquet" in file for file in counted)
+
+
+def test_null_keys_repeated_deliveries_and_empty_files_are_loaded(spark, data, out, store):
+    folder = data(
+        stored_sources=[source(5, "S"), source(8, "T"), source(9, "T")],
+        stored_indicators=stored_rows((5, "S", "NA", "a", 1.0), (8, "T", "NA", "a", 2.0), (7, None, "NA", "a", 3.0)),
+        deliveries=[delivery(1), delivery(2, "T"), delivery(2, "T"), delivery(3, kind="global")],
+        market_rows=market_file(2, (None, None, 4.0), ("NA", None, 5.0)),
+    )
+    assert rows(jobs.store_refresh(spark, folder, out)) == [
+        ("S", "stored", 1, 3, 0, 0, 0),
+        ("T", "stored", 2, None, 2, 0, 0),
+    ]
+    assert rows(store().read(INDICATORS), "source_id", "source_code", "country_code", "value_pct") == [
+        (7, None, "NA", Decimal("3.00")),
+        (8, "T", None, Decimal("4.00")),
+        (8, "T", "NA", Decimal("5.00")),
+    ]
+
+
 def test_a_load_speaks_up_about_real_nulls(spark, data, out, caplog):
     jobs.market_load(spark, data(stored_indicators=stored_rows((8, "T", "NA", "a", None))), out)
     assert "Real nulls remain" in caplog.text
