@@ -84,11 +84,16 @@ def gate_overview(gated_market: DataFrame, gated_global: DataFrame, sources: Dat
 
 
 def _count_rows(rows: DataFrame, key: Sequence[str], **tests: str) -> DataFrame:
-    """Per delivery: its rows, those that pass each test, those with a repeated key, and the surplus."""
+    """Per delivery: its rows, those that pass each test, those with a repeated key, and the surplus.
+
+    Rows are tested where they are read, so their values and notes stay out of the shuffle.
+    """
+    position = "line_no" if "line_no" in rows.columns else "page_number"
+    tested = rows.select("delivery_id", position, *key, *named(**tests))
     return (
-        dealt_by_delivery(rows, position="line_no" if "line_no" in rows.columns else "page_number")
+        dealt_by_delivery(tested, position)
         .groupBy("delivery_id", *key)
-        .agg(*named(n="count(*)", **{name: f"count_if({test})" for name, test in tests.items()}))
+        .agg(*named(n="count(*)", **{name: f"count_if({name})" for name in tests}))
         .groupBy("delivery_id")
         .agg(
             *named(

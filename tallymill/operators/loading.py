@@ -78,9 +78,8 @@ class Loader:
             with self.store.transaction() as transaction:
                 side_by_side(self.store.spark, *(partial(transaction.append, *export) for export in missing.items()))
                 if INDICATORS in missing:
-                    stored = transaction.read(INDICATORS)
-                    codes = stored.select("source_code").distinct()
-                    transaction.append(SOURCE_COUNTS, count_by_source(stored), as_many_as=codes)
+                    counts = count_by_source(transaction.read(INDICATORS))
+                    transaction.append(SOURCE_COUNTS, materialize(counts, "source-counts"))
 
     def pending(self, files: DataFrame, new_sources: NewSources = NewSources.HOLD) -> DataFrame:
         """The `files` that the ledger does not know yet, and the held ones whose source exists or may be created."""

@@ -52,12 +52,23 @@ def in_ranges(rows: DataFrame, key: Sequence[str], n_ranges: int) -> DataFrame:
     return rows.repartitionByRange(n_ranges, *key, F.xxhash64(*rows.columns)).sortWithinPartitions(*key)
 
 
-def file_facts(written: DataFrame, key: Sequence[str], n_rows: int, **more: str) -> DataFrame:
-    """Per file that `written` scans: the fields of a `DataFile` from `name` on, and `more` numeric aggregates.
+def file_facts(
+    written: DataFrame, key: Sequence[str], n_rows: int, many_per_key: bool = False, **more: str
+) -> DataFrame:
+    """Per file that `written` scans: the fields of a `DataFile` from `name` on, and `more` numeric maxima.
 
     The files must be sorted by `key`, and have about `n_rows` in all. To aggregate keys, a task sorts all that
-    it scans. So of many rows, only each file's first and last one with a key get that far, found by their place.
+    it scans. So rows of which there are `many_per_key` are first counted by key. Of many other rows, only each
+    file's first and last one with a key get that far, found by their place in a second scan.
     """
+    if many_per_key:
+        maxima = {name: f"max({name})" for name in more}
+        return (
+            written.groupBy(*named(name=FILE_NAME, key=_whole_key(written, key)))
+            .agg(*named(n_rows="count(*)", **more))
+            .groupBy("name")
+            .agg(*named(n_rows="sum(n_rows)", lowest="min(key)", highest="max(key)", **maxima))
+        )
     by_file = written.groupBy(*named(name=FILE_NAME))
     if tasks_for(written.sparkSession, n_rows) == 1:
         return by_file.agg(*named(n_rows="count(*)", **_bounds(written, key), **more))

@@ -32,7 +32,8 @@ class StoreTable:
     """A table of the store. Rows are replaced by `key`; `numbered` tables give new rows an `id`.
 
     Rows lie in order of their key, unless other columns keep together better what changes together.
-    Those, `sorted_by`, must not differ between rows of one key.
+    Those, `sorted_by`, must not differ between rows of one key. The new files of a table whose rows
+    are `many_per_key` are listed in one scan, which holds an entry for each key that it meets.
     """
 
     name: str
@@ -40,6 +41,7 @@ class StoreTable:
     key: tuple[str, ...]
     numbered: bool = False
     sorted_by: tuple[str, ...] = ()
+    many_per_key: bool = False
 
     @property
     def order(self) -> tuple[str, ...]:
@@ -172,7 +174,8 @@ class Transaction(Snapshot):
         rows.write.option("maxRecordsPerFile", max_rows).parquet(f"{self.folder}/{subfolder}")
 
         written = self.spark.read.schema(table.schema).parquet(f"{self.folder}/{subfolder}")
-        facts = file_facts(written, table.order, n_rows, highest_id="max(id)" if table.numbered else "0").collect()
+        last_id = "max(id)" if table.numbered else "0"
+        facts = file_facts(written, table.order, n_rows, table.many_per_key, highest_id=last_id).collect()
         if table.numbered:
             self.counters[counter] = max([highest_id, *(file.highest_id for file in facts)])
         return [DataFile(subfolder, *file[:-1]) for file in facts]

@@ -13,6 +13,7 @@ INDICATORS = StoreTable(
     loaded_at timestamp""",
     key=("source_code",),
     numbered=True,
+    many_per_key=True,
 )
 
 GLOBALS = StoreTable(

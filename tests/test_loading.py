@@ -4,19 +4,30 @@ import re
 from decimal import Decimal
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallymill.operators import extraction
 from tallymill.operators.loading import NEEDS_DESCRIPTION, UNDESCRIBED_SOURCE
 from tallymill.plans.loading import jobs, store_jobs
-from tallymill.settings import STORE_FILE_ROWS
+from tallymill.settings import STORE_FILE_ROWS, TASK_ROWS
 from tallymill.sources.outputs import Outputs
 from tallymill.sources.sorted_files import MIN_FILE_ROWS
 from tallymill.sources.store import Store, Transaction
-from tallymill.sources.store_tables import DATA_TABLES, GENERATIONS, GLOBALS, INDICATORS, LEDGER, SECTORS, SOURCES
+from tallymill.sources.store_tables import (
+    DATA_TABLES,
+    GENERATIONS,
+    GLOBALS,
+    INDICATORS,
+    LEDGER,
+    SECTORS,
+    SOURCE_COUNTS,
+    SOURCES,
+)
 from tallymill.sources.tables import Tables
 from tests.support import (
     START,
+    Plan,
     at,
     delivery,
     files_only_in,
@@ -25,6 +36,7 @@ from tests.support import (
     market,
     market_file,
     page,
+    plan_text,
     read_csv,
     recorded_plans,
     rows,
@@ -277,6 +289,37 @@ def test_an_export_lists_all_tables_and_a_stopped_one_is_not_complete(spark, dat
     assert spark.read.parquet(str(out / "export" / "manifest")).isEmpty()
 
 
+def test_a_load_reads_its_written_rows_once_to_list_and_once_to_count_them(spark, data, out, store, monkeypatch):
+    frame, plans = type(spark.range(0)), []
+
+    def recording(action):
+        def record_and_run(table):
+            plans.append(Plan(plan_text(table), table.inputFiles()))
+            return action(table)
+
+        return record_and_run
+
+    cells = [(5, code, "NA", str(number), 1.0) for code in (None, "", "S", "é") for number in range(6)]
+    folder = data(stored_sources=[source(5, "S")], stored_indicators=stored_rows(*cells))
+    small = {TASK_ROWS.key: "10", STORE_FILE_ROWS.key: "4"}
+    with monkeypatch.context() as patch, settings(spark, small), recorded_plans() as written:
+        for name in ("count", "collect"):
+            patch.setattr(frame, name, recording(getattr(frame, name)))
+        listed = store_jobs.store_export(spark, folder, out)
+
+    readers = [plan for plan in plans + written if files_read([plan], store(), INDICATORS)]
+    # The third scan is the export's own.
+    assert [plan.text.count(") Scan parquet") for plan in readers] == [1, 1, 1]
+    assert listed.where("table_name = 'stored_indicators'").count() == 24
+    assert rows(store().read(SOURCE_COUNTS), "source_code", "n_rows") == [("", 6), ("S", 6), ("é", 6)]
+    assert store().counters["stored_indicators.highest_id"] == 24
+    assert any(file.lowest is None for file in store().files(INDICATORS))
+    for file in store().files(INDICATORS):
+        codes = pq.read_table(out / "store" / file.folder / file.name)["source_code"].to_pylist()
+        keys = [[code] for code in codes if code is not None]
+        assert file[2:] == (len(codes), min(keys, default=None), max(keys, default=None))
+
+
 def test_a_stop_between_delete_and_insert_loses_and_doubles_nothing(spark, data, out, store, monkeypatch):
     folder = data(**EXPORT, **BACKLOG)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):

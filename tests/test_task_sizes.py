@@ -1,5 +1,7 @@
 """Steps that hold about an entry per row get more tasks as their input grows, and give the same rows."""
 
+import re
+
 import pytest
 
 from tallymill.cli import JOBS
@@ -62,6 +64,25 @@ def test_the_gate_counts_cells_in_tasks_of_bounded_size(spark, sixty_rows, hot_g
     assert ("line_no" in plan) == (hot_group_rows == "5")
 
 
+@pytest.mark.parametrize("hot_group_rows", ["100", "5"])
+def test_the_gate_shuffles_neither_values_nor_notes(spark, data, hot_group_rows):
+    marked = {"extraction_note": "not in RM"}
+    odd = [(None, None, None), (None, None, 101.0), ("AA", None, None, marked), ("AA", "a", float("nan"))]
+    sound = [("AA", f"code_{number}", 50.0) for number in range(12)]
+    files = [delivery(1), delivery(2), delivery(3)]
+    tables = Tables(spark, data(deliveries=files, market_rows=market_file(1, *odd) + market_file(2, *sound)))
+    with settings(spark, SMALL_TASKS | {HOT_GROUP_ROWS.key: hot_group_rows}):
+        gated = gates.market_gate(tables.read("deliveries"), tables.read("market_rows"))
+
+    (shuffled,) = re.findall(r"Exchange\nInput \[\d+\]: (.*)\nArguments: .*REPARTITION_BY_NUM", plan_text(gated))
+    assert "indicator_code" in shuffled and "value_pct" not in shuffled and "extraction_note" not in shuffled
+    assert rows(gated, "delivery_id", "n_rows", "n_real_nulls", "n_out_of_range", "n_duplicates") == [
+        (1, 4, 1, 2, 2),
+        (2, 12, 0, 0, 0),
+        (3, 0, 0, 0, 0),
+    ]
+
+
 def test_versions_are_found_and_ordered_in_tasks_of_bounded_size(spark, sixty_rows):
     plan, _ = checked_plans(spark, "value_history", sixty_rows, SMALL_TASKS)
     assert task_counts(plan, "delivery_id") == task_counts(plan, "source_code") == [6]
